@@ -34,15 +34,16 @@ def missing_counties(warehouse: Warehouse, newcomers: DataFrame, order: str) ->
     return Append("counties", assign_ids(stored, new, "county_id", ["is_new", "position"]))
 
 
-def place_plants(warehouse: Warehouse, moved: DataFrame) -> list[Change]:
-    """Write whole plant rows that enter a county, under that county's established spelling."""
-    spellings = _first_mentions(warehouse["plants"], moved, "plant_id")
-    spelled = join_group_values(
-        with_county_key(moved).drop("county_name"),
-        spellings.select(*COUNTY_KEY, "county_name"),
-        COUNTY_KEY,
-    )
-    return [Upsert("plants", spelled), missing_counties(warehouse, moved, "plant_id")]
+def respell_counties(plants: DataFrame, moved: DataFrame) -> DataFrame:
+    """Plants that enter a county, under the spelling that the county already has or first gets."""
+    spellings = _first_mentions(plants, moved, "plant_id").select(*COUNTY_KEY, "county_name")
+    return join_group_values(with_county_key(moved).drop("county_name"), spellings, COUNTY_KEY)
+
+
+def place_plants(warehouse: Warehouse, moved: DataFrame) -> None:
+    """Write the whole rows of plants that enter a county, creating the counties that are new."""
+    respelled = respell_counties(warehouse["plants"], moved)
+    warehouse.commit(Upsert("plants", respelled), missing_counties(warehouse, moved, "plant_id"))
 
 
 def ensure_counties(warehouse: Warehouse, feed: DataFrame) -> None:

@@ -35,7 +35,7 @@ def extend_status_history(warehouse: Warehouse, snapshots: DataFrame, table: str
     generators are rebuilt from those. Batches may come in any order, and twice.
     """
     batch = TABLES["status_snapshots"].conform(snapshots)
-    generators = materialize(batch.select(*GENERATOR_KEY).distinct())
+    generators = batch.select(*GENERATOR_KEY).distinct()
     known = warehouse.near("status_snapshots", generators).join(generators, GENERATOR_KEY, "semi")
     both = known.withColumn("fresh", expr("false")).unionByName(
         batch.withColumn("fresh", expr("true"))

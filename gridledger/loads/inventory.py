@@ -3,14 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.domain import (
-    ISLAND_AUTHORITY,
-    ISLAND_STATE,
-    OLDEST_FIRST,
-    UNKNOWN_AUTHORITY,
-)
+from gridledger.domain import ISLAND_AUTHORITY, ISLAND_STATE, OLDEST_FIRST, UNKNOWN_AUTHORITY
 from gridledger.functions.text import match_text
-from gridledger.loads.counties import place_plants
+from gridledger.loads.batch import Load, commit_loads
+from gridledger.loads.counties import respell_counties
 from gridledger.loads.history import extend_status_history, status_runs
 from gridledger.loads.lookups import LOOKUP_FACETS, facet_entries, listed_codes
 from gridledger.loads.owners import add_owners, first_snapshots, sector_names
@@ -19,9 +15,10 @@ from gridledger.loads.screening import accepted, quarantine_refused, screen_gene
 from gridledger.operators.groups import spread_first_record
 from gridledger.operators.merging import resolve_code
 from gridledger.schemas import TABLES
-from gridledger.scratch import materialize, temp_table
+from gridledger.scratch import materialize, scratch_scope
+from gridledger.session import run_together
 from gridledger.sources.responses import generator_deliveries
-from gridledger.sources.warehouse import Insert, Upsert, Warehouse
+from gridledger.sources.warehouse import Change, Insert, Upsert, Warehouse
 
 
 def resolve_authority(firsts: DataFrame, facets: DataFrame) -> DataFrame:
@@ -44,33 +41,43 @@ def generator_rows(firsts: DataFrame, facets: DataFrame) -> DataFrame:
     return TABLES["generators"].conform(resolved.withColumn("technology", F.col("listed")))
 
 
-def load_generator_records(
+def prepare_generator_load(
     warehouse: Warehouse, feed: DataFrame, facets: DataFrame, *, in_batches: bool = False
-) -> None:
-    """Load generator records into five tables and the quarantine, in one commit.
+) -> Load:
+    """What generator records change in plants, owners, generators, intervals and the quarantine.
 
     Stored generators and owners stay as they are. The records replace their generators' status
     history, unless that history comes ``in_batches``, in which case they extend it.
     """
-    with temp_table(screen_generator_records(feed, facets, warehouse["fuels"])) as screened:
-        snapshots = accepted(screened)
-        firsts = materialize(first_snapshots(snapshots))
-        if in_batches:
-            history = extend_status_history(warehouse, snapshots, "status_intervals")
-        else:
-            history = [Upsert("status_intervals", materialize(status_runs(snapshots)))]
-        warehouse.commit(
-            *place_plants(warehouse, materialize(plant_upserts(warehouse["plants"], firsts))),
-            add_owners(warehouse, firsts, sector_names(facet_entries(facets, "sector"), "seq")),
-            Insert("generators", generator_rows(firsts, facets)),
-            *history,
-            quarantine_refused(screened),
+    screened = materialize(screen_generator_records(feed, facets, warehouse["fuels"]))
+    snapshots = accepted(screened)
+
+    def inventory() -> Load:
+        firsts, stored = materialize(first_snapshots(snapshots)), warehouse["plants"]
+        sectors = sector_names(facet_entries(facets, "sector"), "seq")
+        plants, *changes = run_together(
+            warehouse.spark,
+            lambda: materialize(respell_counties(stored, plant_upserts(stored, firsts))),
+            lambda: add_owners(warehouse, firsts, sectors),
+            lambda: Insert("generators", generator_rows(firsts, facets)),
         )
+        return Load(plants, changes)
+
+    def history() -> list[Change]:
+        if in_batches:
+            return extend_status_history(warehouse, snapshots, "status_intervals")
+        return [Upsert("status_intervals", materialize(status_runs(snapshots)))]
+
+    load, intervals = run_together(warehouse.spark, inventory, history)
+    return Load(load.plants, [*load.changes, *intervals, quarantine_refused(screened)])
+
+
+def load_generator_records(warehouse: Warehouse, feed: DataFrame, facets: DataFrame) -> None:
+    """Load generator records, in one commit."""
+    with scratch_scope(warehouse.spark):
+        commit_loads(warehouse, prepare_generator_load(warehouse, feed, facets))
 
 
-def load_generator_inventory(
-    warehouse: Warehouse, responses: DataFrame, facets: DataFrame, *, in_batches: bool = False
-) -> None:
-    """:func:`load_generator_records` from saved responses, each of which is parsed once."""
-    feed = generator_deliveries(responses)
-    load_generator_records(warehouse, feed, facets, in_batches=in_batches)
+def load_generator_inventory(warehouse: Warehouse, responses: DataFrame, facets: DataFrame) -> None:
+    """Load saved generator responses, each of which is parsed once."""
+    load_generator_records(warehouse, generator_deliveries(responses), facets)

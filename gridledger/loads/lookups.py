@@ -1,11 +1,14 @@
 """The service's code lists, and the lookup tables filled from them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import col, expr
 
 from gridledger.functions.text import fold
 from gridledger.operators.merging import absent_rows, code_lookup, unclashing_rows
-from gridledger.operators.numbering import assign_code_ids
+from gridledger.operators.numbering import assign_ids
+from gridledger.session import run_together
 from gridledger.sources.warehouse import Append, Change, Warehouse
 
 # Lookup tables, with the facet under which the service lists their codes.
@@ -61,7 +64,7 @@ def _extend_lookup(warehouse: Warehouse, table: str, entries: DataFrame) -> Chan
         new = unclashing_rows(taken, offered, ["code_key", "name_key"], ["seq"])
     else:
         new = absent_rows(taken, offered, ["code_key"], ["seq"])
-    new = assign_code_ids(stored, new, "lookup_id", "seq")
+    new = assign_ids(stored, new, "lookup_id", ["seq"])
     if table == "fuels":
         new = new.selectExpr(
             "lookup_id AS fuel_id",
@@ -79,12 +82,11 @@ def load_lookups(warehouse: Warehouse, facets: DataFrame) -> None:
     Codes are the same whatever their case and accents. A state's name is unique too.
     """
     entries = clean_facets(facets)
-    warehouse.commit(
-        *(
-            _extend_lookup(warehouse, table, facet_entries(entries, facet))
-            for table, facet in LOOKUP_FACETS.items()
-        )
-    )
+    extensions = [
+        partial(_extend_lookup, warehouse, table, facet_entries(entries, facet))
+        for table, facet in LOOKUP_FACETS.items()
+    ]
+    warehouse.commit(*run_together(warehouse.spark, *extensions))
 
 
 def merge_fuel_lists(warehouse: Warehouse, facets: DataFrame) -> None:

@@ -11,7 +11,7 @@ from gridledger.schemas import COORDINATE, Tables
 from gridledger.scratch import materialize
 from gridledger.sources.records import generator_records, production_records
 from gridledger.sources.responses import listed_plants
-from gridledger.sources.warehouse import Append, Change, Warehouse
+from gridledger.sources.warehouse import Append, Warehouse
 
 # Each feed, with the table in which its loaded plants have rows.
 _FEED_TABLES = {"generator": "status_intervals", "production": "production"}
@@ -49,7 +49,7 @@ def plant_upserts(plants: DataFrame, records: DataFrame) -> DataFrame:
 def upsert_plants(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Apply :func:`plant_upserts` from a generator feed; returns ``(plant_id, action)``."""
     changed = materialize(plant_upserts(warehouse["plants"], generator_records(feed)))
-    warehouse.commit(*place_plants(warehouse, changed))
+    place_plants(warehouse, changed)
     return changed.select("plant_id", "action")
 
 
@@ -60,13 +60,15 @@ def production_only_plants(plants: DataFrame, records: DataFrame, listed: DataFr
     plants and put into the unknown county of its oldest record's state. Subtotals alone don't make
     a plant.
     """
-    unknown = records.where(_LOCATABLE).join(plants.select("plant_id"), "plant_id", "left_anti")
-    found = unknown.groupBy("plant_id").agg(
-        expr(f"upper(min_by(state, struct({', '.join(OLDEST_FIRST)}))) AS state"),
-        expr(f"bool_and(fuel_code <=> '{SUBTOTAL_FUEL}') AS only_subtotals"),
-    )
     return (
-        found.where("NOT only_subtotals")
+        records.where(_LOCATABLE)
+        .groupBy("plant_id")
+        .agg(
+            expr(f"upper(min_by(state, struct({', '.join(OLDEST_FIRST)}))) AS state"),
+            expr(f"bool_and(fuel_code <=> '{SUBTOTAL_FUEL}') AS only_subtotals"),
+        )
+        .join(plants.select("plant_id"), "plant_id", "anti")
+        .where("NOT only_subtotals")
         .join(listed.where("feed = 'production'"), "plant_id", "left")
         .selectExpr(
             "plant_id",
@@ -78,15 +80,11 @@ def production_only_plants(plants: DataFrame, records: DataFrame, listed: DataFr
     )
 
 
-def add_plants(warehouse: Warehouse, new: DataFrame) -> list[Change]:
-    return [Append("plants", new), missing_counties(warehouse, new, "plant_id")]
-
-
 def add_production_plants(warehouse: Warehouse, feed: DataFrame, responses: DataFrame) -> None:
     """Add :func:`production_only_plants`, named from the plant lists among ``responses``."""
     records, listed = production_records(feed), listed_plants(responses)
     new = materialize(production_only_plants(warehouse["plants"], records, listed))
-    warehouse.commit(*add_plants(warehouse, new))
+    warehouse.commit(Append("plants", new), missing_counties(warehouse, new, "plant_id"))
 
 
 def pending_plants(tables: Tables, listed: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import col, expr
 
 from gridledger.domain import ARRIVAL, FACT_KEY
+from gridledger.loads.batch import Load, commit_loads
 from gridledger.loads.lookups import merge_fuel_lists
-from gridledger.loads.plants import add_plants, production_only_plants
+from gridledger.loads.plants import production_only_plants
 from gridledger.loads.screening import (
     accepted,
     accepted_generation,
@@ -16,11 +17,12 @@ from gridledger.loads.screening import (
     response_verdicts,
     screen_production_records,
 )
-from gridledger.operators.groups import keep_first, outside_groups
+from gridledger.operators.groups import keep_first
 from gridledger.scratch import materialize, scratch_scope, temp_table
+from gridledger.session import run_together
 from gridledger.sources.records import MEASURES, drop_subtotals
 from gridledger.sources.responses import PLANT_LISTS, listed_plants, production_deliveries
-from gridledger.sources.warehouse import Append, Insert, Upsert, Warehouse
+from gridledger.sources.warehouse import Append, Change, Upsert, Warehouse
 
 OnDuplicate = Literal["first", "sum"]
 
@@ -51,35 +53,37 @@ def summed_facts(records: DataFrame) -> DataFrame:
     )
 
 
-def _new_facts(warehouse: Warehouse, records: DataFrame, on_duplicate: OnDuplicate) -> DataFrame:
+def new_facts(
+    warehouse: Warehouse, records: DataFrame, table: str, on_duplicate: OnDuplicate = "first"
+) -> Change:
+    """Add the facts that accepted records bring and ``table`` lacks. Stored facts win."""
     facts = {"first": first_facts, "sum": summed_facts}[on_duplicate](records)
-    return facts.join(warehouse.near("production", records), FACT_KEY, "left_anti")
+    return Append(table, facts.join(warehouse.near(table, records), FACT_KEY, "anti"))
 
 
-def load_production_records(
-    warehouse: Warehouse, feed: DataFrame, on_duplicate: OnDuplicate = "first"
-) -> None:
-    """Insert the facts and plants that the warehouse lacks, in one commit. Stored facts win."""
-    with temp_table(screen_production_records(feed, warehouse["fuels"])) as screened:
-        plants = production_only_plants(warehouse["plants"], screened, warehouse["listed_plants"])
-        warehouse.commit(
-            Append("production", _new_facts(warehouse, accepted_generation(screened), on_duplicate)),
-            *add_plants(warehouse, materialize(plants)),
-            quarantine_refused(screened),
-        )
-
-
-def load_production_responses(
+def prepare_production_load(
     warehouse: Warehouse, responses: DataFrame, on_duplicate: OnDuplicate = "first"
-) -> None:
-    """:func:`load_production_records` from saved responses.
+) -> Load:
+    """What production responses add to facts, plants and the quarantine.
 
-    The plant lists among them are stored first, to name the plants of this load and of later ones.
+    The plant lists among them are kept, to name the plants of this load and of later ones.
     """
     lists = responses.where(col("endpoint").isin(*PLANT_LISTS.values()))
-    with temp_table(response_verdicts(lists)) as verdicts:
-        warehouse.commit(Insert("listed_plants", listed_plants(lists)), quarantine_unusable(verdicts))
-    load_production_records(warehouse, production_deliveries(responses), on_duplicate)
+    listed, fuels = warehouse["listed_plants"], warehouse["fuels"]
+    screened, newly_listed = run_together(
+        warehouse.spark,
+        lambda: materialize(screen_production_records(production_deliveries(responses), fuels)),
+        lambda: materialize(listed_plants(lists).join(listed, ["feed", "plant_id"], "anti")),
+    )
+    names = listed.unionByName(newly_listed)
+    plants, *changes = run_together(
+        warehouse.spark,
+        lambda: materialize(production_only_plants(warehouse["plants"], screened, names)),
+        lambda: new_facts(warehouse, accepted_generation(screened), "production", on_duplicate),
+        lambda: quarantine_unusable(materialize(response_verdicts(lists))),
+    )
+    changes += [Append("listed_plants", newly_listed), quarantine_refused(screened)]
+    return Load(plants, changes)
 
 
 def load_production(
@@ -88,9 +92,10 @@ def load_production(
     facets: DataFrame,
     on_duplicate: OnDuplicate = "first",
 ) -> None:
-    """Add the fuels that only this feed knows, then load its saved responses."""
+    """Add the fuels that only this feed knows, then load its saved responses in one commit."""
     merge_fuel_lists(warehouse, facets)
-    load_production_responses(warehouse, responses, on_duplicate)
+    with scratch_scope(warehouse.spark):
+        commit_loads(warehouse, prepare_production_load(warehouse, responses, on_duplicate))
 
 
 def resume_production_load(
@@ -102,10 +107,11 @@ def resume_production_load(
     was cut short, or ended after ``max_commits``, is simply started again. Returns whether
     everything is loaded.
     """
-    pending = outside_groups(drop_subtotals(feed), warehouse["production"], ["plant_id"])
-    screened = screen_production_records(pending, warehouse["fuels"])
-    with scratch_scope(warehouse.spark):
-        staged = materialize(screened.selectExpr("*", f"pmod(hash(plant_id), {lots:d}) AS lot"), "lot")
+    with temp_table(warehouse["production"].select("plant_id").distinct()) as finished:
+        pending = drop_subtotals(feed).join(finished, "plant_id", "anti")
+        screened = screen_production_records(pending, warehouse["fuels"])
+        lot_of_plant = f"pmod(xxhash64(plant_id), {lots:d}) AS lot"
+        staged = materialize(screened.selectExpr("*", lot_of_plant), split_by="lot")
         # Plants without a good record stay pending for ever, so lots with only those go last.
         found = staged.groupBy("lot").agg(expr("bool_and(reason IS NOT NULL) AS barren")).collect()
         todo = sorted((row.barren, row.lot) for row in found)

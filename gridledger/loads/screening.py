@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from gridledger.domain import SUBTOTAL_FUEL
-from gridledger.loads.lookups import listed_codes
-from gridledger.operators.merging import code_lookup, resolve_code
+from gridledger.functions.text import fold
+from gridledger.operators.merging import LOOKUP_KEY, code_lookup, resolve_code
 from gridledger.schemas import TABLES
 from gridledger.scratch import temp_table
 from gridledger.sources import records as typed
@@ -40,8 +40,8 @@ _FUEL = _Check("unknown_fuel", "fuel_id IS NULL", "fuel_code")
 
 
 def with_fuel_ids(records: DataFrame, fuels: DataFrame) -> DataFrame:
-    """Add the lowest ``fuel_id`` whose code matches ``fuel_code``, with its ``subcategory``."""
-    lookup = code_lookup(fuels, "fuel_code", "fuel_id", fuel_id="fuel_id", subcategory="subcategory")
+    """Add the lowest ``fuel_id`` whose code matches ``fuel_code``."""
+    lookup = code_lookup(fuels, "fuel_code", "fuel_id", fuel_id="fuel_id")
     return resolve_code(records, "fuel_code", lookup)
 
 
@@ -67,18 +67,23 @@ def screen_generator_records(feed: DataFrame, facets: DataFrame, fuels: DataFram
     A missing county, name, owner or capacity is no fault, nor is an unknown authority.
     """
     records = with_fuel_ids(typed.generator_records(feed), fuels)
+    # One lookup serves all four fields, so Spark builds it once.
+    lists = facets.groupBy(fold("code").alias(LOOKUP_KEY)).agg(expr("collect_set(facet)"))
+    unlisted = []
     for facet, field in _LISTED_FIELDS.items():
-        records = resolve_code(records, field, listed_codes(facets, facet, f"listed_{facet}"))
+        records = resolve_code(records, field, lists.toDF(LOOKUP_KEY, f"{facet}_lists"))
+        fails = f"NOT array_contains({facet}_lists, '{facet}') <=> true"
+        unlisted.append(_Check(f"unknown_{facet}", fails, field))
     checks = [
         _Check("no_key", "plant_id IS NULL OR gen_id IS NULL", "NULL"),
         _PERIOD,
-        *(_Check(f"unknown_{f}", f"listed_{f} IS NULL", c) for f, c in _LISTED_FIELDS.items()),
+        *unlisted,
         _FUEL,
         _unreadable("bad_operating_month", "operating_month"),
         *(_unreadable("bad_capacity", capacity) for capacity in typed.CAPACITIES),
     ]
     judged = _judge(records, "generator_feed", checks)
-    return judged.drop("subcategory", *(f"listed_{facet}" for facet in _LISTED_FIELDS))
+    return judged.drop(*(f"{facet}_lists" for facet in _LISTED_FIELDS))
 
 
 def screen_production_records(

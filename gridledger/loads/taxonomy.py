@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from gridledger.functions.text import fold
 from gridledger.operators.groups import keep_first, keep_last
 from gridledger.operators.merging import absent_rows, update_matching
-from gridledger.operators.numbering import assign_code_ids
+from gridledger.operators.numbering import assign_ids
 from gridledger.schemas import TABLES
 from gridledger.scratch import materialize
 from gridledger.sources.quarantine import quarantine
@@ -34,7 +34,7 @@ def classify_fuels(fuels: DataFrame, taxonomy: DataFrame) -> DataFrame:
 
 def _with_new_labels(stored: DataFrame, lines: DataFrame, label: str) -> DataFrame:
     new = absent_rows(stored, lines, [label], ["line_no"])
-    numbered = assign_code_ids(stored, new, f"{label}_id", "line_no")
+    numbered = assign_ids(stored, new, f"{label}_id", ["line_no"])
     return stored.unionByName(numbered.select(*stored.columns))
 
 

@@ -1,5 +1,7 @@
 """Grouping plants by the shape of their output over a year, whatever their size."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -37,7 +39,7 @@ def _best_model(points: DataFrame, clusters: int, starts: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster_id").fit(points)
 
-    models = run_together(points.sparkSession, fit, range(starts))
+    models = run_together(points.sparkSession, *(partial(fit, seed) for seed in range(starts)))
     return min(models, key=lambda model: model.summary.trainingCost)
 
 

@@ -10,6 +10,9 @@ from gridledger.functions.text import fold
 from gridledger.operators.groups import keep_first, outside_groups
 from gridledger.scratch import materialize
 
+# The column of a lookup that holds its codes in lower case and without accents.
+LOOKUP_KEY = "_code"
+
 # The most rows that one task tries against each other one by one.
 ROWS_TRIED_IN_TURN = 2_000
 
@@ -22,12 +25,13 @@ def append_rows(frames: Iterable[DataFrame]) -> DataFrame:
 def code_lookup(entries: DataFrame, code: str, order: str, **values: str) -> DataFrame:
     """A lookup for :func:`resolve_code`: the ``values`` of the first entry of each code."""
     firsts = [expr(f"min_by({source}, {order}) AS {name}") for name, source in values.items()]
-    return entries.groupBy(fold(code).alias("_code")).agg(*firsts)
+    return entries.groupBy(fold(code).alias(LOOKUP_KEY)).agg(*firsts)
 
 
 def resolve_code(rows: DataFrame, code: str, lookup: DataFrame) -> DataFrame:
     """Add the lookup's values for ``code``, ignoring case and accents; null if it is unlisted."""
-    return rows.withColumn("_code", fold(code)).join(lookup, "_code", "left").drop("_code")
+    keyed = rows.withColumn(LOOKUP_KEY, fold(code))
+    return keyed.join(lookup, LOOKUP_KEY, "left").drop(LOOKUP_KEY)
 
 
 def update_matching(

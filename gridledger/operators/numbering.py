@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.functions import col, expr
 
 from gridledger.operators.groups import join_group_values
 from gridledger.scratch import materialize
+from gridledger.sizes import is_small
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -46,15 +47,15 @@ def slice_per_key(
     return numbered if length is None else numbered.where(f"position <= {offset + length:d}")
 
 
-def _last_id(stored: DataFrame, name: str) -> Column:
-    return stored.agg(expr(f"coalesce(max({name}), 0L)")).scalar()
+def number_in_order(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1: in one task if they are few, or else by :func:`number_rows`."""
+    if is_small(rows):
+        number = f"row_number() OVER (ORDER BY {', '.join(order)})"
+        return rows.selectExpr("*", f"CAST({number} AS bigint) AS {name}")
+    return number_rows(rows, [], order, name)
 
 
 def assign_ids(stored: DataFrame, new: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
     """Give ``new`` the ids that follow the greatest stored one, without gaps, in ``order``."""
-    return number_rows(new, [], order, name).withColumn(name, col(name) + _last_id(stored, name))
-
-
-def assign_code_ids(stored: DataFrame, new: DataFrame, name: str, order: str) -> DataFrame:
-    """:func:`assign_ids` in one task, for code lists, whose length does not grow with the data."""
-    return new.withColumn(name, expr(f"row_number() OVER (ORDER BY {order})") + _last_id(stored, name))
+    last_id = stored.agg(expr(f"coalesce(max({name}), 0)")).scalar()
+    return number_in_order(new, order, name).withColumn(name, col(name) + last_id)

@@ -73,11 +73,12 @@ def pages(feed: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     records are numbered by a distributed sort and not by a window.
     """
     records = feed.select("plant_id", "period", "seq")
-    whole = materialize(_summarise_pages(records.distinct(), "0"))
-    long = in_groups(records, whole.where(f"records > {page_size:d}"), ["plant_id"])
-    numbered = number_rows(long.distinct(), ["plant_id"], ["period", "seq"], "position")
+    hot = materialize(records.groupBy("plant_id").count().where(f"count > {page_size:d}"))
+    short = records.join(hot, "plant_id", "anti").repartition("plant_id").distinct()
+    long = records.join(hot, "plant_id", "semi").distinct()
+    numbered = number_rows(long, ["plant_id"], ["period", "seq"], "position")
     cut = _summarise_pages(numbered, f"(position - 1) div {page_size:d}")
-    return whole.where(f"records <= {page_size:d}").union(cut)
+    return _summarise_pages(short, "0").union(cut)
 
 
 def heavy_plants(feed: DataFrame, min_share: float = 0.01) -> DataFrame:

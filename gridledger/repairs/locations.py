@@ -60,16 +60,15 @@ def atlas_counties(plants: DataFrame, atlas: DataFrame, facets: DataFrame) -> Da
 
 def feed_counties(plants: DataFrame, feed: DataFrame) -> DataFrame:
     """The unlocated plants that generator records can place, by their newest ``source_month``."""
-    unlocated = unlocated_plants(plants)
-    records = generator_records(feed.join(unlocated, "plant_id", "semi")).where("state IS NOT NULL")
+    records = generator_records(feed).where("state IS NOT NULL")
     newest = latest_non_null(records, ["plant_id"], "report_month", "county", ARRIVAL).selectExpr(
         "plant_id", "upper(state) AS state", "county AS county_name", "report_month AS source_month"
     )
-    return unlocated.drop("state", "county_name").join(newest, "plant_id")
+    return unlocated_plants(plants).drop("state", "county_name").join(newest, "plant_id")
 
 
 def _move_plants(warehouse: Warehouse, moved: DataFrame) -> None:
-    warehouse.commit(*place_plants(warehouse, moved))
+    place_plants(warehouse, moved)
     log.info("%d plants are left without a county", unlocated_plants(warehouse["plants"]).count())
 
 

@@ -1,15 +1,13 @@
 """Starting a Spark session, and running independent jobs on it side by side."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextvars import copy_context
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 CONCURRENT_JOBS = 8
 
 SETTINGS = {
@@ -34,12 +32,11 @@ def start_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_together(
-    spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]
-) -> list[Result]:
-    """Submit ``job`` for every item at once, so that small jobs don't leave the cluster idle."""
-    if len(items) < 2:
-        return [job(item) for item in items]
+def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
+    """Run independent jobs at once, so that small ones don't leave the cluster idle."""
+    if len(jobs) < 2:
+        return [job() for job in jobs]
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        inherit = inheritable_thread_target(spark)
+        futures = [pool.submit(copy_context().run, inherit(job)) for job in jobs]
         return [future.result() for future in futures]

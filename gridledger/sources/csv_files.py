@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
 from gridledger.functions.parsing import blank_to_null, parse_decimal, parse_integer
-from gridledger.operators.numbering import number_rows
+from gridledger.operators.numbering import number_in_order
 from gridledger.schemas import COORDINATE, TABLES
 
 # Quotes are doubled inside quoted values, and backslashes are ordinary characters (RFC 4180).
@@ -52,7 +52,8 @@ def _read_by_heading(
     lines = text.select(
         *columns, expr("_metadata.file_path AS file"), expr("monotonically_increasing_id() AS slot")
     )
-    return TABLES[table].conform(number_rows(lines.drop("line_no"), [], ["file", "slot"], "line_no"))
+    numbered = number_in_order(lines.drop("line_no"), ["file", "slot"], "line_no")
+    return TABLES[table].conform(numbered)
 
 
 def read_atlas_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Report extracts for a dashboard: one Parquet folder per report, replaced all at once."""
 
 from collections.abc import Callable, Mapping
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,5 +35,5 @@ class Extracts:
             rows.write.parquet(f"{self.root}/{folder}")
             return {"folder": folder, "schema": rows.schema.jsonValue()}
 
-        written = run_together(self.spark, write, list(reports))
+        written = run_together(self.spark, *(partial(write, name) for name in reports))
         self._versions.publish(self._versions.current | dict(zip(reports, written)))

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from gridledger.domain import ARRIVAL
 from gridledger.functions.parsing import parse_id, parse_integer
 from gridledger.operators.groups import keep_first
-from gridledger.operators.numbering import number_rows
+from gridledger.operators.numbering import number_in_order
 
 # Column names, with the names that the service gives the members of its records.
 GENERATOR_MEMBERS = {
@@ -180,7 +180,7 @@ def list_entries(responses: DataFrame) -> DataFrame:
 def code_lists(responses: DataFrame) -> DataFrame:
     """The ``facet_values`` table, from the responses that list codes rather than plants."""
     entries = list_entries(responses.where(~col("endpoint").isin(*PLANT_LISTS.values())))
-    numbered = number_rows(entries, [], ARRIVAL, "position")
+    numbered = number_in_order(entries, ARRIVAL, "position")
     return numbered.selectExpr("position AS seq", "facet", "code", "description")
 
 

@@ -13,16 +13,20 @@ sorted by key, which lets Parquet's statistics do the work of an index.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.functions import expr
+from pyspark.sql import DataFrame, SparkSession
 
 from gridledger import files
+from gridledger.operators.merging import append_rows
 from gridledger.schemas import BY_PLANT, BY_YEAR, STORED, TABLES
 from gridledger.session import run_together
+from gridledger.sizes import is_small
 from gridledger.sources.versions import Versions
 
+CORES_PER_BUCKET = 8
+
 
 @dataclass(frozen=True)
 class Change:
@@ -51,7 +55,7 @@ class Upsert(Change):
 class Warehouse:
     """A view of the newest version under ``root``. Only one job may write at a time.
 
-    ``buckets`` is fixed by the first commit and defaults to the number of cores in the cluster.
+    ``buckets`` is fixed by the first commit and by default follows the size of the cluster.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
@@ -59,7 +63,7 @@ class Warehouse:
         self.root = str(root).rstrip("/")
         self._versions = Versions(spark, self.root)
         self._initial = {
-            "buckets": buckets or spark.sparkContext.defaultParallelism,
+            "buckets": buckets or max(1, spark.sparkContext.defaultParallelism // CORES_PER_BUCKET),
             "folders": {},
             "attached": {},
             "stages": [],
@@ -75,19 +79,27 @@ class Warehouse:
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table, empty if it was never written. Facts also show their ``year``, to prune on."""
-        return self._read(name, self.folders(name), self._state["attached"].get(name))
+        return self._read(name, self.folders(name), self._attached(name))
 
     def folders(self, name: str) -> list[str]:
         """The folders under ``<root>/<name>`` that currently make up a table."""
         return self._state["folders"].get(name, [])
 
     def near(self, name: str, rows: DataFrame) -> DataFrame:
-        """The part of a table that lies in the same years or plant buckets as ``rows``."""
-        return self._read(name, self._folders_near(name, rows), self._state["attached"].get(name))
+        """A part of a table that has all rows with the keys of ``rows``, to look those up in.
+
+        Other years and buckets are not read. If a few rows meet a large table, other plants are
+        dropped during the scan as well, so that the table is not shuffled for their sake.
+        """
+        part = self._read(name, self._folders_near(name, rows), self._attached(name))
+        if "plant_id" not in TABLES[name].key or is_small(part):
+            return part
+        plants = rows.select("plant_id").distinct()
+        return part.join(plants, "plant_id", "semi") if is_small(plants) else part
 
     def flag_appended(self, name: str) -> DataFrame:
         """A table, with ``is_new`` telling the rows written here from those of :meth:`attach`."""
-        old = self._read(name, [], self._state["attached"].get(name))
+        old = self._read(name, [], self._attached(name))
         new = self._read(name, self.folders(name))
         return old.selectExpr("*", "false AS is_new").union(new.selectExpr("*", "true AS is_new"))
 
@@ -112,78 +124,80 @@ class Warehouse:
         self._versions.publish(self._state | {"attached": attached})
 
     def commit(self, *changes: Change) -> None:
-        """Write changes to different tables side by side, then make them visible at once."""
-        if len({change.table for change in changes}) < len(changes):
-            raise ValueError("A commit takes at most one change per table")
-        written = run_together(self.spark, self._apply, changes)
-        folders = {change.table: paths for change, paths in zip(changes, written)}
+        """Write changes side by side, then make them visible at once.
+
+        Each is applied to the tables as they were before, so only additions may share a table.
+        """
+        tables = [change.table for change in changes]
         rewritten = {change.table for change in changes if isinstance(change, Replace | Upsert)}
+        if any(tables.count(name) > 1 for name in rewritten):
+            raise ValueError("A table that a commit rewrites can take no other change in it")
+        results = run_together(self.spark, *(partial(self._apply, change) for change in changes))
+        folders = dict(self._state["folders"])
+        for name, (outdated, written) in zip(tables, results):
+            folders[name] = sorted({*folders.get(name, []), *written} - set(outdated))
         attached = {t: path for t, path in self._state["attached"].items() if t not in rewritten}
-        self._versions.publish(
-            self._state | {"folders": self._state["folders"] | folders, "attached": attached}
-        )
+        self._versions.publish(self._state | {"folders": folders, "attached": attached})
 
     def compact(self, name: str) -> None:
         """Rewrite a table that many appends have scattered over small files."""
         rows = self[name]
-        self.commit(Replace(name, rows if TABLES[name].partition else rows.hint("rebalance")))
+        self.commit(Replace(name, rows if self._partition(name) else rows.hint("rebalance")))
 
-    def _apply(self, change: Change) -> list[str]:
-        """Write a change, and return the folders of the table after it."""
+    def _apply(self, change: Change) -> tuple[list[str], list[str]]:
+        """Write a change; returns the folders that it outdates and those that it adds."""
         name, table = change.table, TABLES[change.table]
-        rows, kept, key = table.conform(change.rows), self.folders(name), list(table.key)
+        rows, key, outdated = table.conform(change.rows), list(table.key), []
         if isinstance(change, Replace):
-            kept = []
+            outdated = self.folders(name)
         elif isinstance(change, Insert):
-            rows = rows.join(self.near(name, rows), key, "left_anti").select(*table.columns)
+            rows = rows.join(self.near(name, rows), key, "anti").selectExpr(*table.columns)
         elif isinstance(change, Upsert):
-            touched = self._folders_near(name, rows)
-            stored = self._read(name, touched, self._state["attached"].get(name))
-            rows = rows.union(stored.join(rows, key, "left_anti").select(*table.columns))
-            kept = sorted(set(kept) - set(touched))
-        return kept + self._write(name, rows)
+            outdated = self._folders_near(name, rows)
+            others = self._read(name, outdated, self._attached(name)).join(rows, key, "anti")
+            rows = others.selectExpr(*table.columns).union(rows)
+        return outdated, self._write(name, rows)
+
+    def _attached(self, name: str) -> str | None:
+        return self._state["attached"].get(name)
+
+    def _partition(self, name: str) -> str | None:
+        partition = TABLES[name].partition
+        return None if partition == BY_PLANT and self._state["buckets"] == 1 else partition
 
-    def _partition_value(self, partition: str) -> Column:
-        if partition == BY_PLANT:
-            return expr(f"pmod(xxhash64(CAST(plant_id AS bigint)), {self._state['buckets']:d})")
-        return expr("year(report_month)")
+    def _partition_value(self, partition: str) -> str:
+        if partition == BY_YEAR:
+            return f"year(report_month) AS {BY_YEAR}"
+        return f"pmod(xxhash64(bigint(plant_id)), {self._state['buckets']:d}) AS {BY_PLANT}"
 
     def _folders_near(self, name: str, rows: DataFrame) -> list[str]:
-        partition, folders = TABLES[name].partition, self.folders(name)
+        partition, folders = self._partition(name), self.folders(name)
         if not partition or not folders:
             return folders
         # One row per year or bucket, however many rows there are.
-        values = rows.select(self._partition_value(partition)).distinct().collect()
+        values = rows.selectExpr(self._partition_value(partition)).distinct().collect()
         wanted = {f"{partition}={row[0]}" for row in values}
         return [folder for folder in folders if folder.split("/")[-1] in wanted]
 
     def _write(self, name: str, rows: DataFrame) -> list[str]:
-        table, folder = TABLES[name], f"write=w{uuid4().hex}"
+        key, partition, folder = TABLES[name].key, self._partition(name), f"write=w{uuid4().hex}"
         path = f"{self.root}/{name}/{folder}"
-        if not table.partition:
-            (rows.sortWithinPartitions(*table.key) if table.key else rows).write.parquet(path)
+        if not partition:
+            (rows.sortWithinPartitions(*key) if key else rows).write.parquet(path)
             return [folder]
-        (
-            rows.withColumn(table.partition, self._partition_value(table.partition))
-            # Rebalancing splits large partitions and merges small ones, so files come out even.
-            .hint("rebalance", table.partition)
-            .sortWithinPartitions(table.partition, *table.key)
-            .write.partitionBy(table.partition)
-            .parquet(path)
-        )
-        parts = files.list_names(self.spark, path, f"{table.partition}=*")
-        return [f"{folder}/{part}" for part in parts]
+        # Rebalancing splits large partitions and merges small ones, so files come out even.
+        even = rows.selectExpr("*", self._partition_value(partition)).hint("rebalance", partition)
+        even.sortWithinPartitions(partition, *key).write.parquet(path, partitionBy=partition)
+        return [f"{folder}/{part}" for part in files.list_names(self.spark, path, f"{partition}=*")]
 
     def _read(self, name: str, folders: Sequence[str], attached: str | None = None) -> DataFrame:
         table, base = TABLES[name], f"{self.root}/{name}"
-        by_year = table.partition == BY_YEAR
+        year = [self._partition_value(BY_YEAR)] if table.partition == BY_YEAR else []
         parts = []
         if folders:
             reader = self.spark.read.schema(table.ddl).option("basePath", base)
             written = reader.parquet(*(f"{base}/{folder}" for folder in folders))
             parts.append(written.drop("write", BY_PLANT))
-        if attached or not folders:
-            reader = self.spark.read.schema(table.ddl)
-            flat = reader.parquet(attached) if attached else table.empty(self.spark)
-            parts.append(flat.withColumn(BY_YEAR, self._partition_value(BY_YEAR)) if by_year else flat)
-        return parts[0].union(parts[1]) if len(parts) > 1 else parts[0]
+        if attached:
+            parts.append(self.spark.read.schema(table.ddl).parquet(attached).selectExpr("*", *year))
+        return append_rows(parts or [table.empty(self.spark).selectExpr("*", *year)])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from gridledger.domain import FACT_KEY
-from gridledger.loads.production import first_facts
+from gridledger.loads.production import new_facts
 from gridledger.loads.screening import accepted, quarantine_refused, screen_production_records
 from gridledger.plans.selections import generating_fuels
 from gridledger.schemas import GENERATION_TOTAL, TABLES
@@ -20,11 +20,9 @@ from gridledger.streaming.landing import Landing
 
 def append_first_facts(warehouse: Warehouse, batch: DataFrame) -> None:
     """Add the facts that a batch is the first to report, and quarantine its bad records."""
-    screened = screen_production_records(drop_subtotals(batch), warehouse["fuels"])
-    screened = materialize(screened)
-    records = accepted(screened)
-    new = first_facts(records).join(warehouse.near("streamed_production", records), FACT_KEY, "anti")
-    warehouse.commit(Append("streamed_production", new), quarantine_refused(screened))
+    screened = materialize(screen_production_records(drop_subtotals(batch), warehouse["fuels"]))
+    facts = new_facts(warehouse, accepted(screened), "streamed_production")
+    warehouse.commit(facts, quarantine_refused(screened))
 
 
 def maintain_facts(warehouse: Warehouse, landing: Landing) -> None:
@@ -55,8 +53,8 @@ def revise_monthly_totals(warehouse: Warehouse, records: DataFrame) -> None:
     """
     table = TABLES["generation_revisions"]
     batch = materialize(table.conform(records))
-    known = warehouse.near("generation_revisions", batch).join(batch, FACT_KEY, "semi")
-    newest = materialize(_superseding(table.conform(known), batch))
+    known = table.conform(warehouse.near("generation_revisions", batch))
+    newest = materialize(_superseding(known, batch))
     steps = newest.selectExpr(
         "report_month",
         "fuel_id",

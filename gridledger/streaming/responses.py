@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr, window
 
-from gridledger.loads.inventory import load_generator_inventory
+from gridledger.loads.batch import commit_loads
+from gridledger.loads.inventory import prepare_generator_load
 from gridledger.loads.lookups import load_lookups, merge_fuel_lists
-from gridledger.loads.production import load_production_responses
-from gridledger.sources.responses import classify
+from gridledger.loads.production import prepare_production_load
+from gridledger.session import run_together
+from gridledger.sources.responses import classify, generator_deliveries
 from gridledger.sources.warehouse import Replace, Warehouse
 from gridledger.streaming.landing import Landing
 
@@ -14,9 +16,14 @@ _LOOKUP_STAGE = "ingest/lookups"
 
 
 def ingest_batch(warehouse: Warehouse, responses: DataFrame, facets: DataFrame) -> None:
-    """Merge some responses of both feeds into the warehouse; a plant may span several batches."""
-    load_generator_inventory(warehouse, responses, facets, in_batches=True)
-    load_production_responses(warehouse, responses)
+    """Merge some responses of both feeds in one commit; a plant may span several batches."""
+    snapshots = generator_deliveries(responses)
+    loads = run_together(
+        warehouse.spark,
+        lambda: prepare_generator_load(warehouse, snapshots, facets, in_batches=True),
+        lambda: prepare_production_load(warehouse, responses),
+    )
+    commit_loads(warehouse, *loads)
 
 
 def ingest_incremental(warehouse: Warehouse, landing: Landing, facets: DataFrame) -> None:
