@@ -1,4 +1,4 @@
-"""Views of the stored tables, run on a warehouse or a folder of tables."""
+"""Views of the stored tables, run on the tables of a folder."""
 
 from datetime import date
 
@@ -21,86 +21,86 @@ from gridledger.plans import generation, selections
 from gridledger.plans.selections import report_year, total_generation
 from gridledger.scratch import scratch_path, temp_table
 from gridledger.sources.extracts import Extracts
-from gridledger.sources.folder import open_tables
+from gridledger.sources.folder import DataFolder
 
 _FACT = [*FACT_KEY, "net_generation"]
 
 
-def facts_of_year(spark: SparkSession, location: str, year: int = REPORT_YEAR) -> DataFrame:
+def facts_of_year(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The facts of one calendar year."""
-    return selections.in_year(open_tables(spark, location)["production"], year).select(*_FACT)
+    return selections.in_year(DataFolder(spark, data_dir)["production"], year).select(*_FACT)
 
 
-def facts_without_storage(spark: SparkSession, location: str) -> DataFrame:
+def facts_without_storage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of classified fuels other than storage."""
-    return selections.generating_facts(open_tables(spark, location)).select(*_FACT)
+    return selections.generating_facts(DataFolder(spark, data_dir)).select(*_FACT)
 
 
-def facts_with_place_and_class(spark: SparkSession, location: str) -> DataFrame:
+def facts_with_place_and_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of known plants and classified fuels, with both hierarchies spelled out."""
-    tables = open_tables(spark, location)
+    tables = DataFolder(spark, data_dir)
     facts = tables["production"].join(selections.classified_fuels(tables), "fuel_id")
     placed = facts.join(tables["plants"], "plant_id")
     return placed.select(*_FACT, "state", "county_name", "category", "subcategory", "fuel_code")
 
 
-def facts_by_direction(spark: SparkSession, location: str) -> DataFrame:
+def facts_by_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact labelled by whether the plant fed the grid, drew from it or stood idle."""
     direction = """CASE
         WHEN net_generation > 0 THEN 'generating'
         WHEN net_generation < 0 THEN 'consuming'
         WHEN net_generation = 0 THEN 'idle'
         ELSE 'unreported' END"""
-    return open_tables(spark, location)["production"].selectExpr(*_FACT, f"{direction} AS direction")
+    return DataFolder(spark, data_dir)["production"].selectExpr(*_FACT, f"{direction} AS direction")
 
 
-def consuming_fact_count(spark: SparkSession, location: str) -> DataFrame:
+def consuming_fact_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many facts show a plant drawing more than it generated."""
-    production = open_tables(spark, location)["production"]
+    production = DataFolder(spark, data_dir)["production"]
     return production.selectExpr("count_if(net_generation < 0) AS consuming", "count(*) AS facts")
 
 
-def yearly_coverage(spark: SparkSession, location: str) -> DataFrame:
+def yearly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many facts each year has, and up to which month."""
-    years = open_tables(spark, location)["production"].groupBy(report_year())
+    years = DataFolder(spark, data_dir)["production"].groupBy(report_year())
     return years.agg(expr("count(*) AS facts"), expr("max(report_month) AS last_month"))
 
 
-def plant_fuel_pairs(spark: SparkSession, location: str) -> DataFrame:
+def plant_fuel_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which plant has ever reported which fuel."""
-    return open_tables(spark, location)["production"].select("plant_id", "fuel_id").distinct()
+    return DataFolder(spark, data_dir)["production"].select("plant_id", "fuel_id").distinct()
 
 
-def lifetime_generation(spark: SparkSession, location: str) -> DataFrame:
+def lifetime_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each plant has generated from each fuel over all years."""
-    series = open_tables(spark, location)["production"].groupBy("plant_id", "fuel_id")
+    series = DataFolder(spark, data_dir)["production"].groupBy("plant_id", "fuel_id")
     return series.agg(total_generation())
 
 
-def generation_of_every_fuel(spark: SparkSession, location: str) -> DataFrame:
+def generation_of_every_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generation per fuel, keeping the fuels that nobody uses."""
-    tables = open_tables(spark, location)
+    tables = DataFolder(spark, data_dir)
     totals = tables["production"].groupBy("fuel_id").agg(total_generation())
     fuels = totals.join(tables["fuels"], "fuel_id", "right")
     return fuels.select("fuel_id", "fuel_code", "net_generation")
 
 
-def best_yearly_generation(spark: SparkSession, location: str) -> DataFrame:
+def best_yearly_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most that each plant has generated in a calendar year."""
-    production = open_tables(spark, location)["production"]
+    production = DataFolder(spark, data_dir)["production"]
     yearly = production.groupBy("plant_id", report_year()).agg(total_generation())
     return yearly.groupBy("plant_id").agg(expr("max(net_generation) AS best_generation"))
 
 
-def peak_months(spark: SparkSession, location: str) -> DataFrame:
+def peak_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month, or all the months, in which each plant generated most."""
-    monthly = selections.monthly_output(open_tables(spark, location)["production"])
+    monthly = selections.monthly_output(DataFolder(spark, data_dir)["production"])
     return rows_at_group_max(monthly, ["plant_id"], "net_generation")
 
 
-def leading_states(spark: SparkSession, location: str, year: int = REPORT_YEAR) -> DataFrame:
+def leading_states(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The state that generated most from each subcategory, from totals that are summed once."""
-    totals = generation.by_state_subcategory(open_tables(spark, location), year)
+    totals = generation.by_state_subcategory(DataFolder(spark, data_dir), year)
     extracts = Extracts(spark, scratch_path(spark, "extracts"))
     with temp_table(totals) as table:
         leaders = rows_at_group_max(table, ["subcategory"], "net_generation")
@@ -108,92 +108,92 @@ def leading_states(spark: SparkSession, location: str, year: int = REPORT_YEAR)
     return extracts["leading_states"]
 
 
-def available_intervals(spark: SparkSession, location: str) -> DataFrame:
+def available_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intervals in which a generator was in service or on standby."""
-    return selections.with_status(open_tables(spark, location)["status_intervals"])
+    return selections.with_status(DataFolder(spark, data_dir)["status_intervals"])
 
 
-def intervals_as_text(spark: SparkSession, location: str) -> DataFrame:
+def intervals_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status intervals with their months as ``YYYY-MM-DD``, for tools without a date type."""
     months = {end: expr(f"date_format({end}, 'yyyy-MM-dd')") for end in ("start_month", "end_month")}
-    return open_tables(spark, location)["status_intervals"].withColumns(months)
+    return DataFolder(spark, data_dir)["status_intervals"].withColumns(months)
 
 
-def generator_intervals(spark: SparkSession, location: str) -> DataFrame:
+def generator_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each known generator's intervals, with its owner, fuel and capacity."""
-    tables = open_tables(spark, location)
+    tables = DataFolder(spark, data_dir)
     generators = tables["generators"].select(*GENERATOR_KEY, "entity_id", "fuel_id", "nameplate_mw")
     return generators.join(tables["status_intervals"], GENERATOR_KEY)
 
 
-def available_generators(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
+def available_generators(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The generators in service or on standby on a date."""
-    return selections.generators_on(open_tables(spark, location), as_of)
+    return selections.generators_on(DataFolder(spark, data_dir), as_of)
 
 
-def generators_with_defaults(spark: SparkSession, location: str) -> DataFrame:
+def generators_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generators with the authority and capacity that reports assume where those are missing."""
-    return open_tables(spark, location)["generators"].selectExpr(
+    return DataFolder(spark, data_dir)["generators"].selectExpr(
         *GENERATOR_KEY,
         f"coalesce(ba_code, '{UNKNOWN_AUTHORITY}') AS ba_code",
         "coalesce(nameplate_mw, 0.00) AS nameplate_mw",
     )
 
 
-def generators_per_technology(spark: SparkSession, location: str) -> DataFrame:
+def generators_per_technology(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many generators each technology has, those without one included."""
-    technologies = open_tables(spark, location)["generators"].groupBy("technology")
+    technologies = DataFolder(spark, data_dir)["generators"].groupBy("technology")
     return technologies.agg(expr("count(*) AS generators"))
 
 
-def generators_by_age(spark: SparkSession, location: str) -> DataFrame:
+def generators_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """All generators, oldest first, after those whose start is unknown."""
-    generators = open_tables(spark, location)["generators"]
+    generators = DataFolder(spark, data_dir)["generators"]
     return generators.orderBy("operating_month", *GENERATOR_KEY)
 
 
-def largest_generators(spark: SparkSession, location: str, limit: int = REPORT_LIMIT) -> DataFrame:
+def largest_generators(spark: SparkSession, data_dir: str, limit: int = REPORT_LIMIT) -> DataFrame:
     """The generators with the greatest nameplate capacity."""
-    generators = open_tables(spark, location)["generators"]
+    generators = DataFolder(spark, data_dir)["generators"]
     return generators.orderBy(col("nameplate_mw").desc(), *GENERATOR_KEY).limit(limit)
 
 
-def generators_with_owner_total(spark: SparkSession, location: str) -> DataFrame:
+def generators_with_owner_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each generator's capacity beside that of all its owner's generators."""
-    generators = open_tables(spark, location)["generators"]
+    generators = DataFolder(spark, data_dir)["generators"]
     owned = generators.select(*GENERATOR_KEY, "entity_id", "nameplate_mw")
     return partition_total(owned, ["entity_id"], "nameplate_mw", "owner_mw")
 
 
-def summer_ratings(spark: SparkSession, location: str) -> DataFrame:
+def summer_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each generator's summer capacity as a percentage of its nameplate."""
     rating = percent_of("summer_mw", "nameplate_mw").alias("summer_pct")
-    return open_tables(spark, location)["generators"].select(*GENERATOR_KEY, rating)
+    return DataFolder(spark, data_dir)["generators"].select(*GENERATOR_KEY, rating)
 
 
-def statuses_per_generator(spark: SparkSession, location: str) -> DataFrame:
+def statuses_per_generator(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statuses that each generator has ever had, as a list."""
-    generators = open_tables(spark, location)["status_intervals"].groupBy(*GENERATOR_KEY)
+    generators = DataFolder(spark, data_dir)["status_intervals"].groupBy(*GENERATOR_KEY)
     return generators.agg(concat_distinct("status").alias("statuses"))
 
 
-def plant_capacity_matrix(spark: SparkSession, location: str) -> DataFrame:
+def plant_capacity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plant's nameplate capacity, with one column per fuel category."""
-    tables = open_tables(spark, location)
+    tables = DataFolder(spark, data_dir)
     generators = tables["generators"].join(tables["fuels"], "fuel_id")
     cells = generators.groupBy("plant_id", "category").agg(expr("sum(nameplate_mw) AS mw"))
     headings = pivot_headings(tables["fuels"], "category")
     return pivot_zero_filled(cells, "plant_id", "category", "mw", headings)
 
 
-def plant_labels(spark: SparkSession, location: str) -> DataFrame:
+def plant_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """A caption for each plant that tells apart those of the same name."""
     label = build_label("plant_name", "county_name", "state").alias("label")
-    return open_tables(spark, location)["plants"].select("plant_id", label)
+    return DataFolder(spark, data_dir)["plants"].select("plant_id", label)
 
 
-def owner_directory(spark: SparkSession, location: str) -> DataFrame:
+def owner_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The owners under headings fit for a printed list."""
-    return open_tables(spark, location)["entities"].selectExpr(
+    return DataFolder(spark, data_dir)["entities"].selectExpr(
         "entity_id AS `Owner Id`", "entity_name AS `Owner Name`", "sector_name AS Sector"
     )

@@ -1,4 +1,4 @@
-"""The models, run on a warehouse or a folder of tables. Their scores go to the log."""
+"""The models, run on the tables of a folder. Their scores go to the log."""
 
 import logging
 
@@ -6,32 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.models import authority, forecast, gross, seasonal
 from gridledger.scratch import materialize
-from gridledger.sources.folder import open_tables
+from gridledger.sources.folder import DataFolder
 
 log = logging.getLogger(__name__)
 
 
-def impute_balancing_authority(spark: SparkSession, location: str) -> DataFrame:
+def impute_balancing_authority(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed balancing authority for every generator."""
-    imputed = materialize(authority.impute_authorities(open_tables(spark, location)))
+    imputed = materialize(authority.impute_authorities(DataFolder(spark, data_dir)))
     log.info("Held-out authorities: %s", authority.held_out_accuracy(imputed).first().asDict())
     return imputed
 
 
-def estimate_gross_generation(spark: SparkSession, location: str) -> DataFrame:
+def estimate_gross_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of gross generation for every measured fact."""
-    estimates = gross.estimate_gross(open_tables(spark, location))
+    estimates = gross.estimate_gross(DataFolder(spark, data_dir))
     log.info("Held-out gross generation: %s", gross.held_out_error(estimates).first().asDict())
     return estimates
 
 
-def forecast_state_generation(spark: SparkSession, location: str, **options) -> DataFrame:
+def forecast_state_generation(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """A year of forecasts per state and subcategory, beside what happened."""
-    forecasts = materialize(forecast.forecast_generation(open_tables(spark, location), **options))
+    forecasts = materialize(forecast.forecast_generation(DataFolder(spark, data_dir), **options))
     log.info("Forecast against actuals: %s", forecast.forecast_error(forecasts).first().asDict())
     return forecasts
 
 
-def cluster_seasonal_profiles(spark: SparkSession, location: str, **options) -> DataFrame:
+def cluster_seasonal_profiles(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Plants grouped by the shape of their year."""
-    return seasonal.cluster_profiles(open_tables(spark, location), **options)
+    return seasonal.cluster_profiles(DataFolder(spark, data_dir), **options)

@@ -37,7 +37,9 @@ def seasonal_profiles(tables: Tables, year: int = REPORT_YEAR) -> DataFrame:
 
 def _best_model(points: DataFrame, clusters: int, starts: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster_id").fit(points)
+        # The block solver fails if there are fewer distinct profiles than clusters.
+        kmeans = KMeans(k=clusters, seed=seed, maxIter=50, solver="row", predictionCol="cluster_id")
+        return kmeans.fit(points)
 
     models = run_together(points.sparkSession, *(partial(fit, seed) for seed in range(starts)))
     return min(models, key=lambda model: model.summary.trainingCost)

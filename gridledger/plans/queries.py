@@ -1,4 +1,4 @@
-"""The reports, run on a warehouse or a folder of tables.
+"""The reports, run on the tables of a folder.
 
 ``options`` are the report's own parameters, such as ``year``, ``as_of``, ``fuel_code`` or ``limit``.
 """
@@ -10,172 +10,172 @@ from gridledger.plans import capacity, estimates, generation, owners, plants, pu
 from gridledger.schemas import GENERATION_TOTAL
 from gridledger.scratch import scratch_path
 from gridledger.sources.extracts import Extracts
-from gridledger.sources.folder import open_tables
+from gridledger.sources.folder import DataFolder
 
 
-def generation_by_state(spark: SparkSession, location: str, **options) -> DataFrame:
+def generation_by_state(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """States by their generation in one year."""
-    return generation.by_state(open_tables(spark, location), **options)
+    return generation.by_state(DataFolder(spark, data_dir), **options)
 
 
-def primary_fuel_by_state(spark: SparkSession, location: str, **options) -> DataFrame:
+def primary_fuel_by_state(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each state's leading fuel in one year, with its share."""
-    return generation.primary_fuel_by_state(open_tables(spark, location), **options)
+    return generation.primary_fuel_by_state(DataFolder(spark, data_dir), **options)
 
 
-def generation_by_state_subcategory(spark: SparkSession, location: str, **options) -> DataFrame:
+def generation_by_state_subcategory(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Generation per state and subcategory, without storage."""
-    return generation.by_state_subcategory(open_tables(spark, location), **options)
+    return generation.by_state_subcategory(DataFolder(spark, data_dir), **options)
 
 
-def generation_by_county(spark: SparkSession, location: str, **options) -> DataFrame:
+def generation_by_county(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Generation per county in one year."""
-    return generation.by_county(open_tables(spark, location), **options)
+    return generation.by_county(DataFolder(spark, data_dir), **options)
 
 
-def monthly_generation_by_subcategory(spark: SparkSession, location: str) -> DataFrame:
+def monthly_generation_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly generation per subcategory, without storage."""
-    return generation.monthly_by_subcategory(open_tables(spark, location))
+    return generation.monthly_by_subcategory(DataFolder(spark, data_dir))
 
 
-def annual_generation_by_subcategory(spark: SparkSession, location: str) -> DataFrame:
+def annual_generation_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly generation per subcategory, without storage."""
-    return generation.annual_by_subcategory(open_tables(spark, location))
+    return generation.annual_by_subcategory(DataFolder(spark, data_dir))
 
 
-def state_fuel_mix_trend(spark: SparkSession, location: str) -> DataFrame:
+def state_fuel_mix_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's yearly mix of fuel categories, and how it changes."""
-    return generation.fuel_mix_trend(open_tables(spark, location))
+    return generation.fuel_mix_trend(DataFolder(spark, data_dir))
 
 
-def generation_rollup(spark: SparkSession, location: str) -> DataFrame:
+def generation_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly totals at every level of the place and fuel hierarchies."""
-    return generation.rollup(open_tables(spark, location))
+    return generation.rollup(DataFolder(spark, data_dir))
 
 
-def station_use(spark: SparkSession, location: str) -> DataFrame:
+def station_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of gross generation that plants use themselves."""
-    return generation.station_use(open_tables(spark, location))
+    return generation.station_use(DataFolder(spark, data_dir))
 
 
-def generators_by_start_year(spark: SparkSession, location: str) -> DataFrame:
+def generators_by_start_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generators by the year they entered service."""
-    return capacity.generators_by_start_year(open_tables(spark, location))
+    return capacity.generators_by_start_year(DataFolder(spark, data_dir))
 
 
-def top_plants_by_capacity(spark: SparkSession, location: str, **options) -> DataFrame:
+def top_plants_by_capacity(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The largest plants on a date, split by subcategory."""
-    return capacity.top_plants(open_tables(spark, location), **options)
+    return capacity.top_plants(DataFolder(spark, data_dir), **options)
 
 
-def plant_capacity_by_subcategory(spark: SparkSession, location: str, **options) -> DataFrame:
+def plant_capacity_by_subcategory(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Every plant's capacity on a date per subcategory, beside its total."""
-    return capacity.by_plant_subcategory(open_tables(spark, location), **options)
+    return capacity.by_plant_subcategory(DataFolder(spark, data_dir), **options)
 
 
-def capacity_by_subcategory(spark: SparkSession, location: str, **options) -> DataFrame:
+def capacity_by_subcategory(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Capacity in service per subcategory on a date."""
-    return capacity.by_subcategory(open_tables(spark, location), **options)
+    return capacity.by_subcategory(DataFolder(spark, data_dir), **options)
 
 
-def capacity_by_month(spark: SparkSession, location: str) -> DataFrame:
+def capacity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capacity in service per subcategory in every month."""
-    return capacity.by_month(open_tables(spark, location))
+    return capacity.by_month(DataFolder(spark, data_dir))
 
 
-def capacity_by_technology(spark: SparkSession, location: str, **options) -> DataFrame:
+def capacity_by_technology(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Number, capacity and age of generators per technology on a date."""
-    return capacity.by_technology(open_tables(spark, location), **options)
+    return capacity.by_technology(DataFolder(spark, data_dir), **options)
 
 
-def capacity_by_authority(spark: SparkSession, location: str, **options) -> DataFrame:
+def capacity_by_authority(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each balancing authority's capacity on a date by fuel category."""
-    return capacity.by_authority(open_tables(spark, location), **options)
+    return capacity.by_authority(DataFolder(spark, data_dir), **options)
 
 
-def capacity_turnover(spark: SparkSession, location: str) -> DataFrame:
+def capacity_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capacity added and retired per subcategory and year."""
-    return capacity.turnover(open_tables(spark, location))
+    return capacity.turnover(DataFolder(spark, data_dir))
 
 
-def capacity_by_entity(spark: SparkSession, location: str, **options) -> DataFrame:
+def capacity_by_entity(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Owners by their capacity on a date."""
-    return owners.capacity_by_entity(open_tables(spark, location), **options)
+    return owners.capacity_by_entity(DataFolder(spark, data_dir), **options)
 
 
-def owner_concentration(spark: SparkSession, location: str, **options) -> DataFrame:
+def owner_concentration(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """How concentrated the ownership of each state's capacity is on a date."""
-    return owners.concentration(open_tables(spark, location), **options)
+    return owners.concentration(DataFolder(spark, data_dir), **options)
 
 
-def generation_by_owner(spark: SparkSession, location: str) -> DataFrame:
+def generation_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly generation attributed to owners by their share of capacity."""
-    return owners.attributed_generation(open_tables(spark, location))
+    return owners.attributed_generation(DataFolder(spark, data_dir))
 
 
-def ownership_groups(spark: SparkSession, location: str) -> DataFrame:
+def ownership_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of owners tied together by jointly owned plants."""
-    return owners.groups(open_tables(spark, location))
+    return owners.groups(DataFolder(spark, data_dir))
 
 
-def plants_using_fuel(spark: SparkSession, location: str, **options) -> DataFrame:
+def plants_using_fuel(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The plant and place of every fact of one fuel."""
-    return plants.using_fuel(open_tables(spark, location), **options)
+    return plants.using_fuel(DataFolder(spark, data_dir), **options)
 
 
-def monthly_plant_detail(spark: SparkSession, location: str) -> DataFrame:
+def monthly_plant_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact with its plant's place and its subcategory."""
-    return plants.monthly_detail(open_tables(spark, location))
+    return plants.monthly_detail(DataFolder(spark, data_dir))
 
 
-def top_plants_per_state(spark: SparkSession, location: str, **options) -> DataFrame:
+def top_plants_per_state(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The plants that generated most in each state and year."""
-    return plants.top_per_state(open_tables(spark, location), **options)
+    return plants.top_per_state(DataFolder(spark, data_dir), **options)
 
 
-def trailing_year_generation(spark: SparkSession, location: str) -> DataFrame:
+def trailing_year_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plant's month with its trailing twelve months and the month a year ago."""
-    return plants.trailing_year(open_tables(spark, location))
+    return plants.trailing_year(DataFolder(spark, data_dir))
 
 
-def plant_capacity_factor(spark: SparkSession, location: str) -> DataFrame:
+def plant_capacity_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plant's yearly generation against what its capacity allowed."""
-    return plants.capacity_factor(open_tables(spark, location))
+    return plants.capacity_factor(DataFolder(spark, data_dir))
 
 
-def fuel_switching_plants(spark: SparkSession, location: str) -> DataFrame:
+def fuel_switching_plants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plants whose leading subcategory changed from one year to the next."""
-    return plants.fuel_switches(open_tables(spark, location))
+    return plants.fuel_switches(DataFolder(spark, data_dir))
 
 
-def plant_profile(spark: SparkSession, location: str) -> DataFrame:
+def plant_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plant's generators, fuels and lifetime output in one row."""
-    return plants.profile(open_tables(spark, location))
+    return plants.profile(DataFolder(spark, data_dir))
 
 
-def expand_status_months(spark: SparkSession, location: str) -> DataFrame:
+def expand_status_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each generator's status in every month of its history."""
-    return statuses.monthly(open_tables(spark, location))
+    return statuses.monthly(DataFolder(spark, data_dir))
 
 
-def status_transitions(spark: SparkSession, location: str) -> DataFrame:
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes of generator status per year."""
-    return statuses.transitions(open_tables(spark, location))
+    return statuses.transitions(DataFolder(spark, data_dir))
 
 
-def approx_reporting_plants(spark: SparkSession, location: str) -> DataFrame:
+def approx_reporting_plants(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many plants generated from each subcategory, by state and year."""
-    return estimates.reporting_plants(open_tables(spark, location))
+    return estimates.reporting_plants(DataFolder(spark, data_dir))
 
 
-def approx_generation_quantiles(spark: SparkSession, location: str) -> DataFrame:
+def approx_generation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of monthly output per subcategory and year."""
-    return estimates.generation_quantiles(open_tables(spark, location))
+    return estimates.generation_quantiles(DataFolder(spark, data_dir))
 
 
-def state_fuel_matrix(spark: SparkSession, location: str, **options) -> DataFrame:
+def state_fuel_matrix(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The cells of the state by subcategory table, which is written wide and read back."""
-    tables = open_tables(spark, location)
+    tables = DataFolder(spark, data_dir)
     headings = generation.matrix_headings(tables)
     wide = generation.state_fuel_matrix(tables, headings=headings, **options)
     extracts = Extracts(spark, scratch_path(spark, "extracts"))
@@ -184,7 +184,7 @@ def state_fuel_matrix(spark: SparkSession, location: str, **options) -> DataFram
     return cells.withColumn("net_generation", cells["net_generation"].cast(GENERATION_TOTAL))
 
 
-def publish_reports(spark: SparkSession, location: str, **options) -> DataFrame:
+def publish_reports(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The row counts of the fourteen standard reports, published to a scratch folder."""
     extracts = Extracts(spark, scratch_path(spark, "extracts"))
-    return publishing.publish_reports(open_tables(spark, location), extracts, **options)
+    return publishing.publish_reports(DataFolder(spark, data_dir), extracts, **options)

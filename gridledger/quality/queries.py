@@ -1,39 +1,39 @@
-"""The checks, run on a folder of tables or, where they need no raw input, on a warehouse."""
+"""The checks, run on the tables of a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.quality import constraints, facts, feeds, places
-from gridledger.sources.folder import DataFolder, open_tables
+from gridledger.sources.folder import DataFolder
 
 
-def unit_audit(spark: SparkSession, location: str) -> DataFrame:
+def unit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many facts are not in megawatt hours."""
-    return facts.unit_audit(open_tables(spark, location))
+    return facts.unit_audit(DataFolder(spark, data_dir))
 
 
-def reporting_gaps(spark: SparkSession, location: str) -> DataFrame:
+def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months missing from each plant's history."""
-    return facts.reporting_gaps(open_tables(spark, location))
+    return facts.reporting_gaps(DataFolder(spark, data_dir))
 
 
-def generation_outliers(spark: SparkSession, location: str) -> DataFrame:
+def generation_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly values so far from the usual that they are likely typing errors."""
-    return facts.outliers(open_tables(spark, location))
+    return facts.outliers(DataFolder(spark, data_dir))
 
 
-def generation_without_capacity(spark: SparkSession, location: str) -> DataFrame:
+def generation_without_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months with output but without an available generator."""
-    return facts.generation_without_capacity(open_tables(spark, location))
+    return facts.generation_without_capacity(DataFolder(spark, data_dir))
 
 
-def missing_data_profile(spark: SparkSession, location: str) -> DataFrame:
+def missing_data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each state's plants and generators lack."""
-    return places.missing_data_profile(open_tables(spark, location))
+    return places.missing_data_profile(DataFolder(spark, data_dir))
 
 
-def infer_county_from_neighbour(spark: SparkSession, location: str) -> DataFrame:
+def infer_county_from_neighbour(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested county for plants that lack one, from the nearest plant that has one."""
-    return places.counties_from_neighbours(open_tables(spark, location)["plants"])
+    return places.counties_from_neighbours(DataFolder(spark, data_dir)["plants"])
 
 
 def location_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.domain import FACT_KEY
 from gridledger.repairs import gross, locations, overlaps
-from gridledger.sources.folder import open_tables, trial_run
+from gridledger.sources.folder import DataFolder, trial_run
 
 _PLACE = ["plant_id", "state", "county_name"]
 
 
-def unlocated_plants(spark: SparkSession, location: str) -> DataFrame:
+def unlocated_plants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plants whose county is unknown."""
-    return locations.unlocated_plants(open_tables(spark, location)["plants"])
+    return locations.unlocated_plants(DataFolder(spark, data_dir)["plants"])
 
 
 def backfill_counties_from_atlas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +48,9 @@ def repair_plant_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.repair_plant_locations(warehouse, atlas, feed, facets).drop("plant_name")
 
 
-def clipped_plants(spark: SparkSession, location: str) -> DataFrame:
+def clipped_plants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plants with a clipped gross value."""
-    return gross.clipped_plants(open_tables(spark, location)["production"])
+    return gross.clipped_plants(DataFolder(spark, data_dir)["production"])
 
 
 def restate_gross_generation(spark: SparkSession, data_dir: str) -> DataFrame:

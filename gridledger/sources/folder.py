@@ -1,51 +1,51 @@
-"""A plain folder of inputs or exported tables."""
+"""A folder of inputs, exported tables or a warehouse, and trial runs on top of it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger import files
-from gridledger.schemas import TABLES, Tables
-from gridledger.scratch import scratch_path
+from gridledger.schemas import INPUTS, LOOKUPS, STORED, TABLES
+from gridledger.scratch import materialize, scratch_path
 from gridledger.sources.csv_files import read_atlas_csv, read_taxonomy_csv
 from gridledger.sources.responses import code_lists, read_response_files
 from gridledger.sources.versions import VERSIONS_FOLDER
 from gridledger.sources.warehouse import Warehouse
 
 
-def _saved_responses(spark: SparkSession, root: str) -> DataFrame:
-    return read_response_files(spark.read, f"{root}/responses")
-
-
-_RAW_READERS = {
-    "feed_responses": _saved_responses,
-    "facet_values": lambda spark, root: code_lists(DataFolder(spark, root)["feed_responses"]),
-    "plant_atlas": lambda spark, root: read_atlas_csv(spark, f"{root}/plant_atlas.csv"),
-    "fuel_taxonomy": lambda spark, root: read_taxonomy_csv(spark, f"{root}/fuel_taxonomy.csv"),
-}
-
-
 class DataFolder:
-    """Tables kept as ``<name>.parquet``, read under their declared schemas.
+    """The tables of one folder, read under their declared schemas.
 
-    Inputs may instead lie there as they were fetched: JSON files under ``responses/``, which also
-    give the code lists, ``plant_atlas.csv`` and ``fuel_taxonomy.csv``.
+    A table is kept as ``<name>.parquet``. Inputs may instead lie there as they were fetched: JSON
+    files under ``responses/``, which also give the code lists, ``plant_atlas.csv`` and
+    ``fuel_taxonomy.csv``. If the folder holds a warehouse, all but the inputs come from that.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        is_warehouse = files.exists(spark, f"{self.root}/{VERSIONS_FOLDER}")
+        self._warehouse = Warehouse(spark, self.root) if is_warehouse else None
 
     def __getitem__(self, name: str) -> DataFrame:
+        if self._warehouse and name not in INPUTS:
+            return self._warehouse[name]
         path = f"{self.root}/{name}.parquet"
-        if name in _RAW_READERS and not files.exists(self.spark, path):
-            return _RAW_READERS[name](self.spark, self.root)
+        as_fetched = {
+            "feed_responses": lambda: read_response_files(self.spark.read, f"{self.root}/responses"),
+            "facet_values": lambda: materialize(code_lists(self["feed_responses"])),
+            "plant_atlas": lambda: read_atlas_csv(self.spark, f"{self.root}/{name}.csv"),
+            "fuel_taxonomy": lambda: read_taxonomy_csv(self.spark, f"{self.root}/{name}.csv"),
+        }
+        if name in as_fetched and not files.exists(self.spark, path):
+            return as_fetched[name]()
         return self.spark.read.schema(TABLES[name].ddl).parquet(path)
 
-
-def open_tables(spark: SparkSession, location: str) -> Tables:
-    """The tables at ``location``, be it a warehouse or a plain folder."""
-    if files.exists(spark, f"{location}/{VERSIONS_FOLDER}"):
-        return Warehouse(spark, location)
-    return DataFolder(spark, location)
+    def stored_paths(self) -> dict[str, list[str]]:
+        """Where the files of the stored tables and lookups lie."""
+        root, names = files.absolute(self.spark, self.root), [*STORED, *LOOKUPS]
+        if self._warehouse:
+            return {n: [f"{root}/{n}/{part}" for part in self._warehouse.folders(n)] for n in names}
+        found = files.list_names(self.spark, root, f"{{{','.join(names)}}}.parquet")
+        return {name.removesuffix(".parquet"): [f"{root}/{name}"] for name in found}
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
@@ -55,6 +55,6 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
 
 def trial_run(spark: SparkSession, data_dir: str) -> tuple[DataFolder, Warehouse]:
     """A folder's inputs, and a scratch warehouse that starts from the folder's stored tables."""
-    warehouse = scratch_warehouse(spark)
-    warehouse.attach(data_dir)
-    return DataFolder(spark, data_dir), warehouse
+    folder, warehouse = DataFolder(spark, data_dir), scratch_warehouse(spark)
+    warehouse.attach(folder.stored_paths())
+    return folder, warehouse

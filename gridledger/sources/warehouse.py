@@ -114,14 +114,11 @@ class Warehouse:
     def mark_finished(self, stage: str) -> None:
         self._versions.publish(self._state | {"stages": [*self._state["stages"], stage]})
 
-    def attach(self, folder: str) -> None:
-        """Start from the ``<table>.parquet`` files in ``folder``, without copying or changing them."""
+    def attach(self, paths: dict[str, list[str]]) -> None:
+        """Start tables from Parquet files elsewhere, without copying or ever changing those."""
         if self.version:
             raise ValueError(f"{self.root} already holds a warehouse")
-        folder = files.absolute(self.spark, str(folder))
-        found = files.list_names(self.spark, folder, f"{{{','.join(STORED)}}}.parquet")
-        attached = {name.removesuffix(".parquet"): f"{folder}/{name}" for name in found}
-        self._versions.publish(self._state | {"attached": attached})
+        self._versions.publish(self._state | {"attached": paths})
 
     def commit(self, *changes: Change) -> None:
         """Write changes side by side, then make them visible at once.
@@ -158,8 +155,8 @@ class Warehouse:
             rows = others.selectExpr(*table.columns).union(rows)
         return outdated, self._write(name, rows)
 
-    def _attached(self, name: str) -> str | None:
-        return self._state["attached"].get(name)
+    def _attached(self, name: str) -> list[str]:
+        return self._state["attached"].get(name, [])
 
     def _partition(self, name: str) -> str | None:
         partition = TABLES[name].partition
@@ -190,7 +187,7 @@ class Warehouse:
         even.sortWithinPartitions(partition, *key).write.parquet(path, partitionBy=partition)
         return [f"{folder}/{part}" for part in files.list_names(self.spark, path, f"{partition}=*")]
 
-    def _read(self, name: str, folders: Sequence[str], attached: str | None = None) -> DataFrame:
+    def _read(self, name: str, folders: Sequence[str], attached: Sequence[str] = ()) -> DataFrame:
         table, base = TABLES[name], f"{self.root}/{name}"
         year = [self._partition_value(BY_YEAR)] if table.partition == BY_YEAR else []
         parts = []
@@ -199,5 +196,5 @@ class Warehouse:
             written = reader.parquet(*(f"{base}/{folder}" for folder in folders))
             parts.append(written.drop("write", BY_PLANT))
         if attached:
-            parts.append(self.spark.read.schema(table.ddl).parquet(attached).selectExpr("*", *year))
+            parts.append(self.spark.read.schema(table.ddl).parquet(*attached).selectExpr("*", *year))
         return append_rows(parts or [table.empty(self.spark).selectExpr("*", *year)])
