@@ -1,8 +1,10 @@
 """A folder's raw inputs as typed rows. Nothing is dropped or deduplicated."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import expr
 
-from gridledger.operators.merging import code_lookup, resolve_code
+from gridledger.functions.text import fold
+from gridledger.operators.merging import LOOKUP_KEY, resolve_code
 from gridledger.scratch import scratch_path
 from gridledger.sources import csv_files, records, responses
 from gridledger.sources.folder import DataFolder, scratch_warehouse
@@ -52,7 +54,7 @@ def read_fuel_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = DataFolder(spark, data_dir)
     lines = csv_files.read_taxonomy_csv(spark, _export_csv(spark, data_dir, "fuel_taxonomy"))
     counts = tables["production"].groupBy("fuel_id").count().join(tables["fuels"], "fuel_id")
-    usage = code_lookup(counts, "fuel_code", "fuel_id", facts="count")
+    usage = counts.groupBy(fold("fuel_code").alias(LOOKUP_KEY)).agg(expr("sum(count) AS facts"))
     return resolve_code(lines, "fuel_code", usage).fillna({"facts": 0})
 
 
