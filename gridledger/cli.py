@@ -12,7 +12,7 @@ from gridledger.catalog import QUERIES
 from gridledger.loads import build, history, inventory, lookups, production, screening, taxonomy
 from gridledger.plans.publishing import publish_reports
 from gridledger.quality.constraints import record_violations
-from gridledger.repairs import gross, locations, overlaps
+from gridledger.repairs import gross, locations, overlaps, spellings, units
 from gridledger.schemas import INPUTS, TABLES
 from gridledger.session import start_session
 from gridledger.sources.csv_files import write_csv
@@ -25,7 +25,7 @@ from gridledger.streaming.landing import Landing
 # Batch jobs, each with the inputs that it takes after the warehouse.
 JOBS: dict[str, tuple[Callable, list[str]]] = {
     "load-lookups": (lookups.load_lookups, ["facet_values"]),
-    "log-responses": (screening.sort_responses, ["feed_responses"]),
+    "log-responses": (screening.log_responses, ["feed_responses"]),
     "load-generators": (inventory.load_generator_inventory, ["feed_responses", "facet_values"]),
     "load-generator-feed": (inventory.load_generator_records, ["generator_feed", "facet_values"]),
     "load-generator-history": (history.load_generator_history, ["generator_feed"]),
@@ -43,6 +43,8 @@ JOBS: dict[str, tuple[Callable, list[str]]] = {
         locations.repair_plant_locations,
         ["plant_atlas", "generator_feed", "facet_values"],
     ),
+    "unify-counties": (spellings.unify_county_spellings, ["generator_feed"]),
+    "convert-units": (units.convert_units, []),
     "restate-gross": (gross.restate_gross_generation, ["production_feed"]),
     "merge-intervals": (overlaps.compact_status_intervals, []),
     "check": (record_violations, ["facet_values"]),
@@ -112,6 +114,12 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     Warehouse(spark, args.warehouse).compact(args.table)
 
 
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders that the newest version of a warehouse no longer reads."""
+    for folder in Warehouse(spark, args.warehouse).unused_folders():
+        print(folder)
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the fourteen standard reports as extracts."""
     tables, extracts = DataFolder(spark, args.folder), Extracts(spark, args.output)
@@ -164,6 +172,8 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("table", choices=TABLES.keys() - INPUTS, metavar="table")
     compact.add_argument("--warehouse", required=True)
 
+    command(_unused).add_argument("--warehouse", required=True)
+
     publish = command(_publish, reports)
     publish.add_argument("folder")
     publish.add_argument("--output", required=True)
@@ -179,7 +189,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "query":
+        for option in _report_options(args).keys() - inspect.signature(QUERIES[args.name]).parameters:
+            parser.error(f"{args.name} takes no --{option.replace('_', '-')}")
     if args.command == "list":
         for name, query in QUERIES.items():
             print(f"{name}: {inspect.getdoc(query)}")

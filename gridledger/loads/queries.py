@@ -80,14 +80,14 @@ def load_fuel_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each response's outcome and number of records."""
     inputs, warehouse = trial_run(spark, data_dir)
-    screening.sort_responses(warehouse, inputs["feed_responses"])
+    screening.log_responses(warehouse, inputs["feed_responses"])
     return warehouse["response_log"]
 
 
 def reject_generator_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The generator records that a load refuses, and why."""
     inputs, warehouse = trial_run(spark, data_dir)
-    screening.sort_generator_feed(warehouse, inputs["generator_feed"], inputs["facet_values"])
+    screening.screen_generator_feed(warehouse, inputs["generator_feed"], inputs["facet_values"])
     return warehouse["quarantine"].select("seq", "plant_id", "reason")
 
 
@@ -95,7 +95,7 @@ def reject_production_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The generation records that a load refuses, why, and for which value."""
     inputs, warehouse = trial_run(spark, data_dir)
     lookups.merge_fuel_lists(warehouse, inputs["facet_values"])
-    screening.sort_production_feed(warehouse, inputs["production_feed"])
+    screening.screen_production_feed(warehouse, inputs["production_feed"])
     return warehouse["quarantine"].select("seq", "plant_id", "reason", "bad_value")
 
 

@@ -116,14 +116,14 @@ def quarantine_refused(screened: DataFrame) -> Change:
     return quarantine(screened.where("reason IS NOT NULL"))
 
 
-def sort_generator_feed(warehouse: Warehouse, feed: DataFrame, facets: DataFrame) -> None:
+def screen_generator_feed(warehouse: Warehouse, feed: DataFrame, facets: DataFrame) -> None:
     """Write a feed's good records, typed, to ``accepted_generator_records``; quarantine the rest."""
     screened = screen_generator_records(feed, facets, warehouse["fuels"])
     good = Replace("accepted_generator_records", accepted(screened))
     warehouse.commit(good, quarantine_refused(screened))
 
 
-def sort_production_feed(warehouse: Warehouse, feed: DataFrame) -> None:
+def screen_production_feed(warehouse: Warehouse, feed: DataFrame) -> None:
     """Write a feed's good records, typed, to ``accepted_production_records``; quarantine the bad."""
     screened = screen_production_records(typed.drop_subtotals(feed), warehouse["fuels"])
     good = Replace("accepted_production_records", accepted(screened))
@@ -148,7 +148,7 @@ def quarantine_unusable(verdicts: DataFrame) -> Change:
     )
 
 
-def sort_responses(warehouse: Warehouse, responses: DataFrame) -> None:
+def log_responses(warehouse: Warehouse, responses: DataFrame) -> None:
     """Enter every response in ``response_log``, and quarantine the unusable ones."""
     with temp_table(response_verdicts(responses)) as verdicts:
         warehouse.commit(Insert("response_log", verdicts), quarantine_unusable(verdicts))

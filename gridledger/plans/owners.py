@@ -92,3 +92,18 @@ def groups(tables: Tables) -> DataFrame:
         expr(megawatts("sum(mw)", "group_mw")),
     )
     return join_group_values(owners, totals, ["component"]).drop("component", "mw")
+
+
+def transfers(versions: DataFrame) -> DataFrame:
+    """Generators and capacity that passed from one owner to another per year.
+
+    ``versions`` has the columns of ``generator_history``. Versions without an owner are skipped.
+    """
+    seller = "lag(entity_id) OVER (PARTITION BY plant_id, gen_id ORDER BY version_no)"
+    return (
+        versions.where("entity_id IS NOT NULL")
+        .selectExpr("*", f"{seller} AS from_entity_id", "entity_id AS to_entity_id")
+        .where("from_entity_id != to_entity_id")
+        .groupBy(expr("year(start_month) AS year"), "from_entity_id", "to_entity_id")
+        .agg(expr("count(*) AS transfers"), expr(megawatts("sum(nameplate_mw)", "capacity_mw")))
+    )

@@ -8,15 +8,14 @@ from gridledger.functions.months import month_number
 from gridledger.functions.ratios import share
 from gridledger.functions.text import concat_distinct
 from gridledger.operators.groups import keep_first, top_per_group
-from gridledger.operators.intervals import monthly_totals
 from gridledger.plans.selections import (
     generating_facts,
     measured,
     monthly_output,
+    output_and_potential,
     plant_totals,
     report_year,
     select_fuels,
-    service_spells,
     total_generation,
 )
 from gridledger.schemas import GENERATION_TOTAL, Tables
@@ -84,16 +83,13 @@ def capacity_factor(tables: Tables) -> DataFrame:
 
     Only months with both capacity and a measured output count, so gaps don't lower the factor.
     """
-    capacity = monthly_totals(service_spells(tables), ["plant_id"], {"mw": "nameplate_mw"})
-    possible = "sum(mw * 24 * day(last_day(report_month)))"
     return (
-        monthly_output(measured(tables["production"]))
-        .join(capacity.where("mw > 0"), PLANT_MONTH)
+        output_and_potential(tables)
         .groupBy("plant_id", report_year())
         .agg(
             expr("count(*) AS months"),
             total_generation(),
-            expr(f"CAST({possible} AS {GENERATION_TOTAL}) AS possible_mwh"),
+            expr(f"CAST(sum(possible_mwh) AS {GENERATION_TOTAL}) AS possible_mwh"),
         )
         .withColumn("capacity_factor", share("net_generation", "possible_mwh"))
     )

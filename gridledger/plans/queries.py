@@ -1,10 +1,11 @@
-"""The reports, run on the tables of a folder.
+"""The reports, run on the tables of a folder."""
 
-``options`` are the report's own parameters, such as ``year``, ``as_of``, ``fuel_code`` or ``limit``.
-"""
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridledger.domain import REPORT_DATE, REPORT_FUEL, REPORT_LIMIT, REPORT_YEAR
+from gridledger.loads.history import generator_versions
 from gridledger.operators.pivot import unpivot
 from gridledger.plans import capacity, estimates, generation, owners, plants, publishing, statuses
 from gridledger.schemas import GENERATION_TOTAL
@@ -13,24 +14,24 @@ from gridledger.sources.extracts import Extracts
 from gridledger.sources.folder import DataFolder
 
 
-def generation_by_state(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def generation_by_state(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """States by their generation in one year."""
-    return generation.by_state(DataFolder(spark, data_dir), **options)
+    return generation.by_state(DataFolder(spark, data_dir), year)
 
 
-def primary_fuel_by_state(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def primary_fuel_by_state(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Each state's leading fuel in one year, with its share."""
-    return generation.primary_fuel_by_state(DataFolder(spark, data_dir), **options)
+    return generation.primary_fuel_by_state(DataFolder(spark, data_dir), year)
 
 
-def generation_by_state_subcategory(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def generation_by_state_subcategory(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Generation per state and subcategory, without storage."""
-    return generation.by_state_subcategory(DataFolder(spark, data_dir), **options)
+    return generation.by_state_subcategory(DataFolder(spark, data_dir), year)
 
 
-def generation_by_county(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def generation_by_county(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Generation per county in one year."""
-    return generation.by_county(DataFolder(spark, data_dir), **options)
+    return generation.by_county(DataFolder(spark, data_dir), year)
 
 
 def monthly_generation_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,19 +64,19 @@ def generators_by_start_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity.generators_by_start_year(DataFolder(spark, data_dir))
 
 
-def top_plants_by_capacity(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def top_plants_by_capacity(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, limit: int = REPORT_LIMIT) -> DataFrame:
     """The largest plants on a date, split by subcategory."""
-    return capacity.top_plants(DataFolder(spark, data_dir), **options)
+    return capacity.top_plants(DataFolder(spark, data_dir), as_of, limit)
 
 
-def plant_capacity_by_subcategory(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def plant_capacity_by_subcategory(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Every plant's capacity on a date per subcategory, beside its total."""
-    return capacity.by_plant_subcategory(DataFolder(spark, data_dir), **options)
+    return capacity.by_plant_subcategory(DataFolder(spark, data_dir), as_of)
 
 
-def capacity_by_subcategory(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def capacity_by_subcategory(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Capacity in service per subcategory on a date."""
-    return capacity.by_subcategory(DataFolder(spark, data_dir), **options)
+    return capacity.by_subcategory(DataFolder(spark, data_dir), as_of)
 
 
 def capacity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,14 +84,14 @@ def capacity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity.by_month(DataFolder(spark, data_dir))
 
 
-def capacity_by_technology(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def capacity_by_technology(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Number, capacity and age of generators per technology on a date."""
-    return capacity.by_technology(DataFolder(spark, data_dir), **options)
+    return capacity.by_technology(DataFolder(spark, data_dir), as_of)
 
 
-def capacity_by_authority(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def capacity_by_authority(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Each balancing authority's capacity on a date by fuel category."""
-    return capacity.by_authority(DataFolder(spark, data_dir), **options)
+    return capacity.by_authority(DataFolder(spark, data_dir), as_of)
 
 
 def capacity_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,14 +99,14 @@ def capacity_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity.turnover(DataFolder(spark, data_dir))
 
 
-def capacity_by_entity(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def capacity_by_entity(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Owners by their capacity on a date."""
-    return owners.capacity_by_entity(DataFolder(spark, data_dir), **options)
+    return owners.capacity_by_entity(DataFolder(spark, data_dir), as_of)
 
 
-def owner_concentration(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def owner_concentration(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """How concentrated the ownership of each state's capacity is on a date."""
-    return owners.concentration(DataFolder(spark, data_dir), **options)
+    return owners.concentration(DataFolder(spark, data_dir), as_of)
 
 
 def generation_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,9 +119,9 @@ def ownership_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return owners.groups(DataFolder(spark, data_dir))
 
 
-def plants_using_fuel(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def plants_using_fuel(spark: SparkSession, data_dir: str, fuel_code: str = REPORT_FUEL) -> DataFrame:
     """The plant and place of every fact of one fuel."""
-    return plants.using_fuel(DataFolder(spark, data_dir), **options)
+    return plants.using_fuel(DataFolder(spark, data_dir), fuel_code)
 
 
 def monthly_plant_detail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,9 +129,9 @@ def monthly_plant_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return plants.monthly_detail(DataFolder(spark, data_dir))
 
 
-def top_plants_per_state(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def top_plants_per_state(spark: SparkSession, data_dir: str, limit: int = REPORT_LIMIT) -> DataFrame:
     """The plants that generated most in each state and year."""
-    return plants.top_per_state(DataFolder(spark, data_dir), **options)
+    return plants.top_per_state(DataFolder(spark, data_dir), limit)
 
 
 def trailing_year_generation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,18 +174,23 @@ def approx_generation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     return estimates.generation_quantiles(DataFolder(spark, data_dir))
 
 
-def state_fuel_matrix(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def state_fuel_matrix(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The cells of the state by subcategory table, which is written wide and read back."""
     tables = DataFolder(spark, data_dir)
     headings = generation.matrix_headings(tables)
-    wide = generation.state_fuel_matrix(tables, headings=headings, **options)
+    wide = generation.state_fuel_matrix(tables, year, headings)
     extracts = Extracts(spark, scratch_path(spark, "extracts"))
     extracts.publish({"state_fuel_matrix": lambda: wide})
     cells = unpivot(extracts["state_fuel_matrix"], "subcategory", "net_generation", headings)
     return cells.withColumn("net_generation", cells["net_generation"].cast(GENERATION_TOTAL))
 
 
-def publish_reports(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def publish_reports(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, as_of: date = REPORT_DATE, fuel_code: str = REPORT_FUEL, limit: int = REPORT_LIMIT) -> DataFrame:
     """The row counts of the fourteen standard reports, published to a scratch folder."""
     extracts = Extracts(spark, scratch_path(spark, "extracts"))
-    return publishing.publish_reports(DataFolder(spark, data_dir), extracts, **options)
+    return publishing.publish_reports(DataFolder(spark, data_dir), extracts, year, as_of, fuel_code, limit)
+
+
+def ownership_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capacity that changed hands per year and pair of owners, according to the generator feed."""
+    return owners.transfers(generator_versions(DataFolder(spark, data_dir)["generator_feed"]))

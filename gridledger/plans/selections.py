@@ -8,7 +8,7 @@ from pyspark.sql.functions import col, expr
 
 from gridledger.domain import AVAILABLE, GENERATOR_KEY, PLANT_MONTH, STORAGE
 from gridledger.functions.months import covers
-from gridledger.operators.intervals import merge_intervals
+from gridledger.operators.intervals import merge_intervals, monthly_totals
 from gridledger.schemas import BY_YEAR, GENERATION_TOTAL, Tables
 
 
@@ -83,3 +83,11 @@ def service_spells(tables: Tables, statuses: Sequence[str] = AVAILABLE) -> DataF
     """Generators with each of their disjoint intervals in any of ``statuses``."""
     spells = merge_intervals(with_status(tables["status_intervals"], statuses), GENERATOR_KEY)
     return spells.join(tables["generators"], GENERATOR_KEY)
+
+
+def output_and_potential(tables: Tables) -> DataFrame:
+    """Each plant's measured months with capacity, and the ``possible_mwh`` of running it flat out."""
+    capacity = monthly_totals(service_spells(tables), ["plant_id"], {"mw": "nameplate_mw"})
+    possible = f"CAST(mw * 24 * day(last_day(report_month)) AS {GENERATION_TOTAL}) AS possible_mwh"
+    months = monthly_output(measured(tables["production"])).join(capacity.where("mw > 0"), PLANT_MONTH)
+    return months.selectExpr(*PLANT_MONTH, "net_generation", possible)

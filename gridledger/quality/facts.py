@@ -1,4 +1,4 @@
-"""Faults in the monthly facts: odd units, gaps, outliers and output without capacity."""
+"""Faults in the monthly facts: odd units, gaps, outliers and output beyond capacity."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import col, expr
@@ -7,7 +7,7 @@ from gridledger.domain import AVAILABLE, EXPECTED_UNITS, PLANT_MONTH
 from gridledger.functions.months import month_count
 from gridledger.functions.text import match_text
 from gridledger.operators.intervals import monthly_totals
-from gridledger.plans.selections import measured, monthly_output
+from gridledger.plans.selections import measured, monthly_output, output_and_potential
 from gridledger.schemas import Tables
 
 
@@ -94,3 +94,12 @@ def generation_without_capacity(tables: Tables) -> DataFrame:
         .join(known, "plant_id", "left")
         .selectExpr(*PLANT_MONTH, "net_generation", f"{reason} AS reason")
     )
+
+
+def generation_above_capacity(tables: Tables, margin_pct: int = 10) -> DataFrame:
+    """The months in which a plant reports more than its available generators could have made.
+
+    Machines can exceed their nameplate in cold weather, hence the margin.
+    """
+    impossible = f"100 * net_generation > {100 + margin_pct:d} * possible_mwh"
+    return output_and_potential(tables).where(impossible)

@@ -1,12 +1,12 @@
-"""Looking over a production feed before it is loaded."""
+"""Looking over the feeds before they are loaded."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from gridledger.domain import PLANT_MONTH, SUBTOTAL_FUEL
-from gridledger.operators.groups import in_groups
+from gridledger.loads.screening import screen_generator_records, screen_production_records
 from gridledger.operators.numbering import number_rows
-from gridledger.schemas import GENERATION_TOTAL
+from gridledger.schemas import GENERATION_TOTAL, Tables
 from gridledger.scratch import materialize
 from gridledger.sources.records import production_records
 
@@ -96,3 +96,26 @@ def heavy_plants(feed: DataFrame, min_share: float = 0.01) -> DataFrame:
         .selectExpr("inline(counts)", "total AS total_records")
         .where(f"plant_id IS NOT NULL AND records / total_records >= {min_share:e}")
     )
+
+
+def refusal_summary(tables: Tables) -> DataFrame:
+    """Per feed and reason: the deliveries that a load would refuse, and the commonest bad value.
+
+    One value behind most refusals usually means a code that the lookups have yet to learn.
+    """
+    fuels, verdict = tables["fuels"], ["source", "reason", "bad_value"]
+    snapshots = screen_generator_records(tables["generator_feed"], tables["facet_values"], fuels)
+    records = screen_production_records(tables["production_feed"], fuels)
+    return (
+        snapshots.select(*verdict)
+        .union(records.select(*verdict))
+        .where("reason IS NOT NULL")
+        .groupBy(*verdict)
+        .count()
+        .groupBy("source", "reason")
+        .agg(
+            expr("sum(count) AS records"),
+            expr("min(struct(-count, bad_value)).bad_value AS commonest_value"),
+            expr("max(count) AS commonest_records"),
+        )
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridledger.quality import constraints, facts, feeds, places
+from gridledger.quality import constraints, facts, feeds, fetches, places
 from gridledger.sources.folder import DataFolder
 
 
@@ -67,3 +67,18 @@ def page_production_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_plants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few plants that flood the production feed."""
     return feeds.heavy_plants(DataFolder(spark, data_dir)["production_feed"])
+
+
+def generation_above_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months with more output than the plant's generators could have made."""
+    return facts.generation_above_capacity(DataFolder(spark, data_dir))
+
+
+def refusal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records of each feed a load would refuse for each reason."""
+    return feeds.refusal_summary(DataFolder(spark, data_dir))
+
+
+def incomplete_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plants to ask the service for again."""
+    return fetches.incomplete_fetches(DataFolder(spark, data_dir)["feed_responses"])

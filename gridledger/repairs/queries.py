@@ -6,7 +6,7 @@ The repair really runs and writes, but to a scratch warehouse, so the folder sta
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.domain import FACT_KEY
-from gridledger.repairs import gross, locations, overlaps
+from gridledger.repairs import gross, locations, overlaps, spellings, units
 from gridledger.sources.folder import DataFolder, trial_run
 
 _PLACE = ["plant_id", "state", "county_name"]
@@ -64,3 +64,16 @@ def compact_status_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status intervals after merging those that touch, with contradictions flagged."""
     _, warehouse = trial_run(spark, data_dir)
     return overlaps.compact_status_intervals(warehouse)
+
+
+def unify_county_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plants that move from a rare spelling of their county to the usual one."""
+    inputs, warehouse = trial_run(spark, data_dir)
+    moved = spellings.unify_county_spellings(warehouse, inputs["generator_feed"])
+    return moved.select(*_PLACE, "old_county")
+
+
+def convert_generation_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts that were not in megawatt hours, converted."""
+    _, warehouse = trial_run(spark, data_dir)
+    return units.convert_units(warehouse)

@@ -80,7 +80,7 @@ def _record_type(members: Iterable[str]) -> str:
 
 
 def classify(responses: DataFrame, members: Iterable[str] = ("period",)) -> DataFrame:
-    """Add each response's ``outcome``, its number of ``records`` and its two parsed arrays.
+    """Add each response's ``outcome``, ``records``, stated ``total`` and two parsed arrays.
 
     The outcome is the first that applies of ``http_error``, ``malformed``, ``error``, ``empty``,
     ``no_data`` and ``ok``. ``members`` are those to keep of the records in ``data``.
@@ -116,10 +116,11 @@ def classify(responses: DataFrame, members: Iterable[str] = ("period",)) -> Data
             *responses.columns,
             *arrays,
             f"{is_one_object} AS is_one_object",
+            "try_cast(page.response.total AS bigint) AS total",
             "page.error IS NOT NULL AS has_error",
             f"0 IN ({', '.join(totals)}) AS is_empty",
         )
-        .selectExpr(*responses.columns, "data", "facets", f"{outcome} AS outcome")
+        .selectExpr(*responses.columns, "data", "facets", "total", f"{outcome} AS outcome")
         .selectExpr(
             "*", "if(outcome = 'ok', if(size(data) > 0, size(data), size(facets)), 0L) AS records"
         )

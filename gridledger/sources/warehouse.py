@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridledger import files
 from gridledger.operators.merging import append_rows
-from gridledger.schemas import BY_PLANT, BY_YEAR, STORED, TABLES
+from gridledger.schemas import BY_PLANT, BY_YEAR, TABLES
 from gridledger.session import run_together
 from gridledger.sizes import is_small
 from gridledger.sources.versions import Versions
@@ -141,6 +141,21 @@ class Warehouse:
         rows = self[name]
         self.commit(Replace(name, rows if self._partition(name) else rows.hint("rebalance")))
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that this version no longer reads.
+
+        Jobs leave them in place for readers of earlier versions. They can be deleted once those
+        readers have finished, at a time when no job is writing.
+        """
+        unused = []
+        for name, folders in self._state["folders"].items():
+            base, writes = f"{self.root}/{name}", {folder.split("/")[0] for folder in folders}
+            for write in files.list_names(self.spark, base, "write=*"):
+                parts = files.list_names(self.spark, f"{base}/{write}", "*=*")
+                found = [f"{write}/{part}" for part in parts] if write in writes else [write]
+                unused += [f"{base}/{folder}" for folder in found if folder not in folders]
+        return unused
+
     def _apply(self, change: Change) -> tuple[list[str], list[str]]:
         """Write a change; returns the folders that it outdates and those that it adds."""
         name, table = change.table, TABLES[change.table]

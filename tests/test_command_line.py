@@ -92,3 +92,9 @@ def test_every_query_is_listed_with_a_description(capsys):
     run("list")
     lines = capsys.readouterr().out.splitlines()
     assert len(lines) == len(QUERIES) and all(line.endswith(".") for line in lines)
+
+
+def test_an_option_that_a_query_does_not_have_is_refused(capsys):
+    with pytest.raises(SystemExit):
+        run("query", "unit_audit", "anywhere", "--as-of", "2020-01-01")
+    assert "unit_audit takes no --as-of" in capsys.readouterr().err

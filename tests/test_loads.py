@@ -112,7 +112,7 @@ def test_refused_generation_records_are_quarantined_whole_and_once(warehouse):
     stock(warehouse, fuels=fuels())
     bad = {"seq": 9, "net_generation": "n/a", "gross_generation": "W", "prime_mover": None}
     feed = production_feed({}, {"fuel_code": "ALL", "period": None}, {"fuel_code": None}, bad, bad)
-    run_twice(screening.sort_production_feed, warehouse, feed)
+    run_twice(screening.screen_production_feed, warehouse, feed)
     assert rows(warehouse["accepted_production_records"], "seq net_generation") == [(1, 10)]
     refused = rows(warehouse["quarantine"], "seq reason bad_value payload")
     assert [row[:3] for row in refused] == [(3, "unknown_fuel", None), (9, "bad_net", "n/a")]
@@ -121,7 +121,7 @@ def test_refused_generation_records_are_quarantined_whole_and_once(warehouse):
 
 def test_unusable_responses_are_quarantined_with_their_body(warehouse):
     saved = responses(page("generator", 1, {}), ("production", 2, '{"error": "busy"}'))
-    run_twice(screening.sort_responses, warehouse, saved)
+    run_twice(screening.log_responses, warehouse, saved)
     assert rows(warehouse["response_log"], "response_id outcome") == [(1, "ok"), (2, "error")]
     assert rows(warehouse["quarantine"], "seq reason payload") == [(2, "error", '{"error": "busy"}')]
 

@@ -1,7 +1,18 @@
-from gridledger.quality import constraints, feeds, places
+import json
+
+from gridledger.quality import constraints, feeds, fetches, places
 from gridledger.quality import facts as fact_checks
 from gridledger.schemas import STORED
-from tests.samples import facets, facts, generator_feed, intervals, production_feed, rows, table
+from tests.samples import (
+    facets,
+    facts,
+    generator_feed,
+    intervals,
+    production_feed,
+    responses,
+    rows,
+    table,
+)
 
 
 def series(plant: int, values: list) -> list[tuple]:
@@ -137,3 +148,20 @@ def test_violations_count_rows_and_nulls_violate_nothing(spark):
         "production_plant": 2,
         "production_fuel": 5,
     }
+
+
+def test_a_fetch_is_complete_once_any_request_was_answered_in_full():
+    def part(plant: int, total: int, *periods: str) -> tuple:
+        data = [{"period": period} for period in periods]
+        return "production", plant, json.dumps({"response": {"total": total, "data": data}})
+
+    saved = responses(
+        *[part(1, 3, "a", "b"), part(1, 3, "c")],
+        *[part(2, 3, "a", "b"), part(2, 3, "a", "b"), ("production", 2, "")],
+        *[("production", 3, ""), part(3, 0)],
+        ("generator", 1, "{}"),
+    )
+    assert rows(fetches.incomplete_fetches(saved)) == [
+        ("generator", 1, None, 0, "never_answered"),
+        ("production", 2, 3, 2, "pages_missing"),
+    ]

@@ -2,7 +2,7 @@ import logging
 
 import pytest
 
-from gridledger.repairs import gross, locations, overlaps
+from gridledger.repairs import gross, locations, overlaps, spellings, units
 from tests.samples import (
     contents,
     facets,
@@ -135,3 +135,29 @@ def test_touching_intervals_merge_and_other_statuses_contradict(warehouse):
         ("OP", "2020-10", "2020-10", 1, False),
     ]
     assert rows(overlaps.compact_status_intervals(warehouse), "merged") == [1, 1, 1]
+
+
+def test_known_units_are_converted_once_and_others_left_alone(warehouse):
+    mwh = "megawatthours"
+    stored = [
+        (1, 1005, "kilowatthours", 2, "MWh "),
+        (2, 5, "barrels", None, "GWh"),
+        (3, 10**11, "GWh", 7, None),
+        (4, 8, mwh, 9, mwh),
+    ]
+    columns = "plant_id net_generation net_units gross_generation gross_units"
+    keyed = [("2021-01", 1, *fact) for fact in stored]
+    stock(warehouse, production=table("production", f"report_month fuel_id {columns}", keyed))
+    assert rows(units.convert_units(warehouse), "plant_id") == [1, 2]
+    assert rows(units.convert_units(warehouse)) == []
+    converted = [(1, 1.01, mwh, 2, mwh), (2, 5, "barrels", None, mwh)]
+    assert rows(warehouse["production"], columns) == converted + stored[2:]
+
+
+def test_a_spelling_gives_way_only_to_a_much_commoner_one(warehouse):
+    names = ["Harris", "Harris", "Haris", "HARRIS", "Clark", "Clarke"]
+    stored = [(plant, "TX", name) for plant, name in enumerate(names)]
+    stock(warehouse, plants=table("plants", "plant_id state county_name", stored))
+    moved = spellings.unify_county_spellings(warehouse, generator_feed())
+    assert rows(moved, "plant_id old_county") == [(2, "Haris"), (3, "HARRIS")]
+    assert rows(warehouse["plants"], "county_name") == ["Clark", "Clarke", *["Harris"] * 4]

@@ -66,6 +66,7 @@ def test_an_upsert_rewrites_only_the_years_it_touches(warehouse):
     kept = set(before) & set(warehouse.folders("production"))
     assert [folder.split("/")[1] for folder in kept] == ["year=2020"]
     assert rows(warehouse["production"], "gross_generation") == [3, 6, 9]
+    assert warehouse.unused_folders() == [f"{warehouse.root}/production/{before[1]}"]
 
 
 def test_an_upsert_rewrites_only_the_buckets_it_touches(warehouse):
@@ -94,7 +95,7 @@ def test_only_additions_may_share_a_table(warehouse):
 def test_compacting_keeps_the_rows_in_fewer_folders(warehouse):
     warehouse.commit(*(Append("production", facts((n, "2021-01", 1, n, n))) for n in range(3)))
     warehouse.compact("production")
-    assert len(warehouse.folders("production")) == 1
+    assert len(warehouse.folders("production")) == 1 and len(warehouse.unused_folders()) == 3
     assert rows(warehouse["production"], "plant_id") == [0, 1, 2]
 
 
