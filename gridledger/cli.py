@@ -192,7 +192,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "query":
-        for option in _report_options(args).keys() - inspect.signature(QUERIES[args.name]).parameters:
+        taken = inspect.signature(QUERIES[args.name]).parameters
+        for option in _report_options(args).keys() - taken:
             parser.error(f"{args.name} takes no --{option.replace('_', '-')}")
     if args.command == "list":
         for name, query in QUERIES.items():

@@ -24,7 +24,7 @@ def fuel_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolved_production_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fuel and state that each generation record's codes stand for; null if they are unknown."""
+    """The fuel and state that each generation record's codes stand for; null if unknown."""
     tables = DataFolder(spark, data_dir)
     records = with_fuel_ids(tables["production_feed"], tables["fuels"])
     states = listed_codes(tables["facet_values"], "state", "listed_state")
@@ -43,7 +43,7 @@ def last_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each generation record's position in its plant's period order, to fetch it again by offset."""
+    """Each generation record's position in its plant's period order, to fetch it by offset."""
     feed = DataFolder(spark, data_dir)["production_feed"]
     records = feed.select("plant_id", "period", "seq").distinct()
     return numbering.slice_per_key(records, ["plant_id"], ["period", "seq"])
@@ -61,7 +61,8 @@ def deliveries_of_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def period_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every way the production feed writes a period, and the month that it is read as."""
     periods = DataFolder(spark, data_dir)["production_feed"].groupBy("period")
-    return periods.agg(expr("count(*) AS records")).withColumn("report_month", parse_month("period"))
+    counted = periods.agg(expr("count(*) AS records"))
+    return counted.withColumn("report_month", parse_month("period"))
 
 
 def capacity_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +98,10 @@ def provisional_owner_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unused ids, in order of arrival, for the owner names that no stored owner bears."""
     tables = DataFolder(spark, data_dir)
     feed, stored = tables["generator_feed"], tables["entities"]
-    names = feed.where("entity_name IS NOT NULL").groupBy("entity_name").agg(expr("min(seq) AS seq"))
+    names = feed.groupBy("entity_name").agg(expr("min(seq) AS seq"))
+    new = names.where("entity_name IS NOT NULL").join(stored, "entity_name", "anti")
     taken = stored.select("entity_id").union(feed.select("entity_id"))
-    return numbering.assign_ids(taken, names.join(stored, "entity_name", "anti"), "entity_id", ["seq"])
+    return numbering.assign_ids(taken, new, "entity_id", ["seq"])
 
 
 def complete_atlas_listings(spark: SparkSession, data_dir: str) -> DataFrame:

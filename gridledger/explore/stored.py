@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import col, expr
+from pyspark.sql.functions import col, date_format, expr
 
 from gridledger.domain import (
     FACT_KEY,
@@ -115,7 +115,7 @@ def available_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intervals_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status intervals with their months as ``YYYY-MM-DD``, for tools without a date type."""
-    months = {end: expr(f"date_format({end}, 'yyyy-MM-dd')") for end in ("start_month", "end_month")}
+    months = {end: date_format(end, "yyyy-MM-dd") for end in ("start_month", "end_month")}
     return DataFolder(spark, data_dir)["status_intervals"].withColumns(months)
 
 
@@ -126,7 +126,9 @@ def generator_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return generators.join(tables["status_intervals"], GENERATOR_KEY)
 
 
-def available_generators(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def available_generators(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """The generators in service or on standby on a date."""
     return selections.generators_on(DataFolder(spark, data_dir), as_of)
 

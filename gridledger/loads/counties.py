@@ -30,7 +30,7 @@ def missing_counties(warehouse: Warehouse, newcomers: DataFrame, order: str) ->
     stored, state = warehouse["counties"], {"state": expr("upper(state)")}
     plants = warehouse["plants"].withColumns(state)
     named = _first_mentions(plants, newcomers.withColumns(state), order)
-    new = named.join(with_county_key(stored), COUNTY_KEY, "left_anti")
+    new = named.join(with_county_key(stored), COUNTY_KEY, "anti")
     return Append("counties", assign_ids(stored, new, "county_id", ["is_new", "position"]))
 
 

@@ -47,8 +47,8 @@ def extend_status_history(warehouse: Warehouse, snapshots: DataFrame, table: str
 
 def generator_versions(feed: DataFrame) -> DataFrame:
     """Every version of each generator's owner, fuel and capacity, with the months it was seen."""
-    readable = generator_snapshots(feed).where("nameplate_mw_text IS NULL OR nameplate_mw IS NOT NULL")
-    monthly = keep_first(readable, _GENERATOR_MONTH, ARRIVAL)
+    readable = "nameplate_mw_text IS NULL OR nameplate_mw IS NOT NULL"
+    monthly = keep_first(generator_snapshots(feed).where(readable), _GENERATOR_MONTH, ARRIVAL)
     versions = collapse_runs(
         monthly.withColumn("fuel_code", expr("upper(fuel_code)")),
         GENERATOR_KEY,

@@ -49,7 +49,7 @@ def judge_unique_names(entities: DataFrame, firsts: DataFrame) -> DataFrame:
     The row is the accepted mention or, if all the id's names are taken, its first.
     """
     name_key = {"name_key": fold("entity_name")}
-    unknown = _mentions(firsts).join(entities.select("entity_id"), "entity_id", "left_anti")
+    unknown = _mentions(firsts).join(entities.select("entity_id"), "entity_id", "anti")
     mentions = materialize(unknown.withColumns(name_key))
     winners = unclashing_rows(
         entities.withColumns(name_key), mentions, ["entity_id", "name_key"], _MENTION_ORDER

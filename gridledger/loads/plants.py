@@ -93,4 +93,4 @@ def pending_plants(tables: Tables, listed: DataFrame) -> DataFrame:
         tables[table].selectExpr(f"'{feed}' AS feed", "plant_id")
         for feed, table in _FEED_TABLES.items()
     )
-    return listed.join(loaded.distinct(), ["feed", "plant_id"], "left_anti")
+    return listed.join(loaded.distinct(), ["feed", "plant_id"], "anti")

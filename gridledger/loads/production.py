@@ -142,9 +142,8 @@ def revisions(production: DataFrame, records: DataFrame) -> DataFrame:
     return (
         fresh.join(stored, FACT_KEY, "left")
         .where(f"stored IS NULL OR NOT ({same})")
-        .selectExpr(
-            *FACT_KEY, "if(stored, 'update', 'insert') AS action", *MEASURES, "old_net", "old_gross", *_UNITS
-        )
+        .withColumn("action", expr("if(stored, 'update', 'insert')"))
+        .select(*FACT_KEY, "action", *MEASURES, "old_net", "old_gross", *_UNITS)
     )
 
 

@@ -155,7 +155,8 @@ def _first_accepted_snapshots(inputs: DataFolder) -> DataFrame:
 def generator_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balancing authority that each generator of the flattened feed would be stored with."""
     inputs = DataFolder(spark, data_dir)
-    resolved = inventory.resolve_authority(_first_accepted_snapshots(inputs), inputs["facet_values"])
+    firsts = _first_accepted_snapshots(inputs)
+    resolved = inventory.resolve_authority(firsts, inputs["facet_values"])
     return resolved.select(*GENERATOR_KEY, "ba_code")
 
 
@@ -185,7 +186,8 @@ def load_generator_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The generators, with their number of intervals, after loading the saved responses."""
     inputs, warehouse = trial_run(spark, data_dir)
     inventory.load_generator_inventory(warehouse, inputs["feed_responses"], inputs["facet_values"])
-    counts = warehouse["status_intervals"].groupBy(*GENERATOR_KEY).agg(expr("count(*) AS intervals"))
+    histories = warehouse["status_intervals"].groupBy(*GENERATOR_KEY)
+    counts = histories.agg(expr("count(*) AS intervals"))
     generators = warehouse.flag_appended("generators").join(counts, GENERATOR_KEY, "left")
     return generators.fillna({"intervals": 0})
 
@@ -204,7 +206,8 @@ def resume_production_load(spark: SparkSession, data_dir: str) -> DataFrame:
     if not production.resume_production_load(warehouse, feed, max_commits=1):
         warehouse = Warehouse(spark, warehouse.root)
         production.resume_production_load(warehouse, feed)
-    outcomes = warehouse.flag_appended("production").groupBy("plant_id").agg(
+    facts = warehouse.flag_appended("production")
+    outcomes = facts.groupBy("plant_id").agg(
         expr("if(bool_or(is_new), 'loaded', 'skipped') AS outcome"),
         expr("count(*) AS facts"),
         expr("sum(net_generation) AS net_generation"),

@@ -45,7 +45,9 @@ def with_fuel_ids(records: DataFrame, fuels: DataFrame) -> DataFrame:
     return resolve_code(records, "fuel_code", lookup)
 
 
-def _judge(records: DataFrame, feed: str, checks: Sequence[_Check], exempt: str = "false") -> DataFrame:
+def _judge(
+    records: DataFrame, feed: str, checks: Sequence[_Check], exempt: str = "false"
+) -> DataFrame:
     """Add the first failed check's ``reason`` and ``bad_value``, and the record as ``payload``."""
     texts = [column for column in records.columns if column.endswith("_text")]
     as_written = [f"{c}_text AS {c}" if f"{c}_text" in texts else c for c in TABLES[feed].columns]
@@ -117,14 +119,14 @@ def quarantine_refused(screened: DataFrame) -> Change:
 
 
 def screen_generator_feed(warehouse: Warehouse, feed: DataFrame, facets: DataFrame) -> None:
-    """Write a feed's good records, typed, to ``accepted_generator_records``; quarantine the rest."""
+    """Write the good records, typed, to ``accepted_generator_records``; quarantine the rest."""
     screened = screen_generator_records(feed, facets, warehouse["fuels"])
     good = Replace("accepted_generator_records", accepted(screened))
     warehouse.commit(good, quarantine_refused(screened))
 
 
 def screen_production_feed(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Write a feed's good records, typed, to ``accepted_production_records``; quarantine the bad."""
+    """Write the good records, typed, to ``accepted_production_records``; quarantine the bad."""
     screened = screen_production_records(typed.drop_subtotals(feed), warehouse["fuels"])
     good = Replace("accepted_production_records", accepted(screened))
     warehouse.commit(good, quarantine_refused(screened))

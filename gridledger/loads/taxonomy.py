@@ -6,7 +6,6 @@ from gridledger.functions.text import fold
 from gridledger.operators.groups import keep_first, keep_last
 from gridledger.operators.merging import absent_rows, update_matching
 from gridledger.operators.numbering import assign_ids
-from gridledger.schemas import TABLES
 from gridledger.scratch import materialize
 from gridledger.sources.quarantine import quarantine
 from gridledger.sources.warehouse import Replace, Warehouse
@@ -46,14 +45,13 @@ def load_fuel_hierarchy(warehouse: Warehouse, taxonomy: DataFrame) -> DataFrame:
     lines = taxonomy.where(_LABELLED)
     categories = materialize(_with_new_labels(warehouse["fuel_categories"], lines, "category"))
     parents = _parents(lines).join(categories, "category")
-    moved = update_matching(
-        warehouse["fuel_subcategories"], parents.select("subcategory", "category_id"), ["subcategory"]
-    )
-    stored = TABLES["fuel_subcategories"].conform(moved)
+    links = parents.select("subcategory", "category_id")
+    relinked = update_matching(warehouse["fuel_subcategories"], links, ["subcategory"])
+    subcategories = _with_new_labels(relinked.drop("matched"), parents, "subcategory")
     fuels = classify_fuels(warehouse["fuels"], taxonomy)
     warehouse.commit(
         Replace("fuel_categories", categories),
-        Replace("fuel_subcategories", _with_new_labels(stored, parents, "subcategory")),
+        Replace("fuel_subcategories", subcategories),
         Replace("fuels", fuels),
         quarantine(
             taxonomy.where(f"NOT ({_LABELLED})"),

@@ -1,7 +1,7 @@
 """Proposing a balancing authority for the many generators that name none.
 
 Authorities serve territories, so a plant most likely shares the authority of the plants around it.
-Each area that a plant lies in, from the whole country down to a quarter of a degree, votes for its
+Each area that a plant lies in, from the whole country down to half a degree, votes for its
 commonest authority, more strongly the more of its plants agree.
 """
 
@@ -15,22 +15,17 @@ from gridledger.operators.groups import join_group_values
 from gridledger.schemas import Tables
 
 
-def _grid_cell(per_degree: int, shift: float = 0) -> str:
-    row, column = (f"floor({axis} * {per_degree} + {shift})" for axis in ("latitude", "longitude"))
-    return f"concat(state, '/', {row}, '/', {column})"
+def _grid_cell(degrees: float, shift: float) -> str:
+    row, column = (f"floor({axis} / {degrees} + {shift})" for axis in ("latitude", "longitude"))
+    return f"concat({row}, '/', {column})"
 
 
 # Areas with the weight of their votes. Shifted grids make up for plants near a cell's edge.
 _AREAS = {
-    "''": 0.01,
-    "state": 1.0,
-    f"if(county_name = '{UNKNOWN_COUNTY}', NULL, concat(state, '/', trim(county_key)))": 3.0,
-    _grid_cell(1): 0.5,
-    _grid_cell(2): 0.5,
-    _grid_cell(2, 0.5): 0.5,
-    _grid_cell(4): 0.5,
-    _grid_cell(4, 0.5): 0.5,
-}
+    "'everywhere'": 0.01,
+    "state": 1,
+    f"if(county_name = '{UNKNOWN_COUNTY}', NULL, concat(state, '/', trim(county_key)))": 3,
+} | {_grid_cell(degrees, shift): 1 for degrees in (2, 1, 0.5) for shift in (0, 0.5)}
 _AREA = ["kind", "area"]
 
 
@@ -50,11 +45,11 @@ def _votes(areas: DataFrame, training: DataFrame) -> DataFrame:
 
 
 def impute_authorities(tables: Tables, hold_out_every: int | None = HOLD_OUT_EVERY) -> DataFrame:
-    """Every generator of a known plant with its ``known_code``, if any, and a ``predicted_code``."""
+    """The generators of known plants with their ``known_code``, if any, and a prediction."""
     plants = tables["plants"]
-    known = tables["generators"].join(plants, "plant_id", "semi")
-    known = known.selectExpr(*GENERATOR_KEY, f"nullif(ba_code, '{UNKNOWN_AUTHORITY}') AS known_code")
-    generators = hold_out(known, "known_code", hold_out_every)
+    known_code = f"nullif(ba_code, '{UNKNOWN_AUTHORITY}') AS known_code"
+    fleet = tables["generators"].selectExpr(*GENERATOR_KEY, known_code)
+    generators = hold_out(fleet.join(plants, "plant_id", "semi"), "known_code", hold_out_every)
 
     entries = ", ".join(
         f"struct({kind} AS kind, {area} AS area, {weight} AS weight)"

@@ -28,20 +28,22 @@ def _full_years(history: DataFrame) -> DataFrame:
 
 
 def _seasons(full_years: DataFrame) -> DataFrame:
-    own, common = "count(*)", COMMON_SEASON_WEIGHT
+    weight = COMMON_SEASON_WEIGHT
+    blend = f"(count(*) * median(ratio) + {weight} * max(common)) / (count(*) + {weight})"
     return (
         full_years.selectExpr("*", "net_generation / level AS ratio")
         .selectExpr("*", "median(ratio) OVER (PARTITION BY subcategory, month) AS common")
         .groupBy(*_SERIES, "month")
-        .agg(expr(f"({own} * median(ratio) + {common} * max(common)) / ({own} + {common}) AS season"))
+        .agg(expr(f"{blend} AS season"))
     )
 
 
 def _growth(full_years: DataFrame) -> DataFrame:
     before = "OVER (PARTITION BY state, subcategory ORDER BY year)"
+    step = f"if(lag(year) {before} = year - 1, level / lag(level) {before}, NULL)"
     return (
         full_years.where("month = 1")
-        .selectExpr("*", f"if(lag(year) {before} = year - 1, level / lag(level) {before}, NULL) AS step")
+        .withColumn("step", expr(step))
         .groupBy("subcategory")
         .agg(expr("median(step) AS growth"))
     )

@@ -26,13 +26,17 @@ def estimate_gross_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates
 
 
-def forecast_state_generation(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR + 1) -> DataFrame:
+def forecast_state_generation(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR + 1
+) -> DataFrame:
     """A year of forecasts per state and subcategory, beside what happened."""
     forecasts = materialize(forecast.forecast_generation(DataFolder(spark, data_dir), year))
     log.info("Forecast against actuals: %s", forecast.forecast_error(forecasts).first().asDict())
     return forecasts
 
 
-def cluster_seasonal_profiles(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def cluster_seasonal_profiles(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR
+) -> DataFrame:
     """Plants grouped by the shape of their year."""
     return seasonal.cluster_profiles(DataFolder(spark, data_dir), year)

@@ -54,14 +54,9 @@ def join_group_values(
     return rows.join(values.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
-def in_groups(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``others``."""
-    return join_group_values(rows, others.select(*keys).distinct(), keys, "left_semi")
-
-
 def outside_groups(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``."""
-    return join_group_values(rows, others.select(*keys).distinct(), keys, "left_anti")
+    return join_group_values(rows, others.select(*keys).distinct(), keys, "anti")
 
 
 def flag_groups(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:

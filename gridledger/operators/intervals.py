@@ -88,7 +88,7 @@ def flag_overlaps(intervals: DataFrame, keys: Sequence[str], flag: str) -> DataF
 def monthly_totals(
     intervals: DataFrame, keys: Sequence[str], measures: Mapping[str, str]
 ) -> DataFrame:
-    """Per key and covered ``report_month``: the intervals ``covering`` it and their summed measures.
+    """Per key and covered ``report_month``: the intervals ``covering`` it, and their sums.
 
     An interval adds its non-null measures where it starts and takes them back after it ends. Only
     these two steps are shuffled, summed per month on the way; months are filled in afterwards.

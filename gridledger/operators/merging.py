@@ -52,7 +52,7 @@ def absent_rows(
     stored: DataFrame, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """The rows to insert under one unique key: a stored row wins, then the first to arrive."""
-    return keep_first(rows, keys, order).join(stored.select(*keys), list(keys), "left_anti")
+    return keep_first(rows, keys, order).join(stored.select(*keys), list(keys), "anti")
 
 
 def unclashing_rows(
@@ -93,7 +93,7 @@ def _unrivalled(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     for key in keys[1:]:
         first = keep_first(rows.where(f"{key} IS NOT NULL"), [key], order)
         free = first.unionByName(rows.where(f"{key} IS NULL")).select(*order)
-        leaders = leaders.join(free, list(order), "left_semi")
+        leaders = leaders.join(free, list(order), "semi")
     return leaders
 
 

@@ -59,8 +59,8 @@ def nearest_site(
 
 
 def _in_space(places: DataFrame) -> DataFrame:
-    angles = places.selectExpr("id", "scope", "radians(latitude) AS lat", "radians(longitude) AS lon")
-    return angles.selectExpr(
+    angles = ["radians(latitude) AS lat", "radians(longitude) AS lon"]
+    return places.selectExpr("id", "scope", *angles).selectExpr(
         "*",
         f"{EARTH_RADIUS_M} * cos(lat) * cos(lon) AS x",
         f"{EARTH_RADIUS_M} * cos(lat) * sin(lon) AS y",

@@ -16,7 +16,7 @@ def pivot_headings(dimension: DataFrame, column: str) -> list[str]:
 
 
 def _column_names(names: Sequence[str]) -> list[str]:
-    """Trimmed names, numbered where a file could not tell them apart, as with ``Oil`` and ``oil``."""
+    """Trimmed names, numbered where Spark would confuse them, as with ``Oil`` and ``oil``."""
     taken: dict[str, str] = {}
     for name in names:
         label = base = name.strip() or "(blank)"

@@ -25,7 +25,7 @@ def one_edit_links(words: DataFrame) -> DataFrame:
     )
     shortened_or_swapped = cuts.selectExpr(
         "scope", "word", "explode(array(rest, swapped)) AS other"
-    ).join(words.selectExpr("scope", "word AS other"), ["scope", "other"], "left_semi")
+    ).join(words.selectExpr("scope", "word AS other"), ["scope", "other"], "semi")
 
     least = cuts.groupBy("scope", "spot", "rest").agg(
         expr("min(word) AS other"), expr("count(*) AS alike")

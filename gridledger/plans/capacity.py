@@ -78,7 +78,7 @@ def by_plant_subcategory(tables: Tables, as_of: date = REPORT_DATE) -> DataFrame
 
 
 def top_plants(tables: Tables, as_of: date = REPORT_DATE, limit: int = REPORT_LIMIT) -> DataFrame:
-    """The first ``limit`` rows, not plants, of :func:`by_plant_subcategory`, largest plant first."""
+    """The first ``limit`` rows, not plants, of :func:`by_plant_subcategory`, largest first."""
     rows = by_plant_subcategory(tables, as_of)
     return rows.orderBy(col("plant_mw").desc(), "plant_id", "subcategory").limit(limit)
 

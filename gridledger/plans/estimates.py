@@ -31,7 +31,9 @@ def reporting_plants(tables: Tables) -> DataFrame:
         .groupingSets(
             [["subcategory", *grain] for grain in places_and_years], "subcategory", "state", "year"
         )
-        .agg(expr("sum(facts) AS facts"), expr("hll_sketch_estimate(hll_union_agg(seen)) AS plants"))
+        .agg(
+            expr("sum(facts) AS facts"), expr("hll_sketch_estimate(hll_union_agg(seen)) AS plants")
+        )
     )
 
 

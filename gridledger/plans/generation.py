@@ -24,7 +24,8 @@ from gridledger.schemas import GENERATION_TOTAL, Tables
 def by_state(tables: Tables, year: int = REPORT_YEAR) -> DataFrame:
     """States by their generation from all fuels, storage and unknown ones included."""
     totals = plant_totals(tables, in_year(tables["production"], year))
-    return totals.groupBy("state").agg(total_generation()).orderBy("net_generation", ascending=False)
+    states = totals.groupBy("state").agg(total_generation())
+    return states.orderBy("net_generation", ascending=False)
 
 
 def by_county(tables: Tables, year: int = REPORT_YEAR) -> DataFrame:
@@ -54,7 +55,9 @@ def primary_fuel_by_state(
         )
         .where("net_generation = most")
         .withColumn("share_pct", percent_of("net_generation", "total"))
-        .selectExpr("state", "subcategory AS primary_fuel", "share_pct", "total AS state_generation")
+        .selectExpr(
+            "state", "subcategory AS primary_fuel", "share_pct", "total AS state_generation"
+        )
         .orderBy("state_generation", ascending=False)
     )
 
@@ -92,7 +95,7 @@ def annual_by_subcategory(tables: Tables) -> DataFrame:
 def fuel_mix_trend(tables: Tables) -> DataFrame:
     """Each fuel category's share of a state's year, and its growth since the year before."""
     category = expr(f"coalesce(category, '{UNCLASSIFIED}') AS category")
-    year_before = "PARTITION BY state, category ORDER BY year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
+    year_before = "ORDER BY year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
     return (
         plant_totals(tables, measured(generating_facts(tables)), report_year(), category)
         .groupBy("state", "year", "category")
@@ -101,7 +104,7 @@ def fuel_mix_trend(tables: Tables) -> DataFrame:
         .selectExpr(
             "*",
             "sum(net_generation) OVER (PARTITION BY state, year) AS total",
-            f"max(net_generation) OVER ({year_before}) AS previous",
+            f"max(net_generation) OVER (PARTITION BY state, category {year_before}) AS previous",
         )
         .select(
             "state",

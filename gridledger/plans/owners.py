@@ -32,9 +32,11 @@ def concentration(tables: Tables, as_of: date = REPORT_DATE) -> DataFrame:
     return (
         generators_on(tables, as_of)
         .where("entity_id IS NOT NULL AND nameplate_mw > 0")
+        .groupBy("plant_id", "entity_id")
+        .agg(expr("sum(nameplate_mw) AS mw"))
         .join(tables["plants"], "plant_id")
         .groupBy("state", "entity_id")
-        .agg(expr("sum(nameplate_mw) AS mw"))
+        .agg(expr(megawatts("sum(mw)", "mw")))
         .groupBy("state")
         .agg(
             expr("count(*) AS owners"),
@@ -78,7 +80,7 @@ def groups(tables: Tables) -> DataFrame:
         .agg(expr("min(entity_id) AS other"), expr("max(entity_id) AS highest"))
         .where("other < highest")
     )
-    stakes = owned.selectExpr("plant_id", "entity_id AS node")
+    stakes = owned.selectExpr("plant_id", "entity_id AS node").distinct()
     labels = connected_components(join_group_values(stakes, shared_plants, ["plant_id"]))
     owners = (
         owned.groupBy("entity_id")

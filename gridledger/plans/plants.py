@@ -123,7 +123,8 @@ def fuel_switches(tables: Tables) -> DataFrame:
 
 def profile(tables: Tables) -> DataFrame:
     """One row per plant: its generators, technologies, fuels burnt and lifetime output."""
-    fleet = tables["generators"].groupBy("plant_id").agg(
+    generators = tables["generators"]
+    fleet = generators.groupBy("plant_id").agg(
         expr("count(*) AS generators"),
         expr("sum(nameplate_mw) AS capacity_mw"),
         concat_distinct("technology").alias("technologies"),
@@ -131,7 +132,11 @@ def profile(tables: Tables) -> DataFrame:
     output = (
         tables["production"]
         .groupBy("plant_id", "fuel_id")
-        .agg(expr("min(report_month) AS first"), expr("max(report_month) AS last"), total_generation())
+        .agg(
+            expr("min(report_month) AS first"),
+            expr("max(report_month) AS last"),
+            total_generation(),
+        )
         .join(tables["fuels"], "fuel_id", "left")
         .groupBy("plant_id")
         .agg(

@@ -40,5 +40,6 @@ def publish_reports(
     }
     extracts.publish(reports)
     return append_rows(
-        extracts[name].selectExpr(f"'{name}' AS report", "count(*) AS row_count") for name in reports
+        extracts[name].selectExpr(f"'{name}' AS report", "count(*) AS row_count")
+        for name in reports
     )

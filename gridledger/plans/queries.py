@@ -24,7 +24,9 @@ def primary_fuel_by_state(spark: SparkSession, data_dir: str, year: int = REPORT
     return generation.primary_fuel_by_state(DataFolder(spark, data_dir), year)
 
 
-def generation_by_state_subcategory(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+def generation_by_state_subcategory(
+    spark: SparkSession, data_dir: str, year: int | None = None
+) -> DataFrame:
     """Generation per state and subcategory, without storage."""
     return generation.by_state_subcategory(DataFolder(spark, data_dir), year)
 
@@ -64,17 +66,23 @@ def generators_by_start_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity.generators_by_start_year(DataFolder(spark, data_dir))
 
 
-def top_plants_by_capacity(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, limit: int = REPORT_LIMIT) -> DataFrame:
+def top_plants_by_capacity(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, limit: int = REPORT_LIMIT
+) -> DataFrame:
     """The largest plants on a date, split by subcategory."""
     return capacity.top_plants(DataFolder(spark, data_dir), as_of, limit)
 
 
-def plant_capacity_by_subcategory(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def plant_capacity_by_subcategory(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """Every plant's capacity on a date per subcategory, beside its total."""
     return capacity.by_plant_subcategory(DataFolder(spark, data_dir), as_of)
 
 
-def capacity_by_subcategory(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def capacity_by_subcategory(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """Capacity in service per subcategory on a date."""
     return capacity.by_subcategory(DataFolder(spark, data_dir), as_of)
 
@@ -84,12 +92,16 @@ def capacity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity.by_month(DataFolder(spark, data_dir))
 
 
-def capacity_by_technology(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def capacity_by_technology(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """Number, capacity and age of generators per technology on a date."""
     return capacity.by_technology(DataFolder(spark, data_dir), as_of)
 
 
-def capacity_by_authority(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def capacity_by_authority(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """Each balancing authority's capacity on a date by fuel category."""
     return capacity.by_authority(DataFolder(spark, data_dir), as_of)
 
@@ -119,7 +131,9 @@ def ownership_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return owners.groups(DataFolder(spark, data_dir))
 
 
-def plants_using_fuel(spark: SparkSession, data_dir: str, fuel_code: str = REPORT_FUEL) -> DataFrame:
+def plants_using_fuel(
+    spark: SparkSession, data_dir: str, fuel_code: str = REPORT_FUEL
+) -> DataFrame:
     """The plant and place of every fact of one fuel."""
     return plants.using_fuel(DataFolder(spark, data_dir), fuel_code)
 
@@ -129,7 +143,9 @@ def monthly_plant_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return plants.monthly_detail(DataFolder(spark, data_dir))
 
 
-def top_plants_per_state(spark: SparkSession, data_dir: str, limit: int = REPORT_LIMIT) -> DataFrame:
+def top_plants_per_state(
+    spark: SparkSession, data_dir: str, limit: int = REPORT_LIMIT
+) -> DataFrame:
     """The plants that generated most in each state and year."""
     return plants.top_per_state(DataFolder(spark, data_dir), limit)
 
@@ -185,10 +201,18 @@ def state_fuel_matrix(spark: SparkSession, data_dir: str, year: int = REPORT_YEA
     return cells.withColumn("net_generation", cells["net_generation"].cast(GENERATION_TOTAL))
 
 
-def publish_reports(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, as_of: date = REPORT_DATE, fuel_code: str = REPORT_FUEL, limit: int = REPORT_LIMIT) -> DataFrame:
+def publish_reports(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = REPORT_YEAR,
+    as_of: date = REPORT_DATE,
+    fuel_code: str = REPORT_FUEL,
+    limit: int = REPORT_LIMIT,
+) -> DataFrame:
     """The row counts of the fourteen standard reports, published to a scratch folder."""
     extracts = Extracts(spark, scratch_path(spark, "extracts"))
-    return publishing.publish_reports(DataFolder(spark, data_dir), extracts, year, as_of, fuel_code, limit)
+    tables = DataFolder(spark, data_dir)
+    return publishing.publish_reports(tables, extracts, year, as_of, fuel_code, limit)
 
 
 def ownership_transfers(spark: SparkSession, data_dir: str) -> DataFrame:

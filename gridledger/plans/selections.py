@@ -27,14 +27,17 @@ def in_year(production: DataFrame, year: int | None) -> DataFrame:
         return production
     if BY_YEAR in production.columns:
         production = production.where(f"{BY_YEAR} = {year:d}")
-    return production.where(f"report_month BETWEEN DATE'{year:04d}-01-01' AND DATE'{year:04d}-12-31'")
+    first, last = date(year, 1, 1), date(year, 12, 31)
+    return production.where(f"report_month BETWEEN DATE'{first}' AND DATE'{last}'")
 
 
 def measured(production: DataFrame) -> DataFrame:
     return production.where("net_generation IS NOT NULL")
 
 
-def select_fuels(fuels: DataFrame, code: str | None = None, exclude: Sequence[str] = ()) -> DataFrame:
+def select_fuels(
+    fuels: DataFrame, code: str | None = None, exclude: Sequence[str] = ()
+) -> DataFrame:
     """Fuels by exact code, or outside some subcategories; an unclassified fuel is outside none."""
     if code is not None:
         fuels = fuels.where(col("fuel_code") == code)
@@ -86,8 +89,9 @@ def service_spells(tables: Tables, statuses: Sequence[str] = AVAILABLE) -> DataF
 
 
 def output_and_potential(tables: Tables) -> DataFrame:
-    """Each plant's measured months with capacity, and the ``possible_mwh`` of running it flat out."""
+    """Each plant's measured months with capacity, and the ``possible_mwh`` at full load."""
     capacity = monthly_totals(service_spells(tables), ["plant_id"], {"mw": "nameplate_mw"})
     possible = f"CAST(mw * 24 * day(last_day(report_month)) AS {GENERATION_TOTAL}) AS possible_mwh"
-    months = monthly_output(measured(tables["production"])).join(capacity.where("mw > 0"), PLANT_MONTH)
+    output = monthly_output(measured(tables["production"]))
+    months = output.join(capacity.where("mw > 0"), PLANT_MONTH)
     return months.selectExpr(*PLANT_MONTH, "net_generation", possible)

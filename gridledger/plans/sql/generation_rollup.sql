@@ -7,7 +7,8 @@ SELECT year,
        CAST(sum(net_generation) AS DECIMAL(24,2)) AS net_generation,
        count(DISTINCT plant_id) AS plants
 FROM (
-    SELECT CAST(year(report_month) AS INTEGER) AS year, plant_id, state, county_name, net_generation,
+    SELECT CAST(year(report_month) AS INTEGER) AS year, plant_id, state, county_name,
+           net_generation,
            coalesce(category, 'Unclassified') AS category,
            coalesce(subcategory, 'Unclassified') AS subcategory
     FROM production JOIN plants USING (plant_id) LEFT JOIN fuels USING (fuel_id)

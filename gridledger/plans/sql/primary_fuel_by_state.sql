@@ -7,7 +7,8 @@ WITH sums AS (
     SELECT state, max(net) AS net, sum(sums.net) AS total FROM sums GROUP BY state
 )
 SELECT state, subcategory AS primary_fuel,
-       round(CAST(net * 100000 AS HUGEINT) / nullif(CAST(total * 100 AS HUGEINT), 0)) / 10 AS share_pct,
+       round(CAST(net * 100000 AS HUGEINT) / nullif(CAST(total * 100 AS HUGEINT), 0)) / 10
+              AS share_pct,
        CAST(total AS DECIMAL(24,2)) AS state_generation
 FROM sums JOIN totals USING (state, net)
 ORDER BY state_generation DESC

@@ -23,8 +23,8 @@ def monthly(tables: Tables) -> DataFrame:
         .groupBy(*GENERATOR_KEY, "report_month")
         .agg(expr(f"min({precedence}).status AS status"), expr("count(*) AS covering"))
     )
-    plain = months.where("NOT overlaps")
-    return plain.selectExpr(*GENERATOR_KEY, "report_month", "status", "1L AS covering").union(contested)
+    plain = months.where("NOT overlaps").withColumn("covering", expr("1L"))
+    return plain.select(*contested.columns).union(contested)
 
 
 def transitions(tables: Tables) -> DataFrame:

@@ -20,6 +20,7 @@ from gridledger.sources.warehouse import Replace, Warehouse
 
 log = logging.getLogger(__name__)
 
+# The columns that hold any rule's value.
 _NUMBER_SLOTS = ("n1", "n2", "n3")
 _TEXT_SLOTS = ("t1", "t2")
 
@@ -118,24 +119,26 @@ LOOKUP_RULES = {
 }
 
 
+def _fill(slots: Sequence[str], columns: Sequence[str], blank: str) -> dict[str, str]:
+    padded = [*columns, *[blank] * (len(slots) - len(columns))]
+    return dict(zip(slots, padded, strict=True))
+
+
 def _entry(rule_no: int, values: Values) -> str:
     """SQL for a row's entry under one rule, in a shape that all rules share."""
     types = TABLES[values.table].types
     texts = [f"{c}_folded" if values.loosely else c for c in values.columns if types[c] == "string"]
     numbers = [c for c in values.columns if types[c] == "bigint"]
     numbers += [f"bigint(unix_date({c}))" for c in values.columns if types[c] == "date"]
-    fields = (
-        dict.fromkeys(_NUMBER_SLOTS, "0L")
-        | dict.fromkeys(_TEXT_SLOTS, "''")
-        | dict(zip(_NUMBER_SLOTS[: len(numbers)], numbers, strict=True))
-        | dict(zip(_TEXT_SLOTS[: len(texts)], texts, strict=True))
-        | {
-            "rule_no": rule_no,
-            "allowed": values.allowed,
-            "excuses": values.excuses,
-            "applies": " AND ".join([f"({values.where})", *(f"{c} IS NOT NULL" for c in values.columns)]),
-        }
-    )
+    conditions = [f"({values.where})", *(f"{column} IS NOT NULL" for column in values.columns)]
+    fields = {
+        "rule_no": rule_no,
+        "applies": " AND ".join(conditions),
+        "allowed": values.allowed,
+        "excuses": values.excuses,
+        **_fill(_NUMBER_SLOTS, numbers, "0L"),
+        **_fill(_TEXT_SLOTS, texts, "''"),
+    }
     return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
 
 
@@ -170,7 +173,7 @@ def count_violations(
 
 
 def record_violations(warehouse: Warehouse, facets: DataFrame) -> DataFrame:
-    """Check a whole warehouse, keep the counts in ``constraint_violations`` and log the breaches."""
+    """Check a warehouse, keep the counts in ``constraint_violations`` and log the breaches."""
     rules = STORED_RULES | LOOKUP_RULES if warehouse.folders("states") else STORED_RULES
     warehouse.commit(Replace("constraint_violations", count_violations(warehouse, facets, rules)))
     counts = warehouse["constraint_violations"]

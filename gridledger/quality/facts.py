@@ -13,7 +13,7 @@ from gridledger.schemas import Tables
 
 def unit_audit(tables: Tables) -> DataFrame:
     """How many facts name a unit other than megawatt hours. A missing unit is no mismatch."""
-    net, gross = (match_text(units, f"'{EXPECTED_UNITS}'") for units in ("net_units", "gross_units"))
+    net, gross = (match_text(f"{m}_units", f"'{EXPECTED_UNITS}'") for m in ("net", "gross"))
     return tables["production"].where(~net | ~gross).selectExpr("count(*) AS mismatches")
 
 

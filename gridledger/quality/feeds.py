@@ -61,7 +61,10 @@ def _summarise_pages(records: DataFrame, page_no: str) -> DataFrame:
             "plant_id",
             "page_no",
             "records",
-            *(f"{end}.{part} AS {end}_{part}" for end in ("first", "last") for part in ("period", "seq")),
+            "first.period AS first_period",
+            "first.seq AS first_seq",
+            "last.period AS last_period",
+            "last.seq AS last_seq",
         )
     )
 
@@ -85,15 +88,14 @@ def heavy_plants(feed: DataFrame, min_share: float = 0.01) -> DataFrame:
     """The plants with at least ``min_share`` of a feed's rows, without a count for every plant.
 
     A frequent-items sketch of ``2 / min_share`` counters names the candidates and misses none. A
-    second pass counts just those, and all other plants as one.
+    second pass counts just those, and all other plants as one, which bounds the rows to total.
     """
     candidates = feed.freqItems(["plant_id"], min_share / 2).first()[0]
     listed = ", ".join(["NULL", *(f"{plant:d}L" for plant in candidates)])
     return (
         feed.groupBy(expr(f"if(plant_id IN ({listed}), plant_id, NULL) AS plant_id"))
         .agg(expr("count(*) AS records"))
-        .agg(expr("collect_list(struct(plant_id, records)) AS counts"), expr("sum(records) AS total"))
-        .selectExpr("inline(counts)", "total AS total_records")
+        .selectExpr("*", "sum(records) OVER () AS total_records")
         .where(f"plant_id IS NOT NULL AND records / total_records >= {min_share:e}")
     )
 

@@ -82,7 +82,8 @@ def counties_from_neighbours(plants: DataFrame, radius_m: int = 50_000) -> DataF
 
 def missing_data_profile(tables: Tables) -> DataFrame:
     """Per state, how many plants and generators lack each thing that reports rely on."""
-    histories = tables["status_intervals"].groupBy(*GENERATOR_KEY).agg(expr("count(*) AS intervals"))
+    intervals = tables["status_intervals"]
+    histories = intervals.groupBy(*GENERATOR_KEY).agg(expr("count(*) AS intervals"))
     fleet = (
         tables["generators"]
         .join(histories, GENERATOR_KEY, "left")

@@ -39,7 +39,8 @@ def infer_county_from_neighbour(spark: SparkSession, data_dir: str) -> DataFrame
 def location_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Atlas lines that contradict a plant's stored state or county."""
     tables = DataFolder(spark, data_dir)
-    return places.location_conflicts(tables["plants"], tables["plant_atlas"], tables["facet_values"])
+    atlas, facets = tables["plant_atlas"], tables["facet_values"]
+    return places.location_conflicts(tables["plants"], atlas, facets)
 
 
 def county_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,11 @@ UNION ALL SELECT 'fuel_code_unique',
     count(fuel_code) - count(DISTINCT strip_accents(lower(fuel_code))) FROM fuels
 UNION ALL SELECT 'entity_name_unique',
     count(entity_name) - count(DISTINCT strip_accents(lower(entity_name))) FROM entities
-UNION ALL SELECT 'production_plant', count(plant_id) FROM production ANTI JOIN plants USING (plant_id)
+UNION ALL SELECT 'production_plant', count(plant_id) FROM production
+       ANTI JOIN plants USING (plant_id)
 UNION ALL SELECT 'production_fuel', count(fuel_id) FROM production ANTI JOIN fuels USING (fuel_id)
-UNION ALL SELECT 'generator_plant', count(plant_id) FROM generators ANTI JOIN plants USING (plant_id)
+UNION ALL SELECT 'generator_plant', count(plant_id) FROM generators
+       ANTI JOIN plants USING (plant_id)
 UNION ALL SELECT 'generator_entity', count(entity_id)
     FROM generators ANTI JOIN entities USING (entity_id)
 UNION ALL SELECT 'generator_fuel', count(fuel_id) FROM generators ANTI JOIN fuels USING (fuel_id)

@@ -1,4 +1,5 @@
-SELECT plant_id, report_month, net AS net_generation, CAST(possible AS DECIMAL(24,2)) AS possible_mwh
+SELECT plant_id, report_month, net AS net_generation,
+       CAST(possible AS DECIMAL(24,2)) AS possible_mwh
 FROM {{plant_months}}
 JOIN (
     SELECT plant_id, report_month,

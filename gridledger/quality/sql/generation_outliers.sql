@@ -4,7 +4,8 @@ WITH centred AS (
     FROM production WHERE net_generation IS NOT NULL
     QUALIFY count(*) OVER (PARTITION BY plant_id, fuel_id) >= 12
 ), spread AS (
-    SELECT *, median(abs(net_generation - middle)) OVER (PARTITION BY plant_id, fuel_id) AS deviation
+    SELECT *, median(abs(net_generation - middle))
+           OVER (PARTITION BY plant_id, fuel_id) AS deviation
     FROM centred
 )
 SELECT plant_id, report_month, fuel_id, net_generation, CAST(middle AS DOUBLE) AS median_generation,

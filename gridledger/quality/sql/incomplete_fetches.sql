@@ -8,7 +8,8 @@ WITH asked AS (FROM {{judged_responses}} WHERE plant_id IS NOT NULL), requests A
     )
     GROUP BY ALL
 ), closest AS (
-    FROM (SELECT DISTINCT endpoint, plant_id FROM asked) LEFT JOIN requests USING (endpoint, plant_id)
+    FROM (SELECT DISTINCT endpoint, plant_id FROM asked)
+           LEFT JOIN requests USING (endpoint, plant_id)
     QUALIFY row_number() OVER (PARTITION BY endpoint, plant_id
                                ORDER BY expected - received, expected) = 1
 )

@@ -5,7 +5,8 @@ WITH placed AS (
 ), pairs AS (
     SELECT a.plant_id, b.plant_id AS neighbour_id, b.county_name AS suggested_county,
            CAST(round(2 * 6371000 * asin(sqrt(least(1, sin((a.lat - b.lat) / 2) ** 2
-                + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ** 2)))) AS BIGINT) AS distance_m
+                + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ** 2)))) AS BIGINT)
+                       AS distance_m
     FROM placed a JOIN placed b USING (state)
     WHERE a.county_name = 'NA' AND b.county_name <> 'NA'
 )

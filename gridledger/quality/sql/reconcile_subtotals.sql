@@ -7,7 +7,8 @@ WITH usable AS (
     SELECT plant_id, report_month, CAST(sum(net) AS DECIMAL(24,2)) AS detail_total
     FROM (
         FROM usable WHERE fuel_code <> 'ALL'
-        QUALIFY row_number() OVER (PARTITION BY plant_id, report_month, upper(fuel_code), prime_mover
+        QUALIFY row_number() OVER (PARTITION BY plant_id, report_month, upper(fuel_code),
+               prime_mover
                                    ORDER BY seq) = 1
     )
     GROUP BY ALL

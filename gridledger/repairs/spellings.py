@@ -1,6 +1,7 @@
 """Moving plants out of misspelt counties."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import col
 
 from gridledger.loads.counties import missing_counties
 from gridledger.quality.places import county_spelling_groups
@@ -20,8 +21,8 @@ def respelled_plants(plants: DataFrame, feed: DataFrame, min_lead: int = 2) -> D
         f"county_name != proposed_name AND supporters >= {min_lead:d} * plants"
     )
     moved = plants.join(corrections, ["state", "county_name"])
-    renamed = moved.withColumnsRenamed({"county_name": "old_county", "proposed_name": "county_name"})
-    return renamed.select(*plants.columns, "old_county")
+    names = {"old_county": col("county_name"), "county_name": col("proposed_name")}
+    return moved.withColumns(names).select(*plants.columns, "old_county")
 
 
 def unify_county_spellings(warehouse: Warehouse, feed: DataFrame) -> DataFrame:

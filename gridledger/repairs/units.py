@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.domain import EXPECTED_UNITS, FACT_KEY
+from gridledger.domain import EXPECTED_UNITS
 from gridledger.functions.text import fold
-from gridledger.schemas import GENERATION
+from gridledger.schemas import GENERATION, TABLES
 from gridledger.scratch import materialize
 from gridledger.sources.warehouse import Upsert, Warehouse
 
@@ -41,8 +41,7 @@ def converted_facts(production: DataFrame) -> DataFrame:
                 units: F.expr(f"if({possible}, '{EXPECTED_UNITS}', {units})"),
             }
         )
-    changed = facts.where("net_converts OR gross_converts")
-    return changed.select(*FACT_KEY, "net_generation", "gross_generation", "net_units", "gross_units")
+    return TABLES["production"].conform(facts.where("net_converts OR gross_converts"))
 
 
 def convert_units(warehouse: Warehouse) -> DataFrame:

@@ -37,16 +37,15 @@ def _read_by_heading(
     a ``line_no`` column, lines are numbered by file name and position.
     """
     text = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(str(path))
-    headings = {heading.strip().lower(): heading for heading in text.columns}
-    columns, missing = [], []
-    for name, data_type in TABLES[table].types.items():
-        heading = headings.get(name) or headings.get(aliases.get(name))
-        source = f"`{heading}`" if heading else "CAST(NULL AS string)"
-        columns.append((parse_integer(source) if data_type == "bigint" else expr(source)).alias(name))
-        if not heading and name in needed:
-            missing.append(name)
-    if missing:
+    found = {heading.strip().lower(): heading for heading in text.columns}
+    headings = {name: found[alias] for name, alias in aliases.items() if alias in found} | found
+    if missing := [name for name in needed if name not in headings]:
         raise ValueError(f"{path} has no column for {', '.join(missing)}")
+    columns = []
+    for name, data_type in TABLES[table].types.items():
+        source = f"`{headings[name]}`" if name in headings else "CAST(NULL AS string)"
+        value = parse_integer(source) if data_type == "bigint" else expr(source)
+        columns.append(value.alias(name))
     if "line_no" in headings:
         return text.select(*columns)
     lines = text.select(

@@ -11,6 +11,18 @@ from gridledger.sources.versions import VERSIONS_FOLDER
 from gridledger.sources.warehouse import Warehouse
 
 
+def _code_lists(spark: SparkSession, root: str) -> DataFrame:
+    return materialize(code_lists(DataFolder(spark, root)["feed_responses"]))
+
+
+_AS_FETCHED = {
+    "feed_responses": lambda spark, root: read_response_files(spark.read, f"{root}/responses"),
+    "facet_values": _code_lists,
+    "plant_atlas": lambda spark, root: read_atlas_csv(spark, f"{root}/plant_atlas.csv"),
+    "fuel_taxonomy": lambda spark, root: read_taxonomy_csv(spark, f"{root}/fuel_taxonomy.csv"),
+}
+
+
 class DataFolder:
     """The tables of one folder, read under their declared schemas.
 
@@ -29,14 +41,8 @@ class DataFolder:
         if self._warehouse and name not in INPUTS:
             return self._warehouse[name]
         path = f"{self.root}/{name}.parquet"
-        as_fetched = {
-            "feed_responses": lambda: read_response_files(self.spark.read, f"{self.root}/responses"),
-            "facet_values": lambda: materialize(code_lists(self["feed_responses"])),
-            "plant_atlas": lambda: read_atlas_csv(self.spark, f"{self.root}/{name}.csv"),
-            "fuel_taxonomy": lambda: read_taxonomy_csv(self.spark, f"{self.root}/{name}.csv"),
-        }
-        if name in as_fetched and not files.exists(self.spark, path):
-            return as_fetched[name]()
+        if name in _AS_FETCHED and not files.exists(self.spark, path):
+            return _AS_FETCHED[name](self.spark, self.root)
         return self.spark.read.schema(TABLES[name].ddl).parquet(path)
 
     def stored_paths(self) -> dict[str, list[str]]:

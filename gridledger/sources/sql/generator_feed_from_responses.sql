@@ -1,5 +1,6 @@
 SELECT * REPLACE (
-       CASE WHEN regexp_full_match(entity_id, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *')
+       CASE WHEN regexp_full_match(entity_id,
+              ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *')
             THEN TRY_CAST(trim(entity_id) AS BIGINT) END AS entity_id)
 FROM (
     SELECT seq, response_id, record_no, plant_id,

@@ -211,5 +211,6 @@ class Warehouse:
             written = reader.parquet(*(f"{base}/{folder}" for folder in folders))
             parts.append(written.drop("write", BY_PLANT))
         if attached:
-            parts.append(self.spark.read.schema(table.ddl).parquet(*attached).selectExpr("*", *year))
+            outside = self.spark.read.schema(table.ddl).parquet(*attached)
+            parts.append(outside.selectExpr("*", *year))
         return append_rows(parts or [table.empty(self.spark).selectExpr("*", *year)])

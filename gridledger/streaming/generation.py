@@ -66,7 +66,7 @@ def revise_monthly_totals(warehouse: Warehouse, records: DataFrame) -> None:
         warehouse["monthly_generation"]
         .unionByName(steps)
         .groupBy("report_month", "fuel_id")
-        .agg(*(expr(f"sum({name}) AS {name}") for name in ("records", "measured", "net_generation")))
+        .agg(*(expr(f"sum({c}) AS {c}") for c in ("records", "measured", "net_generation")))
     )
     warehouse.commit(Append("generation_revisions", newest), Replace("monthly_generation", totals))
 

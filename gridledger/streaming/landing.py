@@ -33,7 +33,9 @@ class Landing:
             return read_response_files(reader, str(self.folder))
         return reader.schema(INPUTS[feed].ddl).parquet(str(self.folder))
 
-    def run(self, rows: DataFrame, apply: Callable[[DataFrame], None], mode: str = "append") -> None:
+    def run(
+        self, rows: DataFrame, apply: Callable[[DataFrame], None], mode: str = "append"
+    ) -> None:
         """Hand each batch of ``rows`` to ``apply``, saving progress after it."""
         spark = rows.sparkSession
 

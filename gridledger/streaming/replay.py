@@ -9,7 +9,9 @@ from gridledger.scratch import scratch_path
 from gridledger.streaming.landing import Landing
 
 
-def replay(archive: DataFrame, order: str, job: Callable[[Landing], None], batches: int = 3) -> None:
+def replay(
+    archive: DataFrame, order: str, job: Callable[[Landing], None], batches: int = 3
+) -> None:
     """Land an archive in ``batches`` consecutive ranges of ``order``, running ``job`` on each.
 
     The job stops after every range and starts again from its checkpoint, just as it does when a

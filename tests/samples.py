@@ -96,13 +96,19 @@ def facets(entries=FACETS) -> DataFrame:
 
 
 def fuels() -> DataFrame:
-    classes = [(1, "BIT", "Coal", "Fossil"), (5, "NG", "Gas", "Fossil"), (7, "MWH", "Storage", None)]
+    classes = [
+        (1, "BIT", "Coal", "Fossil"),
+        (5, "NG", "Gas", "Fossil"),
+        (7, "MWH", "Storage", None),
+    ]
     return table("fuels", "fuel_id fuel_code subcategory category", classes)
 
 
 def facts(*rows) -> DataFrame:
     """Facts from ``(plant_id, month, fuel_id, net, gross)``."""
-    return table("production", "plant_id report_month fuel_id net_generation gross_generation", rows)
+    return table(
+        "production", "plant_id report_month fuel_id net_generation gross_generation", rows
+    )
 
 
 def intervals(*rows) -> DataFrame:
@@ -117,7 +123,8 @@ def page(endpoint: str, plant_id: int | None, *changes: dict) -> tuple:
         "production": (RECORD, PRODUCTION_MEMBERS),
     }[endpoint]
     data = [{m: (defaults | change).get(c) for c, m in members.items()} for change in changes]
-    return endpoint, plant_id, json.dumps({"response": {"total": len(data), "data": data}}, indent=1)
+    body = json.dumps({"response": {"total": len(data), "data": data}}, indent=1)
+    return endpoint, plant_id, body
 
 
 def listing(endpoint: str, *entries: tuple) -> tuple:

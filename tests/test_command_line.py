@@ -70,7 +70,8 @@ def test_a_build_resumes_where_it_stopped_and_can_be_queried(spark, inputs, monk
 
 def test_response_files_can_be_streamed(spark, inputs, tmp_path):
     places = ["--landing", inputs / "responses", "--checkpoint", tmp_path / "progress"]
-    run("stream", "fetch-health", "--warehouse", inputs, *places, "--json-files", "--files-per-batch", 6)
+    options = ["--json-files", "--files-per-batch", 6]
+    run("stream", "fetch-health", "--warehouse", inputs, *places, *options)
     health = Warehouse(spark, inputs)["fetch_health"].where("endpoint = 'production'")
     assert rows(health.groupBy().sum("responses", "records")) == [(2, 3)]
 

@@ -64,7 +64,7 @@ def test_quantiles_lie_within_half_a_percent_of_their_rank(spark, large):
 
 
 def test_no_heavy_plant_is_missed_however_its_rows_are_spread(spark):
-    plant = "CASE WHEN id < 200 THEN -1 WHEN id % 99 = 0 THEN -2 WHEN id > 19900 THEN -3 ELSE id END"
+    plant = "if(id < 200, -1, if(id % 99 = 0, -2, if(id > 19900, -3, id)))"
     feed = spark.range(20_000, numPartitions=7).selectExpr(f"{plant} AS plant_id")
     assert rows(heavy_plants(feed)) == [(-2, 200, 20_000), (-1, 200, 20_000)]
     assert rows(heavy_plants(feed.where("plant_id >= 0"))) == []
@@ -74,19 +74,24 @@ def test_no_heavy_plant_is_missed_however_its_rows_are_spread(spark):
 def test_the_capacity_matrix_holds_every_classified_megawatt(spark, data_root):
     folder = str(data_root / "sf0.001")
     cells = connect(folder).execute(
-        """SELECT plant_id, category, sum(nameplate_mw) AS mw FROM generators JOIN fuels USING (fuel_id)
+        """SELECT plant_id, category, sum(nameplate_mw) AS mw
+           FROM generators JOIN fuels USING (fuel_id)
            WHERE category IS NOT NULL GROUP BY plant_id, category HAVING mw <> 0"""
     )
     matrix = [row.asDict() for row in QUERIES["plant_capacity_matrix"](spark, folder).collect()]
-    found = {(r["plant_id"], c, mw) for r in matrix for c, mw in r.items() if c != "plant_id" and mw}
+    found = {
+        (r["plant_id"], c, mw) for r in matrix for c, mw in r.items() if c != "plant_id" and mw
+    }
     assert found == set(cells.fetchall())
 
 
 def test_authorities_beat_the_commonest_of_the_state(spark, large):
     [(baseline,)] = connect(large).execute(
         """WITH known AS (FROM generators JOIN plants USING (plant_id) WHERE ba_code <> 'UNKNOWN'),
-           counts AS (SELECT state, ba_code, count(*) n FROM known WHERE plant_id % 5 > 0 GROUP BY ALL),
-           guesses AS (SELECT state, first(ba_code ORDER BY n DESC, ba_code) guess FROM counts GROUP BY 1)
+           counts AS (SELECT state, ba_code, count(*) n
+                      FROM known WHERE plant_id % 5 > 0 GROUP BY ALL),
+           guesses AS (SELECT state, first(ba_code ORDER BY n DESC, ba_code) guess
+                       FROM counts GROUP BY 1)
            SELECT avg((ba_code IS NOT DISTINCT FROM guess)::INT)
            FROM known LEFT JOIN guesses USING (state) WHERE plant_id % 5 = 0"""
     ).fetchall()
@@ -104,7 +109,9 @@ def test_held_out_authorities_influence_nothing(tables):
 
 def test_a_plant_like_no_other_gets_an_authority_if_any_is_known():
     tables = {
-        "plants": table("plants", "plant_id state county_name", [(5, "TX", "Ash"), (2, "NM", "NA")]),
+        "plants": table(
+            "plants", "plant_id state county_name", [(5, "TX", "Ash"), (2, "NM", "NA")]
+        ),
         "generators": table(
             "generators", "plant_id gen_id ba_code", [(5, "a", "W"), (2, "a", None), (3, "a", "X")]
         ),
@@ -135,7 +142,7 @@ def test_held_out_gross_values_influence_nothing_and_odd_facts_get_an_estimate()
 
 def test_forecasts_beat_repeating_last_year(spark, large):
     forecasts = QUERIES["forecast_state_generation"](spark, large)
-    assert rows(forecasts.groupBy("state", "subcategory").count().select("count").distinct()) == [12]
+    assert set(rows(forecasts.groupBy("state", "subcategory").count(), "count")) == {12}
     error = forecast.forecast_error(forecasts).first()
     assert error.model_error < 0.95 * error.baseline_error
 
@@ -182,8 +189,16 @@ def test_clusters_are_as_tight_as_the_best_of_ten_local_runs(spark, large):
 
 
 def test_fewer_profiles_than_clusters_and_none_at_all():
-    years = {1: [1] * 10 + [5, 5], 2: [10] * 10 + [50, 50], 3: [0] * 12, 4: [-1] + [9] * 11, 5: [1] * 11}
-    months = [(p, f"2021-{m:02d}", 1, v, None) for p, y in years.items() for m, v in enumerate(y, 1)]
+    years = {
+        1: [1] * 10 + [5, 5],
+        2: [10] * 10 + [50, 50],
+        3: [0] * 12,
+        4: [-1] + [9] * 11,
+        5: [1] * 11,
+    }
+    months = [
+        (p, f"2021-{m:02d}", 1, v, None) for p, y in years.items() for m, v in enumerate(y, 1)
+    ]
     tables = {"production": facts(*months)}
     assert rows(seasonal.cluster_profiles(tables)) == [(1, 11, 0, 0), (2, 11, 0, 0)]
     assert rows(seasonal.cluster_profiles(tables, year=1999)) == []

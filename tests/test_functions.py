@@ -20,7 +20,8 @@ def assert_reads(column, valid: dict, invalid: list):
 
 
 def test_only_year_and_two_digit_month_are_a_month():
-    invalid = ["2021-13", "2021-00", "2021-7", "2021", "2021-03-01", " 2021-03", "2021-03\n", "", None]
+    invalid = ["2021-13", "2021-00", "2021-7", "2021", "2021-03-01", "", None]
+    invalid += [" 2021-03", "2021-03\n"]
     assert_reads(parse_month("text"), {"2021-03": "2021-03", "1899-12": "1899-12"}, invalid)
 
 
@@ -69,7 +70,8 @@ def test_percentages_round_exactly():
     just_below_half = ("1224999999999999999.99", "10000000000000000000")
     pairs = [(49, 400), (-49, 400), (49, -400), (1, 0), (None, 5), just_below_half]
     parts = frame("part decimal(24,2), total decimal(24,2)", pairs)
-    assert in_order(parts.select(percent_of("part", "total"))) == [12.3, -12.3, -12.3, None, None, 12.2]
+    percentages = in_order(parts.select(percent_of("part", "total")))
+    assert percentages == [12.3, -12.3, -12.3, None, None, 12.2]
 
 
 def test_a_share_of_nothing_is_null():

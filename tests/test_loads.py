@@ -123,7 +123,9 @@ def test_unusable_responses_are_quarantined_with_their_body(warehouse):
     saved = responses(page("generator", 1, {}), ("production", 2, '{"error": "busy"}'))
     run_twice(screening.log_responses, warehouse, saved)
     assert rows(warehouse["response_log"], "response_id outcome") == [(1, "ok"), (2, "error")]
-    assert rows(warehouse["quarantine"], "seq reason payload") == [(2, "error", '{"error": "busy"}')]
+    assert rows(warehouse["quarantine"], "seq reason payload") == [
+        (2, "error", '{"error": "busy"}')
+    ]
 
 
 def test_county_ids_follow_first_mention_and_never_change(warehouse):
@@ -263,7 +265,9 @@ def test_the_generator_load_fills_every_table_from_the_oldest_good_record(wareho
 @pytest.fixture
 def production_responses():
     return responses(
-        page("production", 1, {}, {"prime_mover": "GT", "net_generation": 15}, {"fuel_code": "ALL"}),
+        page(
+            "production", 1, {}, {"prime_mover": "GT", "net_generation": 15}, {"fuel_code": "ALL"}
+        ),
         page("production", 1, {"net_generation": 99}, {"period": "2020-01"}, {"fuel_code": "?"}),
         page("production", 2, {"fuel_code": "hyg", "net_generation": None}),
         page("production", None, {}),

@@ -20,7 +20,13 @@ def series(plant: int, values: list) -> list[tuple]:
 
 
 def test_a_missing_unit_is_no_mismatch_but_a_trailing_space_is():
-    units = [(None, "MegaWattHöurs"), (None, None), (None, "kWh"), ("x", "y"), ("megawatthours ", None)]
+    units = [
+        (None, "MegaWattHöurs"),
+        (None, None),
+        (None, "kWh"),
+        ("x", "y"),
+        ("megawatthours ", None),
+    ]
     production = table("production", "net_units gross_units", units)
     assert rows(fact_checks.unit_audit({"production": production})) == [3]
 
@@ -36,7 +42,9 @@ def test_gaps_lie_between_measured_months():
 def test_an_outlier_lies_strictly_beyond_ten_deviations():
     usual = [1.00] * 5 + [1.02] * 5
     production = facts(
-        *series(1, [*usual, 0.91, 1.12, None]), *series(2, [*usual, 99]), *series(3, [1] * 12 + [99])
+        *series(1, [*usual, 0.91, 1.12, None]),
+        *series(2, [*usual, 99]),
+        *series(3, [1] * 12 + [99]),
     )
     found = fact_checks.outliers({"production": production})
     assert rows(found) == [(1, "2020-12", 1, 1.12, 1.01, 0.01)]
@@ -50,7 +58,8 @@ def test_output_without_capacity_has_three_reasons():
     )
     production = facts(*series(1, [1, 1, 1, 0]), *series(2, [1]), *series(3, [1]))
     tables = {"production": production, "status_intervals": history}
-    assert rows(fact_checks.generation_without_capacity(tables), "plant_id report_month reason") == [
+    found = fact_checks.generation_without_capacity(tables)
+    assert rows(found, "plant_id report_month reason") == [
         (1, "2020-02", "out_of_service"),
         (1, "2020-03", "not_covered"),
         (2, "2020-01", "not_covered"),
@@ -94,9 +103,12 @@ def test_spellings_are_grouped_through_chains_within_a_state():
     spellings = ["Harris", "Harris", " HÁRRIS", "Harirs", "Hairs", "Hars", "NA", "Orange"]
     stored = [(plant, "TX", county) for plant, county in enumerate(spellings)]
     feed = generator_feed(
-        *[{"plant_id": 20, "state": "tx", "county": "Harrs"}] * 5, {"state": "NM", "county": "Haris"}
+        *[{"plant_id": 20, "state": "tx", "county": "Harrs"}] * 5,
+        {"state": "NM", "county": "Haris"},
+    )
+    groups = places.county_spelling_groups(
+        table("plants", "plant_id state county_name", stored), feed
     )
-    groups = places.county_spelling_groups(table("plants", "plant_id state county_name", stored), feed)
     assert rows(groups.select("state", "proposed_name", "spellings").distinct()) == [
         ("NM", "Haris", 1),
         ("TX", "Harris", 6),
@@ -124,10 +136,15 @@ def test_a_neighbour_must_be_placed_located_near_and_in_the_state():
 
 
 def test_violations_count_rows_and_nulls_violate_nothing(spark):
-    interval, unknown_status = (1, "G1", "op", "2021-01", "2021-02"), (1, "G1", None, "2021-01", "2021-02")
+    interval = (1, "G1", "op", "2021-01", "2021-02")
+    unknown_status = (1, "G1", None, "2021-01", "2021-02")
     tables = {name: declared.empty(spark) for name, declared in STORED.items()} | {
-        "plants": table("plants", "plant_id state plant_name", [(1, "TX", "é" * n) for n in (100, 101)]),
-        "entities": table("entities", "entity_id entity_name", enumerate(["É", "e", "e ", None, None])),
+        "plants": table(
+            "plants", "plant_id state plant_name", [(1, "TX", "é" * n) for n in (100, 101)]
+        ),
+        "entities": table(
+            "entities", "entity_id entity_name", enumerate(["É", "e", "e ", None, None])
+        ),
         "generators": table(
             "generators", "plant_id gen_id ba_code", [(1, "g1", "UNKNOWN"), (1, "1234567", "TX")]
         ),

@@ -20,7 +20,9 @@ from tests.samples import (
 @pytest.fixture
 def with_plants(warehouse):
     plants = [(plant, "TX", "NA", 1, 1) for plant in range(1, 6)] + [(6, "NM", "Doña Ana", 1, 1)]
-    stock(warehouse, plants=table("plants", "plant_id state county_name latitude longitude", plants))
+    stock(
+        warehouse, plants=table("plants", "plant_id state county_name latitude longitude", plants)
+    )
     return warehouse
 
 
@@ -49,9 +51,17 @@ def feed():
 def test_the_atlas_fixes_only_completely_listed_plants(with_plants, atlas, caplog):
     with caplog.at_level(logging.INFO, "gridledger"):
         outcomes = locations.backfill_counties_from_atlas(with_plants, atlas, facets())
-    assert rows(outcomes)[:4] == [(1, "fixed"), (2, "incomplete"), (3, "unknown_state"), (4, "not_listed")]
+    assert rows(outcomes)[:4] == [
+        (1, "fixed"),
+        (2, "incomplete"),
+        (3, "unknown_state"),
+        (4, "not_listed"),
+    ]
     located = with_plants["plants"].where("county_name != 'NA'")
-    assert rows(located, "plant_id state county_name") == [(1, "NM", "Doña Ana"), (6, "NM", "Doña Ana")]
+    assert rows(located, "plant_id state county_name") == [
+        (1, "NM", "Doña Ana"),
+        (6, "NM", "Doña Ana"),
+    ]
     assert "4 plants are left without a county" in caplog.text
 
 
@@ -76,7 +86,11 @@ def test_the_last_readable_line_sets_both_coordinates(with_plants, atlas):
         (6, 1, 1),
     ]
     refused = rows(with_plants["quarantine"], "seq reason payload")
-    assert [row[:2] for row in refused] == [(4, "bad_coordinate"), (6, "bad_coordinate"), (8, "no_key")]
+    assert [row[:2] for row in refused] == [
+        (4, "bad_coordinate"),
+        (6, "bad_coordinate"),
+        (8, "no_key"),
+    ]
     assert '"latitude":"north"' in refused[0][2]
 
 

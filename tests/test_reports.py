@@ -31,7 +31,9 @@ def tables():
             ],
         ),
         "entities": table(
-            "entities", "entity_id entity_name sector_code", [(10, "North", "u"), (20, "South", "u")]
+            "entities",
+            "entity_id entity_name sector_code",
+            [(10, "North", "u"), (20, "South", "u")],
         ),
         "fuels": table(
             "fuels",
@@ -112,8 +114,12 @@ def test_extracts_keep_one_row_per_fact(tables):
 
 def test_subcategory_totals_leave_out_storage(tables):
     assert rows(generation.by_state_subcategory(tables), "net_generation") == [0, 10, 10, 50, 75]
-    assert rows(generation.monthly_by_subcategory(tables), "net_generation") == [4, 5, 6, 10, 50, 70]
-    assert rows(generation.annual_by_subcategory(tables))[:2] == [("Coal", 2020, 5), ("Coal", 2021, 70)]
+    monthly = generation.monthly_by_subcategory(tables)
+    assert rows(monthly, "net_generation") == [4, 5, 6, 10, 50, 70]
+    assert rows(generation.annual_by_subcategory(tables))[:2] == [
+        ("Coal", 2020, 5),
+        ("Coal", 2021, 70),
+    ]
 
 
 def test_the_matrix_has_a_column_for_an_unused_subcategory(tables):
@@ -123,7 +129,9 @@ def test_the_matrix_has_a_column_for_an_unused_subcategory(tables):
 
 
 def test_growth_needs_the_year_just_before(tables):
-    production = net(*((1, f"{y}-01", BIT, v) for y, v in [(2017, 4), (2019, 0), (2020, 5), (2021, 6)]))
+    production = net(
+        *((1, f"{y}-01", BIT, v) for y, v in [(2017, 4), (2019, 0), (2020, 5), (2021, 6)])
+    )
     trend = generation.fuel_mix_trend(tables | {"production": production})
     assert rows(trend, "year share previous_generation growth") == [
         (2017, 1, None, None),
@@ -183,8 +191,14 @@ def test_generators_enter_service_whatever_their_status_and_retire_with_their_hi
 
 
 def test_output_is_shared_by_capacity_and_the_rest_goes_to_nobody(tables):
-    fleet = [(1, "G1", 10, BIT, 30, None), (1, "G2", None, NG, 10, None), (2, "G1", 10, NG, 1, None)]
-    shared = owners.attributed_generation(tables | {"generators": table("generators", GENERATOR, fleet)})
+    fleet = [
+        (1, "G1", 10, BIT, 30, None),
+        (1, "G2", None, NG, 10, None),
+        (2, "G1", 10, NG, 1, None),
+    ]
+    shared = owners.attributed_generation(
+        tables | {"generators": table("generators", GENERATOR, fleet)}
+    )
     assert rows(shared) == [(None, 2020, 1, 5), (None, 2021, 3, 37.5), (10, 2021, 2, 89.5)]
 
 
@@ -230,7 +244,8 @@ def test_the_interval_that_starts_last_gives_a_contested_month_its_status():
         (1, "a", None, "2021-05", "2021-05"),
         (1, "a", "OS", "2021-09", "2021-01"),
     )
-    assert rows(statuses.monthly({"status_intervals": history}), "report_month status covering") == [
+    months = statuses.monthly({"status_intervals": history})
+    assert rows(months, "report_month status covering") == [
         ("2021-01", "OP", 1),
         ("2021-02", "SB", 3),
         ("2021-03", "OP", 1),

@@ -71,7 +71,9 @@ def test_large_bare_numbers_keep_their_cents():
 
 
 def test_an_unusable_response_gives_one_row_that_is_no_record():
-    saved = responses(page("production", 1, {}, {}), ("production", 2, "{"), page("generator", 3, {}))
+    saved = responses(
+        page("production", 1, {}, {}), ("production", 2, "{"), page("generator", 3, {})
+    )
     deliveries = production_deliveries(saved)
     assert rows(deliveries, "seq record_no reason payload") == [
         (1, 0, None, None),
@@ -118,13 +120,17 @@ def test_any_text_survives_csv(spark, texts):
     lines = [(n, n, text, text) for n, text in enumerate(texts)]
     path = scratch_path(spark, "atlas")
     csv_files.write_csv(table("plant_atlas", "line_no plant_id plant_name remark", lines), path)
-    assert rows(csv_files.read_atlas_csv(spark, path), "line_no plant_id plant_name remark") == lines
+    atlas = csv_files.read_atlas_csv(spark, path)
+    assert rows(atlas, "line_no plant_id plant_name remark") == lines
 
 
 def test_atlas_columns_are_found_by_heading_and_lines_numbered_in_file_order(spark, tmp_path):
     heading = ["Longitude", "State", "Owner.Name", "County", "Plant_Code", "Latitude"]
     lines = {
-        "a.csv": [["-70.1234565", "Texas", "x,\ny", "NA", "9", ""], ["1", "", "", " Ash", "", "1e3"]],
+        "a.csv": [
+            ["-70.1234565", "Texas", "x,\ny", "NA", "9", ""],
+            ["1", "", "", " Ash", "", "1e3"],
+        ],
         "b.csv": [["NA", "Texas", "", "Oak", "9", "2"]],
     }
     for name, values in lines.items():

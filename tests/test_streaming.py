@@ -71,7 +71,9 @@ def test_a_late_month_splits_a_run_and_an_earlier_arrival_corrects_one(deliver):
 
 def test_a_late_month_moves_only_the_start_of_a_generator(deliver):
     first = generator_feed({"period": "2021-05", "nameplate_mw": "?"}, {"gen_id": "quiet"})
-    late = generator_feed({"seq": 3, "status": "OS"}, {"seq": 4, "period": "2021-05", "status": "SB"})
+    late = generator_feed(
+        {"seq": 3, "status": "OS"}, {"seq": 4, "period": "2021-05", "status": "SB"}
+    )
     assert rows(deliver(generators.maintain_fleet, [first, late])["current_fleet"]) == [
         (1, "G1", "2021-01", "2021-05", "OP", 10, None),
         (1, "quiet", "2021-01", "2021-01", "OP", 10, 100),
