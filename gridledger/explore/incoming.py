@@ -6,9 +6,10 @@ from pyspark.sql.functions import expr
 from gridledger.domain import ARRIVAL, GENERATOR_KEY, OLDEST_FIRST
 from gridledger.functions.parsing import parse_decimal, parse_month
 from gridledger.functions.text import fold, match_text
+from gridledger.loads.history import monthly_snapshots
 from gridledger.loads.lookups import listed_codes
 from gridledger.loads.screening import with_fuel_ids
-from gridledger.operators import groups, merging, numbering
+from gridledger.operators import clashes, groups, merging, numbering
 from gridledger.operators.intervals import collapse_runs
 from gridledger.schemas import CAPACITY
 from gridledger.sources.csv_files import typed_atlas
@@ -75,8 +76,8 @@ def capacity_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def ownership_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """From when to when each generator was reported under each of its owners."""
     snapshots = generator_snapshots(DataFolder(spark, data_dir)["generator_feed"])
-    monthly = groups.keep_first(snapshots, [*GENERATOR_KEY, "report_month"], ARRIVAL)
-    return collapse_runs(monthly, GENERATOR_KEY, ["entity_id"]).drop("run_no", "is_latest")
+    runs = collapse_runs(monthly_snapshots(snapshots), GENERATOR_KEY, ["entity_id"])
+    return runs.drop("run_no", "is_latest")
 
 
 def latest_reported_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +128,7 @@ def unmistakably_new_plants(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = DataFolder(spark, data_dir)
     name_key = {"name_key": fold("plant_name")}
     stored, lines = tables["plants"].withColumns(name_key), _listings(tables).withColumns(name_key)
-    new = merging.unclashing_rows(stored, lines, ["plant_id", "name_key"], ["line_no"])
+    new = clashes.unclashing_rows(stored, lines, ["plant_id", "name_key"], ["line_no"])
     return new.select(*_LISTING)
 
 

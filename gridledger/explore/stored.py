@@ -18,6 +18,7 @@ from gridledger.functions.text import build_label, concat_distinct
 from gridledger.operators.groups import partition_total, rows_at_group_max
 from gridledger.operators.pivot import pivot_headings, pivot_zero_filled
 from gridledger.plans import generation, selections
+from gridledger.plans.output import monthly_output
 from gridledger.plans.selections import report_year, total_generation
 from gridledger.scratch import scratch_path, temp_table
 from gridledger.sources.extracts import Extracts
@@ -94,7 +95,7 @@ def best_yearly_generation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month, or all the months, in which each plant generated most."""
-    monthly = selections.monthly_output(DataFolder(spark, data_dir)["production"])
+    monthly = monthly_output(DataFolder(spark, data_dir)["production"])
     return rows_at_group_max(monthly, ["plant_id"], "net_generation")
 
 

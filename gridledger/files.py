@@ -29,6 +29,14 @@ def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.globStatus(located) or [])
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path on the same file system."""
+    system, located = locate(spark, target)
+    system.mkdirs(located.getParent())
+    if not system.rename(locate(spark, source)[1], located):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, located = locate(spark, path)
     with closing(system.open(located)) as stream:

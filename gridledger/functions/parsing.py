@@ -3,15 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql.functions import expr
 
-_MONTH = r"\A\d{4}-\d\d\z"
 _DIGITS = r"\A\d+\z"
-# The exponent is kept short, because rescaling a number such as 1e-999999999 would hang a task.
-_NUMBER = r"\A *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?0*\d{1,4})? *\z"
+# The cast checks a number's form. This only rules out what it would let pass, other scripts' digits
+# and control characters, and long exponents: rescaling 1e-999999999 would hang a task.
+_NUMBER = r"\A[-+. \d]*+(?:[eE][-+]?0*\d{1,4} *)?\z"
 
 
 def parse_month(text: str) -> Column:
     """The first day of a month written exactly as ``YYYY-MM``."""
-    return expr(f"CASE WHEN {text} RLIKE r'{_MONTH}' THEN try_cast({text} AS date) END")
+    shaped = f"octet_length({text}) = 7 AND instr({text}, '-') = 5"
+    return expr(f"CASE WHEN {shaped} THEN try_cast({text} || '-01' AS date) END")
 
 
 def parse_decimal(text: str, decimal_type: str) -> Column:

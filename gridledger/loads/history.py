@@ -6,49 +6,84 @@ from pyspark.sql.functions import expr
 from gridledger.domain import ARRIVAL, GENERATOR_KEY
 from gridledger.operators.groups import keep_first
 from gridledger.operators.intervals import collapse_runs
+from gridledger.plans import statuses
 from gridledger.schemas import TABLES
 from gridledger.scratch import materialize
+from gridledger.session import run_together
 from gridledger.sources.records import generator_snapshots
 from gridledger.sources.warehouse import Append, Change, Replace, Upsert, Warehouse
 
 _GENERATOR_MONTH = [*GENERATOR_KEY, "report_month"]
 
+# A run forgets which of its months were observed, so a late month could not split it. Each table of
+# runs that is loaded in batches therefore has a companion that remembers the monthly statuses.
+_INGESTED_MONTHS = "ingested_snapshots"
+_MONTHS_OF = {"status_intervals": _INGESTED_MONTHS, "status_runs": "status_snapshots"}
+
+
+def monthly_snapshots(snapshots: DataFrame) -> DataFrame:
+    """One snapshot per generator and month. Of a month sent twice, the first arrival counts."""
+    return keep_first(snapshots, _GENERATOR_MONTH, ARRIVAL)
+
 
 def status_runs(snapshots: DataFrame) -> DataFrame:
-    """Each generator's runs of one status. Of a month sent twice, the first arrival counts."""
-    monthly = keep_first(snapshots, _GENERATOR_MONTH, ARRIVAL)
-    return TABLES["status_runs"].conform(collapse_runs(monthly, GENERATOR_KEY, ["status"]))
+    """Each generator's runs of one status."""
+    runs = collapse_runs(monthly_snapshots(snapshots), GENERATOR_KEY, ["status"])
+    return TABLES["status_runs"].conform(runs)
+
+
+def replace_status_history(
+    warehouse: Warehouse, snapshots: DataFrame, runs: DataFrame
+) -> list[Change]:
+    """Give the generators in ``snapshots`` their ``runs`` as their whole history."""
+    changes: list[Change] = [Upsert("status_intervals", runs)]
+    if warehouse.has_table(_INGESTED_MONTHS):
+        changes.append(Upsert(_INGESTED_MONTHS, monthly_snapshots(snapshots)))
+    return changes
 
 
 def load_status_intervals(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Replace the stored history of the generators in ``feed``; returns their new runs."""
-    runs = materialize(status_runs(generator_snapshots(feed)))
-    warehouse.commit(Upsert("status_intervals", runs))
+    snapshots = generator_snapshots(feed)
+    runs = materialize(status_runs(snapshots))
+    warehouse.commit(*replace_status_history(warehouse, snapshots, runs))
     return runs
 
 
+def adopt_status_history(warehouse: Warehouse) -> None:
+    """Let batches extend the intervals of a warehouse that was built or imported in one go.
+
+    Every month that those intervals cover counts as observed, and as earlier than any delivery.
+    """
+    if warehouse.has_table("status_intervals") and not warehouse.has_table(_INGESTED_MONTHS):
+        months = statuses.monthly(warehouse).selectExpr("*", "NULL AS seq", "NULL AS record_no")
+        warehouse.commit(Append(_INGESTED_MONTHS, months))
+
+
 def extend_status_history(warehouse: Warehouse, snapshots: DataFrame, table: str) -> list[Change]:
     """Bring the runs in ``table`` up to date with one more batch of snapshots.
 
-    A run forgets which of its months were observed, so a late month could not split it. The
-    monthly statuses are therefore kept in ``status_snapshots``, and the runs of the batch's
-    generators are rebuilt from those. Batches may come in any order, and twice.
+    The runs of the batch's generators are rebuilt from all their months so far, so batches may come
+    in any order, and twice.
     """
-    batch = TABLES["status_snapshots"].conform(snapshots)
+    months = _MONTHS_OF[table]
+    batch = TABLES[months].conform(snapshots)
     generators = batch.select(*GENERATOR_KEY).distinct()
-    known = warehouse.near("status_snapshots", generators).join(generators, GENERATOR_KEY, "semi")
-    both = known.withColumn("fresh", expr("false")).unionByName(
-        batch.withColumn("fresh", expr("true"))
-    )
+    known = warehouse.near(months, generators).join(generators, GENERATOR_KEY, "semi")
+    both = known.selectExpr("*", "false AS fresh").union(batch.selectExpr("*", "true AS fresh"))
     monthly = materialize(keep_first(both, _GENERATOR_MONTH, [*ARRIVAL, "fresh"]))
-    runs = materialize(collapse_runs(monthly, GENERATOR_KEY, ["status"]))
-    return [Append("status_snapshots", monthly.where("fresh")), Upsert(table, runs)]
+    new_months, runs = run_together(
+        warehouse.spark,
+        lambda: warehouse.stage(months, monthly.where("fresh")),
+        lambda: materialize(collapse_runs(monthly, GENERATOR_KEY, ["status"])),
+    )
+    return [new_months, Upsert(table, runs)]
 
 
 def generator_versions(feed: DataFrame) -> DataFrame:
     """Every version of each generator's owner, fuel and capacity, with the months it was seen."""
     readable = "nameplate_mw_text IS NULL OR nameplate_mw IS NOT NULL"
-    monthly = keep_first(generator_snapshots(feed).where(readable), _GENERATOR_MONTH, ARRIVAL)
+    monthly = monthly_snapshots(generator_snapshots(feed).where(readable))
     versions = collapse_runs(
         monthly.withColumn("fuel_code", expr("upper(fuel_code)")),
         GENERATOR_KEY,

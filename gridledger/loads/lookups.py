@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import col, expr
 
 from gridledger.functions.text import fold
-from gridledger.operators.merging import absent_rows, code_lookup, unclashing_rows
+from gridledger.operators.clashes import unclashing_rows
+from gridledger.operators.merging import absent_rows, code_lookup
 from gridledger.operators.numbering import assign_ids
 from gridledger.session import run_together
 from gridledger.sources.warehouse import Append, Change, Warehouse

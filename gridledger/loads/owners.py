@@ -5,8 +5,9 @@ from pyspark.sql.functions import expr
 
 from gridledger.domain import GENERATOR_KEY, OLDEST_FIRST
 from gridledger.functions.text import fold
+from gridledger.operators.clashes import unclashing_rows
 from gridledger.operators.groups import keep_first
-from gridledger.operators.merging import absent_rows, code_lookup, resolve_code, unclashing_rows
+from gridledger.operators.merging import absent_rows, code_lookup, resolve_code
 from gridledger.scratch import materialize
 from gridledger.sources.quarantine import quarantine
 from gridledger.sources.records import generator_snapshots

@@ -3,7 +3,7 @@
 from typing import Literal
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import col, expr
+from pyspark.sql.functions import expr
 
 from gridledger.domain import ARRIVAL, FACT_KEY
 from gridledger.loads.batch import Load, commit_loads
@@ -13,16 +13,18 @@ from gridledger.loads.screening import (
     accepted,
     accepted_generation,
     quarantine_refused,
-    quarantine_unusable,
-    response_verdicts,
     screen_production_records,
 )
 from gridledger.operators.groups import keep_first
-from gridledger.scratch import materialize, scratch_scope, temp_table
-from gridledger.session import run_together
-from gridledger.sources.records import MEASURES, drop_subtotals
-from gridledger.sources.responses import PLANT_LISTS, listed_plants, production_deliveries
-from gridledger.sources.warehouse import Append, Change, Upsert, Warehouse
+from gridledger.scratch import materialize, materialize_all, scratch_scope, temp_table
+from gridledger.sources.records import MEASURES, drop_subtotals, production_records
+from gridledger.sources.responses import (
+    first_listings,
+    list_deliveries,
+    plant_lists,
+    production_deliveries,
+)
+from gridledger.sources.warehouse import Append, Upsert, Warehouse
 
 OnDuplicate = Literal["first", "sum"]
 
@@ -54,11 +56,11 @@ def summed_facts(records: DataFrame) -> DataFrame:
 
 
 def new_facts(
-    warehouse: Warehouse, records: DataFrame, table: str, on_duplicate: OnDuplicate = "first"
-) -> Change:
-    """Add the facts that accepted records bring and ``table`` lacks. Stored facts win."""
+    stored: DataFrame, records: DataFrame, on_duplicate: OnDuplicate = "first"
+) -> DataFrame:
+    """The facts that accepted records bring and that are not ``stored`` yet."""
     facts = {"first": first_facts, "sum": summed_facts}[on_duplicate](records)
-    return Append(table, facts.join(warehouse.near(table, records), FACT_KEY, "anti"))
+    return facts.join(stored, FACT_KEY, "anti")
 
 
 def prepare_production_load(
@@ -68,22 +70,21 @@ def prepare_production_load(
 
     The plant lists among them are kept, to name the plants of this load and of later ones.
     """
-    lists = responses.where(col("endpoint").isin(*PLANT_LISTS.values()))
-    listed, fuels = warehouse["listed_plants"], warehouse["fuels"]
-    screened, newly_listed = run_together(
-        warehouse.spark,
-        lambda: materialize(screen_production_records(production_deliveries(responses), fuels)),
-        lambda: materialize(listed_plants(lists).join(listed, ["feed", "plant_id"], "anti")),
-    )
-    names = listed.unionByName(newly_listed)
-    plants, *changes = run_together(
-        warehouse.spark,
-        lambda: materialize(production_only_plants(warehouse["plants"], screened, names)),
-        lambda: new_facts(warehouse, accepted_generation(screened), "production", on_duplicate),
-        lambda: quarantine_unusable(materialize(response_verdicts(lists))),
+    screened, lists = materialize_all(
+        screen_production_records(production_deliveries(responses), warehouse["fuels"]),
+        list_deliveries(plant_lists(responses)),
     )
-    changes += [Append("listed_plants", newly_listed), quarantine_refused(screened)]
-    return Load(plants, changes)
+    listed = warehouse["listed_plants"]
+    newly_listed = first_listings(lists).join(listed, ["feed", "plant_id"], "anti")
+    plants = production_only_plants(warehouse["plants"], screened, listed.unionByName(newly_listed))
+    records = accepted_generation(screened)
+    facts = new_facts(warehouse.near("production", records), records, on_duplicate)
+    changes = [
+        Append("production", facts),
+        Append("listed_plants", newly_listed),
+        quarantine_refused(screened.unionByName(lists, allowMissingColumns=True)),
+    ]
+    return Load(materialize(plants), changes)
 
 
 def load_production(
@@ -152,8 +153,8 @@ def apply_production_revisions(warehouse: Warehouse, feed: DataFrame) -> DataFra
 
     Nothing is deleted. Returns the :func:`revisions` made.
     """
-    screened = materialize(screen_production_records(drop_subtotals(feed), warehouse["fuels"]))
-    records = accepted(screened)
-    changes = materialize(revisions(warehouse.near("production", records), records))
+    screened = screen_production_records(drop_subtotals(feed), warehouse["fuels"])
+    stored = warehouse.near("production", production_records(feed))
+    changes = materialize(revisions(stored, accepted(screened)))
     warehouse.commit(Upsert("production", changes), quarantine_refused(screened))
     return changes

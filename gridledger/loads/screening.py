@@ -11,6 +11,7 @@ from gridledger.functions.text import fold
 from gridledger.operators.merging import LOOKUP_KEY, code_lookup, resolve_code
 from gridledger.schemas import TABLES
 from gridledger.scratch import temp_table
+from gridledger.sizes import spread
 from gridledger.sources import records as typed
 from gridledger.sources.quarantine import as_payload, quarantine
 from gridledger.sources.responses import classify
@@ -132,25 +133,17 @@ def screen_production_feed(warehouse: Warehouse, feed: DataFrame) -> None:
     warehouse.commit(good, quarantine_refused(screened))
 
 
-def response_verdicts(responses: DataFrame) -> DataFrame:
-    """Each response's ``outcome`` and ``records``, with the ``body`` only if it is unusable."""
-    return classify(responses).selectExpr(
-        *TABLES["response_log"].columns, "if(outcome = 'ok', NULL, body) AS body"
-    )
-
-
-def quarantine_unusable(verdicts: DataFrame) -> Change:
-    return quarantine(
-        verdicts.where("outcome != 'ok'"),
-        source="'feed_responses'",
-        seq="response_id",
-        record_no="NULL",
-        reason="outcome",
-        payload="body",
-    )
-
-
 def log_responses(warehouse: Warehouse, responses: DataFrame) -> None:
     """Enter every response in ``response_log``, and quarantine the unusable ones."""
-    with temp_table(response_verdicts(responses)) as verdicts:
-        warehouse.commit(Insert("response_log", verdicts), quarantine_unusable(verdicts))
+    verdicts = classify(spread(responses, "response_id")).selectExpr(
+        *TABLES["response_log"].columns, "if(outcome = 'ok', NULL, body) AS payload"
+    )
+    with temp_table(verdicts) as written:
+        unusable = quarantine(
+            written.where("outcome != 'ok'"),
+            source="'feed_responses'",
+            seq="response_id",
+            record_no="NULL",
+            reason="outcome",
+        )
+        warehouse.commit(Insert("response_log", written), unusable)

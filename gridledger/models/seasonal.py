@@ -9,6 +9,7 @@ from pyspark.sql.functions import expr
 
 from gridledger.domain import REPORT_YEAR
 from gridledger.operators.groups import join_group_values
+from gridledger.plans.output import plant_years
 from gridledger.plans.selections import in_year
 from gridledger.schemas import Tables
 from gridledger.scratch import materialize
@@ -19,13 +20,11 @@ _MONTHS = range(12)
 
 def seasonal_profiles(tables: Tables, year: int = REPORT_YEAR) -> DataFrame:
     """Each month's share of a plant's year, for plants with twelve months and none negative."""
-    sums = ", ".join(f"sum(net_generation) FILTER (WHERE month = {m + 1})" for m in _MONTHS)
+    total = " + ".join(f"sums[{m}]" for m in _MONTHS)
     shares = ", ".join(f"sums[{m}] / total" for m in _MONTHS)
     return (
-        in_year(tables["production"], year)
-        .selectExpr("*", "month(report_month) AS month")
-        .groupBy("plant_id")
-        .agg(expr(f"array({sums}) AS sums"), expr("double(sum(net_generation)) AS total"))
+        plant_years(in_year(tables["production"], year))
+        .selectExpr("*", f"{total} AS total")
         .where(" AND ".join(["total > 0", *(f"sums[{m}] >= 0" for m in _MONTHS)]))
         .selectExpr(
             "plant_id",

@@ -42,16 +42,17 @@ def latest_non_null(
 
 
 def join_group_values(
-    rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "inner", where: str = "true"
 ) -> DataFrame:
-    """Join with one row per group, where a null key is a group like any other.
+    """Join rows with their group's values ``where`` those apply. A null key is a group too.
 
     The null-safe condition also makes Spark shuffle ``values`` anew instead of reusing the
     partitions it was aggregated in, and only then can adaptive execution split a hot key's rows.
     """
     renamed = {key: f"_group_{key}" for key in keys}
-    same_group = expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-    return rows.join(values.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
+    same_group = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
+    joined = rows.join(values.withColumnsRenamed(renamed), expr(f"{same_group} AND ({where})"), how)
+    return joined.drop(*renamed.values())
 
 
 def outside_groups(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql.functions import expr
 
 from gridledger.functions.months import each_month
 
+COVERS_MONTH = "report_month BETWEEN start_month AND end_month"
+
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _SO_FAR = "ROWS UNBOUNDED PRECEDING"
 
@@ -32,21 +34,27 @@ def collapse_runs(snapshots: DataFrame, keys: Sequence[str], values: Sequence[st
     whether it ``is_latest`` for its key.
     """
     window = _in_time_order(keys, "report_month")
-    unchanged = " AND ".join(f"{value} <=> lag({value}) OVER ({window})" for value in values)
+    as_before, as_after = (
+        " AND ".join(f"{value} <=> {neighbour}({value}) OVER ({window})" for value in values)
+        for neighbour in ("lag", "lead")
+    )
     return (
         snapshots.selectExpr(
             *keys,
             *values,
             "report_month",
-            f"row_number() OVER ({window}) = 1 OR NOT ({unchanged}) AS opens",
+            f"row_number() OVER ({window}) AS position",
             f"lead(report_month) OVER ({window}) IS NULL AS is_latest",
+            f"lag(report_month) OVER ({window}) IS NULL OR NOT ({as_before}) AS opens",
+            f"NOT ({as_after}) AS closes",
         )
+        .where("opens OR closes OR is_latest")
         .selectExpr("*", f"count_if(opens) OVER ({window} {_SO_FAR}) AS run_no")
         .groupBy(*keys, "run_no", *values)
         .agg(
             expr("min(report_month) AS start_month"),
             expr("max(report_month) AS end_month"),
-            expr("count(*) AS snapshots"),
+            expr("max(position) - min(position) + 1L AS snapshots"),
             expr("bool_or(is_latest) AS is_latest"),
         )
     )
@@ -85,13 +93,13 @@ def flag_overlaps(intervals: DataFrame, keys: Sequence[str], flag: str) -> DataF
     return intervals.selectExpr("*", f"({with_earlier} OR {with_later}) <=> true AS {flag}")
 
 
-def monthly_totals(
+def stepwise_totals(
     intervals: DataFrame, keys: Sequence[str], measures: Mapping[str, str]
 ) -> DataFrame:
-    """Per key and covered ``report_month``: the intervals ``covering`` it, and their sums.
+    """Cut a key's intervals into disjoint ones, with the number ``covering`` each and their sums.
 
     An interval adds its non-null measures where it starts and takes them back after it ends. Only
-    these two steps are shuffled, summed per month on the way; months are filled in afterwards.
+    these two steps are shuffled, and they are summed per month on the way.
     """
     measures = {"covering": "1", **measures}
     window = _in_time_order(keys, "step_month")
@@ -102,10 +110,28 @@ def monthly_totals(
         .agg(*(expr(f"sum(if(step = 1, {m}, -({m}))) AS {name}") for name, m in measures.items()))
         .selectExpr(
             *keys,
-            "step_month",
-            f"add_months(lead(step_month) OVER ({window}), -1) AS last_month",
+            "step_month AS start_month",
+            f"add_months(lead(step_month) OVER ({window}), -1) AS end_month",
             *(f"sum({name}) OVER ({window} {_SO_FAR}) AS {name}" for name in measures),
         )
         .where("covering > 0")
-        .select(*keys, each_month("step_month", "last_month").alias("report_month"), *measures)
     )
+
+
+def monthly_totals(
+    intervals: DataFrame, keys: Sequence[str], measures: Mapping[str, str]
+) -> DataFrame:
+    """The :func:`stepwise_totals` with a row for every covered ``report_month``."""
+    month = each_month("start_month", "end_month").alias("report_month")
+    return stepwise_totals(intervals, keys, measures).select(*keys, month, "covering", *measures)
+
+
+def join_covering(months: DataFrame, steps: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Give each ``report_month`` the :func:`stepwise_totals` that its key has then.
+
+    The steps are not expanded to months. They come partitioned by their key, so merging them with
+    months that do too costs no shuffle, whereas Spark might broadcast months that it takes for few.
+    """
+    merged = steps.withColumnRenamed(key, "_key").hint("merge")
+    joined = months.join(merged, expr(f"{key} = _key AND {COVERS_MONTH}"), how)
+    return joined.drop("_key", "start_month", "end_month")

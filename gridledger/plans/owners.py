@@ -5,14 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from gridledger.domain import PLANT_MONTH, REPORT_DATE
+from gridledger.domain import REPORT_DATE
 from gridledger.functions.ratios import share
 from gridledger.operators.components import connected_components
 from gridledger.operators.groups import join_group_values
-from gridledger.operators.intervals import monthly_totals
+from gridledger.operators.intervals import COVERS_MONTH, join_covering, stepwise_totals
 from gridledger.plans.capacity import megawatts
-from gridledger.plans.selections import generators_on, measured, monthly_output, service_spells
+from gridledger.plans.output import filed_months, plant_years
+from gridledger.plans.selections import generators_on, measured, service_spells
 from gridledger.schemas import Tables
+from gridledger.scratch import materialize_all
 
 
 def capacity_by_entity(tables: Tables, as_of: date = REPORT_DATE) -> DataFrame:
@@ -48,22 +50,42 @@ def concentration(tables: Tables, as_of: date = REPORT_DATE) -> DataFrame:
     )
 
 
+def _stakes(spells: DataFrame, capacity: DataFrame) -> DataFrame:
+    """Each owner's ``stake`` in a plant's ``capacity``, per interval in which neither changes."""
+    owned = stepwise_totals(spells, ["plant_id", "entity_id"], {"mw": "nameplate_mw"})
+    whole = capacity.selectExpr("plant_id", "start_month AS since", "end_month AS until", "total")
+    overlap = "since <= end_month AND start_month <= until"
+    return join_group_values(owned, whole, ["plant_id"], where=overlap).select(
+        "plant_id",
+        "entity_id",
+        expr("greatest(start_month, since) AS start_month"),
+        expr("least(end_month, until) AS end_month"),
+        share("mw", "total").alias("stake"),
+    )
+
+
 def attributed_generation(tables: Tables) -> DataFrame:
     """Yearly generation per owner, sharing each plant's month by the capacity available in it.
 
-    What no owner can claim goes to the null owner, so a year's rows add up to its total.
+    What no owner can claim goes to the null owner, so a year's rows add up to its total. A plant's
+    owners meet only in joins that Spark can split, however many they are.
     """
-    spells = service_spells(tables).where("nameplate_mw > 0")
-    stakes = monthly_totals(spells, ["plant_id", "entity_id"], {"mw": "nameplate_mw"})
-    stake = share("mw", "sum(mw) OVER (PARTITION BY plant_id, report_month)")
+    years, spells = materialize_all(
+        plant_years(measured(tables["production"])),
+        service_spells(tables).where("nameplate_mw > 0"),
+    )
+    capacity = stepwise_totals(spells, ["plant_id"], {"total": "nameplate_mw"})
+    touches_year = "year BETWEEN year(start_month) AND year(end_month)"
+    owned = join_group_values(years, _stakes(spells, capacity), ["plant_id"], where=touches_year)
+    claimed = filed_months(owned).where(COVERS_MONTH)
+    months = filed_months(years.repartition("plant_id"))
+    unclaimed = join_covering(months, capacity, "plant_id", "anti")
     return (
-        monthly_output(measured(tables["production"]))
-        .join(stakes, PLANT_MONTH, "left")
-        .withColumn("stake", stake)
-        .groupBy("entity_id", expr("year(report_month) AS year"))
+        claimed.unionByName(unclaimed, allowMissingColumns=True)
+        .groupBy("entity_id", "year")
         .agg(
             expr("count(DISTINCT plant_id) AS plants"),
-            expr("sum(net_generation * coalesce(stake, 1)) AS net_generation"),
+            expr("sum(hundredths * coalesce(stake, 1)) / 100 AS net_generation"),
         )
     )
 

@@ -8,10 +8,10 @@ from gridledger.functions.months import month_number
 from gridledger.functions.ratios import share
 from gridledger.functions.text import concat_distinct
 from gridledger.operators.groups import keep_first, top_per_group
+from gridledger.plans.output import megawatt_hours, plant_months
 from gridledger.plans.selections import (
     generating_facts,
     measured,
-    monthly_output,
     output_and_potential,
     plant_totals,
     report_year,
@@ -64,16 +64,16 @@ def trailing_year(tables: Tables) -> DataFrame:
     """Each plant's month beside its last twelve calendar months and the same month a year ago."""
     window = "PARTITION BY plant_id ORDER BY month_no RANGE BETWEEN"
     trailing = f"OVER ({window} 11 PRECEDING AND CURRENT ROW)"
+    year_ago = f"OVER ({window} 12 PRECEDING AND 12 PRECEDING)"
     return (
-        monthly_output(tables["production"])
+        plant_months(tables["production"])
         .withColumn("month_no", month_number("report_month"))
         .selectExpr(
             *PLANT_MONTH,
-            "net_generation",
-            f"CAST(sum(net_generation) {trailing} AS {GENERATION_TOTAL}) AS trailing_generation",
-            f"count(net_generation) {trailing} AS trailing_months",
-            f"max(net_generation) OVER ({window} 12 PRECEDING AND 12 PRECEDING) "
-            "AS year_ago_generation",
+            megawatt_hours("hundredths", "net_generation"),
+            megawatt_hours(f"sum(hundredths) {trailing}", "trailing_generation"),
+            f"count(hundredths) {trailing} AS trailing_months",
+            megawatt_hours(f"max(hundredths) {year_ago}", "year_ago_generation"),
         )
     )
 

@@ -8,7 +8,8 @@ from pyspark.sql.functions import col, expr
 
 from gridledger.domain import AVAILABLE, GENERATOR_KEY, PLANT_MONTH, STORAGE
 from gridledger.functions.months import covers
-from gridledger.operators.intervals import merge_intervals, monthly_totals
+from gridledger.operators.intervals import join_covering, merge_intervals, stepwise_totals
+from gridledger.plans.output import monthly_output
 from gridledger.schemas import BY_YEAR, GENERATION_TOTAL, Tables
 
 
@@ -67,11 +68,6 @@ def plant_totals(tables: Tables, facts: DataFrame, *by: str | Column) -> DataFra
     return totals.join(tables["plants"], "plant_id")
 
 
-def monthly_output(production: DataFrame) -> DataFrame:
-    """Generation per plant and month, over all fuels."""
-    return production.groupBy(*PLANT_MONTH).agg(total_generation())
-
-
 def with_status(intervals: DataFrame, statuses: Sequence[str] = AVAILABLE) -> DataFrame:
     return intervals.where(col("status").isin(*statuses))
 
@@ -90,8 +86,8 @@ def service_spells(tables: Tables, statuses: Sequence[str] = AVAILABLE) -> DataF
 
 def output_and_potential(tables: Tables) -> DataFrame:
     """Each plant's measured months with capacity, and the ``possible_mwh`` at full load."""
-    capacity = monthly_totals(service_spells(tables), ["plant_id"], {"mw": "nameplate_mw"})
+    capacity = stepwise_totals(service_spells(tables), ["plant_id"], {"mw": "nameplate_mw"})
     possible = f"CAST(mw * 24 * day(last_day(report_month)) AS {GENERATION_TOTAL}) AS possible_mwh"
     output = monthly_output(measured(tables["production"]))
-    months = output.join(capacity.where("mw > 0"), PLANT_MONTH)
+    months = join_covering(output, capacity.where("mw > 0"), "plant_id")
     return months.selectExpr(*PLANT_MONTH, "net_generation", possible)

@@ -174,7 +174,7 @@ def count_violations(
 
 def record_violations(warehouse: Warehouse, facets: DataFrame) -> DataFrame:
     """Check a warehouse, keep the counts in ``constraint_violations`` and log the breaches."""
-    rules = STORED_RULES | LOOKUP_RULES if warehouse.folders("states") else STORED_RULES
+    rules = STORED_RULES | LOOKUP_RULES if warehouse.has_table("states") else STORED_RULES
     warehouse.commit(Replace("constraint_violations", count_violations(warehouse, facets, rules)))
     counts = warehouse["constraint_violations"]
     for rule, violations in counts.where("violations > 0").collect():

@@ -6,8 +6,10 @@ from pyspark.sql.functions import col, expr
 from gridledger.domain import AVAILABLE, EXPECTED_UNITS, PLANT_MONTH
 from gridledger.functions.months import month_count
 from gridledger.functions.text import match_text
-from gridledger.operators.intervals import monthly_totals
-from gridledger.plans.selections import measured, monthly_output, output_and_potential
+from gridledger.operators.groups import flag_groups
+from gridledger.operators.intervals import join_covering, stepwise_totals
+from gridledger.plans.output import monthly_output
+from gridledger.plans.selections import measured, output_and_potential
 from gridledger.schemas import Tables
 
 
@@ -21,9 +23,7 @@ def reporting_gaps(tables: Tables) -> DataFrame:
     """The stretches of months without a measured value between two reports of a plant."""
     earlier = "lag(report_month) OVER (PARTITION BY plant_id ORDER BY report_month)"
     return (
-        measured(tables["production"])
-        .select(*PLANT_MONTH)
-        .distinct()
+        monthly_output(measured(tables["production"]))
         .selectExpr(
             "plant_id",
             f"add_months({earlier}, 1) AS gap_start",
@@ -80,20 +80,16 @@ def generation_without_capacity(tables: Tables) -> DataFrame:
     by it, or the generators were ``out_of_service``.
     """
     intervals = tables["status_intervals"].withColumn("active", col("status").isin(*AVAILABLE))
-    coverage = monthly_totals(intervals, ["plant_id"], {"available": "if(active, 1, 0)"})
-    known = intervals.groupBy("plant_id").agg(expr("count(*) AS intervals"))
+    coverage = stepwise_totals(intervals, ["plant_id"], {"available": "if(active, 1, 0)"})
+    output = monthly_output(tables["production"]).where("net_generation > 0")
+    months = join_covering(output, coverage, "plant_id", "left")
+    unexplained = months.where("coalesce(available, 0) = 0")
     reason = """CASE
-        WHEN intervals IS NULL THEN 'no_history'
+        WHEN NOT has_history THEN 'no_history'
         WHEN covering IS NULL THEN 'not_covered'
         ELSE 'out_of_service' END"""
-    return (
-        monthly_output(tables["production"])
-        .where("net_generation > 0")
-        .join(coverage, PLANT_MONTH, "left")
-        .where("coalesce(available, 0) = 0")
-        .join(known, "plant_id", "left")
-        .selectExpr(*PLANT_MONTH, "net_generation", f"{reason} AS reason")
-    )
+    flagged = flag_groups(unexplained, intervals, ["plant_id"], "has_history")
+    return flagged.selectExpr(*PLANT_MONTH, "net_generation", f"{reason} AS reason")
 
 
 def generation_above_capacity(tables: Tables, margin_pct: int = 10) -> DataFrame:

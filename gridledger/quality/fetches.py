@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
+from gridledger.sizes import spread
 from gridledger.sources.responses import classify
 
 
@@ -15,7 +16,7 @@ def incomplete_fetches(responses: DataFrame) -> DataFrame:
     """
     request = ["endpoint", "plant_id", "expected"]
     return (
-        classify(responses.where("plant_id IS NOT NULL"))
+        classify(spread(responses.where("plant_id IS NOT NULL"), "response_id"))
         .selectExpr(
             "endpoint",
             "plant_id",

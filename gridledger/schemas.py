@@ -62,6 +62,11 @@ _INTERVAL = "plant_id bigint, gen_id string, status string, start_month date, en
 _LOOKUP = Table("lookup_id bigint, code string, description string", ("lookup_id",))
 _GENERATOR_KEY = ("plant_id", "gen_id")
 _FACT_KEY = ("plant_id", "report_month", "fuel_id")
+_MONTHLY_STATUSES = Table(
+    "plant_id bigint, gen_id string, report_month date, seq bigint, record_no int, status string",
+    _GENERATOR_KEY,
+    BY_PLANT,
+)
 
 INPUTS = {
     "feed_responses": Table(
@@ -154,12 +159,8 @@ WORKING = {
         _GENERATOR_KEY,
     ),
     "constraint_violations": Table("rule string, violations bigint", ("rule",)),
-    "status_snapshots": Table(
-        "plant_id bigint, gen_id string, report_month date, seq bigint, record_no int, "
-        "status string",
-        (*_GENERATOR_KEY, "report_month"),
-        BY_PLANT,
-    ),
+    "ingested_snapshots": _MONTHLY_STATUSES,
+    "status_snapshots": _MONTHLY_STATUSES,
     "status_runs": Table(f"{_INTERVAL}, snapshots bigint", _GENERATOR_KEY, BY_PLANT),
     "current_fleet": Table(
         "plant_id bigint, gen_id string, first_month date, last_month date, status string, "
@@ -169,7 +170,10 @@ WORKING = {
     ),
     "streamed_production": Table(f"{_FACT}, seq bigint, {_MEASURES}", _FACT_KEY, BY_YEAR),
     "generation_revisions": Table(
-        f"{_FACT}, prime_mover string, seq bigint, net_generation {GENERATION}", _FACT_KEY, BY_YEAR
+        f"{_FACT}, prime_mover string, seq bigint, net_generation {GENERATION}, "
+        f"old_seq bigint, old_net {GENERATION}",
+        _FACT_KEY,
+        BY_YEAR,
     ),
     "monthly_generation": Table(
         "report_month date, fuel_id bigint, records bigint, measured bigint, "

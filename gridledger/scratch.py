@@ -8,12 +8,14 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger import files
+from gridledger.session import run_together
 
 _RUN_FOLDER = f"gridledger-{uuid4().hex}"
 _SCOPE: ContextVar[list[str]] = ContextVar("scratch_scope")
@@ -50,6 +52,11 @@ def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` independent frames side by side."""
+    return run_together(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Drop the copies that :func:`materialize` writes inside the block as soon as it ends."""

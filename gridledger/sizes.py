@@ -1,14 +1,34 @@
-"""The size check behind every shortcut that only small data may take."""
+"""The size checks behind every choice that depends on how large the data is."""
 
 from pyspark.sql import DataFrame
 
 # The same as Spark's default limit for broadcasting one side of a join.
 SMALL_BYTES = 10 * 1024 * 1024
+# By default, Spark gives no scan task less than this much of a file.
+SPLIT_BYTES = 4 * 1024 * 1024
+# One task parses an input of this size sooner than a shuffle could share it out.
+TRIVIAL_BYTES = 512 * 1024
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the optimizer's estimate from file sizes is small. It runs no job.
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate from file sizes. It runs no job.
 
     The estimate takes no credit for filters or grouping, and counts an unknown size as huge.
     """
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_BYTES
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def is_small(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= SMALL_BYTES
+
+
+def spread(rows: DataFrame, row_id: str) -> DataFrame:
+    """Share out an input that is costly to parse, if its scan would leave most cores idle.
+
+    Spark splits files by their compressed size, and JSON shrinks some thirty times. Inputs that
+    fill the cluster anyway are not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if TRIVIAL_BYTES < estimated_bytes(rows) < cores * SPLIT_BYTES / 2:
+        return rows.repartition(cores, row_id)
+    return rows

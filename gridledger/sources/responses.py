@@ -15,6 +15,7 @@ from gridledger.domain import ARRIVAL
 from gridledger.functions.parsing import parse_id, parse_integer
 from gridledger.operators.groups import keep_first
 from gridledger.operators.numbering import number_in_order
+from gridledger.sizes import spread
 
 # Column names, with the names that the service gives the members of its records.
 GENERATOR_MEMBERS = {
@@ -45,6 +46,7 @@ PRODUCTION_MEMBERS = {
     "net_units": "generation-units",
     "gross_units": "gross-generation-units",
 }
+LIST_MEMBERS = {"code": "id", "description": "name"}
 
 # Each feed's endpoint, with the endpoint that lists its plants.
 PLANT_LISTS = {"generator": "plantid", "production": "plantCode"}
@@ -79,68 +81,91 @@ def _record_type(members: Iterable[str]) -> str:
     return f"struct<{', '.join(f'`{member}`: string' for member in members)}>"
 
 
-def classify(responses: DataFrame, members: Iterable[str] = ("period",)) -> DataFrame:
-    """Add each response's ``outcome``, ``records``, stated ``total`` and two parsed arrays.
+def _body_type(data: str, facets: str) -> str:
+    """The type of a body whose two arrays hold elements of the given types."""
+    response = f"total: string, totalFacets: string, data: array<{data}>, facets: array<{facets}>"
+    return f"struct<error: string, response: struct<{response}>>"
+
+
+def _parse_bodies(responses: DataFrame, members: Iterable[str]) -> DataFrame:
+    """Add what each body says, and whether it ``is_object``: one complete JSON object.
 
-    The outcome is the first that applies of ``http_error``, ``malformed``, ``error``, ``empty``,
-    ``no_data`` and ``ok``. ``members`` are those to keep of the records in ``data``.
+    A ``regular`` body has the declared shape and is parsed once. The parser ignores whatever trails
+    a value, so the body is read as the first of two array elements, where nothing else may follow.
+
+    The parser also voids a whole array for one element of another type, and reports that just like
+    broken JSON. Those few bodies are checked again, and if they are merely ``odd``, their arrays
+    are read element by element.
     """
-    types = {"data": _record_type(members), "facets": _record_type(["id", "name"])}
-    schema = (
-        "error string, _misfit string, response struct<total: string, totalFacets: string, "
-        f"data: array<{types['data']}>, facets: array<{types['facets']}>>"
-    )
-    # The parser stops after one value and reports broken and oddly shaped JSON alike. Counting the
-    # values finds what trails the first, and only the misfits are parsed a second time.
+    elements = {"data": _record_type(members), "facets": _record_type(LIST_MEMBERS.values())}
+    in_array = """concat('{"values": [', body, ', null]}')"""
+    declared = f"values array<{_body_type(**elements)}>, _misfit string"
     is_one_object = r"""body RLIKE r'\A\s*\{'
-        AND json_array_length(concat('[', body, ',0]')) = 2
-        AND (page._misfit IS NULL OR try_parse_json(body) IS NOT NULL)"""
-    # One element that is no object would void its whole array, so misfits are read one by one.
-    arrays = [
-        f"""if(page._misfit IS NULL, page.response.{array}, transform(
-            from_json(body, 'response struct<{array}: array<string>>').response.{array},
-            item -> from_json(item, '{record}'))) AS {array}"""
-        for array, record in types.items()
-    ]
+        AND json_array_length(concat('[', body, ', null]')) = 2
+        AND try_parse_json(body) IS NOT NULL"""
+    as_text = f"from_json(body, '{_body_type('string', 'string')}')"
+    return (
+        responses.selectExpr("*", f"from_json({in_array}, '{declared}', {_STRICT_JSON}) AS read")
+        .selectExpr(
+            "*",
+            "if(read._misfit IS NULL AND size(read.values) = 2, read.values[0], NULL) AS regular",
+        )
+        .selectExpr("*", f"if(regular IS NULL AND {is_one_object}, {as_text}, NULL) AS odd")
+        .selectExpr(
+            *responses.columns,
+            "regular IS NOT NULL OR odd IS NOT NULL AS is_object",
+            "coalesce(regular.error, odd.error) AS error",
+            "coalesce(regular.response.total, odd.response.total) AS total",
+            "coalesce(regular.response.totalFacets, odd.response.totalFacets) AS total_facets",
+            *(
+                f"coalesce(regular.response.{array}, "
+                f"transform(odd.response.{array}, item -> from_json(item, '{element}'))) AS {array}"
+                for array, element in elements.items()
+            ),
+        )
+    )
+
+
+def classify(responses: DataFrame, members: Iterable[str] = ("period",)) -> DataFrame:
+    """Add each response's ``outcome``, ``records``, stated ``total``, ``data`` and ``facets``.
+
+    ``members`` are those to keep of the records in ``data``.
+    """
     outcome = """CASE
         WHEN NOT http_status <=> 200 THEN 'http_error'
-        WHEN NOT is_one_object <=> true THEN 'malformed'
-        WHEN has_error THEN 'error'
-        WHEN is_empty THEN 'empty'
+        WHEN NOT is_object THEN 'malformed'
+        WHEN error IS NOT NULL THEN 'error'
+        WHEN try_cast(total AS double) = 0 OR try_cast(total_facets AS double) = 0 THEN 'empty'
         WHEN size(data) > 0 OR size(facets) > 0 THEN 'ok'
         ELSE 'no_data' END"""
-    totals = [f"try_cast(page.response.{total} AS double)" for total in ("total", "totalFacets")]
+    records = "if(outcome = 'ok', if(size(data) > 0, size(data), size(facets)), 0L)"
     return (
-        responses.selectExpr("*", f"from_json(body, '{schema}', {_STRICT_JSON}) AS page")
+        _parse_bodies(responses, members)
         .selectExpr(
             *responses.columns,
-            *arrays,
-            f"{is_one_object} AS is_one_object",
-            "try_cast(page.response.total AS bigint) AS total",
-            "page.error IS NOT NULL AS has_error",
-            f"0 IN ({', '.join(totals)}) AS is_empty",
-        )
-        .selectExpr(*responses.columns, "data", "facets", "total", f"{outcome} AS outcome")
-        .selectExpr(
-            "*", "if(outcome = 'ok', if(size(data) > 0, size(data), size(facets)), 0L) AS records"
+            "data",
+            "facets",
+            "try_cast(total AS bigint) AS total",
+            f"{outcome} AS outcome",
         )
+        .selectExpr("*", f"{records} AS records")
     )
 
 
-def _unpack(responses: DataFrame, members: Mapping[str, str]) -> DataFrame:
-    """One row per record, and one per unusable response, from a single pass over the bodies.
+def _unpack(classified: DataFrame, array: str, members: Mapping[str, str]) -> DataFrame:
+    """One row per element of ``array``, and one per unusable response.
 
     ``seq`` is the response's id and ``record_no`` the position in its array. The row of an unusable
     response has no ``record_no``, but its outcome as ``reason`` and its body as ``payload``.
     """
     return (
-        classify(responses, members.values())
-        .selectExpr(
+        classified.selectExpr(
             "response_id AS seq",
+            "endpoint",
             "plant_id",
             "nullif(outcome, 'ok') AS reason",
             "if(outcome = 'ok', NULL, body) AS payload",
-            "if(outcome = 'ok', data, NULL) AS items",
+            f"if(outcome = 'ok', {array}, NULL) AS items",
         )
         .selectExpr("* EXCEPT (items)", "posexplode_outer(items) AS (record_no, item)")
         .where("record_no IS NOT NULL OR reason IS NOT NULL")
@@ -152,30 +177,36 @@ def _unpack(responses: DataFrame, members: Mapping[str, str]) -> DataFrame:
     )
 
 
-def only_records(deliveries: DataFrame) -> DataFrame:
-    """Without the rows that stand for unusable responses."""
-    return deliveries.where("record_no IS NOT NULL")
+def _data_pages(responses: DataFrame, endpoint: str, members: Mapping[str, str]) -> DataFrame:
+    pages = spread(responses.where(col("endpoint") == endpoint), "response_id")
+    return _unpack(classify(pages, members.values()), "data", members).drop("endpoint")
 
 
 def generator_deliveries(responses: DataFrame) -> DataFrame:
     """The generator pages, flattened to the columns of ``generator_feed``."""
-    records = _unpack(responses.where("endpoint = 'generator'"), GENERATOR_MEMBERS)
+    records = _data_pages(responses, "generator", GENERATOR_MEMBERS)
     return records.withColumn("entity_id", parse_integer("entity_id"))
 
 
 def production_deliveries(responses: DataFrame) -> DataFrame:
     """The production pages, flattened to the columns of ``production_feed``."""
-    return _unpack(responses.where("endpoint = 'production'"), PRODUCTION_MEMBERS)
+    return _data_pages(responses, "production", PRODUCTION_MEMBERS)
 
 
-def list_entries(responses: DataFrame) -> DataFrame:
-    """The ``code`` and ``description`` of every entry in good lists; ``facet`` is the endpoint."""
+def list_deliveries(responses: DataFrame) -> DataFrame:
+    """The lists, flattened to ``code`` and ``description``, with the endpoint as ``facet``."""
     lists = classify(responses.where(~col("endpoint").isin(*PLANT_LISTS)))
-    return lists.selectExpr(
-        "response_id AS seq",
-        "endpoint AS facet",
-        "posexplode(if(outcome = 'ok', facets, NULL)) AS (record_no, item)",
-    ).selectExpr("seq", "record_no", "facet", "item.id AS code", "item.name AS description")
+    return _unpack(lists, "facets", LIST_MEMBERS).withColumnRenamed("endpoint", "facet")
+
+
+def only_records(deliveries: DataFrame) -> DataFrame:
+    """Without the rows that stand for unusable responses."""
+    return deliveries.where("record_no IS NOT NULL")
+
+
+def list_entries(responses: DataFrame) -> DataFrame:
+    """Every entry of the good lists, of plants and of codes alike."""
+    return only_records(list_deliveries(responses)).select(*ARRIVAL, "facet", *LIST_MEMBERS)
 
 
 def code_lists(responses: DataFrame) -> DataFrame:
@@ -185,10 +216,19 @@ def code_lists(responses: DataFrame) -> DataFrame:
     return numbered.selectExpr("position AS seq", "facet", "code", "description")
 
 
+def plant_lists(responses: DataFrame) -> DataFrame:
+    """The responses that list a feed's plants."""
+    return responses.where(col("endpoint").isin(*PLANT_LISTS.values()))
+
+
 def listed_plants(responses: DataFrame) -> DataFrame:
     """``(feed, plant_id, plant_name)`` for each plant that a feed lists, as first named."""
+    return first_listings(list_entries(plant_lists(responses)))
+
+
+def first_listings(entries: DataFrame) -> DataFrame:
+    """:func:`listed_plants` from plant lists that are already flattened."""
     feeds = " ".join(f"WHEN '{endpoint}' THEN '{feed}'" for feed, endpoint in PLANT_LISTS.items())
-    entries = list_entries(responses.where(col("endpoint").isin(*PLANT_LISTS.values())))
     plants = entries.withColumns(
         {"feed": expr(f"CASE facet {feeds} END"), "plant_id": parse_id("code")}
     )

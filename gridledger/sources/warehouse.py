@@ -52,6 +52,13 @@ class Upsert(Change):
     """The rows take the place of all stored rows with their keys. They are read several times."""
 
 
+@dataclass(frozen=True)
+class Staged(Change):
+    """Rows that :meth:`Warehouse.stage` has already written, and that a commit adds."""
+
+    folders: list[str]
+
+
 class Warehouse:
     """A view of the newest version under ``root``. Only one job may write at a time.
 
@@ -85,12 +92,19 @@ class Warehouse:
         """The folders under ``<root>/<name>`` that currently make up a table."""
         return self._state["folders"].get(name, [])
 
+    def has_table(self, name: str) -> bool:
+        """Whether a table has any files. Its rows are not looked at."""
+        return bool(self.folders(name) or self._attached(name))
+
     def near(self, name: str, rows: DataFrame) -> DataFrame:
         """A part of a table that has all rows with the keys of ``rows``, to look those up in.
 
         Other years and buckets are not read. If a few rows meet a large table, other plants are
         dropped during the scan as well, so that the table is not shuffled for their sake.
         """
+        whole = self[name]
+        if is_small(whole):
+            return whole
         part = self._read(name, self._folders_near(name, rows), self._attached(name))
         if "plant_id" not in TABLES[name].key or is_small(part):
             return part
@@ -120,6 +134,14 @@ class Warehouse:
             raise ValueError(f"{self.root} already holds a warehouse")
         self._versions.publish(self._state | {"attached": paths})
 
+    def stage(self, name: str, rows: DataFrame) -> Staged:
+        """Write rows to append now, so that other changes of their commit can be derived from them.
+
+        The result reads them back from those files. Nobody else sees them before the commit.
+        """
+        folders = self._write(name, TABLES[name].conform(rows))
+        return Staged(name, self._read(name, folders), folders)
+
     def commit(self, *changes: Change) -> None:
         """Write changes side by side, then make them visible at once.
 
@@ -159,16 +181,24 @@ class Warehouse:
     def _apply(self, change: Change) -> tuple[list[str], list[str]]:
         """Write a change; returns the folders that it outdates and those that it adds."""
         name, table = change.table, TABLES[change.table]
-        rows, key, outdated = table.conform(change.rows), list(table.key), []
-        if isinstance(change, Replace):
-            outdated = self.folders(name)
-        elif isinstance(change, Insert):
-            rows = rows.join(self.near(name, rows), key, "anti").selectExpr(*table.columns)
-        elif isinstance(change, Upsert):
-            outdated = self._folders_near(name, rows)
-            others = self._read(name, outdated, self._attached(name)).join(rows, key, "anti")
-            rows = others.selectExpr(*table.columns).union(rows)
-        return outdated, self._write(name, rows)
+        rows, key = table.conform(change.rows), list(table.key)
+        match change:
+            case Staged():
+                return [], change.folders
+            case Append():
+                return [], self._write(name, rows)
+            case Insert():
+                new = rows.join(self.near(name, rows), key, "anti")
+                return [], self._write(name, new.select(*table.columns))
+            case Replace():
+                return self.folders(name), self._write(name, rows)
+            case Upsert():
+                outdated = self._folders_near(name, rows)
+                others = self._read(name, outdated, self._attached(name)).join(rows, key, "anti")
+                # The other rows already lie in even files, which a few new ones don't disturb.
+                merged = others.select(*table.columns).union(rows)
+                return outdated, self._write(name, merged, rebalance=not is_small(rows))
+        raise TypeError(f"{type(change).__name__} does not say how its rows are to be stored")
 
     def _attached(self, name: str) -> list[str]:
         return self._state["attached"].get(name, [])
@@ -191,15 +221,17 @@ class Warehouse:
         wanted = {f"{partition}={row[0]}" for row in values}
         return [folder for folder in folders if folder.split("/")[-1] in wanted]
 
-    def _write(self, name: str, rows: DataFrame) -> list[str]:
+    def _write(self, name: str, rows: DataFrame, rebalance: bool = True) -> list[str]:
         key, partition, folder = TABLES[name].key, self._partition(name), f"write=w{uuid4().hex}"
         path = f"{self.root}/{name}/{folder}"
         if not partition:
             (rows.sortWithinPartitions(*key) if key else rows).write.parquet(path)
             return [folder]
-        # Rebalancing splits large partitions and merges small ones, so files come out even.
-        even = rows.selectExpr("*", self._partition_value(partition)).hint("rebalance", partition)
-        even.sortWithinPartitions(partition, *key).write.parquet(path, partitionBy=partition)
+        rows = rows.selectExpr("*", self._partition_value(partition))
+        if rebalance:
+            # This splits large partitions and merges small ones, so files come out even.
+            rows = rows.hint("rebalance", partition)
+        rows.sortWithinPartitions(partition, *key).write.parquet(path, partitionBy=partition)
         return [f"{folder}/{part}" for part in files.list_names(self.spark, path, f"{partition}=*")]
 
     def _read(self, name: str, folders: Sequence[str], attached: Sequence[str] = ()) -> DataFrame:

@@ -11,17 +11,20 @@ from gridledger.domain import FACT_KEY
 from gridledger.loads.production import new_facts
 from gridledger.loads.screening import accepted, quarantine_refused, screen_production_records
 from gridledger.plans.selections import generating_fuels
-from gridledger.schemas import GENERATION_TOTAL, TABLES
-from gridledger.scratch import materialize
-from gridledger.sources.records import drop_subtotals
+from gridledger.schemas import GENERATION_TOTAL
+from gridledger.sources.records import drop_subtotals, production_records
 from gridledger.sources.warehouse import Append, Replace, Warehouse
 from gridledger.streaming.landing import Landing
 
+# The fields of the feed that the monthly totals depend on.
+TOTALS_FIELDS = ["seq", "plant_id", "period", "fuel_code", "prime_mover", "net_generation"]
+
 
 def append_first_facts(warehouse: Warehouse, batch: DataFrame) -> None:
     """Add the facts that a batch is the first to report, and quarantine its bad records."""
-    screened = materialize(screen_production_records(drop_subtotals(batch), warehouse["fuels"]))
-    facts = new_facts(warehouse, accepted(screened), "streamed_production")
+    screened = screen_production_records(drop_subtotals(batch), warehouse["fuels"])
+    stored = warehouse.near("streamed_production", production_records(batch))
+    facts = Append("streamed_production", new_facts(stored, accepted(screened)))
     warehouse.commit(facts, quarantine_refused(screened))
 
 
@@ -33,7 +36,8 @@ def maintain_facts(warehouse: Warehouse, landing: Landing) -> None:
 
 def _superseding(known: DataFrame, batch: DataFrame) -> DataFrame:
     """The batch's records that are the newest of their prime mover, with what they replace."""
-    both = known.selectExpr("*", "false AS fresh").union(batch.selectExpr("*", "true AS fresh"))
+    fields = [*FACT_KEY, "prime_mover", "seq", "net_generation"]
+    both = known.selectExpr(*fields, "false AS fresh").union(batch.selectExpr(*fields, "true"))
     return (
         both.groupBy(*FACT_KEY, "prime_mover")
         .agg(
@@ -46,16 +50,15 @@ def _superseding(known: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def revise_monthly_totals(warehouse: Warehouse, records: DataFrame) -> None:
-    """Move the totals by the difference that accepted ``records`` make, without summing anew.
+def revise_monthly_totals(warehouse: Warehouse, batch: DataFrame) -> None:
+    """Move the totals by the difference that a batch of records makes, without summing anew.
 
     Totals and remembered records change in one commit, so a repeated batch supersedes nothing.
     """
-    table = TABLES["generation_revisions"]
-    batch = materialize(table.conform(records))
-    known = table.conform(warehouse.near("generation_revisions", batch))
-    newest = materialize(_superseding(known, batch))
-    steps = newest.selectExpr(
+    screened = screen_production_records(batch, warehouse["fuels"], measures=["net"])
+    known = warehouse.near("generation_revisions", production_records(batch))
+    newest = warehouse.stage("generation_revisions", _superseding(known, accepted(screened)))
+    steps = newest.rows.selectExpr(
         "report_month",
         "fuel_id",
         "int(old_seq IS NULL) AS records",
@@ -68,18 +71,13 @@ def revise_monthly_totals(warehouse: Warehouse, records: DataFrame) -> None:
         .groupBy("report_month", "fuel_id")
         .agg(*(expr(f"sum({c}) AS {c}") for c in ("records", "measured", "net_generation")))
     )
-    warehouse.commit(Append("generation_revisions", newest), Replace("monthly_generation", totals))
+    warehouse.commit(newest, Replace("monthly_generation", totals))
 
 
 def maintain_monthly_totals(warehouse: Warehouse, landing: Landing) -> None:
     """Keep ``monthly_generation`` current while records and their revisions land in any order."""
     feed = drop_subtotals(landing.read(warehouse.spark, "production_feed"))
-
-    def revise(batch: DataFrame) -> None:
-        screened = screen_production_records(batch, warehouse["fuels"], measures=["net"])
-        revise_monthly_totals(warehouse, accepted(screened))
-
-    landing.run(feed, revise)
+    landing.run(feed, lambda batch: revise_monthly_totals(warehouse, batch))
 
 
 def totals_by_subcategory(warehouse: Warehouse) -> DataFrame:

@@ -11,6 +11,10 @@ from gridledger.sources.records import generator_snapshots
 from gridledger.sources.warehouse import Upsert, Warehouse
 from gridledger.streaming.landing import Landing
 
+# The fields of the feed that each job depends on.
+STATUS_FIELDS = ["seq", "plant_id", "period", "gen_id", "status"]
+FLEET_FIELDS = [*STATUS_FIELDS, "entity_id", "nameplate_mw"]
+
 
 def maintain_status_runs(warehouse: Warehouse, landing: Landing) -> None:
     """Keep ``status_runs`` current; a late month splits or extends the run it falls into."""

@@ -15,7 +15,8 @@ class Landing:
     """Where files land, where one job saves its progress through them, and at what pace.
 
     By default a job takes what has landed and ends; with ``every``, such as ``"5 minutes"``, it
-    keeps watching. Files are Parquet, or with ``json_files`` one saved response each.
+    keeps watching. Files are Parquet, or with ``json_files`` one saved response each, and may lie
+    in subfolders.
     """
 
     folder: str
@@ -31,7 +32,7 @@ class Landing:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         if self.json_files:
             return read_response_files(reader, str(self.folder))
-        return reader.schema(INPUTS[feed].ddl).parquet(str(self.folder))
+        return reader.schema(INPUTS[feed].ddl).parquet(str(self.folder), recursiveFileLookup=True)
 
     def run(
         self, rows: DataFrame, apply: Callable[[DataFrame], None], mode: str = "append"

@@ -31,7 +31,8 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_status_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every generator's runs of one status."""
     inputs, warehouse = trial_run(spark, data_dir)
-    replay(inputs["generator_feed"], "seq", partial(generators.maintain_status_runs, warehouse))
+    archive = inputs["generator_feed"].select(*generators.STATUS_FIELDS)
+    replay(archive, "seq", partial(generators.maintain_status_runs, warehouse))
     return warehouse["status_runs"].select(
         "plant_id", "gen_id", "start_month", "end_month", "status", "snapshots"
     )
@@ -40,7 +41,8 @@ def stream_status_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_current_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every generator's latest status, owner and capacity."""
     inputs, warehouse = trial_run(spark, data_dir)
-    replay(inputs["generator_feed"], "seq", partial(generators.maintain_fleet, warehouse))
+    archive = inputs["generator_feed"].select(*generators.FLEET_FIELDS)
+    replay(archive, "seq", partial(generators.maintain_fleet, warehouse))
     return warehouse["current_fleet"]
 
 
@@ -54,5 +56,6 @@ def stream_production_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals per subcategory, with every revision applied."""
     inputs, warehouse = trial_run(spark, data_dir)
-    replay(inputs["production_feed"], "seq", partial(generation.maintain_monthly_totals, warehouse))
+    archive = inputs["production_feed"].select(*generation.TOTALS_FIELDS)
+    replay(archive, "seq", partial(generation.maintain_monthly_totals, warehouse))
     return generation.totals_by_subcategory(warehouse)

@@ -1,11 +1,15 @@
 """Backfilling a streaming job's tables from an archived feed."""
 
 from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
+from math import ceil
 
 from pyspark.sql import DataFrame
 
+from gridledger import files
 from gridledger.scratch import scratch_path
+from gridledger.session import run_together
 from gridledger.streaming.landing import Landing
 
 
@@ -15,15 +19,24 @@ def replay(
     """Land an archive in ``batches`` consecutive ranges of ``order``, running ``job`` on each.
 
     The job stops after every range and starts again from its checkpoint, just as it does when a
-    scheduler runs it on live deliveries.
+    scheduler runs it on live deliveries. Fields that the archive leaves out are read as null.
     """
-    first, last = archive.selectExpr(f"min({order})", f"max({order})").first()
-    if first is None:
+    first, last, rows = archive.selectExpr(f"min({order})", f"max({order})", "count(*)").first()
+    if not rows:
         return
     spark = archive.sparkSession
-    landing = Landing(scratch_path(spark, "landing"), scratch_path(spark, "checkpoint"))
     cuts = sorted({first + (last + 1 - first) * part // batches for part in range(batches + 1)})
-    for start, stop in pairwise(cuts):
+    # A batch is read by at most one task per small file, so it gets a file for every core.
+    rows_per_file = ceil(rows / batches / spark.sparkContext.defaultParallelism)
+
+    def pack(start: int, stop: int) -> str:
+        folder = scratch_path(spark, "delivery")
         delivery = archive.where(f"{order} BETWEEN {start} AND {stop - 1}")
-        delivery.write.mode("append").parquet(landing.folder)
+        delivery.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        return folder
+
+    deliveries = run_together(spark, *(partial(pack, *ends) for ends in pairwise(cuts)))
+    landing = Landing(scratch_path(spark, "landing"), scratch_path(spark, "checkpoint"))
+    for number, folder in enumerate(deliveries):
+        files.move(spark, folder, f"{landing.folder}/{number}")
         job(landing)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr, window
 
 from gridledger.loads.batch import commit_loads
+from gridledger.loads.history import adopt_status_history
 from gridledger.loads.inventory import prepare_generator_load
 from gridledger.loads.lookups import load_lookups, merge_fuel_lists
 from gridledger.loads.production import prepare_production_load
@@ -29,12 +30,14 @@ def ingest_batch(warehouse: Warehouse, responses: DataFrame, facets: DataFrame)
 def ingest_incremental(warehouse: Warehouse, landing: Landing, facets: DataFrame) -> None:
     """Keep the warehouse up to date with responses that land in the order of their ids.
 
-    The lookups are filled on the first start. Refresh them with the lookup load if codes change.
+    The warehouse may be new, or already built or imported. The lookups are filled on the first
+    start; refresh them with the lookup load if codes change.
     """
     if not warehouse.has_finished(_LOOKUP_STAGE):
         load_lookups(warehouse, facets)
         merge_fuel_lists(warehouse, facets)
         warehouse.mark_finished(_LOOKUP_STAGE)
+    adopt_status_history(warehouse)
     responses = landing.read(warehouse.spark, "feed_responses")
     landing.run(responses, lambda batch: ingest_batch(warehouse, batch, facets))
 

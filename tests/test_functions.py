@@ -21,7 +21,7 @@ def assert_reads(column, valid: dict, invalid: list):
 
 def test_only_year_and_two_digit_month_are_a_month():
     invalid = ["2021-13", "2021-00", "2021-7", "2021", "2021-03-01", "", None]
-    invalid += [" 2021-03", "2021-03\n"]
+    invalid += [" 2021-03", "2021-03\n", "2021-3 ", "2021-3T", "2021--3", "+202-03", "20210-3"]
     assert_reads(parse_month("text"), {"2021-03": "2021-03", "1899-12": "1899-12"}, invalid)
 
 
@@ -29,6 +29,7 @@ def test_numbers_round_half_away_from_zero_and_must_fit():
     valid = {"1.005": 1.01, "-1.005": -1.01, " +.5 ": 0.5, "7.": 7, "1.25E3": 1250, "1e-9": 0}
     valid["9999.994"] = 9999.99
     invalid = ["9999.995", "1,204.5", "12 MW", "NaN", "Infinity", "--", ".", "1e", "١٢", "", None]
+    invalid += ["1 2", "1.2.3", "+-1", "5-", " ", "\t5", "5\n", "1 e2", "e2", "1e-999999999"]
     assert_reads(parse_decimal("text", "decimal(6,2)"), valid, [*invalid, "1e999999999999"])
 
 

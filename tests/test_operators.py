@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from gridledger import sizes
-from gridledger.operators import groups, intervals, merging, numbering, pivot
+from gridledger.operators import clashes, groups, intervals, merging, numbering, pivot
 from gridledger.operators.components import connected_components
 from gridledger.operators.nearest import EARTH_RADIUS_M, nearest_site
 from gridledger.operators.spelling import one_edit_links
@@ -77,7 +77,7 @@ def insert_one_by_one(stored, offered):
 def accepted_turns(stored, offered, **options):
     candidates = frame("k int, name string, t int", [(*row, t) for t, row in enumerate(offered)])
     taken = frame("k int, name string", stored)
-    return rows(merging.unclashing_rows(taken, candidates, ["k", "name"], ["t"], **options), "t")
+    return rows(clashes.unclashing_rows(taken, candidates, ["k", "name"], ["t"], **options), "t")
 
 
 def test_a_refused_row_blocks_nothing():
@@ -98,6 +98,11 @@ def test_a_long_chain_of_clashes_is_settled():
     assert accepted_turns([], chain) == list(range(0, 5_000, 2))
 
 
+def test_a_chain_may_be_longer_than_a_pass_walks():
+    chain = [((link + 1) // 2, f"name {link // 2}") for link in range(30_000)]
+    assert accepted_turns([], chain, walked=11_001) == list(range(0, 30_000, 2))
+
+
 def test_a_group_is_numbered_across_partitions(configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     values = [(None if t % 10 == 0 else int(t % 3 > 0), t) for t in range(300)]

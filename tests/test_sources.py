@@ -37,6 +37,14 @@ BODIES = [
     (200, GOOD + GOOD, "malformed", 0),
     (200, f"{GOOD},{GOOD}", "malformed", 0),
     (200, GOOD + "]", "malformed", 0),
+    (200, GOOD + "]}", "malformed", 0),
+    (200, GOOD + "}", "malformed", 0),
+    (200, GOOD + ",", "malformed", 0),
+    (200, '""', "malformed", 0),
+    (200, "12", "malformed", 0),
+    (200, "[]", "malformed", 0),
+    (200, '{"response": {"data": [{}', "malformed", 0),
+    (200, '{"response": {"data": [{"period": NaN}]}}', "malformed", 0),
     (200, GOOD.replace('"', "'"), "malformed", 0),
     (200, '{"error": "no", "response": {"total": 0}}', "error", 0),
     (200, '{"response": [], "error": {"code": 1}}', "error", 0),

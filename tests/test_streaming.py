@@ -3,14 +3,18 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gridledger.loads import history
+from gridledger.sources.records import generator_snapshots
 from gridledger.sources.warehouse import Warehouse
 from gridledger.streaming import generation, generators
 from gridledger.streaming.landing import Landing
+from gridledger.streaming.replay import replay
 from gridledger.streaming.responses import ingest_incremental, watch_fetch
 from tests.samples import (
     facets,
     fuels,
     generator_feed,
+    intervals,
     listing,
     page,
     production_feed,
@@ -150,3 +154,41 @@ def test_a_plant_may_span_ingested_batches(deliver):
     assert rows(warehouse["production"], "plant_id net_generation") == [(1, 10), (2, 10)]
     assert warehouse["generators"].count() == 1
     assert rows(warehouse["quarantine"], "seq reason") == [(4, "unknown_status"), (7, "malformed")]
+
+
+def test_ingest_extends_the_history_that_was_loaded_in_one_go(warehouse, deliver):
+    stock(warehouse, status_intervals=intervals((1, "G1", "OP", "2020-01", "2020-12")))
+    first = responses(page("generator", 1, {"period": "2020-06", "status": "SB"}, {}))
+    second = responses(page("generator", 1, {"period": "2021-02", "status": "SB"}), first_id=2)
+    warehouse = deliver(ingest_incremental, [first, second], facets())
+    assert rows(warehouse["status_intervals"], "status start_month end_month") == [
+        ("OP", "2020-01", "2021-01"),
+        ("SB", "2021-02", "2021-02"),
+    ]
+
+
+def test_a_history_that_a_load_replaced_does_not_return_with_the_next_batch(warehouse):
+    def extend(*changes):
+        snapshots = generator_snapshots(generator_feed(*changes))
+        warehouse.commit(*history.extend_status_history(warehouse, snapshots, "status_intervals"))
+
+    extend({"period": "2019-01", "status": "OS"}, {"gen_id": "quiet"})
+    history.load_status_intervals(warehouse, generator_feed({}))
+    extend({"period": "2021-02"}, {"gen_id": "quiet", "period": "2021-03"})
+    assert rows(warehouse["status_intervals"]) == [
+        (1, "G1", "OP", "2021-01", "2021-02"),
+        (1, "quiet", "OP", "2021-01", "2021-03"),
+    ]
+
+
+@pytest.mark.parametrize("arrivals", [[], [5], [-(2**63), 0, 0, 2**63 - 1], list(range(50))])
+def test_a_replay_delivers_every_row_once_in_rising_batches(spark, arrivals):
+    batches = []
+
+    def note(landing: Landing) -> None:
+        records = landing.read(spark, "production_feed")
+        landing.run(records, lambda batch: batches.append(rows(batch, "seq")))
+
+    replay(production_feed(*({"seq": seq} for seq in arrivals)).select("seq"), "seq", note)
+    assert [seq for batch in batches for seq in batch] == arrivals
+    assert len(batches) == min(len(arrivals), 3)
