@@ -1,82 +1,52 @@
 """Load, repair and report on power plant, generator and monthly generation data."""
 
-import argparse
 import inspect
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridledger.catalog import QUERIES
-from gridledger.loads import build, history, inventory, lookups, production, screening, taxonomy
+from gridledger.catalog import JOBS, QUERIES, STREAMS
+from gridledger.loads import build
 from gridledger.plans.publishing import publish_reports
-from gridledger.quality.constraints import record_violations
-from gridledger.repairs import gross, locations, overlaps, spellings, units
 from gridledger.schemas import INPUTS, TABLES
-from gridledger.session import start_session
+from gridledger.session import LOAD_SETTINGS, start_session
 from gridledger.sources.csv_files import write_csv
 from gridledger.sources.extracts import Extracts
 from gridledger.sources.folder import DataFolder
+from gridledger.sources.normalized import normalized_tables
 from gridledger.sources.warehouse import Warehouse
-from gridledger.streaming import generation, generators, responses
 from gridledger.streaming.landing import Landing
 
-# Batch jobs, each with the inputs that it takes after the warehouse.
-JOBS: dict[str, tuple[Callable, list[str]]] = {
-    "load-lookups": (lookups.load_lookups, ["facet_values"]),
-    "log-responses": (screening.log_responses, ["feed_responses"]),
-    "load-generators": (inventory.load_generator_inventory, ["feed_responses", "facet_values"]),
-    "load-generator-feed": (inventory.load_generator_records, ["generator_feed", "facet_values"]),
-    "load-generator-history": (history.load_generator_history, ["generator_feed"]),
-    "load-production": (production.load_production, ["feed_responses", "facet_values"]),
-    "resume-production": (production.resume_production_load, ["production_feed"]),
-    "revise-production": (production.apply_production_revisions, ["production_feed"]),
-    "load-taxonomy": (taxonomy.load_fuel_hierarchy, ["fuel_taxonomy"]),
-    "counties-from-atlas": (
-        locations.backfill_counties_from_atlas,
-        ["plant_atlas", "facet_values"],
-    ),
-    "counties-from-feed": (locations.backfill_counties_from_feed, ["generator_feed"]),
-    "attach-coordinates": (locations.attach_coordinates, ["plant_atlas"]),
-    "repair-locations": (
-        locations.repair_plant_locations,
-        ["plant_atlas", "generator_feed", "facet_values"],
-    ),
-    "unify-counties": (spellings.unify_county_spellings, ["generator_feed"]),
-    "convert-units": (units.convert_units, []),
-    "restate-gross": (gross.restate_gross_generation, ["production_feed"]),
-    "merge-intervals": (overlaps.compact_status_intervals, []),
-    "check": (record_violations, ["facet_values"]),
-}
-
-# Streaming jobs, each with the inputs that it takes after the warehouse and the landing folder.
-STREAMS: dict[str, tuple[Callable, list[str]]] = {
-    "ingest": (responses.ingest_incremental, ["facet_values"]),
-    "fetch-health": (responses.watch_fetch, []),
-    "status-runs": (generators.maintain_status_runs, []),
-    "fleet": (generators.maintain_fleet, []),
-    "facts": (generation.maintain_facts, []),
-    "monthly-totals": (generation.maintain_monthly_totals, []),
-}
-
-_REPORT_OPTIONS = {"year": int, "as_of": date.fromisoformat, "fuel_code": str, "limit": int}
-
-
-def _report_options(args: argparse.Namespace) -> dict:
-    given = {name: getattr(args, name) for name in _REPORT_OPTIONS}
+# Options that are handed on, under the same names, to the query or job that has them.
+_HANDED_ON = ("year", "as_of", "fuel_code", "limit", "grain", "on_duplicate", "lots")
+_WAREHOUSE_TABLES = [name for name in TABLES if name not in INPUTS]
+
+
+def _options(args: Namespace) -> dict:
+    given = {name: getattr(args, name, None) for name in _HANDED_ON}
     return {name: value for name, value in given.items() if value is not None}
 
 
-def _inputs(spark: SparkSession, args: argparse.Namespace) -> DataFolder:
+def _inputs(spark: SparkSession, args: Namespace) -> DataFolder:
     return DataFolder(spark, args.inputs or args.warehouse)
 
 
-def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+def _writable(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.buckets)
 
 
-def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
+def _existing(spark: SparkSession, args: Namespace) -> Warehouse:
+    """The warehouse to read. A mistyped path must not pass for one with empty tables."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if not warehouse.version:
+        raise SystemExit(f"{args.warehouse} holds no warehouse")
+    return warehouse
+
+
+def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.parquet:
         rows.write.parquet(args.parquet)
     elif args.csv:
@@ -85,120 +55,157 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
         rows.show(args.show, truncate=False)
 
 
-def _build(spark: SparkSession, args: argparse.Namespace) -> None:
+def _build(spark: SparkSession, args: Namespace) -> None:
     """Run the whole load, or what is left of it, from saved responses and side files."""
-    build.build_warehouse(_warehouse(spark, args), _inputs(spark, args), args.run)
+    build.build_warehouse(_writable(spark, args), _inputs(spark, args), args.run)
 
 
-def _import(spark: SparkSession, args: argparse.Namespace) -> None:
+def _import(spark: SparkSession, args: Namespace) -> None:
     """Replace the stored tables by the Parquet exports among the inputs."""
-    build.create_warehouse(_warehouse(spark, args), _inputs(spark, args))
+    build.create_warehouse(_writable(spark, args), _inputs(spark, args).exports())
 
 
-def _job(spark: SparkSession, args: argparse.Namespace) -> None:
+def _job(spark: SparkSession, args: Namespace) -> None:
     """Run one load, repair or check."""
-    job, needs = JOBS[args.name]
-    job(_warehouse(spark, args), *(_inputs(spark, args)[name] for name in needs))
+    job, inputs = JOBS[args.name], _inputs(spark, args)
+    job.run(_writable(spark, args), *(inputs[name] for name in job.inputs), **_options(args))
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+def _stream(spark: SparkSession, args: Namespace) -> None:
     """Work through the files that have landed since the last run."""
-    job, needs = STREAMS[args.name]
+    job, inputs = STREAMS[args.name], _inputs(spark, args)
     pace = {"files_per_batch": args.files_per_batch, "every": args.every}
     landing = Landing(args.landing, args.checkpoint, json_files=args.json_files, **pace)
-    job(_warehouse(spark, args), landing, *(_inputs(spark, args)[name] for name in needs))
+    job.run(_writable(spark, args), landing, *(inputs[name] for name in job.inputs))
 
 
-def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite a table that appends have scattered over small files."""
-    Warehouse(spark, args.warehouse).compact(args.table)
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Write the fourteen standard reports as extracts."""
+    tables, extracts = DataFolder(spark, args.folder), Extracts(spark, args.output)
+    publish_reports(tables, extracts, **_options(args)).show(truncate=False)
 
 
-def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the folders that the newest version of a warehouse no longer reads."""
-    for folder in Warehouse(spark, args.warehouse).unused_folders():
-        print(folder)
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a report, check, model or trial run by name. The folder is not changed."""
+    _deliver(QUERIES[args.name](spark, args.folder, **_options(args)), args)
 
 
-def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the fourteen standard reports as extracts."""
-    tables, extracts = DataFolder(spark, args.folder), Extracts(spark, args.output)
-    publish_reports(tables, extracts, **_report_options(args)).show(truncate=False)
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run Spark SQL over the warehouse's tables."""
+    warehouse = _existing(spark, args)
+    tables = {name: warehouse[name] for name in _WAREHOUSE_TABLES if name in args.statement.lower()}
+    if args.normalized:
+        tables |= normalized_tables(warehouse)
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+    in_braces = {name: rows for name, rows in tables.items() if f"{{{name}}}" in args.statement}
+    _deliver(spark.sql(args.statement, **in_braces), args)
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a report, check, model or trial run by name. The folder is not changed."""
-    _deliver(QUERIES[args.name](spark, args.folder, **_report_options(args)), args)
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write the normalized tables as CSV, one new folder each, to load into a database."""
+    for name, rows in normalized_tables(_existing(spark, args)).items():
+        write_csv(rows, f"{args.output}/{name}")
+
 
+def _status(spark: SparkSession, args: Namespace) -> None:
+    """Print a warehouse's version, finished stages, and how many folders each table is in."""
+    warehouse = _existing(spark, args)
+    print(f"version {warehouse.version}")
+    for stage in warehouse.finished_stages:
+        print(f"finished {stage}")
+    for name in filter(warehouse.has_table, _WAREHOUSE_TABLES):
+        print(f"{name}: {len(warehouse.folders(name))} folder(s)")
 
-def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run Spark SQL in which {name} stands for a warehouse table."""
-    _deliver(Warehouse(spark, args.warehouse).sql(args.statement), args)
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a table that appends have scattered over small files."""
+    _existing(spark, args).compact(args.table)
 
 
-def _parser() -> argparse.ArgumentParser:
-    writes, reports, returns = (argparse.ArgumentParser(add_help=False) for _ in range(3))
-    writes.add_argument("--warehouse", required=True)
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders that the newest version of a warehouse no longer reads."""
+    for folder in _existing(spark, args).unused_folders():
+        print(folder)
+
+
+def _parser() -> ArgumentParser:
+    reads, writes, reports, returns = (ArgumentParser(add_help=False) for _ in range(4))
+    reads.add_argument("--warehouse", required=True, help="folder of the warehouse")
     writes.add_argument("--inputs", help="folder of inputs, if they don't lie in the warehouse's")
     writes.add_argument("--buckets", type=int, help="plant buckets of a new warehouse")
-    for name, parse in _REPORT_OPTIONS.items():
-        reports.add_argument(f"--{name.replace('_', '-')}", type=parse)
+    reports.add_argument("--year", type=int, help="calendar year of the generation")
+    reports.add_argument("--as-of", type=date.fromisoformat, help="date of the capacity")
+    reports.add_argument("--fuel-code", help="fuel whose plants to list")
+    reports.add_argument("--limit", type=int, help="length of a top list")
     returns.add_argument("--parquet", help="new folder to write the result to")
     returns.add_argument("--csv", help="new folder to write the result to")
     returns.add_argument("--show", type=int, default=50, help="rows to print otherwise")
 
-    parser = argparse.ArgumentParser(prog="gridledger", description=__doc__)
+    parser = ArgumentParser(prog="gridledger", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="Name and describe the queries.")
+    listing = commands.add_parser("list", help="Name and describe the queries, jobs or streams.")
+    listing.add_argument("kind", nargs="?", choices=["query", "job", "stream"], default="query")
 
-    def command(action: Callable, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(action: Callable, *options: ArgumentParser) -> ArgumentParser:
         added = commands.add_parser(action.__name__[1:], help=action.__doc__, parents=options)
-        added.set_defaults(action=action)
+        added.set_defaults(action=action, settings=LOAD_SETTINGS if writes in options else {})
         return added
 
-    command(_build, writes).add_argument("--run", default="initial", help="name to resume it by")
-    command(_import, writes)
-    command(_job, writes).add_argument("name", choices=JOBS)
+    whole = command(_build, reads, writes)
+    whole.add_argument("--run", default="initial", help="name to resume it by")
+    command(_import, reads, writes)
+
+    job = command(_job, reads, writes)
+    job.add_argument("name", choices=JOBS, metavar="name", help="see 'list job'")
+    job.add_argument("--on-duplicate", choices=["first", "sum"], help="for a fuel's prime movers")
+    job.add_argument("--lots", type=int, help="commits to split a resumable load into")
 
-    stream = command(_stream, writes)
-    stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--landing", required=True)
-    stream.add_argument("--checkpoint", required=True)
-    stream.add_argument("--files-per-batch", type=int)
+    stream = command(_stream, reads, writes)
+    stream.add_argument("name", choices=STREAMS, metavar="name", help="see 'list stream'")
+    stream.add_argument("--landing", required=True, help="folder in which files land")
+    stream.add_argument("--checkpoint", required=True, help="folder for this stream's progress")
+    stream.add_argument("--files-per-batch", type=int, help="by default, all that have landed")
     stream.add_argument("--every", help="keep watching at this interval, such as '5 minutes'")
     stream.add_argument("--json-files", action="store_true", help="one response per file")
 
-    compact = command(_compact)
-    compact.add_argument("table", choices=TABLES.keys() - INPUTS, metavar="table")
-    compact.add_argument("--warehouse", required=True)
-
-    command(_unused).add_argument("--warehouse", required=True)
-
     publish = command(_publish, reports)
-    publish.add_argument("folder")
-    publish.add_argument("--output", required=True)
+    publish.add_argument("folder", help="warehouse or folder of tables")
+    publish.add_argument("--output", required=True, help="folder of the extracts")
 
     query = command(_query, reports, returns)
-    query.add_argument("name", choices=QUERIES, metavar="name")
-    query.add_argument("folder")
+    query.add_argument("name", choices=QUERIES, metavar="name", help="see 'list'")
+    query.add_argument("folder", help="warehouse or folder of tables")
+    query.add_argument("--grain", choices=["fuel", "subcategory"], help="what competes to lead")
 
-    sql = command(_sql, returns)
+    sql = command(_sql, reads, returns)
     sql.add_argument("statement")
-    sql.add_argument("--warehouse", required=True)
+    sql.add_argument("--normalized", action="store_true", help="tables refer to lookups by id")
+
+    command(_export, reads).add_argument("--output", required=True, help="folder to write into")
+    command(_status, reads)
+    command(_compact, reads).add_argument("table", choices=_WAREHOUSE_TABLES, metavar="table")
+    command(_unused, reads)
     return parser
 
 
+def _by_name(kind: str) -> dict[str, Callable]:
+    if kind == "query":
+        return QUERIES
+    return {name: job.run for name, job in (JOBS if kind == "job" else STREAMS).items()}
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.command == "query":
-        taken = inspect.signature(QUERIES[args.name]).parameters
-        for option in _report_options(args).keys() - taken:
-            parser.error(f"{args.name} takes no --{option.replace('_', '-')}")
     if args.command == "list":
-        for name, query in QUERIES.items():
-            print(f"{name}: {inspect.getdoc(query)}")
+        for name, function in _by_name(args.kind).items():
+            print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
         return
+    if args.command in ("query", "job"):
+        taken = inspect.signature(_by_name(args.command)[args.name]).parameters
+        for option in _options(args).keys() - taken:
+            parser.error(f"{args.name} takes no --{option.replace('_', '-')}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gridledger").setLevel(logging.INFO)
-    args.action(SparkSession.getActiveSession() or start_session(), args)
+    args.action(SparkSession.getActiveSession() or start_session(settings=args.settings), args)

@@ -29,6 +29,13 @@ def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.globStatus(located) or [])
 
 
+def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The last of :func:`list_names`, without fetching the others."""
+    system, located = locate(spark, f"{folder}/{pattern}")
+    matches = system.globStatus(located)
+    return matches[-1].getPath().getName() if matches else None
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path on the same file system."""
     system, located = locate(spark, target)

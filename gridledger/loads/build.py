@@ -36,7 +36,7 @@ def build_warehouse(warehouse: Warehouse, inputs: Tables, run: str = "initial")
     interrupted one. Name a new run to load newer inputs into the same warehouse.
     """
     for stage, (job, needs) in STAGES.items():
-        if warehouse.has_finished(f"{run}/{stage}"):
+        if f"{run}/{stage}" in warehouse.finished_stages:
             log.info("Stage %s of run %s has already finished", stage, run)
             continue
         log.info("Starting stage %s of run %s", stage, run)

@@ -9,11 +9,12 @@ from gridledger.operators.clashes import unclashing_rows
 from gridledger.operators.groups import keep_first
 from gridledger.operators.merging import absent_rows, code_lookup, resolve_code
 from gridledger.scratch import materialize
-from gridledger.sources.quarantine import quarantine
+from gridledger.sources.quarantine import as_payload, quarantine
 from gridledger.sources.records import generator_snapshots
 from gridledger.sources.warehouse import Append, Change, Warehouse
 
 _MENTION_ORDER = ["plant_id", *OLDEST_FIRST]
+_MENTION = ["entity_id", "entity_name", "sector_code", *_MENTION_ORDER]
 
 
 def first_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -22,8 +23,7 @@ def first_snapshots(snapshots: DataFrame) -> DataFrame:
 
 
 def _mentions(firsts: DataFrame) -> DataFrame:
-    owned = firsts.where("entity_id IS NOT NULL")
-    return owned.select("entity_id", "entity_name", "sector_code", *_MENTION_ORDER)
+    return firsts.where("entity_id IS NOT NULL").select(*_MENTION)
 
 
 def sector_names(sectors: DataFrame, order: str) -> DataFrame:
@@ -66,13 +66,13 @@ def load_entities_unique_names(warehouse: Warehouse, feed: DataFrame) -> DataFra
     firsts = first_snapshots(generator_snapshots(feed))
     verdicts = materialize(judge_unique_names(warehouse["entities"], firsts))
     sectors = sector_names(warehouse["sectors"], "lookup_id")
-    warehouse.commit(
-        Append("entities", resolve_code(verdicts.where("accepted"), "sector_code", sectors)),
-        quarantine(
-            verdicts.where("NOT accepted").drop("accepted"),
-            source="'owners'",
-            reason="'name_taken'",
-            bad_value="entity_name",
-        ),
+    added = resolve_code(verdicts.where("accepted"), "sector_code", sectors)
+    refused = verdicts.where("NOT accepted").selectExpr(
+        "'owners' AS source",
+        *_MENTION_ORDER,
+        "'name_taken' AS reason",
+        "entity_name AS bad_value",
+        f"{as_payload(_MENTION)} AS payload",
     )
+    warehouse.commit(Append("entities", added), quarantine(refused))
     return verdicts

@@ -13,7 +13,7 @@ from gridledger.schemas import TABLES
 from gridledger.scratch import temp_table
 from gridledger.sizes import spread
 from gridledger.sources import records as typed
-from gridledger.sources.quarantine import as_payload, quarantine
+from gridledger.sources.quarantine import WHOLE_RESPONSE, as_payload, quarantine
 from gridledger.sources.responses import classify
 from gridledger.sources.warehouse import Change, Insert, Replace, Warehouse
 
@@ -27,9 +27,11 @@ _LISTED_FIELDS = {
 
 
 class _Check(NamedTuple):
+    """A ``reason`` to refuse, with SQL for when a record ``fails`` and the ``field`` at fault."""
+
     reason: str
     fails: str
-    field: str
+    field: str = "string(NULL)"
 
 
 def _unreadable(reason: str, column: str) -> _Check:
@@ -49,19 +51,24 @@ def with_fuel_ids(records: DataFrame, fuels: DataFrame) -> DataFrame:
 def _judge(
     records: DataFrame, feed: str, checks: Sequence[_Check], exempt: str = "false"
 ) -> DataFrame:
-    """Add the first failed check's ``reason`` and ``bad_value``, and the record as ``payload``."""
+    """Add the first failed check's ``reason`` and ``bad_value``, and the record as ``payload``.
+
+    All three are null for a record that passes or is ``exempt``.
+    """
+    failures = " ".join(f"WHEN {check.fails} THEN {n}" for n, check in enumerate(checks, 1))
+    checked = records.selectExpr("*", f"CASE WHEN {exempt} THEN NULL {failures} END AS failed")
+
     texts = [column for column in records.columns if column.endswith("_text")]
     as_written = [f"{c}_text AS {c}" if f"{c}_text" in texts else c for c in TABLES[feed].columns]
-    skip = f"CASE WHEN {exempt} THEN NULL"
-    reason = " ".join([skip, *(f"WHEN {c.fails} THEN '{c.reason}'" for c in checks), "END"])
-    value = " ".join([skip, *(f"WHEN {c.fails} THEN {c.field}" for c in checks), "END"])
-    payload = f"if(reason IS NULL, NULL, {as_payload(as_written)})"
-    if "reason" in records.columns:
-        # Unusable responses arrive with a verdict of their own.
-        reason = f"coalesce(reason, {reason})"
-        payload = f"if(record_no IS NULL, payload, {payload})"
-    judged = records.withColumns({"reason": expr(reason), "bad_value": expr(value)})
-    return judged.withColumn("payload", expr(payload)).drop("period", *texts)
+    verdict = {
+        "reason": f"elt(failed, {', '.join(repr(check.reason) for check in checks)})",
+        "bad_value": f"elt(failed, {', '.join(check.field for check in checks)})",
+        "payload": f"if(failed IS NULL, NULL, {as_payload(as_written)})",
+    }
+    # The rows that stand for unusable responses arrive with a verdict of their own.
+    verdict |= {c: f"coalesce({c}, {sql})" for c, sql in verdict.items() if c in records.columns}
+    judged = checked.withColumns({column: expr(sql) for column, sql in verdict.items()})
+    return judged.drop("failed", "period", *texts)
 
 
 def screen_generator_records(feed: DataFrame, facets: DataFrame, fuels: DataFrame) -> DataFrame:
@@ -71,14 +78,14 @@ def screen_generator_records(feed: DataFrame, facets: DataFrame, fuels: DataFram
     """
     records = with_fuel_ids(typed.generator_records(feed), fuels)
     # One lookup serves all four fields, so Spark builds it once.
-    lists = facets.groupBy(fold("code").alias(LOOKUP_KEY)).agg(expr("collect_set(facet)"))
+    lists = facets.groupBy(fold("code").alias(LOOKUP_KEY)).agg(expr("collect_set(facet) AS lists"))
     unlisted = []
     for facet, field in _LISTED_FIELDS.items():
-        records = resolve_code(records, field, lists.toDF(LOOKUP_KEY, f"{facet}_lists"))
-        fails = f"NOT array_contains({facet}_lists, '{facet}') <=> true"
-        unlisted.append(_Check(f"unknown_{facet}", fails, field))
+        is_listed = f"array_contains(lists, '{facet}') IS TRUE AS {facet}_listed"
+        records = resolve_code(records, field, lists).selectExpr("* EXCEPT (lists)", is_listed)
+        unlisted.append(_Check(f"unknown_{facet}", f"NOT {facet}_listed", field))
     checks = [
-        _Check("no_key", "plant_id IS NULL OR gen_id IS NULL", "NULL"),
+        _Check("no_key", "plant_id IS NULL OR gen_id IS NULL"),
         _PERIOD,
         *unlisted,
         _FUEL,
@@ -86,7 +93,7 @@ def screen_generator_records(feed: DataFrame, facets: DataFrame, fuels: DataFram
         *(_unreadable("bad_capacity", capacity) for capacity in typed.CAPACITIES),
     ]
     judged = _judge(records, "generator_feed", checks)
-    return judged.drop(*(f"{facet}_lists" for facet in _LISTED_FIELDS))
+    return judged.drop(*(f"{facet}_listed" for facet in _LISTED_FIELDS))
 
 
 def screen_production_records(
@@ -98,7 +105,7 @@ def screen_production_records(
     """
     records = with_fuel_ids(typed.production_records(feed), fuels)
     checks = [
-        _Check("no_key", "plant_id IS NULL", "NULL"),
+        _Check("no_key", "plant_id IS NULL"),
         _PERIOD,
         _FUEL,
         *(_unreadable(f"bad_{measure}", f"{measure}_generation") for measure in measures),
@@ -139,11 +146,12 @@ def log_responses(warehouse: Warehouse, responses: DataFrame) -> None:
         *TABLES["response_log"].columns, "if(outcome = 'ok', NULL, body) AS payload"
     )
     with temp_table(verdicts) as written:
-        unusable = quarantine(
-            written.where("outcome != 'ok'"),
-            source="'feed_responses'",
-            seq="response_id",
-            record_no="NULL",
-            reason="outcome",
+        unusable = written.where("outcome != 'ok'").selectExpr(
+            "'feed_responses' AS source",
+            "response_id AS seq",
+            f"{WHOLE_RESPONSE} AS record_no",
+            "plant_id",
+            "outcome AS reason",
+            "payload",
         )
-        warehouse.commit(Insert("response_log", written), unusable)
+        warehouse.commit(Insert("response_log", written), quarantine(unusable))

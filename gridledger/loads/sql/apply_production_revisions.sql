@@ -1,7 +1,8 @@
 WITH followed AS (
     SELECT * FROM {{judged_production_feed}} WHERE reason IS NULL
     QUALIFY prime_mover IS NOT DISTINCT FROM
-            first_value(prime_mover) OVER (PARTITION BY plant_id, report_month, fuel_id ORDER BY seq)
+            first_value(prime_mover)
+            OVER (PARTITION BY plant_id, report_month, fuel_id ORDER BY seq)
 ), fresh AS (
     SELECT plant_id, report_month, fuel_id, net, gross FROM followed
     QUALIFY row_number() OVER (PARTITION BY plant_id, report_month, fuel_id ORDER BY seq DESC) = 1

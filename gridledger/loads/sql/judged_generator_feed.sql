@@ -8,7 +8,8 @@ SELECT r.*, f.fuel_id,
             WHEN NOT EXISTS (FROM codes WHERE facet = 'state'
                              AND code = strip_accents(lower(r.state))) THEN 'unknown_state'
             WHEN NOT EXISTS (FROM codes WHERE facet = 'technology'
-                             AND code = strip_accents(lower(r.technology))) THEN 'unknown_technology'
+                             AND code = strip_accents(lower(r.technology)))
+            THEN 'unknown_technology'
             WHEN NOT EXISTS (FROM codes WHERE facet = 'sector'
                              AND code = strip_accents(lower(r.sector_code))) THEN 'unknown_sector'
             WHEN NOT EXISTS (FROM codes WHERE facet = 'status'

@@ -7,7 +7,7 @@ from gridledger.operators.groups import keep_first, keep_last
 from gridledger.operators.merging import absent_rows, update_matching
 from gridledger.operators.numbering import assign_ids
 from gridledger.scratch import materialize
-from gridledger.sources.quarantine import quarantine
+from gridledger.sources.quarantine import as_payload, quarantine
 from gridledger.sources.warehouse import Replace, Warehouse
 
 _LABELLED = "category IS NOT NULL AND subcategory IS NOT NULL"
@@ -49,15 +49,16 @@ def load_fuel_hierarchy(warehouse: Warehouse, taxonomy: DataFrame) -> DataFrame:
     relinked = update_matching(warehouse["fuel_subcategories"], links, ["subcategory"])
     subcategories = _with_new_labels(relinked.drop("matched"), parents, "subcategory")
     fuels = classify_fuels(warehouse["fuels"], taxonomy)
+    unlabelled = taxonomy.where(f"NOT ({_LABELLED})").selectExpr(
+        "'fuel_taxonomy' AS source",
+        "line_no AS seq",
+        "'no_label' AS reason",
+        f"{as_payload(taxonomy.columns)} AS payload",
+    )
     warehouse.commit(
         Replace("fuel_categories", categories),
         Replace("fuel_subcategories", subcategories),
         Replace("fuels", fuels),
-        quarantine(
-            taxonomy.where(f"NOT ({_LABELLED})"),
-            source="'fuel_taxonomy'",
-            seq="line_no",
-            reason="'no_label'",
-        ),
+        quarantine(unlabelled),
     )
     return fuels

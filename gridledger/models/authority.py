@@ -2,7 +2,8 @@
 
 Authorities serve territories, so a plant most likely shares the authority of the plants around it.
 Each area that a plant lies in, from the whole country down to half a degree, votes for its
-commonest authority, more strongly the more of its plants agree.
+commonest authority, more strongly the more of its plants agree. What one owner holds in a state
+counts as an area too.
 """
 
 from pyspark.sql import DataFrame
@@ -24,11 +25,27 @@ def _grid_cell(degrees: float, shift: float) -> str:
 _AREAS = {
     "'everywhere'": 0.01,
     "state": 1,
+    "concat(state, '/', owner)": 0.5,
     f"if(county_name = '{UNKNOWN_COUNTY}', NULL, concat(state, '/', trim(county_key)))": 3,
 } | {_grid_cell(degrees, shift): 1 for degrees in (2, 1, 0.5) for shift in (0, 0.5)}
 _AREA = ["kind", "area"]
 
 
+def _areas(plants: DataFrame, generators: DataFrame) -> DataFrame:
+    """A row for each area of each plant. Of several owners, the lowest id stands for the plant."""
+    owners = generators.groupBy("plant_id").agg(expr("min(entity_id) AS owner"))
+    entries = ", ".join(
+        f"struct({kind} AS kind, {area} AS area, {weight} AS weight)"
+        for kind, (area, weight) in enumerate(_AREAS.items())
+    )
+    return (
+        plants.join(owners, "plant_id", "left")
+        .withColumn("county_key", fold("county_name"))
+        .selectExpr("plant_id", f"inline(array({entries}))")
+        .where("area IS NOT NULL")
+    )
+
+
 def _votes(areas: DataFrame, training: DataFrame) -> DataFrame:
     """Each area's commonest authority. A plant counts once, and a lone plant is half trusted."""
     return (
@@ -51,15 +68,7 @@ def impute_authorities(tables: Tables, hold_out_every: int | None = HOLD_OUT_EVE
     fleet = tables["generators"].selectExpr(*GENERATOR_KEY, known_code)
     generators = hold_out(fleet.join(plants, "plant_id", "semi"), "known_code", hold_out_every)
 
-    entries = ", ".join(
-        f"struct({kind} AS kind, {area} AS area, {weight} AS weight)"
-        for kind, (area, weight) in enumerate(_AREAS.items())
-    )
-    areas = (
-        plants.withColumn("county_key", fold("county_name"))
-        .selectExpr("plant_id", f"inline(array({entries}))")
-        .where("area IS NOT NULL")
-    )
+    areas = _areas(plants, tables["generators"])
     predictions = (
         join_group_values(areas, _votes(areas, training_rows(generators, "known_code")), _AREA)
         .groupBy("plant_id", "code")

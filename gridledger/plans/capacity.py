@@ -13,8 +13,9 @@ from gridledger.domain import (
     UNCLASSIFIED,
     UNKNOWN_AUTHORITY,
 )
-from gridledger.functions.months import month_count
+from gridledger.functions.months import covers, month_count
 from gridledger.functions.ratios import share
+from gridledger.functions.text import fold
 from gridledger.operators.intervals import monthly_totals
 from gridledger.plans.selections import classified_fuels, generators_on, service_spells
 from gridledger.schemas import CAPACITY_TOTAL, Tables
@@ -148,3 +149,30 @@ def turnover(tables: Tables) -> DataFrame:
         )
         .selectExpr("*", megawatts(f"sum(added_mw - retired_mw) {so_far}", "balance_mw"))
     )
+
+
+def drift(tables: Tables, versions: DataFrame, as_of: date = REPORT_DATE) -> DataFrame:
+    """Per subcategory, how far the stored generators are from what was reported for ``as_of``.
+
+    A stored generator keeps the values of its oldest snapshot, so capacity reports miss later
+    sales, upratings and changes of fuel. ``versions`` has the columns of ``generator_history``, and
+    only available generators with a version in that month are compared.
+    """
+    reported = versions.where(covers(as_of)).selectExpr(
+        *GENERATOR_KEY, "entity_id AS owner", "fuel_code AS burns", "nameplate_mw AS rating"
+    )
+    return (
+        generators_on(tables, as_of)
+        .join(reported, GENERATOR_KEY)
+        .join(classified_fuels(tables), "fuel_id")
+        .withColumn("same_fuel", fold("fuel_code").eqNullSafe(fold("burns")))
+        .groupBy("subcategory")
+        .agg(
+            expr("count(*) AS generators"),
+            expr("count_if(NOT entity_id <=> owner) AS other_owner"),
+            expr("count_if(NOT same_fuel) AS other_fuel"),
+            expr("count_if(NOT nameplate_mw <=> rating) AS other_rating"),
+            expr(megawatts("sum(nameplate_mw)", "stored_mw")),
+            expr(megawatts("sum(rating)", "reported_mw")),
+        )
+    )

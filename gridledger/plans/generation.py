@@ -20,6 +20,8 @@ from gridledger.plans.selections import (
 )
 from gridledger.schemas import GENERATION_TOTAL, Tables
 
+Grain = Literal["fuel", "subcategory"]
+
 
 def by_state(tables: Tables, year: int = REPORT_YEAR) -> DataFrame:
     """States by their generation from all fuels, storage and unknown ones included."""
@@ -36,7 +38,7 @@ def by_county(tables: Tables, year: int = REPORT_YEAR) -> DataFrame:
 
 
 def primary_fuel_by_state(
-    tables: Tables, year: int = REPORT_YEAR, grain: Literal["fuel", "subcategory"] = "fuel"
+    tables: Tables, year: int = REPORT_YEAR, grain: Grain = "fuel"
 ) -> DataFrame:
     """Each state's leading classified fuel, or all that tie, with its share of the state's total.
 

@@ -19,9 +19,11 @@ def generation_by_state(spark: SparkSession, data_dir: str, year: int = REPORT_Y
     return generation.by_state(DataFolder(spark, data_dir), year)
 
 
-def primary_fuel_by_state(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def primary_fuel_by_state(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, grain: generation.Grain = "fuel"
+) -> DataFrame:
     """Each state's leading fuel in one year, with its share."""
-    return generation.primary_fuel_by_state(DataFolder(spark, data_dir), year)
+    return generation.primary_fuel_by_state(DataFolder(spark, data_dir), year, grain)
 
 
 def generation_by_state_subcategory(
@@ -218,3 +220,9 @@ def publish_reports(
 def ownership_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capacity that changed hands per year and pair of owners, according to the generator feed."""
     return owners.transfers(generator_versions(DataFolder(spark, data_dir)["generator_feed"]))
+
+
+def capacity_drift(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """How far stored owners, fuels and capacities are from the generator feed's on a date."""
+    tables = DataFolder(spark, data_dir)
+    return capacity.drift(tables, generator_versions(tables["generator_feed"]), as_of)

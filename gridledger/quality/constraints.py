@@ -6,10 +6,11 @@ refer to costs no more than any other, and no join is needed. Nulls violate noth
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
 from gridledger.domain import FACT_KEY, GENERATOR_KEY, UNKNOWN_AUTHORITY
@@ -20,9 +21,9 @@ from gridledger.sources.warehouse import Replace, Warehouse
 
 log = logging.getLogger(__name__)
 
-# The columns that hold any rule's value.
-_NUMBER_SLOTS = ("n1", "n2", "n3")
-_TEXT_SLOTS = ("t1", "t2")
+# The columns that hold any rule's value, by type. Those that a rule doesn't need are null.
+_SLOTS = {"bigint": ["id_1", "id_2"], "string": ["text_1", "text_2"], "date": ["date_1", "date_2"]}
+_VALUE = [slot for slots in _SLOTS.values() for slot in slots]
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,7 @@ class Values:
     """
 
     table: str
-    columns: Sequence[str] = ()
+    columns: Sequence[str]
     where: str = "true"
     loosely: bool = False
     allowed: int = 0
@@ -65,7 +66,7 @@ def listed(table: str, column: str, facet: str, where: str = "true") -> Rule:
 
 
 def no_longer(table: str, column: str, characters: int) -> Rule:
-    return [Values(table, where=f"char_length({column}) > {characters:d}")]
+    return [Values(table, [column], f"char_length({column}) > {characters:d}")]
 
 
 STORED_RULES = {
@@ -119,26 +120,20 @@ LOOKUP_RULES = {
 }
 
 
-def _fill(slots: Sequence[str], columns: Sequence[str], blank: str) -> dict[str, str]:
-    padded = [*columns, *[blank] * (len(slots) - len(columns))]
-    return dict(zip(slots, padded, strict=True))
-
-
 def _entry(rule_no: int, values: Values) -> str:
-    """SQL for a row's entry under one rule, in a shape that all rules share."""
-    types = TABLES[values.table].types
-    texts = [f"{c}_folded" if values.loosely else c for c in values.columns if types[c] == "string"]
-    numbers = [c for c in values.columns if types[c] == "bigint"]
-    numbers += [f"bigint(unix_date({c}))" for c in values.columns if types[c] == "date"]
-    conditions = [f"({values.where})", *(f"{column} IS NOT NULL" for column in values.columns)]
+    """SQL for a row's entry under one rule, in the shape that all rules share."""
+    filled = [f"{column} IS NOT NULL" for column in values.columns]
     fields = {
         "rule_no": rule_no,
-        "applies": " AND ".join(conditions),
+        "applies": " AND ".join([f"({values.where})", *filled]),
         "allowed": values.allowed,
         "excuses": values.excuses,
-        **_fill(_NUMBER_SLOTS, numbers, "0L"),
-        **_fill(_TEXT_SLOTS, texts, "''"),
     }
+    for data_type, slots in _SLOTS.items():
+        columns = [c for c in values.columns if TABLES[values.table].types[c] == data_type]
+        used = [f"{column}_folded" if values.loosely else column for column in columns]
+        unused = [f"CAST(NULL AS {data_type})"] * (len(slots) - len(used))
+        fields.update(zip(slots, used + unused, strict=True))
     return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
 
 
@@ -148,27 +143,46 @@ def _entries(rows: DataFrame, parts: Sequence[tuple[int, Values]]) -> DataFrame:
     return rows.withColumns(folded).selectExpr(f"inline(array({entries}))").where("applies")
 
 
-def count_violations(
-    tables: Tables, facets: DataFrame, rules: Mapping[str, Rule] = STORED_RULES
-) -> DataFrame:
-    """``(rule, violations)`` for every rule, including those that hold."""
-    by_table: dict[str, list[tuple[int, Values]]] = {}
-    for rule_no, rule in enumerate(rules.values()):
+def _violations_per_value(tables: Tables, facets: DataFrame, rules: Iterable[Rule]) -> DataFrame:
+    by_table = defaultdict(list)
+    for rule_no, rule in enumerate(rules):
         for values in rule:
-            by_table.setdefault(values.table, []).append((rule_no, values))
+            by_table[values.table].append((rule_no, values))
     entries = append_rows(
         _entries(facets if table == "facet_values" else tables[table], parts)
         for table, parts in by_table.items()
     )
-    found = (
-        entries.groupBy("rule_no", *_NUMBER_SLOTS, *_TEXT_SLOTS)
+    return (
+        entries.groupBy("rule_no", *_VALUE)
         .agg(expr("if(bool_or(excuses), 0, count(*) - max(allowed)) AS violations"))
-        .groupBy("rule_no")
-        .agg(expr("sum(violations) AS violations"))
+        .where("violations > 0")
     )
-    names = facets.sparkSession.sql("SELECT posexplode(?) AS (rule_no, rule)", [list(rules)])
-    return names.join(found, "rule_no", "left").selectExpr(
-        "rule", "coalesce(violations, 0) AS violations"
+
+
+def _numbered(spark: SparkSession, names: Iterable[str]) -> DataFrame:
+    return spark.sql("SELECT posexplode(?) AS (rule_no, rule)", [list(names)])
+
+
+def count_violations(
+    tables: Tables, facets: DataFrame, rules: Mapping[str, Rule] = STORED_RULES
+) -> DataFrame:
+    """``(rule, violations)`` for every rule, including those that hold."""
+    found = _violations_per_value(tables, facets, rules.values())
+    totals = found.groupBy("rule_no").agg(expr("sum(violations) AS violations"))
+    every_rule = _numbered(facets.sparkSession, rules).join(totals, "rule_no", "left")
+    return every_rule.selectExpr("rule", "coalesce(violations, 0) AS violations")
+
+
+def offending_values(
+    tables: Tables, facets: DataFrame, rules: Mapping[str, Rule] = STORED_RULES
+) -> DataFrame:
+    """``(rule, value, violations)`` for each value behind the counts of :func:`count_violations`.
+
+    A value of several columns lists its ids, then its texts, then its dates.
+    """
+    found = _violations_per_value(tables, facets, rules.values())
+    return found.join(_numbered(facets.sparkSession, rules), "rule_no").selectExpr(
+        "rule", f"concat_ws(' / ', {', '.join(_VALUE)}) AS value", "violations"
     )
 
 

@@ -8,7 +8,7 @@ from gridledger.domain import GENERATOR_KEY, UNKNOWN_AUTHORITY, UNKNOWN_COUNTY
 from gridledger.functions.text import fold, match_text
 from gridledger.loads.lookups import state_codes
 from gridledger.operators.components import connected_components
-from gridledger.operators.groups import join_group_values
+from gridledger.operators.groups import join_group_values, keep_first
 from gridledger.operators.merging import resolve_code
 from gridledger.operators.nearest import nearest_site
 from gridledger.operators.spelling import one_edit_links
@@ -36,6 +36,30 @@ def location_conflicts(plants: DataFrame, atlas: DataFrame, facets: DataFrame) -
     )
 
 
+def implausible_coordinates(plants: DataFrame, atlas: DataFrame, degrees: int = 10) -> DataFrame:
+    """The atlas lines that put a plant more than ``degrees`` from the heart of its state.
+
+    Coordinates are attached without a range check, so this is worth running first. A state's heart
+    is the whole-degree square with most of its stored plants, which stray ones cannot move. A line
+    is ``swapped`` if it would be plausible with latitude and longitude exchanged.
+    """
+    squares = plants.where(ON_THE_GLOBE).groupBy(
+        "state", expr("floor(latitude) AS north"), expr("floor(longitude) AS east")
+    )
+    hearts = keep_first(squares.count(), ["state"], ["count DESC", "north", "east"])
+    lines = typed_atlas(atlas).join(plants.select("plant_id", "state"), "plant_id")
+
+    def nearby(north: str, east: str) -> str:
+        return f"(abs({north} - north) <= {degrees:d} AND abs({east} - east) <= {degrees:d})"
+
+    return (
+        join_group_values(lines.dropna(subset=["latitude", "longitude"]), hearts, ["state"])
+        .where(f"NOT {nearby('latitude', 'longitude')}")
+        .withColumn("swapped", expr(nearby("longitude", "latitude")))
+        .select("line_no", "plant_id", "state", "latitude", "longitude", "swapped")
+    )
+
+
 def county_spelling_groups(plants: DataFrame, feed: DataFrame) -> DataFrame:
     """Every spelling of a county, with the one that most plants use among its misspellings.
 

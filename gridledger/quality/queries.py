@@ -43,6 +43,12 @@ def location_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.location_conflicts(tables["plants"], atlas, facets)
 
 
+def implausible_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Atlas lines that would put a plant far outside its state, as swapped coordinates do."""
+    tables = DataFolder(spark, data_dir)
+    return places.implausible_coordinates(tables["plants"], tables["plant_atlas"])
+
+
 def county_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a county, with the one proposed in its place."""
     tables = DataFolder(spark, data_dir)
@@ -55,6 +61,12 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.count_violations(tables, tables["facet_values"])
 
 
+def constraint_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repeated keys, dangling references and overlong texts that break each rule."""
+    tables = DataFolder(spark, data_dir)
+    return constraints.offending_values(tables, tables["facet_values"])
+
+
 def reconcile_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production feed's subtotals that don't agree with its records."""
     return feeds.reconcile_subtotals(DataFolder(spark, data_dir)["production_feed"])

@@ -10,7 +10,6 @@ from gridledger.loads.counties import place_plants
 from gridledger.loads.lookups import state_codes
 from gridledger.operators.groups import keep_last, latest_non_null
 from gridledger.operators.merging import resolve_code, update_matching
-from gridledger.schemas import TABLES
 from gridledger.scratch import materialize
 from gridledger.sources.csv_files import typed_atlas
 from gridledger.sources.quarantine import as_payload, quarantine
@@ -75,14 +74,20 @@ def _move_plants(warehouse: Warehouse, moved: DataFrame) -> None:
 def backfill_counties_from_atlas(
     warehouse: Warehouse, atlas: DataFrame, facets: DataFrame
 ) -> DataFrame:
-    """Apply :func:`atlas_counties`; returns ``(plant_id, outcome)`` for the plants tried."""
+    """Give plants of unknown county the one that the atlas lists, and log how many are left.
+
+    Returns ``(plant_id, outcome)`` for the plants tried; see :func:`atlas_counties`.
+    """
     tried = materialize(atlas_counties(warehouse["plants"], atlas, facets))
     _move_plants(warehouse, tried.where("outcome = 'fixed'"))
     return tried.select("plant_id", "outcome")
 
 
 def backfill_counties_from_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """Apply :func:`feed_counties`; returns ``(plant_id, source_month)`` for the plants placed."""
+    """Give plants of unknown county the newest one that their generators report.
+
+    Returns ``(plant_id, source_month)`` for the plants placed.
+    """
     placed = materialize(feed_counties(warehouse["plants"], feed))
     _move_plants(warehouse, placed)
     return placed.select("plant_id", "source_month")
@@ -95,18 +100,20 @@ def atlas_coordinates(atlas: DataFrame) -> DataFrame:
 
 
 def attach_coordinates(warehouse: Warehouse, atlas: DataFrame) -> DataFrame:
-    """Set coordinates from the atlas; returns the plants, and whether each was ``matched``."""
+    """Set each plant's coordinates from the atlas, and quarantine the unreadable lines.
+
+    Returns the plants, and whether each was ``matched``.
+    """
     plants = update_matching(warehouse["plants"], atlas_coordinates(atlas), ["plant_id"])
-    lines = atlas.withColumn("payload", expr(as_payload(TABLES["plant_atlas"].columns)))
-    warehouse.commit(
-        Replace("plants", plants),
-        quarantine(
-            typed_atlas(lines).where("plant_id IS NULL OR unreadable"),
-            source="'plant_atlas'",
-            seq="line_no",
-            reason="if(plant_id IS NULL, 'no_key', 'bad_coordinate')",
-        ),
+    lines = typed_atlas(atlas.withColumn("payload", expr(as_payload(atlas.columns))))
+    refused = lines.where("plant_id IS NULL OR unreadable").selectExpr(
+        "'plant_atlas' AS source",
+        "line_no AS seq",
+        "plant_id",
+        "if(plant_id IS NULL, 'no_key', 'bad_coordinate') AS reason",
+        "payload",
     )
+    warehouse.commit(Replace("plants", plants), quarantine(refused))
     return plants
 
 

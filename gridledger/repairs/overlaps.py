@@ -18,7 +18,7 @@ def compacted(intervals: DataFrame) -> DataFrame:
 
 
 def compact_status_intervals(warehouse: Warehouse) -> DataFrame:
-    """Replace the stored intervals by the :func:`compacted` ones, and return those."""
+    """Merge the stored status intervals that overlap or adjoin; returns the result."""
     intervals = materialize(compacted(warehouse["status_intervals"]))
     warehouse.commit(Replace("status_intervals", intervals))
     return intervals

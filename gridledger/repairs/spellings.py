@@ -26,7 +26,7 @@ def respelled_plants(plants: DataFrame, feed: DataFrame, min_lead: int = 2) -> D
 
 
 def unify_county_spellings(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """Store the :func:`respelled_plants`, and return them."""
+    """Move plants from a rare spelling of their county to the usual one; returns those moved."""
     moved = materialize(respelled_plants(warehouse["plants"], feed))
     warehouse.commit(Upsert("plants", moved), missing_counties(warehouse, moved, "plant_id"))
     return moved

@@ -28,6 +28,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For jobs that read responses. A body can run to megabytes, and a scan holds a whole batch of rows.
+LOAD_SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": "128"}
+
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None

@@ -40,10 +40,16 @@ class DataFolder:
     def __getitem__(self, name: str) -> DataFrame:
         if self._warehouse and name not in INPUTS:
             return self._warehouse[name]
-        path = f"{self.root}/{name}.parquet"
-        if name in _AS_FETCHED and not files.exists(self.spark, path):
+        if name in _AS_FETCHED and not files.exists(self.spark, f"{self.root}/{name}.parquet"):
             return _AS_FETCHED[name](self.spark, self.root)
-        return self.spark.read.schema(TABLES[name].ddl).parquet(path)
+        return self._parquet(name)
+
+    def _parquet(self, name: str) -> DataFrame:
+        return self.spark.read.schema(TABLES[name].ddl).parquet(f"{self.root}/{name}.parquet")
+
+    def exports(self) -> dict[str, DataFrame]:
+        """The Parquet exports of the stored tables, even if the folder also holds a warehouse."""
+        return {name: self._parquet(name) for name in STORED}
 
     def stored_paths(self) -> dict[str, list[str]]:
         """Where the files of the stored tables and lookups lie."""

@@ -8,25 +8,26 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
+from gridledger.schemas import TABLES
 from gridledger.sources.warehouse import Change, Insert
 
+# The ``record_no`` of a response that is refused as a whole.
 WHOLE_RESPONSE = -1
 
+_DEFAULTS = {"record_no": "0", "plant_id": "NULL", "bad_value": "NULL"}
+
 
 def as_payload(fields: Iterable[str]) -> str:
     """SQL for a JSON object of ``fields``, nulls included."""
     return f"to_json(struct({', '.join(fields)}), map('ignoreNullFields', 'false'))"
 
 
-def quarantine(refused: DataFrame, **sources: str) -> Change:
+def quarantine(refused: DataFrame) -> Change:
     """Add refused rows once each, however often they are delivered or a job is repeated.
 
-    ``sources`` gives SQL for the quarantine's columns that ``refused`` lacks under their names.
+    ``refused`` has the quarantine's columns, but may lack the plant, the bad value, and the
+    ``record_no`` if each delivery is a single record.
     """
-    optional = {"record_no": "0", "plant_id": "NULL", "bad_value": "NULL"}
-    defaults = optional | {"payload": as_payload(refused.columns)}
-    columns = defaults | {name: name for name in refused.columns} | sources
-    columns["record_no"] = f"coalesce({columns['record_no']}, {WHOLE_RESPONSE})"
-    names = ["source", "seq", "reason", *defaults]
-    rows = refused.selectExpr(*(f"{columns[name]} AS {name}" for name in names))
-    return Insert("quarantine", rows.distinct())
+    absent = [f"{value} AS {c}" for c, value in _DEFAULTS.items() if c not in refused.columns]
+    rows = TABLES["quarantine"].conform(refused.selectExpr("*", *absent))
+    return Insert("quarantine", rows.fillna({"record_no": WHOLE_RESPONSE}).distinct())

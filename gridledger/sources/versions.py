@@ -24,9 +24,9 @@ class Versions:
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._folder = f"{root}/{VERSIONS_FOLDER}"
-        names = files.list_names(spark, self._folder, "*.json")
-        self.number = int(names[-1].removesuffix(".json")) if names else 0
-        self.current = json.loads(files.read_text(spark, self._path(self.number))) if names else {}
+        newest = files.last_name(spark, self._folder, "*.json")
+        self.number = int(newest.removesuffix(".json")) if newest else 0
+        self.current = json.loads(files.read_text(spark, self._path(self.number))) if newest else {}
 
     def publish(self, pointers: dict) -> None:
         try:

@@ -122,11 +122,13 @@ class Warehouse:
         tables = {name: self[name] for name in TABLES if f"{{{name}}}" in query}
         return self.spark.sql(query, **tables)
 
-    def has_finished(self, stage: str) -> bool:
-        return stage in self._state["stages"]
+    @property
+    def finished_stages(self) -> list[str]:
+        """The steps of longer jobs that a restart need not repeat."""
+        return self._state["stages"]
 
     def mark_finished(self, stage: str) -> None:
-        self._versions.publish(self._state | {"stages": [*self._state["stages"], stage]})
+        self._versions.publish(self._state | {"stages": [*self.finished_stages, stage]})
 
     def attach(self, paths: dict[str, list[str]]) -> None:
         """Start tables from Parquet files elsewhere, without copying or ever changing those."""

@@ -22,10 +22,10 @@ TOTALS_FIELDS = ["seq", "plant_id", "period", "fuel_code", "prime_mover", "net_g
 
 def append_first_facts(warehouse: Warehouse, batch: DataFrame) -> None:
     """Add the facts that a batch is the first to report, and quarantine its bad records."""
-    screened = screen_production_records(drop_subtotals(batch), warehouse["fuels"])
-    stored = warehouse.near("streamed_production", production_records(batch))
-    facts = Append("streamed_production", new_facts(stored, accepted(screened)))
-    warehouse.commit(facts, quarantine_refused(screened))
+    screened = materialize(screen_production_records(drop_subtotals(batch), warehouse["fuels"]))
+    records = accepted(screened)
+    facts = new_facts(warehouse.near("streamed_production", records), records)
+    warehouse.commit(Append("streamed_production", facts), quarantine_refused(screened))
 
 
 def maintain_facts(warehouse: Warehouse, landing: Landing) -> None:

@@ -33,7 +33,7 @@ def ingest_incremental(warehouse: Warehouse, landing: Landing, facets: DataFrame
     The warehouse may be new, or already built or imported. The lookups are filled on the first
     start; refresh them with the lookup load if codes change.
     """
-    if not warehouse.has_finished(_LOOKUP_STAGE):
+    if _LOOKUP_STAGE not in warehouse.finished_stages:
         load_lookups(warehouse, facets)
         merge_fuel_lists(warehouse, facets)
         warehouse.mark_finished(_LOOKUP_STAGE)

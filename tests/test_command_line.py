@@ -5,11 +5,21 @@ from itertools import groupby
 import pytest
 
 from gridledger import cli
-from gridledger.catalog import QUERIES
+from gridledger.catalog import JOBS, QUERIES, STREAMS, Job
 from gridledger.loads import build
 from gridledger.sources.warehouse import Warehouse
 from tests.samples import FACETS, listing, page, rows
 
+THROUGH_EVERY_ID = """
+    SELECT state_name, county_name, category, sector_name, technology, ba_code, description
+    FROM generators
+    JOIN plants USING (plant_id) JOIN counties USING (county_id) JOIN states USING (state)
+    JOIN fuels USING (fuel_id)
+    JOIN fuel_subcategories USING (subcategory_id) JOIN fuel_categories USING (category_id)
+    JOIN entities USING (entity_id) JOIN sectors USING (sector_id)
+    JOIN technologies USING (tech_id) JOIN balancing_authorities USING (ba_id)
+    JOIN status_intervals USING (plant_id, gen_id) JOIN statuses USING (status)"""
+
 
 @pytest.fixture
 def inputs(tmp_path):
@@ -66,6 +76,17 @@ def test_a_build_resumes_where_it_stopped_and_can_be_queried(spark, inputs, monk
     assert "Not fetched" in capsys.readouterr().out
     run("sql", "SELECT category FROM {fuel_categories}", "--warehouse", inputs)
     assert "Fossil" in capsys.readouterr().out
+    run("status", "--warehouse", inputs)
+    assert "finished initial/constraints" in capsys.readouterr().out
+
+    run("sql", THROUGH_EVERY_ID, "--normalized", "--warehouse", inputs, "--csv", inputs / "joined")
+    assert rows(spark.read.csv(str(inputs / "joined"), header=True)) == [
+        ("Texas", "Ash", "Fossil", "Utility", "Boilers", "UNKNOWN", "In service")
+    ]
+    run("export", "--warehouse", inputs, "--output", inputs / "export")
+    assert len(list((inputs / "export").iterdir())) == 14
+    exported = spark.read.csv(str(inputs / "export" / "plants"), header=True)
+    assert rows(exported, "plant_name county_id") == [("Alpha", "1"), ("Beta", "3")]
 
 
 def test_response_files_can_be_streamed(spark, inputs, tmp_path):
@@ -99,3 +120,27 @@ def test_an_option_that_a_query_does_not_have_is_refused(capsys):
     with pytest.raises(SystemExit):
         run("query", "unit_audit", "anywhere", "--as-of", "2020-01-01")
     assert "unit_audit takes no --as-of" in capsys.readouterr().err
+
+
+def test_a_job_takes_its_own_options_only(monkeypatch, capsys, tmp_path):
+    calls = []
+    noting = Job(lambda _, on_duplicate: calls.append(on_duplicate))
+    monkeypatch.setitem(JOBS, "load-production", noting)
+    run("job", "load-production", "--warehouse", tmp_path, "--on-duplicate", "sum")
+    assert calls == ["sum"]
+    with pytest.raises(SystemExit):
+        run("job", "check", "--warehouse", tmp_path, "--lots", 2)
+    assert "check takes no --lots" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(("kind", "names"), [("job", JOBS), ("stream", STREAMS)])
+def test_jobs_and_streams_are_listed_with_a_description(capsys, kind, names):
+    run("list", kind)
+    lines = capsys.readouterr().out.splitlines()
+    assert [line.split(":")[0] for line in lines] == list(names)
+    assert all(line.endswith(".") for line in lines)
+
+
+def test_a_folder_without_a_warehouse_is_not_read_as_an_empty_one(tmp_path):
+    with pytest.raises(SystemExit, match="holds no warehouse"):
+        run("sql", "SELECT count(*) FROM plants", "--warehouse", tmp_path)

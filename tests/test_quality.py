@@ -165,6 +165,28 @@ def test_violations_count_rows_and_nulls_violate_nothing(spark):
         "production_plant": 2,
         "production_fuel": 5,
     }
+    offenders = constraints.offending_values(tables, facets())
+    per_rule = rows(offenders.groupBy("rule").sum("violations"))
+    assert dict(per_rule) == {rule: count for rule, count in found.items() if count}
+
+
+def test_offending_values_are_spelled_out():
+    tables = {name: table(name, "", []) for name in STORED}
+    tables["production"] = facts(*[(7, "2021-01", 3, 1, 1)] * 3, (7, "2021-02", 3, 1, 1))
+    assert rows(constraints.offending_values(tables, facets())) == [
+        ("production_fuel", "3", 4),
+        ("production_key", "7 / 3 / 2021-01-01", 2),
+        ("production_plant", "7", 4),
+    ]
+
+
+def test_a_stray_stored_plant_does_not_vouch_for_swapped_coordinates():
+    stored = [(1, "TX", 30.5, -99.5), (2, "TX", 30.1, -99.1), (3, "TX", -80, 30)]
+    plants = table("plants", "plant_id state latitude longitude", [*stored, (4, "NM", 0, None)])
+    lines = [(1, 1, 31, -98), (2, 3, -98, 31), (3, 2, 31, 98), (4, 2, 70, "NA"), (5, 4, 1, 1)]
+    atlas = table("plant_atlas", "line_no plant_id latitude longitude", lines)
+    found = places.implausible_coordinates(plants, atlas)
+    assert rows(found, "line_no swapped") == [(2, True), (3, False)]
 
 
 def test_a_fetch_is_complete_once_any_request_was_answered_in_full():

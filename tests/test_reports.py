@@ -202,6 +202,27 @@ def test_output_is_shared_by_capacity_and_the_rest_goes_to_nobody(tables):
     assert rows(shared) == [(None, 2020, 1, 5), (None, 2021, 3, 37.5), (10, 2021, 2, 89.5)]
 
 
+def test_stakes_change_in_the_month_that_another_owner_joins():
+    tables = {
+        "generators": table(
+            "generators", GENERATOR, [(1, "a", 10, BIT, 30, None), (1, "b", 20, BIT, 10, None)]
+        ),
+        "status_intervals": intervals(
+            (1, "a", "OP", "2020-11", "2021-01"), (1, "b", "SB", "2020-12", "2021-02")
+        ),
+        "production": net(
+            *((1, m, BIT, 100) for m in ("2020-11", "2020-12", "2021-01", "2021-02", "2021-03"))
+        ),
+    }
+    assert rows(owners.attributed_generation(tables), "entity_id year net_generation") == [
+        (None, 2021, 100),
+        (10, 2020, 175),
+        (10, 2021, 75),
+        (20, 2020, 25),
+        (20, 2021, 125),
+    ]
+
+
 def test_owners_are_grouped_through_chains_of_plants():
     stakes = [(1, 30), (1, 20), (2, 20), (2, 10), (3, 40), (3, 40), (3, None), (4, None), (4, 50)]
     fleet = [(plant, n, owner, BIT, n or None, None) for n, (plant, owner) in enumerate(stakes)]

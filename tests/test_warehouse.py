@@ -85,6 +85,21 @@ def test_a_few_rows_are_looked_up_among_their_own_plants_only(warehouse, monkeyp
     assert rows(warehouse.near("production", facts(NEW)), "net_generation") == [7]
 
 
+def test_staged_rows_can_be_read_at_once_but_count_only_when_committed(warehouse):
+    staged = warehouse.stage("production", facts(OLD, NEW))
+    assert rows(staged.rows, "year") == [2020, 2021]
+    assert not warehouse.has_table("production")
+    warehouse.commit(staged)
+    assert set(local_files(warehouse["production"])) == set(local_files(staged.rows))
+
+
+def test_the_newest_of_many_versions_is_opened(spark, warehouse):
+    for number in range(12):
+        warehouse.mark_finished(f"step {number}")
+    reopened = Warehouse(spark, warehouse.root)
+    assert reopened.version == len(reopened.finished_stages) == 12
+
+
 def test_only_additions_may_share_a_table(warehouse):
     warehouse.commit(Append("production", facts(OLD)), Append("production", facts(NEW)))
     assert warehouse["production"].count() == 2
