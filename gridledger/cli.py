@@ -129,6 +129,11 @@ def _unused(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _parser() -> ArgumentParser:
     reads, writes, reports, returns = (ArgumentParser(add_help=False) for _ in range(4))
     reads.add_argument("--warehouse", required=True, help="folder of the warehouse")
@@ -143,6 +148,9 @@ def _parser() -> ArgumentParser:
     returns.add_argument("--show", type=int, default=50, help="rows to print otherwise")
 
     parser = ArgumentParser(prog="gridledger", description=__doc__)
+    parser.add_argument(
+        "--conf", action="append", default=[], type=_setting, help="Spark setting as KEY=VALUE"
+    )
     commands = parser.add_subparsers(dest="command", required=True)
     listing = commands.add_parser("list", help="Name and describe the queries, jobs or streams.")
     listing.add_argument("kind", nargs="?", choices=["query", "job", "stream"], default="query")
@@ -208,4 +216,5 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error(f"{args.name} takes no --{option.replace('_', '-')}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gridledger").setLevel(logging.INFO)
-    args.action(SparkSession.getActiveSession() or start_session(settings=args.settings), args)
+    settings = args.settings | dict(args.conf)
+    args.action(SparkSession.getActiveSession() or start_session(settings=settings), args)

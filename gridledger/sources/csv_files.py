@@ -16,6 +16,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Only a bare empty field is null. With Spark's default marker, a quoted empty text would be too.
+_READING = _DIALECT | {"multiLine": True, "enforceSchema": False, "nullValue": "\0"}
 
 # Other headings under which the files are published, in lower case.
 _ATLAS_HEADINGS = {"plant_id": "plant_code", "state_name": "state"}
@@ -36,7 +38,7 @@ def _read_by_heading(
     Values may hold line breaks, so each file is read by one task: split very large inputs. Without
     a ``line_no`` column, lines are numbered by file name and position.
     """
-    text = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(str(path))
+    text = spark.read.options(**_READING).csv(str(path))
     found = {heading.strip().lower(): heading for heading in text.columns}
     headings = {name: found[alias] for name, alias in aliases.items() if alias in found} | found
     if missing := [name for name in needed if name not in headings]:

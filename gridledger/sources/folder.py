@@ -1,34 +1,25 @@
 """A folder of inputs, exported tables or a warehouse, and trial runs on top of it."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger import files
 from gridledger.schemas import INPUTS, LOOKUPS, STORED, TABLES
 from gridledger.scratch import materialize, scratch_path
+from gridledger.sources import responses
 from gridledger.sources.csv_files import read_atlas_csv, read_taxonomy_csv
-from gridledger.sources.responses import code_lists, read_response_files
 from gridledger.sources.versions import VERSIONS_FOLDER
 from gridledger.sources.warehouse import Warehouse
 
 
-def _code_lists(spark: SparkSession, root: str) -> DataFrame:
-    return materialize(code_lists(DataFolder(spark, root)["feed_responses"]))
-
-
-_AS_FETCHED = {
-    "feed_responses": lambda spark, root: read_response_files(spark.read, f"{root}/responses"),
-    "facet_values": _code_lists,
-    "plant_atlas": lambda spark, root: read_atlas_csv(spark, f"{root}/plant_atlas.csv"),
-    "fuel_taxonomy": lambda spark, root: read_taxonomy_csv(spark, f"{root}/fuel_taxonomy.csv"),
-}
-
-
 class DataFolder:
     """The tables of one folder, read under their declared schemas.
 
-    A table is kept as ``<name>.parquet``. Inputs may instead lie there as they were fetched: JSON
-    files under ``responses/``, which also give the code lists, ``plant_atlas.csv`` and
-    ``fuel_taxonomy.csv``. If the folder holds a warehouse, all but the inputs come from that.
+    A table is kept as ``<name>.parquet``. Inputs may instead lie there as they were fetched:
+    ``plant_atlas.csv``, ``fuel_taxonomy.csv``, and JSON files under ``responses/``. The responses
+    also stand in for missing code lists and flattened feeds. If the folder holds a warehouse, all
+    but the inputs come from that.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -38,11 +29,32 @@ class DataFolder:
         self._warehouse = Warehouse(spark, self.root) if is_warehouse else None
 
     def __getitem__(self, name: str) -> DataFrame:
-        if self._warehouse and name not in INPUTS:
-            return self._warehouse[name]
-        if name in _AS_FETCHED and not files.exists(self.spark, f"{self.root}/{name}.parquet"):
-            return _AS_FETCHED[name](self.spark, self.root)
-        return self._parquet(name)
+        if name not in INPUTS:
+            return self._warehouse[name] if self._warehouse else self._parquet(name)
+        has_parquet = files.exists(self.spark, f"{self.root}/{name}.parquet")
+        return self._parquet(name) if has_parquet else self._as_fetched(name)
+
+    def _as_fetched(self, name: str) -> DataFrame:
+        match name:
+            case "plant_atlas":
+                return read_atlas_csv(self.spark, f"{self.root}/{name}.csv")
+            case "fuel_taxonomy":
+                return read_taxonomy_csv(self.spark, f"{self.root}/{name}.csv")
+            case "feed_responses":
+                return responses.read_response_files(self.spark.read, f"{self.root}/responses")
+            case "generator_feed":
+                deliveries = responses.generator_deliveries(self["feed_responses"])
+                return responses.as_feed(deliveries, name)
+            case "production_feed":
+                deliveries = responses.production_deliveries(self["feed_responses"])
+                return responses.as_feed(deliveries, name)
+            case "facet_values":
+                return self._code_lists
+        raise KeyError(name)
+
+    @cached_property
+    def _code_lists(self) -> DataFrame:
+        return materialize(responses.code_lists(self["feed_responses"]))
 
     def _parquet(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name].ddl).parquet(f"{self.root}/{name}.parquet")

@@ -15,6 +15,7 @@ from gridledger.domain import ARRIVAL
 from gridledger.functions.parsing import parse_id, parse_integer
 from gridledger.operators.groups import keep_first
 from gridledger.operators.numbering import number_in_order
+from gridledger.schemas import INPUTS
 from gridledger.sizes import spread
 
 # Column names, with the names that the service gives the members of its records.
@@ -51,6 +52,9 @@ LIST_MEMBERS = {"code": "id", "description": "name"}
 # Each feed's endpoint, with the endpoint that lists its plants.
 PLANT_LISTS = {"generator": "plantid", "production": "plantCode"}
 
+# Far more than the 5,000 records that a page holds.
+SEQS_PER_RESPONSE = 1_000_000
+
 _FILE_NAME = r"\A(\d+)-(\w+)(?:-(\d+))?\.json\z"
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
@@ -204,6 +208,18 @@ def only_records(deliveries: DataFrame) -> DataFrame:
     return deliveries.where("record_no IS NOT NULL")
 
 
+def as_feed(deliveries: DataFrame, feed: str) -> DataFrame:
+    """The table ``feed``, from the delivered records that have a plant.
+
+    One ``seq`` stands for both response and position, and stays the same when more responses come.
+    """
+    packed = f"try_add(try_multiply(seq, {SEQS_PER_RESPONSE}), record_no)"
+    too_large = "raise_error(concat('No seq fits record ', record_no, ' of response ', seq))"
+    seq = expr(f"coalesce(if(record_no < {SEQS_PER_RESPONSE}, {packed}, NULL), {too_large})")
+    records = only_records(deliveries).where("plant_id IS NOT NULL")
+    return INPUTS[feed].conform(records.withColumn("seq", seq))
+
+
 def list_entries(responses: DataFrame) -> DataFrame:
     """Every entry of the good lists, of plants and of codes alike."""
     return only_records(list_deliveries(responses)).select(*ARRIVAL, "facet", *LIST_MEMBERS)

@@ -21,11 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from gridledger import files
 from gridledger.operators.merging import append_rows
 from gridledger.schemas import BY_PLANT, BY_YEAR, TABLES
+from gridledger.scratch import materialize
 from gridledger.session import run_together
-from gridledger.sizes import is_small
+from gridledger.sizes import estimated_bytes, is_small
 from gridledger.sources.versions import Versions
 
 CORES_PER_BUCKET = 8
+# From this ratio of sizes on, it pays to filter a table by the plants of a batch.
+FAR_LARGER = 8
 
 
 @dataclass(frozen=True)
@@ -99,17 +102,18 @@ class Warehouse:
     def near(self, name: str, rows: DataFrame) -> DataFrame:
         """A part of a table that has all rows with the keys of ``rows``, to look those up in.
 
-        Other years and buckets are not read. If a few rows meet a large table, other plants are
-        dropped during the scan as well, so that the table is not shuffled for their sake.
+        Other years and buckets are not read. If the rest is still far larger than ``rows``, other
+        plants are dropped during the scan, so that the table is not shuffled for a batch's sake.
         """
         whole = self[name]
         if is_small(whole):
             return whole
         part = self._read(name, self._folders_near(name, rows), self._attached(name))
-        if "plant_id" not in TABLES[name].key or is_small(part):
-            return part
-        plants = rows.select("plant_id").distinct()
-        return part.join(plants, "plant_id", "semi") if is_small(plants) else part
+        dwarfs_rows = estimated_bytes(part) > FAR_LARGER * estimated_bytes(rows)
+        if dwarfs_rows and "plant_id" in TABLES[name].key:
+            # Written out, the plants have a measured size, by which Spark can broadcast them.
+            return part.join(materialize(rows.select("plant_id").distinct()), "plant_id", "semi")
+        return part
 
     def flag_appended(self, name: str) -> DataFrame:
         """A table, with ``is_new`` telling the rows written here from those of :meth:`attach`."""

@@ -9,6 +9,9 @@ from gridledger.schemas import INPUTS
 from gridledger.scratch import scratch_scope
 from gridledger.sources.responses import read_response_files
 
+# By default Spark skips a file that is dated a week before the newest, as a copied fetch may be.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -27,7 +30,7 @@ class Landing:
 
     def read(self, spark: SparkSession, feed: str) -> DataFrame:
         """The landed rows of one of the input tables, oldest files first."""
-        reader = spark.readStream
+        reader = spark.readStream.option("maxFileAge", _ANY_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         if self.json_files:

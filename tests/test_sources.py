@@ -8,6 +8,7 @@ from gridledger.scratch import scratch_path
 from gridledger.sources import csv_files
 from gridledger.sources.records import generator_records, production_records
 from gridledger.sources.responses import (
+    as_feed,
     classify,
     generator_deliveries,
     listed_plants,
@@ -91,6 +92,27 @@ def test_an_unusable_response_gives_one_row_that_is_no_record():
     assert only_records(deliveries).count() == 2
 
 
+def test_responses_stand_in_for_a_flattened_feed_in_their_order_of_arrival():
+    saved = responses(
+        page("production", 1, {}, {"period": "?"}),
+        ("production", 2, "{"),
+        page("production", None, {}),
+        page("production", 3, {}),
+    )
+    feed = as_feed(production_deliveries(saved), "production_feed")
+    assert rows(feed, "seq plant_id period") == [
+        (1_000_000, 1, "2021-01"),
+        (1_000_001, 1, "?"),
+        (4_000_000, 3, "2021-01"),
+    ]
+
+
+def test_a_response_id_too_large_for_a_seq_is_an_error():
+    saved = responses(page("production", 1, {}), first_id=2**62)
+    with pytest.raises(Exception, match="No seq fits"):
+        as_feed(production_deliveries(saved), "production_feed").collect()
+
+
 def test_listed_ids_compare_as_numbers_and_keep_their_first_name():
     saved = responses(
         listing("plantid", ("007", None), (8, "Eight"), ("x", "No id"), (None, "No id")),
@@ -124,6 +146,7 @@ def test_a_misnamed_response_file_is_an_error_rather_than_skipped(spark, tmp_pat
 
 @given(st.lists(st.text('a ,;"\\\n\t#ñ\'', min_size=1), min_size=10, max_size=30))
 @example(['ends in \\', '"', '""', "a\r\nb", "a\rb", " padded ", '\\"', "#remark", "x" * 20_000])
+@example(["", None, "null", "\\N"])
 def test_any_text_survives_csv(spark, texts):
     lines = [(n, n, text, text) for n, text in enumerate(texts)]
     path = scratch_path(spark, "atlas")

@@ -1,5 +1,7 @@
 """The streaming jobs under late records, restarts and batches that Spark hands over twice."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -192,3 +194,16 @@ def test_a_replay_delivers_every_row_once_in_rising_batches(spark, arrivals):
     replay(production_feed(*({"seq": seq} for seq in arrivals)).select("seq"), "seq", note)
     assert [seq for batch in batches for seq in batch] == arrivals
     assert len(batches) == min(len(arrivals), 3)
+
+
+def test_a_file_that_lands_with_an_old_date_is_not_skipped(spark, tmp_path):
+    folder, seen = tmp_path / "landing", []
+    folder.mkdir()
+    landing = Landing(str(folder), str(tmp_path / "checkpoint"), json_files=True)
+    for response_id, modified in [(1, 1_700_000_000), (2, 1_000_000_000)]:
+        file = folder / f"{response_id}-generator-7.json"
+        file.write_text("{}")
+        os.utime(file, (modified, modified))
+        saved = landing.read(spark, "feed_responses")
+        landing.run(saved, lambda batch: seen.extend(rows(batch, "response_id")))
+    assert seen == [1, 2]
