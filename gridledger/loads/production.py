@@ -17,6 +17,7 @@ from gridledger.loads.screening import (
 )
 from gridledger.operators.groups import keep_first
 from gridledger.scratch import materialize, materialize_all, scratch_scope, temp_table
+from gridledger.session import run_together
 from gridledger.sources.records import MEASURES, drop_subtotals
 from gridledger.sources.responses import (
     first_listings,
@@ -79,12 +80,14 @@ def prepare_production_load(
     plants = production_only_plants(warehouse["plants"], screened, listed.unionByName(newly_listed))
     records = accepted_generation(screened)
     facts = new_facts(warehouse.near("production", records), records, on_duplicate)
-    changes = [
-        Append("production", facts),
-        Append("listed_plants", newly_listed),
-        quarantine_refused(screened.unionByName(lists, allowMissingColumns=True)),
-    ]
-    return Load(materialize(plants), changes)
+    refused = quarantine_refused(screened.unionByName(lists, allowMissingColumns=True))
+    new_plants, *staged = run_together(
+        warehouse.spark,
+        lambda: materialize(plants),
+        lambda: warehouse.stage("production", facts),
+        lambda: warehouse.stage("listed_plants", newly_listed),
+    )
+    return Load(new_plants, [*staged, refused])
 
 
 def load_production(

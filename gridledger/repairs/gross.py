@@ -38,7 +38,7 @@ def restate_gross_generation(warehouse: Warehouse, feed: DataFrame) -> DataFrame
     production, fuels = warehouse["production"], warehouse["fuels"]
     plants = materialize(clipped_plants(production))
     records = drop_subtotals(feed).join(plants, "plant_id", "semi")
-    screened = screen_production_records(records, fuels, measures=["gross"])
+    screened = materialize(screen_production_records(records, fuels, measures=["gross"]))
     facts = production.join(plants, "plant_id", "semi")
     facts = materialize(restated_facts(facts, accepted(screened), fuels))
     changed = facts.where("NOT gross_generation <=> old_gross")
