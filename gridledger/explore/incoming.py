@@ -6,11 +6,10 @@ from pyspark.sql.functions import expr
 from gridledger.domain import ARRIVAL, GENERATOR_KEY, OLDEST_FIRST
 from gridledger.functions.parsing import parse_decimal, parse_month
 from gridledger.functions.text import fold, match_text
-from gridledger.loads.history import monthly_snapshots
 from gridledger.loads.lookups import listed_codes
 from gridledger.loads.screening import with_fuel_ids
 from gridledger.operators import clashes, groups, merging, numbering
-from gridledger.operators.intervals import collapse_runs
+from gridledger.operators.runs import collapse_runs
 from gridledger.schemas import CAPACITY
 from gridledger.sources.csv_files import typed_atlas
 from gridledger.sources.folder import DataFolder
@@ -76,7 +75,7 @@ def capacity_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def ownership_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """From when to when each generator was reported under each of its owners."""
     snapshots = generator_snapshots(DataFolder(spark, data_dir)["generator_feed"])
-    runs = collapse_runs(monthly_snapshots(snapshots), GENERATOR_KEY, ["entity_id"])
+    runs = collapse_runs(snapshots, GENERATOR_KEY, ["entity_id"], ARRIVAL)
     return runs.drop("run_no", "is_latest")
 
 

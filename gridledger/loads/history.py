@@ -5,7 +5,7 @@ from pyspark.sql.functions import expr
 
 from gridledger.domain import ARRIVAL, GENERATOR_KEY
 from gridledger.operators.groups import keep_first
-from gridledger.operators.intervals import collapse_runs
+from gridledger.operators.runs import collapse_runs, gather_years, months_of_years, runs_of_years
 from gridledger.plans import statuses
 from gridledger.schemas import TABLES
 from gridledger.scratch import materialize
@@ -21,14 +21,9 @@ _INGESTED_MONTHS = "ingested_snapshots"
 _MONTHS_OF = {"status_intervals": _INGESTED_MONTHS, "status_runs": "status_snapshots"}
 
 
-def monthly_snapshots(snapshots: DataFrame) -> DataFrame:
-    """One snapshot per generator and month. Of a month sent twice, the first arrival counts."""
-    return keep_first(snapshots, _GENERATOR_MONTH, ARRIVAL)
-
-
 def status_runs(snapshots: DataFrame) -> DataFrame:
-    """Each generator's runs of one status."""
-    runs = collapse_runs(monthly_snapshots(snapshots), GENERATOR_KEY, ["status"])
+    """Each generator's runs of one status. Of a month sent twice, the first arrival counts."""
+    runs = collapse_runs(snapshots, GENERATOR_KEY, ["status"], ARRIVAL)
     return TABLES["status_runs"].conform(runs)
 
 
@@ -38,7 +33,7 @@ def replace_status_history(
     """Give the generators in ``snapshots`` their ``runs`` as their whole history."""
     changes: list[Change] = [Upsert("status_intervals", runs)]
     if warehouse.has_table(_INGESTED_MONTHS):
-        changes.append(Upsert(_INGESTED_MONTHS, monthly_snapshots(snapshots)))
+        changes.append(Upsert(_INGESTED_MONTHS, keep_first(snapshots, _GENERATOR_MONTH, ARRIVAL)))
     return changes
 
 
@@ -71,11 +66,12 @@ def extend_status_history(warehouse: Warehouse, snapshots: DataFrame, table: str
     generators = batch.select(*GENERATOR_KEY).distinct()
     known = warehouse.near(months, generators).join(generators, GENERATOR_KEY, "semi")
     both = known.selectExpr("*", "false AS fresh").union(batch.selectExpr("*", "true AS fresh"))
-    monthly = materialize(keep_first(both, _GENERATOR_MONTH, [*ARRIVAL, "fresh"]))
+    years = materialize(gather_years(both, GENERATOR_KEY, ["status"], [*ARRIVAL, "fresh"]))
+    fresh = months_of_years(years).where("fresh").selectExpr("*", "state.status")
     new_months, runs = run_together(
         warehouse.spark,
-        lambda: warehouse.stage(months, monthly.where("fresh")),
-        lambda: materialize(collapse_runs(monthly, GENERATOR_KEY, ["status"])),
+        lambda: warehouse.stage(months, fresh),
+        lambda: materialize(runs_of_years(years, GENERATOR_KEY, ["status"])),
     )
     return [new_months, Upsert(table, runs)]
 
@@ -83,12 +79,9 @@ def extend_status_history(warehouse: Warehouse, snapshots: DataFrame, table: str
 def generator_versions(feed: DataFrame) -> DataFrame:
     """Every version of each generator's owner, fuel and capacity, with the months it was seen."""
     readable = "nameplate_mw_text IS NULL OR nameplate_mw IS NOT NULL"
-    monthly = monthly_snapshots(generator_snapshots(feed).where(readable))
-    versions = collapse_runs(
-        monthly.withColumn("fuel_code", expr("upper(fuel_code)")),
-        GENERATOR_KEY,
-        ["entity_id", "fuel_code", "nameplate_mw"],
-    )
+    snapshots = generator_snapshots(feed.withColumn("fuel_code", expr("upper(fuel_code)")))
+    tracked = ["entity_id", "fuel_code", "nameplate_mw"]
+    versions = collapse_runs(snapshots.where(readable), GENERATOR_KEY, tracked, ARRIVAL)
     return TABLES["generator_history"].conform(versions.withColumnRenamed("run_no", "version_no"))
 
 

@@ -26,40 +26,6 @@ def forward(intervals: DataFrame) -> DataFrame:
     return intervals.where("start_month <= end_month")
 
 
-def collapse_runs(snapshots: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Compress one row per key and ``report_month`` into runs of equal ``values``.
-
-    Only a change ends a run; missing months don't, and null equals null. Each run has its
-    ``run_no`` from 1, its first and last observed month, the number of its ``snapshots``, and
-    whether it ``is_latest`` for its key.
-    """
-    window = _in_time_order(keys, "report_month")
-    as_before, as_after = (
-        " AND ".join(f"{value} <=> {neighbour}({value}) OVER ({window})" for value in values)
-        for neighbour in ("lag", "lead")
-    )
-    return (
-        snapshots.selectExpr(
-            *keys,
-            *values,
-            "report_month",
-            f"row_number() OVER ({window}) AS position",
-            f"lead(report_month) OVER ({window}) IS NULL AS is_latest",
-            f"lag(report_month) OVER ({window}) IS NULL OR NOT ({as_before}) AS opens",
-            f"NOT ({as_after}) AS closes",
-        )
-        .where("opens OR closes OR is_latest")
-        .selectExpr("*", f"count_if(opens) OVER ({window} {_SO_FAR}) AS run_no")
-        .groupBy(*keys, "run_no", *values)
-        .agg(
-            expr("min(report_month) AS start_month"),
-            expr("max(report_month) AS end_month"),
-            expr("max(position) - min(position) + 1L AS snapshots"),
-            expr("bool_or(is_latest) AS is_latest"),
-        )
-    )
-
-
 def merge_intervals(
     intervals: DataFrame, keys: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:

@@ -13,6 +13,8 @@ from gridledger.sources.records import production_records
 # The most records that the service returns for one request.
 PAGE_SIZE = 5_000
 
+_PAGE_ENDS = ["min(struct(period, seq)) AS first", "max(struct(period, seq)) AS last"]
+
 
 def reconcile_subtotals(feed: DataFrame, tolerance_mwh: int = 1) -> DataFrame:
     """The plant months whose subtotal is missing, stands alone, or is not the sum of its records.
@@ -48,23 +50,20 @@ def reconcile_subtotals(feed: DataFrame, tolerance_mwh: int = 1) -> DataFrame:
     )
 
 
-def _summarise_pages(records: DataFrame, page_no: str) -> DataFrame:
+def _whole_plants(records: DataFrame) -> DataFrame:
+    """Each plant's number of distinct ``records``, with the ``first`` and ``last`` of them.
+
+    A plant's records mostly arrive in a row, so 64 neighbouring ``seq`` are shuffled as the bits of
+    one number, in which copies coincide.
+    """
     return (
-        records.selectExpr("*", f"CAST({page_no} AS int) AS page_no")
-        .groupBy("plant_id", "page_no")
+        records.groupBy("plant_id", expr("shiftright(seq, 6)"))
+        .agg(expr("bit_or(shiftleft(1L, seq & 63)) AS seen"), *map(expr, _PAGE_ENDS))
+        .groupBy("plant_id")
         .agg(
-            expr("count(*) AS records"),
-            expr("min(struct(period, seq)) AS first"),
-            expr("max(struct(period, seq)) AS last"),
-        )
-        .selectExpr(
-            "plant_id",
-            "page_no",
-            "records",
-            "first.period AS first_period",
-            "first.seq AS first_seq",
-            "last.period AS last_period",
-            "last.seq AS last_seq",
+            expr("sum(bit_count(seen)) AS records"),
+            expr("min(first) AS first"),
+            expr("max(last) AS last"),
         )
     )
 
@@ -76,12 +75,23 @@ def pages(feed: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     records are numbered by a distributed sort and not by a window.
     """
     records = feed.select("plant_id", "period", "seq")
-    hot = materialize(records.groupBy("plant_id").count().where(f"count > {page_size:d}"))
-    short = records.join(hot, "plant_id", "anti").repartition("plant_id").distinct()
+    plants, fits = materialize(_whole_plants(records)), f"records <= {page_size:d}"
+    hot = materialize(plants.where(f"NOT {fits}").select("plant_id"))
     long = records.join(hot, "plant_id", "semi").distinct()
-    numbered = number_rows(long, ["plant_id"], ["period", "seq"], "position")
-    cut = _summarise_pages(numbered, f"(position - 1) div {page_size:d}")
-    return _summarise_pages(short, "0").union(cut)
+    cut = (
+        number_rows(long, ["plant_id"], ["period", "seq"], "position")
+        .groupBy("plant_id", expr(f"int((position - 1) div {page_size:d}) AS page_no"))
+        .agg(expr("count(*) AS records"), *map(expr, _PAGE_ENDS))
+    )
+    return cut.unionByName(plants.where(fits).selectExpr("*", "0 AS page_no")).selectExpr(
+        "plant_id",
+        "page_no",
+        "records",
+        "first.period AS first_period",
+        "first.seq AS first_seq",
+        "last.period AS last_period",
+        "last.seq AS last_seq",
+    )
 
 
 def heavy_plants(feed: DataFrame, min_share: float = 0.01) -> DataFrame:

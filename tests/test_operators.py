@@ -13,6 +13,7 @@ from gridledger import sizes
 from gridledger.operators import clashes, groups, intervals, merging, numbering, pivot
 from gridledger.operators.components import connected_components
 from gridledger.operators.nearest import EARTH_RADIUS_M, nearest_site
+from gridledger.operators.runs import collapse_runs
 from gridledger.operators.spelling import one_edit_links
 from tests.samples import frame, rows
 
@@ -130,12 +131,23 @@ def test_runs_equal_those_of_a_loop(statuses):
     snapshots = [(1, month(number), status) for number, status in sorted(statuses.items())]
     runs = [list(run) for _, run in groupby(snapshots, key=lambda snapshot: snapshot[2])]
     expected = [(n, run[0][2], run[0][1], run[-1][1], len(run)) for n, run in enumerate(runs, 1)]
-    found = intervals.collapse_runs(
+    found = collapse_runs(
         frame("k int, report_month date, status string", snapshots), ["k"], ["status"]
     )
     assert rows(found, "run_no status start_month end_month snapshots") == expected
 
 
+def test_a_run_crosses_years_and_a_repeated_month_keeps_its_first_value():
+    steady = [(1, month(number), "OP", number) for number in range(5, 40) if number != 17]
+    resent = [(1, month(20), "SB", 99), (1, month(30), None, 0), (1, month(30), None, 0)]
+    snapshots = frame("k int, report_month date, status string, t int", steady + resent)
+    assert rows(collapse_runs(snapshots.repartition(3), ["k"], ["status"], ["t"])) == [
+        (1, 1, "OP", month(5), month(29), 24, False),
+        (1, 2, None, month(30), month(30), 1, False),
+        (1, 3, "OP", month(31), month(39), 9, True),
+    ]
+
+
 SPANS = st.lists(st.tuples(st.integers(0, 40), st.integers(-1, 6)), min_size=6, max_size=12)
 
 
