@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
+from gridledger.loads.history import follow_import
 from gridledger.loads.inventory import load_generator_inventory
 from gridledger.loads.lookups import load_lookups
 from gridledger.loads.production import load_production
@@ -46,7 +47,8 @@ def build_warehouse(warehouse: Warehouse, inputs: Tables, run: str = "initial")
 
 def create_warehouse(warehouse: Warehouse, exported: Tables) -> None:
     """Replace the six tables that reports read by exported ones, laid out for those reports."""
-    warehouse.commit(*(Replace(name, exported[name]) for name in STORED))
+    tables = [Replace(name, exported[name]) for name in STORED]
+    warehouse.commit(*tables, *follow_import(warehouse, exported))
 
 
 def table_sizes(warehouse: Warehouse) -> DataFrame:

@@ -7,11 +7,11 @@ from gridledger.domain import ARRIVAL, GENERATOR_KEY
 from gridledger.operators.groups import keep_first
 from gridledger.operators.runs import collapse_runs, gather_years, months_of_years, runs_of_years
 from gridledger.plans import statuses
-from gridledger.schemas import TABLES
+from gridledger.schemas import TABLES, Tables
 from gridledger.scratch import materialize
 from gridledger.session import run_together
 from gridledger.sources.records import generator_snapshots
-from gridledger.sources.warehouse import Append, Change, Replace, Upsert, Warehouse
+from gridledger.sources.warehouse import Change, Replace, Upsert, Warehouse
 
 _GENERATOR_MONTH = [*GENERATOR_KEY, "report_month"]
 
@@ -45,14 +45,21 @@ def load_status_intervals(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     return runs
 
 
-def adopt_status_history(warehouse: Warehouse) -> None:
-    """Let batches extend the intervals of a warehouse that was built or imported in one go.
+def _assumed_months(tables: Tables) -> Change:
+    """Count every month that the intervals cover as observed, and as earlier than any delivery."""
+    months = statuses.monthly(tables).selectExpr("*", "NULL AS seq", "NULL AS record_no")
+    return Replace(_INGESTED_MONTHS, months)
 
-    Every month that those intervals cover counts as observed, and as earlier than any delivery.
-    """
+
+def adopt_status_history(warehouse: Warehouse) -> None:
+    """Let batches extend the intervals of a warehouse that was built or imported in one go."""
     if warehouse.has_table("status_intervals") and not warehouse.has_table(_INGESTED_MONTHS):
-        months = statuses.monthly(warehouse).selectExpr("*", "NULL AS seq", "NULL AS record_no")
-        warehouse.commit(Append(_INGESTED_MONTHS, months))
+        warehouse.commit(_assumed_months(warehouse))
+
+
+def follow_import(warehouse: Warehouse, exported: Tables) -> list[Change]:
+    """Have later batches extend the ``exported`` intervals, not the history that those replace."""
+    return [_assumed_months(exported)] if warehouse.has_table(_INGESTED_MONTHS) else []
 
 
 def extend_status_history(warehouse: Warehouse, snapshots: DataFrame, table: str) -> list[Change]:

@@ -6,6 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gridledger.loads import history
+from gridledger.loads.build import create_warehouse
+from gridledger.schemas import STORED
 from gridledger.sources.records import generator_snapshots
 from gridledger.sources.warehouse import Warehouse
 from gridledger.streaming import generation, generators
@@ -182,6 +184,12 @@ def test_a_history_that_a_load_replaced_does_not_return_with_the_next_batch(ware
         (1, "quiet", "OP", "2021-01", "2021-03"),
     ]
 
+    exported = {name: warehouse[name] for name in STORED}
+    exported["status_intervals"] = intervals((1, "G1", "SB", "2020-05", "2021-03"))
+    create_warehouse(warehouse, exported)
+    extend({"period": "2021-04", "status": "SB"})
+    assert rows(warehouse["status_intervals"]) == [(1, "G1", "SB", "2020-05", "2021-04")]
+
 
 @pytest.mark.parametrize("arrivals", [[], [5], [-(2**63), 0, 0, 2**63 - 1], list(range(50))])
 def test_a_replay_delivers_every_row_once_in_rising_batches(spark, arrivals):
