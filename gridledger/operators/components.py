@@ -8,28 +8,29 @@ nodes whatever the graph's shape, so even a long chain takes a logarithmic numbe
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from gridledger.scratch import materialize
+from gridledger.scratch import materialize, scratch_scope
 
-# Contraction stops once the remaining links fit comfortably into the memory of one task.
-LINKS_PER_TASK = 200_000
+# A star of any size vanishes in three passes under one hash; a fresh hash would only halve it.
+PASSES_PER_HASH = 3
 
 
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of undirected ``(node, other)`` links, giving ``(node, component)``.
 
     The label is some node of the component. A node that is linked only to itself is left out.
     """
-    links = materialize(_distinct_links(links))
-    merges = []
-    while links.count() > links_per_task:
-        merged = materialize(_merge_into_neighbours(links, seed=len(merges)))
-        merges.append(merged)
-        links = _relabel(_relabel(links, "node", merged), "other", merged)
+    with scratch_scope(links.sparkSession) as keep:
         links = materialize(_distinct_links(links))
-    labels = materialize(_label_remainder(links))
-    for merged in reversed(merges):
-        labels = materialize(_relabel(merged, "component", labels))
-    return labels
+        merges = []
+        while not merges or not links.isEmpty():
+            merged = materialize(_merge_into_neighbours(links, len(merges) // PASSES_PER_HASH))
+            merges.append(merged)
+            links = _relabel(_relabel(links, "node", merged), "other", merged)
+            links = materialize(_distinct_links(links))
+        labels = merges.pop()
+        for merged in reversed(merges):
+            labels = _relabel(merged, "component", labels)
+        return keep(labels)
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
@@ -50,29 +51,3 @@ def _merge_into_neighbours(links: DataFrame, seed: int) -> DataFrame:
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     labelled = rows.join(labels.toDF(column, "_label"), column, "left")
     return labelled.withColumn(column, expr(f"coalesce(_label, {column})")).select(*rows.columns)
-
-
-def _label_remainder(links: DataFrame) -> DataFrame:
-    # Self-contained, so that executors can run it without this package being installed on them.
-    def union_find(batches):
-        import pyarrow
-
-        parent, node_type = {}, None
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            node_type = batch["node"].type
-            for node, other in zip(batch["node"].to_pylist(), batch["other"].to_pylist()):
-                parent[root(other)] = root(node)
-        if parent:
-            nodes = pyarrow.array(list(parent), node_type)
-            roots = pyarrow.array([root(node) for node in parent], node_type)
-            yield pyarrow.record_batch([nodes, roots], ["node", "component"])
-
-    node_type = links.schema["node"].dataType.simpleString()
-    return links.coalesce(1).mapInArrow(union_find, f"node {node_type}, component {node_type}")

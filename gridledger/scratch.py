@@ -5,7 +5,7 @@ removes when the application ends.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -46,8 +46,12 @@ def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     Unlike a cache, the copy cuts the lineage, survives the loss of executors, and gives later
     joins a measured size to plan with.
     """
+    return _write_copy(_SCOPE.get([]), rows, split_by)
+
+
+def _write_copy(scope: list[str], rows: DataFrame, split_by: str | None = None) -> DataFrame:
     path = scratch_path(rows.sparkSession, "table")
-    _SCOPE.get([]).append(path)
+    scope.append(path)
     rows.write.parquet(path, partitionBy=split_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -58,12 +62,16 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Drop the copies that :func:`materialize` writes inside the block as soon as it ends."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Drop the copies that :func:`materialize` writes inside the block as soon as it ends.
+
+    The block is given a function that materializes a result which is to outlast it.
+    """
+    keep = partial(_write_copy, _SCOPE.get([]))
     written: list[str] = []
     outer = _SCOPE.set(written)
     try:
-        yield
+        yield keep
     finally:
         _SCOPE.reset(outer)
         for path in written:

@@ -194,13 +194,12 @@ def test_too_many_pivot_headings_are_an_error(configure, readings):
         pivot.pivot_headings(readings, "t")
 
 
-@pytest.mark.parametrize("links_per_task", [10_000, 40])
-def test_components_of_a_chain_a_star_and_scattered_links(links_per_task):
+def test_components_of_a_chain_a_star_and_scattered_links():
     chance = random.Random(1)
     links = [(n, n + 1) for n in range(300)] + [(400, n) for n in range(401, 500)]
     links += [tuple(chance.sample(range(600, 800), 2)) for _ in range(90)]
     given_links = frame("node bigint, other bigint", [*links, *links[:5], (999, 999)])
-    labelled = rows(connected_components(given_links, links_per_task), "component node")
+    labelled = rows(connected_components(given_links), "component node")
     found = {frozenset(n for _, n in members) for _, members in groupby(labelled, lambda r: r[0])}
     assert found == partition_of({node for link in links for node in link}, links)
 
