@@ -16,6 +16,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from gridledger.llm.frames import restore, set_aside
 from gridledger.llm.tasks import CACHED_WORDS, map_groups, map_rows
@@ -23,6 +24,8 @@ from gridledger.scratch import materialize, scratch_scope
 
 SEQUENCE_LENGTH = 2048
 ID_BYTES = 4
+# Has everything in which the ways of encoding a text could differ.
+_PROBE = " One two,\tthrée  4\r\n\v\fFIVE!? Größe. it's: xqzj; "
 
 
 def cut_documents(
@@ -49,21 +52,35 @@ def cut_documents(
 
 
 def _encoder(definition: str) -> Callable[[str], bytes]:
-    """If the tokenizer drops white space, a text's ids are those of its words, which recur."""
+    """The quickest of three ways to a text's ids that agrees with the tokenizer itself.
+
+    If that drops white space, a text's ids are those of its words, which recur. If it also splits
+    off punctuation and ignores case, a plain word can go straight to its merges.
+    """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    merge = tokenizer.model.tokenize
+    spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
 
     def whole(text: str) -> bytes:
         return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    word_ids = lru_cache(CACHED_WORDS)(lambda word: whole(word.decode()))
+    def by_word(encode: Callable[[str], bytes]) -> Callable[[str], bytes]:
+        word_ids = lru_cache(CACHED_WORDS)(lambda word: encode(word.decode()))
+        return lambda text: b"".join(map(word_ids, text.encode().split()))
+
+    endings = lru_cache(1024)(whole)
 
-    def by_word(text: str) -> bytes:
-        return b"".join(map(word_ids, text.encode().split()))
+    def plain(word: str) -> bytes:
+        stem = word.rstrip(".,;:!?")
+        if not stem.isalpha() or not stem.isascii() and max(stem) > "\xff":
+            return whole(word)
+        tokens = merge(stem.lower() if stem.isascii() else spell(stem.lower())[0][0])
+        return array("I", [token.id for token in tokens]).tobytes() + endings(word[len(stem) :])
 
-    probe = " One two,\tthree  4\r\n\v\ffive "
-    return by_word if by_word(probe) == whole(probe) else whole
+    ways = by_word(plain), by_word(whole), whole
+    return next(encode for encode in ways if encode(_PROBE) == whole(_PROBE))
 
 
 def pack_pieces(
