@@ -66,12 +66,13 @@ def filter_urls(
     """
     url = F.col("url")
     rows = set_aside(pages, url=url, host=url_host(url), path=url_path(url), text=_spelling(url))
+    rows = _keyed(rows)
     ruled = rows.withColumn("fit", _longest_fit(rules)).select("*", "fit.rule", "fit.verdict")
     with scratch_scope(pages.sparkSession) as keep:
         model = model or fit_url_model(ruled.withColumn("accepted", F.col("verdict") == ALLOW))
         scores = keep(_scores(model, materialize(rows.select("text").distinct())))
     odds = model.slope * (F.col("score") - model.midpoint)
-    judged = join_group_values(ruled, scores, ["text"]).withColumns(
+    judged = join_group_values(ruled, scores, ["key"]).withColumns(
         {
             "verdict": F.coalesce("verdict", F.when(odds >= 0, ALLOW).otherwise(BLOCK)),
             "acceptance": (1 + F.tanh(odds / 2)) / 2,
@@ -106,7 +107,7 @@ def fit_url_model(labelled: DataFrame, order: int = 4, held_out: float = 0.2) ->
 
 def _calibrated(model: UrlModel, examples: DataFrame) -> UrlModel:
     """Fit two normal curves of one width to the scores, if they tell the classes apart at all."""
-    scored = examples.join(_scores(model, examples.select("text").distinct()), "text")
+    scored = _keyed(examples).join(_scores(model, examples.select("text").distinct()), "key")
     means = [steady_sum(f"count * pow(score, {power})") / F.sum("count") for power in (1, 2)]
     classes = sorted(scored.groupBy("accepted").agg(*means).collect())
     if len(classes) < 2 or classes[1][1] <= classes[0][1]:
@@ -126,6 +127,11 @@ def _spelling(url: Column) -> Column:
     return F.translate(F.regexp_replace(bare, r"[^!-~]", "*"), "123456789", "0" * 9)
 
 
+def _keyed(texts: DataFrame) -> DataFrame:
+    """Add a short ``key``. It stands for a text, however long, in each of that text's grams."""
+    return texts.withColumn("key", F.md5("text"))
+
+
 def _longest_fit(rules: Sequence[Rule]) -> Column:
     dotted_host, path = F.concat(F.lit("."), "host"), F.col("path")
     fits = [
@@ -146,12 +152,12 @@ def _grams(texts: DataFrame, order: int) -> DataFrame:
 
 
 def _scores(model: UrlModel, texts: DataFrame) -> DataFrame:
-    """The mean log-likelihood ratio per character of distinct texts: ``text, score``."""
-    grams = _grams(texts, model.order)
+    """The mean log-likelihood ratio per character of distinct texts: ``key, score``."""
+    grams = _grams(_keyed(texts), model.order)
     ratios = materialize(_log_ratios(model, grams.select("gram").distinct()))
     return (
         grams.join(broadcast_if_few(ratios), "gram")
-        .groupBy("text")
+        .groupBy("key")
         .agg(F.expr("sum(millionths) / count(*) / 1e6 AS score"))
     )
 
