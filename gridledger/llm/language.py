@@ -119,7 +119,7 @@ def _identify(kinds: np.ndarray, model: LanguageModel, tolerance: float, text: s
     grams, weights, length_class = _vector(kinds, model.idf, text)
     if not len(grams) or not model.languages:
         return UNDETERMINED, 0.0, not len(grams)
-    cosines = weights @ model.centroids[grams]
+    cosines = weights @ model.centroids.take(grams, axis=0)
     language, cosine = model.languages[cosines.argmax()], min(float(cosines.max()), 1.0)
     return language, cosine, bool(cosine < tolerance * model.usual[language][length_class])
 
@@ -185,7 +185,7 @@ def _calibrated(model: LanguageModel, labelled: DataFrame, kinds: np.ndarray) ->
         for language, text in rows:
             grams, weights, length_class = _vector(kinds, model.idf, text)
             if len(grams) and language in columns:
-                cosines = weights @ model.centroids[grams]
+                cosines = weights @ model.centroids.take(grams, axis=0)
                 yield language, length_class, cosines.argmax(), cosines[columns[language]].max()
 
     cells = (

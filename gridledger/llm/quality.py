@@ -145,6 +145,9 @@ def _statistics(data: bytes, words: np.ndarray) -> np.ndarray:
     size, word_count = max(len(data), 1), max(len(words), 1)
     byte_shares = _BYTE_MASKS @ np.bincount(np.frombuffer(data, np.uint8), minlength=256) / size
     _, repeats = np.unique(words, return_counts=True)
+    # Unlike single words, phrases of four hardly recur in good prose however long it is.
+    phrases = words[:-3] * 27 + words[1:-2] * 9 + words[2:-1] * 3 + words[3:]
+    phrases.sort()
     lines = Counter(filter(None, map(bytes.strip, data.splitlines())))
     line_count = max(lines.total(), 1)
     return np.array(
@@ -153,7 +156,7 @@ def _statistics(data: bytes, words: np.ndarray) -> np.ndarray:
             np.log1p(len(words)),
             np.log1p(len(data) / word_count),
             np.log1p(len(words) / line_count),
-            1 - len(repeats) / word_count,
+            np.count_nonzero(phrases[1:] == phrases[:-1]) / word_count,
             (repeats.max(initial=1) - 1) / word_count,
             np.count_nonzero(words[1:] == words[:-1]) / word_count,
             sum(len(line) * (times - 1) for line, times in lines.items()) / size,
