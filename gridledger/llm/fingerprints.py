@@ -5,13 +5,15 @@ place an edit even in a text of one paragraph. A line break ends a paragraph. A
 blank line, or after a paragraph whose hash says so; inserting a paragraph therefore shifts no other
 section. Every character belongs to exactly one leaf, white space included.
 
-Trees can be stored and compared later without their texts. Both steps are column expressions: they
+Trees can be stored and compared later without their texts. All steps are column expressions: they
 shuffle nothing and read no other column or row, so repeated rows get equal results and an empty
 table stays empty.
 """
 
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from hashlib import sha256
 from typing import NamedTuple
 
@@ -26,18 +28,26 @@ from gridledger.llm.tasks import map_texts
 # The arrays describe the nodes in pre-order: the first 64 bits of each one's hash, the code points
 # that it covers, and the number of nodes below it.
 TREE = "struct<root string, hashes array<long>, lengths array<int>, descendants array<int>>"
-COMPARISON = "struct<equal boolean, likeness double, edits array<struct<start long, length long>>>"
+_VERDICT = "equal boolean, likeness double, edits array<struct<start long, length long>>"
+COMPARISON = f"struct<{_VERDICT}>"
+VERSIONS = f"struct<root string, others array<struct<root string, {_VERDICT}>>>"
 
 PARAGRAPHS_PER_SECTION = 4
-_PARAGRAPH = re.compile(r"[^\n]*\n(?:\r?\n)*|[^\n]+")
+# A task remembers the branches of this many recent paragraphs, unless they are longer than that.
+CACHED_PARAGRAPHS = 2048
+CACHED_LENGTH = 8192
+_PARAGRAPH = re.compile(r"[^\n]*+\n(?:\r?\n)*+|[^\n]+")
 _BLANK_LINE = ("\n\n", "\n\r\n")
-_SENTENCE_END = re.compile(r"(?<=[.!?] )|(?<=[。！？])")
+_SENTENCE = re.compile(r"(?s)(?=.)[^.!?。]*+[.!?。]*+\s*+")
 
 
-class _Node(NamedTuple):
+class _Branch(NamedTuple):
+    """A node's full hash, and the arrays of :data:`TREE` for it and all below it."""
+
     digest: bytes
-    length: int
-    children: list
+    hashes: list[int]
+    lengths: list[int]
+    descendants: list[int]
 
 
 def fingerprint(text: Column | str) -> Column:
@@ -62,39 +72,68 @@ def compare(tree: Column | str, other: Column | str) -> Column:
     return compare_trees(tree, other)
 
 
-def _parent(level: bytes, children: list[_Node]) -> _Node:
-    """Each level hashes under a tag of its own, so that no text can pose as a branch."""
-    digest = sha256(level + b"".join([child.digest for child in children])).digest()
-    return _Node(digest, sum([child.length for child in children]), children)
+def compare_texts(text: Column | str, *others: Column | str) -> Column:
+    """Fingerprint a text and other :data:`VERSIONS` of it, and :func:`compare` it with each.
+
+    No tree leaves the task, and a paragraph that the texts share is hashed once.
+    """
+    arrow_type = to_arrow_type(DataType.fromDDL(VERSIONS))
+
+    @arrow_udf(VERSIONS)
+    def compare_versions(*columns: pa.Array) -> pa.Array:
+        cached = lru_cache(CACHED_PARAGRAPHS)(_paragraph)
+
+        def branch(paragraph: str) -> _Branch:
+            return (cached if len(paragraph) <= CACHED_LENGTH else _paragraph)(paragraph)
 
+        results = []
+        for versions in zip(*columns):
+            own, *trees = (_tree(value.as_py() or "", branch) for value in versions)
+            results.append((own["root"], [(tree["root"], *_compare(own, tree)) for tree in trees]))
+        return pa.array(results, arrow_type)
 
-def _sections(text: str) -> Iterator[_Node]:
+    return compare_versions(text, *others)
+
+
+def _paragraph(text: str) -> _Branch:
+    """Each level hashes under a tag of its own, so that no text can pose as a branch."""
+    sentences = _SENTENCE.findall(text)
+    leaves = b"".join([sha256(b"L" + sentence.encode()).digest() for sentence in sentences])
+    digest = sha256(b"P" + leaves).digest()
+    return _Branch(
+        digest,
+        array("q", digest + leaves)[::4].tolist(),
+        [len(text), *map(len, sentences)],
+        [len(sentences)] + [0] * len(sentences),
+    )
+
+
+def _parent(tag: bytes, children: list[_Branch]) -> _Branch:
+    digest = sha256(tag + b"".join([child.digest for child in children])).digest()
+    hashes, lengths, descendants = [array("q", digest)[0]], [0], [0]
+    for child in children:
+        hashes += child.hashes
+        lengths += child.lengths
+        descendants += child.descendants
+        lengths[0] += child.lengths[0]
+    descendants[0] = len(hashes) - 1
+    return _Branch(digest, hashes, lengths, descendants)
+
+
+def _sections(text: str, branch: Callable[[str], _Branch]) -> Iterator[_Branch]:
     paragraphs = []
     for paragraph in _PARAGRAPH.findall(text):
-        sentences = filter(None, _SENTENCE_END.split(paragraph))
-        leaves = [_Node(sha256(b"L" + part.encode()).digest(), len(part), []) for part in sentences]
-        paragraphs.append(node := _parent(b"P", leaves))
-        if paragraph.endswith(_BLANK_LINE) or node.digest[-1] % PARAGRAPHS_PER_SECTION == 0:
+        paragraphs.append(last := branch(paragraph))
+        if paragraph.endswith(_BLANK_LINE) or last.digest[-1] % PARAGRAPHS_PER_SECTION == 0:
             yield _parent(b"S", paragraphs)
             paragraphs = []
     if paragraphs:
         yield _parent(b"S", paragraphs)
 
 
-def _tree(text: str) -> tuple:
-    hashes, lengths, descendants = [], [], []
-
-    def visit(node: _Node) -> None:
-        place = len(hashes)
-        hashes.append(int.from_bytes(node.digest[:8], signed=True))
-        lengths.append(node.length)
-        descendants.append(0)
-        for child in node.children:
-            visit(child)
-        descendants[place] = len(hashes) - place - 1
-
-    visit(root := _parent(b"R", list(_sections(text))))
-    return root.digest.hex(), hashes, lengths, descendants
+def _tree(text: str, branch: Callable[[str], _Branch] = _paragraph) -> dict:
+    root = _parent(b"R", list(_sections(text, branch)))
+    return root._asdict() | {"root": root.digest.hex()}
 
 
 def _compare(tree: dict, other: dict) -> tuple:
@@ -108,16 +147,15 @@ def _compare(tree: dict, other: dict) -> tuple:
 def _edits(tree: dict, other: dict) -> list[tuple[int, int]]:
     """Descend only into the branches that ``other`` lacks, and join neighbouring leaves."""
     shared = set(other["hashes"])
-    nodes = list(zip(tree["hashes"], tree["lengths"], tree["descendants"]))
-    edits, place, position = [], 0, 0
-    while place < len(nodes):
-        digest, length, descendants = nodes[place]
+    hashes, lengths, descendants = tree["hashes"], tree["lengths"], tree["descendants"]
+    edits, place, start, position = [], 0, 0, 0
+    while place < len(hashes):
+        if hashes[place] in shared:
+            if position > start:
+                edits.append((start, position - start))
+            start = position = position + lengths[place]
+            place += descendants[place]
+        elif not descendants[place]:
+            position += lengths[place]
         place += 1
-        if digest in shared:
-            place += descendants
-            position += length
-        elif length and not descendants:
-            start = edits.pop()[0] if edits and sum(edits[-1]) == position else position
-            position += length
-            edits.append((start, position - start))
-    return edits
+    return [*edits, (start, position - start)] if position > start else edits
