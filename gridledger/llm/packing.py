@@ -114,7 +114,9 @@ def pack_pieces(
     return restore(numbered.join(places, "item", "left"), "sequence_id", "offset")
 
 
-def _pack_levels(items: DataFrame, capacity: int, enough: float, group_size: int) -> list[DataFrame]:
+def _pack_levels(
+    items: DataFrame, capacity: int, enough: float, group_size: int
+) -> list[DataFrame]:
     """Pack until one group has held all underfull bins, or their number has stopped falling."""
     levels, groups_before = [], math.inf
     while True:

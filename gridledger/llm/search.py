@@ -27,10 +27,8 @@ def quantize(vector: Column | str, scale: float) -> Column:
     Null if the vector is null, or has a component that is null or not finite.
     """
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < math.inf))
-    entries = F.transform(
-        vector,
-        lambda x, place: F.struct(place.alias("term"), F.floor(x.cast("double") * scale).alias("x")),
-    )
+    steps = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
+    entries = F.transform(steps, lambda x, place: F.struct(place.alias("term"), x.alias("x")))
     return F.when(finite, F.map_from_entries(F.filter(entries, lambda entry: entry["x"] != 0)))
 
 

@@ -72,7 +72,8 @@ def write_warc(
         )
         bounds = _shard_bounds(outline, shard_bytes)
         ordered = _in_shards(rows, _revisits(outline, revisit_bytes), bounds)
-        map_rows(ordered, partial(_write_shards, folder, date, file_bytes), MANIFEST).write.json(draft)
+        manifest = map_rows(ordered, partial(_write_shards, folder, date, file_bytes), MANIFEST)
+        manifest.write.json(draft)
     files.move(spark, draft, f"{folder}/{MANIFEST_FOLDER}")
     return read_manifest(spark, folder)
 
@@ -85,8 +86,8 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """The records of an archive, streamed by a task per file. Damage or loss fails the job."""
     listed = read_manifest(spark, folder).select("file", "records")
-    folder = files.absolute(spark, str(folder))
-    return map_rows(listed.repartition(max(listed.count(), 1)), partial(_read_files, folder), RECORD)
+    read = partial(_read_files, files.absolute(spark, str(folder)))
+    return map_rows(listed.repartition(max(listed.count(), 1)), read, RECORD)
 
 
 def _shard_bounds(outline: DataFrame, shard_bytes: int) -> list[int]:

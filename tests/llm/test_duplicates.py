@@ -65,7 +65,11 @@ def test_two_bits_per_minimum_estimate_similarity_without_bias():
 
 @pytest.mark.parametrize(
     "likeness, sizes",
-    [(Likeness(2), {}), (Likeness(2), {"tile_side": 8, "cell_shingles": 6000}), (Likeness(5, 60), {})],
+    [
+        (Likeness(2), {}),
+        (Likeness(2), {"tile_side": 8, "cell_shingles": 1500}),
+        (Likeness(5, 60), {}),
+    ],
 )
 def test_crowded_buckets_give_the_groups_of_brute_force(likeness, sizes):
     values = crowded_corpus()

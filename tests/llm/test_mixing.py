@@ -80,7 +80,7 @@ def test_blocks_are_gapless_and_equal_but_for_the_last_of_each_source(planned):
     assert sorted(blocks) == list(range(len(blocks)))
     last = {blocks[slot][0].source: slot for slot in sorted(blocks)}
     for slot, spans in blocks.items():
-        tokens = sorted(at for span in spans for at in range(span.offset, span.offset + span.length))
+        tokens = sorted(span.offset + at for span in spans for at in range(span.length))
         assert tokens == list(range(len(tokens) if slot in last.values() else 32))
         assert len({span.source for span in spans}) == 1
 

@@ -90,7 +90,8 @@ def test_nulls_repeats_long_payloads_and_clashing_columns(spark, tmp_path):
     forged, long = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\0", "é" * 3_000_000
     rows = [(None, None, None), (1, "http://a.test/é b\r\nX: y", forged), (2, "", long)]
     rows += [(3, "http://c.test/", long)] * 2
-    write_warc(table(f"{PAGES}, id string, payload int", [(*row, "x", 1) for row in rows]), tmp_path)
+    pages = table(f"{PAGES}, id string, payload int", [(*row, "x", 1) for row in rows])
+    write_warc(pages, tmp_path)
     records = read_warc(spark, tmp_path).collect()
     assert [(row.page_id, row.url, row.payload) for row in records] == [
         (None, "about:blank", b""),
