@@ -8,11 +8,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridledger import files
 from gridledger.catalog import JOBS, QUERIES, STREAMS
 from gridledger.loads import build
+from gridledger.loads.relational import normalise_warehouse
 from gridledger.plans.publishing import publish_reports
+from gridledger.repairs.overhaul import repair_warehouse
 from gridledger.schemas import INPUTS, TABLES
 from gridledger.session import LOAD_SETTINGS, start_session
+from gridledger.sizes import buckets_for
 from gridledger.sources.csv_files import write_csv
 from gridledger.sources.extracts import Extracts
 from gridledger.sources.folder import DataFolder
@@ -21,7 +25,7 @@ from gridledger.sources.warehouse import Warehouse
 from gridledger.streaming.landing import Landing
 
 # Options that are handed on, under the same names, to the query or job that has them.
-_HANDED_ON = ("year", "as_of", "fuel_code", "limit", "grain", "on_duplicate", "lots")
+_HANDED_ON = ("year", "as_of", "fuel_code", "limit", "grain", "on_duplicate", "lots", "by")
 _WAREHOUSE_TABLES = [name for name in TABLES if name not in INPUTS]
 
 
@@ -35,7 +39,12 @@ def _inputs(spark: SparkSession, args: Namespace) -> DataFolder:
 
 
 def _writable(spark: SparkSession, args: Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.buckets)
+    """The warehouse to write. A new one's buckets follow the size of its inputs."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if warehouse.version:
+        return warehouse
+    buckets = args.buckets or buckets_for(files.size(spark, args.inputs or args.warehouse))
+    return Warehouse(spark, args.warehouse, buckets)
 
 
 def _existing(spark: SparkSession, args: Namespace) -> Warehouse:
@@ -60,6 +69,11 @@ def _build(spark: SparkSession, args: Namespace) -> None:
     build.build_warehouse(_writable(spark, args), _inputs(spark, args), args.run)
 
 
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Run all routine repairs, or what is left of them, and show their results at once."""
+    repair_warehouse(_existing(spark, args), _inputs(spark, args), args.run)
+
+
 def _import(spark: SparkSession, args: Namespace) -> None:
     """Replace the stored tables by the Parquet exports among the inputs."""
     build.create_warehouse(_writable(spark, args), _inputs(spark, args).exports())
@@ -108,6 +122,13 @@ def _export(spark: SparkSession, args: Namespace) -> None:
         write_csv(rows, f"{args.output}/{name}")
 
 
+def _normalise(spark: SparkSession, args: Namespace) -> None:
+    """Publish the normalized tables as Parquet, holding back the rows that break a foreign key."""
+    tables, output = DataFolder(spark, args.folder), Extracts(spark, args.output)
+    facets = DataFolder(spark, args.inputs or args.folder)["facet_values"]
+    normalise_warehouse(tables, facets, output).show(truncate=False)
+
+
 def _status(spark: SparkSession, args: Namespace) -> None:
     """Print a warehouse's version, finished stages, and how many folders each table is in."""
     warehouse = _existing(spark, args)
@@ -162,6 +183,8 @@ def _parser() -> ArgumentParser:
 
     whole = command(_build, reads, writes)
     whole.add_argument("--run", default="initial", help="name to resume it by")
+    repair = command(_repair, reads, writes)
+    repair.add_argument("--run", default="repair", help="name to resume it by")
     command(_import, reads, writes)
 
     job = command(_job, reads, writes)
@@ -190,6 +213,11 @@ def _parser() -> ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("--normalized", action="store_true", help="tables refer to lookups by id")
 
+    normalise = command(_normalise)
+    normalise.add_argument("folder", help="warehouse or folder of tables")
+    normalise.add_argument("--inputs", help="folder of the code lists, if they lie elsewhere")
+    normalise.add_argument("--output", required=True, help="folder of the normalized tables")
+
     command(_export, reads).add_argument("--output", required=True, help="folder to write into")
     command(_status, reads)
     command(_compact, reads).add_argument("table", choices=_WAREHOUSE_TABLES, metavar="table")

@@ -13,7 +13,7 @@ from gridledger.operators.runs import collapse_runs
 from gridledger.schemas import CAPACITY
 from gridledger.sources.csv_files import typed_atlas
 from gridledger.sources.folder import DataFolder
-from gridledger.sources.records import drop_subtotals, generator_snapshots
+from gridledger.sources.records import arrival, drop_subtotals, generator_snapshots
 
 _LISTING = ["line_no", "plant_id", "plant_name"]
 
@@ -34,19 +34,21 @@ def resolved_production_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The generation record with which each plant's fetch began."""
-    return groups.keep_first(DataFolder(spark, data_dir)["production_feed"], ["plant_id"], ["seq"])
+    feed = DataFolder(spark, data_dir)["production_feed"]
+    return groups.keep_first(feed, ["plant_id"], arrival(feed))
 
 
 def last_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The generation record that arrived last for each plant."""
-    return groups.keep_last(DataFolder(spark, data_dir)["production_feed"], ["plant_id"], ["seq"])
+    feed = DataFolder(spark, data_dir)["production_feed"]
+    return groups.keep_last(feed, ["plant_id"], arrival(feed))
 
 
 def record_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each generation record's position in its plant's period order, to fetch it by offset."""
     feed = DataFolder(spark, data_dir)["production_feed"]
-    records = feed.select("plant_id", "period", "seq").distinct()
-    return numbering.slice_per_key(records, ["plant_id"], ["period", "seq"])
+    records = feed.select("plant_id", "period", *arrival(feed)).distinct()
+    return numbering.slice_per_key(records, ["plant_id"], ["period", *arrival(feed)])
 
 
 def deliveries_of_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,10 +100,10 @@ def provisional_owner_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unused ids, in order of arrival, for the owner names that no stored owner bears."""
     tables = DataFolder(spark, data_dir)
     feed, stored = tables["generator_feed"], tables["entities"]
-    names = feed.groupBy("entity_name").agg(expr("min(seq) AS seq"))
+    names = groups.earliest(feed, ["entity_name"], arrival(feed))
     new = names.where("entity_name IS NOT NULL").join(stored, "entity_name", "anti")
     taken = stored.select("entity_id").union(feed.select("entity_id"))
-    return numbering.assign_ids(taken, new, "entity_id", ["seq"])
+    return numbering.assign_ids(taken, new, "entity_id", arrival(feed))
 
 
 def complete_atlas_listings(spark: SparkSession, data_dir: str) -> DataFrame:

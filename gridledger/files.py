@@ -24,16 +24,16 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted names in ``folder`` that match a glob; none if the folder is missing."""
+    """The sorted paths within ``folder`` that match a glob; none if the folder is missing."""
     system, located = locate(spark, f"{folder}/{pattern}")
-    return sorted(status.getPath().getName() for status in system.globStatus(located) or [])
+    paths = (status.getPath().toString() for status in system.globStatus(located) or [])
+    return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths)
 
 
-def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The last of :func:`list_names`, without fetching the others."""
-    system, located = locate(spark, f"{folder}/{pattern}")
-    matches = system.globStatus(located)
-    return matches[-1].getPath().getName() if matches else None
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of everything under a folder; 0 if it is missing."""
+    system, located = locate(spark, path)
+    return system.getContentSummary(located).getLength() if system.exists(located) else 0
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -5,24 +5,32 @@ from pyspark.sql.functions import expr
 
 _DIGITS = r"\A\d+\z"
 # The cast checks a number's form. This only rules out what it would let pass, other scripts' digits
-# and control characters, and long exponents: rescaling 1e-999999999 would hang a task.
-_NUMBER = r"\A[-+. \d]*+(?:[eE][-+]?0*\d{1,4} *)?\z"
+# and control characters, and vast exponents: rescaling 1e-999999999 would hang a task.
+_NUMBER = r"\A[-+. \d]*+(?:[eE][-+]?0*\d{1,5} *)?\z"
+# Numbers that are 0 without a cast: zero with any exponent, and all with a vast negative one.
+_NOUGHT = r"\A *+[-+]?(?=\.?\d)(?:0*+\.?0*+[eE][-+]?\d++|\d*+\.?\d*+[eE]-0*+\d{6,}+) *\z"
 
 
 def parse_month(text: str) -> Column:
     """The first day of a month written exactly as ``YYYY-MM``."""
     shaped = f"octet_length({text}) = 7 AND instr({text}, '-') = 5"
-    return expr(f"CASE WHEN {shaped} THEN try_cast({text} || '-01' AS date) END")
+    return expr(f"if({shaped}, try_cast({text} || '-01' AS date), NULL)")
 
 
 def parse_decimal(text: str, decimal_type: str) -> Column:
-    """A decimal number that fits its type after rounding halves away from zero."""
-    return expr(f"CASE WHEN {text} RLIKE r'{_NUMBER}' THEN try_cast({text} AS {decimal_type}) END")
+    """A decimal number that fits its type after rounding halves away from zero.
+
+    However long the exponent, too small a number is 0 and too large a one is null.
+    """
+    number = f"if({text} RLIKE r'{_NOUGHT}', '0', if({text} RLIKE r'{_NUMBER}', {text}, NULL))"
+    return expr(f"try_cast({number} AS {decimal_type})")
 
 
 def parse_integer(text: str) -> Column:
-    """A decimal number rounded to a 64-bit integer."""
-    return parse_decimal(text, "decimal(19,0)").try_cast("bigint")
+    """A decimal number that is a 64-bit integer. Rounding an id would make it someone else's."""
+    digits = f"try_cast(try_cast({text} AS decimal(38,19)) AS string)"
+    whole = f"try_cast(replace({digits}, '.{'0' * 19}') AS bigint)"
+    return expr(f"if({text} RLIKE r'{_NUMBER}', {whole}, NULL)")
 
 
 def parse_id(text: str) -> Column:

@@ -1,11 +1,16 @@
 """Comparing and assembling text."""
 
+import re
 import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql.functions import expr
 
 _COMBINING_MARKS = "".join(map(chr, range(0x0300, 0x0370)))
+# Unicode does not take letters with a stroke apart, but their names tell the letter underneath.
+_STROKED = re.compile(r"LATIN SMALL LETTER (\w) WITH STROKE")
+# Letters that count as two.
+_LIGATURES = {"ß": "ss", "æ": "ae", "œ": "oe"}
 
 
 def _plain_letters() -> dict[str, str]:
@@ -13,6 +18,8 @@ def _plain_letters() -> dict[str, str]:
     letters = {}
     for letter in filter(str.islower, map(chr, range(0x00C0, 0x2000))):
         plain = unicodedata.normalize("NFD", letter.casefold()).rstrip(_COMBINING_MARKS)
+        if stroked := _STROKED.match(unicodedata.name(letter, "")):
+            plain = stroked[1].lower()
         if len(plain) == 1 and plain != letter and plain.islower():
             letters[letter] = plain
     return letters
@@ -30,10 +37,10 @@ def fold(text: str) -> Column:
     The result is an ordinary string, so joins and groups on it can hash where a collation would
     make them sort. ASCII text skips the search for accents.
     """
-    return expr(
-        f"CASE WHEN octet_length({text}) = char_length({text}) THEN lower({text}) "
-        f"ELSE translate(lower({text}), '{_ACCENTED}', '{_PLAIN}') END"
-    )
+    plain = f"translate(lower({text}), '{_ACCENTED}', '{_PLAIN}')"
+    for ligature, letters in _LIGATURES.items():
+        plain = f"replace({plain}, '{ligature}', '{letters}')"
+    return expr(f"if(octet_length({text}) = char_length({text}), lower({text}), {plain})")
 
 
 def match_text(left: str, right: str) -> Column:

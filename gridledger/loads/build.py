@@ -1,32 +1,56 @@
 """Making a whole warehouse: from exported tables, or from nothing but the raw inputs."""
 
-import logging
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from gridledger.loads.history import follow_import
-from gridledger.loads.inventory import load_generator_inventory
-from gridledger.loads.lookups import load_lookups
-from gridledger.loads.production import load_production
-from gridledger.loads.taxonomy import load_fuel_hierarchy
+from gridledger.loads.batch import Load, commit_loads
+from gridledger.loads.counties import missing_counties
+from gridledger.loads.history import forget_observed_months
+from gridledger.loads.inventory import prepare_generator_load
+from gridledger.loads.lookups import further_fuels, load_lookups
+from gridledger.loads.production import prepare_production_load
+from gridledger.loads.taxonomy import hierarchy_changes
 from gridledger.quality.constraints import record_violations
-from gridledger.repairs.locations import attach_coordinates, backfill_counties_from_atlas
+from gridledger.repairs.locations import atlas_changes, report_unlocated
 from gridledger.schemas import STORED, Tables
+from gridledger.session import run_together
+from gridledger.sources.responses import generator_deliveries
 from gridledger.sources.warehouse import Replace, Warehouse
+from gridledger.stages import run_stages
+
+
+def load_responses(warehouse: Warehouse, responses: DataFrame, facets: DataFrame) -> None:
+    """Load both feeds side by side, with the result of loading generators and then production."""
+
+    def generators() -> Load:
+        return prepare_generator_load(warehouse, generator_deliveries(responses), facets)
+
+    def production() -> Load:
+        fuels = warehouse.stage("fuels", further_fuels(warehouse, facets))
+        load = prepare_production_load(warehouse, responses, warehouse["fuels"].union(fuels.rows))
+        return Load(load.plants, [fuels, *load.changes])
+
+    commit_loads(warehouse, *run_together(warehouse.spark, generators, production))
+
+
+def load_side_files(
+    warehouse: Warehouse, taxonomy: DataFrame, atlas: DataFrame, facets: DataFrame
+) -> None:
+    """Classify the fuels, and give the plants their counties and coordinates from the atlas."""
+    fuels, plants = run_together(
+        warehouse.spark,
+        lambda: hierarchy_changes(warehouse, taxonomy),
+        lambda: atlas_changes(warehouse, atlas, facets),
+    )
+    warehouse.commit(*plants, *fuels)
+    report_unlocated(warehouse)
+
 
-log = logging.getLogger(__name__)
-
-# The stages in dependency order, each with the inputs that it takes after the warehouse.
-STAGES: dict[str, tuple[Callable, tuple[str, ...]]] = {
-    "lookups": (load_lookups, ("facet_values",)),
-    "generators": (load_generator_inventory, ("feed_responses", "facet_values")),
-    "production": (load_production, ("feed_responses", "facet_values")),
-    "fuel_hierarchy": (load_fuel_hierarchy, ("fuel_taxonomy",)),
-    "counties": (backfill_counties_from_atlas, ("plant_atlas", "facet_values")),
-    "coordinates": (attach_coordinates, ("plant_atlas",)),
-    "constraints": (record_violations, ("facet_values",)),
+STAGES = {
+    "lookups": (load_lookups, ["facet_values"]),
+    "responses": (load_responses, ["feed_responses", "facet_values"]),
+    "side_files": (load_side_files, ["fuel_taxonomy", "plant_atlas", "facet_values"]),
+    "constraints": (record_violations, ["facet_values"]),
 }
 
 
@@ -36,19 +60,15 @@ def build_warehouse(warehouse: Warehouse, inputs: Tables, run: str = "initial")
     The warehouse remembers which stages of a ``run`` have finished, so a restart goes on with the
     interrupted one. Name a new run to load newer inputs into the same warehouse.
     """
-    for stage, (job, needs) in STAGES.items():
-        if f"{run}/{stage}" in warehouse.finished_stages:
-            log.info("Stage %s of run %s has already finished", stage, run)
-            continue
-        log.info("Starting stage %s of run %s", stage, run)
-        job(warehouse, *(inputs[name] for name in needs))
-        warehouse.mark_finished(f"{run}/{stage}")
+    run_stages(warehouse, inputs, run, STAGES)
 
 
 def create_warehouse(warehouse: Warehouse, exported: Tables) -> None:
     """Replace the six tables that reports read by exported ones, laid out for those reports."""
-    tables = [Replace(name, exported[name]) for name in STORED]
-    warehouse.commit(*tables, *follow_import(warehouse, exported))
+    changes = [Replace(name, exported[name]) for name in STORED]
+    if warehouse.has_table("counties"):
+        changes.append(missing_counties(warehouse, exported["plants"], "plant_id"))
+    warehouse.commit(*changes, forget_observed_months(warehouse))
 
 
 def table_sizes(warehouse: Warehouse) -> DataFrame:

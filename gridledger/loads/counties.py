@@ -1,12 +1,13 @@
 """Counties. Within a state, names that differ only in case or accents are one county."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql.functions import expr, lit
 
 from gridledger.domain import UNKNOWN_COUNTY
 from gridledger.functions.text import fold
-from gridledger.operators.groups import join_group_values
-from gridledger.operators.numbering import assign_ids
+from gridledger.operators.groups import earliest, join_group_values
+from gridledger.operators.numbering import assign_entry_ids
+from gridledger.sources.records import arrival
 from gridledger.sources.warehouse import Append, Change, Upsert, Warehouse
 
 COUNTY_KEY = ["state", "county_key"]
@@ -16,22 +17,25 @@ def with_county_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("county_key", fold("county_name"))
 
 
-def _first_mentions(plants: DataFrame, newcomers: DataFrame, order: str) -> DataFrame:
+def _first_mentions(plants: DataFrame, newcomers: DataFrame, *order: str) -> DataFrame:
     """Each county as first spelled: by the stored plants in id order, then by ``newcomers``."""
-    stored = plants.selectExpr("state", "county_name", "false AS is_new", "plant_id AS position")
-    later = newcomers.selectExpr("state", "county_name", "true AS is_new", f"{order} AS position")
+    stored = plants.selectExpr("state", "county_name", "false is_new", "array(plant_id) position")
+    later = newcomers.selectExpr("state", "county_name", "true", f"array({', '.join(order)})")
     first = expr("min(struct(is_new, position, county_name)) AS first")
     counties = with_county_key(stored.union(later)).groupBy(*COUNTY_KEY).agg(first)
     return counties.select(*COUNTY_KEY, "first.*")
 
 
-def missing_counties(warehouse: Warehouse, newcomers: DataFrame, order: str) -> Change:
-    """Give ids, in order of first mention, to the counties of stored plants and ``newcomers``."""
+def missing_counties(warehouse: Warehouse, newcomers: DataFrame, *order: str) -> Change:
+    """Give ids, in order of first mention, to the counties of stored plants and ``newcomers``.
+
+    Every job that places plants comes here, so the stored ones are read only the first time.
+    """
     stored, state = warehouse["counties"], {"state": expr("upper(state)")}
-    plants = warehouse["plants"].withColumns(state)
-    named = _first_mentions(plants, newcomers.withColumns(state), order)
+    plants = warehouse["plants"].where(lit(not warehouse.has_table("counties")))
+    named = _first_mentions(plants.withColumns(state), newcomers.withColumns(state), *order)
     new = named.join(with_county_key(stored), COUNTY_KEY, "anti")
-    return Append("counties", assign_ids(stored, new, "county_id", ["is_new", "position"]))
+    return Append("counties", assign_entry_ids(stored, new, "county_id", ["is_new", "position"]))
 
 
 def respell_counties(plants: DataFrame, moved: DataFrame) -> DataFrame:
@@ -48,9 +52,8 @@ def place_plants(warehouse: Warehouse, moved: DataFrame) -> None:
 
 def ensure_counties(warehouse: Warehouse, feed: DataFrame) -> None:
     """Create every county that stored plants or generator records name. Ids never change."""
-    mentions = (
-        feed.where("state IS NOT NULL")
-        .groupBy("state", expr(f"coalesce(county, '{UNKNOWN_COUNTY}') AS county_name"))
-        .agg(expr("min(seq) AS seq"))
+    named = feed.where("state IS NOT NULL").selectExpr(
+        "*", f"coalesce(county, '{UNKNOWN_COUNTY}') AS county_name"
     )
-    warehouse.commit(missing_counties(warehouse, mentions, "seq"))
+    mentions = earliest(named, ["state", "county_name"], arrival(feed))
+    warehouse.commit(missing_counties(warehouse, mentions, *arrival(feed)))

@@ -4,19 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from gridledger.domain import ARRIVAL, GENERATOR_KEY
-from gridledger.operators.groups import keep_first
-from gridledger.operators.runs import collapse_runs, gather_years, months_of_years, runs_of_years
+from gridledger.operators.runs import (
+    collapse_runs,
+    continue_runs,
+    gather_years,
+    months_of_years,
+    runs_of_years,
+)
 from gridledger.plans import statuses
-from gridledger.schemas import TABLES, Tables
+from gridledger.schemas import TABLES
 from gridledger.scratch import materialize
 from gridledger.session import run_together
 from gridledger.sources.records import generator_snapshots
 from gridledger.sources.warehouse import Change, Replace, Upsert, Warehouse
 
-_GENERATOR_MONTH = [*GENERATOR_KEY, "report_month"]
+_PER_GENERATOR = f"OVER (PARTITION BY {', '.join(GENERATOR_KEY)})"
 
 # A run forgets which of its months were observed, so a late month could not split it. Each table of
-# runs that is loaded in batches therefore has a companion that remembers the monthly statuses.
+# runs therefore has a companion that remembers the monthly statuses.
 _INGESTED_MONTHS = "ingested_snapshots"
 _MONTHS_OF = {"status_intervals": _INGESTED_MONTHS, "status_runs": "status_snapshots"}
 
@@ -27,62 +32,88 @@ def status_runs(snapshots: DataFrame) -> DataFrame:
     return TABLES["status_runs"].conform(runs)
 
 
-def replace_status_history(
-    warehouse: Warehouse, snapshots: DataFrame, runs: DataFrame
-) -> list[Change]:
-    """Give the generators in ``snapshots`` their ``runs`` as their whole history."""
-    changes: list[Change] = [Upsert("status_intervals", runs)]
-    if warehouse.has_table(_INGESTED_MONTHS):
-        changes.append(Upsert(_INGESTED_MONTHS, keep_first(snapshots, _GENERATOR_MONTH, ARRIVAL)))
-    return changes
+def replace_status_history(snapshots: DataFrame, runs: DataFrame) -> list[Change]:
+    """Give the generators in ``snapshots`` those months, and their ``runs``, as their history."""
+    return [Upsert("status_intervals", runs), Upsert(_INGESTED_MONTHS, snapshots)]
 
 
 def load_status_intervals(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Replace the stored history of the generators in ``feed``; returns their new runs."""
     snapshots = generator_snapshots(feed)
     runs = materialize(status_runs(snapshots))
-    warehouse.commit(*replace_status_history(warehouse, snapshots, runs))
+    warehouse.commit(*replace_status_history(snapshots, runs))
     return runs
 
 
-def _assumed_months(tables: Tables) -> Change:
-    """Count every month that the intervals cover as observed, and as earlier than any delivery."""
-    months = statuses.monthly(tables).selectExpr("*", "NULL AS seq", "NULL AS record_no")
-    return Replace(_INGESTED_MONTHS, months)
-
-
-def adopt_status_history(warehouse: Warehouse) -> None:
-    """Let batches extend the intervals of a warehouse that was built or imported in one go."""
-    if warehouse.has_table("status_intervals") and not warehouse.has_table(_INGESTED_MONTHS):
-        warehouse.commit(_assumed_months(warehouse))
-
-
-def follow_import(warehouse: Warehouse, exported: Tables) -> list[Change]:
-    """Have later batches extend the ``exported`` intervals, not the history that those replace."""
-    return [_assumed_months(exported)] if warehouse.has_table(_INGESTED_MONTHS) else []
+def forget_observed_months(warehouse: Warehouse) -> Change:
+    """For when the intervals are replaced by imported ones, which the months no longer match."""
+    return Replace(_INGESTED_MONTHS, TABLES[_INGESTED_MONTHS].empty(warehouse.spark))
 
 
 def extend_status_history(warehouse: Warehouse, snapshots: DataFrame, table: str) -> list[Change]:
-    """Bring the runs in ``table`` up to date with one more batch of snapshots.
+    """Bring the runs in ``table`` up to date with one more batch, in any order, and even twice.
 
-    The runs of the batch's generators are rebuilt from all their months so far, so batches may come
-    in any order, and twice.
+    Months after a generator's last run extend it or begin new ones, without a look at its earlier
+    months. Only a generator with a late month has its runs rebuilt from all its months so far.
     """
     months = _MONTHS_OF[table]
-    batch = TABLES[months].conform(snapshots)
-    generators = batch.select(*GENERATOR_KEY).distinct()
-    known = warehouse.near(months, generators).join(generators, GENERATOR_KEY, "semi")
-    both = known.selectExpr("*", "false AS fresh").union(batch.selectExpr("*", "true AS fresh"))
-    years = materialize(gather_years(both, GENERATOR_KEY, ["status"], [*ARRIVAL, "fresh"]))
+    batch = TABLES[months].conform(snapshots).selectExpr("*", "true AS fresh")
+    timely = TABLES["status_runs"].empty(warehouse.spark)
+    if warehouse.has_table(table):
+        stored = _runs_meeting(warehouse, table, batch)
+        timely = stored.where("NOT late").drop("late")
+        batch = batch.unionByName(_months_behind(warehouse, months, stored.where("late")))
+
+    # An observed month beats an assumed one. Generators that learn nothing new are left alone.
+    order = ["assumed", *ARRIVAL, "fresh"]
+    learns = f"bool_or(exists(slots, slot -> slot.fresh AND NOT slot.assumed)) {_PER_GENERATOR}"
+    years = materialize(
+        gather_years(batch.selectExpr("*", "seq IS NULL assumed"), GENERATOR_KEY, ["status"], order)
+        .selectExpr("*", f"{learns} AS learns")
+        .where("learns")
+    )
     fresh = months_of_years(years).where("fresh").selectExpr("*", "state.status")
+    later = TABLES["status_runs"].conform(runs_of_years(years, GENERATOR_KEY, ["status"]))
     new_months, runs = run_together(
         warehouse.spark,
         lambda: warehouse.stage(months, fresh),
-        lambda: materialize(runs_of_years(years, GENERATOR_KEY, ["status"])),
+        lambda: materialize(continue_runs(timely, later, GENERATOR_KEY, ["status"])),
     )
     return [new_months, Upsert(table, runs)]
 
 
+def _runs_meeting(warehouse: Warehouse, table: str, batch: DataFrame) -> DataFrame:
+    """The stored runs of a batch's generators, and whether it brings them a ``late`` month."""
+    starts = materialize(batch.groupBy(*GENERATOR_KEY).agg(expr("min(report_month) AS oldest")))
+    runs = warehouse.near(table, starts).join(starts, GENERATOR_KEY)
+    return materialize(
+        runs.selectExpr(
+            *TABLES["status_intervals"].columns,
+            "snapshots" if "snapshots" in runs.columns else "bigint(NULL) AS snapshots",
+            f"bool_or(oldest <= end_month) {_PER_GENERATOR} AS late",
+        )
+    )
+
+
+def _months_behind(warehouse: Warehouse, months: str, runs: DataFrame) -> DataFrame:
+    """The months from which ``runs`` were made.
+
+    What runs cover before a generator's first remembered month was imported. Each such month is
+    assumed to have had its run's status, has no ``seq``, and is ``fresh``: yet to be remembered.
+    """
+    # Written out, the generators have a measured size, by which Spark can broadcast them.
+    generators = materialize(runs.select(*GENERATOR_KEY).distinct())
+    known = warehouse.near(months, generators).join(generators, GENERATOR_KEY, "semi")
+    firsts = known.groupBy(*GENERATOR_KEY).agg(expr("min(report_month) AS remembered"))
+    imported = runs.join(firsts, GENERATOR_KEY, "left").withColumn(
+        "end_month", expr("least(end_month, add_months(remembered, -1))")
+    )
+    assumed = statuses.monthly({"status_intervals": imported}).drop("covering")
+    return known.selectExpr("*", "false AS fresh").unionByName(
+        assumed.selectExpr("*", "true AS fresh"), allowMissingColumns=True
+    )
+
+
 def generator_versions(feed: DataFrame) -> DataFrame:
     """Every version of each generator's owner, fuel and capacity, with the months it was seen."""
     readable = "nameplate_mw_text IS NULL OR nameplate_mw IS NOT NULL"

@@ -66,7 +66,7 @@ def prepare_generator_load(
     def history() -> list[Change]:
         if in_batches:
             return extend_status_history(warehouse, snapshots, "status_intervals")
-        return replace_status_history(warehouse, snapshots, materialize(status_runs(snapshots)))
+        return replace_status_history(snapshots, materialize(status_runs(snapshots)))
 
     load, intervals = run_together(warehouse.spark, inventory, history)
     return Load(load.plants, [*load.changes, *intervals, quarantine_refused(screened)])

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import col, expr
 
 from gridledger.functions.text import fold
-from gridledger.operators.clashes import unclashing_rows
 from gridledger.operators.merging import absent_rows, code_lookup
-from gridledger.operators.numbering import assign_ids
+from gridledger.operators.numbering import assign_entry_ids
+from gridledger.schemas import Tables
 from gridledger.session import run_together
-from gridledger.sources.warehouse import Append, Change, Warehouse
+from gridledger.sources.warehouse import Append, Warehouse
 
 # Lookup tables, with the facet under which the service lists their codes.
 LOOKUP_FACETS = {
@@ -48,33 +48,44 @@ def clean_facets(facets: DataFrame) -> DataFrame:
     return named.withColumn("description", expr("if(facet = 'technology', NULL, description)"))
 
 
-def lookup_rows(warehouse: Warehouse, table: str) -> DataFrame:
+def lookup_rows(tables: Tables, table: str) -> DataFrame:
     """Any of the six lookups as ``(lookup_id, code, description)``."""
     if table != "fuels":
-        return warehouse[table]
-    return warehouse[table].selectExpr(
+        return tables[table]
+    return tables[table].selectExpr(
         "fuel_id AS lookup_id", "fuel_code AS code", "fuel_description AS description"
     )
 
 
-def _extend_lookup(warehouse: Warehouse, table: str, entries: DataFrame) -> Change:
+def _new_states(taken: DataFrame, offered: DataFrame) -> DataFrame:
+    """Try the list of states in turn, keeping those whose code and name are both still free."""
+    free = offered.join(taken, "code_key", "anti").join(taken, "name_key", "anti")
+    entry = "struct(seq, code, description, code_key, name_key)"
+    clash = "other.code_key = state.code_key OR other.name_key = state.name_key"
+    return free.agg(expr(f"sort_array(collect_list({entry})) AS states")).selectExpr(
+        f"""inline(aggregate(states, slice(states, 1, 0), (kept, state) ->
+            if(exists(kept, other -> {clash}), kept, concat(kept, array(state)))))"""
+    )
+
+
+def _new_entries(tables: Tables, table: str, entries: DataFrame) -> DataFrame:
     keys = {"code_key": fold("code"), "name_key": fold("description")}
-    stored = lookup_rows(warehouse, table)
+    stored = lookup_rows(tables, table)
     taken, offered = stored.withColumns(keys), entries.withColumns(keys)
     if table == "states":
-        new = unclashing_rows(taken, offered, ["code_key", "name_key"], ["seq"])
+        new = _new_states(taken, offered)
     else:
         new = absent_rows(taken, offered, ["code_key"], ["seq"])
-    new = assign_ids(stored, new, "lookup_id", ["seq"])
-    if table == "fuels":
-        new = new.selectExpr(
-            "lookup_id AS fuel_id",
-            "code AS fuel_code",
-            "description AS fuel_description",
-            "NULL AS subcategory",
-            "NULL AS category",
-        )
-    return Append(table, new)
+    new = assign_entry_ids(stored, new, "lookup_id", ["seq"])
+    if table != "fuels":
+        return new
+    return new.selectExpr(
+        "lookup_id AS fuel_id",
+        "code AS fuel_code",
+        "description AS fuel_description",
+        "NULL AS subcategory",
+        "NULL AS category",
+    )
 
 
 def load_lookups(warehouse: Warehouse, facets: DataFrame) -> None:
@@ -83,14 +94,18 @@ def load_lookups(warehouse: Warehouse, facets: DataFrame) -> None:
     Codes are the same whatever their case and accents. A state's name is unique too.
     """
     entries = clean_facets(facets)
-    extensions = [
-        partial(_extend_lookup, warehouse, table, facet_entries(entries, facet))
+    plans = [
+        partial(_new_entries, warehouse, table, facet_entries(entries, facet))
         for table, facet in LOOKUP_FACETS.items()
     ]
-    warehouse.commit(*run_together(warehouse.spark, *extensions))
+    warehouse.commit(*map(Append, LOOKUP_FACETS, run_together(warehouse.spark, *plans)))
+
+
+def further_fuels(tables: Tables, facets: DataFrame) -> DataFrame:
+    """Rows for ``fuels``, unclassified, for the codes that only the production feed lists."""
+    return _new_entries(tables, "fuels", facet_entries(facets, PRODUCTION_FUEL_FACET))
 
 
 def merge_fuel_lists(warehouse: Warehouse, facets: DataFrame) -> None:
-    """Add, unclassified, the fuels that only the production feed lists. Stored fuels stay."""
-    entries = facet_entries(facets, PRODUCTION_FUEL_FACET)
-    warehouse.commit(_extend_lookup(warehouse, "fuels", entries))
+    """Add the fuels that only the production feed lists. Stored fuels stay."""
+    warehouse.commit(Append("fuels", further_fuels(warehouse, facets)))

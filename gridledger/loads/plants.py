@@ -8,10 +8,10 @@ from gridledger.loads.counties import missing_counties, place_plants
 from gridledger.operators.groups import keep_first
 from gridledger.operators.merging import append_rows
 from gridledger.schemas import COORDINATE, Tables
-from gridledger.scratch import materialize
+from gridledger.scratch import materialize, temp_table
 from gridledger.sources.records import generator_records, production_records
 from gridledger.sources.responses import listed_plants
-from gridledger.sources.warehouse import Append, Warehouse
+from gridledger.sources.warehouse import Append, Upsert, Warehouse
 
 # Each feed, with the table in which its loaded plants have rows.
 _FEED_TABLES = {"generator": "status_intervals", "production": "production"}
@@ -87,6 +87,15 @@ def add_production_plants(warehouse: Warehouse, feed: DataFrame, responses: Data
     warehouse.commit(Append("plants", new), missing_counties(warehouse, new, "plant_id"))
 
 
+def name_listed_plants(warehouse: Warehouse) -> None:
+    """Name the plants that were stored before the production feed's list of them arrived."""
+    names = warehouse["listed_plants"].where("feed = 'production' AND plant_name IS NOT NULL")
+    nameless = warehouse["plants"].where("plant_name IS NULL").drop("plant_name")
+    with temp_table(nameless.join(names, "plant_id")) as named:
+        if not named.isEmpty():
+            warehouse.commit(Upsert("plants", named))
+
+
 def pending_plants(tables: Tables, listed: DataFrame) -> DataFrame:
     """The ``listed`` plants of each feed that have no rows from that feed yet."""
     loaded = append_rows(

@@ -29,6 +29,10 @@ from gridledger.sources.warehouse import Append, Upsert, Warehouse
 
 OnDuplicate = Literal["first", "sum"]
 
+# What a resumable load commits at a time, and so the most that a stop can cost it.
+RECORDS_PER_LOT = 2_000_000_000
+FEWEST_LOTS = 2
+
 _ARRIVAL = f"struct({', '.join(ARRIVAL)})"
 _UNITS = ("net_units", "gross_units")
 _MOVER_KEY = [*FACT_KEY, "prime_mover"]
@@ -65,14 +69,17 @@ def new_facts(
 
 
 def prepare_production_load(
-    warehouse: Warehouse, responses: DataFrame, on_duplicate: OnDuplicate = "first"
+    warehouse: Warehouse,
+    responses: DataFrame,
+    fuels: DataFrame,
+    on_duplicate: OnDuplicate = "first",
 ) -> Load:
     """What production responses add to facts, plants and the quarantine.
 
     The plant lists among them are kept, to name the plants of this load and of later ones.
     """
     screened, lists = materialize_all(
-        screen_production_records(production_deliveries(responses), warehouse["fuels"]),
+        screen_production_records(production_deliveries(responses), fuels),
         list_deliveries(plant_lists(responses)),
     )
     listed = warehouse["listed_plants"]
@@ -99,18 +106,20 @@ def load_production(
     """Add the fuels that only this feed knows, then load its saved responses in one commit."""
     merge_fuel_lists(warehouse, facets)
     with scratch_scope(warehouse.spark):
-        commit_loads(warehouse, prepare_production_load(warehouse, responses, on_duplicate))
+        load = prepare_production_load(warehouse, responses, warehouse["fuels"], on_duplicate)
+        commit_loads(warehouse, load)
 
 
 def resume_production_load(
-    warehouse: Warehouse, feed: DataFrame, lots: int = 3, max_commits: int | None = None
+    warehouse: Warehouse, feed: DataFrame, lots: int | None = None, max_commits: int | None = None
 ) -> bool:
     """Load the plants that have no facts yet, committing them in ``lots`` of whole plants.
 
     No plant is ever half visible, so any stored fact marks its plant as finished, and a run that
     was cut short, or ended after ``max_commits``, is simply started again. Returns whether
-    everything is loaded.
+    everything is loaded. By default, the number of lots follows the size of the feed.
     """
+    lots = lots or max(FEWEST_LOTS, feed.count() // RECORDS_PER_LOT)
     with temp_table(warehouse["production"].select("plant_id").distinct()) as finished:
         pending = drop_subtotals(feed).join(finished, "plant_id", "anti")
         screened = screen_production_records(pending, warehouse["fuels"])
@@ -152,12 +161,13 @@ def revisions(production: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def apply_production_revisions(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """Refresh stored facts from a newer fetch, rewriting only the years that change.
+    """Refresh stored facts from a newer fetch, rewriting only the folders that change.
 
     Nothing is deleted. Returns the :func:`revisions` made.
     """
-    screened = materialize(screen_production_records(drop_subtotals(feed), warehouse["fuels"]))
-    records = accepted(screened)
-    changes = materialize(revisions(warehouse.near("production", records), records))
-    warehouse.commit(Upsert("production", changes), quarantine_refused(screened))
+    with scratch_scope(warehouse.spark) as keep:
+        screened = materialize(screen_production_records(drop_subtotals(feed), warehouse["fuels"]))
+        records = accepted(screened)
+        changes = keep(revisions(warehouse.near("production", records), records))
+        warehouse.commit(Upsert("production", changes), quarantine_refused(screened))
     return changes

@@ -16,17 +16,29 @@ from gridledger.loads import (
     owners,
     plants,
     production,
+    relational,
     screening,
     taxonomy,
 )
 from gridledger.operators.groups import flag_groups
 from gridledger.operators.merging import append_rows
-from gridledger.scratch import materialize
+from gridledger.scratch import materialize, scratch_path
+from gridledger.sources.csv_files import read_taxonomy_csv, write_csv
+from gridledger.sources.extracts import Extracts
 from gridledger.sources.folder import DataFolder, scratch_warehouse, trial_run
 from gridledger.sources.records import drop_subtotals
 from gridledger.sources.responses import list_entries, listed_plants
 from gridledger.sources.warehouse import Insert, Warehouse
 
+# The headings of a taxonomy file that is handed out for editing.
+_TAXONOMY_HEADER = {
+    "fuel_id": "id",
+    "fuel_code": "code",
+    "fuel_description": "name",
+    "category": "Category",
+    "subcategory": "Subcategory",
+}
+
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plant of a warehouse built from the raw inputs alone, with what it holds."""
@@ -77,6 +89,22 @@ def load_fuel_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     return fuels.select("fuel_id", "fuel_code", "subcategory", "category", "listed")
 
 
+def reclassify_fuels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly generation that changes class when the taxonomy, as CSV, names fuels by id."""
+    inputs, warehouse = trial_run(spark, data_dir)
+    path, lines = scratch_path(spark, "taxonomy"), inputs["fuel_taxonomy"].orderBy("line_no")
+    write_csv(lines.drop("line_no").withColumnsRenamed(_TAXONOMY_HEADER), path)
+    labelled = read_taxonomy_csv(spark, path).replace("", None, ["category", "subcategory"])
+    taxonomy.load_fuel_hierarchy(warehouse, labelled, by="id")
+    return taxonomy.moved_generation(inputs["production"], inputs["fuels"], warehouse["fuels"])
+
+
+def normalise_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each of the fourteen normalized tables gets, and how many lack a parent."""
+    tables, output = DataFolder(spark, data_dir), Extracts(spark, scratch_path(spark, "normalized"))
+    return relational.normalise_warehouse(tables, tables["facet_values"], output)
+
+
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each response's outcome and number of records."""
     inputs, warehouse = trial_run(spark, data_dir)

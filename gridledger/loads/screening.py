@@ -126,18 +126,21 @@ def quarantine_refused(screened: DataFrame) -> Change:
     return quarantine(screened.where("reason IS NOT NULL"))
 
 
+def _sort_out(warehouse: Warehouse, screened: DataFrame, table: str) -> None:
+    with temp_table(screened) as written:
+        warehouse.commit(Replace(table, accepted(written)), quarantine_refused(written))
+
+
 def screen_generator_feed(warehouse: Warehouse, feed: DataFrame, facets: DataFrame) -> None:
     """Write the good records, typed, to ``accepted_generator_records``; quarantine the rest."""
     screened = screen_generator_records(feed, facets, warehouse["fuels"])
-    good = Replace("accepted_generator_records", accepted(screened))
-    warehouse.commit(good, quarantine_refused(screened))
+    _sort_out(warehouse, screened, "accepted_generator_records")
 
 
 def screen_production_feed(warehouse: Warehouse, feed: DataFrame) -> None:
     """Write the good records, typed, to ``accepted_production_records``; quarantine the bad."""
     screened = screen_production_records(typed.drop_subtotals(feed), warehouse["fuels"])
-    good = Replace("accepted_production_records", accepted(screened))
-    warehouse.commit(good, quarantine_refused(screened))
+    _sort_out(warehouse, screened, "accepted_production_records")
 
 
 def log_responses(warehouse: Warehouse, responses: DataFrame) -> None:

@@ -1,14 +1,21 @@
 """The fuel hierarchy, from a hand-made file with one line per fuel."""
 
+from typing import Literal
+
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import col, expr
 
 from gridledger.functions.text import fold
 from gridledger.operators.groups import keep_first, keep_last
 from gridledger.operators.merging import absent_rows, update_matching
-from gridledger.operators.numbering import assign_ids
+from gridledger.operators.numbering import assign_entry_ids
+from gridledger.plans.selections import report_year, total_generation
 from gridledger.scratch import materialize
+from gridledger.sources.csv_files import require_columns
 from gridledger.sources.quarantine import as_payload, quarantine
-from gridledger.sources.warehouse import Replace, Warehouse
+from gridledger.sources.warehouse import Change, Replace, Warehouse
+
+NamedBy = Literal["code", "id"]
 
 _LABELLED = "category IS NOT NULL AND subcategory IS NOT NULL"
 
@@ -19,46 +26,73 @@ def _parents(lines: DataFrame) -> DataFrame:
     return first.select("subcategory", "category", "line_no")
 
 
-def classify_fuels(fuels: DataFrame, taxonomy: DataFrame) -> DataFrame:
+def classify_fuels(fuels: DataFrame, taxonomy: DataFrame, by: NamedBy | None = None) -> DataFrame:
     """Give each fuel the subcategory of its last line; fuels that aren't ``listed`` keep theirs.
 
-    Lines name fuels by code, because ids differ from one warehouse to the next.
+    Ids differ between warehouses, so by default they only count in a file without codes.
     """
-    lines = taxonomy.where(_LABELLED).withColumn("code_key", fold("fuel_code"))
-    last = keep_last(lines, ["code_key"], ["line_no"]).select("code_key", "subcategory")
+    by = by or ("code" if "fuel_code" in taxonomy.columns else "id")
+    require_columns("The taxonomy", taxonomy.columns, [f"fuel_{by}"])
+    named = {"fuel": fold("fuel_code") if by == "code" else col("fuel_id")}
+    lines = taxonomy.where(_LABELLED).withColumns(named)
+    last = keep_last(lines, ["fuel"], ["line_no"]).select("fuel", "subcategory")
     labels = last.join(_parents(lines).drop("line_no"), "subcategory")
-    keyed = fuels.withColumn("code_key", fold("fuel_code"))
-    return update_matching(keyed, labels, ["code_key"], "listed").drop("code_key")
+    return update_matching(fuels.withColumns(named), labels, ["fuel"], "listed").drop("fuel")
 
 
 def _with_new_labels(stored: DataFrame, lines: DataFrame, label: str) -> DataFrame:
     new = absent_rows(stored, lines, [label], ["line_no"])
-    numbered = assign_ids(stored, new, f"{label}_id", ["line_no"])
+    numbered = assign_entry_ids(stored, new, f"{label}_id", ["line_no"])
     return stored.unionByName(numbered.select(*stored.columns))
 
 
-def load_fuel_hierarchy(warehouse: Warehouse, taxonomy: DataFrame) -> DataFrame:
-    """Number new categories and subcategories by first appearance, and link the fuels to them.
-
-    Lines without both labels are quarantined. Returns the result of :func:`classify_fuels`.
-    """
+def hierarchy_changes(
+    warehouse: Warehouse, taxonomy: DataFrame, by: NamedBy | None = None
+) -> list[Change]:
+    """What :func:`load_fuel_hierarchy` commits, beginning with the fuels."""
     lines = taxonomy.where(_LABELLED)
     categories = materialize(_with_new_labels(warehouse["fuel_categories"], lines, "category"))
     parents = _parents(lines).join(categories, "category")
     links = parents.select("subcategory", "category_id")
     relinked = update_matching(warehouse["fuel_subcategories"], links, ["subcategory"])
     subcategories = _with_new_labels(relinked.drop("matched"), parents, "subcategory")
-    fuels = classify_fuels(warehouse["fuels"], taxonomy)
     unlabelled = taxonomy.where(f"NOT ({_LABELLED})").selectExpr(
         "'fuel_taxonomy' AS source",
         "line_no AS seq",
         "'no_label' AS reason",
         f"{as_payload(taxonomy.columns)} AS payload",
     )
-    warehouse.commit(
+    return [
+        Replace("fuels", classify_fuels(warehouse["fuels"], taxonomy, by)),
         Replace("fuel_categories", categories),
         Replace("fuel_subcategories", subcategories),
-        Replace("fuels", fuels),
         quarantine(unlabelled),
+    ]
+
+
+def load_fuel_hierarchy(
+    warehouse: Warehouse, taxonomy: DataFrame, by: NamedBy | None = None
+) -> DataFrame:
+    """Number new categories and subcategories by first appearance, and link the fuels to them.
+
+    Lines without both labels are quarantined. Returns the result of :func:`classify_fuels`.
+    """
+    changes = hierarchy_changes(warehouse, taxonomy, by)
+    warehouse.commit(*changes)
+    return changes[0].rows
+
+
+def moved_generation(production: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each year's generation by the labels that its fuels have ``before`` and ``after`` a load."""
+    old, new = (
+        fuels.selectExpr("fuel_id", *(f"{c} AS {age}_{c}" for c in ("category", "subcategory")))
+        for age, fuels in {"old": before, "new": after}.items()
+    )
+    return (
+        production.groupBy("fuel_id", report_year())
+        .agg(expr("count(*) AS facts"), total_generation())
+        .join(old, "fuel_id")
+        .join(new, "fuel_id")
+        .groupBy("year", *old.columns[1:], *new.columns[1:])
+        .agg(expr("count(*) AS fuels"), expr("sum(facts) AS facts"), total_generation())
     )
-    return fuels

@@ -14,6 +14,7 @@ from gridledger.functions.text import fold
 from gridledger.models.holdout import HOLD_OUT_EVERY, hold_out, training_rows
 from gridledger.operators.groups import join_group_values
 from gridledger.schemas import Tables
+from gridledger.scratch import materialize
 
 
 def _grid_cell(degrees: float, shift: float) -> str:
@@ -29,6 +30,8 @@ _AREAS = {
     f"if(county_name = '{UNKNOWN_COUNTY}', NULL, concat(state, '/', trim(county_key)))": 3,
 } | {_grid_cell(degrees, shift): 1 for degrees in (2, 1, 0.5) for shift in (0, 0.5)}
 _AREA = ["kind", "area"]
+# The first two kinds have very many plants each, but so few votes that those are always broadcast.
+_WIDE = "kind < 2"
 
 
 def _areas(plants: DataFrame, generators: DataFrame) -> DataFrame:
@@ -69,9 +72,11 @@ def impute_authorities(tables: Tables, hold_out_every: int | None = HOLD_OUT_EVE
     generators = hold_out(fleet.join(plants, "plant_id", "semi"), "known_code", hold_out_every)
 
     areas = _areas(plants, tables["generators"])
+    votes = materialize(_votes(areas, training_rows(generators, "known_code")))
+    wide = join_group_values(areas.where(_WIDE), materialize(votes.where(_WIDE)), _AREA)
+    ballots = join_group_values(areas.where(f"NOT {_WIDE}"), votes, _AREA).union(wide)
     predictions = (
-        join_group_values(areas, _votes(areas, training_rows(generators, "known_code")), _AREA)
-        .groupBy("plant_id", "code")
+        ballots.groupBy("plant_id", "code")
         .agg(expr("sum(weight * confidence) AS score"))
         .groupBy("plant_id")
         .agg(expr("min(struct(-score, code)).code AS predicted_code"))

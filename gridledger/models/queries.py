@@ -21,7 +21,7 @@ def impute_balancing_authority(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_gross_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of gross generation for every measured fact."""
-    estimates = gross.estimate_gross(DataFolder(spark, data_dir))
+    estimates = materialize(gross.estimate_gross(DataFolder(spark, data_dir)))
     log.info("Held-out gross generation: %s", gross.held_out_error(estimates).first().asDict())
     return estimates
 

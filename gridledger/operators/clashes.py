@@ -11,14 +11,11 @@ the next also walks through a bounded number of the earliest, whose fate depends
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
 
 from gridledger.operators.groups import keep_first, outside_groups
 from gridledger.operators.merging import append_rows
-from gridledger.scratch import materialize
+from gridledger.scratch import materialize, scratch_scope
 
-# Passes end once so few rows are left that comparing them in an array is faster than another pass.
-ROWS_TRIED_IN_TURN = 2_000
 # The most rows of a chain that one pass walks through.
 ROWS_WALKED = 200_000
 
@@ -28,24 +25,24 @@ def unclashing_rows(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    tried_in_turn: int = ROWS_TRIED_IN_TURN,
     walked: int = ROWS_WALKED,
 ) -> DataFrame:
     """The rows to insert when each column in ``keys`` is a unique key of its own.
 
     Nulls never clash. The first key and the ascending ``order`` columns must not be null.
     """
-    pending = materialize(_without_clashes(keep_first(rows, keys, order), stored, keys))
-    accepted, left, stalled = [], pending.count(), False
-    while left > tried_in_turn:
-        winners = _unrivalled(pending, keys, order)
-        if stalled:
-            winners = winners.unionByName(_walk(pending, keys, order, walked)).distinct()
-        accepted.append(materialize(winners))
-        pending = materialize(_without_clashes(pending, accepted[-1], keys))
-        before, left = left, pending.count()
-        stalled = left > before / 2
-    return append_rows([*accepted, _try_in_turn(pending, keys, order)]).select(*rows.columns)
+    with scratch_scope(rows.sparkSession) as keep:
+        pending = materialize(_without_clashes(keep_first(rows, keys, order), stored, keys))
+        accepted, left, stalled = [], pending.count(), False
+        while left:
+            winners = _unrivalled(pending, keys, order)
+            if stalled:
+                winners = winners.unionByName(_walk(pending, keys, order, walked)).distinct()
+            accepted.append(materialize(winners))
+            pending = materialize(_without_clashes(pending, accepted[-1], keys))
+            before, left = left, pending.count()
+            stalled = left > before / 2
+        return keep(append_rows([*accepted, pending]).select(*rows.columns))
 
 
 def _without_clashes(rows: DataFrame, taken: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -80,13 +77,3 @@ def _walk(rows: DataFrame, keys: Sequence[str], order: Sequence[str], steps: int
             yield batch.filter(verdicts)
 
     return rows.orderBy(*order).limit(steps).mapInArrow(accept, rows.schema)
-
-
-def _try_in_turn(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The accepted ones among a few rows, without the cost of starting Python in a task."""
-    fields = ", ".join([*order, *(column for column in rows.columns if column not in order)])
-    clash = " OR ".join(f"other.{key} = item.{key}" for key in keys)
-    return rows.agg(expr(f"sort_array(collect_list(struct({fields}))) AS queue")).selectExpr(
-        f"""inline(aggregate(queue, slice(queue, 1, 0), (kept, item) ->
-            if(exists(kept, other -> {clash}), kept, concat(kept, array(item)))))"""
-    )

@@ -33,6 +33,12 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return keep_first(rows, keys, [f"{column} DESC" for column in order])
 
 
+def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each group's keys, with the ascending ``order`` columns of its first row."""
+    first = expr(f"min(struct({', '.join(order)})) AS _first")
+    return rows.groupBy(*keys).agg(first).select(*keys, "_first.*")
+
+
 def latest_non_null(
     rows: DataFrame, keys: Sequence[str], time: str, column: str, ties: Sequence[str] = ()
 ) -> DataFrame:

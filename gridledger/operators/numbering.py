@@ -7,7 +7,6 @@ from pyspark.sql.functions import col, expr
 
 from gridledger.operators.groups import join_group_values
 from gridledger.scratch import materialize
-from gridledger.sizes import is_small
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -47,15 +46,24 @@ def slice_per_key(
     return numbered if length is None else numbered.where(f"position <= {offset + length:d}")
 
 
-def number_in_order(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1: in one task if they are few, or else by :func:`number_rows`."""
-    if is_small(rows):
-        number = f"row_number() OVER (ORDER BY {', '.join(order)})"
-        return rows.selectExpr("*", f"CAST({number} AS bigint) AS {name}")
-    return number_rows(rows, [], order, name)
+def number_entries(entries: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number from 1 the entries of a list that does not grow with the data, such as the fuels."""
+    number = f"row_number() OVER (ORDER BY {', '.join(order)})"
+    return entries.selectExpr("*", f"bigint({number}) AS {name}")
 
 
 def assign_ids(stored: DataFrame, new: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
     """Give ``new`` the ids that follow the greatest stored one, without gaps, in ``order``."""
+    return _after_stored(stored, number_rows(new, [], order, name), name)
+
+
+def assign_entry_ids(
+    stored: DataFrame, new: DataFrame, name: str, order: Sequence[str]
+) -> DataFrame:
+    """:func:`assign_ids` for the lists of :func:`number_entries`."""
+    return _after_stored(stored, number_entries(new, order, name), name)
+
+
+def _after_stored(stored: DataFrame, numbered: DataFrame, name: str) -> DataFrame:
     last_id = stored.agg(expr(f"coalesce(max({name}), 0)")).scalar()
-    return number_in_order(new, order, name).withColumn(name, col(name) + last_id)
+    return numbered.withColumn(name, col(name) + last_id)

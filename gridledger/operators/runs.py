@@ -84,3 +84,28 @@ def runs_of_years(years: DataFrame, keys: Sequence[str], values: Sequence[str])
             expr("bool_or(is_latest) AS is_latest"),
         )
     )
+
+
+def continue_runs(
+    earlier: DataFrame, later: DataFrame, keys: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """All runs, a key's first ``later`` one joined to its last ``earlier`` one if they agree.
+
+    Both have the same columns, and a key's later runs begin after its earlier ones have ended.
+    """
+    state = ", ".join(values)
+    window = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY end_month, start_month, {state})"
+    joins = f"is_later AND lag(if(is_later, NULL, struct({state}))) {window} <=> struct({state})"
+    return (
+        earlier.selectExpr("*", "false AS is_later")
+        .unionByName(later.selectExpr("*", "true AS is_later"))
+        .selectExpr("*", f"{joins} AS joins")
+        .selectExpr(
+            "* EXCEPT (start_month, snapshots)",
+            f"if(joins, lag(start_month) {window}, start_month) AS start_month",
+            f"snapshots + if(joins, lag(snapshots) {window}, 0) AS snapshots",
+            f"lead(joins, 1, false) {window} AS absorbed",
+        )
+        .where("NOT absorbed")
+        .select(*later.columns)
+    )

@@ -52,15 +52,17 @@ def by_month(tables: Tables) -> DataFrame:
     )
 
 
-def by_plant_subcategory(tables: Tables, as_of: date = REPORT_DATE) -> DataFrame:
+def by_plant_subcategory(
+    tables: Tables, as_of: date = REPORT_DATE, known_owners_only: bool = False
+) -> DataFrame:
     """Each plant's available capacity per subcategory, beside the plant's total.
 
-    Of several owners, the least name is shown.
+    Of several owners, the least name is shown; none if no owner is stored.
     """
     return (
         generators_on(tables, as_of)
         .join(classified_fuels(tables), "fuel_id")
-        .join(tables["entities"], "entity_id")
+        .join(tables["entities"], "entity_id", "inner" if known_owners_only else "left")
         .groupBy("plant_id", "subcategory")
         .agg(expr("min(entity_name) AS entity_name"), expr("sum(nameplate_mw) AS subcategory_mw"))
         .selectExpr("*", "sum(subcategory_mw) OVER (PARTITION BY plant_id) AS total")
@@ -79,8 +81,8 @@ def by_plant_subcategory(tables: Tables, as_of: date = REPORT_DATE) -> DataFrame
 
 
 def top_plants(tables: Tables, as_of: date = REPORT_DATE, limit: int = REPORT_LIMIT) -> DataFrame:
-    """The first ``limit`` rows, not plants, of :func:`by_plant_subcategory`, largest first."""
-    rows = by_plant_subcategory(tables, as_of)
+    """The top ``limit`` rows, not plants, of the stored owners' :func:`by_plant_subcategory`."""
+    rows = by_plant_subcategory(tables, as_of, known_owners_only=True)
     return rows.orderBy(col("plant_mw").desc(), "plant_id", "subcategory").limit(limit)
 
 

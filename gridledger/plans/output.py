@@ -2,33 +2,21 @@
 
 Most plants burn one fuel, so summing per plant and month would still shuffle nearly every fact.
 The months of a year are therefore summed side by side, travel as one row, and are laid out again
-where they are used. They are summed as whole hundredths of a megawatt hour, which is as exact as
-decimals and much faster.
+where they are used.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from gridledger.domain import PLANT_MONTH
-from gridledger.schemas import GENERATION_TOTAL
 
 
-def megawatt_hours(hundredths: str, name: str) -> str:
-    """SQL for a total in hundredths as a decimal under ``name``."""
-    return f"CAST({hundredths} * 0.01 AS {GENERATION_TOTAL}) AS {name}"
-
-
-def plant_years(production: DataFrame) -> DataFrame:
-    """Per plant and ``year``: twelve ``sums`` in hundredths, and a bit for each month ``filed``."""
-    sums = ", ".join(f"sum(hundredths) FILTER (WHERE month = {month})" for month in range(1, 13))
+def plant_years(production: DataFrame, *by: str) -> DataFrame:
+    """Per plant, ``year`` and ``by``: twelve exact ``sums``, and a bit for each month ``filed``."""
+    sums = ", ".join(f"sum(net_generation) FILTER (WHERE month = {n})" for n in range(1, 13))
     return (
-        production.selectExpr(
-            "plant_id",
-            "year(report_month) AS year",
-            "month(report_month) AS month",
-            "CAST(net_generation * 100 AS bigint) AS hundredths",
-        )
-        .groupBy("plant_id", "year")
+        production.withColumn("month", expr("month(report_month)"))
+        .groupBy("plant_id", expr("year(report_month) AS year"), *by)
         .agg(expr(f"array({sums}) AS sums"), expr("bit_or(shiftleft(1, month)) AS filed"))
     )
 
@@ -41,8 +29,7 @@ def filed_months(years: DataFrame) -> DataFrame:
         .selectExpr(
             "* EXCEPT (sums, filed)",
             "make_date(year, month, 1) AS report_month",
-            "sums[month - 1] AS hundredths",
-            megawatt_hours("sums[month - 1]", "net_generation"),
+            "sums[month - 1] AS net_generation",
         )
     )
 

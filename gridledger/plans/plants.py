@@ -8,7 +8,7 @@ from gridledger.functions.months import month_number
 from gridledger.functions.ratios import share
 from gridledger.functions.text import concat_distinct
 from gridledger.operators.groups import keep_first, top_per_group
-from gridledger.plans.output import megawatt_hours, plant_months
+from gridledger.plans.output import plant_months
 from gridledger.plans.selections import (
     generating_facts,
     measured,
@@ -70,10 +70,10 @@ def trailing_year(tables: Tables) -> DataFrame:
         .withColumn("month_no", month_number("report_month"))
         .selectExpr(
             *PLANT_MONTH,
-            megawatt_hours("hundredths", "net_generation"),
-            megawatt_hours(f"sum(hundredths) {trailing}", "trailing_generation"),
-            f"count(hundredths) {trailing} AS trailing_months",
-            megawatt_hours(f"max(hundredths) {year_ago}", "year_ago_generation"),
+            "net_generation",
+            f"CAST(sum(net_generation) {trailing} AS {GENERATION_TOTAL}) AS trailing_generation",
+            f"count(net_generation) {trailing} AS trailing_months",
+            f"max(net_generation) {year_ago} AS year_ago_generation",
         )
     )
 

@@ -4,15 +4,34 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import expr
 
 from gridledger.domain import REPORT_DATE, REPORT_FUEL, REPORT_LIMIT, REPORT_YEAR
 from gridledger.operators.merging import append_rows
 from gridledger.plans import capacity, generation, owners, plants
+from gridledger.plans.selections import total_generation
 from gridledger.quality.facts import unit_audit
 from gridledger.schemas import Tables
+from gridledger.scratch import materialize_all, scratch_scope
 from gridledger.sources.extracts import Extracts
 
 
+def _summed_facts(tables: Tables) -> list[Tables]:
+    """The tables with facts that are summed per plant and year, and with those summed per month.
+
+    Sums of sums are exact, so eight reports can read one of these in place of the facts.
+    """
+    facts, new_year = tables["production"], expr("trunc(report_month, 'year') AS report_month")
+    totals = materialize_all(
+        facts.groupBy("plant_id", new_year, "fuel_id").agg(total_generation()),
+        facts.groupBy("report_month", "fuel_id", "net_units", "gross_units").agg(
+            total_generation(), expr("count(*) AS facts")
+        ),
+    )
+    others = {name: tables[name] for name in ("plants", "fuels")}
+    return [others | {"production": summed} for summed in totals]
+
+
 def publish_reports(
     tables: Tables,
     extracts: Extracts,
@@ -22,23 +41,25 @@ def publish_reports(
     limit: int = REPORT_LIMIT,
 ) -> DataFrame:
     """Write a new edition of the standard reports; returns each one's row count as read back."""
-    reports = {
-        "monthly_plant_detail": partial(plants.monthly_detail, tables),
-        "state_fuel_matrix": partial(generation.state_fuel_matrix, tables, year),
-        "primary_fuel_by_state": partial(generation.primary_fuel_by_state, tables, year),
-        "generation_by_state": partial(generation.by_state, tables, year),
-        "generation_by_county": partial(generation.by_county, tables, year),
-        "generation_by_state_subcategory": partial(generation.by_state_subcategory, tables),
-        "monthly_generation_by_subcategory": partial(generation.monthly_by_subcategory, tables),
-        "annual_generation_by_subcategory": partial(generation.annual_by_subcategory, tables),
-        "plants_using_fuel": partial(plants.using_fuel, tables, fuel_code),
-        "top_plants_by_capacity": partial(capacity.top_plants, tables, as_of, limit),
-        "capacity_by_entity": partial(owners.capacity_by_entity, tables, as_of),
-        "capacity_by_subcategory": partial(capacity.by_subcategory, tables, as_of),
-        "generators_by_start_year": partial(capacity.generators_by_start_year, tables),
-        "unit_audit": partial(unit_audit, tables),
-    }
-    extracts.publish(reports)
+    with scratch_scope(extracts.spark):
+        years, months = _summed_facts(tables)
+        reports = {
+            "monthly_plant_detail": partial(plants.monthly_detail, tables),
+            "state_fuel_matrix": partial(generation.state_fuel_matrix, years, year),
+            "primary_fuel_by_state": partial(generation.primary_fuel_by_state, years, year),
+            "generation_by_state": partial(generation.by_state, years, year),
+            "generation_by_county": partial(generation.by_county, years, year),
+            "generation_by_state_subcategory": partial(generation.by_state_subcategory, years),
+            "monthly_generation_by_subcategory": partial(generation.monthly_by_subcategory, months),
+            "annual_generation_by_subcategory": partial(generation.annual_by_subcategory, months),
+            "plants_using_fuel": partial(plants.using_fuel, tables, fuel_code),
+            "top_plants_by_capacity": partial(capacity.top_plants, tables, as_of, limit),
+            "capacity_by_entity": partial(owners.capacity_by_entity, tables, as_of),
+            "capacity_by_subcategory": partial(capacity.by_subcategory, tables, as_of),
+            "generators_by_start_year": partial(capacity.generators_by_start_year, tables),
+            "unit_audit": partial(unit_audit, months, "facts"),
+        }
+        extracts.publish(reports)
     return append_rows(
         extracts[name].selectExpr(f"'{name}' AS report", "count(*) AS row_count")
         for name in reports

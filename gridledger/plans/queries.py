@@ -7,7 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from gridledger.domain import REPORT_DATE, REPORT_FUEL, REPORT_LIMIT, REPORT_YEAR
 from gridledger.loads.history import generator_versions
 from gridledger.operators.pivot import unpivot
-from gridledger.plans import capacity, estimates, generation, owners, plants, publishing, statuses
+from gridledger.plans import (
+    allocation,
+    capacity,
+    estimates,
+    generation,
+    owners,
+    plants,
+    publishing,
+    statuses,
+)
 from gridledger.schemas import GENERATION_TOTAL
 from gridledger.scratch import scratch_path
 from gridledger.sources.extracts import Extracts
@@ -226,3 +235,8 @@ def capacity_drift(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
     """How far stored owners, fuels and capacities are from the generator feed's on a date."""
     tables = DataFolder(spark, data_dir)
     return capacity.drift(tables, generator_versions(tables["generator_feed"]), as_of)
+
+
+def allocate_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fact spread over the generators that could have made it, by their capacity."""
+    return allocation.allocated_generation(DataFolder(spark, data_dir))

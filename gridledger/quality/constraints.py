@@ -97,6 +97,25 @@ STORED_RULES = {
     "gen_id_length": no_longer("generators", "gen_id", 6),
 }
 
+# The most characters that a relational copy allows the texts of lookups, fuels and units.
+LENGTH_LIMITS = {
+    "state_code": ("states", "code", 2),
+    "state_name": ("states", "description", 30),
+    "sector_code": ("sectors", "code", 30),
+    "sector_name": ("sectors", "description", 30),
+    "status_code": ("statuses", "code", 2),
+    "status_description": ("statuses", "description", 100),
+    "authority_code": ("balancing_authorities", "code", 7),
+    "authority_name": ("balancing_authorities", "description", 150),
+    "technology": ("technologies", "code", 50),
+    "fuel_code": ("fuels", "fuel_code", 4),
+    "fuel_description": ("fuels", "fuel_description", 50),
+    "subcategory": ("fuels", "subcategory", 20),
+    "category": ("fuels", "category", 20),
+    "net_units": ("production", "net_units", 30),
+    "gross_units": ("production", "gross_units", 30),
+}
+
 # Rules for the tables that only a warehouse built from the raw inputs has.
 LOOKUP_RULES = {
     "state_key": unique("states", "code", loosely=True),
@@ -114,9 +133,9 @@ LOOKUP_RULES = {
     "plant_county": belongs_to("plants", "counties", "state", "county_name", loosely=True),
     "fuel_subcategory": belongs_to("fuels", "fuel_subcategories", "subcategory"),
     "subcategory_category": belongs_to("fuel_subcategories", "fuel_categories", "category_id"),
-    "fuel_code_length": no_longer("fuels", "fuel_code", 4),
-    "category_length": no_longer("fuel_categories", "category", 20),
-    "subcategory_length": no_longer("fuel_subcategories", "subcategory", 20),
+    "listed_category_length": no_longer("fuel_categories", "category", 20),
+    "listed_subcategory_length": no_longer("fuel_subcategories", "subcategory", 20),
+    **{f"{text}_length": no_longer(*limit) for text, limit in LENGTH_LIMITS.items()},
 }
 
 
@@ -186,6 +205,21 @@ def offending_values(
     )
 
 
+def text_lengths(tables: Tables) -> DataFrame:
+    """For each of the :data:`LENGTH_LIMITS`: the texts checked, those too long, and the longest."""
+    measures = defaultdict(list)
+    for rule, (table, column, limit) in LENGTH_LIMITS.items():
+        measures[table].append(
+            f"""struct('{rule}' AS rule, {limit} AS max_length, count({column}) AS checked,
+                count_if(length({column}) > {limit}) AS violations,
+                max(length({column})) AS longest)"""
+        )
+    return append_rows(
+        tables[table].selectExpr(f"array({', '.join(rules)}) AS rules").selectExpr("inline(rules)")
+        for table, rules in measures.items()
+    )
+
+
 def record_violations(warehouse: Warehouse, facets: DataFrame) -> DataFrame:
     """Check a warehouse, keep the counts in ``constraint_violations`` and log the breaches."""
     rules = STORED_RULES | LOOKUP_RULES if warehouse.has_table("states") else STORED_RULES

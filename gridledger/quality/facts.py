@@ -13,10 +13,11 @@ from gridledger.plans.selections import measured, output_and_potential
 from gridledger.schemas import Tables
 
 
-def unit_audit(tables: Tables) -> DataFrame:
+def unit_audit(tables: Tables, facts_per_row: str = "1") -> DataFrame:
     """How many facts name a unit other than megawatt hours. A missing unit is no mismatch."""
     net, gross = (match_text(f"{m}_units", f"'{EXPECTED_UNITS}'") for m in ("net", "gross"))
-    return tables["production"].where(~net | ~gross).selectExpr("count(*) AS mismatches")
+    odd = tables["production"].where(~net | ~gross)
+    return odd.selectExpr(f"coalesce(sum({facts_per_row}), 0) AS mismatches")
 
 
 def reporting_gaps(tables: Tables) -> DataFrame:

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from gridledger.domain import PLANT_MONTH, SUBTOTAL_FUEL
+from gridledger.domain import ARRIVAL, PLANT_MONTH, SUBTOTAL_FUEL
+from gridledger.loads.lookups import further_fuels
 from gridledger.loads.screening import screen_generator_records, screen_production_records
 from gridledger.operators.numbering import number_rows
 from gridledger.schemas import GENERATION_TOTAL, Tables
 from gridledger.scratch import materialize
-from gridledger.sources.records import production_records
+from gridledger.sources.records import arrival, production_records
 
 # The most records that the service returns for one request.
 PAGE_SIZE = 5_000
@@ -35,7 +36,7 @@ def reconcile_subtotals(feed: DataFrame, tolerance_mwh: int = 1) -> DataFrame:
             expr("upper(fuel_code)"),
             expr("if(is_subtotal, NULL, prime_mover)"),
         )
-        .agg(expr("min_by(net_generation, seq) AS net"))
+        .agg(expr("min_by(net_generation, struct(seq, record_no)) AS net"))
         .groupBy(*PLANT_MONTH)
         .agg(
             expr("max(net) FILTER (WHERE is_subtotal) AS subtotal"),
@@ -57,7 +58,7 @@ def _whole_plants(records: DataFrame) -> DataFrame:
     one number, in which copies coincide.
     """
     return (
-        records.groupBy("plant_id", expr("shiftright(seq, 6)"))
+        records.groupBy("plant_id", expr("shiftright(seq, 6)"), *arrival(records)[1:])
         .agg(expr("bit_or(shiftleft(1L, seq & 63)) AS seen"), *map(expr, _PAGE_ENDS))
         .groupBy("plant_id")
         .agg(
@@ -74,12 +75,12 @@ def pages(feed: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     Nearly all plants fit on one page and need no order. The others are the hot ones, so their
     records are numbered by a distributed sort and not by a window.
     """
-    records = feed.select("plant_id", "period", "seq")
+    records = feed.select("plant_id", "period", *arrival(feed))
     plants, fits = materialize(_whole_plants(records)), f"records <= {page_size:d}"
     hot = materialize(plants.where(f"NOT {fits}").select("plant_id"))
     long = records.join(hot, "plant_id", "semi").distinct()
     cut = (
-        number_rows(long, ["plant_id"], ["period", "seq"], "position")
+        number_rows(long, ["plant_id"], ["period", *arrival(feed)], "position")
         .groupBy("plant_id", expr(f"int((position - 1) div {page_size:d}) AS page_no"))
         .agg(expr("count(*) AS records"), *map(expr, _PAGE_ENDS))
     )
@@ -111,17 +112,20 @@ def heavy_plants(feed: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 
 def refusal_summary(tables: Tables) -> DataFrame:
-    """Per feed and reason: the deliveries that a load would refuse, and the commonest bad value.
+    """Per feed and reason: the records that a load would refuse, and the commonest bad value.
 
     One value behind most refusals usually means a code that the lookups have yet to learn.
     """
-    fuels, verdict = tables["fuels"], ["source", "reason", "bad_value"]
-    snapshots = screen_generator_records(tables["generator_feed"], tables["facet_values"], fuels)
-    records = screen_production_records(tables["production_feed"], fuels)
+    fuels, facets = tables["fuels"], tables["facet_values"]
+    snapshots = screen_generator_records(tables["generator_feed"], facets, fuels)
+    all_fuels = materialize(fuels.union(further_fuels(tables, facets)))
+    records = screen_production_records(tables["production_feed"], all_fuels)
+    verdict = ["source", "reason", "bad_value"]
     return (
-        snapshots.select(*verdict)
-        .union(records.select(*verdict))
+        snapshots.select(*verdict, *ARRIVAL)
+        .union(records.select(*verdict, *ARRIVAL))
         .where("reason IS NOT NULL")
+        .distinct()
         .groupBy(*verdict)
         .count()
         .groupBy("source", "reason")

@@ -4,31 +4,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from gridledger.sizes import spread
-from gridledger.sources.responses import classify
+from gridledger.sources.responses import GENERATOR_MEMBERS, PRODUCTION_MEMBERS, classify
 
+_REQUEST = ["endpoint", "plant_id", "expected"]
 
-def incomplete_fetches(responses: DataFrame) -> DataFrame:
-    """The plants for which no request to an endpoint was answered in full.
 
-    Pages that state the same ``total`` belong to one request, and a repeated page counts once. The
-    ``problem`` is ``pages_missing`` from the request that came closest, or ``never_answered``. An
-    answer that there are no records is a full one.
+def _pages(responses: DataFrame, fetch_log: DataFrame) -> DataFrame:
+    """The number of ``records`` on each different page of a request.
+
+    A page is known by its logged offset. An answer that the log lacks is known by its records,
+    however its text is laid out, and adds nothing if a logged one has the same.
     """
-    request = ["endpoint", "plant_id", "expected"]
+    members = sorted({*GENERATOR_MEMBERS.values(), *PRODUCTION_MEMBERS.values()})
+    offsets = fetch_log.selectExpr("response_id", "coalesce(page_offset, 0) AS offset")
     return (
-        classify(spread(responses.where("plant_id IS NOT NULL"), "response_id"))
+        classify(spread(responses.where("plant_id IS NOT NULL"), "response_id"), members)
         .selectExpr(
-            "endpoint",
-            "plant_id",
+            "* EXCEPT (body, data, facets)",
             "CASE outcome WHEN 'ok' THEN coalesce(total, records) WHEN 'empty' THEN 0 END expected",
-            "records",
-            "md5(body) AS fingerprint",
+            "md5(to_json(data)) AS fingerprint",
         )
-        .distinct()
-        .groupBy(*request)
+        .join(offsets, "response_id", "left")
+        .groupBy(*_REQUEST, "fingerprint")
+        .agg(expr("max(records) AS records"), expr("collect_set(offset) AS offsets"))
+        .selectExpr("*", "explode_outer(offsets) AS offset")
+        .groupBy(*_REQUEST, expr("coalesce(string(offset), fingerprint)"))
+        .agg(expr("max(records) AS records"))
+    )
+
+
+def incomplete_fetches(responses: DataFrame, fetch_log: DataFrame) -> DataFrame:
+    """The plants for which no request to an endpoint was answered in full.
+
+    Pages that state the same ``total`` add up, and a repeated page counts once. The ``problem`` is
+    ``pages_missing`` from the request that came closest, or ``never_answered``. An answer that
+    there are no records is a full one only if no other says that there are some.
+    """
+    closest = "struct(expected IS NULL, expected = 0, expected - received, expected, received)"
+    return (
+        _pages(responses, fetch_log)
+        .groupBy(*_REQUEST)
         .agg(expr("sum(records) AS received"))
         .groupBy("endpoint", "plant_id")
-        .agg(expr("min(struct(expected IS NULL, expected - received, expected, received)) AS best"))
+        .agg(expr(f"min({closest}) AS best"))
         .selectExpr("endpoint", "plant_id", "best.expected", "best.received")
         .where("expected IS NULL OR received < expected")
         .selectExpr("*", "if(expected IS NULL, 'never_answered', 'pages_missing') AS problem")

@@ -23,7 +23,8 @@ _NO_COUNTY = f"county_name = '{UNKNOWN_COUNTY}'"
 
 def location_conflicts(plants: DataFrame, atlas: DataFrame, facets: DataFrame) -> DataFrame:
     """The atlas lines that put a plant into another state or, failing that, another county."""
-    lines = resolve_code(typed_atlas(atlas), "state_name", state_codes(facets, "atlas_state"))
+    listed = typed_atlas(atlas, "county", "state_name")
+    lines = resolve_code(listed, "state_name", state_codes(facets, "atlas_state"))
     conflict = F.when(~match_text("atlas_state", "state"), "state").when(
         ~expr(_NO_COUNTY) & ~match_text("atlas_county", "county_name"), "county"
     )
@@ -40,20 +41,23 @@ def implausible_coordinates(plants: DataFrame, atlas: DataFrame, degrees: int =
     """The atlas lines that put a plant more than ``degrees`` from the heart of its state.
 
     Coordinates are attached without a range check, so this is worth running first. A state's heart
-    is the whole-degree square with most of its stored plants, which stray ones cannot move. A line
-    is ``swapped`` if it would be plausible with latitude and longitude exchanged.
+    is the whole-degree square where the atlas puts most of its plants, which stray lines cannot
+    move. A line is ``swapped`` if it would be plausible with latitude and longitude exchanged.
     """
-    squares = plants.where(ON_THE_GLOBE).groupBy(
-        "state", expr("floor(latitude) AS north"), expr("floor(longitude) AS east")
+    placed = typed_atlas(atlas, "latitude", "longitude").dropna(subset=["latitude", "longitude"])
+    lines = placed.join(plants.select("plant_id", "state"), "plant_id")
+    squares = (
+        lines.where(ON_THE_GLOBE)
+        .groupBy("state", expr("floor(latitude) AS north"), expr("floor(longitude) AS east"))
+        .agg(expr("count(DISTINCT plant_id) AS plants"))
     )
-    hearts = keep_first(squares.count(), ["state"], ["count DESC", "north", "east"])
-    lines = typed_atlas(atlas).join(plants.select("plant_id", "state"), "plant_id")
+    hearts = keep_first(squares, ["state"], ["plants DESC", "north", "east"])
 
     def nearby(north: str, east: str) -> str:
         return f"(abs({north} - north) <= {degrees:d} AND abs({east} - east) <= {degrees:d})"
 
     return (
-        join_group_values(lines.dropna(subset=["latitude", "longitude"]), hearts, ["state"])
+        join_group_values(lines, hearts, ["state"])
         .where(f"NOT {nearby('latitude', 'longitude')}")
         .withColumn("swapped", expr(nearby("longitude", "latitude")))
         .select("line_no", "plant_id", "state", "latitude", "longitude", "swapped")

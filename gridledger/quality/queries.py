@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridledger.loads import lookups
 from gridledger.quality import constraints, facts, feeds, fetches, places
-from gridledger.sources.folder import DataFolder
+from gridledger.sources.folder import DataFolder, scratch_warehouse
 
 
 def unit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +62,15 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.count_violations(tables, tables["facet_values"])
 
 
+def check_lookup_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lookup texts, fuel labels and units are too long for a relational database."""
+    folder, filled = DataFolder(spark, data_dir), scratch_warehouse(spark)
+    lookups.load_lookups(filled, folder["facet_values"])
+    tables = {name: filled[name] for name in lookups.LOOKUP_FACETS}
+    fuels = folder["fuels"].union(lookups.further_fuels(folder, folder["facet_values"]))
+    return constraints.text_lengths(tables | {"fuels": fuels, "production": folder["production"]})
+
+
 def constraint_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated keys, dangling references and overlong texts that break each rule."""
     tables = DataFolder(spark, data_dir)
@@ -94,4 +104,5 @@ def refusal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incomplete_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plants to ask the service for again."""
-    return fetches.incomplete_fetches(DataFolder(spark, data_dir)["feed_responses"])
+    tables = DataFolder(spark, data_dir)
+    return fetches.incomplete_fetches(tables["feed_responses"], tables["fetch_log"])

@@ -1,17 +1,24 @@
-WITH asked AS (FROM {{judged_responses}} WHERE plant_id IS NOT NULL), requests AS (
+WITH asked AS (FROM {{judged_responses}} WHERE plant_id IS NOT NULL), answers AS (
+    SELECT endpoint, plant_id, records, (doc -> '$.response.data')::VARCHAR AS content,
+           if(request_id IS NULL, NULL, coalesce(page_offset, 0)) AS page,
+           if(outcome = 'empty', 0,
+              coalesce(TRY_CAST(doc ->> '$.response.total' AS BIGINT), records)) AS expected
+    FROM asked LEFT JOIN fetch_log USING (response_id) WHERE outcome IN ('ok', 'empty')
+), requests AS (
     SELECT endpoint, plant_id, expected, CAST(sum(records) AS BIGINT) AS received
     FROM (
-        SELECT DISTINCT endpoint, plant_id, body, records,
-               if(outcome = 'empty', 0,
-                  coalesce(TRY_CAST(doc ->> '$.response.total' AS BIGINT), records)) AS expected
-        FROM asked WHERE outcome IN ('ok', 'empty')
+        SELECT endpoint, plant_id, expected, max(records) AS records
+        FROM answers WHERE page IS NOT NULL GROUP BY endpoint, plant_id, expected, page
+        UNION ALL
+        SELECT endpoint, plant_id, expected, max(records)
+        FROM answers GROUP BY endpoint, plant_id, expected, content HAVING count(page) = 0
     )
     GROUP BY ALL
 ), closest AS (
     FROM (SELECT DISTINCT endpoint, plant_id FROM asked)
            LEFT JOIN requests USING (endpoint, plant_id)
     QUALIFY row_number() OVER (PARTITION BY endpoint, plant_id
-                               ORDER BY expected - received, expected) = 1
+                               ORDER BY expected = 0, expected - received, expected) = 1
 )
 SELECT endpoint, plant_id, expected, coalesce(received, 0) AS received,
        if(expected IS NULL, 'never_answered', 'pages_missing') AS problem

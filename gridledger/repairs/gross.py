@@ -8,7 +8,7 @@ from gridledger.functions.text import fold
 from gridledger.loads.screening import accepted, quarantine_refused, screen_production_records
 from gridledger.operators.groups import keep_last
 from gridledger.operators.merging import update_matching
-from gridledger.scratch import materialize
+from gridledger.scratch import materialize, scratch_scope
 from gridledger.sources.records import drop_subtotals
 from gridledger.sources.warehouse import Upsert, Warehouse
 
@@ -36,11 +36,12 @@ def restate_gross_generation(warehouse: Warehouse, feed: DataFrame) -> DataFrame
     Returns those plants' facts with their ``old_gross`` and whether they were ``restated``.
     """
     production, fuels = warehouse["production"], warehouse["fuels"]
-    plants = materialize(clipped_plants(production))
-    records = drop_subtotals(feed).join(plants, "plant_id", "semi")
-    screened = materialize(screen_production_records(records, fuels, measures=["gross"]))
-    facts = production.join(plants, "plant_id", "semi")
-    facts = materialize(restated_facts(facts, accepted(screened), fuels))
-    changed = facts.where("NOT gross_generation <=> old_gross")
-    warehouse.commit(Upsert("production", changed), quarantine_refused(screened))
+    with scratch_scope(warehouse.spark) as keep:
+        plants = materialize(clipped_plants(production))
+        records = drop_subtotals(feed).join(plants, "plant_id", "semi")
+        screened = materialize(screen_production_records(records, fuels, measures=["gross"]))
+        facts = production.join(plants, "plant_id", "semi")
+        facts = keep(restated_facts(facts, accepted(screened), fuels))
+        changed = facts.where("NOT gross_generation <=> old_gross")
+        warehouse.commit(Upsert("production", changed), quarantine_refused(screened))
     return facts

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from gridledger.domain import ARRIVAL, UNKNOWN_COUNTY
-from gridledger.loads.counties import place_plants
+from gridledger.loads.counties import missing_counties, place_plants, respell_counties
 from gridledger.loads.lookups import state_codes
-from gridledger.operators.groups import keep_last, latest_non_null
+from gridledger.operators.groups import flag_groups, keep_last, latest_non_null
 from gridledger.operators.merging import resolve_code, update_matching
 from gridledger.scratch import materialize
 from gridledger.sources.csv_files import typed_atlas
 from gridledger.sources.quarantine import as_payload, quarantine
 from gridledger.sources.records import generator_records
-from gridledger.sources.warehouse import Replace, Warehouse
+from gridledger.sources.warehouse import Change, Replace, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +30,7 @@ def atlas_counties(plants: DataFrame, atlas: DataFrame, facets: DataFrame) -> Da
     Otherwise it is ``not_listed``, has an ``incomplete`` line, or is in an ``unknown_state``.
     """
     listings = (
-        typed_atlas(atlas)
+        typed_atlas(atlas, "county", "state_name")
         .groupBy("plant_id")
         .agg(
             expr("bool_and(county IS NOT NULL AND state_name IS NOT NULL) AS complete"),
@@ -68,6 +68,10 @@ def feed_counties(plants: DataFrame, feed: DataFrame) -> DataFrame:
 
 def _move_plants(warehouse: Warehouse, moved: DataFrame) -> None:
     place_plants(warehouse, moved)
+    report_unlocated(warehouse)
+
+
+def report_unlocated(warehouse: Warehouse) -> None:
     log.info("%d plants are left without a county", unlocated_plants(warehouse["plants"]).count())
 
 
@@ -93,28 +97,47 @@ def backfill_counties_from_feed(warehouse: Warehouse, feed: DataFrame) -> DataFr
     return placed.select("plant_id", "source_month")
 
 
-def atlas_coordinates(atlas: DataFrame) -> DataFrame:
-    """Each listed plant's coordinates from its last readable line, blanks included."""
-    lines = typed_atlas(atlas).where("plant_id IS NOT NULL AND NOT unreadable")
-    return keep_last(lines, ["plant_id"], ["line_no"]).select("plant_id", "latitude", "longitude")
+def _coordinate_changes(
+    plants: DataFrame, atlas: DataFrame, implausible: DataFrame | None = None
+) -> list[Change]:
+    """Give ``plants`` the coordinates of their last usable line, blanks included."""
+    lines = typed_atlas(
+        atlas.withColumn("payload", expr(as_payload(atlas.columns))), "latitude", "longitude"
+    )
+    doubted = atlas.limit(0) if implausible is None else implausible
+    judged = flag_groups(lines, doubted, ["line_no"], "implausible").selectExpr(
+        "*",
+        """CASE WHEN plant_id IS NULL THEN 'no_key' WHEN unreadable THEN 'bad_coordinate'
+            WHEN implausible THEN 'implausible_coordinate' END AS reason""",
+    )
+    last = keep_last(judged.where("reason IS NULL"), ["plant_id"], ["line_no"])
+    placed = update_matching(plants, last.select("plant_id", "latitude", "longitude"), ["plant_id"])
+    refused = judged.where("reason IS NOT NULL").selectExpr(
+        "'plant_atlas' AS source", "line_no AS seq", "plant_id", "reason", "payload"
+    )
+    return [Replace("plants", placed), quarantine(refused)]
 
 
-def attach_coordinates(warehouse: Warehouse, atlas: DataFrame) -> DataFrame:
+def attach_coordinates(
+    warehouse: Warehouse, atlas: DataFrame, implausible: DataFrame | None = None
+) -> DataFrame:
     """Set each plant's coordinates from the atlas, and quarantine the unreadable lines.
 
-    Returns the plants, and whether each was ``matched``.
+    Lines whose ``line_no`` is among the ``implausible`` are quarantined too. Returns the plants,
+    and whether each was ``matched``.
     """
-    plants = update_matching(warehouse["plants"], atlas_coordinates(atlas), ["plant_id"])
-    lines = typed_atlas(atlas.withColumn("payload", expr(as_payload(atlas.columns))))
-    refused = lines.where("plant_id IS NULL OR unreadable").selectExpr(
-        "'plant_atlas' AS source",
-        "line_no AS seq",
-        "plant_id",
-        "if(plant_id IS NULL, 'no_key', 'bad_coordinate') AS reason",
-        "payload",
-    )
-    warehouse.commit(Replace("plants", plants), quarantine(refused))
-    return plants
+    plants, refused = _coordinate_changes(warehouse["plants"], atlas, implausible)
+    warehouse.commit(plants, refused)
+    return plants.rows
+
+
+def atlas_changes(warehouse: Warehouse, atlas: DataFrame, facets: DataFrame) -> list[Change]:
+    """Both counties and coordinates from the atlas, in one write of the plants."""
+    plants = warehouse["plants"]
+    moved = materialize(atlas_counties(plants, atlas, facets).where("outcome = 'fixed'"))
+    counties = respell_counties(plants, moved).select("plant_id", "state", "county_name")
+    located = update_matching(plants, counties, ["plant_id"]).drop("matched")
+    return [*_coordinate_changes(located, atlas), missing_counties(warehouse, moved, "plant_id")]
 
 
 def repair_plant_locations(

@@ -6,7 +6,7 @@ The repair really runs and writes, but to a scratch warehouse, so the folder sta
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.domain import FACT_KEY
-from gridledger.repairs import gross, locations, overlaps, spellings, units
+from gridledger.repairs import gross, locations, overhaul, overlaps, spellings, units
 from gridledger.sources.folder import DataFolder, trial_run
 
 _PLACE = ["plant_id", "state", "county_name"]
@@ -77,3 +77,10 @@ def convert_generation_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that were not in megawatt hours, converted."""
     _, warehouse = trial_run(spark, data_dir)
     return units.convert_units(warehouse)
+
+
+def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plant after all routine repairs, with the number of its facts that they changed."""
+    inputs, warehouse = trial_run(spark, data_dir)
+    overhaul.repair_warehouse(warehouse, inputs)
+    return overhaul.repaired_plants(inputs, warehouse)

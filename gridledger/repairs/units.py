@@ -45,7 +45,7 @@ def converted_facts(production: DataFrame) -> DataFrame:
 
 
 def convert_units(warehouse: Warehouse) -> DataFrame:
-    """Restate facts in megawatt hours, rewriting only their years; returns those converted."""
+    """Restate facts in megawatt hours, rewriting only their folders; returns those converted."""
     converted = materialize(converted_facts(warehouse["production"]))
     warehouse.commit(Upsert("production", converted))
     return converted

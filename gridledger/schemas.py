@@ -13,6 +13,8 @@ COORDINATE = "decimal(9,6)"
 
 BY_YEAR = "year"
 BY_PLANT = "plant_bucket"
+_PLANT_FOLDERS = (BY_PLANT,)
+_FACT_FOLDERS = (BY_YEAR, BY_PLANT)
 
 
 class Tables(Protocol):
@@ -23,11 +25,11 @@ class Tables(Protocol):
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns, the key that merges match on, and the column that splits its files."""
+    """A table's columns, the key that merges match on, and the columns that name its folders."""
 
     ddl: str
     key: tuple[str, ...] = ()
-    partition: str | None = None
+    partitions: tuple[str, ...] = ()
 
     @property
     def types(self) -> dict[str, str]:
@@ -65,7 +67,7 @@ _FACT_KEY = ("plant_id", "report_month", "fuel_id")
 _MONTHLY_STATUSES = Table(
     "plant_id bigint, gen_id string, report_month date, seq bigint, record_no int, status string",
     _GENERATOR_KEY,
-    BY_PLANT,
+    _PLANT_FOLDERS,
 )
 
 INPUTS = {
@@ -73,6 +75,7 @@ INPUTS = {
         "response_id bigint, endpoint string, plant_id bigint, fetched_at timestamp, "
         "http_status int, body string"
     ),
+    "fetch_log": Table("response_id bigint, request_id bigint, page_offset bigint"),
     "generator_feed": Table(
         f"seq bigint, plant_id bigint, period string, {_UNIT_FIELDS}, operating_month string, "
         "nameplate_mw string, summer_mw string, winter_mw string"
@@ -109,7 +112,7 @@ STORED = {
         "plant_id bigint, plant_name string, state string, county_name string, "
         f"latitude {COORDINATE}, longitude {COORDINATE}",
         ("plant_id",),
-        BY_PLANT,
+        _PLANT_FOLDERS,
     ),
     "generators": Table(
         "plant_id bigint, gen_id string, entity_id bigint, technology string, fuel_id bigint, "
@@ -117,8 +120,8 @@ STORED = {
         _GENERATOR_KEY,
     ),
     # Keyed by generator, because a load replaces a generator's history as a whole.
-    "status_intervals": Table(_INTERVAL, _GENERATOR_KEY, BY_PLANT),
-    "production": Table(f"{_FACT}, {_MEASURES}", _FACT_KEY, BY_YEAR),
+    "status_intervals": Table(_INTERVAL, _GENERATOR_KEY, _PLANT_FOLDERS),
+    "production": Table(f"{_FACT}, {_MEASURES}", _FACT_KEY, _FACT_FOLDERS),
 }
 
 LOOKUPS = {
@@ -138,8 +141,8 @@ LOOKUPS = {
 WORKING = {
     "quarantine": Table(
         "source string, seq bigint, record_no int, plant_id bigint, reason string, "
-        "bad_value string, payload string",
-        ("source", "seq", "record_no"),
+        "bad_value string, payload string, payload_hash bigint",
+        ("source", "seq", "record_no", "payload_hash"),
     ),
     "response_log": Table(
         "response_id bigint, endpoint string, plant_id bigint, outcome string, records bigint",
@@ -161,19 +164,19 @@ WORKING = {
     "constraint_violations": Table("rule string, violations bigint", ("rule",)),
     "ingested_snapshots": _MONTHLY_STATUSES,
     "status_snapshots": _MONTHLY_STATUSES,
-    "status_runs": Table(f"{_INTERVAL}, snapshots bigint", _GENERATOR_KEY, BY_PLANT),
+    "status_runs": Table(f"{_INTERVAL}, snapshots bigint", _GENERATOR_KEY, _PLANT_FOLDERS),
     "current_fleet": Table(
         "plant_id bigint, gen_id string, first_month date, last_month date, status string, "
         f"entity_id bigint, nameplate_mw {CAPACITY}",
         _GENERATOR_KEY,
-        BY_PLANT,
+        _PLANT_FOLDERS,
     ),
-    "streamed_production": Table(f"{_FACT}, seq bigint, {_MEASURES}", _FACT_KEY, BY_YEAR),
+    "streamed_production": Table(f"{_FACT}, seq bigint, {_MEASURES}", _FACT_KEY, _FACT_FOLDERS),
     "generation_revisions": Table(
-        f"{_FACT}, prime_mover string, seq bigint, net_generation {GENERATION}, "
+        f"{_FACT}, prime_mover string, seq bigint, record_no int, net_generation {GENERATION}, "
         f"old_seq bigint, old_net {GENERATION}",
         _FACT_KEY,
-        BY_YEAR,
+        _FACT_FOLDERS,
     ),
     "monthly_generation": Table(
         "report_month date, fuel_id bigint, records bigint, measured bigint, "

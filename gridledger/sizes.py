@@ -1,25 +1,24 @@
-"""The size checks behind every choice that depends on how large the data is."""
+"""Choices of layout that depend on how large the files are. None of them changes a result."""
+
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-# The same as Spark's default limit for broadcasting one side of a join.
-SMALL_BYTES = 10 * 1024 * 1024
+from gridledger import files
+
 # By default, Spark gives no scan task less than this much of a file.
 SPLIT_BYTES = 4 * 1024 * 1024
 # One task parses an input of this size sooner than a shuffle could share it out.
 TRIVIAL_BYTES = 512 * 1024
 
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate from file sizes. It runs no job.
-
-    The estimate takes no credit for filters or grouping, and counts an unknown size as huge.
-    """
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+INPUT_BYTES_PER_BUCKET = 4 * 1024**3
+FEWEST_BUCKETS = 8
+MOST_BUCKETS = 4096
 
 
-def is_small(rows: DataFrame) -> bool:
-    return estimated_bytes(rows) <= SMALL_BYTES
+def buckets_for(input_bytes: int) -> int:
+    """The number of plant buckets for a warehouse that is filled from this much input."""
+    return min(max(input_bytes // INPUT_BYTES_PER_BUCKET, FEWEST_BUCKETS), MOST_BUCKETS)
 
 
 def spread(rows: DataFrame, row_id: str) -> DataFrame:
@@ -28,7 +27,11 @@ def spread(rows: DataFrame, row_id: str) -> DataFrame:
     Spark splits files by their compressed size, and JSON shrinks some thirty times. Inputs that
     fill the cluster anyway are not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if TRIVIAL_BYTES < estimated_bytes(rows) < cores * SPLIT_BYTES / 2:
+    spark, paths = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(paths) >= cores / 2:
+        return rows
+    size = sum(files.size(spark, unquote(path)) for path in paths)
+    if TRIVIAL_BYTES < size < cores * SPLIT_BYTES / 2:
         return rows.repartition(cores, row_id)
     return rows

@@ -1,13 +1,14 @@
 """The two side files that come as CSV: the plant atlas and the fuel taxonomy."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
 from gridledger.functions.parsing import blank_to_null, parse_decimal, parse_integer
-from gridledger.operators.numbering import number_in_order
+from gridledger.operators.numbering import number_rows
 from gridledger.schemas import COORDINATE, TABLES
+from gridledger.scratch import materialize, scratch_scope
 
 # Quotes are doubled inside quoted values, and backslashes are ordinary characters (RFC 4180).
 _DIALECT = {
@@ -20,8 +21,14 @@ _DIALECT = {
 _READING = _DIALECT | {"multiLine": True, "enforceSchema": False, "nullValue": "\0"}
 
 # Other headings under which the files are published, in lower case.
-_ATLAS_HEADINGS = {"plant_id": "plant_code", "state_name": "state"}
-_TAXONOMY_HEADINGS = {"fuel_id": "id", "fuel_code": "symbol", "fuel_description": "fueldescription"}
+_ATLAS_HEADINGS = {"plant_code": "plant_id", "state": "state_name"}
+_TAXONOMY_HEADINGS = {
+    "id": "fuel_id",
+    "code": "fuel_code",
+    "symbol": "fuel_code",
+    "name": "fuel_description",
+    "fueldescription": "fuel_description",
+}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -32,45 +39,54 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def _read_by_heading(
     spark: SparkSession, path: str, table: str, aliases: Mapping[str, str], needed: Sequence[str]
 ) -> DataFrame:
-    """A table from CSV files that have one header, whatever the order and case of its headings.
+    """Those of a table's columns that CSV files have, whatever the order and case of the headings.
 
     A declared CSV schema would bind by position, so all is read as text and then chosen by name.
-    Values may hold line breaks, so each file is read by one task: split very large inputs. Without
-    a ``line_no`` column, lines are numbered by file name and position.
+    Values may hold line breaks, so each file is parsed by one task, once, into Parquet that any
+    number of tasks can read. Without a ``line_no`` column, lines are numbered by file and position.
     """
     text = spark.read.options(**_READING).csv(str(path))
     found = {heading.strip().lower(): heading for heading in text.columns}
-    headings = {name: found[alias] for name, alias in aliases.items() if alias in found} | found
-    if missing := [name for name in needed if name not in headings]:
-        raise ValueError(f"{path} has no column for {', '.join(missing)}")
-    columns = []
-    for name, data_type in TABLES[table].types.items():
-        source = f"`{headings[name]}`" if name in headings else "CAST(NULL AS string)"
-        value = parse_integer(source) if data_type == "bigint" else expr(source)
-        columns.append(value.alias(name))
+    headings = {name: found[alias] for alias, name in aliases.items() if alias in found} | found
+    require_columns(str(path), headings, needed)
+    columns = [
+        (parse_integer if data_type == "bigint" else expr)(f"`{headings[name]}`").alias(name)
+        for name, data_type in TABLES[table].types.items()
+        if name in headings
+    ]
     if "line_no" in headings:
-        return text.select(*columns)
-    lines = text.select(
-        *columns, expr("_metadata.file_path AS file"), expr("monotonically_increasing_id() AS slot")
-    )
-    numbered = number_in_order(lines.drop("line_no"), ["file", "slot"], "line_no")
-    return TABLES[table].conform(numbered)
+        return materialize(text.select(*columns))
+    place = expr("_metadata.file_path AS file"), expr("monotonically_increasing_id() AS slot")
+    with scratch_scope(spark) as keep:
+        lines = number_rows(materialize(text.select(*columns, *place)), [], ["file", "slot"], "n")
+        return keep(lines.selectExpr("n AS line_no", "* EXCEPT (n, file, slot)"))
+
+
+def require_columns(source: str, present: Container[str], needed: Sequence[str]) -> None:
+    """A missing column must not pass for one of blanks, which would erase stored values."""
+    if missing := [name for name in needed if name not in present]:
+        raise ValueError(f"{source} has no column for {', '.join(missing)}")
 
 
 def read_atlas_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The ``plant_atlas`` table, with coordinates still as text."""
-    needed = ["plant_id", "county", "state_name", "latitude", "longitude"]
-    return _read_by_heading(spark, path, "plant_atlas", _ATLAS_HEADINGS, needed)
+    """The ``plant_atlas`` table, with coordinates as text. Each job asks for what it needs."""
+    return _read_by_heading(spark, path, "plant_atlas", _ATLAS_HEADINGS, ["plant_id"])
 
 
 def read_taxonomy_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The ``fuel_taxonomy`` table."""
-    needed = ["fuel_code", "category", "subcategory"]
+    """The ``fuel_taxonomy`` table, which names fuels by code, by id or by both."""
+    needed = ["category", "subcategory"]
     return _read_by_heading(spark, path, "fuel_taxonomy", _TAXONOMY_HEADINGS, needed)
 
 
-def typed_atlas(atlas: DataFrame) -> DataFrame:
-    """Atlas lines with null for blanks, typed coordinates, and whether one was ``unreadable``."""
+def typed_atlas(atlas: DataFrame, *needed: str) -> DataFrame:
+    """Atlas lines with null for blanks, typed coordinates, and whether one was ``unreadable``.
+
+    The atlas must have the ``needed`` columns. Others that it lacks are null.
+    """
+    require_columns("The atlas", atlas.columns, needed)
+    absent = [name for name in TABLES["plant_atlas"].columns if name not in atlas.columns]
+    atlas = atlas.selectExpr("*", *(f"string(NULL) AS {name}" for name in absent))
     axes = ("latitude", "longitude")
     unreadable = " OR ".join(f"{axis}_text IS NOT NULL AND {axis} IS NULL" for axis in axes)
     return atlas.withColumns(

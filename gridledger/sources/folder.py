@@ -1,7 +1,5 @@
 """A folder of inputs, exported tables or a warehouse, and trial runs on top of it."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger import files
@@ -27,12 +25,16 @@ class DataFolder:
         self.root = str(root).rstrip("/")
         is_warehouse = files.exists(spark, f"{self.root}/{VERSIONS_FOLDER}")
         self._warehouse = Warehouse(spark, self.root) if is_warehouse else None
+        self._fetched: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in INPUTS:
             return self._warehouse[name] if self._warehouse else self._parquet(name)
-        has_parquet = files.exists(self.spark, f"{self.root}/{name}.parquet")
-        return self._parquet(name) if has_parquet else self._as_fetched(name)
+        if files.exists(self.spark, f"{self.root}/{name}.parquet"):
+            return self._parquet(name)
+        if name not in self._fetched:
+            self._fetched[name] = self._as_fetched(name)
+        return self._fetched[name]
 
     def _as_fetched(self, name: str) -> DataFrame:
         match name:
@@ -49,13 +51,11 @@ class DataFolder:
                 deliveries = responses.production_deliveries(self["feed_responses"])
                 return responses.as_feed(deliveries, name)
             case "facet_values":
-                return self._code_lists
+                return materialize(responses.code_lists(self["feed_responses"]))
+            case "fetch_log":
+                return INPUTS[name].empty(self.spark)
         raise KeyError(name)
 
-    @cached_property
-    def _code_lists(self) -> DataFrame:
-        return materialize(responses.code_lists(self["feed_responses"]))
-
     def _parquet(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name].ddl).parquet(f"{self.root}/{name}.parquet")
 

@@ -9,13 +9,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from gridledger.domain import UNKNOWN_AUTHORITY
-from gridledger.functions.text import fold
+from gridledger.functions.text import fold, match_text
 from gridledger.operators.merging import code_lookup, resolve_code
 from gridledger.schemas import BY_YEAR, Tables
 
 # Lookups number their entries from 1, which leaves this id to generators without an authority.
 UNKNOWN_AUTHORITY_ID = 0
 
+# Each reference as its table, its parent, and the columns that they share.
+FOREIGN_KEYS = [
+    ("counties", "states", "state"),
+    ("fuel_subcategories", "fuel_categories", "category_id"),
+    ("fuels", "fuel_subcategories", "subcategory_id"),
+    ("entities", "sectors", "sector_id"),
+    ("plants", "counties", "county_id"),
+    ("generators", "plants", "plant_id"),
+    ("generators", "entities", "entity_id"),
+    ("generators", "fuels", "fuel_id"),
+    ("generators", "technologies", "tech_id"),
+    ("generators", "balancing_authorities", "ba_id"),
+    ("status_intervals", "generators", "plant_id", "gen_id"),
+    ("status_intervals", "statuses", "status"),
+    ("production", "plants", "plant_id"),
+    ("production", "fuels", "fuel_id"),
+]
+
+
+def all_authorities(tables: Tables) -> DataFrame:
+    """The listed authorities and, unless it is one of them, that of generators which name none."""
+    listed = tables["balancing_authorities"]
+    entry = [UNKNOWN_AUTHORITY_ID, UNKNOWN_AUTHORITY]
+    unknown = listed.sparkSession.sql("SELECT ?, ?, NULL", entry)
+    named = listed.where(match_text("code", f"'{UNKNOWN_AUTHORITY}'"))
+    return listed.union(unknown.where(~named.exists()))
+
+
+def spelled_as_listed(rows: DataFrame, column: str, lookup: DataFrame) -> DataFrame:
+    """Give the codes in ``column`` the case and accents that they have in their lookup."""
+    resolved = resolve_code(rows, column, code_lookup(lookup, "code", "lookup_id", listed="code"))
+    return resolved.withColumn(column, expr(f"coalesce(listed, {column})")).drop("listed")
+
 
 def _with_id(rows: DataFrame, column: str, lookup: DataFrame) -> DataFrame:
     """Swap a ``column`` of names for ids, from a lookup of that column that starts with its id."""
@@ -35,10 +68,8 @@ def normalized_tables(tables: Tables) -> dict[str, DataFrame]:
     """The tables by name, each after those that it refers to."""
     sectors = tables["sectors"].toDF("sector_id", "sector_code", "sector_name")
     technologies = tables["technologies"].selectExpr("lookup_id AS tech_id", "code AS technology")
-    listed = tables["balancing_authorities"].toDF("ba_id", "ba_code", "ba_name")
-    authorities = listed.union(
-        listed.sparkSession.sql("SELECT ?, ?, NULL", [UNKNOWN_AUTHORITY_ID, UNKNOWN_AUTHORITY])
-    )
+    authorities = all_authorities(tables).toDF("ba_id", "ba_code", "ba_name")
+    intervals = spelled_as_listed(tables["status_intervals"], "status", tables["statuses"])
     subcategories = tables["fuel_subcategories"]
     fuels = tables["fuels"].join(subcategories, "subcategory", "left")
     generators = _with_id(tables["generators"], "technology", technologies)
@@ -55,6 +86,6 @@ def normalized_tables(tables: Tables) -> dict[str, DataFrame]:
         "entities": _with_id(tables["entities"].drop("sector_name"), "sector_code", sectors),
         "plants": _plants(tables),
         "generators": _with_id(generators, "ba_code", authorities),
-        "status_intervals": tables["status_intervals"],
+        "status_intervals": intervals,
         "production": tables["production"].drop(BY_YEAR),
     }

@@ -2,6 +2,7 @@
 
 A row names its ``source``, its place there (``seq``, ``record_no``), the ``reason``, the offending
 ``bad_value`` if there is one, and as ``payload`` the whole record in JSON or the response's body.
+Places recur from one file to the next, so a hash of the payload is part of the key.
 """
 
 from collections.abc import Iterable
@@ -29,5 +30,6 @@ def quarantine(refused: DataFrame) -> Change:
     ``record_no`` if each delivery is a single record.
     """
     absent = [f"{value} AS {c}" for c, value in _DEFAULTS.items() if c not in refused.columns]
-    rows = TABLES["quarantine"].conform(refused.selectExpr("*", *absent))
+    complete = refused.selectExpr("*", *absent, "xxhash64(payload) AS payload_hash")
+    rows = TABLES["quarantine"].conform(complete)
     return Insert("quarantine", rows.fillna({"record_no": WHOLE_RESPONSE}).distinct())

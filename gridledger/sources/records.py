@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import expr
 
-from gridledger.domain import SUBTOTAL_FUEL
+from gridledger.domain import ARRIVAL, SUBTOTAL_FUEL
 from gridledger.functions.parsing import parse_decimal, parse_month
 from gridledger.schemas import CAPACITY, GENERATION
 
@@ -11,12 +11,17 @@ CAPACITIES = ("nameplate_mw", "summer_mw", "winter_mw")
 MEASURES = ("net_generation", "gross_generation")
 
 
+def arrival(feed: DataFrame) -> list[str]:
+    """The columns that order a feed's records; only those read from responses need a position."""
+    return [column for column in ARRIVAL if column in feed.columns]
+
+
 def _typed(records: DataFrame, source: str, parsed: dict[str, Column]) -> DataFrame:
     """Parse columns in place, keeping what was written as ``<column>_text``."""
     columns = {"report_month": parse_month("period")} | parsed
     columns |= {f"{name}_text": expr(name) for name in parsed}
-    if "record_no" not in records.columns:
-        columns |= {"source": expr(f"'{source}'"), "record_no": expr("0")}
+    origin = {"source": f"'{source}'", "record_no": "0"}
+    columns |= {name: expr(value) for name, value in origin.items() if name not in records.columns}
     return records.withColumns(columns)
 
 

@@ -6,6 +6,7 @@ as a string, which reads quoted and bare values alike.
 """
 
 from collections.abc import Iterable, Mapping
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.functions import col, expr
@@ -14,7 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 from gridledger.domain import ARRIVAL
 from gridledger.functions.parsing import parse_id, parse_integer
 from gridledger.operators.groups import keep_first
-from gridledger.operators.numbering import number_in_order
+from gridledger.operators.numbering import number_entries
 from gridledger.schemas import INPUTS
 from gridledger.sizes import spread
 
@@ -52,14 +53,19 @@ LIST_MEMBERS = {"code": "id", "description": "name"}
 # Each feed's endpoint, with the endpoint that lists its plants.
 PLANT_LISTS = {"generator": "plantid", "production": "plantCode"}
 
-# Far more than the 5,000 records that a page holds.
-SEQS_PER_RESPONSE = 1_000_000
-
 _FILE_NAME = r"\A(\d+)-(\w+)(?:-(\d+))?\.json\z"
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
     "'columnNameOfCorruptRecord', '_misfit')"
 )
+# A member's value that the parser would pass through a double, and so alter. A quote after a letter
+# can only be a closing one, so this never matches within a string.
+_BARE_FRACTION = (
+    r'("(?<=\w")\s*+:\s*+)(?=-0|-?\d++[.eE])'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)(?=\s*+[,}])"
+)
+# Marks both ends of the wrapper around a body. No body can know it, so none can close that.
+_SEAL = f"seal_{uuid4().hex}"
 
 
 def read_response_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -91,30 +97,37 @@ def _body_type(data: str, facets: str) -> str:
     return f"struct<error: string, response: struct<{response}>>"
 
 
+def _sealed(body: str, value_type: str, last: str) -> str:
+    """SQL that reads a body as the first of two array elements, where nothing else may trail it."""
+    wrapped = f"""concat('{{"{_SEAL}": [', {body}, ', {last}]}}')"""
+    return f"from_json({wrapped}, '{_SEAL} array<{value_type}>, _misfit string', {_STRICT_JSON})"
+
+
+def _intact(read: str, seal: str) -> str:
+    """SQL for whether a :func:`_sealed` body was one complete value of its type."""
+    return f"{read}._misfit IS NULL AND size({read}.{_SEAL}) = 2 AND {seal} = '{_SEAL}'"
+
+
 def _parse_bodies(responses: DataFrame, members: Iterable[str]) -> DataFrame:
     """Add what each body says, and whether it ``is_object``: one complete JSON object.
 
-    A ``regular`` body has the declared shape and is parsed once. The parser ignores whatever trails
-    a value, so the body is read as the first of two array elements, where nothing else may follow.
-
-    The parser also voids a whole array for one element of another type, and reports that just like
-    broken JSON. Those few bodies are checked again, and if they are merely ``odd``, their arrays
-    are read element by element.
+    A ``regular`` body has the declared shape and is parsed once. The parser voids a whole array for
+    one element of another type, and reports that just like broken JSON. Those few bodies are
+    checked again, and if they are merely ``odd``, their arrays are read element by element.
     """
     elements = {"data": _record_type(members), "facets": _record_type(LIST_MEMBERS.values())}
-    in_array = """concat('{"values": [', body, ', null]}')"""
-    declared = f"values array<{_body_type(**elements)}>, _misfit string"
-    is_one_object = r"""body RLIKE r'\A\s*\{'
-        AND json_array_length(concat('[', body, ', null]')) = 2
-        AND try_parse_json(body) IS NOT NULL"""
-    as_text = f"from_json(body, '{_body_type('string', 'string')}')"
+    exact = f"""regexp_replace(body, r'{_BARE_FRACTION}', '$1"$2"')"""
+    read = _sealed(exact, _body_type(**elements), f'{{"error": "{_SEAL}"}}')
+    is_regular = _intact("read", f"get(read.{_SEAL}, 1).error")
+    opens_object = r"body RLIKE r'\A\s*\{'"
+    checked = _sealed("body", "string", f'"{_SEAL}"')
+    is_odd = _intact("checked", f"get(checked.{_SEAL}, 1)")
+    as_text = f"from_json({exact}, '{_body_type('string', 'string')}')"
     return (
-        responses.selectExpr("*", f"from_json({in_array}, '{declared}', {_STRICT_JSON}) AS read")
-        .selectExpr(
-            "*",
-            "if(read._misfit IS NULL AND size(read.values) = 2, read.values[0], NULL) AS regular",
-        )
-        .selectExpr("*", f"if(regular IS NULL AND {is_one_object}, {as_text}, NULL) AS odd")
+        responses.selectExpr("*", f"{read} AS read")
+        .selectExpr("*", f"if({is_regular}, read.{_SEAL}[0], NULL) AS regular")
+        .selectExpr("*", f"if(regular IS NULL AND {opens_object}, {checked}, NULL) AS checked")
+        .selectExpr("*", f"if({is_odd}, {as_text}, NULL) AS odd")
         .selectExpr(
             *responses.columns,
             "regular IS NOT NULL OR odd IS NOT NULL AS is_object",
@@ -211,13 +224,10 @@ def only_records(deliveries: DataFrame) -> DataFrame:
 def as_feed(deliveries: DataFrame, feed: str) -> DataFrame:
     """The table ``feed``, from the delivered records that have a plant.
 
-    One ``seq`` stands for both response and position, and stays the same when more responses come.
+    ``seq`` is the response's id, so a further column ``record_no`` tells its records apart.
     """
-    packed = f"try_add(try_multiply(seq, {SEQS_PER_RESPONSE}), record_no)"
-    too_large = "raise_error(concat('No seq fits record ', record_no, ' of response ', seq))"
-    seq = expr(f"coalesce(if(record_no < {SEQS_PER_RESPONSE}, {packed}, NULL), {too_large})")
     records = only_records(deliveries).where("plant_id IS NOT NULL")
-    return INPUTS[feed].conform(records.withColumn("seq", seq))
+    return records.select(*INPUTS[feed].columns, "record_no")
 
 
 def list_entries(responses: DataFrame) -> DataFrame:
@@ -228,7 +238,7 @@ def list_entries(responses: DataFrame) -> DataFrame:
 def code_lists(responses: DataFrame) -> DataFrame:
     """The ``facet_values`` table, from the responses that list codes rather than plants."""
     entries = list_entries(responses.where(~col("endpoint").isin(*PLANT_LISTS.values())))
-    numbered = number_in_order(entries, ARRIVAL, "position")
+    numbered = number_entries(entries, ARRIVAL, "position")
     return numbered.selectExpr("position AS seq", "facet", "code", "description")
 
 

@@ -6,6 +6,7 @@ overwritten or deleted.
 """
 
 import json
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
@@ -24,9 +25,8 @@ class Versions:
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._folder = f"{root}/{VERSIONS_FOLDER}"
-        newest = files.last_name(spark, self._folder, "*.json")
-        self.number = int(newest.removesuffix(".json")) if newest else 0
-        self.current = json.loads(files.read_text(spark, self._path(self.number))) if newest else {}
+        self.number = newest = self._newest()
+        self.current = json.loads(files.read_text(spark, self._path(newest))) if newest else {}
 
     def publish(self, pointers: dict) -> None:
         try:
@@ -35,5 +35,16 @@ class Versions:
             raise ConcurrentWriteError(f"{taken} was published by another writer") from None
         self.number, self.current = self.number + 1, pointers
 
+    def _newest(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the last of however many."""
+
+        def missing(number: int) -> bool:
+            return not files.exists(self._spark, self._path(number))
+
+        beyond = 1
+        while not missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
+
     def _path(self, number: int) -> str:
         return f"{self._folder}/{number:010d}.json"

@@ -3,33 +3,29 @@
 ::
 
     <root>/_versions/0000000007.json              the folders that make up each table
-    <root>/plants/write=<id>/part-*.parquet
-    <root>/production/write=<id>/year=2021/part-*.parquet
+    <root>/plants/write=<id>/plant_bucket=3/part-*.parquet
+    <root>/production/write=<id>/year=2021/plant_bucket=3/part-*.parquet
 
-Facts are split by year, which reports prune on. Tables that change plant by plant are split into
-buckets of plants, so that a small batch reads and rewrites only the buckets it touches. Files are
-sorted by key, which lets Parquet's statistics do the work of an index.
+These are Spark's own partition folders. Reports prune facts by year, and an update rewrites only
+the years and buckets of plants that it touches. Within a folder, facts are sorted by month, so that
+Parquet's statistics let a batch skip the months that it doesn't have.
 """
 
 from collections.abc import Sequence
+from copy import copy
 from dataclasses import dataclass
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from gridledger import files
 from gridledger.operators.merging import append_rows
 from gridledger.schemas import BY_PLANT, BY_YEAR, TABLES
-from gridledger.scratch import materialize
 from gridledger.session import run_together
-from gridledger.sizes import estimated_bytes, is_small
+from gridledger.sizes import FEWEST_BUCKETS
 from gridledger.sources.versions import Versions
 
-CORES_PER_BUCKET = 8
-# From this ratio of sizes on, it pays to filter a table by the plants of a batch.
-FAR_LARGER = 8
-
 
 @dataclass(frozen=True)
 class Change:
@@ -65,19 +61,14 @@ class Staged(Change):
 class Warehouse:
     """A view of the newest version under ``root``. Only one job may write at a time.
 
-    ``buckets`` is fixed by the first commit and by default follows the size of the cluster.
+    ``buckets`` is fixed by the first commit; :func:`gridledger.sizes.buckets_for` suggests it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = FEWEST_BUCKETS):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._versions = Versions(spark, self.root)
-        self._initial = {
-            "buckets": buckets or max(1, spark.sparkContext.defaultParallelism // CORES_PER_BUCKET),
-            "folders": {},
-            "attached": {},
-            "stages": [],
-        }
+        self._initial = {"buckets": buckets, "folders": {}, "attached": {}, "stages": []}
 
     @property
     def version(self) -> int:
@@ -102,18 +93,16 @@ class Warehouse:
     def near(self, name: str, rows: DataFrame) -> DataFrame:
         """A part of a table that has all rows with the keys of ``rows``, to look those up in.
 
-        Other years and buckets are not read. If the rest is still far larger than ``rows``, other
-        plants are dropped during the scan, so that the table is not shuffled for a batch's sake.
+        Other buckets and, of facts, other months are not read, so the cost of a batch does not
+        depend on the length of the history.
         """
-        whole = self[name]
-        if is_small(whole):
-            return whole
-        part = self._read(name, self._folders_near(name, rows), self._attached(name))
-        dwarfs_rows = estimated_bytes(part) > FAR_LARGER * estimated_bytes(rows)
-        if dwarfs_rows and "plant_id" in TABLES[name].key:
-            # Written out, the plants have a measured size, by which Spark can broadcast them.
-            return part.join(materialize(rows.select("plant_id").distinct()), "plant_id", "semi")
-        return part
+        if not self.has_table(name):
+            return self[name]
+        places = self._places(name, rows)
+        part = self._read(name, self._folders_at(name, places), self._attached(name))
+        if BY_YEAR not in TABLES[name].partitions:
+            return part
+        return part.where(part["report_month"].isin({place.report_month for place in places}))
 
     def flag_appended(self, name: str) -> DataFrame:
         """A table, with ``is_new`` telling the rows written here from those of :meth:`attach`."""
@@ -134,6 +123,19 @@ class Warehouse:
     def mark_finished(self, stage: str) -> None:
         self._versions.publish(self._state | {"stages": [*self.finished_stages, stage]})
 
+    def draft(self, name: str) -> "Warehouse":
+        """A view from this version on, whose commits nobody sees until :meth:`adopt` is called.
+
+        As long as the warehouse itself doesn't change, the same name reopens the same draft.
+        """
+        draft = copy(self)
+        draft._initial = self._state
+        draft._versions = Versions(self.spark, f"{self.root}/_drafts/{name}-{self.version}")
+        return draft
+
+    def adopt(self, draft: "Warehouse") -> None:
+        self._versions.publish(draft._state)
+
     def attach(self, paths: dict[str, list[str]]) -> None:
         """Start tables from Parquet files elsewhere, without copying or ever changing those."""
         if self.version:
@@ -167,7 +169,7 @@ class Warehouse:
     def compact(self, name: str) -> None:
         """Rewrite a table that many appends have scattered over small files."""
         rows = self[name]
-        self.commit(Replace(name, rows if self._partition(name) else rows.hint("rebalance")))
+        self.commit(Replace(name, rows if TABLES[name].partitions else rows.hint("rebalance")))
 
     def unused_folders(self) -> list[str]:
         """The data folders that this version no longer reads.
@@ -179,8 +181,7 @@ class Warehouse:
         for name, folders in self._state["folders"].items():
             base, writes = f"{self.root}/{name}", {folder.split("/")[0] for folder in folders}
             for write in files.list_names(self.spark, base, "write=*"):
-                parts = files.list_names(self.spark, f"{base}/{write}", "*=*")
-                found = [f"{write}/{part}" for part in parts] if write in writes else [write]
+                found = self._folders_of(name, write) if write in writes else [write]
                 unused += [f"{base}/{folder}" for folder in found if folder not in folders]
         return unused
 
@@ -199,50 +200,48 @@ class Warehouse:
             case Replace():
                 return self.folders(name), self._write(name, rows)
             case Upsert():
-                outdated = self._folders_near(name, rows)
+                outdated = self.folders(name) and self._folders_at(name, self._places(name, rows))
                 others = self._read(name, outdated, self._attached(name)).join(rows, key, "anti")
-                # The other rows already lie in even files, which a few new ones don't disturb.
-                merged = others.select(*table.columns).union(rows)
-                return outdated, self._write(name, merged, rebalance=not is_small(rows))
+                return outdated, self._write(name, others.select(*table.columns).union(rows))
         raise TypeError(f"{type(change).__name__} does not say how its rows are to be stored")
 
     def _attached(self, name: str) -> list[str]:
         return self._state["attached"].get(name, [])
 
-    def _partition(self, name: str) -> str | None:
-        partition = TABLES[name].partition
-        return None if partition == BY_PLANT and self._state["buckets"] == 1 else partition
-
     def _partition_value(self, partition: str) -> str:
         if partition == BY_YEAR:
             return f"year(report_month) AS {BY_YEAR}"
         return f"pmod(xxhash64(bigint(plant_id)), {self._state['buckets']:d}) AS {BY_PLANT}"
 
-    def _folders_near(self, name: str, rows: DataFrame) -> list[str]:
-        partition, folders = self._partition(name), self.folders(name)
-        if not partition or not folders:
-            return folders
-        # One row per year or bucket, however many rows there are.
-        values = rows.selectExpr(self._partition_value(partition)).distinct().collect()
-        wanted = {f"{partition}={row[0]}" for row in values}
-        return [folder for folder in folders if folder.split("/")[-1] in wanted]
-
-    def _write(self, name: str, rows: DataFrame, rebalance: bool = True) -> list[str]:
-        key, partition, folder = TABLES[name].key, self._partition(name), f"write=w{uuid4().hex}"
-        path = f"{self.root}/{name}/{folder}"
-        if not partition:
-            (rows.sortWithinPartitions(*key) if key else rows).write.parquet(path)
-            return [folder]
-        rows = rows.selectExpr("*", self._partition_value(partition))
-        if rebalance:
+    def _places(self, name: str, rows: DataFrame) -> list[Row]:
+        """The partitions of ``rows``, with the months of facts: few, however many the rows are."""
+        partitions = TABLES[name].partitions
+        month = ["report_month"] if BY_YEAR in partitions else []
+        values = [*map(self._partition_value, partitions), *month]
+        return rows.selectExpr(*values).distinct().collect() if values else [Row()]
+
+    def _folders_at(self, name: str, places: Sequence[Row]) -> list[str]:
+        wanted = {"/".join(f"{p}={place[p]}" for p in TABLES[name].partitions) for place in places}
+        return [folder for folder in self.folders(name) if folder.partition("/")[2] in wanted]
+
+    def _folders_of(self, name: str, write: str) -> list[str]:
+        pattern = "/".join([write, *(f"{partition}=*" for partition in TABLES[name].partitions)])
+        return files.list_names(self.spark, f"{self.root}/{name}", pattern)
+
+    def _write(self, name: str, rows: DataFrame) -> list[str]:
+        partitions, write = list(TABLES[name].partitions), f"write=w{uuid4().hex}"
+        if partitions:
             # This splits large partitions and merges small ones, so files come out even.
-            rows = rows.hint("rebalance", partition)
-        rows.sortWithinPartitions(partition, *key).write.parquet(path, partitionBy=partition)
-        return [f"{folder}/{part}" for part in files.list_names(self.spark, path, f"{partition}=*")]
+            rows = rows.selectExpr("*", *map(self._partition_value, partitions))
+            rows = rows.hint("rebalance", *partitions)
+        if key := sorted(TABLES[name].key, key=lambda column: column != "report_month"):
+            rows = rows.sortWithinPartitions(*partitions, *key)
+        rows.write.parquet(f"{self.root}/{name}/{write}", partitionBy=partitions)
+        return self._folders_of(name, write)
 
     def _read(self, name: str, folders: Sequence[str], attached: Sequence[str] = ()) -> DataFrame:
         table, base = TABLES[name], f"{self.root}/{name}"
-        year = [self._partition_value(BY_YEAR)] if table.partition == BY_YEAR else []
+        year = [self._partition_value(BY_YEAR)] if BY_YEAR in table.partitions else []
         parts = []
         if folders:
             reader = self.spark.read.schema(table.ddl).option("basePath", base)

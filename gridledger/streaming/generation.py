@@ -1,13 +1,13 @@
 """Streams of generation records.
 
 A record can repeat or revise a fact of any age, so these jobs have to remember every fact. They
-look them up in year-partitioned tables that only grow, rather than holding them all as state.
+look up just the months of a batch, in tables that only grow, rather than holding all as state.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from gridledger.domain import FACT_KEY
+from gridledger.domain import ARRIVAL, FACT_KEY
 from gridledger.loads.production import new_facts
 from gridledger.loads.screening import accepted, quarantine_refused, screen_production_records
 from gridledger.plans.selections import generating_fuels
@@ -17,8 +17,8 @@ from gridledger.sources.records import drop_subtotals, production_records
 from gridledger.sources.warehouse import Append, Replace, Warehouse
 from gridledger.streaming.landing import Landing
 
-# The fields of the feed that the monthly totals depend on.
-TOTALS_FIELDS = ["seq", "plant_id", "period", "fuel_code", "prime_mover", "net_generation"]
+# The fields of the feed that the monthly totals depend on, besides the order of arrival.
+TOTALS_FIELDS = ["plant_id", "period", "fuel_code", "prime_mover", "net_generation"]
 
 
 def append_first_facts(warehouse: Warehouse, batch: DataFrame) -> None:
@@ -37,17 +37,13 @@ def maintain_facts(warehouse: Warehouse, landing: Landing) -> None:
 
 def _superseding(known: DataFrame, batch: DataFrame) -> DataFrame:
     """The batch's records that are the newest of their prime mover, with what they replace."""
-    fields = [*FACT_KEY, "prime_mover", "seq", "net_generation"]
+    fields = [*FACT_KEY, "prime_mover", f"struct({', '.join(ARRIVAL)}, net_generation) AS record"]
     both = known.selectExpr(*fields, "false AS fresh").union(batch.selectExpr(*fields, "true"))
     return (
         both.groupBy(*FACT_KEY, "prime_mover")
-        .agg(
-            expr("max(seq) AS seq"),
-            expr("max_by(net_generation, seq) AS net_generation"),
-            expr("max(seq) FILTER (WHERE NOT fresh) AS old_seq"),
-            expr("max_by(net_generation, seq) FILTER (WHERE NOT fresh) AS old_net"),
-        )
-        .where("NOT seq <=> old_seq")
+        .agg(expr("max(record) AS new"), expr("max(record) FILTER (WHERE NOT fresh) AS old"))
+        .where("NOT new <=> old")
+        .selectExpr("*", "new.*", "old.seq AS old_seq", "old.net_generation AS old_net")
     )
 
 

@@ -11,8 +11,8 @@ from gridledger.sources.records import generator_snapshots
 from gridledger.sources.warehouse import Upsert, Warehouse
 from gridledger.streaming.landing import Landing
 
-# The fields of the feed that each job depends on.
-STATUS_FIELDS = ["seq", "plant_id", "period", "gen_id", "status"]
+# The fields of the feed that each job depends on, besides the order of arrival.
+STATUS_FIELDS = ["plant_id", "period", "gen_id", "status"]
 FLEET_FIELDS = [*STATUS_FIELDS, "entity_id", "nameplate_mw"]
 
 
@@ -28,7 +28,7 @@ def maintain_status_runs(warehouse: Warehouse, landing: Landing) -> None:
 
 def latest_fleet(feed: DataFrame) -> DataFrame:
     """Each generator's first and last month, and the values first reported for the last."""
-    newest = "struct(-unix_date(report_month), seq, status, entity_id, nameplate_mw)"
+    newest = "struct(-unix_date(report_month), seq, record_no, status, entity_id, nameplate_mw)"
     return (
         generator_snapshots(feed)
         .groupBy(*GENERATOR_KEY)

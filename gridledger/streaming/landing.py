@@ -35,7 +35,12 @@ class Landing:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         if self.json_files:
             return read_response_files(reader, str(self.folder))
-        return reader.schema(INPUTS[feed].ddl).parquet(str(self.folder), recursiveFileLookup=True)
+        reader = reader.option("recursiveFileLookup", True)
+        if feed == "feed_responses":
+            return reader.schema(INPUTS[feed].ddl).parquet(str(self.folder))
+        # Records that share a ``seq``, as those of one response do, land with their position.
+        records = reader.schema(f"{INPUTS[feed].ddl}, record_no int").parquet(str(self.folder))
+        return records.fillna({"record_no": 0})
 
     def run(
         self, rows: DataFrame, apply: Callable[[DataFrame], None], mode: str = "append"

@@ -9,10 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.loads.build import rows_per_plant
 from gridledger.sources.folder import DataFolder, scratch_warehouse, trial_run
+from gridledger.sources.records import arrival
 from gridledger.streaming import generation, generators, responses
 from gridledger.streaming.replay import replay
 
 
+def _fields(feed: DataFrame, fields: list[str]) -> DataFrame:
+    return feed.select(*arrival(feed), *fields)
+
+
 def ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each plant has in a new warehouse after loading all responses batch by batch."""
     inputs, warehouse = DataFolder(spark, data_dir), scratch_warehouse(spark)
@@ -31,7 +36,7 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_status_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every generator's runs of one status."""
     inputs, warehouse = trial_run(spark, data_dir)
-    archive = inputs["generator_feed"].select(*generators.STATUS_FIELDS)
+    archive = _fields(inputs["generator_feed"], generators.STATUS_FIELDS)
     replay(archive, "seq", partial(generators.maintain_status_runs, warehouse))
     return warehouse["status_runs"].select(
         "plant_id", "gen_id", "start_month", "end_month", "status", "snapshots"
@@ -41,7 +46,7 @@ def stream_status_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_current_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every generator's latest status, owner and capacity."""
     inputs, warehouse = trial_run(spark, data_dir)
-    archive = inputs["generator_feed"].select(*generators.FLEET_FIELDS)
+    archive = _fields(inputs["generator_feed"], generators.FLEET_FIELDS)
     replay(archive, "seq", partial(generators.maintain_fleet, warehouse))
     return warehouse["current_fleet"]
 
@@ -56,6 +61,6 @@ def stream_production_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals per subcategory, with every revision applied."""
     inputs, warehouse = trial_run(spark, data_dir)
-    archive = inputs["production_feed"].select(*generation.TOTALS_FIELDS)
+    archive = _fields(inputs["production_feed"], generation.TOTALS_FIELDS)
     replay(archive, "seq", partial(generation.maintain_monthly_totals, warehouse))
     return generation.totals_by_subcategory(warehouse)

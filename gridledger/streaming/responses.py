@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr, window
 
 from gridledger.loads.batch import commit_loads
-from gridledger.loads.history import adopt_status_history
 from gridledger.loads.inventory import prepare_generator_load
 from gridledger.loads.lookups import load_lookups, merge_fuel_lists
+from gridledger.loads.plants import name_listed_plants
 from gridledger.loads.production import prepare_production_load
 from gridledger.session import run_together
 from gridledger.sources.responses import classify, generator_deliveries
@@ -22,9 +22,10 @@ def ingest_batch(warehouse: Warehouse, responses: DataFrame, facets: DataFrame)
     loads = run_together(
         warehouse.spark,
         lambda: prepare_generator_load(warehouse, snapshots, facets, in_batches=True),
-        lambda: prepare_production_load(warehouse, responses),
+        lambda: prepare_production_load(warehouse, responses, warehouse["fuels"]),
     )
     commit_loads(warehouse, *loads)
+    name_listed_plants(warehouse)
 
 
 def ingest_incremental(warehouse: Warehouse, landing: Landing, facets: DataFrame) -> None:
@@ -37,7 +38,6 @@ def ingest_incremental(warehouse: Warehouse, landing: Landing, facets: DataFrame
         load_lookups(warehouse, facets)
         merge_fuel_lists(warehouse, facets)
         warehouse.mark_finished(_LOOKUP_STAGE)
-    adopt_status_history(warehouse)
     responses = landing.read(warehouse.spark, "feed_responses")
     landing.run(responses, lambda batch: ingest_batch(warehouse, batch, facets))
 

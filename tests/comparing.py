@@ -7,14 +7,12 @@ from pathlib import Path
 import duckdb
 import pyarrow
 
-from gridledger.schemas import INPUTS, STORED
-
 
 def connect(data_dir: str | Path):
     """An in-process DuckDB connection with the folder's tables as views."""
     connection = duckdb.connect()
-    for name in INPUTS | STORED:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return connection
 
 

@@ -1,5 +1,7 @@
 import os
+from collections import Counter
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from hypothesis import HealthCheck, settings
@@ -9,7 +11,7 @@ from gridledger.sources.warehouse import Warehouse
 
 settings.register_profile(
     "spark",
-    max_examples=5,
+    max_examples=15,
     deadline=None,
     derandomize=True,
     database=None,
@@ -41,6 +43,35 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse", buckets=2)
 
 
+@pytest.fixture
+def count_rows(spark):
+    """Run a job, and tell how many rows its tasks read from files, shuffled and wrote."""
+    context = spark.sparkContext
+
+    def run(job) -> Counter:
+        group, rows = uuid4().hex, Counter()
+        context.setJobGroup(group, "counted")
+        try:
+            job()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker = context.statusTracker()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = {number for info in jobs for number in info.stageIds}
+        # Stages that were skipped, and so moved no rows, are the first that Spark forgets.
+        for number in filter(tracker.getStageInfo, stages):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+            rows.update(
+                read=stage.inputRecords(),
+                shuffled=stage.shuffleWriteRecords(),
+                written=stage.outputRecords(),
+            )
+        return rows
+
+    return run
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -169,11 +169,20 @@ def _responses(chance: random.Random) -> list[dict]:
     ]
 
 
+def _fetch_log(chance: random.Random, responses: list[dict]) -> list[dict]:
+    logged = [response["response_id"] for response in responses if chance.random() < 0.7]
+    return [
+        {"response_id": key, "request_id": key % 5, "page_offset": chance.choice([None, 0, 12, 24])}
+        for key in logged
+    ]
+
+
 def write_tables(folder: Path, seed: int = 0, empty: Sequence[str] = ()) -> Path:
     """Write all inputs and stored tables to ``folder``, those named in ``empty`` without rows."""
     chance = random.Random(seed)
     tables = {name: _rows(chance, name) for name in SHAPES}
     tables |= {"facet_values": _code_lists(chance), "feed_responses": _responses(chance)}
+    tables["fetch_log"] = _fetch_log(random.Random(seed), tables["feed_responses"])
     for name, rows in tables.items():
         chance.shuffle(rows)
         schema = pyarrow.schema({c: _ARROW_TYPES[t] for c, t in TABLES[name].types.items()})

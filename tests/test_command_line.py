@@ -53,9 +53,9 @@ def test_a_build_resumes_where_it_stopped_and_can_be_queried(spark, inputs, monk
         raise OSError("machine lost")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setitem(build.STAGES, "production", (fail, ()))
+        patch.setitem(build.STAGES, "side_files", (fail, ()))
         run("build", "--warehouse", inputs)
-    for finished in ("lookups", "generators"):
+    for finished in ("lookups", "responses"):
         monkeypatch.setitem(build.STAGES, finished, (fail, ()))
     run("build", "--warehouse", inputs)
 
@@ -108,6 +108,10 @@ def test_exported_tables_are_imported_repaired_and_published(spark, data_root, t
     assert after.where("county_name = 'NA'").count() < before.where("county_name = 'NA'").count()
     run("publish", tmp_path / "warehouse", "--output", tmp_path / "out", "--as-of", "2020-06-15")
     assert "capacity_by_entity" in capsys.readouterr().out
+    run("repair", *places)
+    assert "repair/intervals" in Warehouse(spark, tmp_path / "warehouse").finished_stages
+    run("normalise", tmp_path / "warehouse", *places[:2], "--output", tmp_path / "relational")
+    assert "subcategories" in capsys.readouterr().out
 
 
 def test_every_query_is_listed_with_a_description(capsys):

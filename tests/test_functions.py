@@ -29,17 +29,24 @@ def test_numbers_round_half_away_from_zero_and_must_fit():
     valid = {"1.005": 1.01, "-1.005": -1.01, " +.5 ": 0.5, "7.": 7, "1.25E3": 1250, "1e-9": 0}
     valid["9999.994"] = 9999.99
     invalid = ["9999.995", "1,204.5", "12 MW", "NaN", "Infinity", "--", ".", "1e", "١٢", "", None]
-    invalid += ["1 2", "1.2.3", "+-1", "5-", " ", "\t5", "5\n", "1 e2", "e2", "1e-999999999"]
+    invalid += ["1 2", "1.2.3", "+-1", "5-", " ", "\t5", "5\n", "1 e2", "e2", "1e2e3", ".e1"]
     assert_reads(parse_decimal("text", "decimal(6,2)"), valid, [*invalid, "1e999999999999"])
 
 
+def test_the_value_decides_however_long_the_exponent_is():
+    zeros = ["1e-9999", "1e-10000", "-1E-999999999", f"1e-{'9' * 400} ", "0e50", "-0.0e+999999999"]
+    valid = dict.fromkeys(zeros, 0) | {f"1{'0' * 12_000}e-12000": 1, f".{'0' * 12_000}5e12001": 5}
+    assert_reads(parse_decimal("text", "decimal(6,2)"), valid, ["1e10000", f"0.1e{'9' * 400}"])
+
+
 def test_ids_are_digits_within_64_bits():
     valid = {"007": 7, "9223372036854775807": 2**63 - 1}
     assert_reads(parse_id("text"), valid, ["9223372036854775808", "-1", "1.0", " 1", "x", "", None])
 
 
 def test_integers_may_be_written_as_any_number():
-    assert_reads(parse_integer("text"), {" 12": 12, "1.2e1": 12, "-3": -3}, ["1e19", "x", None])
+    valid = {" 12": 12, "1.2e1": 12, "12.0": 12, "-3": -3, "9223372036854775807": 2**63 - 1}
+    assert_reads(parse_integer("text"), valid, ["1e19", "9223372036854775808", "12.5", "x", None])
 
 
 def test_blanks_are_empty_text_and_exactly_na():
@@ -51,6 +58,11 @@ def test_folding_drops_case_and_accents_but_not_white_space():
     assert_reads(fold("text"), folded, [None])
 
 
+def test_folding_drops_strokes_and_spells_out_ligatures():
+    folded = {"Søren": "soren", "Łódź": "lodz", "Straße": "strasse", "STRASSE": "strasse"}
+    assert_reads(fold("text"), folded | {"Cœur": "coeur", "ǼǾĐ": "aeod"}, [])
+
+
 def test_matching_text_is_null_for_null():
     pairs = frame("a string, b string", [("Doña", "DONA"), ("a", "a "), (None, "a")])
     assert in_order(pairs.select(match_text("a", "b"))) == [True, False, None]

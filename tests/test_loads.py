@@ -10,9 +10,12 @@ from gridledger.loads import (
     owners,
     plants,
     production,
+    relational,
     screening,
     taxonomy,
 )
+from gridledger.sources.csv_files import read_taxonomy_csv
+from gridledger.sources.extracts import Extracts
 from gridledger.sources.records import generator_snapshots
 from gridledger.sources.responses import listed_plants
 from gridledger.sources.warehouse import Warehouse
@@ -90,6 +93,67 @@ def test_a_subcategory_keeps_its_first_category_and_a_fuel_its_last_line(warehou
     assert rows(warehouse["quarantine"], "seq reason") == [(4, "no_label")]
 
 
+@pytest.mark.parametrize(
+    ("file", "by", "fuel"),
+    [
+        ("id,code,name,Category,Subcategory\n5,BIT,Coal,Other,Waste\n", None, "BIT"),
+        ("id,code,name,Category,Subcategory\n5,BIT,Coal,Other,Waste\n", "id", "NG"),
+        ("id,Category,Subcategory\n,Other,Waste\n5,Other,Waste\n", None, "NG"),
+    ],
+)
+def test_ids_name_the_fuels_on_request_or_where_there_are_no_codes(spark, tmp_path, file, by, fuel):
+    (tmp_path / "fuels.csv").write_text(file)
+    after = taxonomy.classify_fuels(fuels(), read_taxonomy_csv(spark, tmp_path / "fuels.csv"), by)
+    assert rows(after.where("listed"), "fuel_code subcategory") == [(fuel, "Waste")]
+
+
+def test_reclassifying_moves_generation_between_classes_within_each_year():
+    line = 1, 7, "Other", "Dams"
+    lines = table("fuel_taxonomy", "line_no fuel_id category subcategory", [line])
+    stored = [(1, "2020-01", 7, 1, 0), (1, "2021-01", 7, 2, 0), (2, "2021-05", 7, 3, 0)]
+    stored += [(1, "2021-01", 1, None, 0), (1, "2021-01", 99, 4, 0)]
+    after = taxonomy.classify_fuels(fuels(), lines, "id")
+    assert rows(taxonomy.moved_generation(facts(*stored), fuels(), after)) == [
+        (2020, None, "Storage", "Other", "Dams", 1, 1, 1),
+        (2021, None, "Storage", "Other", "Dams", 1, 2, 5),
+        (2021, "Fossil", "Coal", "Fossil", "Coal", 1, 1, None),
+    ]
+
+
+def test_refusals_cascade_from_an_owner_to_its_generators_and_their_intervals(spark, tmp_path):
+    sites = [(1, "tx", "Doña"), (2, "TX", "DONA"), (3, "ZZ", "Oak")]
+    units = [(1, "a", 1, "boilers", "unknown", 5), (1, "b", 2, None, None, 7)]
+    tables = {
+        "fuels": fuels(),
+        "entities": table("entities", "entity_id sector_code", [(1, None), (2, "utility ")]),
+        "plants": table("plants", "plant_id state county_name", sites),
+        "generators": table(
+            "generators", "plant_id gen_id entity_id technology ba_code nameplate_mw", units
+        ),
+        "status_intervals": intervals(*((1, unit, "op", "2020-01", "2020-02") for unit in "ab")),
+        "production": facts(*((p, "2021-01", f, 10, 0) for p, f in [(1, 1), (3, 1), (1, 99)])),
+    }
+    output = Extracts(spark, tmp_path)
+    summary = relational.normalise_warehouse(tables, facets(), output)
+    assert rows(summary.where("refused > 0")) == [
+        ("entities", 1, 1, None),
+        ("generators", 1, 1, 5),
+        ("plants", 2, 1, None),
+        ("production", 1, 2, 10),
+        ("status_intervals", 1, 1, None),
+    ]
+    assert rows(output["quarantine"].where("source != 'production'"), "source reason") == [
+        ("entities", "unknown_sector"),
+        ("generators", "unknown_owner"),
+        ("plants", "unknown_state"),
+        ("status_intervals", "unknown_generator"),
+    ]
+    assert rows(output["counties"]) == [(1, "TX", "Doña")]
+    assert rows(output["generators"], "tech_id ba_id") == [(1, 0)]
+    classes = [(1, "Coal", 1), (2, "Gas", 1), (3, "Storage", None)]
+    assert rows(output["fuel_subcategories"]) == classes
+
+
 def test_a_generator_record_is_refused_for_its_first_fault():
     cases = [
         ({"gen_id": None, "period": "x"}, "no_key"),

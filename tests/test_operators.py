@@ -9,7 +9,6 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from gridledger import sizes
 from gridledger.operators import clashes, groups, intervals, merging, numbering, pivot
 from gridledger.operators.components import connected_components
 from gridledger.operators.nearest import EARTH_RADIUS_M, nearest_site
@@ -91,7 +90,7 @@ OWNERS = st.tuples(st.integers(0, 12), st.none() | st.sampled_from("abcdefgh"))
 @given(st.lists(OWNERS, max_size=2), st.lists(OWNERS, min_size=20, max_size=40))
 def test_passes_over_two_unique_keys_equal_inserting_one_by_one(stored, offered):
     expected = list(insert_one_by_one(stored, offered))
-    assert accepted_turns(stored, offered, tried_in_turn=4) == expected
+    assert accepted_turns(stored, offered) == expected
 
 
 def test_a_long_chain_of_clashes_is_settled():
@@ -118,11 +117,10 @@ def test_a_page_of_each_group(readings):
     assert rows(page, "t position") == [(2, 2), (3, 3)]
 
 
-@pytest.mark.parametrize("small_bytes", [sizes.SMALL_BYTES, 0])
-def test_ids_follow_the_greatest_stored_one(monkeypatch, small_bytes):
-    monkeypatch.setattr(sizes, "SMALL_BYTES", small_bytes)
+@pytest.mark.parametrize("assign", [numbering.assign_ids, numbering.assign_entry_ids])
+def test_ids_follow_the_greatest_stored_one(assign):
     new = frame("t int", [[30], [10], [20]])
-    numbered = numbering.assign_ids(frame("id bigint", [[2], [7]]), new, "id", ["t"])
+    numbered = assign(frame("id bigint", [[2], [7]]), new, "id", ["t"])
     assert rows(numbered) == [(10, 8), (20, 9), (30, 10)]
 
 

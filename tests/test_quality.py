@@ -1,16 +1,19 @@
 import json
 
+from gridledger.loads.lookups import load_lookups
 from gridledger.quality import constraints, feeds, fetches, places
 from gridledger.quality import facts as fact_checks
 from gridledger.schemas import STORED
 from tests.samples import (
     facets,
     facts,
+    fuels,
     generator_feed,
     intervals,
     production_feed,
     responses,
     rows,
+    stock,
     table,
 )
 
@@ -180,27 +183,114 @@ def test_offending_values_are_spelled_out():
     ]
 
 
-def test_a_stray_stored_plant_does_not_vouch_for_swapped_coordinates():
-    stored = [(1, "TX", 30.5, -99.5), (2, "TX", 30.1, -99.1), (3, "TX", -80, 30)]
-    plants = table("plants", "plant_id state latitude longitude", [*stored, (4, "NM", 0, None)])
-    lines = [(1, 1, 31, -98), (2, 3, -98, 31), (3, 2, 31, 98), (4, 2, 70, "NA"), (5, 4, 1, 1)]
-    atlas = table("plant_atlas", "line_no plant_id latitude longitude", lines)
+def test_swapped_coordinates_are_caught_before_any_are_stored():
+    plants = table("plants", "plant_id state", [(1, "TX"), (2, "TX"), (3, "TX"), (4, "NM")])
+    lines = [(1, 30.5, -99.5), (2, 30.1, -99.1), (2, 31, 98), (2, 70, "NA"), (4, 1, 1)]
+    lines += [(3, -90, 31)] * 3
+    numbered = [(number, *line) for number, line in enumerate(lines, 1)]
+    atlas = table("plant_atlas", "line_no plant_id latitude longitude", numbered)
     found = places.implausible_coordinates(plants, atlas)
-    assert rows(found, "line_no swapped") == [(2, True), (3, False)]
+    assert rows(found, "line_no swapped") == [(3, False), (6, True), (7, True), (8, True)]
 
 
-def test_a_fetch_is_complete_once_any_request_was_answered_in_full():
-    def part(plant: int, total: int, *periods: str) -> tuple:
-        data = [{"period": period} for period in periods]
-        return "production", plant, json.dumps({"response": {"total": total, "data": data}})
+def part(plant: int, total: int, *periods: str, indent: int | None = None) -> tuple:
+    answer = {"response": {"total": total, "data": [{"period": period} for period in periods]}}
+    return "production", plant, json.dumps(answer, indent=indent)
+
 
+def test_a_fetch_is_complete_once_any_request_was_answered_in_full():
     saved = responses(
         *[part(1, 3, "a", "b"), part(1, 3, "c")],
-        *[part(2, 3, "a", "b"), part(2, 3, "a", "b"), ("production", 2, "")],
+        *[part(2, 4, "a", "b"), part(2, 4, "a", "b", indent=1), ("production", 2, "")],
         *[("production", 3, ""), part(3, 0)],
+        *[part(4, 2, "a"), part(4, 0)],
         ("generator", 1, "{}"),
     )
-    assert rows(fetches.incomplete_fetches(saved)) == [
+    assert rows(fetches.incomplete_fetches(saved, table("fetch_log", "", []))) == [
         ("generator", 1, None, 0, "never_answered"),
-        ("production", 2, 3, 2, "pages_missing"),
+        ("production", 2, 4, 2, "pages_missing"),
+        ("production", 4, 2, 1, "pages_missing"),
+    ]
+
+
+def test_logged_offsets_tell_a_revised_page_from_an_equal_further_one():
+    saved = responses(part(1, 2, "a"), part(1, 2, "b"), part(2, 2, "a"), part(2, 2, "a"))
+    log = table("fetch_log", "response_id page_offset", [(1, None), (2, 0), (3, 0), (4, 1)])
+    assert rows(fetches.incomplete_fetches(saved, log), "plant_id received") == [(1, 1)]
+
+
+def test_refusals_count_each_record_once_and_know_the_fuels_of_both_feeds():
+    again = {"seq": 9, "fuel_code": "X"}
+    records = [{"fuel_code": code} for code in ("HYG", "Y", "Y", "ALL")] + [again] * 3
+    tables = {
+        "fuels": fuels(),
+        "facet_values": facets(),
+        "generator_feed": generator_feed({}, {"fuel_code": "HYG"}),
+        "production_feed": production_feed(*records, {"period": "?", "fuel_code": "X"}),
+    }
+    assert rows(feeds.refusal_summary(tables)) == [
+        ("generator_feed", "unknown_fuel", 1, "HYG", 1),
+        ("production_feed", "bad_period", 1, "?", 1),
+        ("production_feed", "unknown_fuel", 3, "Y", 2),
+    ]
+
+
+def test_another_state_outranks_another_county_and_an_unknown_county_conflicts_with_none():
+    plants = table("plants", "plant_id state county_name", [(1, "tx", "Doña"), (2, "TX", "NA")])
+    lines = [(1, "TEXAS", "DONA"), (1, "Hawaii", "Elm"), (1, "Atlantis", "Doña "), (1, "NA", "")]
+    lines += [(2, "Texas", "Elm"), (3, "Hawaii", "Elm")]
+    numbered = [(number, *line) for number, line in enumerate(lines, 1)]
+    atlas = table("plant_atlas", "line_no plant_id state_name county", numbered)
+    assert rows(places.location_conflicts(plants, atlas, facets())) == [
+        (2, 1, "tx", "Doña", "HI", "Elm", "state"),
+        (3, 1, "tx", "Doña", None, "Doña ", "county"),
+    ]
+
+
+def test_what_plants_and_generators_lack_is_counted_per_state():
+    plants = [(1, "TX", "NA", 1, None), (2, "TX", "na", 1, 1), (3, "HI", "Oak", None, 1)]
+    units = [(1, "a", "UNKNOWN", 0), (1, "A", None, None)]
+    units += [(2, "a", "unknown", 1), (9, "a", None, 1)]
+    tables = {
+        "plants": table("plants", "plant_id state county_name latitude longitude", plants),
+        "generators": table("generators", "plant_id gen_id ba_code nameplate_mw", units),
+        "status_intervals": intervals(*((1, "a", s, "2020-01", "2020-02") for s in ("OP", None))),
+        "production": facts(*series(1, [None, 1])),
+    }
+    columns = "state plants no_county no_coordinates no_production"
+    columns += " generators no_authority no_capacity no_status"
+    assert rows(places.missing_data_profile(tables), columns) == [
+        ("HI", 1, 0, 1, 1, 0, 0, 0, 0),
+        ("TX", 2, 1, 1, 1, 3, 2, 1, 2),
+    ]
+
+
+def test_output_is_impossible_beyond_a_tenth_above_full_load():
+    units = [(1, "a", 1), (1, "b", 50)]
+    tables = {
+        "generators": table("generators", "plant_id gen_id nameplate_mw", units),
+        "status_intervals": intervals(
+            (1, "a", "OP", "2020-01", "2020-02"),
+            (1, "a", "SB", "2020-02", "2020-02"),
+            (1, "b", "OS", "2020-01", "2020-03"),
+        ),
+        "production": facts(*series(1, [818.40, 765.61, 9999])),
+    }
+    assert rows(fact_checks.generation_above_capacity(tables)) == [(1, "2020-02", 765.61, 696)]
+
+
+def test_overlong_lookup_texts_and_units_are_counted_in_a_built_warehouse(warehouse):
+    lists = facets([("state", "TX", "🙂" * 30), ("state", "TEX", "é" * 31), ("technology", "", "")])
+    load_lookups(warehouse, lists)
+    units = [(1, "2021-01", n, text) for n, text in enumerate(["x" * 31, "x" * 31, None])]
+    stored = table("production", "plant_id report_month fuel_id net_units", units)
+    stock(warehouse, production=stored)
+    found = dict(rows(constraints.record_violations(warehouse, lists).where("violations > 0")))
+    overlong = {rule: count for rule, count in found.items() if rule.endswith("_length")}
+    assert overlong == {"state_code_length": 1, "state_name_length": 1, "net_units_length": 2}
+    assert rows(constraints.text_lengths(warehouse).where("checked > 0")) == [
+        ("net_units", 30, 2, 2, 31),
+        ("state_code", 2, 2, 1, 3),
+        ("state_name", 30, 2, 1, 31),
+        ("technology", 50, 1, 0, 0),
     ]

@@ -2,7 +2,9 @@ import logging
 
 import pytest
 
-from gridledger.repairs import gross, locations, overlaps, spellings, units
+from gridledger.repairs import gross, locations, overhaul, overlaps, spellings, units
+from gridledger.sources.csv_files import read_atlas_csv
+from gridledger.sources.warehouse import Warehouse
 from tests.samples import (
     contents,
     facets,
@@ -175,3 +177,57 @@ def test_a_spelling_gives_way_only_to_a_much_commoner_one(warehouse):
     moved = spellings.unify_county_spellings(warehouse, generator_feed())
     assert rows(moved, "plant_id old_county") == [(2, "Haris"), (3, "HARRIS")]
     assert rows(warehouse["plants"], "county_name") == ["Clark", "Clarke", *["Harris"] * 4]
+
+
+def test_different_bad_lines_at_the_same_place_of_two_files_are_both_quarantined(with_plants):
+    for latitude in ("north", "south", "north"):
+        lines = table("plant_atlas", "line_no plant_id latitude", [(1, 1, latitude)])
+        locations.attach_coordinates(with_plants, lines)
+    assert rows(with_plants["quarantine"], "seq reason") == [(1, "bad_coordinate")] * 2
+
+
+def test_each_atlas_repair_needs_only_its_own_columns(spark, with_plants, tmp_path):
+    (tmp_path / "points.csv").write_text("Plant_Code,Longitude,Latitude\n1,-99,30\n")
+    (tmp_path / "counties.csv").write_text("Plant_Code,County,State\n1,Elm,Texas\n")
+    counties, points = (read_atlas_csv(spark, path) for path in sorted(tmp_path.glob("*.csv")))
+    locations.attach_coordinates(with_plants, points)
+    locations.backfill_counties_from_atlas(with_plants, counties, facets())
+    with pytest.raises(ValueError, match="no column for latitude, longitude"):
+        locations.attach_coordinates(with_plants, counties)
+    assert rows(with_plants["plants"])[0] == (1, None, "TX", "Elm", 30, -99)
+
+
+def test_all_repairs_appear_at_once_and_a_restart_skips_finished_ones(
+    spark, with_plants, monkeypatch
+):
+    def fail(*_):
+        raise OSError("machine lost")
+
+    stored = [(1, "2021-01", 1, 5000, 999999.99, "kWh"), (1, "2021-02", 1, 1, 2, None)]
+    columns = "plant_id report_month fuel_id net_generation gross_generation net_units"
+    touching = [(1, "a", "OP", "2020-01", "2020-03"), (1, "a", "OP", "2020-02", "2020-09")]
+    production = table("production", columns, stored)
+    stock(with_plants, fuels=fuels(), production=production, status_intervals=intervals(*touching))
+    lines = [(1, 1, "Elm", 30, -80), (2, 2, None, 30, -80), (3, 3, "Oak", -80, 30)]
+    atlas = table("plant_atlas", "line_no plant_id county latitude longitude", lines)
+    inputs = {
+        "plant_atlas": atlas.fillna({"state_name": "Texas"}),
+        "facet_values": facets(),
+        "generator_feed": generator_feed({"plant_id": 2}),
+        "production_feed": production_feed({"gross_generation": 2_000_000}),
+    }
+    before = contents(with_plants)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(overlaps, "compact_status_intervals", fail)
+        overhaul.repair_warehouse(with_plants, inputs)
+    reopened = Warehouse(spark, with_plants.root)
+    assert contents(reopened) == before
+
+    monkeypatch.setattr(gross, "restate_gross_generation", fail)
+    overhaul.repair_warehouse(reopened, inputs)
+    assert rows(overhaul.repaired_plants(with_plants, Warehouse(spark, reopened.root)))[:3] == [
+        (1, "TX", "Elm", 30, -80, 1, 2, 1, 6, 2_000_002),
+        (2, "TX", "Ash", 30, -80, 0, 0, 0, None, None),
+        (3, "TX", "Oak", 1, 1, 0, 0, 0, None, None),
+    ]
+    assert rows(reopened["quarantine"], "seq reason") == [(3, "implausible_coordinate")]

@@ -4,6 +4,7 @@ import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 
+from gridledger.quality.feeds import pages
 from gridledger.scratch import scratch_path
 from gridledger.sources import csv_files
 from gridledger.sources.records import generator_records, production_records
@@ -41,6 +42,11 @@ BODIES = [
     (200, GOOD + "]}", "malformed", 0),
     (200, GOOD + "}", "malformed", 0),
     (200, GOOD + ",", "malformed", 0),
+    (200, GOOD + ", null]} junk", "malformed", 0),
+    (200, GOOD + ', {"error": "x"}], "more": [{}', "malformed", 0),
+    (200, '{"response": {"data": [{"period": 01.5}]}}', "malformed", 0),
+    (200, '{"response": {"data": [{"period": 1.}]}}', "malformed", 0),
+    (200, '{"a": 1, "a": 2, "response": {"data": [1, {"b": 1, "b": 2}]}}', "ok", 2),
     (200, '""', "malformed", 0),
     (200, "12", "malformed", 0),
     (200, "[]", "malformed", 0),
@@ -73,6 +79,27 @@ def test_quoted_and_bare_values_read_alike():
     ]
 
 
+@pytest.mark.parametrize("stray", ["", "7, "])
+def test_bare_numbers_keep_their_text_and_strings_that_look_like_json_stay(stray):
+    body = rf"""{{"response": {{"data": [{stray}
+        {{"generatorid" : 1.10, "entityid": 12.5, "county": ": 1.50,"}},
+        {{"county": "a\": 2.50}}", "entityid": 12.0, "generatorid":1E1
+        }}, {{"generatorid": -0}}]}}}}"""
+    records = generator_deliveries(responses(("generator", 3, body))).where("gen_id IS NOT NULL")
+    assert in_order(records, "gen_id entity_id county") == [
+        ("1.10", None, ": 1.50,"),
+        ("1E1", 12, 'a": 2.50}'),
+        ("-0", None, None),
+    ]
+
+
+def test_a_bare_measure_is_rounded_once():
+    record = '{"generation": 2.6749999999999998, "gross-generation": "2.6749999999999998"}'
+    saved = responses(("production", 1, f'{{"response": {{"data": [{record}]}}}}'))
+    typed = production_records(production_deliveries(saved))
+    assert rows(typed, "net_generation gross_generation") == [(2.67, 2.67)]
+
+
 def test_large_bare_numbers_keep_their_cents():
     answer = page("production", 1, {"net_generation": 987654321098.765, "gross_generation": 1e12})
     typed = production_records(production_deliveries(responses(answer)))
@@ -100,17 +127,19 @@ def test_responses_stand_in_for_a_flattened_feed_in_their_order_of_arrival():
         page("production", 3, {}),
     )
     feed = as_feed(production_deliveries(saved), "production_feed")
-    assert rows(feed, "seq plant_id period") == [
-        (1_000_000, 1, "2021-01"),
-        (1_000_001, 1, "?"),
-        (4_000_000, 3, "2021-01"),
+    assert rows(feed, "seq record_no plant_id period") == [
+        (1, 0, 1, "2021-01"),
+        (1, 1, 1, "?"),
+        (4, 0, 3, "2021-01"),
     ]
 
 
-def test_a_response_id_too_large_for_a_seq_is_an_error():
-    saved = responses(page("production", 1, {}), first_id=2**62)
-    with pytest.raises(Exception, match="No seq fits"):
-        as_feed(production_deliveries(saved), "production_feed").collect()
+def test_any_response_id_orders_a_feed():
+    saved = responses(page("production", 1, {}, {}, {}), first_id=2**62)
+    feed = as_feed(production_deliveries(saved), "production_feed")
+    assert rows(feed, "seq record_no") == [(2**62, 0), (2**62, 1), (2**62, 2)]
+    assert rows(pages(feed), "records") == [3]
+    assert rows(pages(feed, page_size=2), "page_no records") == [(0, 2), (1, 1)]
 
 
 def test_listed_ids_compare_as_numbers_and_keep_their_first_name():

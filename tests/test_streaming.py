@@ -1,12 +1,14 @@
 """The streaming jobs under late records, restarts and batches that Spark hands over twice."""
 
 import os
+import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from gridledger.loads import history
-from gridledger.loads.build import create_warehouse
+from gridledger.loads.build import create_warehouse, load_responses
+from gridledger.loads.lookups import load_lookups
 from gridledger.schemas import STORED
 from gridledger.sources.records import generator_snapshots
 from gridledger.sources.warehouse import Warehouse
@@ -160,15 +162,89 @@ def test_a_plant_may_span_ingested_batches(deliver):
     assert rows(warehouse["quarantine"], "seq reason") == [(4, "unknown_status"), (7, "malformed")]
 
 
-def test_ingest_extends_the_history_that_was_loaded_in_one_go(warehouse, deliver):
+def test_a_late_month_splits_a_run_that_was_built_in_one_go(warehouse, deliver):
+    load_lookups(warehouse, facets())
+    load_responses(warehouse, responses(page("generator", 1, {}, {"period": "2021-03"})), facets())
+    late = page("generator", 1, {"period": "2021-02", "status": "SB"}, {"status": "SB"})
+    deliveries = [responses(late, first_id=2), responses(page("production", 1, {}), first_id=3)]
+    warehouse = deliver(ingest_incremental, deliveries, facets())
+    assert rows(warehouse["status_intervals"], "start_month end_month status") == [
+        ("2021-01", "2021-01", "OP"),
+        ("2021-02", "2021-02", "SB"),
+        ("2021-03", "2021-03", "OP"),
+    ]
+
+
+def test_a_snapshot_beats_a_month_that_an_imported_interval_merely_covers(warehouse, deliver):
     stock(warehouse, status_intervals=intervals((1, "G1", "OP", "2020-01", "2020-12")))
-    first = responses(page("generator", 1, {"period": "2020-06", "status": "SB"}, {}))
-    second = responses(page("generator", 1, {"period": "2021-02", "status": "SB"}), first_id=2)
-    warehouse = deliver(ingest_incremental, [first, second], facets())
-    assert rows(warehouse["status_intervals"], "status start_month end_month") == [
-        ("OP", "2020-01", "2021-01"),
-        ("SB", "2021-02", "2021-02"),
+    late = [{"period": period, "status": "SB"} for period in ("2020-06", "2021-02")]
+    first, second = page("generator", 1, {}), page("generator", 1, *late)
+    deliveries = [responses(first), responses(second, first_id=2)]
+    warehouse = deliver(ingest_incremental, deliveries, facets())
+    assert rows(warehouse["status_intervals"], "start_month end_month status") == [
+        ("2020-01", "2020-05", "OP"),
+        ("2020-06", "2020-06", "SB"),
+        ("2020-07", "2021-01", "OP"),
+        ("2021-02", "2021-02", "SB"),
+    ]
+
+
+def test_a_plant_is_named_when_its_list_lands_after_its_data(deliver):
+    data, names = page("production", 2, {}), listing("plantCode", (2, "Listed late"))
+    deliveries = [responses(data), responses(names, first_id=2)]
+    warehouse = deliver(ingest_incremental, deliveries, facets())
+    assert rows(warehouse["plants"], "plant_name") == ["Listed late"]
+
+
+def test_runs_equal_those_of_one_load_wherever_batches_are_cut(warehouse):
+    chance = random.Random(4)
+    snapshots = [
+        {"gen_id": unit, "period": f"{2020 + n // 12}-{n % 12 + 1:02d}", "status": status}
+        for n in range(24)
+        for unit in range(12)
+        for status in chance.choices(["OP", "OP", "OP", "SB", None], k=chance.randint(0, 2))
     ]
+    for _ in range(6):
+        snapshots.insert(chance.randrange(len(snapshots)), snapshots.pop(chance.randrange(100)))
+    feed = generator_snapshots(generator_feed(*snapshots))
+    for batch in range(4):
+        delivery = feed.where(f"(seq - 1) * 4 div {len(snapshots)} = {batch}")
+        warehouse.commit(*history.extend_status_history(warehouse, delivery, "status_runs"))
+    assert rows(warehouse["status_runs"]) == rows(history.status_runs(feed))
+
+
+def extend_runs(warehouse: Warehouse, feed) -> None:
+    snapshots = generator_snapshots(feed)
+    warehouse.commit(*history.extend_status_history(warehouse, snapshots, "status_runs"))
+
+
+@pytest.mark.parametrize(
+    ("apply", "sample"),
+    [
+        (extend_runs, generator_feed),
+        (generation.append_first_facts, production_feed),
+        (generation.revise_monthly_totals, production_feed),
+    ],
+)
+def test_a_batch_shuffles_no_more_when_the_history_is_five_times_longer(
+    spark, tmp_path, count_rows, apply, sample
+):
+    def feed(months: range, plants: int, seq: int):
+        grid = spark.range(months.start * plants, months.stop * plants).selectExpr(
+            f"id + {seq} AS seq",
+            f"id % {plants} AS plant_id",
+            f"date_format(add_months(DATE'2015-01-01', id div {plants}), 'yyyy-MM') AS period",
+        )
+        return grid.crossJoin(sample({}).drop(*grid.columns))
+
+    costs = []
+    for months in (12, 60):
+        warehouse = Warehouse(spark, tmp_path / str(months), buckets=2)
+        stock(warehouse, fuels=fuels())
+        apply(warehouse, feed(range(60 - months, 60), 500, 0))
+        batch = feed(range(60, 61), 500, 0).union(feed(range(50, 52), 2, 10**6))
+        costs.append(count_rows(lambda: apply(warehouse, batch))["shuffled"])
+    assert 0 < costs[1] < 1.1 * costs[0]
 
 
 def test_a_history_that_a_load_replaced_does_not_return_with_the_next_batch(warehouse):

@@ -5,9 +5,9 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql.functions import expr
 
-from gridledger import sizes
 from gridledger.scratch import materialize, scratch_path, scratch_scope, temp_table
 from gridledger.session import run_together
+from gridledger.sizes import buckets_for
 from gridledger.sources.folder import DataFolder, trial_run
 from gridledger.sources.versions import ConcurrentWriteError
 from gridledger.sources.warehouse import Append, Insert, Replace, Upsert, Warehouse
@@ -59,14 +59,20 @@ def test_an_insert_skips_stored_keys(warehouse):
     assert rows(warehouse["production"], "net_generation") == [5, 7]
 
 
-def test_an_upsert_rewrites_only_the_years_it_touches(warehouse):
-    stock(warehouse, production=facts(OLD, NEW, (2, "2021-01", 1, 3, 3)))
+def test_an_upsert_rewrites_only_the_year_and_bucket_that_it_touches(spark, tmp_path, count_rows):
+    warehouse = Warehouse(spark, tmp_path)
+    stored = [(plant, f"{year}-01", 1, 3, 3) for plant in range(400) for year in (2020, 2021)]
+    stock(warehouse, production=facts(*stored))
     before = warehouse.folders("production")
-    warehouse.commit(Upsert("production", facts((1, "2021-01", 1, None, 9))))
-    kept = set(before) & set(warehouse.folders("production"))
-    assert [folder.split("/")[1] for folder in kept] == ["year=2020"]
-    assert rows(warehouse["production"], "gross_generation") == [3, 6, 9]
-    assert warehouse.unused_folders() == [f"{warehouse.root}/production/{before[1]}"]
+    cost = count_rows(lambda: warehouse.commit(Upsert("production", facts(NEW))))
+    [outdated] = set(before) - set(warehouse.folders("production"))
+    assert len(before) == 16 and "/year=2021/plant_bucket=" in outdated and cost["written"] < 80
+    assert rows(warehouse["production"], "gross_generation") == [3] * 799 + [8]
+    assert warehouse.unused_folders() == [f"{warehouse.root}/production/{outdated}"]
+
+
+def test_buckets_follow_the_volume_of_input():
+    assert [buckets_for(size) for size in (0, 1 << 40, 1 << 50)] == [8, 256, 4096]
 
 
 def test_an_upsert_rewrites_only_the_buckets_it_touches(warehouse):
@@ -79,10 +85,12 @@ def test_an_upsert_rewrites_only_the_buckets_it_touches(warehouse):
     assert rows(warehouse["status_intervals"]) == stored
 
 
-def test_a_few_rows_are_looked_up_among_their_own_plants_only(warehouse, monkeypatch):
-    stock(warehouse, production=facts(OLD, NEW, (2, "2021-01", 1, 3, 3)))
-    monkeypatch.setattr(sizes, "SMALL_BYTES", 100)
-    assert rows(warehouse.near("production", facts(NEW)), "net_generation") == [7]
+def test_facts_are_looked_up_in_their_own_months_and_buckets_only(warehouse):
+    months = ["2020-01", "2021-01", "2021-02"]
+    stock(warehouse, production=facts(*((p, month, 1, 3, 3) for p in range(20) for month in months)))
+    near = rows(warehouse.near("production", facts(NEW)), "plant_id report_month")
+    assert (1, "2021-01") in near and len(near) < 20 and {month for _, month in near} == {"2021-01"}
+    assert rows(warehouse.near("production", facts())) == []
 
 
 def test_staged_rows_can_be_read_at_once_but_count_only_when_committed(warehouse):
@@ -95,6 +103,7 @@ def test_staged_rows_can_be_read_at_once_but_count_only_when_committed(warehouse
 
 def test_the_newest_of_many_versions_is_opened(spark, warehouse):
     for number in range(12):
+        assert Warehouse(spark, warehouse.root).version == number
         warehouse.mark_finished(f"step {number}")
     reopened = Warehouse(spark, warehouse.root)
     assert reopened.version == len(reopened.finished_stages) == 12
@@ -108,10 +117,10 @@ def test_only_additions_may_share_a_table(warehouse):
 
 
 def test_compacting_keeps_the_rows_in_fewer_folders(warehouse):
-    warehouse.commit(*(Append("production", facts((n, "2021-01", 1, n, n))) for n in range(3)))
+    warehouse.commit(*(Append("production", facts((1, "2021-01", n, n, n))) for n in range(3)))
     warehouse.compact("production")
     assert len(warehouse.folders("production")) == 1 and len(warehouse.unused_folders()) == 3
-    assert rows(warehouse["production"], "plant_id") == [0, 1, 2]
+    assert rows(warehouse["production"], "fuel_id") == [0, 1, 2]
 
 
 def test_a_trial_run_leaves_the_warehouse_alone(spark, warehouse):
