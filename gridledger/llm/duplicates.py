@@ -6,8 +6,8 @@
 3. Buckets that still span several components are searched in full, so no link is lost: tile by
    tile, signatures are compared across components, and whatever might be a link is tried too.
 
-Pairs are never listed. For trying, documents with the same anchor are gathered into cells of
-bounded size. A trial holds the texts of at most two cells, and reports only a spanning forest.
+Pairs are never listed. For trying, documents that have the same neighbours are gathered into cells
+of bounded size. A trial holds the texts of at most two cells, and reports only a spanning forest.
 """
 
 from collections import defaultdict
@@ -30,7 +30,7 @@ from gridledger.scratch import materialize, materialize_all, scratch_scope
 TILE_SIDE = 512
 # A cell holds about this many shingles, where a document counts as no fewer than the second number.
 CELL_SHINGLES = 250_000
-LEAST_SHINGLES = 1_000
+LEAST_SHINGLES = 250
 
 
 def find_near_duplicates(
@@ -52,11 +52,7 @@ def find_near_duplicates(
     texts = docs.selectExpr("bigint(doc_id) AS id", "text").where("id IS NOT NULL")
     with scratch_scope(docs.sparkSession) as keep:
         sketches = materialize(sketch_texts(texts, likeness))
-        worded = sketches.where("size > 0")
-        distinct = materialize(keep_first(worded, ["digest"], ["id"]))
-        copies = worded.join(distinct.selectExpr("digest", "id AS other"), "digest")
-        links = _near_links(distinct, texts, likeness, tile_side, cell_shingles)
-        labels = connected_components(links.union(copies.select("id", "other")))
+        labels = _components(sketches.where("size > 0"), texts, likeness, tile_side, cell_shingles)
         smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
         named = join_group_values(labels, smallest, ["component"]).withColumnRenamed("node", "id")
         return keep(
@@ -90,45 +86,54 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     return restore(unique)
 
 
-def _near_links(
+def _components(
     sketches: DataFrame, texts: DataFrame, likeness: Likeness, tile_side: int, cell_shingles: int
 ) -> DataFrame:
-    """Enough ``(node, other)`` links to connect all that are alike among different sets."""
-    keys = sketches.selectExpr("id", "explode(bands) AS bucket")
-    shared = keys.groupBy("bucket").agg(F.min("id").alias("anchor"), F.max("id").alias("last"))
-    anchors = materialize(shared.where("anchor < last").drop("last"))
-    members = materialize(keys.join(broadcast_if_few(anchors), "bucket"))
+    """``(node, component)`` for every document that is linked with another."""
+    distinct = materialize(keep_first(sketches, ["digest"], ["id"]))
+    copies = sketches.join(distinct.selectExpr("digest", "id AS other"), "digest")
+    members = materialize(_shared_buckets(distinct))
     met = broadcast_if_few(materialize(members.select("id").distinct()))
-    signatures, texts = materialize_all(
-        sketches.select("id", "size", "signature").join(met, "id", "semi"),
+    signatures, texts, copies = materialize_all(
+        distinct.select("id", "size", "signature").join(met, "id", "semi"),
         texts.join(met, "id", "semi").distinct(),
+        copies.select("id", "other").where("id != other"),
     )
-    cells = materialize(_cells(members, signatures, likeness, cell_shingles))
 
     def confirmed(trials: DataFrame) -> DataFrame:
-        loaded = trials.distinct().join(texts, "id").select("trial", "id", "text")
+        loaded = trials.distinct().join(texts, "id").select("trial", "component", "text")
         return map_groups(loaded, partial(_spanning_links, likeness), "node long, other long")
 
-    with_anchors = cells.selectExpr("id", "cell", "explode(anchors) AS anchor").selectExpr(
-        "xxhash64(cell, anchor) AS trial", "explode(array(id, anchor)) AS id"
-    )
-    labels = connected_components(confirmed(with_anchors))
-    described = (
-        signatures.join(cells, "id")
-        .join(labels.withColumnRenamed("node", "id"), "id", "left")
-        .selectExpr("id", "coalesce(component, id) AS component", "cell", "size", "signature")
+    anchored = _in_cells(_likely_anchors(members, signatures, likeness), ["anchor"], cell_shingles)
+    trials = anchored.selectExpr("cell AS trial", "explode(array(id, anchor)) AS id")
+    links = confirmed(trials.selectExpr("*", "id AS component"))
+    labels = connected_components(links.union(copies))
+
+    unsettled = materialize(_unsettled_members(members, labels))
+    # Each document goes with the largest crowd that it meets, as a part of it or of its fringe.
+    crowds = (
+        unsettled.groupBy("id", "component")
+        .agg(F.expr("max_by(largest, struct(inside, largest)) AS crowd"))
+        .join(signatures, "id")
+        .selectExpr("*", "component != crowd AS fringe")
     )
-    remaining = map_groups(
-        _tiles(members, materialize(described), tile_side),
-        partial(_promising_trials, likeness),
-        "trial long, id long",
+    tiles = _tiles(unsettled, _in_cells(crowds, ["crowd", "fringe"], cell_shingles), tile_side)
+    trials = map_groups(
+        tiles, partial(_promising_trials, likeness), "trial long, id long, component long"
     )
-    return confirmed(remaining).union(labels)
+    return _merged(labels, connected_components(confirmed(trials)))
 
 
-def _cells(members: DataFrame, signatures: DataFrame, likeness: Likeness, room: int) -> DataFrame:
-    """Each document's ``cell``, and as ``anchors`` its smallest and its most similar likely one."""
-    likely = (
+def _shared_buckets(sketches: DataFrame) -> DataFrame:
+    """``(bucket, id, anchor)`` for the buckets with several documents."""
+    keys = sketches.selectExpr("id", "explode(bands) AS bucket")
+    ends = keys.groupBy("bucket").agg(F.min("id").alias("anchor"), F.max("id").alias("last"))
+    return keys.join(materialize(ends.where("anchor < last").drop("last")), "bucket")
+
+
+def _likely_anchors(members: DataFrame, signatures: DataFrame, likeness: Likeness) -> DataFrame:
+    """``(id, size, anchor)``: of the anchors that may be alike, the smallest and the nearest."""
+    return (
         members.where("id != anchor")
         .select("id", "anchor")
         .distinct()
@@ -136,49 +141,70 @@ def _cells(members: DataFrame, signatures: DataFrame, likeness: Likeness, room:
         .join(signatures.selectExpr("id AS anchor", "signature AS other"), "anchor")
         .withColumn("estimate", estimate("signature", "other"))
         .where(F.col("estimate") >= likeness.least_estimate)
-        .groupBy("id")
+        .groupBy("id", "size")
         .agg(F.expr("array(min(anchor), max_by(anchor, struct(estimate, ~anchor))) AS anchors"))
+        .selectExpr("id", "size", "explode(array_distinct(anchors)) AS anchor")
     )
-    loads = signatures.groupBy("id").agg(F.expr(f"greatest(sum(size), {LEAST_SHINGLES}) AS load"))
-    placed = materialize(
-        loads.join(likely, "id", "left").withColumn("hub", F.expr("coalesce(anchors[0], id)"))
+
+
+def _in_cells(rows: DataFrame, keys: Sequence[str], room: int) -> DataFrame:
+    """Add a ``cell``, splitting each group into as many as its ``size`` calls for."""
+    rows = materialize(rows)
+    needed = F.expr(f"ceil(sum(greatest(size, {LEAST_SHINGLES})) / {room:d}) AS cells")
+    cell = F.xxhash64(*keys, F.expr("pmod(xxhash64(id), cells)"))
+    return join_group_values(rows, rows.groupBy(*keys).agg(needed), keys).withColumn("cell", cell)
+
+
+def _unsettled_members(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of buckets with several components, each with its own ``component``.
+
+    They also bear the bucket's ``largest`` one, and the numbers ``inside`` and ``outside`` of that.
+    """
+    labelled = members.join(labels.withColumnRenamed("node", "id"), "id", "left").selectExpr(
+        "bucket", "id", "coalesce(component, id) AS component"
     )
-    hubs = placed.groupBy("hub").agg(F.expr(f"ceil(sum(load) / {room:d}) AS cells"))
-    return join_group_values(placed, hubs, ["hub"]).selectExpr(
-        "id", "xxhash64(hub, pmod(xxhash64(id), cells)) AS cell", "array_distinct(anchors) anchors"
+    parts = labelled.groupBy("bucket", "component").count()
+    buckets = parts.groupBy("bucket").agg(
+        F.expr("max_by(component, struct(count, component)) AS largest"),
+        F.expr("max(count) AS inside"),
+        F.expr("sum(count) - max(count) AS outside"),
     )
+    return labelled.join(materialize(buckets.where("outside > 0")), "bucket")
 
 
-def _tiles(members: DataFrame, described: DataFrame, side: int) -> DataFrame:
+def _tiles(unsettled: DataFrame, described: DataFrame, side: int) -> DataFrame:
     """Deal out the buckets so that any two members of different components meet in a tile.
 
     The members outside a bucket's largest component fill its first blocks. The rest, which need
     not meet each other, fill the later ones, and are sent only to the tiles of the first.
     """
-    labelled = members.join(described.select("id", "component").distinct(), "id")
-    parts = labelled.groupBy("bucket", "component").count()
-    layouts = parts.groupBy("bucket").agg(
-        F.expr("max_by(component, struct(count, component)) AS largest"),
-        F.expr(f"ceil((sum(count) - max(count)) / {side:d}) AS first_blocks"),
-        F.expr(f"ceil(max(count) / {side:d}) AS later_blocks"),
-    )
-    blocks = labelled.join(materialize(layouts.where("first_blocks > 0")), "bucket").selectExpr(
+    first, later = f"ceil(outside / {side:d})", f"ceil(inside / {side:d})"
+    blocks = unsettled.selectExpr(
         "id",
         "bucket",
-        """if(component = largest, first_blocks + pmod(xxhash64(id), later_blocks),
-            pmod(xxhash64(id), first_blocks)) AS block""",
-        "explode(sequence(0, first_blocks + if(component = largest, 0, later_blocks) - 1)) AS mate",
+        f"""if(component = largest, {first} + pmod(xxhash64(id), {later}),
+            pmod(xxhash64(id), {first})) AS block""",
+        f"explode(sequence(0, {first} + if(component = largest, 0, {later}) - 1)) AS mate",
     )
     tiles = blocks.selectExpr(
+        "id",
         "xxhash64(bucket, least(block, mate), greatest(block, mate)) AS tile",
         "block <= mate AS across",
         "block >= mate AS down",
-        "id",
     )
-    return tiles.join(described, "id").select("tile", "across", "down", *described.columns)
+    return tiles.join(described, "id").select(
+        "tile", "across", "down", "id", "component", "cell", "size", "signature"
+    )
+
 
+def _merged(labels: DataFrame, merges: DataFrame) -> DataFrame:
+    """``labels`` after ``merges`` of their components with each other and with single documents."""
+    moved = labels.join(merges.toDF("component", "merged"), "component", "left")
+    singles = merges.join(labels, "node", "anti")
+    return materialize(singles.union(moved.select("node", F.coalesce("merged", "component"))))
 
-def _promising_trials(likeness: Likeness, *columns: Sequence) -> Iterator[tuple[int, int]]:
+
+def _promising_trials(likeness: Likeness, *columns: Sequence) -> Iterator[tuple]:
     """Enter both documents of each likely link in a tile for the trial of their two cells."""
     across, down, ids, components, cells, sizes, signatures = map(np.array, columns)
     left, right = np.flatnonzero(across), np.flatnonzero(down)
@@ -192,32 +218,34 @@ def _promising_trials(likeness: Likeness, *columns: Sequence) -> Iterator[tuple[
         for place in np.flatnonzero(marks.any(axis=1)):
             # The wrapping sum of two cells names their trial, from whichever side it is seen.
             for trial in np.unique(cells[others[marks[place]]] + cells[own[place]]).tolist():
-                yield trial, ids[own[place]]
+                yield trial, ids[own[place]], components[own[place]]
 
 
 def _spanning_links(
-    likeness: Likeness, ids: Sequence[int], texts: Sequence[str]
+    likeness: Likeness, components: Sequence[int], texts: Sequence[str]
 ) -> Iterator[tuple[int, int]]:
-    """Compare the texts' real shingles, and report each link that joins two trees."""
-    numbers = defaultdict(count().__next__)
-    sets = []
+    """Compare the texts' real shingles, and report a link whenever two components are joined.
+
+    One text of the largest component is compared with all the others. After that, only those that
+    are still outside it need to be.
+    """
+    numbers, sets = defaultdict(count().__next__), []
     for words in map(split_words, texts):
         shingles = set(zip(*(words[shift:] for shift in range(min(likeness.words, len(words))))))
         sets.append(np.fromiter(map(numbers.__getitem__, map(b" ".join, shingles)), np.intp))
-    ids = [key for key, shingles in zip(ids, sets) if len(shingles)]
-    sizes = np.array([len(shingles) for shingles in sets if len(shingles)])
-    flat, ends = np.concatenate(sets), sizes.cumsum()
-    trees, held = np.arange(len(ids)), np.zeros(len(numbers), bool)
-    for place in range(len(ids) - 1):
-        later = slice(place + 1, None)
-        if (trees[later] == trees[place]).all():
-            return
-        own = flat[ends[place] - sizes[place] : ends[place]]
-        held[own] = True
-        common = np.add.reduceat(held[flat[ends[place] :]], ends[place:-1] - ends[place], dtype=int)
-        held[own] = False
-        alike = 100 * common >= likeness.percent * (sizes[place] + sizes[later] - common)
-        for other in place + 1 + np.flatnonzero(alike & (trees[later] != trees[place])):
-            if trees[other] != trees[place]:
-                trees[trees == trees[other]] = trees[place]
-                yield ids[place], ids[other]
+    trees = np.array([component for component, own in zip(components, sets) if len(own)])
+    sets = [own for own in sets if len(own)]
+    flat, sizes = np.concatenate(sets), np.array([len(own) for own in sets])
+    starts, held = sizes.cumsum() - sizes, np.zeros(len(numbers), bool)
+    _, firsts, members = np.unique(trees, return_index=True, return_counts=True)
+    leader = firsts[members.argmax()]
+    for turn, place in enumerate([leader, *range(len(sets))]):
+        if turn and trees[place] == trees[leader]:
+            continue
+        held[sets[place]] = True
+        common = np.add.reduceat(held[flat], starts, dtype=int)
+        held[sets[place]] = False
+        alike = 100 * common >= likeness.percent * (sizes[place] + sizes - common)
+        joined = np.unique(trees[alike & (trees != trees[place])])
+        yield from ((trees[place], tree) for tree in joined)
+        trees[np.isin(trees, joined)] = trees[place]
