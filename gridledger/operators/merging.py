@@ -1,7 +1,6 @@
 """Lookups, conditional inserts and updates, as operations on whole tables."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
@@ -15,7 +14,12 @@ LOOKUP_KEY = "_code"
 
 def append_rows(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, repeats included, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
+    first, *others = frames = list(frames)
+    if not others:
+        return first
+    # Every union is analyzed as a whole, so halves are joined rather than one frame at a time.
+    middle = len(frames) // 2
+    return append_rows(frames[:middle]).unionByName(append_rows(frames[middle:]))
 
 
 def code_lookup(entries: DataFrame, code: str, order: str, **values: str) -> DataFrame:

@@ -9,6 +9,7 @@ import logging
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
@@ -17,6 +18,7 @@ from gridledger.domain import FACT_KEY, GENERATOR_KEY, UNKNOWN_AUTHORITY
 from gridledger.functions.text import fold
 from gridledger.operators.merging import append_rows
 from gridledger.schemas import TABLES, Tables
+from gridledger.session import run_together
 from gridledger.sources.warehouse import Replace, Warehouse
 
 log = logging.getLogger(__name__)
@@ -167,10 +169,12 @@ def _violations_per_value(tables: Tables, facets: DataFrame, rules: Iterable[Rul
     for rule_no, rule in enumerate(rules):
         for values in rule:
             by_table[values.table].append((rule_no, values))
-    entries = append_rows(
-        _entries(facets if table == "facet_values" else tables[table], parts)
-        for table, parts in by_table.items()
-    )
+
+    def entries_of(table: str) -> DataFrame:
+        return _entries(facets if table == "facet_values" else tables[table], by_table[table])
+
+    plans = run_together(facets.sparkSession, *(partial(entries_of, table) for table in by_table))
+    entries = append_rows(plans)
     return (
         entries.groupBy("rule_no", *_VALUE)
         .agg(expr("if(bool_or(excuses), 0, count(*) - max(allowed)) AS violations"))

@@ -72,7 +72,9 @@ def _move_plants(warehouse: Warehouse, moved: DataFrame) -> None:
 
 
 def report_unlocated(warehouse: Warehouse) -> None:
-    log.info("%d plants are left without a county", unlocated_plants(warehouse["plants"]).count())
+    if log.isEnabledFor(logging.INFO):
+        left = unlocated_plants(warehouse["plants"]).count()
+        log.info("%d plants are left without a county", left)
 
 
 def backfill_counties_from_atlas(

@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keeps all cores writing when a small load goes to many partition folders.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Listing a few hundred partition folders takes less time than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Streaming state has a row per generator, which is more than the heap should hold.
@@ -46,6 +48,13 @@ def start_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def apply_settings(spark: SparkSession) -> SparkSession:
+    """Give a session that is already running those recommended settings that it can still take."""
+    for key in filter(spark.conf.isModifiable, SETTINGS):
+        spark.conf.set(key, SETTINGS[key])
+    return spark
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     """Run independent jobs at once, so that small ones don't leave the cluster idle."""
     if len(jobs) < 2:

@@ -12,7 +12,7 @@ SPLIT_BYTES = 4 * 1024 * 1024
 TRIVIAL_BYTES = 512 * 1024
 
 INPUT_BYTES_PER_BUCKET = 4 * 1024**3
-FEWEST_BUCKETS = 8
+FEWEST_BUCKETS = 4
 MOST_BUCKETS = 4096
 
 

@@ -11,6 +11,7 @@ the years and buckets of plants that it touches. Within a folder, facts are sort
 Parquet's statistics let a batch skip the months that it doesn't have.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from copy import copy
 from dataclasses import dataclass
@@ -26,6 +27,9 @@ from gridledger.session import run_together
 from gridledger.sizes import FEWEST_BUCKETS
 from gridledger.sources.versions import Versions
 
+# Once appends have given a partition more folders than this, the smaller half of them is merged.
+MOST_FOLDERS = 32
+
 
 @dataclass(frozen=True)
 class Change:
@@ -162,7 +166,8 @@ class Warehouse:
         results = run_together(self.spark, *(partial(self._apply, change) for change in changes))
         folders = dict(self._state["folders"])
         for name, (outdated, written) in zip(tables, results):
-            folders[name] = sorted({*folders.get(name, []), *written} - set(outdated))
+            current = {*folders.get(name, []), *written} - set(outdated)
+            folders[name] = sorted(self._uncrowded(name, current))
         attached = {t: path for t, path in self._state["attached"].items() if t not in rewritten}
         self._versions.publish(self._state | {"folders": folders, "attached": attached})
 
@@ -205,6 +210,19 @@ class Warehouse:
                 return outdated, self._write(name, others.select(*table.columns).union(rows))
         raise TypeError(f"{type(change).__name__} does not say how its rows are to be stored")
 
+    def _uncrowded(self, name: str, folders: set[str]) -> set[str]:
+        """The same rows in a bounded number of folders, however long a stream keeps appending."""
+        partitions, small = defaultdict(list), set()
+        for folder in folders:
+            partitions[folder.partition("/")[2]].append(folder)
+        for crowd in (found for found in partitions.values() if len(found) > MOST_FOLDERS):
+            crowd.sort(key=lambda folder: files.size(self.spark, f"{self.root}/{name}/{folder}"))
+            small.update(crowd[: MOST_FOLDERS // 2 + 1])
+        if not small:
+            return folders
+        merged = self._write(name, TABLES[name].conform(self._read(name, sorted(small))))
+        return folders - small | set(merged)
+
     def _attached(self, name: str) -> list[str]:
         return self._state["attached"].get(name, [])
 

@@ -60,7 +60,7 @@ def test_an_insert_skips_stored_keys(warehouse):
 
 
 def test_an_upsert_rewrites_only_the_year_and_bucket_that_it_touches(spark, tmp_path, count_rows):
-    warehouse = Warehouse(spark, tmp_path)
+    warehouse = Warehouse(spark, tmp_path, buckets=8)
     stored = [(plant, f"{year}-01", 1, 3, 3) for plant in range(400) for year in (2020, 2021)]
     stock(warehouse, production=facts(*stored))
     before = warehouse.folders("production")
@@ -72,7 +72,7 @@ def test_an_upsert_rewrites_only_the_year_and_bucket_that_it_touches(spark, tmp_
 
 
 def test_buckets_follow_the_volume_of_input():
-    assert [buckets_for(size) for size in (0, 1 << 40, 1 << 50)] == [8, 256, 4096]
+    assert [buckets_for(size) for size in (0, 1 << 40, 1 << 50)] == [4, 256, 4096]
 
 
 def test_an_upsert_rewrites_only_the_buckets_it_touches(warehouse):
@@ -87,7 +87,8 @@ def test_an_upsert_rewrites_only_the_buckets_it_touches(warehouse):
 
 def test_facts_are_looked_up_in_their_own_months_and_buckets_only(warehouse):
     months = ["2020-01", "2021-01", "2021-02"]
-    stock(warehouse, production=facts(*((p, month, 1, 3, 3) for p in range(20) for month in months)))
+    stored = [(plant, month, 1, 3, 3) for plant in range(20) for month in months]
+    stock(warehouse, production=facts(*stored))
     near = rows(warehouse.near("production", facts(NEW)), "plant_id report_month")
     assert (1, "2021-01") in near and len(near) < 20 and {month for _, month in near} == {"2021-01"}
     assert rows(warehouse.near("production", facts())) == []
@@ -123,6 +124,16 @@ def test_compacting_keeps_the_rows_in_fewer_folders(warehouse):
     assert rows(warehouse["production"], "fuel_id") == [0, 1, 2]
 
 
+def test_appends_cannot_scatter_a_partition_over_ever_more_folders(warehouse, monkeypatch):
+    monkeypatch.setattr("gridledger.sources.warehouse.MOST_FOLDERS", 2)
+    stock(warehouse, production=facts(*((1, "2021-01", n, n, n) for n in range(200))))
+    [largest] = warehouse.folders("production")
+    for fuel in range(200, 204):
+        warehouse.commit(Append("production", facts((1, "2021-01", fuel, 0, 0))))
+    assert len(warehouse.folders("production")) == 2 and largest in warehouse.folders("production")
+    assert rows(warehouse["production"], "fuel_id") == list(range(204))
+
+
 def test_a_trial_run_leaves_the_warehouse_alone(spark, warehouse):
     stock(warehouse, production=facts(OLD, NEW))
     _, trial = trial_run(spark, warehouse.root)
