@@ -40,11 +40,15 @@ STATISTICS = len(_BYTE_KINDS) + 8
 WORD_BUCKETS = 4096
 METADATA_BUCKETS = 256
 FEATURES = STATISTICS + WORD_BUCKETS + METADATA_BUCKETS
+# The word values of a text add up to this, so that a text longer than any example is no extreme.
+WORD_MASS = 4
 
 BATCH_SIZE = 128
 LEARNING_RATE = 0.05
 # A standardised statistic is cut off this many deviations from its mean.
 STATISTIC_LIMIT = 6
+# Shares mean little in a very short text. With this many words, they count half.
+TRUSTED_WORDS = 10
 
 
 class QualityModel(NamedTuple):
@@ -131,13 +135,14 @@ def _metadata_buckets(metadata: Sequence[Column]) -> Column:
 
 
 def _features(text: str | None, metadata: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and values of a text's features. Its word values form a unit vector."""
+    """The ids and values of a text's features."""
     data = (text or "").encode()
     words = hash_all(data.lower().split())
     buckets, counts = np.unique(words % WORD_BUCKETS, return_counts=True)
     tags = np.unique(metadata)
     ids = [np.arange(STATISTICS), buckets + STATISTICS, tags + STATISTICS + WORD_BUCKETS]
-    values = [_statistics(data, words), np.sqrt(counts / max(len(words), 1)), np.ones(len(tags))]
+    damped = np.sqrt(counts)
+    values = [_statistics(data, words), WORD_MASS * damped / damped.sum(), np.ones(len(tags))]
     return np.concatenate(ids).astype(np.uint16), np.concatenate(values).astype(np.float32)
 
 
@@ -152,8 +157,8 @@ def _statistics(data: bytes, words: np.ndarray) -> np.ndarray:
     line_count = max(lines.total(), 1)
     return np.array(
         [
+            len(words) / (len(words) + TRUSTED_WORDS),
             *byte_shares,
-            np.log1p(len(words)),
             np.log1p(len(data) / word_count),
             np.log1p(len(words) / line_count),
             np.count_nonzero(phrases[1:] == phrases[:-1]) / word_count,
@@ -166,8 +171,10 @@ def _statistics(data: bytes, words: np.ndarray) -> np.ndarray:
 
 
 def _standardised(model: QualityModel, values: np.ndarray) -> np.ndarray:
-    deviations = (values[:STATISTICS] - model.centre) / model.scale
-    return np.concatenate([deviations.clip(-STATISTIC_LIMIT, STATISTIC_LIMIT), values[STATISTICS:]])
+    """The first statistic stays as it is, and says how far the others are to be trusted."""
+    deviations = (values[1:STATISTICS] - model.centre[1:]) / model.scale[1:]
+    trusted = values[0] * deviations.clip(-STATISTIC_LIMIT, STATISTIC_LIMIT)
+    return np.concatenate([values[:1], trusted, values[STATISTICS:]])
 
 
 def _sigmoid(logits):
