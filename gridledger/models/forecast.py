@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from gridledger.domain import REPORT_YEAR
-from gridledger.plans.output import filed_months, plant_years
-from gridledger.plans.selections import generating_fuels, measured, total_generation
+from gridledger.plans.output import filed_months, plant_years, pooled_years
+from gridledger.plans.selections import generating_fuels, measured
 from gridledger.schemas import Tables
 from gridledger.scratch import materialize
 
@@ -57,9 +57,8 @@ def forecast_generation(tables: Tables, year: int = REPORT_YEAR + 1) -> DataFram
     """
     facts = measured(tables["production"]).where(f"report_month <= DATE'{year:04d}-12-31'")
     years = plant_years(facts, "fuel_id").join(generating_fuels(tables), "fuel_id")
-    placed = filed_months(years.join(tables["plants"], "plant_id"))
-    totals = placed.groupBy(*_SERIES, "year", "month").agg(total_generation())
-    monthly = materialize(totals).repartition("subcategory")
+    totals = filed_months(pooled_years(years.join(tables["plants"], "plant_id"), *_SERIES))
+    monthly = materialize(totals.drop("report_month")).repartition("subcategory")
     full_years = _full_years(monthly.where(f"year < {year:d}"))
     actuals = monthly.where(f"year = {year:d}").selectExpr(
         *_SERIES, "month", "net_generation AS actual"

@@ -21,7 +21,7 @@ _MONTHS = range(12)
 def seasonal_profiles(tables: Tables, year: int = REPORT_YEAR) -> DataFrame:
     """Each month's share of a plant's year, for plants with twelve months and none negative."""
     total = " + ".join(f"sums[{m}]" for m in _MONTHS)
-    shares = ", ".join(f"sums[{m}] / total" for m in _MONTHS)
+    shares = ", ".join(f"double(sums[{m}]) / double(total)" for m in _MONTHS)
     return (
         plant_years(in_year(tables["production"], year))
         .selectExpr("*", f"{total} AS total")

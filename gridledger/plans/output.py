@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from gridledger.domain import PLANT_MONTH
+from gridledger.schemas import GENERATION_TOTAL
 
 
 def plant_years(production: DataFrame, *by: str) -> DataFrame:
@@ -21,6 +22,12 @@ def plant_years(production: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def pooled_years(years: DataFrame, *by: str) -> DataFrame:
+    """Add up :func:`plant_years` month by month, per ``year`` and ``by``."""
+    sums = ", ".join(f"CAST(sum(sums[{n}]) AS {GENERATION_TOTAL})" for n in range(12))
+    return years.groupBy("year", *by).agg(expr(f"array({sums}) sums"), expr("bit_or(filed) filed"))
+
+
 def filed_months(years: DataFrame) -> DataFrame:
     """Lay :func:`plant_years` out with a row per ``report_month`` that has facts."""
     return (
