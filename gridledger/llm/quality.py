@@ -147,6 +147,7 @@ def _features(text: str | None, metadata: list[int]) -> tuple[np.ndarray, np.nda
 
 
 def _statistics(data: bytes, words: np.ndarray) -> np.ndarray:
+    """All are shares from 0 to 1, which settle rather than grow as a text gets longer."""
     size, word_count = max(len(data), 1), max(len(words), 1)
     byte_shares = _BYTE_MASKS @ np.bincount(np.frombuffer(data, np.uint8), minlength=256) / size
     _, repeats = np.unique(words, return_counts=True)
@@ -159,8 +160,8 @@ def _statistics(data: bytes, words: np.ndarray) -> np.ndarray:
         [
             len(words) / (len(words) + TRUSTED_WORDS),
             *byte_shares,
-            np.log1p(len(data) / word_count),
-            np.log1p(len(words) / line_count),
+            len(words) / size,
+            lines.total() / word_count,
             np.count_nonzero(phrases[1:] == phrases[:-1]) / word_count,
             (repeats.max(initial=1) - 1) / word_count,
             np.count_nonzero(words[1:] == words[:-1]) / word_count,
