@@ -114,6 +114,21 @@ def pack_pieces(
     return restore(numbered.join(places, "item", "left"), "sequence_id", "offset")
 
 
+def assemble_sequences(placed: DataFrame) -> DataFrame:
+    """What a trainer reads: per ``sequence_id``, its ``ids`` and the ``offsets`` of its pieces."""
+    pieces = F.expr("sort_array(collect_list(struct(offset, ids))) AS pieces")
+    return (
+        placed.where("sequence_id IS NOT NULL")
+        .groupBy("sequence_id")
+        .agg(pieces)
+        .selectExpr(
+            "sequence_id",
+            "aggregate(pieces, X'', (before, piece) -> concat(before, piece.ids)) AS ids",
+            "pieces.offset AS offsets",
+        )
+    )
+
+
 def _pack_levels(
     items: DataFrame, capacity: int, enough: float, group_size: int
 ) -> list[DataFrame]:

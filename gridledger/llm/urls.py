@@ -5,7 +5,8 @@ Witten-Bell smoothing: a long context counts only as far as it has been seen. A
 difference of its two log-likelihoods per character. Held-out URLs turn that into a probability.
 
 Everything is built-in functions. The models are tables of n-gram counts, and URLs that read alike
-are counted and scored once, so a hot host is added up before it is shuffled.
+are counted and scored once, so a hot host is added up before it is shuffled. Rules become one
+expression, which suits up to some hundreds; fit the model on a longer list instead.
 """
 
 import string

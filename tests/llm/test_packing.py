@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from gridledger.llm import queries
-from gridledger.llm.packing import cut_documents, pack_pieces
+from gridledger.llm.packing import assemble_sequences, cut_documents, pack_pieces
 from tests.llm.corpora import TEXTS, prose, table, texts, tokenizer_file
 
 WORD_TOKENIZER = queries.PACKING_TOKENIZER
@@ -81,6 +81,10 @@ def test_repeated_rows_and_null_ids_are_all_packed():
     docs = table(f"{TEXTS}, length string", [(1, "a b", "x"), (1, "a b", "x"), (None, None, "x")])
     placed = pack_pieces(cut_documents(docs, tokenizer_file(WORD_TOKENIZER)))
     assert sequences(placed.collect(), 2048) == [[3, 3, 1]]
+    [sequence] = assemble_sequences(placed).collect()
+    words = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER)).encode("a b").ids
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == [*words, 0, *words, 0, 0]
+    assert sequence.offsets == [0, 3, 6]
 
 
 def test_no_documents_give_no_sequences():
