@@ -31,7 +31,7 @@ OnDuplicate = Literal["first", "sum"]
 
 # What a resumable load commits at a time, and so the most that a stop can cost it.
 RECORDS_PER_LOT = 2_000_000_000
-FEWEST_LOTS = 2
+FEWEST_LOTS = 3
 
 _ARRIVAL = f"struct({', '.join(ARRIVAL)})"
 _UNITS = ("net_units", "gross_units")
