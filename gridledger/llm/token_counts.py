@@ -35,14 +35,18 @@ class Vocabulary(NamedTuple):
 def read_vocabulary(model_file: str) -> Vocabulary:
     """The text pieces and scores of a SentencePiece model.
 
-    Those of a BPE model are read as they stand. They then define a unigram tokenizer with the same
-    pieces, whose counts differ from those of the merges.
+    A BPE model has only whole ranks in place of log-probabilities, so Zipf's law supplies those.
+    That defines a unigram tokenizer whose counts come close to those of the merges.
     """
     model = sentencepiece.SentencePieceProcessor(model_file=str(model_file))
     special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
     ids = range(model.get_piece_size())
     ordinary = [piece for piece in ids if not any(test(piece) for test in special)]
     scores = {model.id_to_piece(piece): model.get_score(piece) for piece in ordinary}
+    if all(score.is_integer() for score in scores.values()):
+        ranked = sorted(scores, key=scores.get, reverse=True)
+        whole = sum(1 / rank for rank in range(1, len(ranked) + 1))
+        scores = {piece: -math.log(rank * whole) for rank, piece in enumerate(ranked, 1)}
     return Vocabulary(scores, any(map(model.is_byte, ids)))
 
 
