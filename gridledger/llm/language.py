@@ -19,10 +19,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.llm.frames import broadcast_if_few, steady_sum
+from gridledger.llm.frames import broadcast_if_few, steady_sum, uniform
 from gridledger.llm.tasks import map_groups, map_rows, map_texts
 from gridledger.operators.groups import top_per_group
-from gridledger.scratch import materialize
+from gridledger.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 3
@@ -153,9 +153,14 @@ def _inverse_frequencies(labelled: DataFrame, kinds: np.ndarray) -> np.ndarray:
 
 def _sample(labelled: DataFrame, size: int) -> DataFrame:
     """Each language's different texts of lowest hash. No other text is shuffled."""
-    drawn = labelled.withColumn("draw", F.xxhash64("text"))
-    lowest = top_per_group(drawn.select("lang", "draw").distinct(), ["lang"], ["draw"], size)
-    limits = materialize(lowest.groupBy("lang").agg(F.max("draw").alias("highest")))
+    drawn = labelled.withColumn("draw", uniform("text"))
+    with scratch_scope(labelled.sparkSession) as keep:
+        draws = materialize(drawn.select("lang", "draw").distinct())
+        counts = broadcast_if_few(materialize(draws.groupBy("lang").count()))
+        # However common a language is, only about twice its sample has to be ranked.
+        low = draws.join(counts, "lang").where(f"draw * count < {2 * size + 20:d}")
+        lowest = top_per_group(low, ["lang"], ["draw"], size)
+        limits = keep(lowest.groupBy("lang").agg(F.max("draw").alias("highest")))
     return drawn.join(broadcast_if_few(limits), "lang").where("draw <= highest").distinct()
 
 
