@@ -23,7 +23,7 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from gridledger.llm.tasks import map_texts
+from gridledger.llm.tasks import limit_batches, map_texts
 
 # The arrays describe the nodes in pre-order: the first 64 bits of each one's hash, the code points
 # that it covers, and the number of nodes below it.
@@ -62,6 +62,7 @@ def compare(tree: Column | str, other: Column | str) -> Column:
     ``likeness`` is the share of both texts that the other one has too: 1 for equal texts, empty
     ones included. Text that was only moved or repeated changes the root, but is no edit.
     """
+    limit_batches()
     arrow_type = to_arrow_type(DataType.fromDDL(COMPARISON))
 
     @arrow_udf(COMPARISON)
@@ -77,6 +78,7 @@ def compare_texts(text: Column | str, *others: Column | str) -> Column:
 
     No tree leaves the task, and a paragraph that the texts share is hashed once.
     """
+    limit_batches()
     arrow_type = to_arrow_type(DataType.fromDDL(VERSIONS))
 
     @arrow_udf(VERSIONS)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.llm.tasks import hash_all, map_rows
+from gridledger.llm.tasks import hash_all, limit_batches, map_rows
 from gridledger.operators.groups import keep_first
 
 # The kinds of byte whose share of a text is measured.
@@ -116,6 +116,7 @@ def quality_score(
     def score_texts(texts: pa.Array, buckets: pa.Array) -> pa.Array:
         return pa.array([score(a.as_py(), b.as_py()) for a, b in zip(texts, buckets)], pa.float64())
 
+    limit_batches()
     return score_texts(text, _metadata_buckets(metadata))
 
 

@@ -8,16 +8,24 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 # The most words for which a task remembers a result, such as their tokens.
 CACHED_WORDS = 500_000
-# Rows are handed back to Spark once there are this many, or once their values have this many bytes.
+# Rows pass between Spark and Python in batches of at most this many, or about this many bytes.
 BATCH_ROWS = 10_000
 BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches() -> None:
+    """Have Spark send small batches, unless the session has a limit of its own."""
+    spark = SparkSession.active()
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def map_texts(text: Column | str, start: Callable[[], Callable[[str], Any]], result: str) -> Column:
@@ -25,6 +33,7 @@ def map_texts(text: Column | str, start: Callable[[], Callable[[str], Any]], res
 
     Every task calls ``start`` once, and applies the function that it returns.
     """
+    limit_batches()
     arrow_type = to_arrow_type(DataType.fromDDL(result))
 
     @arrow_udf(result)
@@ -40,6 +49,7 @@ def map_rows(
     rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], result: str
 ) -> DataFrame:
     """Stream each partition through ``function``, moving rows in Arrow batches of bounded size."""
+    limit_batches()
     row_type = to_arrow_type(DataType.fromDDL(result))
 
     def per_partition(batches):
@@ -75,9 +85,7 @@ def map_groups(
 
 def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        step = max(1, batch.num_rows * BATCH_BYTES // max(batch.nbytes, 1))
-        for start in range(0, batch.num_rows, step):
-            yield from zip(*(column.to_pylist() for column in batch.slice(start, step).columns))
+        yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
 def hash_all(values: Iterable[bytes]) -> np.ndarray:
