@@ -9,23 +9,20 @@ which has fewer groups, and so on up a tree. Only lengths take part in that, nev
 import math
 from array import array
 from bisect import bisect_left, insort
-from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache, partial
+from collections.abc import Iterator, Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from gridledger.llm.frames import restore, set_aside
-from gridledger.llm.tasks import CACHED_WORDS, map_groups, map_rows
+from gridledger.llm.tasks import map_batches, map_groups
+from gridledger.llm.token_ids import encode_batch, make_encoder
 from gridledger.scratch import materialize, scratch_scope
 
 SEQUENCE_LENGTH = 2048
 ID_BYTES = 4
-# Has everything in which the ways of encoding a text could differ.
-_PROBE = " One two,\tthrée  4\r\n\v\fFIVE!? Größe. it's: xqzj; "
 
 
 def cut_documents(
@@ -39,48 +36,20 @@ def cut_documents(
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
-    def cut(rows):
-        encode, end = _encoder(definition), array("I", [end_id]).tobytes()
-        for doc_id, text in rows:
-            ids = encode(text or "") + end
-            for piece, start in enumerate(range(0, len(ids) // ID_BYTES, capacity)):
-                part = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
-                yield doc_id, piece, start, len(part) // ID_BYTES, part
+    def cut(batches):
+        encode, end = make_encoder(definition), array("I", [end_id]).tobytes()
+        for batch in batches:
+            for doc_id, ids in zip(batch[0].to_pylist(), encode_batch(encode, batch[1])):
+                yield from _pieces(doc_id, ids + end, capacity)
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return map_rows(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
+    return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def _encoder(definition: str) -> Callable[[str], bytes]:
-    """The quickest of three ways to a text's ids that agrees with the tokenizer itself.
-
-    If that drops white space, a text's ids are those of its words, which recur. If it also splits
-    off punctuation and ignores case, a plain word can go straight to its merges.
-    """
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    merge = tokenizer.model.tokenize
-    spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-
-    def whole(text: str) -> bytes:
-        return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def by_word(encode: Callable[[str], bytes]) -> Callable[[str], bytes]:
-        word_ids = lru_cache(CACHED_WORDS)(lambda word: encode(word.decode()))
-        return lambda text: b"".join(map(word_ids, text.encode().split()))
-
-    endings = lru_cache(1024)(whole)
-
-    def plain(word: str) -> bytes:
-        stem = word.rstrip(".,;:!?")
-        if not stem.isalpha() or not stem.isascii() and max(stem) > "\xff":
-            return whole(word)
-        tokens = merge(stem.lower() if stem.isascii() else spell(stem.lower())[0][0])
-        return array("I", [token.id for token in tokens]).tobytes() + endings(word[len(stem) :])
-
-    ways = by_word(plain), by_word(whole), whole
-    return next(encode for encode in ways if encode(_PROBE) == whole(_PROBE))
+def _pieces(doc_id: int | None, ids: bytes, capacity: int) -> Iterator[tuple]:
+    for piece, start in enumerate(range(0, len(ids) // ID_BYTES, capacity)):
+        part = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
+        yield doc_id, piece, start, len(part) // ID_BYTES, part
 
 
 def pack_pieces(

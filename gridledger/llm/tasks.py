@@ -49,12 +49,19 @@ def map_rows(
     rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], result: str
 ) -> DataFrame:
     """Stream each partition through ``function``, moving rows in Arrow batches of bounded size."""
+    return map_batches(rows, lambda batches: function(_tuples(batches)), result)
+
+
+def map_batches(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]], result: str
+) -> DataFrame:
+    """Like :func:`map_rows`, for a function that reads whole batches."""
     limit_batches()
     row_type = to_arrow_type(DataType.fromDDL(result))
 
     def per_partition(batches):
         ready, size = [], 0
-        for row in function(_tuples(batches)):
+        for row in function(batches):
             ready.append(row)
             size += sum(len(value) for value in row if isinstance(value, bytes))
             if len(ready) >= BATCH_ROWS or size >= BATCH_BYTES:
