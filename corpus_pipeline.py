@@ -5,13 +5,17 @@ All but the last return those rows with their columns unchanged, extra ones incl
 names. An empty table passes through all stages and stays empty. Texts are always read whole.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
+from gridledger import files
 from gridledger.llm import queries
 from gridledger.llm.duplicates import drop_near_duplicates
 from gridledger.llm.mixing import repeat_as_mixed
 from gridledger.llm.packing import pack_pieces
 from gridledger.scratch import scratch_scope
+from gridledger.sources.versions import Versions
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,9 +69,34 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's ``documents`` through all stages, writing each one's result as Parquet."""
+    """Take the folder's ``documents`` through all stages, writing each one's result as Parquet.
+
+    The results are scratch tables, and only the last one outlasts the call.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        with scratch_scope(spark) as keep:
-            docs = keep(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with scratch_scope(spark) as keep_result:
+        for stage in earlier:
+            with scratch_scope(spark) as keep:
+                docs = keep(stage(spark, docs, sf_dir))
+        return keep_result(last(spark, docs, sf_dir))
+
+
+def run_into(spark: SparkSession, corpus: str, output: str) -> dict[str, DataFrame]:
+    """Like :func:`run`, but every stage's result stays under ``output``, and is returned by name.
+
+    Called again after a failure, it goes on with the stage that was interrupted. The corpus must
+    not change in between, and an ``output`` that was begun from another folder is refused.
+    """
+    finished, origin = Versions(spark, output), files.absolute(spark, corpus)
+    if finished.current.get("origin", origin) != origin:
+        raise ValueError(f"{output} holds the results for {finished.current['origin']}")
+    docs, results = queries.read_table(spark, corpus, "documents"), {}
+    for name, stage in STAGES:
+        if name not in finished.current:
+            attempt = f"{name}-{uuid4().hex}"
+            with scratch_scope(spark):
+                stage(spark, docs, corpus).write.parquet(f"{output}/{attempt}")
+            finished.publish(finished.current | {"origin": origin, name: attempt})
+        docs = results[name] = spark.read.parquet(f"{output}/{finished.current[name]}")
+    return results
