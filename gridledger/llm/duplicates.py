@@ -10,17 +10,15 @@ Pairs are never listed. For trying, documents that have the same neighbours are
 of bounded size. A trial holds the texts of at most two cells, and reports only a spanning forest.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.llm.frames import broadcast_if_few, restore, set_aside
-from gridledger.llm.minhash import Likeness, estimate, estimate_all, sketch_texts, split_words
+from gridledger.llm.minhash import Likeness, estimate, estimate_all, shingle_sets, sketch_texts
 from gridledger.llm.tasks import map_groups
 from gridledger.operators.components import connected_components
 from gridledger.operators.groups import join_group_values, keep_first
@@ -28,7 +26,8 @@ from gridledger.scratch import materialize, materialize_all, scratch_scope
 
 # Signatures along one side of a tile.
 TILE_SIDE = 512
-# A cell holds about this many shingles, where a document counts as no fewer than the second number.
+# A cell holds about this many shingles, repeats included, so that its texts are bounded too.
+# A document counts as no fewer than the second number.
 CELL_SHINGLES = 250_000
 LEAST_SHINGLES = 250
 
@@ -95,7 +94,7 @@ def _components(
     members = materialize(_shared_buckets(distinct))
     met = broadcast_if_few(materialize(members.select("id").distinct()))
     signatures, texts, copies = materialize_all(
-        distinct.select("id", "size", "signature").join(met, "id", "semi"),
+        distinct.select("id", "words", "size", "signature").join(met, "id", "semi"),
         texts.join(met, "id", "semi").distinct(),
         copies.select("id", "other").where("id != other"),
     )
@@ -132,7 +131,7 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
 
 
 def _likely_anchors(members: DataFrame, signatures: DataFrame, likeness: Likeness) -> DataFrame:
-    """``(id, size, anchor)``: of the anchors that may be alike, the smallest and the nearest."""
+    """``(id, words, anchor)``: of the anchors that may be alike, the smallest and the nearest."""
     return (
         members.where("id != anchor")
         .select("id", "anchor")
@@ -141,16 +140,16 @@ def _likely_anchors(members: DataFrame, signatures: DataFrame, likeness: Likenes
         .join(signatures.selectExpr("id AS anchor", "signature AS other"), "anchor")
         .withColumn("estimate", estimate("signature", "other"))
         .where(F.col("estimate") >= likeness.least_estimate)
-        .groupBy("id", "size")
+        .groupBy("id", "words")
         .agg(F.expr("array(min(anchor), max_by(anchor, struct(estimate, ~anchor))) AS anchors"))
-        .selectExpr("id", "size", "explode(array_distinct(anchors)) AS anchor")
+        .selectExpr("id", "words", "explode(array_distinct(anchors)) AS anchor")
     )
 
 
 def _in_cells(rows: DataFrame, keys: Sequence[str], room: int) -> DataFrame:
-    """Add a ``cell``, splitting each group into as many as its ``size`` calls for."""
+    """Add a ``cell``, splitting each group into as many as its ``words`` call for."""
     rows = materialize(rows)
-    needed = F.expr(f"ceil(sum(greatest(size, {LEAST_SHINGLES})) / {room:d}) AS cells")
+    needed = F.expr(f"ceil(sum(greatest(words, {LEAST_SHINGLES})) / {room:d}) AS cells")
     cell = F.xxhash64(*keys, F.expr("pmod(xxhash64(id), cells)"))
     return join_group_values(rows, rows.groupBy(*keys).agg(needed), keys).withColumn("cell", cell)
 
@@ -229,14 +228,11 @@ def _spanning_links(
     One text of the largest component is compared with all the others. After that, only those that
     are still outside it need to be.
     """
-    numbers, sets = defaultdict(count().__next__), []
-    for words in map(split_words, texts):
-        shingles = set(zip(*(words[shift:] for shift in range(min(likeness.words, len(words))))))
-        sets.append(np.fromiter(map(numbers.__getitem__, map(b" ".join, shingles)), np.intp))
+    sets = shingle_sets(texts, likeness.words)
     trees = np.array([component for component, own in zip(components, sets) if len(own)])
     sets = [own for own in sets if len(own)]
     flat, sizes = np.concatenate(sets), np.array([len(own) for own in sets])
-    starts, held = sizes.cumsum() - sizes, np.zeros(len(numbers), bool)
+    starts, held = sizes.cumsum() - sizes, np.zeros(flat.max() + 1, bool)
     _, firsts, members = np.unique(trees, return_index=True, return_counts=True)
     leader = firsts[members.argmax()]
     for turn, place in enumerate([leader, *range(len(sets))]):

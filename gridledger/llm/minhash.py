@@ -6,10 +6,15 @@ similarity of two texts is estimated from the number of bits in which those diff
 """
 
 import math
+from collections import defaultdict
+from collections.abc import Sequence
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,8 +65,23 @@ def split_words(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
+def shingle_sets(texts: Sequence[str | None], width: int) -> list[np.ndarray]:
+    """Each text's distinct shingles, as numbers from 0 that are equal only for equal shingles."""
+    numbers, sets = defaultdict(count(1).__next__), []
+    for words in map(split_words, texts):
+        # No word has the number 0, which fills up a text that is shorter than a shingle.
+        spelled = np.zeros(max(len(words), width), np.uint32)
+        spelled[: len(words)] = np.fromiter(map(numbers.__getitem__, words), np.uint32)
+        windows = sliding_window_view(spelled, width)[: len(words)]
+        buffers = [None, pa.py_buffer(windows.tobytes())]
+        shingle = pa.binary(width * spelled.itemsize)
+        sets.append(pa.Array.from_buffers(shingle, len(windows), buffers).unique())
+    shingles = pa.concat_arrays(sets).dictionary_encode().indices.to_numpy().astype(np.intp)
+    return np.split(shingles, np.cumsum([len(own) for own in sets])[:-1])
+
+
 def sketch_texts(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    """For each row of ``(id, text)``: ``id, size, digest, signature, bands``.
+    """For each row of ``(id, text)``: ``id, words, size, digest, signature, bands``.
 
     ``size`` counts the distinct shingles, told apart by 64-bit hashes, and equal sets have the
     same 128-bit ``digest``. A text without words has size 0 and nulls for the rest.
@@ -71,17 +91,18 @@ def sketch_texts(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
     def sketch(rows):
         for key, text in rows:
-            shingles = _shingle_hashes(text, likeness.words)
-            if not len(shingles):
-                yield key, 0, None, None, None
+            if not (words := split_words(text)):
+                yield key, 0, 0, None, None, None
                 continue
+            shingles = _shingle_hashes(words, likeness.words)
             minima = _minima(shingles)
             planes = (minima >> np.arange(BITS, dtype=np.uint64)[:, None]) & np.uint64(1)
             signature = np.packbits(planes.astype(np.uint8)).view(np.int64)
             bands = (minima * _ODD)[:banded].reshape(-1, band_size).sum(axis=1).view(np.int64)
-            yield key, len(shingles), xxhash.xxh3_128_digest(shingles), signature, bands
+            yield key, len(words), len(shingles), xxhash.xxh3_128_digest(shingles), signature, bands
 
-    result = "id long, size long, digest binary, signature array<long>, bands array<long>"
+    result = """id long, words long, size long, digest binary,
+        signature array<long>, bands array<long>"""
     return map_rows(docs.select("id", "text"), sketch, result)
 
 
@@ -110,12 +131,11 @@ def _scrambled(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def _shingle_hashes(text: str | None, width: int) -> np.ndarray:
+def _shingle_hashes(words: Sequence[bytes], width: int) -> np.ndarray:
     """Sorted and distinct. Fewer words than ``width`` are one shingle."""
-    words = hash_all(split_words(text))
-    hashes = words
+    hashes = singles = hash_all(words)
     for shift in range(1, min(width, len(words))):
-        hashes = hashes[:-1] * _ODD[0] + words[shift:]
+        hashes = hashes[:-1] * _ODD[0] + singles[shift:]
     hashes = np.sort(hashes)
     return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
 

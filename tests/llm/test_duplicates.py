@@ -6,7 +6,7 @@ import pytest
 
 from gridledger.llm import queries
 from gridledger.llm.duplicates import drop_near_duplicates, find_near_duplicates
-from gridledger.llm.minhash import Likeness, estimate, estimate_all, sketch_texts
+from gridledger.llm.minhash import Likeness, estimate, estimate_all, shingle_sets, sketch_texts
 from tests.llm.corpora import TEXTS, assert_equals_statement, prose, table, texts, words
 
 
@@ -63,6 +63,18 @@ def test_two_bits_per_minimum_estimate_similarity_without_bias():
     assert [row[1] for row in sorted(in_sql.collect())] == pytest.approx(estimates)
 
 
+@pytest.mark.parametrize("width", [1, 2, 5])
+def test_numbered_shingles_overlap_exactly_as_the_shingles_do(width):
+    draw = random.Random(width)
+    values = [" ".join(draw.choices(["a", "b", "ab"], k=1 + n % 12)) for n in range(60)]
+    empty, *found, blank = shingle_sets([None, *values, " "], width)
+    sets = [(own.tolist(), shingles(text, width)) for own, text in zip(found, values, strict=True)]
+    assert len(empty) == len(blank) == 0
+    assert all(len(numbers) == len(own) for numbers, own in sets)
+    for (numbers, own), (other_numbers, other) in combinations(sets, 2):
+        assert len({*numbers} & {*other_numbers}) == len(own & other)
+
+
 @pytest.mark.parametrize(
     "likeness, sizes",
     [
