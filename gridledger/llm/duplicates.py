@@ -3,7 +3,9 @@
 1. Of documents with equal shingle sets, one stands for all.
 2. Those that share a band key form a bucket, whose smallest id is its anchor. A document is tried
    against at most two of its anchors. That joins up even a huge group of copies in linear time.
-3. Buckets that still span several components are searched in full, so no link is lost: tile by
+3. Crowded buckets, such as the pages of one template make, are cleared of the documents that have
+   too many shingles of their own for any link. That is exact, and takes linear time too.
+4. Buckets that still span several components are searched in full, so no link is lost: tile by
    tile, signatures are compared across components, and whatever might be a link is tried too.
 
 Pairs are never listed. For trying, documents that have the same neighbours are gathered into cells
@@ -18,7 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.llm.frames import broadcast_if_few, restore, set_aside
-from gridledger.llm.minhash import Likeness, estimate, estimate_all, shingle_sets, sketch_texts
+from gridledger.llm.minhash import (
+    Likeness,
+    estimate,
+    estimate_all,
+    hashed_shingles,
+    shingle_sets,
+    sketch_texts,
+)
 from gridledger.llm.tasks import map_groups
 from gridledger.operators.components import connected_components
 from gridledger.operators.groups import join_group_values, keep_first
@@ -26,6 +35,8 @@ from gridledger.scratch import materialize, materialize_all, scratch_scope
 
 # Signatures along one side of a tile.
 TILE_SIDE = 512
+# With more tiles than this along its side, a bucket costs more to tile than to count its shingles.
+CROWDED_TILES = 8
 # A cell holds about this many shingles, repeats included, so that its texts are bounded too.
 # A document counts as no fewer than the second number.
 CELL_SHINGLES = 250_000
@@ -108,7 +119,10 @@ def _components(
     links = confirmed(trials.selectExpr("*", "id AS component"))
     labels = connected_components(links.union(copies))
 
-    unsettled = materialize(_unsettled_members(members, labels))
+    labelled = members.join(labels.withColumnRenamed("node", "id"), "id", "left").selectExpr(
+        "bucket", "id", "coalesce(component, id) AS component"
+    )
+    unsettled = _thinned(_unsettled_members(labelled), signatures, texts, likeness, tile_side)
     # Each document goes with the largest crowd that it meets, as a part of it or of its fringe.
     crowds = (
         unsettled.groupBy("id", "component")
@@ -154,21 +168,51 @@ def _in_cells(rows: DataFrame, keys: Sequence[str], room: int) -> DataFrame:
     return join_group_values(rows, rows.groupBy(*keys).agg(needed), keys).withColumn("cell", cell)
 
 
-def _unsettled_members(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """The members of buckets with several components, each with its own ``component``.
+def _unsettled_members(labelled: DataFrame) -> DataFrame:
+    """The ``labelled (bucket, id, component)`` members of buckets with several components.
 
     They also bear the bucket's ``largest`` one, and the numbers ``inside`` and ``outside`` of that.
     """
-    labelled = members.join(labels.withColumnRenamed("node", "id"), "id", "left").selectExpr(
-        "bucket", "id", "coalesce(component, id) AS component"
-    )
     parts = labelled.groupBy("bucket", "component").count()
     buckets = parts.groupBy("bucket").agg(
         F.expr("max_by(component, struct(count, component)) AS largest"),
         F.expr("max(count) AS inside"),
         F.expr("sum(count) - max(count) AS outside"),
     )
-    return labelled.join(materialize(buckets.where("outside > 0")), "bucket")
+    return materialize(labelled.join(materialize(buckets.where("outside > 0")), "bucket"))
+
+
+def _thinned(
+    unsettled: DataFrame, sizes: DataFrame, texts: DataFrame, likeness: Likeness, tile_side: int
+) -> DataFrame:
+    """``unsettled``, without those members of crowded buckets that can have no further link there.
+
+    A document cannot have more in common with any one other than its component has with them all.
+    """
+    is_crowded = F.col("outside") > CROWDED_TILES * tile_side
+    crowded = unsettled.where(is_crowded)
+    if crowded.isEmpty():
+        return unsettled
+    crowd = materialize(crowded.select("id", "component").distinct())
+    shared = materialize(_shared_shingles(texts.join(broadcast_if_few(crowd), "id"), likeness))
+    enough = f"100 * shared >= {likeness.percent:d} * size"
+    hopeful = join_group_values(crowd.join(sizes, "id"), shared, ["component"], "semi", enough)
+    staying = crowded.join(materialize(hopeful.select("id")), "id", "semi")
+    members = unsettled.where(~is_crowded).unionByName(staying)
+    return _unsettled_members(members.select("bucket", "id", "component"))
+
+
+def _shared_shingles(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """How many of each ``component``'s distinct shingles are ``shared`` with some other one."""
+    shingle = F.explode(hashed_shingles("text", likeness.words)).alias("shingle")
+    held = texts.select("component", shingle).distinct()
+    holders = held.groupBy("shingle").agg(F.min("component").alias("sole"), F.count("*").alias("n"))
+    return (
+        held.selectExpr("component", "1 AS shared")
+        .union(holders.where("n = 1").selectExpr("sole", "-1"))
+        .groupBy("component")
+        .agg(F.sum("shared").alias("shared"))
+    )
 
 
 def _tiles(unsettled: DataFrame, described: DataFrame, side: int) -> DataFrame:

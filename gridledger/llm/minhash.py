@@ -18,7 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.llm.tasks import hash_all, map_rows
+from gridledger.llm.tasks import hash_all, map_rows, map_texts
 
 HASHES = 256
 BITS = 2
@@ -80,6 +80,15 @@ def shingle_sets(texts: Sequence[str | None], width: int) -> list[np.ndarray]:
     return np.split(shingles, np.cumsum([len(own) for own in sets])[:-1])
 
 
+def hashed_shingles(text: Column | str, width: int) -> Column:
+    """The 64-bit hashes of a whole text's distinct shingles."""
+
+    def hashes(value: str) -> np.ndarray:
+        return _shingle_hashes(split_words(value), width).view(np.int64)
+
+    return map_texts(text, lambda: hashes, "array<long>")
+
+
 def sketch_texts(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """For each row of ``(id, text)``: ``id, words, size, digest, signature, bands``.
 

@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from gridledger.llm import queries
+from gridledger.llm import duplicates, queries
 from gridledger.llm.duplicates import drop_near_duplicates, find_near_duplicates
 from gridledger.llm.minhash import Likeness, estimate, estimate_all, shingle_sets, sketch_texts
 from tests.llm.corpora import TEXTS, assert_equals_statement, prose, table, texts, words
@@ -89,6 +89,26 @@ def test_crowded_buckets_give_the_groups_of_brute_force(likeness, sizes):
     assert sorted(found.collect()) == brute_force(values, likeness)
 
 
+def test_pages_of_one_template_are_compared_only_if_they_have_little_text_of_their_own(monkeypatch):
+    def page(number: int, own: int) -> str:
+        return f"{numbered(0, 81)} {numbered(1000 * number, 1000 * number + own)}"
+
+    # The last page is the bare template. The two before it are just like it enough, and just not.
+    values = [page(n, 22 + n % 30) for n in range(1, 401)]
+    values += [page(401, 20), page(402, 21), page(403, 0)]
+    tiles, tiled = duplicates._tiles, set()
+
+    def noting_members(unsettled, described, side):
+        tiled.update(row.id for row in unsettled.collect())
+        return tiles(unsettled, described, side)
+
+    monkeypatch.setattr(duplicates, "_tiles", noting_members)
+    found = sorted(find_near_duplicates(texts(*values), Likeness(2), tile_side=1).collect())
+    assert found == brute_force(values, Likeness(2))
+    assert [row.component_id for row in found[-3:]] == [400, 401, 400]
+    assert {400, 402} <= tiled and len(tiled) < len(values) / 5
+
+
 def test_the_threshold_is_exact_and_odd_rows_have_defined_results():
     long = prose(1, 150_000)
     expected = [
