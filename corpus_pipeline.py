@@ -5,6 +5,8 @@ All but the last return those rows with their columns unchanged, extra ones incl
 names. An empty table passes through all stages and stays empty. Texts are always read whole.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,7 @@ from gridledger.llm.duplicates import drop_near_duplicates
 from gridledger.llm.mixing import repeat_as_mixed
 from gridledger.llm.packing import pack_pieces
 from gridledger.scratch import scratch_scope
+from gridledger.session import start_session
 from gridledger.sources.versions import Versions
 
 
@@ -100,3 +103,17 @@ def run_into(spark: SparkSession, corpus: str, output: str) -> dict[str, DataFra
             finished.publish(finished.current | {"origin": origin, name: attempt})
         docs = results[name] = spark.read.parquet(f"{output}/{finished.current[name]}")
     return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Prepare a corpus for training, and print how many rows each stage leaves."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the results; name it again to resume")
+    options = parser.parse_args(arguments)
+    for name, rows in run_into(start_session(), options.corpus, options.output).items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
