@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from gridledger.llm.frames import restore, set_aside
 from gridledger.operators.groups import join_group_values
-from gridledger.scratch import materialize
+from gridledger.scratch import materialize, materialize_all
 
 GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
 _DOCUMENT = ["doc_id", "source"]
+# The order in which a source's documents are read; see :func:`_drawn`.
+_TURN = "struct(section, draw, doc_id)"
 
 
 class Mix(NamedTuple):
@@ -31,6 +33,9 @@ class Mix(NamedTuple):
     # The block in ``slot`` holds, from ``offset``, ``length`` tokens of a document from ``start``.
     # Further columns: doc_id, source, and the epoch of the source.
     spans: DataFrame
+    # Per source, where its last slot ends: in which ``epoch``, at whose ``last_turn``, and whether
+    # that document is ``mostly_read``. Its ``seed`` and ``documents`` tell the turn of any other.
+    ends: DataFrame
 
     def usage(self) -> DataFrame:
         """The documents, each with the number of its tokens that are ``taken``, repeats counted."""
@@ -67,26 +72,27 @@ def mix_sources(
     sized = materialize(sizes.groupBy(*_DOCUMENT).agg(F.sum("size").alias("size")))
     sources = materialize(_with_quotas(_targets(sized, weights, total, max_epochs), block_size))
     documents = join_group_values(sized, sources, ["source"])
-    spans = _blocks(documents, block_size, seed).join(_schedule(sources), ["source_no", "block"])
+    blocks = _blocks(documents.selectExpr("*", f"{seed:d} AS seed"), block_size)
+    spans = blocks.join(_schedule(sources), ["source_no", "block"])
     return Mix(
         documents.select(*_DOCUMENT, "size", "source_size", "target"),
         spans.select("slot", "offset", *_DOCUMENT, "epoch", "start", "length"),
+        _ends(spans),
     )
 
 
 def repeat_as_mixed(docs: DataFrame, mix: Mix) -> DataFrame:
-    """Every row of ``docs``, unchanged, as many times as the mix reads it.
+    """Every row of the ``docs`` that a mix was planned for, as many times as the mix reads it.
 
     Texts stay whole: the one document per source in which the mix ends is rounded up or down.
+    They also stay where they are, since a row needs to know only where its source ends and
+    whether it is empty. Spark broadcasts those two lists, unless their written size is too great.
     """
-    copies = (
-        mix.usage()
-        .where("taken > 0")
-        .selectExpr(*_DOCUMENT, "int(round(taken / size)) AS copies")
-    )
+    ends, empty = materialize_all(mix.ends, mix.documents.where("size = 0").select(*_DOCUMENT))
     rows = set_aside(docs, doc_id=F.col("doc_id"), source=F.col("source"))
-    chosen = join_group_values(rows, materialize(copies), _DOCUMENT)
-    return restore(chosen.selectExpr("row", "explode(array_repeat(0, copies))"))
+    rows = join_group_values(join_group_values(rows, empty, _DOCUMENT, "anti"), ends, ["source"])
+    copies = f"epoch + int({_TURN} < last_turn OR {_TURN} = last_turn AND mostly_read)"
+    return restore(_drawn(rows).selectExpr("row", f"explode(array_repeat(0, {copies}))"))
 
 
 def _targets(sized: DataFrame, weights: DataFrame, total: int | None, max_epochs: int) -> DataFrame:
@@ -175,15 +181,18 @@ def _schedule(sources: DataFrame) -> DataFrame:
     return _end_to_end(assigned, "slot").selectExpr("slot", "source_no", "position AS block")
 
 
-def _blocks(documents: DataFrame, block_size: int, seed: int) -> DataFrame:
-    """Shuffle each source anew for every epoch, and cut its quota of tokens into blocks."""
+def _drawn(rows: DataFrame) -> DataFrame:
+    """Add the ``section`` and ``draw`` that place a document in an epoch of its source."""
     sections = "ceil(sqrt(documents))"
-    shuffled = (
-        documents.where("size > 0 AND quota > 0")
-        .selectExpr("*", "explode(sequence(0, int((quota - 1) div source_size))) AS epoch")
-        .selectExpr("*", f"xxhash64({seed:d}, epoch, doc_id) AS draw")
-        .selectExpr("*", f"epoch * {sections} + pmod(draw, {sections}) AS section")
+    return rows.selectExpr("*", "xxhash64(seed, epoch, doc_id) AS draw").selectExpr(
+        "*", f"epoch * {sections} + pmod(draw, {sections}) AS section"
     )
+
+
+def _blocks(documents: DataFrame, block_size: int) -> DataFrame:
+    """Shuffle each source anew for every epoch, and cut its quota of tokens into blocks."""
+    epochs = "explode(sequence(0, int((quota - 1) div source_size))) AS epoch"
+    shuffled = _drawn(documents.where("size > 0 AND quota > 0").selectExpr("*", epochs))
     return (
         _end_to_end(shuffled, "draw, doc_id")
         .where("position < quota")
@@ -198,6 +207,13 @@ def _blocks(documents: DataFrame, block_size: int, seed: int) -> DataFrame:
     )
 
 
+def _ends(spans: DataFrame) -> DataFrame:
+    reached = f"""struct(seed, documents, epoch, {_TURN} AS last_turn,
+        2 * (start + length) >= size AS mostly_read)"""
+    latest = F.expr(f"max_by({reached}, struct(slot, offset)) AS latest")
+    return spans.groupBy("source").agg(latest).select("source", "latest.*")
+
+
 def _end_to_end(rows: DataFrame, order: str) -> DataFrame:
     """Add ``position``: the ``size`` of the source's earlier rows, by ``section`` and ``order``."""
     starts = (

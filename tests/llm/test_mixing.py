@@ -138,6 +138,23 @@ def test_rows_are_repeated_whole_with_columns_of_clashing_names():
     assert sorted(map(tuple, mixed.collect())) == [small, small, small, large]
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_rows_repeat_as_often_as_their_tokens_are_taken(corpus, configure, capsys, broadcast_bytes):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    # Many tiny sources, so that the mix ends early, late and right at the end of some document.
+    tiny = [(key, f"tiny{n}", 1 + (n + (key or 0)) % 5) for n in range(30) for key in (None, 1, 2)]
+    rows = [*corpus, *tiny, corpus[0], (1, "tiny0", 0), (1, "unlisted", 5)]
+    docs = table(SIZED, rows)
+    plan = mix(docs, WEIGHTS | {f"tiny{n}": (1 + n) / 10_000 for n in range(30)}, seed=7)
+    read = {(row.doc_id, row.source): row.taken / (row.size or 1) for row in plan.usage().collect()}
+    assert {0, 1 / 4, 1 / 2, 3 / 4} <= {times % 1 for times in read.values()}
+    mixed = repeat_as_mixed(docs, plan)
+    expected = [row for row in rows for _ in range(int(read[row[:2]] + 0.5))]
+    assert Counter(map(tuple, mixed.collect())) == Counter(expected)
+    mixed.explain()
+    assert ("hashpartitioning" in capsys.readouterr().out) == (broadcast_bytes == "-1")
+
+
 def test_the_standard_mix_weighs_sources_by_code_point_and_runs_no_python(python_steps):
     sources = ["B", "a", "b", "é", None]
     rows = [(number, source, "word " * 18) for number, source in enumerate(sources)]
