@@ -4,11 +4,12 @@ from pyspark.sql import Column
 from pyspark.sql.functions import expr
 
 _DIGITS = r"\A\d+\z"
-# The cast checks a number's form. This only rules out what it would let pass, other scripts' digits
-# and control characters, and vast exponents: rescaling 1e-999999999 would hang a task.
-_NUMBER = r"\A[-+. \d]*+(?:[eE][-+]?0*\d{1,5} *)?\z"
-# Numbers that are 0 without a cast: zero with any exponent, and all with a vast negative one.
-_NOUGHT = r"\A *+[-+]?(?=\.?\d)(?:0*+\.?0*+[eE][-+]?\d++|\d*+\.?\d*+[eE]-0*+\d{6,}+) *\z"
+# The cast checks a number's form, but would let other scripts' digits and control characters pass.
+_PLAIN = r"\A[-+. \d]*+\z"
+# The digits before and after the point, and the exponent.
+_PARTS = r"\A *+[-+]?(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([-+]?\d++))? *+\z"
+# No decimal type has as many digits as this on either side of the point.
+_BEYOND = 40
 
 
 def parse_month(text: str) -> Column:
@@ -17,20 +18,41 @@ def parse_month(text: str) -> Column:
     return expr(f"if({shaped}, try_cast({text} || '-01' AS date), NULL)")
 
 
+def _part(text: str, number: int) -> str:
+    return f"regexp_extract({text}, r'{_PARTS}', {number})"
+
+
+def _exponent(text: str) -> str:
+    return f"coalesce(try_cast({_part(text, 3)} AS double), 0)"
+
+
+def _decimal(text: str, decimal_type: str) -> str:
+    """Rescaling 1e-999999999 would hang a task, so an exponent beyond all digits decides alone."""
+    number = f"""CASE
+        WHEN {text} RLIKE r'{_PLAIN}' THEN {text}
+        WHEN NOT {text} RLIKE r'{_PARTS}' THEN NULL
+        WHEN {text} RLIKE '^[-+. 0]*+[eE]' THEN '0'
+        WHEN abs({_exponent(text)}) <= length({text}) + {_BEYOND} THEN {text}
+        WHEN {_exponent(text)} < 0 THEN '0' END"""
+    return f"try_cast({number} AS {decimal_type})"
+
+
 def parse_decimal(text: str, decimal_type: str) -> Column:
     """A decimal number that fits its type after rounding halves away from zero.
 
-    However long the exponent, too small a number is 0 and too large a one is null.
+    However long its digits and its exponent, too small a number is 0 and too large a one is null.
     """
-    number = f"if({text} RLIKE r'{_NOUGHT}', '0', if({text} RLIKE r'{_NUMBER}', {text}, NULL))"
-    return expr(f"try_cast({number} AS {decimal_type})")
+    return expr(_decimal(text, decimal_type))
 
 
 def parse_integer(text: str) -> Column:
     """A decimal number that is a 64-bit integer. Rounding an id would make it someone else's."""
-    digits = f"try_cast(try_cast({text} AS decimal(38,19)) AS string)"
-    whole = f"try_cast(replace({digits}, '.{'0' * 19}') AS bigint)"
-    return expr(f"if({text} RLIKE r'{_NUMBER}', {whole}, NULL)")
+    significant = f"length(trim(TRAILING '0' FROM {_part(text, 1)} || {_part(text, 2)}))"
+    return expr(
+        f"""CASE WHEN {text} RLIKE r'{_DIGITS}' THEN try_cast({text} AS bigint)
+            WHEN {significant} <= greatest(length({_part(text, 1)}) + {_exponent(text)}, 0)
+            THEN try_cast({_decimal(text, "decimal(19,0)")} AS bigint) END"""
+    )
 
 
 def parse_id(text: str) -> Column:

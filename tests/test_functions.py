@@ -36,6 +36,7 @@ def test_numbers_round_half_away_from_zero_and_must_fit():
 def test_the_value_decides_however_long_the_exponent_is():
     zeros = ["1e-9999", "1e-10000", "-1E-999999999", f"1e-{'9' * 400} ", "0e50", "-0.0e+999999999"]
     valid = dict.fromkeys(zeros, 0) | {f"1{'0' * 12_000}e-12000": 1, f".{'0' * 12_000}5e12001": 5}
+    valid |= {f"1{'0' * 100_000}e-100000": 1, f"-.{'0' * 100_000}25E+100001": -2.5}
     assert_reads(parse_decimal("text", "decimal(6,2)"), valid, ["1e10000", f"0.1e{'9' * 400}"])
 
 
@@ -49,6 +50,13 @@ def test_integers_may_be_written_as_any_number():
     assert_reads(parse_integer("text"), valid, ["1e19", "9223372036854775808", "12.5", "x", None])
 
 
+def test_an_integer_has_no_fraction_however_small():
+    valid = {f"12.{'0' * 50}": 12, f"12{'0' * 100_000}e-100000": 12, "0e-999999999": 0, "-.0": 0}
+    valid |= {"1200e-2": 12, ".05e2": 5, "-9223372036854775808.0": -(2**63)}
+    invalid = ["12.00000000000000000001", f"11.{'9' * 50}", "1e-999999999", "1201e-2", ".", "", "-"]
+    assert_reads(parse_integer("text"), valid, [*invalid, "9223372036854775808.0"])
+
+
 def test_blanks_are_empty_text_and_exactly_na():
     assert_reads(blank_to_null("text"), {"na": "na", " ": " ", "NA ": "NA "}, ["", "NA", None])
 
