@@ -3,20 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
+from gridledger.operators.groups import join_group_values
+from gridledger.scratch import materialize
 from gridledger.sizes import spread
 from gridledger.sources.responses import GENERATOR_MEMBERS, PRODUCTION_MEMBERS, classify
 
-_REQUEST = ["endpoint", "plant_id", "expected"]
+_ASKED = ["endpoint", "plant_id", "expected"]
 
 
 def _pages(responses: DataFrame, fetch_log: DataFrame) -> DataFrame:
-    """The number of ``records`` on each different page of a request.
-
-    A page is known by its logged offset. An answer that the log lacks is known by its records,
-    however its text is laid out, and adds nothing if a logged one has the same.
-    """
+    """What each answer holds, however its text is laid out; if it was logged, its ``offset``."""
     members = sorted({*GENERATOR_MEMBERS.values(), *PRODUCTION_MEMBERS.values()})
-    offsets = fetch_log.selectExpr("response_id", "coalesce(page_offset, 0) AS offset")
+    logged = fetch_log.selectExpr("response_id", "request_id", "coalesce(page_offset, 0) AS offset")
     return (
         classify(spread(responses.where("plant_id IS NOT NULL"), "response_id"), members)
         .selectExpr(
@@ -24,27 +22,50 @@ def _pages(responses: DataFrame, fetch_log: DataFrame) -> DataFrame:
             "CASE outcome WHEN 'ok' THEN coalesce(total, records) WHEN 'empty' THEN 0 END expected",
             "md5(to_json(data)) AS fingerprint",
         )
-        .join(offsets, "response_id", "left")
-        .groupBy(*_REQUEST, "fingerprint")
-        .agg(expr("max(records) AS records"), expr("collect_set(offset) AS offsets"))
-        .selectExpr("*", "explode_outer(offsets) AS offset")
-        .groupBy(*_REQUEST, expr("coalesce(string(offset), fingerprint)"))
-        .agg(expr("max(records) AS records"))
+        .join(logged, "response_id", "left")
+    )
+
+
+def _covered_per_request(pages: DataFrame) -> DataFrame:
+    """How many different positions below its total the logged pages of each request have."""
+    earlier = f"""OVER (PARTITION BY {", ".join(_ASKED)}, request_id ORDER BY offset
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    return (
+        pages.where("offset IS NOT NULL")
+        .selectExpr("*", "least(CAST(offset AS decimal(20)) + records, nvl(expected, 0)) AS stop")
+        .selectExpr("*", f"stop - greatest(offset, max(stop) {earlier}, 0) AS further")
+        .groupBy(*_ASKED, "request_id")
+        .agg(expr("bigint(sum(greatest(further, 0))) AS covered"))
+    )
+
+
+def _unlogged(pages: DataFrame) -> DataFrame:
+    """The ``loose`` records on the different pages that the log knows no copy of."""
+    return (
+        pages.groupBy(*_ASKED, "fingerprint")
+        .agg(expr("if(count(offset) = 0, max(records), 0) AS records"))
+        .groupBy(*_ASKED)
+        .agg(expr("sum(records) AS loose"))
     )
 
 
 def incomplete_fetches(responses: DataFrame, fetch_log: DataFrame) -> DataFrame:
     """The plants for which no request to an endpoint was answered in full.
 
-    Pages that state the same ``total`` add up, and a repeated page counts once. The ``problem`` is
-    ``pages_missing`` from the request that came closest, or ``never_answered``. An answer that
-    there are no records is a full one only if no other says that there are some.
+    A request's pages must cover every position of the ``total`` that they state; overlaps count
+    once, and other requests not at all. Pages that the log lacks are a request of their own, or the
+    rest of a logged one with the same total, if they fit into what that one misses.
+
+    The ``problem`` is ``pages_missing`` from the request that came closest, or ``never_answered``.
+    An answer that there are no records is a full one only if no other says that there are some.
     """
+    pages = materialize(_pages(responses, fetch_log))
+    unlogged = _unlogged(pages)
     closest = "struct(expected IS NULL, expected = 0, expected - received, expected, received)"
     return (
-        _pages(responses, fetch_log)
-        .groupBy(*_REQUEST)
-        .agg(expr("sum(records) AS received"))
+        join_group_values(_covered_per_request(pages), unlogged, _ASKED)
+        .selectExpr(*_ASKED, "covered + if(covered + loose <= expected, loose, 0) AS received")
+        .union(unlogged)
         .groupBy("endpoint", "plant_id")
         .agg(expr(f"min({closest}) AS best"))
         .selectExpr("endpoint", "plant_id", "best.expected", "best.received")

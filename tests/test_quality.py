@@ -219,6 +219,15 @@ def test_logged_offsets_tell_a_revised_page_from_an_equal_further_one():
     assert rows(fetches.incomplete_fetches(saved, log), "plant_id received") == [(1, 1)]
 
 
+def test_overlapping_pages_and_other_requests_hide_no_gap():
+    pages = [part(plant, 5, *periods) for plant in range(1, 6) for periods in ("abc", "de")]
+    places = [(1, 0), (2, 2), (3, 0), (3, 2), (4, 0), (5, 3), (6, 0), (6, 3), (7, 0)]
+    numbered = [(number, *place) for number, place in enumerate(places, 1)]
+    log = table("fetch_log", "response_id request_id page_offset", numbered)
+    found = fetches.incomplete_fetches(responses(*pages), log)
+    assert rows(found, "plant_id received") == [(1, 3), (2, 4), (3, 3)]
+
+
 def test_refusals_count_each_record_once_and_know_the_fuels_of_both_feeds():
     again = {"seq": 9, "fuel_code": "X"}
     records = [{"fuel_code": code} for code in ("HYG", "Y", "Y", "ALL")] + [again] * 3
