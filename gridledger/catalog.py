@@ -7,7 +7,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from gridledger.explore import incoming, stored
-from gridledger.loads import counties, history, inventory, lookups, production, screening, taxonomy
+from gridledger.loads import (
+    counties,
+    history,
+    inventory,
+    lookups,
+    production,
+    retrial,
+    screening,
+    taxonomy,
+)
 from gridledger.loads import queries as loads
 from gridledger.models import queries as models
 from gridledger.plans import queries as plans
@@ -38,14 +47,18 @@ class Job(NamedTuple):
 # Each takes the warehouse, then its inputs.
 JOBS = {
     "load-lookups": Job(lookups.load_lookups, ["facet_values"]),
+    "merge-fuels": Job(lookups.merge_fuel_lists, ["facet_values"]),
     "load-counties": Job(counties.ensure_counties, ["generator_feed"]),
     "log-responses": Job(screening.log_responses, ["feed_responses"]),
     "load-generators": Job(inventory.load_generator_inventory, ["feed_responses", "facet_values"]),
     "load-generator-feed": Job(
         inventory.load_generator_records, ["generator_feed", "facet_values"]
     ),
+    "load-status-intervals": Job(history.load_status_intervals, ["generator_feed"]),
     "load-generator-history": Job(history.load_generator_history, ["generator_feed"]),
     "load-production": Job(production.load_production, ["feed_responses", "facet_values"]),
+    "load-production-feed": Job(production.load_production_records, ["production_feed"]),
+    "replay-quarantine": Job(retrial.replay_quarantine),
     "resume-production": Job(production.resume_production_load, ["production_feed"]),
     "revise-production": Job(production.apply_production_revisions, ["production_feed"]),
     "load-taxonomy": Job(taxonomy.load_fuel_hierarchy, ["fuel_taxonomy"]),

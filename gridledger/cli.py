@@ -2,7 +2,7 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridledger import files
 from gridledger.catalog import JOBS, QUERIES, STREAMS
-from gridledger.loads import build
+from gridledger.loads import build, refresh
 from gridledger.loads.relational import normalise_warehouse
 from gridledger.plans.publishing import publish_reports
+from gridledger.repairs.links import atlas_links, linked_atlas
 from gridledger.repairs.overhaul import repair_warehouse
 from gridledger.schemas import INPUTS, TABLES
 from gridledger.session import LOAD_SETTINGS, start_session
@@ -21,6 +22,7 @@ from gridledger.sources.csv_files import write_csv
 from gridledger.sources.extracts import Extracts
 from gridledger.sources.folder import DataFolder
 from gridledger.sources.normalized import normalized_tables
+from gridledger.sources.upkeep import compact, unused_folders
 from gridledger.sources.warehouse import Warehouse
 from gridledger.streaming.landing import Landing
 
@@ -35,7 +37,7 @@ def _options(args: Namespace) -> dict:
 
 
 def _inputs(spark: SparkSession, args: Namespace) -> DataFolder:
-    return DataFolder(spark, args.inputs or args.warehouse)
+    return DataFolder(spark, args.inputs or args.warehouse, args.atlas, args.line_breaks)
 
 
 def _writable(spark: SparkSession, args: Namespace) -> Warehouse:
@@ -69,6 +71,19 @@ def _build(spark: SparkSession, args: Namespace) -> None:
     build.build_warehouse(_writable(spark, args), _inputs(spark, args), args.run)
 
 
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Bring a warehouse up to date from a delivery, all at once, and log every changed row."""
+    log = refresh.refresh_warehouse(_existing(spark, args), _inputs(spark, args), args.by, args.run)
+    log.groupBy("version", "table_name", "action").count().orderBy("table_name", "action").show()
+
+
+def _link(spark: SparkSession, args: Namespace) -> None:
+    """Write the atlas with the ids that names and states give its lines of unknown plants."""
+    inputs, plants = _inputs(spark, args), _existing(spark, args)["plants"]
+    links = atlas_links(inputs["plant_atlas"], plants, inputs["facet_values"])
+    write_csv(linked_atlas(inputs["plant_atlas"], links), args.output)
+
+
 def _repair(spark: SparkSession, args: Namespace) -> None:
     """Run all routine repairs, or what is left of them, and show their results at once."""
     repair_warehouse(_existing(spark, args), _inputs(spark, args), args.run)
@@ -130,23 +145,23 @@ def _normalise(spark: SparkSession, args: Namespace) -> None:
 
 
 def _status(spark: SparkSession, args: Namespace) -> None:
-    """Print a warehouse's version, finished stages, and how many folders each table is in."""
+    """Print a warehouse's version, finished stages, and how many writes make up each table."""
     warehouse = _existing(spark, args)
     print(f"version {warehouse.version}")
     for stage in warehouse.finished_stages:
         print(f"finished {stage}")
     for name in filter(warehouse.has_table, _WAREHOUSE_TABLES):
-        print(f"{name}: {len(warehouse.folders(name))} folder(s)")
+        print(f"{name}: {len(warehouse.writes(name))} write(s)")
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a table that appends have scattered over small files."""
-    _existing(spark, args).compact(args.table)
+    compact(_existing(spark, args), args.table)
 
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """Print the folders that the newest version of a warehouse no longer reads."""
-    for folder in _existing(spark, args).unused_folders():
+    for folder in unused_folders(_existing(spark, args)):
         print(folder)
 
 
@@ -156,10 +171,15 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 def _parser() -> ArgumentParser:
-    reads, writes, reports, returns = (ArgumentParser(add_help=False) for _ in range(4))
+    reads, writes, classes, reports, returns = (ArgumentParser(add_help=False) for _ in range(5))
     reads.add_argument("--warehouse", required=True, help="folder of the warehouse")
     writes.add_argument("--inputs", help="folder of inputs, if they don't lie in the warehouse's")
     writes.add_argument("--buckets", type=int, help="plant buckets of a new warehouse")
+    writes.add_argument("--atlas", help="CSV file or folder to use in place of the inputs' atlas")
+    writes.add_argument(
+        "--line-breaks", action=BooleanOptionalAction, help="whether atlas values hold any"
+    )
+    classes.add_argument("--by", choices=["code", "id"], help="how the taxonomy names fuels")
     reports.add_argument("--year", type=int, help="calendar year of the generation")
     reports.add_argument("--as-of", type=date.fromisoformat, help="date of the capacity")
     reports.add_argument("--fuel-code", help="fuel whose plants to list")
@@ -183,11 +203,14 @@ def _parser() -> ArgumentParser:
 
     whole = command(_build, reads, writes)
     whole.add_argument("--run", default="initial", help="name to resume it by")
+    update = command(_refresh, reads, writes, classes)
+    update.add_argument("--run", default="refresh", help="name to resume it by")
+    command(_link, reads, writes).add_argument("--output", required=True, help="new CSV folder")
     repair = command(_repair, reads, writes)
     repair.add_argument("--run", default="repair", help="name to resume it by")
     command(_import, reads, writes)
 
-    job = command(_job, reads, writes)
+    job = command(_job, reads, writes, classes)
     job.add_argument("name", choices=JOBS, metavar="name", help="see 'list job'")
     job.add_argument("--on-duplicate", choices=["first", "sum"], help="for a fuel's prime movers")
     job.add_argument("--lots", type=int, help="commits to split a resumable load into")
@@ -204,7 +227,7 @@ def _parser() -> ArgumentParser:
     publish.add_argument("folder", help="warehouse or folder of tables")
     publish.add_argument("--output", required=True, help="folder of the extracts")
 
-    query = command(_query, reports, returns)
+    query = command(_query, classes, reports, returns)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see 'list'")
     query.add_argument("folder", help="warehouse or folder of tables")
     query.add_argument("--grain", choices=["fuel", "subcategory"], help="what competes to lead")

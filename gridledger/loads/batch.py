@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from gridledger.loads.counties import missing_counties
 from gridledger.schemas import TABLES
-from gridledger.sources.warehouse import Change, Upsert, Warehouse
+from gridledger.sources.changes import Change, Upsert
+from gridledger.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)

@@ -5,17 +5,18 @@ from pyspark.sql.functions import expr
 
 from gridledger.loads.batch import Load, commit_loads
 from gridledger.loads.counties import missing_counties
-from gridledger.loads.history import forget_observed_months
+from gridledger.loads.history import import_intervals
 from gridledger.loads.inventory import prepare_generator_load
 from gridledger.loads.lookups import further_fuels, load_lookups
 from gridledger.loads.production import prepare_production_load
-from gridledger.loads.taxonomy import hierarchy_changes
+from gridledger.loads.taxonomy import NamedBy, hierarchy_changes
 from gridledger.quality.constraints import record_violations
 from gridledger.repairs.locations import atlas_changes, report_unlocated
 from gridledger.schemas import STORED, Tables
 from gridledger.session import run_together
+from gridledger.sources.changes import Replace
 from gridledger.sources.responses import generator_deliveries
-from gridledger.sources.warehouse import Replace, Warehouse
+from gridledger.sources.warehouse import Warehouse
 from gridledger.stages import run_stages
 
 
@@ -34,12 +35,16 @@ def load_responses(warehouse: Warehouse, responses: DataFrame, facets: DataFrame
 
 
 def load_side_files(
-    warehouse: Warehouse, taxonomy: DataFrame, atlas: DataFrame, facets: DataFrame
+    warehouse: Warehouse,
+    taxonomy: DataFrame,
+    atlas: DataFrame,
+    facets: DataFrame,
+    by: NamedBy | None = None,
 ) -> None:
     """Classify the fuels, and give the plants their counties and coordinates from the atlas."""
     fuels, plants = run_together(
         warehouse.spark,
-        lambda: hierarchy_changes(warehouse, taxonomy),
+        lambda: hierarchy_changes(warehouse, taxonomy, by),
         lambda: atlas_changes(warehouse, atlas, facets),
     )
     warehouse.commit(*plants, *fuels)
@@ -65,10 +70,10 @@ def build_warehouse(warehouse: Warehouse, inputs: Tables, run: str = "initial")
 
 def create_warehouse(warehouse: Warehouse, exported: Tables) -> None:
     """Replace the six tables that reports read by exported ones, laid out for those reports."""
-    changes = [Replace(name, exported[name]) for name in STORED]
+    changes = [Replace(name, exported[name]) for name in STORED if name != "status_intervals"]
     if warehouse.has_table("counties"):
         changes.append(missing_counties(warehouse, exported["plants"], "plant_id"))
-    warehouse.commit(*changes, forget_observed_months(warehouse))
+    warehouse.commit(*changes, *import_intervals(warehouse, exported["status_intervals"]))
 
 
 def table_sizes(warehouse: Warehouse) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql.functions import expr, lit
 from gridledger.domain import UNKNOWN_COUNTY
 from gridledger.functions.text import fold
 from gridledger.operators.groups import earliest, join_group_values
-from gridledger.operators.numbering import assign_entry_ids
+from gridledger.operators.numbering import extend_list
+from gridledger.sources.changes import Append, Change, Upsert
 from gridledger.sources.records import arrival
-from gridledger.sources.warehouse import Append, Change, Upsert, Warehouse
+from gridledger.sources.warehouse import Warehouse
 
 COUNTY_KEY = ["state", "county_key"]
 
@@ -31,11 +32,11 @@ def missing_counties(warehouse: Warehouse, newcomers: DataFrame, *order: str) ->
 
     Every job that places plants comes here, so the stored ones are read only the first time.
     """
-    stored, state = warehouse["counties"], {"state": expr("upper(state)")}
+    stored, state = with_county_key(warehouse["counties"]), {"state": expr("upper(state)")}
     plants = warehouse["plants"].where(lit(not warehouse.has_table("counties")))
     named = _first_mentions(plants.withColumns(state), newcomers.withColumns(state), *order)
-    new = named.join(with_county_key(stored), COUNTY_KEY, "anti")
-    return Append("counties", assign_entry_ids(stored, new, "county_id", ["is_new", "position"]))
+    new = extend_list(stored, named, COUNTY_KEY, "county_id", ["is_new", "position"])
+    return Append("counties", new)
 
 
 def respell_counties(plants: DataFrame, moved: DataFrame) -> DataFrame:

@@ -1,119 +1,187 @@
-"""Monthly generator snapshots, compressed into intervals."""
+"""Monthly generator snapshots, compressed into intervals, at a cost that follows what changes.
+
+Each table of runs has a companion that remembers when every month arrived and with what status, in
+a folder per year. It tells the months that are news from those that are merely sent again. Runs lie
+in the folder of the year in which the next one began, and open ones in a folder of their own. So a
+batch reads the years that it has months of, and rewrites the folders whose runs it alters.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from gridledger.domain import ARRIVAL, GENERATOR_KEY
+from gridledger.operators.groups import join_group_values
+from gridledger.operators.intervals import forward
 from gridledger.operators.runs import (
     collapse_runs,
-    continue_runs,
+    cut_runs,
     gather_years,
+    join_pieces,
     months_of_years,
-    runs_of_years,
+    narrow_reach,
+    stretches,
 )
-from gridledger.plans import statuses
-from gridledger.schemas import TABLES
-from gridledger.scratch import materialize
-from gridledger.session import run_together
+from gridledger.schemas import BY_YEAR, TABLES
+from gridledger.scratch import materialize, measure
+from gridledger.sources.changes import Append, Change, Patch, Replace
 from gridledger.sources.records import generator_snapshots
-from gridledger.sources.warehouse import Change, Replace, Upsert, Warehouse
+from gridledger.sources.warehouse import Warehouse
+
+_INTERVALS = "status_intervals"
+_MONTHS_OF = {_INTERVALS: "ingested_snapshots", "status_runs": "status_snapshots"}
+_YEAR_KEY = [*GENERATOR_KEY, BY_YEAR]
+
 
-_PER_GENERATOR = f"OVER (PARTITION BY {', '.join(GENERATOR_KEY)})"
+def _years(snapshots: DataFrame) -> DataFrame:
+    years = gather_years(snapshots, GENERATOR_KEY, ["status"], ARRIVAL)
+    return TABLES["status_snapshots"].conform(years, f"year(last_month) AS {BY_YEAR}")
 
-# A run forgets which of its months were observed, so a late month could not split it. Each table of
-# runs therefore has a companion that remembers the monthly statuses.
-_INGESTED_MONTHS = "ingested_snapshots"
-_MONTHS_OF = {"status_intervals": _INGESTED_MONTHS, "status_runs": "status_snapshots"}
+
+def _runs(years: DataFrame) -> DataFrame:
+    return join_pieces(stretches(years, GENERATOR_KEY), GENERATOR_KEY)
 
 
 def status_runs(snapshots: DataFrame) -> DataFrame:
     """Each generator's runs of one status. Of a month sent twice, the first arrival counts."""
-    runs = collapse_runs(snapshots, GENERATOR_KEY, ["status"], ARRIVAL)
-    return TABLES["status_runs"].conform(runs)
+    return TABLES["status_runs"].conform(_runs(_years(snapshots)))
+
 
+def replace_status_history(warehouse: Warehouse, snapshots: DataFrame) -> list[Change]:
+    """Give the generators in ``snapshots`` just those months as their history.
 
-def replace_status_history(snapshots: DataFrame, runs: DataFrame) -> list[Change]:
-    """Give the generators in ``snapshots`` those months, and their ``runs``, as their history."""
-    return [Upsert("status_intervals", runs), Upsert(_INGESTED_MONTHS, snapshots)]
+    The snapshots are read once. Remembered years and stored runs that already agree with them are
+    left alone, so loading the same statuses again writes to neither table.
+    """
+    months, years = _MONTHS_OF[_INTERVALS], materialize(_years(snapshots))
+    remembered, runs = Append(months, years), Append(_INTERVALS, _runs(years))
+    if warehouse.has_table(months):
+        remembered = Patch(months, _changed_years(_of_generators(warehouse, months, years), years))
+    if warehouse.has_table(_INTERVALS):
+        runs = _difference(_INTERVALS, _of_generators(warehouse, _INTERVALS, years), runs.rows)
+    return [remembered, runs]
 
 
-def load_status_intervals(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """Replace the stored history of the generators in ``feed``; returns their new runs."""
-    snapshots = generator_snapshots(feed)
-    runs = materialize(status_runs(snapshots))
-    warehouse.commit(*replace_status_history(snapshots, runs))
-    return runs
+def load_status_intervals(warehouse: Warehouse, feed: DataFrame) -> None:
+    """Replace the stored status history of the generators in a feed."""
+    warehouse.commit(*replace_status_history(warehouse, generator_snapshots(feed)))
 
 
-def forget_observed_months(warehouse: Warehouse) -> Change:
-    """For when the intervals are replaced by imported ones, which the months no longer match."""
-    return Replace(_INGESTED_MONTHS, TABLES[_INGESTED_MONTHS].empty(warehouse.spark))
+def _of_generators(warehouse: Warehouse, table: str, years: DataFrame) -> DataFrame:
+    generators = years.select(*GENERATOR_KEY)
+    return warehouse.near(table, generators).join(generators, GENERATOR_KEY, "semi")
+
+
+def _changed_years(known: DataFrame, years: DataFrame) -> DataFrame:
+    """Both the ``known`` and the new rows of each generator's years in which the two differ.
+
+    A month that came with the same status before is no difference, and keeps its first arrival.
+    """
+    old = "array_min(transform(filter(rows, row -> NOT row.stays), row -> row.slots[month]))"
+    new = "get(filter(rows, row -> row.stays), 0).slots[month]"
+    agrees = f"{old}.state <=> {new}.state AND ({old} > {new}) IS NOT TRUE"
+    known, years = (
+        rows.selectExpr(*_YEAR_KEY, f"struct(last_month, slots, {stays} AS stays) AS row")
+        for rows, stays in [(known, False), (years, True)]
+    )
+    return (
+        known.union(years)
+        .groupBy(*_YEAR_KEY)
+        .agg(expr("collect_list(row) AS rows"))
+        .where(f"NOT forall(sequence(0, 11), month -> {agrees})")
+        .selectExpr(*GENERATOR_KEY, "inline(rows)")
+    )
+
+
+def _difference(table: str, old: DataFrame, new: DataFrame) -> Patch:
+    """What turns ``old`` runs into ``new`` ones. Those that are among both don't appear in it."""
+    kept = TABLES[table].kept
+    both = kept.conform(old, "-1 AS sign").union(kept.conform(new, "1 AS sign"))
+    balances = both.groupBy(*kept.columns).agg(expr("sum(sign) net"), expr("max(sign) = 1 stays"))
+    return Patch(table, balances.where("net != 0"))
 
 
 def extend_status_history(warehouse: Warehouse, snapshots: DataFrame, table: str) -> list[Change]:
     """Bring the runs in ``table`` up to date with one more batch, in any order, and even twice.
 
-    Months after a generator's last run extend it or begin new ones, without a look at its earlier
-    months. Only a generator with a late month has its runs rebuilt from all its months so far.
+    A month that is news is cut out of the run that it falls into, and then joined with whichever
+    neighbours have its status. It thereby beats a month that an imported interval merely covers.
     """
     months = _MONTHS_OF[table]
-    batch = TABLES[months].conform(snapshots).selectExpr("*", "true AS fresh")
-    timely = TABLES["status_runs"].empty(warehouse.spark)
-    if warehouse.has_table(table):
-        stored = _runs_meeting(warehouse, table, batch)
-        timely = stored.where("NOT late").drop("late")
-        batch = batch.unionByName(_months_behind(warehouse, months, stored.where("late")))
-
-    # An observed month beats an assumed one. Generators that learn nothing new are left alone.
-    order = ["assumed", *ARRIVAL, "fresh"]
-    learns = f"bool_or(exists(slots, slot -> slot.fresh AND NOT slot.assumed)) {_PER_GENERATOR}"
-    years = materialize(
-        gather_years(batch.selectExpr("*", "seq IS NULL assumed"), GENERATOR_KEY, ["status"], order)
-        .selectExpr("*", f"{learns} AS learns")
-        .where("learns")
-    )
-    fresh = months_of_years(years).where("fresh").selectExpr("*", "state.status")
-    later = TABLES["status_runs"].conform(runs_of_years(years, GENERATOR_KEY, ["status"]))
-    new_months, runs = run_together(
-        warehouse.spark,
-        lambda: warehouse.stage(months, fresh),
-        lambda: materialize(continue_runs(timely, later, GENERATOR_KEY, ["status"])),
+    news, measured = measure(
+        _news(warehouse, months, _years(snapshots)), years=f"collect_set({BY_YEAR})"
     )
-    return [new_months, Upsert(table, runs)]
-
-
-def _runs_meeting(warehouse: Warehouse, table: str, batch: DataFrame) -> DataFrame:
-    """The stored runs of a batch's generators, and whether it brings them a ``late`` month."""
-    starts = materialize(batch.groupBy(*GENERATOR_KEY).agg(expr("min(report_month) AS oldest")))
-    runs = warehouse.near(table, starts).join(starts, GENERATOR_KEY)
-    return materialize(
-        runs.selectExpr(
-            *TABLES["status_intervals"].columns,
-            "snapshots" if "snapshots" in runs.columns else "bigint(NULL) AS snapshots",
-            f"bool_or(oldest <= end_month) {_PER_GENERATOR} AS late",
-        )
+    remembered = warehouse.stage(months, news)
+    if not remembered.writes:
+        return []
+    if not warehouse.has_table(table):
+        return [remembered, Append(table, _runs(remembered.rows))]
+    reached = materialize(_runs_reaching(warehouse, table, remembered.rows, measured()["years"]))
+    pieces = cut_runs(reached, GENERATOR_KEY, ["status"], "news")
+    runs = join_pieces(pieces.union(stretches(remembered.rows, GENERATOR_KEY)), GENERATOR_KEY)
+    return [remembered, _difference(table, reached, runs)]
+
+
+def _news(warehouse: Warehouse, months: str, years: DataFrame) -> DataFrame:
+    """``years`` without the months that are remembered from an arrival at least as early."""
+    if not warehouse.has_table(months):
+        return years
+    first = "int(array_position(transform(slots, slot -> slot IS NULL), false))"
+    years, measured = measure(years, oldest=f"string(min(make_date({BY_YEAR}, {first}, 1)))")
+    years = materialize(years)
+    if not (oldest := measured().get("oldest")):
+        return years
+    # Files whose months all precede the batch are skipped by their statistics.
+    known = warehouse.near(months, years).where(f"last_month >= DATE'{oldest}'")
+    known = known.join(years, _YEAR_KEY, "semi").groupBy(*_YEAR_KEY)
+    beaten = "exists(known, earlier -> earlier[month] <= slot)"
+    return (
+        years.join(known.agg(expr("collect_list(slots) AS known")), _YEAR_KEY, "left")
+        .withColumn("slots", expr(f"transform(slots, (slot, month) -> if({beaten}, NULL, slot))"))
+        .where("exists(slots, slot -> slot IS NOT NULL)")
     )
 
 
-def _months_behind(warehouse: Warehouse, months: str, runs: DataFrame) -> DataFrame:
-    """The months from which ``runs`` were made.
+def _reaches(first: str, last: str) -> str:
+    """SQL for whether a run reaches into some months, in a form that Parquet can test files by."""
+    begun = f"(reach_start IS NULL OR reach_start <= {last})"
+    return f"{begun} AND (reach_end IS NULL OR reach_end >= {first})"
 
-    What runs cover before a generator's first remembered month was imported. Each such month is
-    assumed to have had its run's status, has no ``seq``, and is ``fresh``: yet to be remembered.
-    """
-    # Written out, the generators have a measured size, by which Spark can broadcast them.
-    generators = materialize(runs.select(*GENERATOR_KEY).distinct())
-    known = warehouse.near(months, generators).join(generators, GENERATOR_KEY, "semi")
-    firsts = known.groupBy(*GENERATOR_KEY).agg(expr("min(report_month) AS remembered"))
-    imported = runs.join(firsts, GENERATOR_KEY, "left").withColumn(
-        "end_month", expr("least(end_month, add_months(remembered, -1))")
-    )
-    assumed = statuses.monthly({"status_intervals": imported}).drop("covering")
-    return known.selectExpr("*", "false AS fresh").unionByName(
-        assumed.selectExpr("*", "true AS fresh"), allowMissingColumns=True
+
+def _runs_reaching(
+    warehouse: Warehouse, table: str, news: DataFrame, years: Sequence[int]
+) -> DataFrame:
+    """The stored runs that the months of ``news`` may change, with those months in an array."""
+    in_years = " OR ".join(_reaches(f"DATE'{y:04d}-01-01'", f"DATE'{y:04d}-12-01'") for y in years)
+    runs = warehouse.near(table, news).where(f"{BY_YEAR} >= {min(years)} AND ({in_years})")
+    months = months_of_years(news).groupBy(*GENERATOR_KEY)
+    return (
+        forward(runs)
+        .join(months.agg(expr("sort_array(collect_list(report_month)) AS news")), GENERATOR_KEY)
+        .where(f"exists(news, month -> {_reaches('month', 'month')})")
     )
 
 
+def restate_intervals(warehouse: Warehouse, intervals: DataFrame) -> Change:
+    """Replace all intervals by repaired ones. Unchanged ones keep their missing months."""
+    columns = TABLES[_INTERVALS].columns
+    gaps = warehouse.stored(_INTERVALS).where("size(missing) > 0").select(*columns, "missing")
+    return _laid_out(join_group_values(intervals.select(*columns), gaps, columns, "left"))
+
+
+def import_intervals(warehouse: Warehouse, intervals: DataFrame) -> list[Change]:
+    """Replace all intervals by imported ones, and forget the months, which no longer match."""
+    months = _MONTHS_OF[_INTERVALS]
+    return [_laid_out(intervals), Replace(months, TABLES[months].empty(warehouse.spark))]
+
+
+def _laid_out(intervals: DataFrame) -> Change:
+    """An interval that ends before it starts covers nothing, and limits no proper one's reach."""
+    noted = TABLES[_INTERVALS].kept.conform(intervals)
+    return Replace(_INTERVALS, narrow_reach(noted, [*GENERATOR_KEY, "start_month <= end_month"]))
+
+
 def generator_versions(feed: DataFrame) -> DataFrame:
     """Every version of each generator's owner, fuel and capacity, with the months it was seen."""
     readable = "nameplate_mw_text IS NULL OR nameplate_mw IS NOT NULL"

@@ -7,7 +7,7 @@ from gridledger.domain import ISLAND_AUTHORITY, ISLAND_STATE, OLDEST_FIRST, UNKN
 from gridledger.functions.text import match_text
 from gridledger.loads.batch import Load, commit_loads
 from gridledger.loads.counties import respell_counties
-from gridledger.loads.history import extend_status_history, replace_status_history, status_runs
+from gridledger.loads.history import extend_status_history, replace_status_history
 from gridledger.loads.lookups import LOOKUP_FACETS, facet_entries, listed_codes
 from gridledger.loads.owners import add_owners, first_snapshots, sector_names
 from gridledger.loads.plants import plant_upserts
@@ -17,8 +17,9 @@ from gridledger.operators.merging import resolve_code
 from gridledger.schemas import TABLES
 from gridledger.scratch import materialize, scratch_scope
 from gridledger.session import run_together
+from gridledger.sources.changes import Change, Insert
 from gridledger.sources.responses import generator_deliveries
-from gridledger.sources.warehouse import Change, Insert, Warehouse
+from gridledger.sources.warehouse import Warehouse
 
 
 def resolve_authority(firsts: DataFrame, facets: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def prepare_generator_load(
     def history() -> list[Change]:
         if in_batches:
             return extend_status_history(warehouse, snapshots, "status_intervals")
-        return replace_status_history(snapshots, materialize(status_runs(snapshots)))
+        return replace_status_history(warehouse, snapshots)
 
     load, intervals = run_together(warehouse.spark, inventory, history)
     return Load(load.plants, [*load.changes, *intervals, quarantine_refused(screened)])

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import col, expr
 
 from gridledger.functions.text import fold
-from gridledger.operators.merging import absent_rows, code_lookup
-from gridledger.operators.numbering import assign_entry_ids
+from gridledger.operators.merging import code_lookup
+from gridledger.operators.numbering import extend_list
 from gridledger.schemas import Tables
 from gridledger.session import run_together
-from gridledger.sources.warehouse import Append, Warehouse
+from gridledger.sources.changes import Append
+from gridledger.sources.warehouse import Warehouse
 
 # Lookup tables, with the facet under which the service lists their codes.
 LOOKUP_FACETS = {
@@ -57,26 +58,30 @@ def lookup_rows(tables: Tables, table: str) -> DataFrame:
     )
 
 
-def _new_states(taken: DataFrame, offered: DataFrame) -> DataFrame:
+def _free_states(taken: DataFrame, offered: DataFrame) -> DataFrame:
     """Try the list of states in turn, keeping those whose code and name are both still free."""
-    free = offered.join(taken, "code_key", "anti").join(taken, "name_key", "anti")
     entry = "struct(seq, code, description, code_key, name_key)"
     clash = "other.code_key = state.code_key OR other.name_key = state.name_key"
-    return free.agg(expr(f"sort_array(collect_list({entry})) AS states")).selectExpr(
-        f"""inline(aggregate(states, slice(states, 1, 0), (kept, state) ->
-            if(exists(kept, other -> {clash}), kept, concat(kept, array(state)))))"""
+    refused = f"state.seq IS NOT NULL AND exists(kept, other -> {clash})"
+    return (
+        taken.unionByName(offered, allowMissingColumns=True)
+        .coalesce(1)
+        .withColumn("name_key", fold("description"))
+        .selectExpr(f"sort_array(collect_list({entry})) AS states")
+        .selectExpr(
+            f"""inline(aggregate(states, slice(states, 1, 0), (kept, state) ->
+                if({refused}, kept, concat(kept, array(state)))))"""
+        )
+        .where("seq IS NOT NULL")
     )
 
 
 def _new_entries(tables: Tables, table: str, entries: DataFrame) -> DataFrame:
-    keys = {"code_key": fold("code"), "name_key": fold("description")}
-    stored = lookup_rows(tables, table)
-    taken, offered = stored.withColumns(keys), entries.withColumns(keys)
+    key = {"code_key": fold("code")}
+    taken, offered = lookup_rows(tables, table).withColumns(key), entries.withColumns(key)
     if table == "states":
-        new = _new_states(taken, offered)
-    else:
-        new = absent_rows(taken, offered, ["code_key"], ["seq"])
-    new = assign_entry_ids(stored, new, "lookup_id", ["seq"])
+        offered = _free_states(taken, offered)
+    new = extend_list(taken, offered, ["code_key"], "lookup_id", ["seq"])
     if table != "fuels":
         return new
     return new.selectExpr(

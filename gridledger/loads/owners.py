@@ -9,9 +9,10 @@ from gridledger.operators.clashes import unclashing_rows
 from gridledger.operators.groups import keep_first
 from gridledger.operators.merging import absent_rows, code_lookup, resolve_code
 from gridledger.scratch import materialize
+from gridledger.sources.changes import Append, Change
 from gridledger.sources.quarantine import as_payload, quarantine
 from gridledger.sources.records import generator_snapshots
-from gridledger.sources.warehouse import Append, Change, Warehouse
+from gridledger.sources.warehouse import Warehouse
 
 _MENTION_ORDER = ["plant_id", *OLDEST_FIRST]
 _MENTION = ["entity_id", "entity_name", "sector_code", *_MENTION_ORDER]

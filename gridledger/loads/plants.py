@@ -9,9 +9,10 @@ from gridledger.operators.groups import keep_first
 from gridledger.operators.merging import append_rows
 from gridledger.schemas import COORDINATE, Tables
 from gridledger.scratch import materialize, temp_table
+from gridledger.sources.changes import Append, Upsert
 from gridledger.sources.records import generator_records, production_records
 from gridledger.sources.responses import listed_plants
-from gridledger.sources.warehouse import Append, Upsert, Warehouse
+from gridledger.sources.warehouse import Warehouse
 
 # Each feed, with the table in which its loaded plants have rows.
 _FEED_TABLES = {"generator": "status_intervals", "production": "production"}

@@ -18,6 +18,7 @@ from gridledger.loads.screening import (
 from gridledger.operators.groups import keep_first
 from gridledger.scratch import materialize, materialize_all, scratch_scope, temp_table
 from gridledger.session import run_together
+from gridledger.sources.changes import Append, Upsert
 from gridledger.sources.records import MEASURES, drop_subtotals
 from gridledger.sources.responses import (
     first_listings,
@@ -25,7 +26,7 @@ from gridledger.sources.responses import (
     plant_lists,
     production_deliveries,
 )
-from gridledger.sources.warehouse import Append, Upsert, Warehouse
+from gridledger.sources.warehouse import Warehouse
 
 OnDuplicate = Literal["first", "sum"]
 
@@ -110,6 +111,17 @@ def load_production(
         commit_loads(warehouse, load)
 
 
+def load_production_records(
+    warehouse: Warehouse, feed: DataFrame, into: str = "production"
+) -> None:
+    """Add the facts that a feed is the first to report, and quarantine its bad records."""
+    with scratch_scope(warehouse.spark):
+        screened = materialize(screen_production_records(drop_subtotals(feed), warehouse["fuels"]))
+        records = accepted(screened)
+        facts = new_facts(warehouse.near(into, records), records)
+        warehouse.commit(Append(into, facts), quarantine_refused(screened))
+
+
 def resume_production_load(
     warehouse: Warehouse, feed: DataFrame, lots: int | None = None, max_commits: int | None = None
 ) -> bool:

@@ -6,7 +6,7 @@ The load really runs and writes, but to a scratch warehouse, so the folder stays
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
-from gridledger.domain import GENERATOR_KEY
+from gridledger.domain import FACT_KEY, GENERATOR_KEY
 from gridledger.loads import (
     build,
     counties,
@@ -16,19 +16,22 @@ from gridledger.loads import (
     owners,
     plants,
     production,
+    refresh,
     relational,
+    retrial,
     screening,
     taxonomy,
 )
 from gridledger.operators.groups import flag_groups
 from gridledger.operators.merging import append_rows
 from gridledger.scratch import materialize, scratch_path
+from gridledger.sources.changes import Insert
 from gridledger.sources.csv_files import read_taxonomy_csv, write_csv
 from gridledger.sources.extracts import Extracts
 from gridledger.sources.folder import DataFolder, scratch_warehouse, trial_run
-from gridledger.sources.records import drop_subtotals
+from gridledger.sources.records import MEASURES, drop_subtotals
 from gridledger.sources.responses import list_entries, listed_plants
-from gridledger.sources.warehouse import Insert, Warehouse
+from gridledger.sources.warehouse import Warehouse
 
 # The headings of a taxonomy file that is handed out for editing.
 _TAXONOMY_HEADER = {
@@ -48,6 +51,12 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.fillna(0, ["generators", "intervals", "facts", "classified_facts"])
 
 
+def refresh_warehouse(spark: SparkSession, data_dir: str, by: taxonomy.NamedBy = "id") -> DataFrame:
+    """How many rows a refresh from the folder's inputs changes for each plant, owner and fuel."""
+    inputs, warehouse = trial_run(spark, data_dir)
+    return refresh.changes_per_subject(refresh.refresh_warehouse(warehouse, inputs, by))
+
+
 def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts and control totals of the stored tables, copied into a warehouse and reopened."""
     warehouse = scratch_warehouse(spark)
@@ -94,8 +103,7 @@ def reclassify_fuels(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = trial_run(spark, data_dir)
     path, lines = scratch_path(spark, "taxonomy"), inputs["fuel_taxonomy"].orderBy("line_no")
     write_csv(lines.drop("line_no").withColumnsRenamed(_TAXONOMY_HEADER), path)
-    labelled = read_taxonomy_csv(spark, path).replace("", None, ["category", "subcategory"])
-    taxonomy.load_fuel_hierarchy(warehouse, labelled, by="id")
+    taxonomy.load_fuel_hierarchy(warehouse, read_taxonomy_csv(spark, path), by="id")
     return taxonomy.moved_generation(inputs["production"], inputs["fuels"], warehouse["fuels"])
 
 
@@ -127,6 +135,19 @@ def reject_production_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse["quarantine"].select("seq", "plant_id", "reason", "bad_value")
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each refused generation record once the production feed's fuels are known."""
+    inputs, warehouse = trial_run(spark, data_dir)
+    production.load_production_records(warehouse, inputs["production_feed"])
+    lookups.merge_fuel_lists(warehouse, inputs["facet_values"])
+    outcomes = retrial.replay_quarantine(warehouse)
+    verdict = ["seq", "plant_id", "first_reason", "outcome", "reason"]
+    inserted = outcomes.where("outcome = 'inserted'").join(warehouse["production"], FACT_KEY)
+    return inserted.select(*verdict, "report_month", "fuel_id", *MEASURES).unionByName(
+        outcomes.where("outcome != 'inserted'").select(*verdict), allowMissingColumns=True
+    )
+
+
 def pending_plants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed plants that each feed has not loaded yet."""
     tables = DataFolder(spark, data_dir)
@@ -199,8 +220,9 @@ def load_generators(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_status_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status intervals after the feed has replaced the history of its generators."""
     inputs, warehouse = trial_run(spark, data_dir)
-    runs = history.load_status_intervals(warehouse, inputs["generator_feed"])
-    return flag_groups(warehouse["status_intervals"], runs, GENERATOR_KEY, "from_feed")
+    history.load_status_intervals(warehouse, inputs["generator_feed"])
+    fed = warehouse["ingested_snapshots"]
+    return flag_groups(warehouse["status_intervals"], fed, GENERATOR_KEY, "from_feed")
 
 
 def generator_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,7 +254,7 @@ def resume_production_load(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = trial_run(spark, data_dir)
     feed = inputs["production_feed"]
     if not production.resume_production_load(warehouse, feed, max_commits=1):
-        warehouse = Warehouse(spark, warehouse.root)
+        warehouse = Warehouse(spark, warehouse.root, base=warehouse.base)
         production.resume_production_load(warehouse, feed)
     facts = warehouse.flag_appended("production")
     outcomes = facts.groupBy("plant_id").agg(

@@ -13,9 +13,10 @@ from gridledger.schemas import TABLES
 from gridledger.scratch import temp_table
 from gridledger.sizes import spread
 from gridledger.sources import records as typed
+from gridledger.sources.changes import Change, Insert, Replace
 from gridledger.sources.quarantine import WHOLE_RESPONSE, as_payload, quarantine
 from gridledger.sources.responses import classify
-from gridledger.sources.warehouse import Change, Insert, Replace, Warehouse
+from gridledger.sources.warehouse import Warehouse
 
 # Generator fields that must hold a listed code, by facet.
 _LISTED_FIELDS = {
@@ -78,7 +79,8 @@ def screen_generator_records(feed: DataFrame, facets: DataFrame, fuels: DataFram
     """
     records = with_fuel_ids(typed.generator_records(feed), fuels)
     # One lookup serves all four fields, so Spark builds it once.
-    lists = facets.groupBy(fold("code").alias(LOOKUP_KEY)).agg(expr("collect_set(facet) AS lists"))
+    codes = facets.coalesce(1).groupBy(fold("code").alias(LOOKUP_KEY))
+    lists = codes.agg(expr("collect_set(facet) AS lists"))
     unlisted = []
     for facet, field in _LISTED_FIELDS.items():
         is_listed = f"array_contains(lists, '{facet}') IS TRUE AS {facet}_listed"

@@ -7,56 +7,65 @@ from pyspark.sql.functions import col, expr
 
 from gridledger.functions.text import fold
 from gridledger.operators.groups import keep_first, keep_last
-from gridledger.operators.merging import absent_rows, update_matching
-from gridledger.operators.numbering import assign_entry_ids
+from gridledger.operators.merging import update_matching
+from gridledger.operators.numbering import extend_list
 from gridledger.plans.selections import report_year, total_generation
-from gridledger.scratch import materialize
+from gridledger.sources.changes import Change, Replace
 from gridledger.sources.csv_files import require_columns
 from gridledger.sources.quarantine import as_payload, quarantine
-from gridledger.sources.warehouse import Change, Replace, Warehouse
+from gridledger.sources.warehouse import Warehouse
 
 NamedBy = Literal["code", "id"]
 
-_LABELLED = "category IS NOT NULL AND subcategory IS NOT NULL"
 
+def _naming(taxonomy: DataFrame, by: NamedBy | None) -> NamedBy:
+    """Ids differ between warehouses, so by default they only count in a file without codes."""
+    by = by or ("code" if "fuel_code" in taxonomy.columns else "id")
+    require_columns("The taxonomy", taxonomy.columns, [f"fuel_{by}"])
+    return by
 
-def _parents(lines: DataFrame) -> DataFrame:
-    """A subcategory stays under the category of its first line."""
-    first = keep_first(lines, ["subcategory"], ["line_no"])
-    return first.select("subcategory", "category", "line_no")
 
+def _is_labelled(by: NamedBy) -> str:
+    """A file that goes by ids is an export of the fuels, where empty text stands for no label."""
+    test = "IS NOT NULL" if by == "code" else "!= ''"
+    return f"(category {test} AND subcategory {test}) IS TRUE"
 
-def classify_fuels(fuels: DataFrame, taxonomy: DataFrame, by: NamedBy | None = None) -> DataFrame:
-    """Give each fuel the subcategory of its last line; fuels that aren't ``listed`` keep theirs.
 
-    Ids differ between warehouses, so by default they only count in a file without codes.
+def _labelled_lines(taxonomy: DataFrame, by: NamedBy) -> DataFrame:
+    """The lines to apply. A subcategory stays under the category of its first line.
+
+    A file with a line per fuel does not grow with the data, so one task reads it.
     """
-    by = by or ("code" if "fuel_code" in taxonomy.columns else "id")
-    require_columns("The taxonomy", taxonomy.columns, [f"fuel_{by}"])
+    parent = "first(category) OVER (PARTITION BY subcategory ORDER BY line_no)"
+    return taxonomy.where(_is_labelled(by)).coalesce(1).withColumn("parent", expr(parent))
+
+
+def classify_fuels(fuels: DataFrame, taxonomy: DataFrame, by: NamedBy | None = None) -> DataFrame:
+    """Give each fuel the subcategory of its last line; fuels that aren't ``listed`` keep theirs."""
+    by = _naming(taxonomy, by)
     named = {"fuel": fold("fuel_code") if by == "code" else col("fuel_id")}
-    lines = taxonomy.where(_LABELLED).withColumns(named)
-    last = keep_last(lines, ["fuel"], ["line_no"]).select("fuel", "subcategory")
-    labels = last.join(_parents(lines).drop("line_no"), "subcategory")
+    last = keep_last(_labelled_lines(taxonomy, by).withColumns(named), ["fuel"], ["line_no"])
+    labels = last.selectExpr("fuel", "subcategory", "parent AS category")
     return update_matching(fuels.withColumns(named), labels, ["fuel"], "listed").drop("fuel")
 
 
 def _with_new_labels(stored: DataFrame, lines: DataFrame, label: str) -> DataFrame:
-    new = absent_rows(stored, lines, [label], ["line_no"])
-    numbered = assign_entry_ids(stored, new, f"{label}_id", ["line_no"])
-    return stored.unionByName(numbered.select(*stored.columns))
+    new = extend_list(stored, lines, [label], f"{label}_id", ["line_no"])
+    return stored.unionByName(new.select(*stored.columns))
 
 
 def hierarchy_changes(
     warehouse: Warehouse, taxonomy: DataFrame, by: NamedBy | None = None
 ) -> list[Change]:
     """What :func:`load_fuel_hierarchy` commits, beginning with the fuels."""
-    lines = taxonomy.where(_LABELLED)
-    categories = materialize(_with_new_labels(warehouse["fuel_categories"], lines, "category"))
-    parents = _parents(lines).join(categories, "category")
+    by = _naming(taxonomy, by)
+    lines = _labelled_lines(taxonomy, by)
+    categories = _with_new_labels(warehouse["fuel_categories"], lines, "category")
+    parents = keep_first(lines, ["subcategory"], ["line_no"]).join(categories, "category")
     links = parents.select("subcategory", "category_id")
     relinked = update_matching(warehouse["fuel_subcategories"], links, ["subcategory"])
     subcategories = _with_new_labels(relinked.drop("matched"), parents, "subcategory")
-    unlabelled = taxonomy.where(f"NOT ({_LABELLED})").selectExpr(
+    unlabelled = taxonomy.where(f"NOT {_is_labelled(by)}").selectExpr(
         "'fuel_taxonomy' AS source",
         "line_no AS seq",
         "'no_label' AS reason",
@@ -75,7 +84,8 @@ def load_fuel_hierarchy(
 ) -> DataFrame:
     """Number new categories and subcategories by first appearance, and link the fuels to them.
 
-    Lines without both labels are quarantined. Returns the result of :func:`classify_fuels`.
+    Lines name their fuel ``by`` its code or its id. Those without both labels are quarantined;
+    by id, an empty label is none. Returns the result of :func:`classify_fuels`.
     """
     changes = hierarchy_changes(warehouse, taxonomy, by)
     warehouse.commit(*changes)

@@ -23,9 +23,12 @@ def append_rows(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def code_lookup(entries: DataFrame, code: str, order: str, **values: str) -> DataFrame:
-    """A lookup for :func:`resolve_code`: the ``values`` of the first entry of each code."""
+    """A lookup for :func:`resolve_code`: the ``values`` of the first entry of each code.
+
+    A list of codes does not grow with the data, so it is grouped in one task and not shuffled.
+    """
     firsts = [expr(f"min_by({source}, {order}) AS {name}") for name, source in values.items()]
-    return entries.groupBy(fold(code).alias(LOOKUP_KEY)).agg(*firsts)
+    return entries.coalesce(1).groupBy(fold(code).alias(LOOKUP_KEY)).agg(*firsts)
 
 
 def resolve_code(rows: DataFrame, code: str, lookup: DataFrame) -> DataFrame:

@@ -22,6 +22,11 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
         .sortWithinPartitions(*sort)
         .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _slot")
     )
+    return number_slices(placed, keys, name)
+
+
+def number_slices(placed: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Number written rows by their ``_slice``, within which each group's ``_slot`` has no gaps."""
     group = f"PARTITION BY {', '.join(keys)}" if keys else ""
     shifts = (
         placed.groupBy(*keys, "_slice")
@@ -31,7 +36,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
         )
     )
     numbered = join_group_values(placed, shifts, [*keys, "_slice"])
-    return numbered.selectExpr(*rows.columns, f"_slot + _shift AS {name}")
+    return numbered.selectExpr("* EXCEPT (_slice, _slot, _shift)", f"_slot + _shift AS {name}")
 
 
 def slice_per_key(
@@ -54,16 +59,26 @@ def number_entries(entries: DataFrame, order: Sequence[str], name: str) -> DataF
 
 def assign_ids(stored: DataFrame, new: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
     """Give ``new`` the ids that follow the greatest stored one, without gaps, in ``order``."""
-    return _after_stored(stored, number_rows(new, [], order, name), name)
+    last_id = stored.agg(expr(f"coalesce(max({name}), 0)")).scalar()
+    return number_rows(new, [], order, name).withColumn(name, col(name) + last_id)
 
 
-def assign_entry_ids(
-    stored: DataFrame, new: DataFrame, name: str, order: Sequence[str]
+def extend_list(
+    stored: DataFrame, offered: DataFrame, keys: Sequence[str], name: str, order: Sequence[str]
 ) -> DataFrame:
-    """:func:`assign_ids` for the lists of :func:`number_entries`."""
-    return _after_stored(stored, number_entries(new, order, name), name)
+    """The first ``offered`` entry of each key that a list lacks, with the ids that come next.
 
-
-def _after_stored(stored: DataFrame, numbered: DataFrame, name: str) -> DataFrame:
-    last_id = stored.agg(expr(f"coalesce(max({name}), 0)")).scalar()
-    return numbered.withColumn(name, col(name) + last_id)
+    This is for lists that do not grow with the data. One task does it all, without any shuffle.
+    """
+    turn = ", ".join(order)
+    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {name} NULLS LAST, {turn})"
+    return (
+        offered.unionByName(stored.select(*keys, name), allowMissingColumns=True)
+        .coalesce(1)
+        .selectExpr("*", f"{rank} AS _rank", f"coalesce(max({name}) OVER (), 0) AS _last")
+        .where(f"_rank = 1 AND {name} IS NULL")
+        .selectExpr(
+            f"* EXCEPT ({name}, _rank, _last)",
+            f"_last + row_number() OVER (ORDER BY {turn}) AS {name}",
+        )
+    )

@@ -1,8 +1,12 @@
-"""Compressing monthly snapshots into runs of equal values.
+"""Compressing monthly snapshots into runs of equal values, and editing such runs.
 
 Snapshots are many and rarely change, so they are not shuffled one by one. A key's year is gathered
 into twelve slots before the shuffle, where repeated months also drop out, and travels as one row.
-Of that year only the months at which something begins or ends go on to be joined into runs.
+Of that year only the unbroken stretches go on, as pieces to be joined into runs.
+
+A run notes the months that are ``missing`` from it, so it can be cut without a look at any
+snapshot. It also notes its reach: from the last month of the run before it, ``reach_start``, to the
+first of the one after it, ``reach_end``. No month outside of that can change it. Null is no limit.
 """
 
 from collections.abc import Sequence
@@ -10,6 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
+from gridledger.functions.months import month_count
+
+_PIECE = ["state", "start_month", "end_month", "missing", "reach_start", "reach_end", "fresh"]
+_NO_MONTHS = "CAST(array() AS array<date>)"
+
 
 def collapse_runs(
     snapshots: DataFrame, keys: Sequence[str], values: Sequence[str], order: Sequence[str] = ()
@@ -20,92 +29,118 @@ def collapse_runs(
     ends a run; missing months don't, and null equals null. Each run has its ``run_no`` from 1, its
     first and last observed month, the number of its ``snapshots``, and whether it ``is_latest``.
     """
-    return runs_of_years(gather_years(snapshots, keys, values, order), keys, values)
+    runs = join_pieces(stretches(gather_years(snapshots, keys, values, order), keys), keys)
+    span = ["start_month", "end_month", "snapshots", "reach_end IS NULL AS is_latest"]
+    return runs.selectExpr(*keys, "run_no", *values, *span)
 
 
 def gather_years(
     snapshots: DataFrame, keys: Sequence[str], values: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """One row per key and ``year``, with twelve ``slots`` for the first rows of its months.
+    """One row per key and year, with twelve ``slots`` for the first rows of its months.
 
-    A slot has the ``order`` columns and the ``values`` as its ``state``, or is null.
+    A slot has the ``order`` columns and the ``values`` as its ``state``, or is null. The year is
+    that of ``last_month``, the latest to have a row.
     """
     fields = ", ".join([*order, f"struct({', '.join(values)}) AS state"])
     slots = ", ".join(f"min(entry) FILTER (WHERE month = {month})" for month in range(1, 13))
     return (
         snapshots.selectExpr("*", "month(report_month) AS month", f"struct({fields}) AS entry")
         .groupBy(*keys, expr("year(report_month) AS year"))
-        .agg(expr(f"array({slots}) AS slots"))
+        .agg(expr("max(report_month) AS last_month"), expr(f"array({slots}) AS slots"))
+        .drop("year")
     )
 
 
 def months_of_years(years: DataFrame) -> DataFrame:
     """A row for each filled slot of :func:`gather_years`, with its fields and ``report_month``."""
     filled = years.selectExpr("*", "posexplode(slots) AS (index, slot)").where("slot IS NOT NULL")
-    return filled.selectExpr("*", "make_date(year, index + 1, 1) AS report_month", "slot.*")
+    month = "make_date(year(last_month), index + 1, 1) AS report_month"
+    return filled.selectExpr("*", month, "slot.*")
 
 
-def _stretch_ends(years: DataFrame) -> DataFrame:
-    """The first and last month of each unbroken stretch of one state within a year.
-
-    The ``weight`` of a stretch's ends adds up to its number of months.
-    """
+def stretches(years: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The unbroken stretches of one ``state`` within each year, as ``fresh`` pieces of runs."""
+    goes_on = ", ".join(f"state <=> get(slots, index + {step}).state" for step in range(1, 13))
+    months = f"int(array_position(array({goes_on}), false))"
     return (
         months_of_years(years)
+        .where("NOT state <=> get(slots, index - 1).state")
         .selectExpr(
-            "*",
-            "NOT state <=> get(slots, index - 1).state AS begins",
-            "NOT state <=> get(slots, index + 1).state AS ends",
+            *keys,
+            "state",
+            "report_month AS start_month",
+            f"add_months(report_month, {months} - 1) AS end_month",
+            f"{_NO_MONTHS} AS missing",
+            "date(NULL) AS reach_start",
+            "date(NULL) AS reach_end",
+            "true AS fresh",
         )
-        .where("begins OR ends")
-        .selectExpr("*", "if(ends, index + 1, 0) - if(begins, index, 0) AS weight")
     )
 
 
-def runs_of_years(years: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The result of :func:`collapse_runs`, from that of :func:`gather_years`."""
-    window = f"PARTITION BY {', '.join(keys)} ORDER BY report_month"
+def cut_runs(runs: DataFrame, keys: Sequence[str], values: Sequence[str], months: str) -> DataFrame:
+    """The pieces that are left of ``runs`` without the months in their sorted array ``months``."""
+    cuts = f"filter({months}, month -> month BETWEEN start_month AND end_month)"
+    firsts = "array_prepend(transform(cuts, month -> add_months(month, 1)), start_month)"
+    lasts = "array_append(transform(cuts, month -> add_months(month, -1)), end_month)"
+    observed = "array_except(sequence(first, last, INTERVAL 1 MONTH), missing)"
+    within = "filter(missing, month -> month BETWEEN start_month AND end_month)"
     return (
-        _stretch_ends(years)
-        .selectExpr(
-            *keys,
-            "state.*",
-            "report_month",
-            "weight",
-            f"NOT state <=> lag(state) OVER ({window}) AS opens",
-            f"lead(report_month) OVER ({window}) IS NULL AS is_latest",
-        )
-        .selectExpr("*", f"count_if(opens) OVER ({window}) AS run_no")
-        .groupBy(*keys, "run_no", *values)
-        .agg(
-            expr("min(report_month) AS start_month"),
-            expr("max(report_month) AS end_month"),
-            expr("sum(weight) AS snapshots"),
-            expr("bool_or(is_latest) AS is_latest"),
-        )
+        runs.selectExpr("*", f"{cuts} AS cuts", f"struct({', '.join(values)}) AS state")
+        .selectExpr("*", f"inline(arrays_zip({firsts}, {lasts})) AS (first, last)")
+        .where("first <= last")
+        .selectExpr("*", f"if(size(missing) * size(cuts) > 0, {observed}, array(first, last)) seen")
+        .withColumns({"start_month": expr("array_min(seen)"), "end_month": expr("array_max(seen)")})
+        .where("start_month IS NOT NULL")
+        .withColumns({"missing": expr(f"coalesce({within}, {_NO_MONTHS})"), "fresh": expr("false")})
+        .select(*keys, *_PIECE)
     )
 
 
-def continue_runs(
-    earlier: DataFrame, later: DataFrame, keys: Sequence[str], values: Sequence[str]
-) -> DataFrame:
-    """All runs, a key's first ``later`` one joined to its last ``earlier`` one if they agree.
+def _in_time_order(keys: Sequence[str]) -> str:
+    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY end_month, start_month)"
+
+
+def narrow_reach(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """End each run's reach at its neighbours among ``runs``, but never within the run itself."""
+    start = f"greatest(reach_start, lag(end_month) {_in_time_order(keys)})"
+    end = f"least(reach_end, lead(start_month) {_in_time_order(keys)})"
+    return runs.selectExpr(
+        "* EXCEPT (reach_start, reach_end)",
+        f"if({start} > start_month, start_month, {start}) AS reach_start",
+        f"if({end} < end_month, end_month, {end}) AS reach_end",
+    )
+
+
+def join_pieces(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Runs, from each ``fresh`` piece and its neighbours of the same state.
 
-    Both have the same columns, and a key's later runs begin after its earlier ones have ended.
+    Two pieces of older runs never join directly, so only those within reach of a fresh one are
+    needed, whatever lies between them.
     """
-    state = ", ".join(values)
-    window = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY end_month, start_month, {state})"
-    joins = f"is_later AND lag(if(is_later, NULL, struct({state}))) {window} <=> struct({state})"
+    window = _in_time_order(keys)
+    gap = "sequence(after, add_months(start_month, -1), INTERVAL 1 MONTH)"
     return (
-        earlier.selectExpr("*", "false AS is_later")
-        .unionByName(later.selectExpr("*", "true AS is_later"))
-        .selectExpr("*", f"{joins} AS joins")
+        narrow_reach(pieces, keys)
         .selectExpr(
-            "* EXCEPT (start_month, snapshots)",
-            f"if(joins, lag(start_month) {window}, start_month) AS start_month",
-            f"snapshots + if(joins, lag(snapshots) {window}, 0) AS snapshots",
-            f"lead(joins, 1, false) {window} AS absorbed",
+            "*",
+            f"state <=> lag(state) {window} AND (fresh OR lag(fresh) {window}) AS continues",
+            f"add_months(lag(end_month) {window}, 1) AS after",
+        )
+        .selectExpr(
+            "*",
+            f"count_if(NOT continues) {window} AS run_no",
+            f"if(continues AND after < start_month, {gap}, array()) AS gap",
+        )
+        .groupBy(*keys, "run_no", "state")
+        .agg(
+            expr("min(start_month) AS start_month"),
+            expr("max(end_month) AS end_month"),
+            expr("sort_array(flatten(collect_list(gap || missing))) AS missing"),
+            expr("min_by(reach_start, end_month) AS reach_start"),
+            expr("max_by(reach_end, end_month) AS reach_end"),
         )
-        .where("NOT absorbed")
-        .select(*later.columns)
+        .withColumn("span", month_count("start_month", "end_month"))
+        .selectExpr("* EXCEPT (state, span)", "state.*", "bigint(span - size(missing)) snapshots")
     )

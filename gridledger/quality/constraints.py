@@ -18,8 +18,10 @@ from gridledger.domain import FACT_KEY, GENERATOR_KEY, UNKNOWN_AUTHORITY
 from gridledger.functions.text import fold
 from gridledger.operators.merging import append_rows
 from gridledger.schemas import TABLES, Tables
+from gridledger.scratch import measure
 from gridledger.session import run_together
-from gridledger.sources.warehouse import Replace, Warehouse
+from gridledger.sources.changes import Replace
+from gridledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -191,9 +193,9 @@ def count_violations(
 ) -> DataFrame:
     """``(rule, violations)`` for every rule, including those that hold."""
     found = _violations_per_value(tables, facets, rules.values())
-    totals = found.groupBy("rule_no").agg(expr("sum(violations) AS violations"))
-    every_rule = _numbered(facets.sparkSession, rules).join(totals, "rule_no", "left")
-    return every_rule.selectExpr("rule", "coalesce(violations, 0) AS violations")
+    every_rule = found.unionByName(_numbered(facets.sparkSession, rules), allowMissingColumns=True)
+    totals = expr("max(rule) AS rule"), expr("coalesce(sum(violations), 0) AS violations")
+    return every_rule.groupBy("rule_no").agg(*totals).drop("rule_no")
 
 
 def offending_values(
@@ -227,8 +229,9 @@ def text_lengths(tables: Tables) -> DataFrame:
 def record_violations(warehouse: Warehouse, facets: DataFrame) -> DataFrame:
     """Check a warehouse, keep the counts in ``constraint_violations`` and log the breaches."""
     rules = STORED_RULES | LOOKUP_RULES if warehouse.has_table("states") else STORED_RULES
-    warehouse.commit(Replace("constraint_violations", count_violations(warehouse, facets, rules)))
-    counts = warehouse["constraint_violations"]
-    for rule, violations in counts.where("violations > 0").collect():
-        log.warning("%d rows violate %s", violations, rule)
-    return counts
+    breaches = "collect_list(if(violations > 0, struct(violations, rule), NULL))"
+    counts, measured = measure(count_violations(warehouse, facets, rules), breaches=breaches)
+    warehouse.commit(Replace("constraint_violations", counts))
+    for breach in measured()["breaches"]:
+        log.warning("%d rows violate %s", *breach)
+    return warehouse["constraint_violations"]

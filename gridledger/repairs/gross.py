@@ -9,8 +9,9 @@ from gridledger.loads.screening import accepted, quarantine_refused, screen_prod
 from gridledger.operators.groups import keep_last
 from gridledger.operators.merging import update_matching
 from gridledger.scratch import materialize, scratch_scope
+from gridledger.sources.changes import Upsert
 from gridledger.sources.records import drop_subtotals
-from gridledger.sources.warehouse import Upsert, Warehouse
+from gridledger.sources.warehouse import Warehouse
 
 
 def clipped_plants(production: DataFrame) -> DataFrame:

@@ -11,10 +11,11 @@ from gridledger.loads.lookups import state_codes
 from gridledger.operators.groups import flag_groups, keep_last, latest_non_null
 from gridledger.operators.merging import resolve_code, update_matching
 from gridledger.scratch import materialize
+from gridledger.sources.changes import Change, Replace
 from gridledger.sources.csv_files import typed_atlas
 from gridledger.sources.quarantine import as_payload, quarantine
 from gridledger.sources.records import generator_records
-from gridledger.sources.warehouse import Change, Replace, Warehouse
+from gridledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

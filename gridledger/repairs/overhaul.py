@@ -13,7 +13,7 @@ from gridledger.schemas import Tables
 from gridledger.scratch import materialize
 from gridledger.sources.records import MEASURES
 from gridledger.sources.warehouse import Warehouse
-from gridledger.stages import run_stages
+from gridledger.stages import run_at_once
 
 log = logging.getLogger(__name__)
 
@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 def repair_warehouse(warehouse: Warehouse, inputs: Tables, run: str = "repair") -> None:
     """Mend counties, coordinates, units, clipped values and overlapping intervals, in that order.
 
-    The stages commit to a draft, where a restart of the same ``run`` finds the finished ones.
+    Every call looks for faults anew, but one that restarts an unfinished ``run`` goes on with it.
     Atlas lines that lie far from their plant's stored state give a county, but no coordinates.
     """
 
@@ -37,10 +37,7 @@ def repair_warehouse(warehouse: Warehouse, inputs: Tables, run: str = "repair")
         "gross": (gross.restate_gross_generation, ["production_feed"]),
         "intervals": (overlaps.compact_status_intervals, []),
     }
-    draft = warehouse.draft(run)
-    run_stages(draft, inputs, run, stages)
-    if draft.version:
-        warehouse.adopt(draft)
+    run_at_once(warehouse, inputs, run, stages)
     locations.report_unlocated(warehouse)
     log.info("%d facts are left in other units", unit_audit(warehouse).first().mismatches)
 

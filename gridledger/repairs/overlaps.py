@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from gridledger.domain import GENERATOR_KEY
+from gridledger.loads.history import restate_intervals
 from gridledger.operators.intervals import flag_overlaps, merge_intervals
 from gridledger.scratch import materialize
-from gridledger.sources.warehouse import Replace, Warehouse
+from gridledger.sources.warehouse import Warehouse
 
 
 def compacted(intervals: DataFrame) -> DataFrame:
@@ -20,5 +21,5 @@ def compacted(intervals: DataFrame) -> DataFrame:
 def compact_status_intervals(warehouse: Warehouse) -> DataFrame:
     """Merge the stored status intervals that overlap or adjoin; returns the result."""
     intervals = materialize(compacted(warehouse["status_intervals"]))
-    warehouse.commit(Replace("status_intervals", intervals))
+    warehouse.commit(restate_intervals(warehouse, intervals))
     return intervals

@@ -6,7 +6,9 @@ The repair really runs and writes, but to a scratch warehouse, so the folder sta
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.domain import FACT_KEY
-from gridledger.repairs import gross, locations, overhaul, overlaps, spellings, units
+from gridledger.repairs import gross, links, locations, overhaul, overlaps, spellings, units
+from gridledger.scratch import materialize, scratch_path
+from gridledger.sources.csv_files import write_csv
 from gridledger.sources.folder import DataFolder, trial_run
 
 _PLACE = ["plant_id", "state", "county_name"]
@@ -84,3 +86,12 @@ def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = trial_run(spark, data_dir)
     overhaul.repair_warehouse(warehouse, inputs)
     return overhaul.repaired_plants(inputs, warehouse)
+
+
+def link_atlas_plants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plant, if just one fits by name and state, of each atlas line with no known plant id."""
+    tables = DataFolder(spark, data_dir)
+    atlas = tables["plant_atlas"]
+    found = materialize(links.atlas_links(atlas, tables["plants"], tables["facet_values"]))
+    write_csv(links.linked_atlas(atlas, found), scratch_path(spark, "plant_atlas"))
+    return found

@@ -6,7 +6,8 @@ from pyspark.sql.functions import col
 from gridledger.loads.counties import missing_counties
 from gridledger.quality.places import county_spelling_groups
 from gridledger.scratch import materialize
-from gridledger.sources.warehouse import Upsert, Warehouse
+from gridledger.sources.changes import Upsert
+from gridledger.sources.warehouse import Warehouse
 
 
 def respelled_plants(plants: DataFrame, feed: DataFrame, min_lead: int = 2) -> DataFrame:

@@ -7,7 +7,8 @@ from gridledger.domain import EXPECTED_UNITS
 from gridledger.functions.text import fold
 from gridledger.schemas import GENERATION, TABLES
 from gridledger.scratch import materialize
-from gridledger.sources.warehouse import Upsert, Warehouse
+from gridledger.sources.changes import Upsert
+from gridledger.sources.warehouse import Warehouse
 
 # Known units in lower case, with their size in megawatt hours.
 UNIT_SIZES = {

@@ -1,6 +1,7 @@
 """The declared schema, key and file layout of every input and warehouse table."""
 
-from dataclasses import dataclass
+from collections.abc import Container
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,8 @@ COORDINATE = "decimal(9,6)"
 
 BY_YEAR = "year"
 BY_PLANT = "plant_bucket"
-_PLANT_FOLDERS = (BY_PLANT,)
-_FACT_FOLDERS = (BY_YEAR, BY_PLANT)
+# The year folder of rows that have no date yet, such as runs that are still open.
+UNDATED = 9999
 
 
 class Tables(Protocol):
@@ -23,25 +24,63 @@ class Tables(Protocol):
     def __getitem__(self, name: str, /) -> DataFrame: ...
 
 
+def _types(ddl: str) -> dict[str, str]:
+    return dict(field.split(" ") for field in ddl.split(", ") if field)
+
+
 @dataclass(frozen=True)
 class Table:
-    """A table's columns, the key that merges match on, and the columns that name its folders."""
+    """A table's columns, the key that merges match on, and how its folders are split.
+
+    They are split by the year of the column that it is ``dated_by``, and ``by_plant`` into buckets.
+    Its files may hold further columns, ``notes`` that jobs keep for themselves and may leave null.
+    """
 
     ddl: str
     key: tuple[str, ...] = ()
-    partitions: tuple[str, ...] = ()
+    by_plant: bool = False
+    dated_by: str | None = None
+    notes: str = ""
 
     @property
     def types(self) -> dict[str, str]:
-        return dict(field.split(" ") for field in self.ddl.split(", "))
+        return _types(self.ddl)
 
     @property
     def columns(self) -> list[str]:
         return list(self.types)
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Just this table's columns, in their declared order and types."""
-        return rows.selectExpr(*(f"CAST({c} AS {t}) AS {c}" for c, t in self.types.items()))
+    @property
+    def kept(self) -> "Table":
+        """The table as its files hold it, with the notes among its columns."""
+        return replace(self, ddl=", ".join(filter(None, [self.ddl, self.notes])))
+
+    @property
+    def hidden(self) -> list[str]:
+        """The columns of files and folders that readers don't see."""
+        year = [] if self.dated_by == "report_month" else [BY_YEAR]
+        return [*_types(self.notes), "write", *year, BY_PLANT]
+
+    @property
+    def order(self) -> list[str]:
+        """Files are sorted by month first, so that their statistics let a batch skip the others."""
+        months = [c for c in ("report_month", "last_month", "start_month") if c in self.types]
+        return [*(months if self.dated_by else []), *(self.key or self.columns[:1])]
+
+    def partitions(self, buckets: int, known: Container[str]) -> dict[str, str]:
+        """SQL for those partition columns that follow from the ``known`` columns."""
+        values = {}
+        if self.dated_by in known:
+            values[BY_YEAR] = f"coalesce(year({self.dated_by}), {UNDATED})"
+        if self.by_plant:
+            values[BY_PLANT] = f"int(pmod(xxhash64(bigint(plant_id)), {buckets:d}))"
+        return values
+
+    def conform(self, rows: DataFrame, *more: str) -> DataFrame:
+        """Just this table's columns, in their declared order and types, and then ``more``."""
+        absent = _types(self.notes).keys() - rows.columns if self.notes else ()
+        cast = (f"CAST({'NULL' if c in absent else c} AS {t}) {c}" for c, t in self.types.items())
+        return rows.selectExpr(*cast, *more)
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in a form that lets the optimizer remove joins and unions with them."""
@@ -64,10 +103,21 @@ _INTERVAL = "plant_id bigint, gen_id string, status string, start_month date, en
 _LOOKUP = Table("lookup_id bigint, code string, description string", ("lookup_id",))
 _GENERATOR_KEY = ("plant_id", "gen_id")
 _FACT_KEY = ("plant_id", "report_month", "fuel_id")
+_FACTS = {"key": _FACT_KEY, "by_plant": True, "dated_by": "report_month"}
+# Keyed by generator, whose runs are one history. The notes are those of gridledger.operators.runs.
+_RUNS = {
+    "key": _GENERATOR_KEY,
+    "by_plant": True,
+    "dated_by": "reach_end",
+    "notes": "missing array<date>, reach_start date, reach_end date",
+}
+# What one load or batch brought of a generator's year: a slot per month, null if it had none.
 _MONTHLY_STATUSES = Table(
-    "plant_id bigint, gen_id string, report_month date, seq bigint, record_no int, status string",
+    "plant_id bigint, gen_id string, last_month date, "
+    "slots array<struct<seq:bigint,record_no:int,state:struct<status:string>>>",
     _GENERATOR_KEY,
-    _PLANT_FOLDERS,
+    by_plant=True,
+    dated_by="last_month",
 )
 
 INPUTS = {
@@ -112,16 +162,15 @@ STORED = {
         "plant_id bigint, plant_name string, state string, county_name string, "
         f"latitude {COORDINATE}, longitude {COORDINATE}",
         ("plant_id",),
-        _PLANT_FOLDERS,
+        by_plant=True,
     ),
     "generators": Table(
         "plant_id bigint, gen_id string, entity_id bigint, technology string, fuel_id bigint, "
         f"ba_code string, {_CAPACITIES}, operating_month date",
         _GENERATOR_KEY,
     ),
-    # Keyed by generator, because a load replaces a generator's history as a whole.
-    "status_intervals": Table(_INTERVAL, _GENERATOR_KEY, _PLANT_FOLDERS),
-    "production": Table(f"{_FACT}, {_MEASURES}", _FACT_KEY, _FACT_FOLDERS),
+    "status_intervals": Table(_INTERVAL, **_RUNS),
+    "production": Table(f"{_FACT}, {_MEASURES}", **_FACTS),
 }
 
 LOOKUPS = {
@@ -161,22 +210,26 @@ WORKING = {
         f"entity_id bigint, fuel_code string, nameplate_mw {CAPACITY}, is_latest boolean",
         _GENERATOR_KEY,
     ),
+    "change_log": Table(
+        "version bigint, table_name string, subject_id bigint, action string, "
+        "changed_columns array<string>, old_row string, new_row string",
+        ("version", "table_name", "subject_id"),
+    ),
     "constraint_violations": Table("rule string, violations bigint", ("rule",)),
     "ingested_snapshots": _MONTHLY_STATUSES,
     "status_snapshots": _MONTHLY_STATUSES,
-    "status_runs": Table(f"{_INTERVAL}, snapshots bigint", _GENERATOR_KEY, _PLANT_FOLDERS),
+    "status_runs": Table(f"{_INTERVAL}, snapshots bigint", **_RUNS),
     "current_fleet": Table(
         "plant_id bigint, gen_id string, first_month date, last_month date, status string, "
         f"entity_id bigint, nameplate_mw {CAPACITY}",
         _GENERATOR_KEY,
-        _PLANT_FOLDERS,
+        by_plant=True,
     ),
-    "streamed_production": Table(f"{_FACT}, seq bigint, {_MEASURES}", _FACT_KEY, _FACT_FOLDERS),
+    "streamed_production": Table(f"{_FACT}, seq bigint, {_MEASURES}", **_FACTS),
     "generation_revisions": Table(
         f"{_FACT}, prime_mover string, seq bigint, record_no int, net_generation {GENERATION}, "
         f"old_seq bigint, old_net {GENERATION}",
-        _FACT_KEY,
-        _FACT_FOLDERS,
+        **_FACTS,
     ),
     "monthly_generation": Table(
         "report_month date, fuel_id bigint, records bigint, measured bigint, "

@@ -12,7 +12,8 @@ from functools import partial
 from pathlib import Path
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql.functions import expr
 
 from gridledger import files
 from gridledger.session import run_together
@@ -61,6 +62,17 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return run_together(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
 
 
+def measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Callable[[], dict]]:
+    """Have the job that writes ``rows`` compute some SQL ``aggregates`` of them on its way.
+
+    Returns the rows to write, and a function to call for the values afterwards. There are none if
+    Spark knew without running anything that there are no rows.
+    """
+    seen = Observation()
+    watched = rows.observe(seen, *(expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
+    return watched, lambda: seen.get if seen._jo.getRow().length() else {}
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Drop the copies that :func:`materialize` writes inside the block as soon as it ends.

@@ -60,6 +60,7 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     if len(jobs) < 2:
         return [job() for job in jobs]
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        inherit = inheritable_thread_target(spark)
-        futures = [pool.submit(copy_context().run, inherit(job)) for job in jobs]
+        # Each job needs its own copy of the local properties, where Spark notes the running query.
+        inheriting = [inheritable_thread_target(spark)(job) for job in jobs]
+        futures = [pool.submit(copy_context().run, job) for job in inheriting]
         return [future.result() for future in futures]

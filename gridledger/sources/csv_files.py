@@ -3,10 +3,10 @@
 from collections.abc import Container, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import expr
+from pyspark.sql.functions import col, expr
 
 from gridledger.functions.parsing import blank_to_null, parse_decimal, parse_integer
-from gridledger.operators.numbering import number_rows
+from gridledger.operators.numbering import number_slices
 from gridledger.schemas import COORDINATE, TABLES
 from gridledger.scratch import materialize, scratch_scope
 
@@ -18,7 +18,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 # Only a bare empty field is null. With Spark's default marker, a quoted empty text would be too.
-_READING = _DIALECT | {"multiLine": True, "enforceSchema": False, "nullValue": "\0"}
+_READING = _DIALECT | {"enforceSchema": False, "nullValue": "\0"}
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 # Other headings under which the files are published, in lower case.
 _ATLAS_HEADINGS = {"plant_code": "plant_id", "state": "state_name"}
@@ -36,16 +38,34 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT).csv(path)
 
 
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether any line of CSV files is less than a whole record. Many tasks can share this scan."""
+    return not spark.read.text(str(path)).where(~col("value").rlike(_WHOLE_RECORD)).isEmpty()
+
+
+def _scan(spark: SparkSession, path: str, line_breaks: bool) -> DataFrame:
+    """Every column as text. Spark skips lines of white space only if it splits files."""
+    text = spark.read.options(**_READING, multiLine=line_breaks).csv(str(path))
+    first, *others = (f"`{heading.replace('`', '``')}`" for heading in text.columns)
+    blank = [rf"{first} RLIKE r'\A[\x00-\x20]+\z'", *(f"{other} IS NULL" for other in others)]
+    return text.where(f"({' AND '.join(blank)}) IS NOT TRUE")
+
+
 def _read_by_heading(
-    spark: SparkSession, path: str, table: str, aliases: Mapping[str, str], needed: Sequence[str]
+    spark: SparkSession,
+    path: str,
+    table: str,
+    aliases: Mapping[str, str],
+    needed: Sequence[str],
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Those of a table's columns that CSV files have, whatever the order and case of the headings.
 
     A declared CSV schema would bind by position, so all is read as text and then chosen by name.
-    Values may hold line breaks, so each file is parsed by one task, once, into Parquet that any
-    number of tasks can read. Without a ``line_no`` column, lines are numbered by file and position.
+    The files are parsed once, into Parquet. Without a ``line_no`` column, lines are numbered by
+    file and position, from the number of lines in each split and without sorting them.
     """
-    text = spark.read.options(**_READING).csv(str(path))
+    text = _scan(spark, path, line_breaks)
     found = {heading.strip().lower(): heading for heading in text.columns}
     headings = {name: found[alias] for alias, name in aliases.items() if alias in found} | found
     require_columns(str(path), headings, needed)
@@ -56,10 +76,11 @@ def _read_by_heading(
     ]
     if "line_no" in headings:
         return materialize(text.select(*columns))
-    place = expr("_metadata.file_path AS file"), expr("monotonically_increasing_id() AS slot")
+    split = expr("struct(_metadata.file_path, _metadata.file_block_start) AS _slice")
+    placed = text.select(*columns, split, expr("monotonically_increasing_id() AS _slot"))
     with scratch_scope(spark) as keep:
-        lines = number_rows(materialize(text.select(*columns, *place)), [], ["file", "slot"], "n")
-        return keep(lines.selectExpr("n AS line_no", "* EXCEPT (n, file, slot)"))
+        lines = number_slices(materialize(placed), [], "line_no")
+        return keep(lines.selectExpr("line_no", "* EXCEPT (line_no)"))
 
 
 def require_columns(source: str, present: Container[str], needed: Sequence[str]) -> None:
@@ -68,9 +89,15 @@ def require_columns(source: str, present: Container[str], needed: Sequence[str])
         raise ValueError(f"{source} has no column for {', '.join(missing)}")
 
 
-def read_atlas_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The ``plant_atlas`` table, with coordinates as text. Each job asks for what it needs."""
-    return _read_by_heading(spark, path, "plant_atlas", _ATLAS_HEADINGS, ["plant_id"])
+def read_atlas_csv(spark: SparkSession, path: str, line_breaks: bool | None = None) -> DataFrame:
+    """The ``plant_atlas`` table, with coordinates as text. Each job asks for what it needs.
+
+    If no value holds ``line_breaks``, a large file is split among tasks; otherwise each file takes
+    one. Rows and line numbers are the same. Unless the caller says which, a first scan finds out.
+    """
+    if line_breaks is None:
+        line_breaks = has_line_breaks(spark, path)
+    return _read_by_heading(spark, path, "plant_atlas", _ATLAS_HEADINGS, ["plant_id"], line_breaks)
 
 
 def read_taxonomy_csv(spark: SparkSession, path: str) -> DataFrame:

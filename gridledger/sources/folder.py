@@ -1,5 +1,8 @@
 """A folder of inputs, exported tables or a warehouse, and trial runs on top of it."""
 
+from functools import partial
+from operator import getitem
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger import files
@@ -17,12 +20,20 @@ class DataFolder:
     A table is kept as ``<name>.parquet``. Inputs may instead lie there as they were fetched:
     ``plant_atlas.csv``, ``fuel_taxonomy.csv``, and JSON files under ``responses/``. The responses
     also stand in for missing code lists and flattened feeds. If the folder holds a warehouse, all
-    but the inputs come from that.
+    but the inputs come from that. ``atlas`` names CSV files to take the atlas from instead, and
+    ``line_breaks`` is for :func:`~gridledger.sources.csv_files.read_atlas_csv`.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        atlas: str | None = None,
+        line_breaks: bool | None = None,
+    ):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._atlas, self._line_breaks = atlas, line_breaks
         is_warehouse = files.exists(spark, f"{self.root}/{VERSIONS_FOLDER}")
         self._warehouse = Warehouse(spark, self.root) if is_warehouse else None
         self._fetched: dict[str, DataFrame] = {}
@@ -30,7 +41,8 @@ class DataFolder:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in INPUTS:
             return self._warehouse[name] if self._warehouse else self._parquet(name)
-        if files.exists(self.spark, f"{self.root}/{name}.parquet"):
+        lies_elsewhere = name == "plant_atlas" and self._atlas
+        if not lies_elsewhere and files.exists(self.spark, f"{self.root}/{name}.parquet"):
             return self._parquet(name)
         if name not in self._fetched:
             self._fetched[name] = self._as_fetched(name)
@@ -39,7 +51,8 @@ class DataFolder:
     def _as_fetched(self, name: str) -> DataFrame:
         match name:
             case "plant_atlas":
-                return read_atlas_csv(self.spark, f"{self.root}/{name}.csv")
+                path = self._atlas or f"{self.root}/{name}.csv"
+                return read_atlas_csv(self.spark, path, self._line_breaks)
             case "fuel_taxonomy":
                 return read_taxonomy_csv(self.spark, f"{self.root}/{name}.csv")
             case "feed_responses":
@@ -63,13 +76,13 @@ class DataFolder:
         """The Parquet exports of the stored tables, even if the folder also holds a warehouse."""
         return {name: self._parquet(name) for name in STORED}
 
-    def stored_paths(self) -> dict[str, list[str]]:
-        """Where the files of the stored tables and lookups lie."""
-        root, names = files.absolute(self.spark, self.root), [*STORED, *LOOKUPS]
+    def stored_names(self) -> list[str]:
+        """Which of the stored tables and lookups the folder has."""
+        names = [*STORED, *LOOKUPS]
         if self._warehouse:
-            return {n: [f"{root}/{n}/{part}" for part in self._warehouse.folders(n)] for n in names}
-        found = files.list_names(self.spark, root, f"{{{','.join(names)}}}.parquet")
-        return {name.removesuffix(".parquet"): [f"{root}/{name}"] for name in found}
+            return list(filter(self._warehouse.has_table, names))
+        found = files.list_names(self.spark, self.root, f"{{{','.join(names)}}}.parquet")
+        return [name.removesuffix(".parquet") for name in found]
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
@@ -79,6 +92,6 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
 
 def trial_run(spark: SparkSession, data_dir: str) -> tuple[DataFolder, Warehouse]:
     """A folder's inputs, and a scratch warehouse that starts from the folder's stored tables."""
-    folder, warehouse = DataFolder(spark, data_dir), scratch_warehouse(spark)
-    warehouse.attach(folder.stored_paths())
-    return folder, warehouse
+    folder = DataFolder(spark, data_dir)
+    base = {name: partial(getitem, folder, name) for name in folder.stored_names()}
+    return folder, Warehouse(spark, scratch_path(spark, "warehouse"), base=base)

@@ -10,7 +10,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from gridledger.schemas import TABLES
-from gridledger.sources.warehouse import Change, Insert
+from gridledger.sources.changes import Change, Insert
 
 # The ``record_no`` of a response that is refused as a whole.
 WHOLE_RESPONSE = -1
@@ -32,4 +32,4 @@ def quarantine(refused: DataFrame) -> Change:
     absent = [f"{value} AS {c}" for c, value in _DEFAULTS.items() if c not in refused.columns]
     complete = refused.selectExpr("*", *absent, "xxhash64(payload) AS payload_hash")
     rows = TABLES["quarantine"].conform(complete)
-    return Insert("quarantine", rows.fillna({"record_no": WHOLE_RESPONSE}).distinct())
+    return Insert("quarantine", rows.fillna({"record_no": WHOLE_RESPONSE}))

@@ -7,8 +7,8 @@ from gridledger.functions.text import fold
 from gridledger.operators.merging import LOOKUP_KEY, resolve_code
 from gridledger.scratch import scratch_path
 from gridledger.sources import csv_files, records, responses
+from gridledger.sources.changes import Replace
 from gridledger.sources.folder import DataFolder, scratch_warehouse
-from gridledger.sources.warehouse import Replace
 
 _ORIGIN = ["seq AS response_id", "record_no"]
 

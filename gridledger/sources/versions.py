@@ -22,11 +22,12 @@ class ConcurrentWriteError(RuntimeError):
 class Versions:
     """The newest version under ``root`` when it was opened, plus those published through it."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, initial: dict | None = None):
         self._spark = spark
         self._folder = f"{root}/{VERSIONS_FOLDER}"
-        self.number = newest = self._newest()
-        self.current = json.loads(files.read_text(spark, self._path(newest))) if newest else {}
+        self.number, self.current = self._newest(), initial or {}
+        if self.number:
+            self.current = json.loads(files.read_text(spark, self._path(self.number)))
 
     def publish(self, pointers: dict) -> None:
         try:

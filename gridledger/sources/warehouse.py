@@ -2,117 +2,119 @@
 
 ::
 
-    <root>/_versions/0000000007.json              the folders that make up each table
-    <root>/plants/write=<id>/plant_bucket=3/part-*.parquet
+    <root>/_versions/0000000007.json              the writes that make up each table
     <root>/production/write=<id>/year=2021/plant_bucket=3/part-*.parquet
 
-These are Spark's own partition folders. Reports prune facts by year, and an update rewrites only
-the years and buckets of plants that it touches. Within a folder, facts are sorted by month, so that
-Parquet's statistics let a batch skip the months that it doesn't have.
+A version names whole writes, and Spark discovers and prunes their partitions. An update writes the
+years and buckets that it touches anew, and readers skip those in all earlier writes.
 """
 
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from copy import copy
-from dataclasses import dataclass
 from functools import partial
+from itertools import product
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from gridledger import files
+from gridledger.operators.groups import join_group_values
 from gridledger.operators.merging import append_rows
-from gridledger.schemas import BY_PLANT, BY_YEAR, TABLES
+from gridledger.schemas import BY_PLANT, TABLES
+from gridledger.scratch import materialize, measure
 from gridledger.session import run_together
 from gridledger.sizes import FEWEST_BUCKETS
+from gridledger.sources.changes import Change, Insert, Patch, Replace, Staged, Upsert, combined
 from gridledger.sources.versions import Versions
 
-# Once appends have given a partition more folders than this, the smaller half of them is merged.
-MOST_FOLDERS = 32
+# Some partitions of a table, by the values of their columns. A column left out may have any.
+Part = dict[str, list]
 
 
-@dataclass(frozen=True)
-class Change:
-    """Rows for one table; the subclass says how they combine with the stored ones."""
+class Write(NamedTuple):
+    """A folder of ``rows`` in ``part`` of a table, beside earlier rows there or replacing them."""
 
-    table: str
-    rows: DataFrame
+    name: str
+    rows: int | None
+    part: Part
+    replaces: bool = False
 
 
-class Replace(Change):
-    """The rows become the whole table."""
+_BASE = Write("base", None, {})
 
 
-class Append(Change):
-    """The rows are added."""
+def _within(part: Part) -> str:
+    tests = (f"{column} IN ({', '.join([*map(repr, part[column]), 'NULL'])})" for column in part)
+    return " AND ".join(tests) or "true"
 
 
-class Insert(Change):
-    """The rows whose key is not stored yet are added."""
-
-
-class Upsert(Change):
-    """The rows take the place of all stored rows with their keys. They are read several times."""
-
-
-@dataclass(frozen=True)
-class Staged(Change):
-    """Rows that :meth:`Warehouse.stage` has already written, and that a commit adds."""
-
-    folders: list[str]
+def _outdated(write: Write, *later: Write) -> bool:
+    """Whether ``later`` writes have replaced every partition of one."""
+    replaced = [other.part for other in later if other.replaces]
+    held = (dict(zip(write.part, values)) for values in product(*write.part.values()))
+    return all(any(all(h.get(c) in part[c] for c in part) for part in replaced) for h in held)
 
 
 class Warehouse:
     """A view of the newest version under ``root``. Only one job may write at a time.
 
     ``buckets`` is fixed by the first commit; :func:`gridledger.sizes.buckets_for` suggests it.
+    Tables may start from rows that ``base`` opens elsewhere, and that are never changed.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = FEWEST_BUCKETS):
-        self.spark = spark
-        self.root = str(root).rstrip("/")
-        self._versions = Versions(spark, self.root)
-        self._initial = {"buckets": buckets, "folders": {}, "attached": {}, "stages": []}
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        buckets: int = FEWEST_BUCKETS,
+        base: Mapping[str, Callable[[], DataFrame]] | None = None,
+    ):
+        self.spark, self.root, self.base = spark, str(root).rstrip("/"), base or {}
+        writes = {name: [_BASE] for name in self.base}
+        self._versions = Versions(spark, self.root, dict(buckets=buckets, writes=writes, stages=[]))
+        self._opened: dict[str, tuple[list[Write], DataFrame]] = {}
 
     @property
     def version(self) -> int:
         return self._versions.number
 
-    @property
-    def _state(self) -> dict:
-        return self._versions.current or self._initial
-
     def __getitem__(self, name: str) -> DataFrame:
         """A table, empty if it was never written. Facts also show their ``year``, to prune on."""
-        return self._read(name, self.folders(name), self._attached(name))
+        return self.stored(name).drop(*TABLES[name].hidden)
+
+    def stored(self, name: str) -> DataFrame:
+        """A table with its notes, partition columns and ``write``. Its files are listed once."""
+        writes, opened = self.writes(name), self._opened.get(name)
+        if not opened or opened[0] != writes:
+            opened = self._opened[name] = writes, self._read(name, writes)
+        return opened[1]
 
-    def folders(self, name: str) -> list[str]:
-        """The folders under ``<root>/<name>`` that currently make up a table."""
-        return self._state["folders"].get(name, [])
+    def writes(self, name: str) -> list[Write]:
+        return [Write(*write) for write in self._versions.current["writes"].get(name, [])]
 
     def has_table(self, name: str) -> bool:
-        """Whether a table has any files. Its rows are not looked at."""
-        return bool(self.folders(name) or self._attached(name))
+        return any(write.rows != 0 for write in self.writes(name))
 
     def near(self, name: str, rows: DataFrame) -> DataFrame:
-        """A part of a table that has all rows with the keys of ``rows``, to look those up in.
-
-        Other buckets and, of facts, other months are not read, so the cost of a batch does not
-        depend on the length of the history.
-        """
-        if not self.has_table(name):
-            return self[name]
-        places = self._places(name, rows)
-        part = self._read(name, self._folders_at(name, places), self._attached(name))
-        if BY_YEAR not in TABLES[name].partitions:
-            return part
-        return part.where(part["report_month"].isin({place.report_month for place in places}))
+        """What is :meth:`stored` in the buckets and years of ``rows``; facts, in their months."""
+        stored, places = self.stored(name), self._partitions(name, rows)
+        if not places or not self.has_table(name):
+            return stored
+        if "report_month" in TABLES[name].key:
+            places["report_month"] = "string(report_month)"
+        found = rows.selectExpr(*(f"collect_set({value}) AS {c}" for c, value in places.items()))
+        return stored.where(_within(found.first().asDict()))
+
+    def since(self, name: str, earlier: "Warehouse") -> tuple[DataFrame, DataFrame]:
+        """The rows of an ``earlier`` version that were replaced since, and those written since."""
+        new = [write for write in self.writes(name) if write not in earlier.writes(name)]
+        replaced = " OR ".join(["false", *(_within(write.part) for write in new if write.replaces)])
+        return earlier.stored(name).where(replaced), self._read(name, new)
 
     def flag_appended(self, name: str) -> DataFrame:
-        """A table, with ``is_new`` telling the rows written here from those of :meth:`attach`."""
-        old = self._read(name, [], self._attached(name))
-        new = self._read(name, self.folders(name))
-        return old.selectExpr("*", "false AS is_new").union(new.selectExpr("*", "true AS is_new"))
+        """A table, with ``is_new`` telling the rows written here from those of the ``base``."""
+        flagged = self.stored(name).selectExpr("*", f"write != '{_BASE.name}' AS is_new")
+        return flagged.drop(*TABLES[name].hidden)
 
     def sql(self, query: str) -> DataFrame:
         """Run Spark SQL in which ``{name}`` stands for the table of that name."""
@@ -122,150 +124,107 @@ class Warehouse:
     @property
     def finished_stages(self) -> list[str]:
         """The steps of longer jobs that a restart need not repeat."""
-        return self._state["stages"]
+        return self._versions.current["stages"]
 
     def mark_finished(self, stage: str) -> None:
-        self._versions.publish(self._state | {"stages": [*self.finished_stages, stage]})
+        self.adopt(self, stage)
 
     def draft(self, name: str) -> "Warehouse":
-        """A view from this version on, whose commits nobody sees until :meth:`adopt` is called.
-
-        As long as the warehouse itself doesn't change, the same name reopens the same draft.
-        """
-        draft = copy(self)
-        draft._initial = self._state
-        draft._versions = Versions(self.spark, f"{self.root}/_drafts/{name}-{self.version}")
+        """A view whose commits nobody sees before :meth:`adopt`; until then its name reopens it."""
+        draft, folder = copy(self), f"{self.root}/_drafts/{name}-{self.version}"
+        draft._versions = Versions(self.spark, folder, self._versions.current)
         return draft
 
-    def adopt(self, draft: "Warehouse") -> None:
-        self._versions.publish(draft._state)
-
-    def attach(self, paths: dict[str, list[str]]) -> None:
-        """Start tables from Parquet files elsewhere, without copying or ever changing those."""
-        if self.version:
-            raise ValueError(f"{self.root} already holds a warehouse")
-        self._versions.publish(self._state | {"attached": paths})
+    def adopt(self, draft: "Warehouse", *done: str) -> None:
+        """Take over a draft's tables. Its own finished stages are dropped, and ``done`` added."""
+        self._versions.publish(draft._versions.current | {"stages": [*self.finished_stages, *done]})
 
     def stage(self, name: str, rows: DataFrame) -> Staged:
-        """Write rows to append now, so that other changes of their commit can be derived from them.
-
-        The result reads them back from those files. Nobody else sees them before the commit.
-        """
-        folders = self._write(name, TABLES[name].conform(rows))
-        return Staged(name, self._read(name, folders), folders)
+        """Write rows to append now, so that other changes of their commit can read them back."""
+        writes = self._write(name, rows)
+        return Staged(name, self._read(name, writes).drop(*TABLES[name].hidden), writes)
 
     def commit(self, *changes: Change) -> None:
-        """Write changes side by side, then make them visible at once.
-
-        Each is applied to the tables as they were before, so only additions may share a table.
-        """
-        tables = [change.table for change in changes]
-        rewritten = {change.table for change in changes if isinstance(change, Replace | Upsert)}
-        if any(tables.count(name) > 1 for name in rewritten):
-            raise ValueError("A table that a commit rewrites can take no other change in it")
+        """Write changes side by side, then make them visible at once."""
+        changes = combined(changes)
         results = run_together(self.spark, *(partial(self._apply, change) for change in changes))
-        folders = dict(self._state["folders"])
-        for name, (outdated, written) in zip(tables, results):
-            current = {*folders.get(name, []), *written} - set(outdated)
-            folders[name] = sorted(self._uncrowded(name, current))
-        attached = {t: path for t, path in self._state["attached"].items() if t not in rewritten}
-        self._versions.publish(self._state | {"folders": folders, "attached": attached})
-
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many appends have scattered over small files."""
-        rows = self[name]
-        self.commit(Replace(name, rows if TABLES[name].partitions else rows.hint("rebalance")))
-
-    def unused_folders(self) -> list[str]:
-        """The data folders that this version no longer reads.
-
-        Jobs leave them in place for readers of earlier versions. They can be deleted once those
-        readers have finished, at a time when no job is writing.
-        """
-        unused = []
-        for name, folders in self._state["folders"].items():
-            base, writes = f"{self.root}/{name}", {folder.split("/")[0] for folder in folders}
-            for write in files.list_names(self.spark, base, "write=*"):
-                found = self._folders_of(name, write) if write in writes else [write]
-                unused += [f"{base}/{folder}" for folder in found if folder not in folders]
-        return unused
-
-    def _apply(self, change: Change) -> tuple[list[str], list[str]]:
-        """Write a change; returns the folders that it outdates and those that it adds."""
-        name, table = change.table, TABLES[change.table]
-        rows, key = table.conform(change.rows), list(table.key)
+        after = {name: self.writes(name) for name in self._versions.current["writes"]}
+        for name, written in zip((change.table for change in changes), results):
+            writes = after.get(name, []) + written
+            after[name] = [write for n, write in enumerate(writes) if not _outdated(*writes[n:])]
+        self._versions.publish(self._versions.current | {"writes": after})
+
+    def _apply(self, change: Change) -> list[Write]:
+        name, table, key = change.table, TABLES[change.table].kept, list(TABLES[change.table].key)
         match change:
             case Staged():
-                return [], change.folders
-            case Append():
-                return [], self._write(name, rows)
-            case Insert():
-                new = rows.join(self.near(name, rows), key, "anti")
-                return [], self._write(name, new.select(*table.columns))
+                return change.writes
             case Replace():
-                return self.folders(name), self._write(name, rows)
-            case Upsert():
-                outdated = self.folders(name) and self._folders_at(name, self._places(name, rows))
-                others = self._read(name, outdated, self._attached(name)).join(rows, key, "anti")
-                return outdated, self._write(name, others.select(*table.columns).union(rows))
-        raise TypeError(f"{type(change).__name__} does not say how its rows are to be stored")
-
-    def _uncrowded(self, name: str, folders: set[str]) -> set[str]:
-        """The same rows in a bounded number of folders, however long a stream keeps appending."""
-        partitions, small = defaultdict(list), set()
-        for folder in folders:
-            partitions[folder.partition("/")[2]].append(folder)
-        for crowd in (found for found in partitions.values() if len(found) > MOST_FOLDERS):
-            crowd.sort(key=lambda folder: files.size(self.spark, f"{self.root}/{name}/{folder}"))
-            small.update(crowd[: MOST_FOLDERS // 2 + 1])
-        if not small:
-            return folders
-        merged = self._write(name, TABLES[name].conform(self._read(name, sorted(small))))
-        return folders - small | set(merged)
-
-    def _attached(self, name: str) -> list[str]:
-        return self._state["attached"].get(name, [])
-
-    def _partition_value(self, partition: str) -> str:
-        if partition == BY_YEAR:
-            return f"year(report_month) AS {BY_YEAR}"
-        return f"pmod(xxhash64(bigint(plant_id)), {self._state['buckets']:d}) AS {BY_PLANT}"
-
-    def _places(self, name: str, rows: DataFrame) -> list[Row]:
-        """The partitions of ``rows``, with the months of facts: few, however many the rows are."""
-        partitions = TABLES[name].partitions
-        month = ["report_month"] if BY_YEAR in partitions else []
-        values = [*map(self._partition_value, partitions), *month]
-        return rows.selectExpr(*values).distinct().collect() if values else [Row()]
-
-    def _folders_at(self, name: str, places: Sequence[Row]) -> list[str]:
-        wanted = {"/".join(f"{p}={place[p]}" for p in TABLES[name].partitions) for place in places}
-        return [folder for folder in self.folders(name) if folder.partition("/")[2] in wanted]
-
-    def _folders_of(self, name: str, write: str) -> list[str]:
-        pattern = "/".join([write, *(f"{partition}=*" for partition in TABLES[name].partitions)])
-        return files.list_names(self.spark, f"{self.root}/{name}", pattern)
-
-    def _write(self, name: str, rows: DataFrame) -> list[str]:
-        partitions, write = list(TABLES[name].partitions), f"write=w{uuid4().hex}"
-        if partitions:
+                return self._write(name, change.rows, replacing={})
+            case Patch():
+                return self._merge(name, table.conform(change.rows, "stays"), table.columns)
+            case Upsert() if self.has_table(name):
+                return self._merge(name, table.conform(change.rows, "true AS stays"), key)
+            case Insert() if self.has_table(name):
+                stored = self.near(name, change.rows.select(*key))
+                return self._write(name, change.rows.join(stored, key, "anti"))
+        return self._write(name, change.rows)
+
+    def _merge(self, name: str, rows: DataFrame, key: Sequence[str]) -> list[Write]:
+        """Rewrite the partitions of ``rows`` without their keys, and with those that ``stays``."""
+        rows, touched = self._watch(rows, self._partitions(name, rows.select(*key)))
+        rows = materialize(rows)
+        count, part = touched()
+        if not count:
+            return []
+        others = join_group_values(self.stored(name).where(_within(part)), rows, key, "anti")
+        merged = map(TABLES[name].kept.conform, [others, rows.where("stays")])
+        return self._write(name, append_rows(merged), replacing=part)
+
+    def _partitions(self, name: str, rows: DataFrame) -> dict[str, str]:
+        return TABLES[name].partitions(self._versions.current["buckets"], rows.columns)
+
+    def _watch(self, rows: DataFrame, partitions: Mapping[str, str]) -> tuple[DataFrame, Callable]:
+        """Have the job that writes ``rows`` find out their number and their :data:`Part`."""
+        sets = {column: f"sort_array(collect_set({value}))" for column, value in partitions.items()}
+        rows, measured = measure(rows, count="count(*)", **sets)
+
+        def outcome() -> tuple[int, Part]:
+            part = measured()
+            if len(part.get(BY_PLANT, [])) == self._versions.current["buckets"]:
+                del part[BY_PLANT]
+            return part.pop("count", 0), part
+
+        return rows, outcome
+
+    def _write(self, name: str, rows: DataFrame, replacing: Part | None = None) -> list[Write]:
+        rows, write = TABLES[name].kept.conform(rows), f"w{uuid4().hex}"
+        if partitions := self._partitions(name, rows):
             # This splits large partitions and merges small ones, so files come out even.
-            rows = rows.selectExpr("*", *map(self._partition_value, partitions))
+            rows = rows.selectExpr("*", *(f"{value} AS {c}" for c, value in partitions.items()))
             rows = rows.hint("rebalance", *partitions)
-        if key := sorted(TABLES[name].key, key=lambda column: column != "report_month"):
-            rows = rows.sortWithinPartitions(*partitions, *key)
-        rows.write.parquet(f"{self.root}/{name}/{write}", partitionBy=partitions)
-        return self._folders_of(name, write)
-
-    def _read(self, name: str, folders: Sequence[str], attached: Sequence[str] = ()) -> DataFrame:
-        table, base = TABLES[name], f"{self.root}/{name}"
-        year = [self._partition_value(BY_YEAR)] if BY_YEAR in table.partitions else []
-        parts = []
-        if folders:
-            reader = self.spark.read.schema(table.ddl).option("basePath", base)
-            written = reader.parquet(*(f"{base}/{folder}" for folder in folders))
-            parts.append(written.drop("write", BY_PLANT))
-        if attached:
-            outside = self.spark.read.schema(table.ddl).parquet(*attached)
-            parts.append(outside.selectExpr("*", *year))
-        return append_rows(parts or [table.empty(self.spark).selectExpr("*", *year)])
+        rows, written = self._watch(rows, {column: column for column in partitions})
+        rows = rows.sortWithinPartitions(*partitions, *TABLES[name].order)
+        rows.write.parquet(f"{self.root}/{name}/write={write}", partitionBy=list(partitions))
+        count, part = written()
+        if replacing is not None:
+            return [Write(write, count, replacing, replaces=True)]
+        return [Write(write, count, part)] if count else []
+
+    def _read(self, name: str, writes: Sequence[Write]) -> DataFrame:
+        table, folder, parts = TABLES[name].kept, f"{self.root}/{name}", []
+        partitions = table.partitions(self._versions.current["buckets"], table.columns)
+        if paths := [f"{folder}/write={write.name}" for write in writes if write.rows]:
+            schema = ", ".join([table.ddl, "write string", *(f"{c} int" for c in partitions)])
+            parts.append(self.spark.read.schema(schema).option("basePath", folder).parquet(*paths))
+        if _BASE in writes or not parts:
+            start = table.conform(self.base[name]()) if _BASE in writes else table.empty(self.spark)
+            values = (f"{value} AS {column}" for column, value in partitions.items())
+            parts.append(start.selectExpr("*", f"'{_BASE.name}' AS write", *values))
+        replaced = [
+            _within({"write": [earlier.name for earlier in writes[:n]]} | write.part)
+            for n, write in enumerate(writes)
+            if n and write.replaces
+        ]
+        rows = append_rows(parts)
+        return rows.where(f"({' OR '.join(replaced)}) IS NOT TRUE") if replaced else rows

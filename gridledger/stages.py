@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from uuid import uuid4
 
 from gridledger.schemas import Tables
 from gridledger.scratch import scratch_scope
@@ -13,14 +14,28 @@ log = logging.getLogger(__name__)
 Stages = Mapping[str, tuple[Callable, Sequence[str]]]
 
 
+def run_at_once(warehouse: Warehouse, inputs: Tables, run: str, stages: Stages) -> None:
+    """Run stages on a draft of the warehouse, so that readers see all their results or none.
+
+    A restart of the same ``run`` finds the draft and skips its finished stages, unless another job
+    has changed the warehouse meanwhile. Once a run is complete, the next one starts afresh.
+    """
+    draft = warehouse.draft(run)
+    run_stages(draft, inputs, f"{run}-{warehouse.version}", stages)
+    warehouse.adopt(draft)
+
+
 def run_stages(warehouse: Warehouse, inputs: Tables, run: str, stages: Stages) -> None:
-    """Run those stages that the warehouse does not remember as finished in this ``run``."""
+    """Run those stages that the warehouse does not remember as finished in this ``run``.
+
+    A stage's changes appear together with the mark that it has finished, so none is applied twice.
+    """
     for stage, (job, needs) in stages.items():
         if f"{run}/{stage}" in warehouse.finished_stages:
             log.info("Stage %s of run %s has already finished", stage, run)
             continue
         log.info("Starting stage %s of run %s", stage, run)
-        tables = [inputs[name] for name in needs]
+        tables, attempt = [inputs[name] for name in needs], warehouse.draft(uuid4().hex)
         with scratch_scope(warehouse.spark):
-            job(warehouse, *tables)
-        warehouse.mark_finished(f"{run}/{stage}")
+            job(attempt, *tables)
+        warehouse.adopt(attempt, f"{run}/{stage}")

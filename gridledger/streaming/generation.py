@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from gridledger.domain import ARRIVAL, FACT_KEY
-from gridledger.loads.production import new_facts
-from gridledger.loads.screening import accepted, quarantine_refused, screen_production_records
+from gridledger.loads.production import load_production_records
+from gridledger.loads.screening import accepted, screen_production_records
 from gridledger.plans.selections import generating_fuels
 from gridledger.schemas import GENERATION_TOTAL
-from gridledger.scratch import materialize
+from gridledger.sources.changes import Replace
 from gridledger.sources.records import drop_subtotals, production_records
-from gridledger.sources.warehouse import Append, Replace, Warehouse
+from gridledger.sources.warehouse import Warehouse
 from gridledger.streaming.landing import Landing
 
 # The fields of the feed that the monthly totals depend on, besides the order of arrival.
@@ -23,10 +23,7 @@ TOTALS_FIELDS = ["plant_id", "period", "fuel_code", "prime_mover", "net_generati
 
 def append_first_facts(warehouse: Warehouse, batch: DataFrame) -> None:
     """Add the facts that a batch is the first to report, and quarantine its bad records."""
-    screened = materialize(screen_production_records(drop_subtotals(batch), warehouse["fuels"]))
-    records = accepted(screened)
-    facts = new_facts(warehouse.near("streamed_production", records), records)
-    warehouse.commit(Append("streamed_production", facts), quarantine_refused(screened))
+    load_production_records(warehouse, batch, into="streamed_production")
 
 
 def maintain_facts(warehouse: Warehouse, landing: Landing) -> None:

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from gridledger.domain import GENERATOR_KEY
+from gridledger.domain import GENERATOR_KEY, OLDEST_FIRST
 from gridledger.loads.history import extend_status_history
-from gridledger.schemas import TABLES
-from gridledger.scratch import materialize
+from gridledger.sources.changes import Upsert
 from gridledger.sources.records import generator_snapshots
-from gridledger.sources.warehouse import Upsert, Warehouse
+from gridledger.sources.warehouse import Warehouse
 from gridledger.streaming.landing import Landing
 
 # The fields of the feed that each job depends on, besides the order of arrival.
@@ -23,7 +22,7 @@ def maintain_status_runs(warehouse: Warehouse, landing: Landing) -> None:
         warehouse.commit(*extend_status_history(warehouse, batch, "status_runs"))
 
     snapshots = generator_snapshots(landing.read(warehouse.spark, "generator_feed"))
-    landing.run(TABLES["status_snapshots"].conform(snapshots), extend)
+    landing.run(snapshots.select(*GENERATOR_KEY, *OLDEST_FIRST, "status"), extend)
 
 
 def latest_fleet(feed: DataFrame) -> DataFrame:
@@ -45,6 +44,6 @@ def maintain_fleet(warehouse: Warehouse, landing: Landing) -> None:
     """Keep ``current_fleet`` current, from one row of state per generator."""
 
     def upsert(changed: DataFrame) -> None:
-        warehouse.commit(Upsert("current_fleet", materialize(changed)))
+        warehouse.commit(Upsert("current_fleet", changed))
 
     landing.run(latest_fleet(landing.read(warehouse.spark, "generator_feed")), upsert, "update")

@@ -9,8 +9,9 @@ from gridledger.loads.lookups import load_lookups, merge_fuel_lists
 from gridledger.loads.plants import name_listed_plants
 from gridledger.loads.production import prepare_production_load
 from gridledger.session import run_together
+from gridledger.sources.changes import Replace
 from gridledger.sources.responses import classify, generator_deliveries
-from gridledger.sources.warehouse import Replace, Warehouse
+from gridledger.sources.warehouse import Warehouse
 from gridledger.streaming.landing import Landing
 
 _LOOKUP_STAGE = "ingest/lookups"

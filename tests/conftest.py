@@ -45,7 +45,7 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def count_rows(spark):
-    """Run a job, and tell how many rows its tasks read from files, shuffled and wrote."""
+    """Run a job, and tell its Spark jobs, and the rows that they read, shuffled and wrote."""
     context = spark.sparkContext
 
     def run(job) -> Counter:
@@ -57,7 +57,8 @@ def count_rows(spark):
             context.setLocalProperty("spark.jobGroup.id", None)
         context._jsc.sc().listenerBus().waitUntilEmpty()
         tracker = context.statusTracker()
-        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        jobs = list(map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)))
+        rows["jobs"] = len(jobs)
         stages = {number for info in jobs for number in info.stageIds}
         # Stages that were skipped, and so moved no rows, are the first that Spark forgets.
         for number in filter(tracker.getStageInfo, stages):

@@ -11,8 +11,9 @@ import pyarrow
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.schemas import TABLES, Table
+from gridledger.sources.changes import Replace
 from gridledger.sources.responses import GENERATOR_MEMBERS, PRODUCTION_MEMBERS
-from gridledger.sources.warehouse import Replace, Warehouse
+from gridledger.sources.warehouse import Warehouse
 
 SNAPSHOT = {
     "plant_id": 1,
@@ -166,4 +167,4 @@ def rows(result: DataFrame, columns: str = "*") -> list:
 
 def contents(warehouse: Warehouse) -> dict[str, list]:
     """All rows of all tables that were written, to compare warehouses by."""
-    return {name: rows(warehouse[name]) for name in TABLES if warehouse.folders(name)}
+    return {name: rows(warehouse[name]) for name in TABLES if warehouse.has_table(name)}

@@ -8,7 +8,7 @@ from gridledger import cli
 from gridledger.catalog import JOBS, QUERIES, STREAMS, Job
 from gridledger.loads import build
 from gridledger.sources.warehouse import Warehouse
-from tests.samples import FACETS, listing, page, rows
+from tests.samples import FACETS, fuels, listing, page, rows, stock, table
 
 THROUGH_EVERY_ID = """
     SELECT state_name, county_name, category, sector_name, technology, ba_code, description
@@ -109,11 +109,37 @@ def test_exported_tables_are_imported_repaired_and_published(spark, data_root, t
     run("publish", tmp_path / "warehouse", "--output", tmp_path / "out", "--as-of", "2020-06-15")
     assert "capacity_by_entity" in capsys.readouterr().out
     run("repair", *places)
-    assert "repair/intervals" in Warehouse(spark, tmp_path / "warehouse").finished_stages
+    repaired = Warehouse(spark, tmp_path / "warehouse")["plants"]
+    assert repaired.where("county_name = 'NA'").count() < after.where("county_name = 'NA'").count()
     run("normalise", tmp_path / "warehouse", *places[:2], "--output", tmp_path / "relational")
     assert "subcategories" in capsys.readouterr().out
 
 
+def test_a_taxonomy_with_both_ids_and_codes_is_applied_by_either(spark, warehouse, tmp_path):
+    lines = 'id,code,name,Category,Subcategory\n1,NG,,Fossil,Black\n7,?,,"",""\n'
+    (tmp_path / "fuel_taxonomy.csv").write_text(lines)
+    for by, labels in {"id": ["Black", "Gas"], "code": ["Coal", "Black"]}.items():
+        stock(Warehouse(spark, warehouse.root), fuels=fuels())
+        run("job", "load-taxonomy", "--warehouse", warehouse.root, "--inputs", tmp_path, "--by", by)
+        after = Warehouse(spark, warehouse.root)
+        assert [row[3] for row in rows(after["fuels"])] == [*labels, "Storage"]
+        assert rows(after["quarantine"], "seq reason") == [(2, "no_label")]
+
+
+def test_a_refresh_takes_the_atlas_that_was_linked(spark, warehouse, inputs, tmp_path, capsys):
+    plants = table("plants", "plant_id plant_name state county_name", [(9, "Gamma", "TX", "NA")])
+    stock(warehouse, fuels=fuels(), plants=plants)
+    (inputs / "plant_atlas.csv").write_text(
+        "Plant_Code,Plant_Name,State,County,Latitude,Longitude\n,GAMMA,Texas,Oak,31,-99\n"
+    )
+    places = ["--warehouse", warehouse.root, "--inputs", inputs]
+    run("link", *places, "--no-line-breaks", "--output", tmp_path / "linked")
+    run("refresh", *places, "--by", "id", "--atlas", tmp_path / "linked")
+    assert "updated" in capsys.readouterr().out
+    located = rows(Warehouse(spark, warehouse.root)["plants"], "plant_id county_name latitude")
+    assert located == [(1, "Ash", None), (2, "NA", None), (9, "Oak", 31)]
+
+
 def test_every_query_is_listed_with_a_description(capsys):
     run("list")
     lines = capsys.readouterr().out.splitlines()

@@ -117,13 +117,19 @@ def test_a_page_of_each_group(readings):
     assert rows(page, "t position") == [(2, 2), (3, 3)]
 
 
-@pytest.mark.parametrize("assign", [numbering.assign_ids, numbering.assign_entry_ids])
-def test_ids_follow_the_greatest_stored_one(assign):
+def test_ids_follow_the_greatest_stored_one():
     new = frame("t int", [[30], [10], [20]])
-    numbered = assign(frame("id bigint", [[2], [7]]), new, "id", ["t"])
+    numbered = numbering.assign_ids(frame("id bigint", [[2], [7]]), new, "id", ["t"])
     assert rows(numbered) == [(10, 8), (20, 9), (30, 10)]
 
 
+def test_a_list_takes_the_first_entry_of_each_new_key_under_the_next_ids():
+    stored = frame("id bigint, key string", [[2, "a"], [7, "b"]])
+    offered = frame("t int, key string", [[30, "c"], [5, "a"], [10, "e"], [20, "d"], [25, "e"]])
+    new = numbering.extend_list(stored, offered, ["key"], "id", ["t"])
+    assert rows(new) == [(10, "e", 8), (20, "d", 9), (30, "c", 10)]
+
+
 @given(st.dictionaries(st.integers(0, 40), st.sampled_from([None, "OP", "SB"]), min_size=8))
 def test_runs_equal_those_of_a_loop(statuses):
     snapshots = [(1, month(number), status) for number, status in sorted(statuses.items())]

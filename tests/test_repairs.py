@@ -3,6 +3,7 @@ import logging
 import pytest
 
 from gridledger.repairs import gross, locations, overhaul, overlaps, spellings, units
+from gridledger.sources.changes import Append
 from gridledger.sources.csv_files import read_atlas_csv
 from gridledger.sources.warehouse import Warehouse
 from tests.samples import (
@@ -231,3 +232,18 @@ def test_all_repairs_appear_at_once_and_a_restart_skips_finished_ones(
         (3, "TX", "Oak", 1, 1, 0, 0, 0, None, None),
     ]
     assert rows(reopened["quarantine"], "seq reason") == [(3, "implausible_coordinate")]
+
+
+def test_every_repair_of_a_warehouse_looks_for_faults_anew(with_plants):
+    inputs = {
+        "plant_atlas": table("plant_atlas", "line_no", []),
+        "facet_values": facets(),
+        "generator_feed": generator_feed(),
+        "production_feed": production_feed(),
+    }
+    columns = "plant_id report_month fuel_id net_generation net_units"
+    for month in ("2021-01", "2021-02"):
+        fact = table("production", columns, [(1, month, 1, 5000, "kwh")])
+        with_plants.commit(Append("production", fact))
+        overhaul.repair_warehouse(with_plants, inputs)
+    assert rows(with_plants["production"], "net_generation net_units") == [(5, "megawatthours")] * 2

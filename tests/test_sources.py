@@ -204,6 +204,30 @@ def test_atlas_columns_are_found_by_heading_and_lines_numbered_in_file_order(spa
     ]
 
 
+def test_a_large_csv_file_is_split_among_tasks_with_the_same_rows_and_line_numbers(
+    spark, tmp_path, configure
+):
+    names = [f'Mill {n}, "é" \\' if n % 3 else None for n in range(6000)]
+    for file, plants in {"a.csv": range(5000), "b.csv": range(5000, 6000)}.items():
+        with open(tmp_path / file, "w", newline="", encoding="utf-8") as stream:
+            lines = [["Plant_Code", "plant_name"], *([n, names[n]] for n in plants)]
+            csv.writer(stream).writerows([*lines[:9], [], [" \t"], *lines[9:]])
+    configure("spark.sql.files.maxPartitionBytes", "8k")
+    assert not csv_files.has_line_breaks(spark, tmp_path)
+    expected = [(n + 1, n, name) for n, name in enumerate(names)]
+    whole, split = (csv_files.read_atlas_csv(spark, tmp_path, told) for told in (True, False))
+    assert rows(whole) == rows(split) == expected
+    scans = (csv_files._scan(spark, tmp_path / "a.csv", told) for told in (True, False))
+    one, many = (scan.selectExpr("spark_partition_id()").distinct().count() for scan in scans)
+    assert one == 1 and many > 10
+
+
+@pytest.mark.parametrize("value", ['"two\nlines"', '"two\rlines"', '"""\n"""', '"a"b"'])
+def test_a_file_is_not_split_if_a_line_may_be_less_than_a_record(spark, tmp_path, value):
+    (tmp_path / "atlas.csv").write_bytes(f"plant_id,remark\n1,{value}\n".encode())
+    assert csv_files.has_line_breaks(spark, tmp_path)
+
+
 def test_a_missing_csv_column_is_named(spark, tmp_path):
     (tmp_path / "fuels.csv").write_text("id,symbol,Category\n1,BIT,Fossil\n")
     with pytest.raises(ValueError, match="subcategory"):

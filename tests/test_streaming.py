@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from gridledger.loads import history
 from gridledger.loads.build import create_warehouse, load_responses
 from gridledger.loads.lookups import load_lookups
+from gridledger.operators.runs import months_of_years
 from gridledger.schemas import STORED
 from gridledger.sources.records import generator_snapshots
 from gridledger.sources.warehouse import Warehouse
@@ -76,7 +77,7 @@ def test_a_late_month_splits_a_run_and_an_earlier_arrival_corrects_one(deliver):
         (1, "quiet", "OP", "2021-01", "2021-01", 1),
         (2, "G1", None, "2021-01", "2021-01", 1),
     ]
-    assert rows(warehouse["status_snapshots"], "seq") == [1, 2, 3, 4, 6, 9]
+    assert rows(months_of_years(warehouse["status_snapshots"]), "seq") == [1, 2, 3, 4, 6, 9]
 
 
 def test_a_late_month_moves_only_the_start_of_a_generator(deliver):

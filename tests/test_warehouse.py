@@ -8,9 +8,11 @@ from pyspark.sql.functions import expr
 from gridledger.scratch import materialize, scratch_path, scratch_scope, temp_table
 from gridledger.session import run_together
 from gridledger.sizes import buckets_for
+from gridledger.sources.changes import Append, Insert, Patch, Replace, Upsert
 from gridledger.sources.folder import DataFolder, trial_run
+from gridledger.sources.upkeep import compact, unused_folders
 from gridledger.sources.versions import ConcurrentWriteError
-from gridledger.sources.warehouse import Append, Insert, Replace, Upsert, Warehouse
+from gridledger.sources.warehouse import Warehouse
 from tests.samples import facts, fuels, intervals, rows, stock
 
 OLD, NEW = (1, "2020-01", 1, 5, 6), (1, "2021-01", 1, 7, 8)
@@ -63,12 +65,57 @@ def test_an_upsert_rewrites_only_the_year_and_bucket_that_it_touches(spark, tmp_
     warehouse = Warehouse(spark, tmp_path, buckets=8)
     stored = [(plant, f"{year}-01", 1, 3, 3) for plant in range(400) for year in (2020, 2021)]
     stock(warehouse, production=facts(*stored))
-    before = warehouse.folders("production")
+    before = {str(file.parent) for file in local_files(warehouse["production"])}
     cost = count_rows(lambda: warehouse.commit(Upsert("production", facts(NEW))))
-    [outdated] = set(before) - set(warehouse.folders("production"))
+    [outdated] = unused_folders(warehouse)
     assert len(before) == 16 and "/year=2021/plant_bucket=" in outdated and cost["written"] < 80
     assert rows(warehouse["production"], "gross_generation") == [3] * 799 + [8]
-    assert warehouse.unused_folders() == [f"{warehouse.root}/production/{outdated}"]
+    assert outdated in before and count_rows(warehouse["production"].collect)["read"] == 800
+
+
+def test_a_version_names_writes_and_not_their_folders(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path, buckets=16)
+    stored = [(plant, f"{year}-01", 1, 3, 3) for plant in range(200) for year in (2020, 2021)]
+    warehouse.commit(Append("production", facts(*stored)))
+    [write] = Warehouse(spark, tmp_path).writes("production")
+    assert (write.rows, write.part) == (400, {"year": [2020, 2021]})
+    assert len(local_files(warehouse["production"])) == 32
+    assert next(tmp_path.glob("_versions/*.json")).stat().st_size < 200
+
+
+def test_a_table_is_opened_once_for_as_long_as_it_does_not_change(warehouse):
+    stock(warehouse, production=facts(OLD))
+    opened = warehouse.stored("production")
+    stock(warehouse, fuels=fuels())
+    warehouse.commit(Append("production", facts()))
+    assert warehouse.stored("production") is opened
+
+
+def test_a_write_is_forgotten_once_all_its_partitions_are_replaced(warehouse):
+    warehouse.commit(Append("production", facts(OLD, NEW)))
+    for net in range(3):
+        for month in ("2020-01", "2021-01"):
+            warehouse.commit(Upsert("production", facts((1, month, 1, net, 0))))
+    assert len(warehouse.writes("production")) == 2
+    assert rows(warehouse["production"], "year net_generation") == [(2020, 2), (2021, 2)]
+
+
+def test_a_patch_removes_and_adds_whole_rows_and_may_empty_a_partition(warehouse):
+    blank = (1, "2019-01", 1, None, None)
+    stock(warehouse, production=facts(blank, OLD))
+    marked = facts(blank, NEW).selectExpr("*", "net_generation IS NOT NULL AS stays")
+    warehouse.commit(Patch("production", marked))
+    assert rows(warehouse["production"], "year") == [2020, 2021]
+
+
+def test_a_version_tells_what_it_replaced_and_wrote_since_an_earlier_one(spark, warehouse):
+    stock(warehouse, production=facts(OLD, NEW), fuels=fuels())
+    earlier = Warehouse(spark, warehouse.root)
+    warehouse.commit(Upsert("production", facts((1, "2021-01", 1, 0, 0))))
+    warehouse.commit(Append("production", facts((1, "2020-02", 1, 1, 1))))
+    replaced, written = warehouse.since("production", earlier)
+    assert (rows(replaced, "net_generation"), rows(written, "net_generation")) == ([7], [0, 1])
+    assert list(map(rows, warehouse.since("fuels", earlier))) == [[], []]
 
 
 def test_buckets_follow_the_volume_of_input():
@@ -78,10 +125,11 @@ def test_buckets_follow_the_volume_of_input():
 def test_an_upsert_rewrites_only_the_buckets_it_touches(warehouse):
     stored = [(plant, "G1", "OP", "2020-01", "2020-06") for plant in range(20)]
     stock(warehouse, status_intervals=intervals(*stored, (3, "G1", "SB", "2020-07", "2020-08")))
-    before = warehouse.folders("status_intervals")
+    [before] = warehouse.writes("status_intervals")
     stored[3] = (3, "G1", "OS", "2021-01", "2021-01")
     warehouse.commit(Upsert("status_intervals", intervals(stored[3])))
-    assert len(set(before) & set(warehouse.folders("status_intervals"))) == 1
+    untouched = warehouse.stored("status_intervals").where(f"write = '{before.name}'")
+    assert len(set(rows(untouched, "plant_bucket"))) == 1
     assert rows(warehouse["status_intervals"]) == stored
 
 
@@ -119,21 +167,11 @@ def test_only_additions_may_share_a_table(warehouse):
 
 def test_compacting_keeps_the_rows_in_fewer_folders(warehouse):
     warehouse.commit(*(Append("production", facts((1, "2021-01", n, n, n))) for n in range(3)))
-    warehouse.compact("production")
-    assert len(warehouse.folders("production")) == 1 and len(warehouse.unused_folders()) == 3
+    compact(warehouse, "production")
+    assert len(local_files(warehouse["production"])) == 1 and len(unused_folders(warehouse)) == 3
     assert rows(warehouse["production"], "fuel_id") == [0, 1, 2]
 
 
-def test_appends_cannot_scatter_a_partition_over_ever_more_folders(warehouse, monkeypatch):
-    monkeypatch.setattr("gridledger.sources.warehouse.MOST_FOLDERS", 2)
-    stock(warehouse, production=facts(*((1, "2021-01", n, n, n) for n in range(200))))
-    [largest] = warehouse.folders("production")
-    for fuel in range(200, 204):
-        warehouse.commit(Append("production", facts((1, "2021-01", fuel, 0, 0))))
-    assert len(warehouse.folders("production")) == 2 and largest in warehouse.folders("production")
-    assert rows(warehouse["production"], "fuel_id") == list(range(204))
-
-
 def test_a_trial_run_leaves_the_warehouse_alone(spark, warehouse):
     stock(warehouse, production=facts(OLD, NEW))
     _, trial = trial_run(spark, warehouse.root)
