@@ -10,7 +10,10 @@ from pyspark.sql import SparkSession
 
 CONCURRENT_JOBS = 8
 
-SETTINGS = {
+# Python holds several copies of a batch of long texts, so Spark's 64 MB are too much.
+PYTHON_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
+SETTINGS = PYTHON_SETTINGS | {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -55,6 +58,13 @@ def apply_settings(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Give a running session those ``settings`` for which it has no value of its own."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     """Run independent jobs at once, so that small ones don't leave the cluster idle."""
     if len(jobs) < 2:
