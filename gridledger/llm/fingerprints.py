@@ -20,10 +20,8 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
-from gridledger.llm.tasks import limit_batches, map_texts
+from gridledger.llm.tasks import arrow_type, map_texts
 
 # The arrays describe the nodes in pre-order: the first 64 bits of each one's hash, the code points
 # that it covers, and the number of nodes below it.
@@ -62,13 +60,12 @@ def compare(tree: Column | str, other: Column | str) -> Column:
     ``likeness`` is the share of both texts that the other one has too: 1 for equal texts, empty
     ones included. Text that was only moved or repeated changes the root, but is no edit.
     """
-    limit_batches()
-    arrow_type = to_arrow_type(DataType.fromDDL(COMPARISON))
+    result_type = arrow_type(COMPARISON)
 
     @arrow_udf(COMPARISON)
     def compare_trees(trees: pa.Array, others: pa.Array) -> pa.Array:
         pairs = ((left.as_py(), right.as_py()) for left, right in zip(trees, others))
-        return pa.array([_compare(*pair) if all(pair) else None for pair in pairs], arrow_type)
+        return pa.array([_compare(*pair) if all(pair) else None for pair in pairs], result_type)
 
     return compare_trees(tree, other)
 
@@ -78,8 +75,7 @@ def compare_texts(text: Column | str, *others: Column | str) -> Column:
 
     No tree leaves the task, and a paragraph that the texts share is hashed once.
     """
-    limit_batches()
-    arrow_type = to_arrow_type(DataType.fromDDL(VERSIONS))
+    result_type = arrow_type(VERSIONS)
 
     @arrow_udf(VERSIONS)
     def compare_versions(*columns: pa.Array) -> pa.Array:
@@ -92,7 +88,7 @@ def compare_texts(text: Column | str, *others: Column | str) -> Column:
         for versions in zip(*columns):
             own, *trees = (_tree(value.as_py() or "", branch) for value in versions)
             results.append((own["root"], [(tree["root"], *_compare(own, tree)) for tree in trees]))
-        return pa.array(results, arrow_type)
+        return pa.array(results, result_type)
 
     return compare_versions(text, *others)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # A table of one or two numbers per row is broadcast up to this many rows, about 100 MB.
 BROADCAST_ROWS = 4_000_000
+SALTED_KEYS = 1000
 # Ids drawn per range. The weights of the ranges then vary by about a sixth.
 DRAWS_PER_RANGE = 32
 
@@ -29,6 +30,36 @@ def broadcast_if_few(narrow: DataFrame) -> DataFrame:
     return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow
 
 
+def join_salted(
+    rows: DataFrame,
+    values: DataFrame,
+    key: str,
+    sizes: DataFrame,
+    spread: Column,
+    rows_per_lot: int,
+    how: str = "inner",
+) -> DataFrame:
+    """Join rows with their key's ``values``, dealing a large key's rows into lots by ``spread``.
+
+    ``sizes`` has the ``count`` of rows per key. Only the :data:`SALTED_KEYS` largest are looked at,
+    which bounds what is broadcast; no other can have as much as a thousandth of the rows.
+    """
+    large = sizes.where(F.col("count") > rows_per_lot).orderBy(F.desc("count")).limit(SALTED_KEYS)
+    found = large.select(F.xxhash64(key), F.ceil(F.col("count") / rows_per_lot)).collect()
+    if not found:
+        return rows.join(values, key, how)
+    known = pa.table(list(zip(*found)), ["_hash", "_lots"])
+    large, lots = F.broadcast(rows.sparkSession.createDataFrame(known)), F.expr("nvl(_lots, 1)")
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        sized = side.join(large, F.xxhash64(key) == F.col("_hash"), "left")
+        return sized.withColumn("_salt", salt).drop("_hash", "_lots")
+
+    copies = salted(values, F.explode(F.sequence(F.lit(0), lots - 1))).hint("merge")
+    dealt = salted(rows, F.pmod(F.xxhash64(spread), lots))
+    return dealt.join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def uniform(*columns: Column | str) -> Column:
     """A number from 0 to below 1 that looks random, but depends on ``columns`` alone."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)

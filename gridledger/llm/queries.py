@@ -1,7 +1,7 @@
 """The operators applied to the tables of a corpus folder, with their usual settings.
 
-The folder holds ``documents (doc_id, text, lang, source)``, ``labels (doc_id, quality)``,
-``pages (page_id, url, html)`` and ``embeddings (vec_id, embedding)``, each as ``<name>.parquet``.
+The folder holds ``documents (doc_id, text, lang, source)``, ``labels (doc_id, quality, toxic)``,
+``pages (page_id, url, html)`` and ``embeddings (vec_id, embedding, label)`` as ``<name>.parquet``.
 Tokenizer files are looked for in the folder that the environment variable ``TOKENIZER_DIR`` names,
 unless a path is given.
 """
@@ -11,17 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridledger.llm.audit import audit_filters, flag_later_copies
 from gridledger.llm.duplicates import find_near_duplicates
 from gridledger.llm.language import fit_languages, identify_language
 from gridledger.llm.minhash import Likeness
 from gridledger.llm.mixing import Mix, mix_sources, word_count
+from gridledger.llm.negatives import mine_hard_negatives, quantize_dense
 from gridledger.llm.packing import cut_documents, pack_pieces
 from gridledger.llm.quality import fit_quality, quality_score
 from gridledger.llm.search import quantize, top_matches
+from gridledger.llm.templates import extract_main_text
 from gridledger.llm.token_counts import read_vocabulary, token_count
 from gridledger.llm.urls import ALLOW, BLOCK, Rule, filter_urls
 from gridledger.llm.warc import read_warc, write_warc
 from gridledger.scratch import materialize, scratch_path
+from gridledger.session import PYTHON_SETTINGS, apply_defaults
 
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -36,6 +40,8 @@ URL_RULES = (
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Open a job's input. A session with no limit on Python's batches gets the recommended one."""
+    apply_defaults(spark, PYTHON_SETTINGS)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -71,6 +77,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None) -> DataFram
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
+def hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth embedding, ten hard negatives for each of its five best positives."""
+    vector = quantize_dense("embedding", 256).alias("vector")
+    rows = embeddings.select(F.col("vec_id").alias("id"), "label", vector)
+    return mine_hard_negatives(rows, F.col("id") % 100 == 0)
+
+
 def _installed(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -150,3 +163,40 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed: by a rule, or else by how its URL reads."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     return filter_urls(pages, URL_RULES).drop("url")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, and how many characters its site's template took away."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    n_chars = "bigint(length(text)) AS n_chars"
+    return extract_main_text(pages).selectExpr("page_id", "url", "text", n_chars, "template_chars")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each language in every order, and what good or toxic goes too.
+
+    They refuse texts that are short (A), repetitive (B), shouted (C), marked up (D) or copies (E).
+    """
+    texts = read_table(spark, data_dir, "documents").selectExpr(
+        "doc_id", "lang", "coalesce(text, '') AS text"
+    )
+    words = r"regexp_extract_all(text, r'[^\x20\x09-\x0D]+', 0) AS words"
+    measured = materialize(
+        texts.selectExpr("*", words).selectExpr(
+            "doc_id",
+            "lang",
+            "size(words) < 200 AS A",
+            "100L * size(array_distinct(words)) < 50L * size(words) AS B",
+            "100L * regexp_count(text, '[A-Z]') > 3L * length(text) AS C",
+            "text RLIKE '[#$%&*|]' AS D",
+            "unhex(sha2(text, 256)) AS digest",
+        )
+    )
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id")
+    marks = labels.agg(F.expr("any(quality = 1) AS good"), F.expr("any(toxic = 1) AS toxic"))
+    return audit_filters(
+        flag_later_copies(measured, "doc_id", "digest").join(marks, "doc_id", "left"),
+        {name: F.col(name) for name in "ABCD"} | {"E": F.col("is_copy")},
+        F.col("lang"),
+        {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")},
+    )

@@ -8,24 +8,22 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 # The most words for which a task remembers a result, such as their tokens.
 CACHED_WORDS = 500_000
-# Rows pass between Spark and Python in batches of at most this many, or about this many bytes.
+# Rows go back to Spark in batches of at most this many, or about this many bytes.
 BATCH_ROWS = 10_000
 BATCH_BYTES = 8 << 20
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ITEM_BYTES = {bytes: 1, list: 40}
 
 
-def limit_batches() -> None:
-    """Have Spark send small batches, unless the session has a limit of its own."""
-    spark = SparkSession.active()
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+def arrow_type(ddl: str) -> pa.DataType:
+    """A Spark type for building Arrow arrays. Call it where the session is, not in a task."""
+    return to_arrow_type(DataType.fromDDL(ddl))
 
 
 def map_texts(text: Column | str, start: Callable[[], Callable[[str], Any]], result: str) -> Column:
@@ -33,14 +31,13 @@ def map_texts(text: Column | str, start: Callable[[], Callable[[str], Any]], res
 
     Every task calls ``start`` once, and applies the function that it returns.
     """
-    limit_batches()
-    arrow_type = to_arrow_type(DataType.fromDDL(result))
+    result_type = arrow_type(result)
 
     @arrow_udf(result)
     def per_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = start()
         for texts in batches:
-            yield pa.array([function(value.as_py() or "") for value in texts], arrow_type)
+            yield pa.array([function(value.as_py() or "") for value in texts], result_type)
 
     return per_text(text)
 
@@ -56,14 +53,13 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]], result: str
 ) -> DataFrame:
     """Like :func:`map_rows`, for a function that reads whole batches."""
-    limit_batches()
-    row_type = to_arrow_type(DataType.fromDDL(result))
+    row_type = arrow_type(result)
 
     def per_partition(batches):
         ready, size = [], 0
         for row in function(batches):
             ready.append(row)
-            size += sum(len(value) for value in row if isinstance(value, bytes))
+            size += sum(len(v) * _ITEM_BYTES[type(v)] for v in row if type(v) in _ITEM_BYTES)
             if len(ready) >= BATCH_ROWS or size >= BATCH_BYTES:
                 yield pa.RecordBatch.from_struct_array(pa.array(ready, row_type))
                 ready, size = [], 0

@@ -61,9 +61,10 @@ def tokenizer_file(name: str) -> str:
     return str(Path(os.environ["TOKENIZER_DIR"]) / name)
 
 
-def assert_equals_statement(query, folder: Path, source: str) -> None:
-    """A query over the table ``source`` returns what its SQL statement does."""
+def assert_equals_statement(query, folder: Path, *sources: str) -> None:
+    """A query over the tables ``sources`` returns what its SQL statement does."""
     connection = duckdb.connect()
-    connection.execute(f"CREATE VIEW {source} AS FROM '{folder}/{source}.parquet'")
+    for source in sources:
+        connection.execute(f"CREATE VIEW {source} AS FROM '{folder}/{source}.parquet'")
     expected = connection.sql(statement(query.__name__)).to_arrow_table()
     assert_same_table(query(SparkSession.active(), str(folder)).toArrow(), expected)
