@@ -45,8 +45,8 @@ def top_matches(
 
     Both tables have an integer ``key``, and a ``vector`` that maps integer terms to integer
     weights. A missing or null weight is 0, so a row that shares no term with a query scores 0 and
-    still ranks. Ties go to the smaller id. Scores are exact; if they could exceed 64 bits, the job
-    fails and does not wrap.
+    still ranks. Ties go to the smaller id. Scores are exact; only if one really exceeds 64 bits,
+    the job fails and does not wrap.
 
     Rows with a null id or vector take no part. A repeated row is listed each time and a repeated
     query is answered once; different queries under one id share one ranking. If either table is
@@ -87,7 +87,7 @@ def _search_tile(queries: pa.Table, rows: pa.Table, k: int, skip_own_id: bool) -
     if queries.num_rows and rows.num_rows:
         rows = rows.sort_by("id")
         row_ids = rows["id"].to_numpy()
-        score_type = _score_type(queries, rows)
+        score_type = _score_type(queries, rows, skip_own_id)
         invert, barred = partial(_postings, score_type), np.iinfo(score_type).min
         index = invert(rows)
         for start in range(0, queries.num_rows, QUERIES_AT_ONCE):
@@ -113,14 +113,26 @@ def _entries(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return places, vectors.keys[used].to_numpy(), vectors.items[used].fill_null(0).to_numpy()
 
 
-def _score_type(*sides: pa.Table) -> type:
-    """The narrowest safe type: no partial sum exceeds the product of two vectors' lengths."""
-    reach = 1.000001
-    for places, _, weights in map(_entries, sides):
-        reach *= math.sqrt(np.bincount(places, weights.astype(float) ** 2).max(initial=1))
-    if reach >= 2**63:
-        raise OverflowError("Inner products of these vectors may not fit into 64 bits")
-    return np.int32 if reach < 2**31 else np.int64
+def _score_type(queries: pa.Table, rows: pa.Table, skip_own_id: bool) -> type:
+    """The narrowest type that holds all scores. Partial sums may wrap, as long as the last fits.
+
+    No score exceeds the product of its vectors' lengths. Where that is too much, it is worked out.
+    """
+    query_lengths, row_lengths = map(_lengths, (queries, rows))
+    for place in np.flatnonzero(query_lengths * row_lengths.max() >= 2**63):
+        [query] = queries.slice(place, 1).to_pylist()
+        asked = {term: weight for term, weight in query["vector"] if weight}
+        for row in rows.filter(query_lengths[place] * row_lengths >= 2**63).to_pylist():
+            score = sum(asked.get(term, 0) * (weight or 0) for term, weight in row["vector"])
+            if abs(score) >= 2**63 and not (skip_own_id and row["id"] == query["id"]):
+                raise OverflowError(f"The score of {query['id']} and {row['id']} exceeds 64 bits")
+    return np.int32 if query_lengths.max() * row_lengths.max() < 2**31 else np.int64
+
+
+def _lengths(table: pa.Table) -> np.ndarray:
+    """Each vector's length, rounded up generously."""
+    places, _, weights = _entries(table)
+    return 1.000001 * np.sqrt(np.bincount(places, weights.astype(float) ** 2, table.num_rows))
 
 
 def _postings(weight_type: type, table: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:

@@ -63,6 +63,13 @@ def test_columns_with_clashing_names_are_ignored():
     assert sorted(top_matches(rows, rows, 1).collect()) == [(1, 1, 2, 6), (2, 1, 1, 6)]
 
 
+def test_long_vectors_are_fine_as_long_as_the_wanted_scores_fit():
+    rows = [(1, {0: 64 * 5 * 10**7}), (2, {0: 31, 1: 5}), (3, {})]
+    assert search(rows[:1], rows, 1) == [(1, 1, 2, 31 * 64 * 5 * 10**7)]
+    cancelling = [(2, {0: 2**40 + 3, 1: -(2**40)})]
+    assert search([(1, {0: 2**40, 1: 2**40})], cancelling, 1) == [(1, 1, 2, 3 * 2**40)]
+
+
 def test_scores_beyond_64_bits_fail_the_job():
     with pytest.raises(PythonException, match="64 bits"):
         search([(1, {0: 2**40})], [(2, {0: 2**40})], 1)
