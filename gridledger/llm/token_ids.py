@@ -4,6 +4,9 @@ Where a tokenizer allows it, texts are split into words and joined up again in A
 words that a task has not met yet reach the tokenizer.
 """
 
+import json
+import re
+import string
 from array import array
 from collections.abc import Callable, Iterator
 
@@ -21,8 +24,20 @@ REMEMBERED_WORDS = 60_000
 BYTES_AT_ONCE = 2 << 20
 
 _PLAIN_WORD = "^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[[:punct:]]*)$"
-# Has everything in which the ways of encoding a text could differ.
-_PROBE = " One two,\tthrée  4\r\n\v\fFIVE!? six$$# Größe. it's: its' xqzj; "
+
+# The steps of a tokenizer that lower-cases, drops white space, and splits off digits and marks.
+_WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# An added token with a mark before a letter or digit cannot occur within a plain word.
+_NEVER_PLAIN = re.compile(f"[{re.escape(string.punctuation)}][A-Za-z0-9]")
 
 
 def encode_batch(encode: Encoder, texts: pa.Array) -> Iterator[bytes]:
@@ -35,10 +50,11 @@ def encode_batch(encode: Encoder, texts: pa.Array) -> Iterator[bytes]:
 
 
 def make_encoder(definition: str, cached_words: int = REMEMBERED_WORDS) -> Encoder:
-    """The quickest of three ways to the ids that agrees with the tokenizer itself.
+    """The quickest of three ways to the ids that a tokenizer's own definition allows.
 
-    If that drops white space, a text's ids are those of its words, which recur. If it also splits
-    off punctuation and ignores case, a plain word can go straight to its merges.
+    If it splits into words, a text's ids are those of its words, which recur. Unless an added token
+    could occur in one, a plain word can even go straight to its merges. Any other tokenizer gets
+    whole texts.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
@@ -59,9 +75,22 @@ def make_encoder(definition: str, cached_words: int = REMEMBERED_WORDS) -> Encod
         tails = word_ids(pc.coalesce(marks, words))
         return pc.binary_join_element_wise(heads, tails, pa.scalar(b"", heads.type))
 
-    probe = pa.array([_PROBE], pa.large_string())
-    ways = _by_word(plain), _by_word(word_ids), whole
-    return next(encode for encode in ways if encode(probe).equals(whole(probe)))
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if not _splits_into_words(tokenizer) or any(token.split() != [token] for token in added):
+        return whole
+    return _by_word(plain if all(map(_NEVER_PLAIN.search, added)) else word_ids)
+
+
+def _splits_into_words(tokenizer: Tokenizer) -> bool:
+    normalizer, splitter = (
+        json.loads(step.__getstate__()) if step else {}
+        for step in (tokenizer.normalizer, tokenizer.pre_tokenizer)
+    )
+    return (
+        normalizer.get("normalizers") == _WORD_NORMALIZERS
+        and splitter.get("pretokenizers") == _WORD_SPLITTERS
+        and not getattr(tokenizer.model, "dropout", None)
+    )
 
 
 def _one_by_one(encode: Callable[[str], list[int]]) -> Encoder:

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from gridledger.llm import token_ids
 from gridledger.llm.token_ids import encode_batch, make_encoder
@@ -25,9 +25,29 @@ def test_ids_are_the_tokenizers_own_however_few_words_are_remembered(cached_word
     monkeypatch.setattr(token_ids, "BYTES_AT_ONCE", 5_000)
     definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text("utf-8")
     tokenizer, encode = Tokenizer.from_str(definition), make_encoder(definition, cached_words)
+    assert token_ids._splits_into_words(tokenizer)
     draw = random.Random(cached_words)
     for size in 400, 0, 1, 400:
         texts = ["".join(draw.choices(SCRAPS, k=n % 60)) or None for n in range(size)]
         found = encode_batch(encode, pa.array(texts, pa.string()))
         expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
         assert [array("I", ids).tolist() for ids in found] == expected
+
+
+@pytest.mark.parametrize(
+    "alter",
+    [
+        lambda tokenizer: tokenizer.add_tokens(["gridledger"]),
+        lambda tokenizer: tokenizer.add_tokens(["the river"]),
+        lambda tokenizer: tokenizer.add_special_tokens(["er!"]),
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.Replace("river", "sea")),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", None),
+    ],
+)
+def test_no_shortcut_is_taken_that_a_tokenizers_definition_rules_out(alter):
+    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    alter(tokenizer)
+    texts = ["the gridledger", "By the river! The  River, Gridledgers."]
+    found = encode_batch(make_encoder(tokenizer.to_str()), pa.array(texts))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [array("I", ids).tolist() for ids in found] == expected
