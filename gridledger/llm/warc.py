@@ -32,8 +32,6 @@ from gridledger.scratch import materialize, scratch_scope
 
 MANIFEST_FOLDER = "manifest"
 MANIFEST = "file string, records long, bytes long, sha256 string, first_id long, last_id long"
-# With more data than this many shards should hold, the shards grow.
-MOST_SHARDS = 100_000
 HEADER_BYTES = 500
 
 
@@ -42,15 +40,15 @@ def write_warc(
     folder: str,
     date: str = "1970-01-01T00:00:00Z",
     revisit_bytes: int = 1000,
-    shard_bytes: int = 16 << 20,
-    file_bytes: int = 256 << 20,
+    shard_bytes: int = 48 << 20,
+    file_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Archive ``pages (page_id, url, html)``, captured at ``date``, and return the manifest.
 
     Of equal payloads of at least ``revisit_bytes``, that with the largest id is a response, and the
     others revisit it. A shard gets about ``shard_bytes`` of records, and begins a new file once one
-    has ``file_bytes`` after compression. A folder that already has a manifest is refused; one that
-    a failed run has left is completed.
+    has ``file_bytes`` after compression. Each shard is a task, so raise both for many terabytes. A
+    folder that already has a manifest is refused; one that a failed run has left is completed.
 
     Null html is an empty payload, and a long one is written whole. A null or empty URL becomes
     ``about:blank``, and white space and non-ASCII characters in a URL are percent-encoded. Null ids
@@ -93,8 +91,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 def _shard_bounds(outline: DataFrame, shard_bytes: int) -> list[int]:
     weight = F.col("size") + HEADER_BYTES
     total = outline.agg(F.sum(weight)).first()[0] or 1
-    shards = min(math.ceil(total / shard_bytes), MOST_SHARDS)
-    return range_bounds(outline, "id", weight / total, shards)
+    return range_bounds(outline, "id", weight / total, math.ceil(total / shard_bytes))
 
 
 def _revisits(outline: DataFrame, least_bytes: int) -> DataFrame:

@@ -124,3 +124,10 @@ def test_the_query_equals_its_statement(data_root, tmp_path):
     pyarrow.parquet.write_table(pages.toArrow(), tmp_path / "pages.parquet")
     for folder in tmp_path, data_root / "sf0.01":
         assert_equals_statement(queries.archived_pages, folder, "pages")
+
+
+def test_files_roll_under_the_default_sizes(spark, tmp_path):
+    noise = "array_join(transform(sequence(1, 1000), n -> sha2(string(id * 1000 + n), 512)), '')"
+    pages = spark.range(160).selectExpr("id AS page_id", "'' AS url", f"{noise} AS html")
+    names = sorted(row.file[:11] for row in write_warc(pages, tmp_path / "archive").collect())
+    assert names == ["00000-00000", "00000-00001"]
