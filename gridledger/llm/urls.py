@@ -188,9 +188,11 @@ def _log_ratios(model: UrlModel, wanted: DataFrame) -> DataFrame:
         .selectExpr("ending", evidence("accepted"), evidence("rejected"))
     )
     ratio = f"ln({probability('accepted')} / {probability('rejected')})"
+    # Very many grams share each short ending, but the alphabet allows fewer than 10,000 of those.
+    asked, is_short = wanted.selectExpr("gram", endings), F.length("ending") <= 2
     return (
-        wanted.selectExpr("gram", endings)
-        .join(orders, "ending")
+        asked.join(F.broadcast(orders.where(is_short)), "ending")
+        .union(asked.where(~is_short).join(orders, "ending"))
         .groupBy("gram")
         .agg(F.expr("sort_array(collect_list(struct(length(ending), accepted, rejected))) orders"))
         .selectExpr("gram", f"bigint(round(1e6 * {ratio})) AS millionths")
