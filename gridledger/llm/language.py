@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from gridledger.llm.frames import broadcast_if_few, steady_sum, uniform
 from gridledger.llm.tasks import map_groups, map_rows, map_texts
 from gridledger.operators.groups import top_per_group
-from gridledger.scratch import materialize, scratch_scope
+from gridledger.scratch import materialize, scratch_scope, temp_table
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 3
@@ -48,13 +48,19 @@ class LanguageModel(NamedTuple):
 
 
 def fit_languages(
-    docs: DataFrame, centroids_per_language: int = 4, sample_per_language: int = 1000
+    docs: DataFrame,
+    centroids_per_language: int = 4,
+    sample_per_language: int = 1000,
+    most_centroids: int = 2000,
 ) -> LanguageModel:
     """Learn the languages of ``docs (text, lang)``.
 
     Each language is clustered on at most ``sample_per_language`` different texts, chosen by their
     hash. Rows without a language or a letter are skipped. Repeated texts count each time, except
     in the sample. Without rows, the model knows no language. Other columns are ignored.
+
+    A centroid takes 128 KB in every task, so labels that call for more than ``most_centroids`` are
+    an error.
     """
     labelled = docs.where("lang IS NOT NULL").selectExpr("lang", "coalesce(text, '') AS text")
     kinds = _character_kinds()
@@ -64,7 +70,10 @@ def fit_languages(
         partial(_cluster, kinds, idf, centroids_per_language),
         "lang string, place int, centroid binary",
     )
-    found = sorted(clustered.collect())
+    with temp_table(clustered) as written:
+        if (count := written.count()) > most_centroids:
+            raise ValueError(f"The labels call for {count} centroids, more than {most_centroids}")
+        found = sorted(written.collect())
     centroids = np.zeros((DIMENSIONS, len(found)), np.float32)
     for column, row in enumerate(found):
         centroids[:, column] = np.frombuffer(row.centroid, np.float32)

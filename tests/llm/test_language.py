@@ -1,3 +1,7 @@
+import math
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -40,6 +44,40 @@ def test_the_model_has_several_unit_centroids_for_each_language_with_letters(mod
     assert np.linalg.norm(model.centroids, axis=0) == pytest.approx(1, abs=1e-4)
 
 
+def gram_counts(text: str | None) -> Counter:
+    """One n-gram at a time, in plain integers."""
+    words, counts = re.findall(r"[^\W\d]+", (text or "").lower()), Counter()
+    spaced = f" {' '.join(words)} " if words else ""
+    for start in range(len(spaced)):
+        hashed = 0
+        for letter in spaced[start : start + 3]:
+            hashed = (hashed ^ hashed >> 15 ^ ord(letter)) * 0x9E3779B1 % 2**32
+            counts[hashed >> 17] += 1
+    return counts
+
+
+def test_similarities_are_the_cosines_of_plain_tf_idf_vectors(training, model):
+    shares = Counter()
+    for language in ("north", "south"):
+        own = [gram_counts(text) for label, text in training if label == language and text]
+        for counts in own:
+            shares.update(dict.fromkeys(counts, 1 / len(own) / 2))
+    values = [prose(n, n, script) for script in ("north", "greek", "east") for n in (3, 90)]
+    for text, found in zip(values, per_text(identify_language("text", model), *values)):
+        vector = {
+            gram: math.sqrt(count) * (1 + math.log(1.05 / (shares[gram] + 0.05)))
+            for gram, count in gram_counts(text).items()
+        }
+        products = [sum(x * float(c[at]) for at, x in vector.items()) for c in model.centroids.T]
+        assert found.similarity == pytest.approx(max(products) / math.hypot(*vector.values()))
+        assert found.language == model.languages[products.index(max(products))]
+
+
+def test_labels_that_call_for_too_large_a_model_are_refused(training):
+    with pytest.raises(ValueError, match="more than 3"):
+        fit_languages(table(LABELLED, training), most_centroids=3)
+
+
 def test_a_language_that_was_not_learned_is_rejected(model):
     values = prose(2, 100, "east"), "Это выдуманный текст для проверки"
     for row in per_text(identify_language("text", model), *values):

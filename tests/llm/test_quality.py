@@ -1,10 +1,13 @@
-from itertools import combinations
+import re
+from collections import Counter
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from gridledger.llm import queries
+from gridledger.llm import quality, queries
 from gridledger.llm.quality import QualityModel, fit_quality, interact, quality_score
 from tests.llm.corpora import TEXTS, junk, per_text, prose, table, texts
 
@@ -34,6 +37,53 @@ def test_the_linear_time_score_is_the_sum_over_all_pairs():
         assert logit == pytest.approx(0.3 + machine.weights[ids[row]] @ values[row] + pairs)
 
 
+@pytest.mark.parametrize("text", [prose(1), junk(1), junk(2), "A b c 1.\n# É, é?\n A b c 1.\n\nx"])
+def test_features_equal_those_counted_one_by_one(text):
+    data = text.encode()
+    words, lines = data.lower().split(), [line.strip() for line in data.split(b"\n") if line]
+    kinds = ["a-z", "A-Z", "0-9", ".,;:", "!?", r"#$%&*+<=>@\\^_`{|}~", r"\n", r"\x80-\xff"]
+    phrases = list(zip(words, words[1:], words[2:], words[3:]))
+    statistics = [
+        len(words) / (len(words) + 10),
+        *(len(re.findall(f"[{kind}]".encode(), data)) / len(data) for kind in kinds),
+        len(words) / len(data),
+        len(lines) / len(words),
+        (len(phrases) - len(set(phrases))) / len(words),
+        (max(map(words.count, words)) - 1) / len(words),
+        sum(a == b for a, b in pairwise(words)) / len(words),
+        sum(len(line) for n, line in enumerate(lines) if line in lines[:n]) / len(data),
+        sum(line[-1] in b'.?!"' for line in lines) / len(lines),
+    ]
+    buckets = Counter(16 + xxh3_64_intdigest(word) % 4096 for word in words)
+    mass = sum(count**0.5 for count in buckets.values())
+    expected = dict(enumerate(statistics)) | {b: 4 * n**0.5 / mass for b, n in buckets.items()}
+    ids, values = quality._features(text, [7, 7])
+    assert dict(zip(ids.tolist(), values.tolist())) == pytest.approx(expected | {16 + 4096 + 7: 1})
+
+
+def test_gradients_equal_the_slopes_of_a_plain_loss():
+    random = np.random.default_rng(2)
+    parameters = [random.normal(0, 0.3, (*n, quality.FEATURES)) for n in ([], [3])]
+    machine = QualityModel(None, None, np.array([0.2]), *parameters)
+    ids, targets = [random.permutation(6)[:n] for n in (1, 4, 6)], np.array([1, 0, 0.5])
+    values = [random.normal(size=len(row)) for row in ids]
+
+    def loss() -> float:
+        total = 0
+        for row, own, target in zip(ids, values, targets):
+            vectors = [machine.factors[:, feature] * x for feature, x in zip(row, own)]
+            pairs = sum(left @ right for left, right in combinations(vectors, 2))
+            logit = machine.bias[0] + machine.weights[row] @ own + pairs
+            total += np.logaddexp(0, logit) - target * logit
+        return total / len(targets)
+
+    for parameter, slopes in zip(machine[2:], quality._slopes(machine, ids, values, targets)):
+        for place in np.ndindex(parameter[..., :7].shape):
+            before = loss()
+            parameter[place] += 1e-8
+            assert np.atleast_1d(slopes)[place] == pytest.approx((loss() - before) / 1e-8, abs=1e-5)
+
+
 def test_new_junk_is_told_from_new_prose_at_any_length(model):
     cases = [(seed, size) for seed in (1001, 1002, 1003) for size in (30, 400, 100_000)]
     score = quality_score("text", model)
