@@ -3,7 +3,8 @@
 The root hashes a text's sections, a section its paragraphs, and a paragraph its sentences, which
 place an edit even in a text of one paragraph. A line break ends a paragraph. A section ends at a
 blank line, or after a paragraph whose hash says so; inserting a paragraph therefore shifts no other
-section. Every character belongs to exactly one leaf, white space included.
+section. Likewise, an overlong sentence is cut into several leaves where its own characters say so.
+Every character belongs to exactly one leaf, white space included.
 
 Trees can be stored and compared later without their texts. All steps are column expressions: they
 shuffle nothing and read no other column or row, so repeated rows get equal results and an empty
@@ -17,6 +18,7 @@ from functools import lru_cache
 from hashlib import sha256
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
@@ -31,6 +33,9 @@ COMPARISON = f"struct<{_VERDICT}>"
 VERSIONS = f"struct<root string, others array<struct<root string, {_VERDICT}>>>"
 
 PARAGRAPHS_PER_SECTION = 4
+# A sentence with more code points than the first number gets leaves of lengths between the others.
+LONGEST_SENTENCE, SHORTEST_LEAF, LONGEST_LEAF = 80, 12, 40
+_SPREAD = np.uint32(0x9E3779B1)
 # A task remembers the branches of this many recent paragraphs, unless they are longer than that.
 CACHED_PARAGRAPHS = 2048
 CACHED_LENGTH = 8192
@@ -93,16 +98,34 @@ def compare_texts(text: Column | str, *others: Column | str) -> Column:
     return compare_versions(text, *others)
 
 
+def _leaves(sentence: str) -> Iterator[str]:
+    """Cut where the next four characters have the lowest hash within reach of the last cut.
+
+    After an edit, the cuts soon fall on the same characters as before, even in periodic text.
+    """
+    start = 0
+    if len(sentence) > LONGEST_SENTENCE:
+        hashes = np.frombuffer(sentence.encode("utf-32-le"), np.uint32) * _SPREAD
+        for shift in (1, 2):
+            hashes = (hashes[:-shift] ^ (hashes[:-shift] >> 15)) * _SPREAD + hashes[shift:]
+        while start + LONGEST_LEAF < len(sentence):
+            earliest = start + SHORTEST_LEAF
+            cut = earliest + int(hashes[earliest : start + LONGEST_LEAF].argmin())
+            yield sentence[start:cut]
+            start = cut
+    yield sentence[start:]
+
+
 def _paragraph(text: str) -> _Branch:
     """Each level hashes under a tag of its own, so that no text can pose as a branch."""
-    sentences = _SENTENCE.findall(text)
-    leaves = b"".join([sha256(b"L" + sentence.encode()).digest() for sentence in sentences])
+    parts = [part for sentence in _SENTENCE.findall(text) for part in _leaves(sentence)]
+    leaves = b"".join([sha256(b"L" + part.encode()).digest() for part in parts])
     digest = sha256(b"P" + leaves).digest()
     return _Branch(
         digest,
         array("q", digest + leaves)[::4].tolist(),
-        [len(text), *map(len, sentences)],
-        [len(sentences)] + [0] * len(sentences),
+        [len(text), *map(len, parts)],
+        [len(parts)] + [0] * len(parts),
     )
 
 
