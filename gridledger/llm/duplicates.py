@@ -5,9 +5,11 @@
    against at most two of its anchors. That joins up even a huge group of copies in linear time.
 3. Crowded buckets, such as the pages of one template make, are cleared of the documents that have
    too many shingles of their own for any link. That is exact, and takes linear time too.
-4. Buckets that still span several components are searched in full, so no link is lost: tile by
-   tile, signatures are compared across components, and whatever might be a link is tried too.
+4. Documents that keep meeting in many buckets are pooled into one, to be compared just once.
+5. Buckets that still span several components are searched in full, so no link is lost: tile by
+   tile, sketches are compared across components, and whatever might be a link is tried too.
 
+No text moves unless both the MinHash estimate and the sharper parity sketch leave room for a link.
 Pairs are never listed. For trying, documents that have the same neighbours are gathered into cells
 of bounded size. A trial holds the texts of at most two cells, and reports only a spanning forest.
 """
@@ -19,12 +21,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.llm.frames import broadcast_if_few, restore, set_aside
+from gridledger.llm.frames import broadcast_if_few, join_salted, restore, set_aside
 from gridledger.llm.minhash import (
     Likeness,
     estimate,
     estimate_all,
     hashed_shingles,
+    least_differences,
     shingle_sets,
     sketch_texts,
 )
@@ -32,15 +35,20 @@ from gridledger.llm.tasks import map_groups
 from gridledger.operators.components import connected_components
 from gridledger.operators.groups import join_group_values, keep_first
 from gridledger.scratch import materialize, materialize_all, scratch_scope
+from gridledger.session import run_together
 
 # Signatures along one side of a tile.
 TILE_SIDE = 512
 # With more tiles than this along its side, a bucket costs more to tile than to count its shingles.
 CROWDED_TILES = 8
 # A cell holds about this many shingles, repeats included, so that its texts are bounded too.
-# A document counts as no fewer than the second number.
 CELL_SHINGLES = 250_000
-LEAST_SHINGLES = 250
+# And about this many documents. Around an anchor, smaller cells cost only copies of that one text.
+CROWD_CELL, ANCHOR_CELL = 256, 16
+# The rows of one bucket or one group of copies are joined in lots of this many.
+ROWS_PER_LOT = 500
+
+_SKETCH = ["id", "words", "size", "signature", "parity"]
 
 
 def find_near_duplicates(
@@ -100,29 +108,35 @@ def _components(
     sketches: DataFrame, texts: DataFrame, likeness: Likeness, tile_side: int, cell_shingles: int
 ) -> DataFrame:
     """``(node, component)`` for every document that is linked with another."""
-    distinct = materialize(keep_first(sketches, ["digest"], ["id"]))
-    copies = sketches.join(distinct.selectExpr("digest", "id AS other"), "digest")
-    members = materialize(_shared_buckets(distinct))
+    banded = sketches.select("id", "digest", "bands")
+    distinct, copies = run_together(
+        sketches.sparkSession,
+        lambda: materialize(keep_first(banded, ["digest"], ["id"])),
+        lambda: materialize(_with_anchors(sketches.select("id", "digest"), "digest")),
+    )
+    keys = distinct.selectExpr("id", "explode(bands) AS bucket")
+    members = materialize(_with_anchors(keys, "bucket"))
     met = broadcast_if_few(materialize(members.select("id").distinct()))
-    signatures, texts, copies = materialize_all(
-        distinct.select("id", "words", "size", "signature").join(met, "id", "semi"),
+    signatures, texts = materialize_all(
+        sketches.select(*_SKETCH).join(met, "id", "semi").distinct(),
         texts.join(met, "id", "semi").distinct(),
-        copies.select("id", "other").where("id != other"),
     )
 
-    def confirmed(trials: DataFrame) -> DataFrame:
+    def links(tiles: DataFrame) -> DataFrame:
+        sketched = tiles.select("tile", "across", "down", "side", "component", "cell", *_SKETCH)
+        promising = partial(_promising_trials, likeness)
+        trials = map_groups(sketched, promising, "trial long, id long, component long")
         loaded = trials.distinct().join(texts, "id").select("trial", "component", "text")
         return map_groups(loaded, partial(_spanning_links, likeness), "node long, other long")
 
-    anchored = _in_cells(_likely_anchors(members, signatures, likeness), ["anchor"], cell_shingles)
-    trials = anchored.selectExpr("cell AS trial", "explode(array(id, anchor)) AS id")
-    links = confirmed(trials.selectExpr("*", "id AS component"))
-    labels = connected_components(links.union(copies))
+    anchored = _likely_anchors(members, signatures, likeness)
+    tiles = _anchor_tiles(_in_cells(anchored, ["anchor"], cell_shingles, ANCHOR_CELL), signatures)
+    labels = connected_components(links(tiles).union(copies.select("id", "anchor")))
 
     labelled = members.join(labels.withColumnRenamed("node", "id"), "id", "left").selectExpr(
-        "bucket", "id", "coalesce(component, id) AS component"
+        "bucket", "id", "anchor", "nvl(component, id) AS component", "nvl(component, id) AS side"
     )
-    unsettled = _thinned(_unsettled_members(labelled), signatures, texts, likeness, tile_side)
+    unsettled = _pooled(_thinned(_unsettled(labelled), signatures, texts, likeness, tile_side))
     # Each document goes with the largest crowd that it meets, as a part of it or of its fringe.
     crowds = (
         unsettled.groupBy("id", "component")
@@ -130,18 +144,16 @@ def _components(
         .join(signatures, "id")
         .selectExpr("*", "component != crowd AS fringe")
     )
-    tiles = _tiles(unsettled, _in_cells(crowds, ["crowd", "fringe"], cell_shingles), tile_side)
-    trials = map_groups(
-        tiles, partial(_promising_trials, likeness), "trial long, id long, component long"
-    )
-    return _merged(labels, connected_components(confirmed(trials)))
+    described = _in_cells(crowds, ["crowd", "fringe"], cell_shingles, CROWD_CELL)
+    merges = materialize(links(_tiles(unsettled, described, tile_side)))
+    return labels if merges.isEmpty() else _merged(labels, connected_components(merges))
 
 
-def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """``(bucket, id, anchor)`` for the buckets with several documents."""
-    keys = sketches.selectExpr("id", "explode(bands) AS bucket")
-    ends = keys.groupBy("bucket").agg(F.min("id").alias("anchor"), F.max("id").alias("last"))
-    return keys.join(materialize(ends.where("anchor < last").drop("last")), "bucket")
+def _with_anchors(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` several documents have, each with their smallest id as ``anchor``."""
+    ends = rows.groupBy(key).agg(*map(F.expr, ["min(id) anchor", "max(id) last", "count(*) count"]))
+    shared = materialize(ends.where("anchor < last"))
+    return join_salted(rows, shared.select(key, "anchor"), key, shared, F.col("id"), ROWS_PER_LOT)
 
 
 def _likely_anchors(members: DataFrame, signatures: DataFrame, likeness: Likeness) -> DataFrame:
@@ -160,26 +172,60 @@ def _likely_anchors(members: DataFrame, signatures: DataFrame, likeness: Likenes
     )
 
 
-def _in_cells(rows: DataFrame, keys: Sequence[str], room: int) -> DataFrame:
-    """Add a ``cell``, splitting each group into as many as its ``words`` call for."""
+def _in_cells(rows: DataFrame, keys: Sequence[str], room: int, documents: int) -> DataFrame:
+    """Add a ``cell``, splitting each group into as many as its rows and ``words`` call for."""
     rows = materialize(rows)
-    needed = F.expr(f"ceil(sum(greatest(words, {LEAST_SHINGLES})) / {room:d}) AS cells")
+    needed = F.expr(f"ceil(greatest(sum(words) / {room:d}, count(*) / {documents:d})) AS cells")
     cell = F.xxhash64(*keys, F.expr("pmod(xxhash64(id), cells)"))
     return join_group_values(rows, rows.groupBy(*keys).agg(needed), keys).withColumn("cell", cell)
 
 
-def _unsettled_members(labelled: DataFrame) -> DataFrame:
-    """The ``labelled (bucket, id, component)`` members of buckets with several components.
+def _anchor_tiles(anchored: DataFrame, signatures: DataFrame) -> DataFrame:
+    """A tile for every cell, in which its documents meet their anchor and not each other."""
+    return (
+        anchored.selectExpr("cell", "stack(2, anchor, true, id, false) AS (id, across)")
+        .distinct()
+        .selectExpr("*", "cell AS tile", "NOT across AS down", "id AS side", "id AS component")
+        .join(signatures, "id")
+    )
+
+
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of buckets with more than one ``side``, within which nothing is left to compare.
 
     They also bear the bucket's ``largest`` one, and the numbers ``inside`` and ``outside`` of that.
     """
-    parts = labelled.groupBy("bucket", "component").count()
-    buckets = parts.groupBy("bucket").agg(
-        F.expr("max_by(component, struct(count, component)) AS largest"),
+    members = members.drop("largest", "inside", "outside")
+    sides = members.groupBy("bucket", "side").count()
+    buckets = sides.groupBy("bucket").agg(
+        F.expr("max_by(side, count) AS largest"),
         F.expr("max(count) AS inside"),
         F.expr("sum(count) - max(count) AS outside"),
     )
-    return materialize(labelled.join(materialize(buckets.where("outside > 0")), "bucket"))
+    buckets = materialize(buckets.where("outside > 0"))
+    sizes = buckets.selectExpr("bucket", "inside + outside AS count")
+    return materialize(join_salted(members, buckets, "bucket", sizes, F.col("id"), ROWS_PER_LOT))
+
+
+def _pooled(unsettled: DataFrame) -> DataFrame:
+    """Make one bucket of the documents that have the same smallest anchor, where that saves work.
+
+    Similar documents share many bands, and would be compared in each. Once a pool is searched as a
+    whole, its members are all on one side in the other buckets, most of which then need no search.
+    """
+    documents = unsettled.groupBy("id", "component").agg(
+        F.expr("xxhash64(min(anchor)) AS pool"),
+        F.expr("sum(outside + if(side = largest, 0, inside)) AS meetings"),
+    )
+    saves = F.expr("sum(double(meetings)) >= pow(count(*), 2) AS saves")
+    worthwhile = documents.groupBy("pool").agg(saves).where("saves")
+    pools = materialize(join_group_values(documents, worthwhile, ["pool"], "semi"))
+    others = unsettled.join(pools.select("id", "pool"), "id", "left")
+    return _unsettled(
+        others.selectExpr("bucket", "id", "component", "coalesce(pool, side) AS side").union(
+            pools.select("pool", "id", "component", "component")
+        )
+    )
 
 
 def _thinned(
@@ -198,8 +244,7 @@ def _thinned(
     enough = f"100 * shared >= {likeness.percent:d} * size"
     hopeful = join_group_values(crowd.join(sizes, "id"), shared, ["component"], "semi", enough)
     staying = crowded.join(materialize(hopeful.select("id")), "id", "semi")
-    members = unsettled.where(~is_crowded).unionByName(staying)
-    return _unsettled_members(members.select("bucket", "id", "component"))
+    return _unsettled(unsettled.where(~is_crowded).unionByName(staying))
 
 
 def _shared_shingles(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -216,28 +261,28 @@ def _shared_shingles(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _tiles(unsettled: DataFrame, described: DataFrame, side: int) -> DataFrame:
-    """Deal out the buckets so that any two members of different components meet in a tile.
+    """Deal out the buckets so that any two members of different sides meet in a tile.
 
-    The members outside a bucket's largest component fill its first blocks. The rest, which need
-    not meet each other, fill the later ones, and are sent only to the tiles of the first.
+    The members outside a bucket's largest side fill its first blocks. The rest, which need not meet
+    each other, fill the later ones, and are sent only to the tiles of the first.
     """
     first, later = f"ceil(outside / {side:d})", f"ceil(inside / {side:d})"
     blocks = unsettled.selectExpr(
         "id",
         "bucket",
-        f"""if(component = largest, {first} + pmod(xxhash64(id), {later}),
+        "side",
+        f"""if(side = largest, {first} + pmod(xxhash64(id), {later}),
             pmod(xxhash64(id), {first})) AS block""",
-        f"explode(sequence(0, {first} + if(component = largest, 0, {later}) - 1)) AS mate",
+        f"explode(sequence(0, {first} + if(side = largest, 0, {later}) - 1)) AS mate",
     )
     tiles = blocks.selectExpr(
         "id",
+        "side",
         "xxhash64(bucket, least(block, mate), greatest(block, mate)) AS tile",
         "block <= mate AS across",
         "block >= mate AS down",
     )
-    return tiles.join(described, "id").select(
-        "tile", "across", "down", "id", "component", "cell", "size", "signature"
-    )
+    return tiles.join(described, "id")
 
 
 def _merged(labels: DataFrame, merges: DataFrame) -> DataFrame:
@@ -249,14 +294,21 @@ def _merged(labels: DataFrame, merges: DataFrame) -> DataFrame:
 
 def _promising_trials(likeness: Likeness, *columns: Sequence) -> Iterator[tuple]:
     """Enter both documents of each likely link in a tile for the trial of their two cells."""
-    across, down, ids, components, cells, sizes, signatures = map(np.array, columns)
+    *numbers, parities = columns
+    across, down, sides, components, cells, ids, _, sizes, signatures = map(np.array, numbers)
     left, right = np.flatnonzero(across), np.flatnonzero(down)
     smaller = np.minimum.outer(sizes[left], sizes[right])
     likely = (
-        (components[left, None] != components[right])
+        (sides[left, None] != sides[right])
+        & (components[left, None] != components[right])
+        # Where a block meets itself, each pair would turn up twice.
+        & (~down[left, None] | (left[:, None] < right))
         & (100 * smaller >= likeness.percent * np.maximum.outer(sizes[left], sizes[right]))
         & (estimate_all(signatures[left], signatures[right]) >= likeness.least_estimate)
     )
+    firsts, seconds = (side[places] for side, places in zip((left, right), np.nonzero(likely)))
+    differing, total = least_differences(parities, firsts, seconds), sizes[firsts] + sizes[seconds]
+    likely[likely] = likeness.allows(differing, total)
     for own, others, marks in (left, right, likely), (right, left, likely.T):
         for place in np.flatnonzero(marks.any(axis=1)):
             # The wrapping sum of two cells names their trial, from whichever side it is seen.
@@ -275,8 +327,9 @@ def _spanning_links(
     sets = shingle_sets(texts, likeness.words)
     trees = np.array([component for component, own in zip(components, sets) if len(own)])
     sets = [own for own in sets if len(own)]
-    flat, sizes = np.concatenate(sets), np.array([len(own) for own in sets])
-    starts, held = sizes.cumsum() - sizes, np.zeros(flat.max() + 1, bool)
+    sizes, sets = np.array([len(own) for own in sets]), _deviations(sets)
+    flat, lengths = np.concatenate(sets), np.array([len(own) for own in sets])
+    starts, held = lengths.cumsum() - lengths, np.zeros(flat.max() + 1, bool)
     _, firsts, members = np.unique(trees, return_index=True, return_counts=True)
     leader = firsts[members.argmax()]
     for turn, place in enumerate([leader, *range(len(sets))]):
@@ -285,7 +338,17 @@ def _spanning_links(
         held[sets[place]] = True
         common = np.add.reduceat(held[flat], starts, dtype=int)
         held[sets[place]] = False
-        alike = 100 * common >= likeness.percent * (sizes[place] + sizes - common)
+        alike = likeness.allows(lengths[place] + lengths - 2 * common, sizes[place] + sizes)
         joined = np.unique(trees[alike & (trees != trees[place])])
         yield from ((trees[place], tree) for tree in joined)
         trees[np.isin(trees, joined)] = trees[place]
+
+
+def _deviations(sets: list[np.ndarray]) -> list[np.ndarray]:
+    """Smaller sets that differ from each other exactly as these do, and of which none is empty.
+
+    Each has the shingles in which it departs from the majority, and one that all are given.
+    """
+    holders = np.bincount(np.concatenate(sets))
+    usual = np.append(np.flatnonzero(2 * holders > len(sets)), len(holders))
+    return [np.setxor1d(own, usual, assume_unique=True) for own in sets]

@@ -55,7 +55,7 @@ def join_salted(
         sized = side.join(large, F.xxhash64(key) == F.col("_hash"), "left")
         return sized.withColumn("_salt", salt).drop("_hash", "_lots")
 
-    copies = salted(values, F.explode(F.sequence(F.lit(0), lots - 1))).hint("merge")
+    copies = salted(values, F.explode(F.sequence(F.lit(0), lots - 1)))
     dealt = salted(rows, F.pmod(F.xxhash64(spread), lots))
     return dealt.join(copies, [key, "_salt"], how).drop("_salt")
 

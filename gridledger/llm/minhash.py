@@ -3,11 +3,17 @@
 A text's shingles are hashed in 256 ways. The minima are grouped into band keys, under which similar
 texts meet. Beyond that only their two lowest bits are kept, packed into 64 bytes, and the
 similarity of two texts is estimated from the number of bits in which those differ.
+
+That estimate cannot safely tell 70% from 80%. A second, longer sketch can: it has one bit per bin,
+the parity of the shingles that fall there (Mitzenmacher, Pagh and Pham, "Efficient estimation for
+high similarities using odd sketches", 2014). Shared shingles cancel out, so the bits in which two
+of them differ are almost as many as the shingles in which the texts do, and never more.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 from itertools import count
 from typing import NamedTuple
 
@@ -31,6 +37,10 @@ MISS_RATE = 1e-5
 # A pair is given up only if its estimate is this many standard errors below the threshold.
 MARGIN = 5
 SHINGLES_AT_ONCE = 512
+# A parity sketch has a power of two of bits: this many per shingle at least, within these limits.
+PARITY_BITS, PARITY_LIMITS = 4, (64, 1 << 18)
+# Pairs of them are compared in lots that stay in the processor's cache.
+PARITY_BYTES_AT_ONCE = 1 << 17
 
 _ODD = hash_all(str(number).encode() for number in range(HASHES)) | np.uint64(1)
 _PERMUTATIONS = _ODD.astype(np.uint32)
@@ -42,6 +52,10 @@ class Likeness(NamedTuple):
     words: int = 5
     percent: int = 80
 
+    def allows(self, differing, total):
+        """Whether two sets are alike that have ``total`` shingles, ``differing`` in only one."""
+        return 100 * (total - differing) >= self.percent * (total + differing)
+
     @property
     def band_size(self) -> int:
         """The most minima per band, and so the fewest candidates, within the miss rate."""
@@ -90,7 +104,7 @@ def hashed_shingles(text: Column | str, width: int) -> Column:
 
 
 def sketch_texts(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    """For each row of ``(id, text)``: ``id, words, size, digest, signature, bands``.
+    """For each row of ``(id, text)``: ``id, words, size, digest, signature, parity, bands``.
 
     ``size`` counts the distinct shingles, told apart by 64-bit hashes, and equal sets have the
     same 128-bit ``digest``. A text without words has size 0 and nulls for the rest.
@@ -101,17 +115,19 @@ def sketch_texts(docs: DataFrame, likeness: Likeness) -> DataFrame:
     def sketch(rows):
         for key, text in rows:
             if not (words := split_words(text)):
-                yield key, 0, 0, None, None, None
+                yield key, 0, 0, None, None, None, None
                 continue
             shingles = _shingle_hashes(words, likeness.words)
-            minima = _minima(shingles)
+            points = _scrambled(shingles)
+            minima = _minima(points)
             planes = (minima >> np.arange(BITS, dtype=np.uint64)[:, None]) & np.uint64(1)
             signature = np.packbits(planes.astype(np.uint8)).view(np.int64)
             bands = (minima * _ODD)[:banded].reshape(-1, band_size).sum(axis=1).view(np.int64)
-            yield key, len(words), len(shingles), xxhash.xxh3_128_digest(shingles), signature, bands
+            digest = xxhash.xxh3_128_digest(shingles)
+            yield key, len(words), len(shingles), digest, signature, _parity(points), bands
 
     result = """id long, words long, size long, digest binary,
-        signature array<long>, bands array<long>"""
+        signature array<long>, parity binary, bands array<long>"""
     return map_rows(docs.select("id", "text"), sketch, result)
 
 
@@ -127,12 +143,39 @@ def estimate(signature: str, other: str) -> Column:
 
 def estimate_all(signatures: np.ndarray, others: np.ndarray) -> np.ndarray:
     """:func:`estimate` for every row of one array with every row of another."""
-    unequal = (signatures[:, None] ^ others).view(np.uint64)
-    planes = unequal.reshape(len(signatures), len(others), BITS, WORDS_PER_PLANE)
-    differing = np.bitwise_count(np.bitwise_or.reduce(planes, axis=2)).sum(axis=2)
+    left, right = (side.view(np.uint64).T.copy() for side in (signatures, others))
+    differing = np.zeros((len(signatures), len(others)), np.uint16)
+    for word in range(WORDS_PER_PLANE):
+        bits = slice(word, None, WORDS_PER_PLANE)
+        planes = map(np.bitwise_xor.outer, left[bits], right[bits])
+        differing += np.bitwise_count(reduce(np.bitwise_or, planes))
     return corrected(1 - differing / HASHES)
 
 
+def least_differences(parities: Sequence[bytes], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For pairs of places in ``parities``, how many shingles at least only one of the two has."""
+    sketches = [np.frombuffer(parity, np.uint64) for parity in parities]
+    widths = np.array([len(sketch) for sketch in sketches])
+    shared_widths, found = np.minimum(widths[left], widths[right]), np.zeros(len(left), int)
+    for width in np.flatnonzero(np.bincount(shared_widths)).tolist():
+        # Folding a sketch onto itself gives the very one that fewer bins would have given.
+        folded = np.zeros((len(sketches), width), np.uint64)
+        for place in np.flatnonzero(widths >= width):
+            np.bitwise_xor.reduce(sketches[place].reshape(-1, width), out=folded[place])
+        pairs, step = np.flatnonzero(shared_widths == width), PARITY_BYTES_AT_ONCE // (8 * width)
+        for lot in np.split(pairs, range(step, len(pairs), step)):
+            unequal = folded.take(left[lot], axis=0) ^ folded.take(right[lot], axis=0)
+            found[lot] = np.bitwise_count(unequal).sum(axis=1, dtype=np.uint32)
+    return found
+
+
+def _parity(shingles: np.ndarray) -> bytes:
+    fewest, most = PARITY_LIMITS
+    bins = min(max(1 << (PARITY_BITS * len(shingles) - 1).bit_length(), fewest), most)
+    counts = np.bincount((shingles >> np.uint64(32)).view(np.int64) & bins - 1, minlength=bins)
+    return np.packbits(counts.astype(np.uint8) & 1).tobytes()
+
+
 def _scrambled(values: np.ndarray) -> np.ndarray:
     """A one-to-one map of 64-bit numbers that lets every bit affect all others."""
     for multiplier in _ODD[:2]:
@@ -151,7 +194,7 @@ def _shingle_hashes(words: Sequence[bytes], width: int) -> np.ndarray:
 
 def _minima(shingles: np.ndarray) -> np.ndarray:
     """Scrambled, because the low bits of a product depend on few bits of the shingle."""
-    points = _scrambled(shingles).astype(np.uint32)[:, None]
+    points = shingles.astype(np.uint32)[:, None]
     minima = np.full(HASHES, np.iinfo(np.uint32).max, np.uint32)
     for start in range(0, len(points), SHINGLES_AT_ONCE):
         permuted = points[start : start + SHINGLES_AT_ONCE] * _PERMUTATIONS

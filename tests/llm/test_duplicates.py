@@ -6,7 +6,14 @@ import pytest
 
 from gridledger.llm import duplicates, queries
 from gridledger.llm.duplicates import drop_near_duplicates, find_near_duplicates
-from gridledger.llm.minhash import Likeness, estimate, estimate_all, shingle_sets, sketch_texts
+from gridledger.llm.minhash import (
+    Likeness,
+    estimate,
+    estimate_all,
+    least_differences,
+    shingle_sets,
+    sketch_texts,
+)
 from tests.llm.corpora import TEXTS, assert_equals_statement, prose, table, texts, words
 
 
@@ -109,6 +116,40 @@ def test_pages_of_one_template_are_compared_only_if_they_have_little_text_of_the
     assert {400, 402} <= tiled and len(tiled) < len(values) / 5
 
 
+def test_parity_sketches_of_any_lengths_never_overstate_a_difference():
+    values = [numbered(start, stop) for start in (0, 9, 30) for stop in (40, 250, 265, 300, 1100)]
+    sketches = sketch_texts(texts(*values).withColumnRenamed("doc_id", "id"), Likeness(words=1))
+    left, right = np.triu_indices(len(values))
+    found = least_differences([row.parity for row in sorted(sketches.collect())], left, right)
+    for a, b, bound in zip(left, right, found):
+        own, other = shingles(values[a], 1), shingles(values[b], 1)
+        assert bound <= len(own ^ other)
+        assert bound >= 0.7 * len(own ^ other) or len(own & other) < 0.7 * len(own | other)
+
+
+def test_filled_in_forms_are_compared_once_and_only_the_texts_of_close_ones_move(monkeypatch):
+    draw = random.Random(8)
+    answers = [draw.choices(range(30), k=50) for _ in range(300)]
+    # With 17 of the 50 fields in common, two forms are just alike enough.
+    answers += [answers[n][:n] + [-n] * (50 - n) for n in (15, 16, 17, 18)]
+    values = [
+        " ".join(f"w{at}" if at % 12 != 5 else f"f{at}v{own[at // 12]}" for at in range(600))
+        for own in answers
+    ]
+    map_groups, moved = duplicates.map_groups, []
+
+    def counting(rows, function, result):
+        moved.append((rows.columns[0], rows.count()))
+        return map_groups(rows, function, result)
+
+    monkeypatch.setattr(duplicates, "map_groups", counting)
+    found = sorted(find_near_duplicates(texts(*values), Likeness(2)).collect())
+    assert found == brute_force(values, Likeness(2))
+    assert [row.component_id for row in found[-4:]] == [300, 301, 17, 18]
+    assert sum(rows for step, rows in moved if step == "trial") < len(values) / 10
+    assert sum(rows for step, rows in moved if step == "tile") < 20 * len(values)
+
+
 def test_the_threshold_is_exact_and_odd_rows_have_defined_results():
     long = prose(1, 150_000)
     expected = [
