@@ -95,6 +95,20 @@ def repeat_as_mixed(docs: DataFrame, mix: Mix) -> DataFrame:
     return restore(_drawn(rows).selectExpr("row", f"explode(array_repeat(0, {copies}))"))
 
 
+def schedule_as_mixed(docs: DataFrame, mix: Mix) -> DataFrame:
+    """The rows of :func:`repeat_as_mixed`, each with its place in the schedule.
+
+    That is the ``epoch`` of its source, from 0, and the ascending ``slots`` in which it is read.
+    Texts are shuffled once to meet them. Columns of those two names are replaced, and others kept.
+    """
+    readings = mix.spans.groupBy(*_DOCUMENT, "epoch").agg(
+        F.sum("length").alias("taken"), F.sort_array(F.collect_list("slot")).alias("slots")
+    )
+    whole = join_group_values(readings, mix.documents, _DOCUMENT, "semi", "2 * taken >= size")
+    rows = set_aside(docs, doc_id=F.col("doc_id"), source=F.col("source"))
+    return restore(join_group_values(rows, materialize(whole), _DOCUMENT), "epoch", "slots")
+
+
 def _targets(sized: DataFrame, weights: DataFrame, total: int | None, max_epochs: int) -> DataFrame:
     """Fill the sources like vessels: each to its weight times one level, or else to its limit.
 

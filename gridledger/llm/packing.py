@@ -1,14 +1,15 @@
 """Tokenizing documents, and packing them into training sequences without needless cuts.
 
 Only documents longer than a sequence are cut (Ding et al., "Fewer truncations improve language
-modeling", 2024). The pieces are dealt into groups of bounded size, and each group is packed by
-best-fit decreasing. Nearly full bins are final. The others become the items of the next level,
-which has fewer groups, and so on up a tree. Only lengths take part in that, never the tokens.
+modeling", 2024). The pieces are ranked and split into groups of bounded size, and each group is
+packed by best-fit decreasing. Nearly full bins are final. The others become the items of the next
+level, which has fewer groups, and so on up a tree. Only lengths take part, never the tokens.
 """
 
 import math
 from array import array
 from bisect import bisect_left, insort
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
 from pathlib import Path
@@ -19,37 +20,59 @@ from pyspark.sql import functions as F
 from gridledger.llm.frames import restore, set_aside
 from gridledger.llm.tasks import map_batches, map_groups
 from gridledger.llm.token_ids import encode_batch, make_encoder
+from gridledger.operators.numbering import number_rows
 from gridledger.scratch import materialize, scratch_scope
 
 SEQUENCE_LENGTH = 2048
 ID_BYTES = 4
+# Where packing starts from small groups, those of each level are this many times as large.
+GROUP_GROWTH = 16
 
 
 def cut_documents(
-    docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_LENGTH, end_id: int = 0
+    docs: DataFrame,
+    tokenizer_file: str,
+    capacity: int = SEQUENCE_LENGTH,
+    end_id: int = 0,
+    carry: Sequence[str] = (),
+    slots: str | None = None,
 ) -> DataFrame:
     """Tokenize ``docs (doc_id, text)``, append ``end_id``, and cut after every ``capacity`` ids.
 
-    Gives ``doc_id, piece, start, length`` and ``ids``, as little-endian unsigned 32-bit numbers.
-    A null or empty text is ``end_id`` alone. Each row is a document of its own, even if its id is
-    null or repeated. No rows give no pieces, and other columns are ignored.
+    Gives ``doc_id, piece, start, length`` and ``ids``, as little-endian unsigned 32-bit numbers,
+    then the columns to ``carry`` along. ``slots`` names an array of the places in a schedule over
+    which a document is read; each piece then gets the ``slot`` in which its middle falls.
+
+    A null or empty text is ``end_id`` alone, and null or no slots give a null one. Each row is a
+    document of its own, even if its id is null or repeated. No rows give no pieces, and other
+    columns are ignored.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def cut(batches):
         encode, end = make_encoder(definition), array("I", [end_id]).tobytes()
         for batch in batches:
-            for doc_id, ids in zip(batch[0].to_pylist(), encode_batch(encode, batch[1])):
-                yield from _pieces(doc_id, ids + end, capacity)
+            columns = (column.to_pylist() for column in batch.columns[1:])
+            for ids, doc_id, places, *carried in zip(encode_batch(encode, batch[0]), *columns):
+                for *piece, middle in _pieces(ids + end, capacity):
+                    slot = places[int(middle * len(places))] if places else None
+                    yield doc_id, *piece, *carried, slot
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
+    places = (F.col(slots) if slots else F.lit(None)).cast("array<long>").alias("slot")
+    texts = docs.select("text", F.col("doc_id").cast("long"), places, *carry)
+    carried = "".join(f"`{name}` {data_type}, " for name, data_type in texts.dtypes[3:])
+    result = f"doc_id long, piece int, start long, length long, ids binary, {carried}slot long"
+    pieces = map_batches(texts, cut, result)
+    return pieces if slots else pieces.drop("slot")
 
 
-def _pieces(doc_id: int | None, ids: bytes, capacity: int) -> Iterator[tuple]:
-    for piece, start in enumerate(range(0, len(ids) // ID_BYTES, capacity)):
-        part = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
-        yield doc_id, piece, start, len(part) // ID_BYTES, part
+def _pieces(ids: bytes, capacity: int) -> Iterator[tuple]:
+    """Each piece's number, start, length and ids, and the share of the text before its middle."""
+    total = len(ids) // ID_BYTES
+    for piece, start in enumerate(range(0, total, capacity)):
+        length = min(capacity, total - start)
+        part = ids[start * ID_BYTES : (start + length) * ID_BYTES]
+        yield piece, start, length, part, (start + length / 2) / total
 
 
 def pack_pieces(
@@ -57,30 +80,48 @@ def pack_pieces(
     capacity: int = SEQUENCE_LENGTH,
     nearly_full: float = 0.99,
     group_size: int = 20_000,
+    order: Sequence[str] = (),
+    window: int | None = None,
+    apart: Sequence[str] = (),
 ) -> DataFrame:
     """Give each row a ``sequence_id``, and the ``offset`` at which its ``length`` tokens go there.
 
-    Sequences are gapless and hold at most ``capacity`` tokens. A task packs about ``group_size``
+    Sequences are gapless and hold at most ``capacity`` tokens. A task packs at most ``group_size``
     items at a time. Every level is written, so a lost executor cannot change a decision.
 
-    Repeated rows are each placed, and equal lengths in the order in which they were read. A row
-    whose length is null, negative or above ``capacity`` gets nulls. No rows give no sequences.
-    Other columns are kept, unless they bear the name of one of the two that are added.
+    Sequence ids rise with the ``order`` columns of their longest pieces. If a ``window`` is given,
+    each piece is first packed with only that many neighbours, so that it stays near its place.
+    Rows that agree in the columns to keep ``apart`` never share a sequence.
+
+    Ties go by a hash of a row's plain values, so the sequences depend on the rows alone, not on
+    their partitions. Repeated rows are each placed. A row whose length is null, negative or above
+    ``capacity`` gets nulls. No rows give no sequences. Other columns are kept, unless they bear the
+    name of one of the two that are added.
     """
-    numbered = materialize(
-        set_aside(pieces, item=F.monotonically_increasing_id(), size=F.col("length").cast("long"))
+    plain = [name for name, kind in pieces.dtypes if "<" not in kind and kind != "variant"]
+    handled = materialize(
+        set_aside(
+            pieces,
+            handle=F.monotonically_increasing_id(),
+            size=F.col("length").cast("long"),
+            turn=F.struct(F.lit(0), *order),
+            kin=F.array(*[F.xxhash64(*apart)] if apart else []).cast("array<long>"),
+        ).withColumn("draw", F.xxhash64(*(F.col("row")[name] for name in plain)))
     )
-    items = numbered.select("item", "size").where(F.col("size").between(0, capacity))
+    usable = handled.drop("row").where(F.col("size").between(0, capacity))
     with scratch_scope(pieces.sparkSession) as keep:
-        levels = _pack_levels(items, capacity, capacity * nearly_full, group_size)
+        # Handles follow the partitions, but decide only between rows that are alike anyway.
+        items = materialize(number_rows(usable, [], ["turn", "draw", "handle"], "item"))
+        sizes = window or group_size, group_size
+        levels = _pack_levels(items, capacity, capacity * nearly_full, *sizes)
         places = levels.pop()
         for level in reversed(levels):
             parents = places.selectExpr("item AS bin", "bin AS parent", "offset AS shift")
             places = level.join(parents, "bin", "left").selectExpr(
                 "item", "coalesce(parent, bin) AS bin", "offset + coalesce(shift, 0) AS offset"
             )
-        places = keep(places.selectExpr("item", "bin AS sequence_id", "offset"))
-    return restore(numbered.join(places, "item", "left"), "sequence_id", "offset")
+        places = keep(places.join(items, "item").selectExpr("handle", "bin sequence_id", "offset"))
+    return restore(handled.join(places, "handle", "left"), "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
@@ -99,31 +140,42 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 
 def _pack_levels(
-    items: DataFrame, capacity: int, enough: float, group_size: int
+    items: DataFrame, capacity: int, enough: float, size: int, largest_size: int
 ) -> list[DataFrame]:
     """Pack until one group has held all underfull bins, or their number has stopped falling."""
     levels, groups_before = [], math.inf
     while True:
-        groups = max(1, math.ceil(items.count() / group_size))
-        dealt = items.selectExpr(f"pmod(xxhash64({len(levels)}, item), {groups}) AS lot", "*")
-        packed = map_groups(
-            dealt, partial(_best_fit, capacity), "item long, bin long, offset long, fill long"
-        )
-        levels.append(materialize(packed))
+        count = max(items.count(), 1)
+        groups = math.ceil(count / size)
+        if levels and groups > 1:
+            items = number_rows(items, [], ["item"], "rank")
+        lot = f"({'rank' if levels else 'item'} - 1) div {math.ceil(count / groups)}"
+        dealt = items.selectExpr(f"{lot if groups > 1 else 0} AS lot", "item", "size", "kin")
+        result = "item long, bin long, offset long, fill long, kin array<long>"
+        levels.append(materialize(map_groups(dealt, partial(_best_fit, capacity), result)))
         if groups == 1 or groups >= groups_before:
             return levels
-        underfull = levels[-1].where("item = bin").where(F.col("fill") < enough)
-        items, groups_before = underfull.selectExpr("item", "fill AS size"), groups
+        items = levels[-1].where(F.col("fill") < enough).selectExpr("item", "fill AS size", "kin")
+        groups_before, size = groups, min(size * GROUP_GROWTH, largest_size)
+
 
+def _best_fit(
+    capacity: int, items: Sequence[int], sizes: Sequence[int], kins: Sequence[list[int]]
+) -> Iterator[tuple]:
+    """Put each item, largest first, where it leaves least room and meets none of its kin.
 
-def _best_fit(capacity: int, items: Sequence[int], sizes: Sequence[int]) -> Iterator[tuple]:
-    """Put each item, largest first, where it leaves least room. A bin is named for its first."""
-    rooms, places, fills = [], [], {}
-    for size, item in sorted(zip(sizes, items), key=lambda pair: (-pair[0], pair[1])):
+    A bin is named for its first item, whose row also tells the bin's fill and all kin in it.
+    """
+    rooms, places, fills, held = [], [], {}, defaultdict(set)
+    for size, item, kin in sorted(zip(sizes, items, kins), key=lambda row: (-row[0], row[1])):
         tightest = bisect_left(rooms, (size,))
+        while tightest < len(rooms) and not held[rooms[tightest][1]].isdisjoint(kin):
+            tightest += 1
         room, name = rooms.pop(tightest) if tightest < len(rooms) else (capacity, item)
         places.append((item, name, capacity - room))
         fills[name] = capacity - room + size
+        held[name].update(kin)
         if room > size:
             insort(rooms, (room - size, name))
-    return ((item, name, offset, fills[name]) for item, name, offset in places)
+    for item, name, offset in places:
+        yield item, name, offset, fills.get(item), list(held.get(item, ()))

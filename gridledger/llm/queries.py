@@ -29,6 +29,8 @@ from gridledger.session import PYTHON_SETTINGS, apply_defaults
 
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
+# How many neighbours in the schedule are packed together. Fewer keep it better, and pack worse.
+SCHEDULE_WINDOW = 128
 GOOD_SCORE = 0.5
 URL_RULES = (
     Rule(ALLOW, "com", "/"),
@@ -77,6 +79,24 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None) -> DataFram
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
+def scheduled_sequences(mixed: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """Pack documents in the order of their ``slots``, keeping a piece apart from its own repeats.
+
+    Every piece bears its ``source``, ``epoch`` and ``slot``. Documents that were never mixed lack
+    the last two, which are then null.
+    """
+    unmixed = {"epoch": F.lit(None).cast("int"), "slots": F.lit(None)}
+    docs = mixed.withColumns({name: unmixed[name] for name in unmixed if name not in mixed.columns})
+    tokenizer = tokenizer_file or _installed(PACKING_TOKENIZER)
+    pieces = cut_documents(docs, tokenizer, carry=["source", "epoch"], slots="slots")
+    return pack_pieces(
+        pieces.withColumn("ids_crc32", F.crc32("ids")),
+        order=["slot"],
+        window=SCHEDULE_WINDOW,
+        apart=["doc_id", "ids_crc32"],
+    )
+
+
 def hard_negatives(embeddings: DataFrame) -> DataFrame:
     """For every hundredth embedding, ten hard negatives for each of its five best positives."""
     vector = quantize_dense("embedding", 256).alias("vector")

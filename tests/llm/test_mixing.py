@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql.functions import col
 
 from gridledger.llm import queries
-from gridledger.llm.mixing import golden_step, mix_sources, repeat_as_mixed, word_count
+from gridledger.llm.mixing import (
+    golden_step,
+    mix_sources,
+    repeat_as_mixed,
+    schedule_as_mixed,
+    word_count,
+)
 from tests.llm.corpora import per_text, table
 
 SIZED = "doc_id long, source string, n long"
@@ -93,6 +99,36 @@ def test_every_prefix_of_the_schedule_has_the_target_proportions(planned):
         assert all(abs(seen[s] - length * totals[s] / len(order)) < 3 for s in totals)
 
 
+def test_the_schedule_is_that_of_a_loop_over_the_golden_ratio_points(planned):
+    usage, spans = planned
+    blocks = {row.source: math.ceil(round(row.target) / 32) for row in usage}
+    owners = [s for s in sorted(blocks, key=lambda s: s or "") for _ in range(blocks[s])]
+    step = golden_step(len(owners))
+    assert abs(step / len(owners) - 0.618) < 0.13
+    expected = {slot: owners[slot * step % len(owners)] for slot in range(len(owners))}
+    assert {span.slot: span.source for span in spans} == expected
+
+    # Read slot by slot, a source gives one document after the other, and epoch after epoch.
+    sizes, reading = {row.doc_id: row.size for row in usage}, {}
+    for span in sorted(spans):
+        epoch, doc_id, position = reading.get(span.source, (0, None, 0))
+        assert span.epoch >= epoch and span.start == position
+        assert not position or span.doc_id == doc_id
+        stop = span.start + span.length
+        reading[span.source] = span.epoch, span.doc_id, stop % sizes[span.doc_id]
+
+
+def test_scheduled_rows_bear_the_epoch_and_the_slots_of_their_spans(corpus, planned):
+    docs = table(f"{SIZED}, Epoch string, taken string", [(*row, "old", "mine") for row in corpus])
+    plan, slots = mix(docs, WEIGHTS, block_size=32), defaultdict(list)
+    for span in sorted(planned[1]):
+        slots[span.doc_id, span.epoch].append(span.slot)
+    scheduled = schedule_as_mixed(docs, plan).collect()
+    assert all(row.slots == slots[row.doc_id, row.epoch] for row in scheduled)
+    repeated = repeat_as_mixed(docs, plan).drop("Epoch").collect()
+    assert Counter(row[:-2] for row in scheduled) == Counter(repeated)
+
+
 def test_the_plan_depends_on_the_seed_but_not_on_partitions(corpus, planned):
     shuffled = table(SIZED, corpus[::-1]).repartition(5)
     assert set(mix(shuffled, WEIGHTS, block_size=32).spans.collect()) == set(planned[1])

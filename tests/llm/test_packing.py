@@ -1,7 +1,7 @@
 import math
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet
@@ -54,6 +54,58 @@ def test_an_item_goes_where_it_leaves_least_room():
     assert pack([14, 10, 9, 1], 20) == [[10, 9, 1], [14]]
 
 
+def best_fit_by_a_loop(lengths: list[int], capacity: int) -> list[list[int]]:
+    bins = []
+    for length in sorted(lengths, reverse=True):
+        if fitting := [held for held in bins if sum(held) + length <= capacity]:
+            max(fitting, key=sum).append(length)
+        else:
+            bins.append([length])
+    return sorted(bins)
+
+
+@pytest.mark.parametrize("longest", [30, 100])
+def test_one_group_is_packed_as_by_a_plain_best_fit_decreasing(longest):
+    lengths = random.Random(longest).choices(range(1, longest + 1), k=400)
+    # In this order, a tie between bins goes to the older one, as it does in the loop.
+    lengths.sort(reverse=True)
+    assert pack(lengths, 100, order=["number"]) == best_fit_by_a_loop(lengths, 100)
+
+
+def test_sequences_are_the_same_under_any_partitioning():
+    draw = random.Random(5)
+    rows = [(n // 3, n % 3, draw.randint(1, 70)) for n in range(1200)] + [(None, 0, 7)] * 600
+    schema = "doc_id long, piece int, length long"
+    tables = table(schema, rows).coalesce(1), table(schema, rows[::-1]).repartition(7)
+    one, other = (Counter(pack_pieces(pieces, 100, group_size=60).collect()) for pieces in tables)
+    assert one == other and one.total() == len(rows)
+
+
+def test_rows_to_keep_apart_never_meet_even_when_bins_are_merged():
+    pieces = table("text long, length long", [(n % 20, 1) for n in range(60)])
+    placed = pack_pieces(pieces, 100, group_size=20, window=2, order=["text"], apart=["text"])
+    found = placed.collect()
+    assert len({(row.sequence_id, row.text) for row in found}) == 60
+    assert len(sequences(found, 100)) <= 4
+
+
+def test_sequences_follow_the_order_of_their_pieces():
+    draw = random.Random(6)
+    pieces = table("turn long, length long", [(n, draw.randint(1, 50)) for n in range(1000)])
+    placed = pack_pieces(pieces, 100, nearly_full=0, order=["turn"], window=50).collect()
+    turns = [row.turn // 50 for row in sorted(placed, key=lambda row: row.sequence_id)]
+    assert turns == sorted(turns)
+
+
+def test_pieces_carry_columns_and_are_spread_over_the_slots_of_their_document():
+    rows = [(1, "a " * 29, "x", [3, 4, 8, 9, 20, 21]), (2, None, None, None), (3, "a", "y", [])]
+    docs = table(f"{TEXTS}, source string, places array<long>", rows)
+    file = tokenizer_file(WORD_TOKENIZER)
+    pieces = sorted(cut_documents(docs, file, 10, carry=["source"], slots="places").collect())
+    assert [row.source for row in pieces] == ["x", "x", "x", None, "y"]
+    assert [row.slot for row in pieces] == [4, 9, 21, None, None]
+
+
 def test_underfull_bins_of_different_groups_are_merged():
     assert pack([1] * 96, 100, group_size=4) == [[1] * 96]
 
