@@ -2,7 +2,8 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the corpus folder.
 All but the last return those rows with their columns unchanged, extra ones included, whatever their
-names. An empty table passes through all stages and stays empty. Texts are always read whole.
+names; mixing adds two, which carry its schedule on to packing. An empty table passes through all
+stages and stays empty. Texts are always read whole.
 """
 
 from argparse import ArgumentParser
@@ -14,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridledger import files
 from gridledger.llm import queries
 from gridledger.llm.duplicates import drop_near_duplicates
-from gridledger.llm.mixing import repeat_as_mixed
-from gridledger.llm.packing import pack_pieces
+from gridledger.llm.mixing import schedule_as_mixed
 from gridledger.scratch import scratch_scope
 from gridledger.session import start_session
 from gridledger.sources.versions import Versions
@@ -49,17 +49,20 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents, or repeat them up to three times, so that each source has its share of words.
 
-    Repeats keep their id. Null is a source of its own, and documents without words go.
+    Repeats keep their id. Every row gains its ``epoch`` and its ``slots`` in the schedule, which
+    replace columns of those names. Null is a source of its own, and documents without words go.
     """
-    return repeat_as_mixed(docs, queries.standard_mix(docs))
+    return schedule_as_mixed(docs, queries.standard_mix(docs))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row per piece of a document, with its token ``ids``, its sequence and its offset there.
 
-    Every repeat of a document is packed. A null or empty text is its end token alone.
+    Read in order of ``sequence_id``, sequences follow the schedule, so any stretch of them has
+    about the target shares. Every repeat of a document is packed, but never beside itself. A null
+    or empty text is its end token alone.
     """
-    return pack_pieces(queries.token_pieces(docs))
+    return queries.scheduled_sequences(docs)
 
 
 STAGES = [
