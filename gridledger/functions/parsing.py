@@ -4,37 +4,27 @@ from pyspark.sql import Column
 from pyspark.sql.functions import expr
 
 _DIGITS = r"\A\d+\z"
-# The cast checks a number's form, but would let other scripts' digits and control characters pass.
-_PLAIN = r"\A[-+. \d]*+\z"
-# The digits before and after the point, and the exponent.
-_PARTS = r"\A *+[-+]?(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([-+]?\d++))? *+\z"
-# No decimal type has as many digits as this on either side of the point.
-_BEYOND = 40
+_MONTH = r"\A\d{4}-\d\d\z"
+# These patterns do all the deciding, because more steps per number would make the generated code
+# too long to compile. The cast checks a number's form. This rules out what that lets pass: other
+# scripts' digits, control characters, and positive exponents that no text has the zeros to offset.
+_NUMBER = r"\A[-+. \d]*+(?:[eE](?:-\d++|\+?0*1?\d{1,9}) *)?\z"
+_START = r"\A *+[-+]?(?=\.?\d)"
+_ZERO = r"0*+\.?0*+(?:[eE][-+]?\d++)? *\z"
+# Rescaling 1e-999999999 would hang a task. But a negative exponent of more than n digits leaves
+# nothing of a number that has well under 10**n digits before its point.
+_VANISHING = "|".join(
+    rf"\d{{0,{min(10**n - 40, 2**31 - 1)}}}+(?:\.\d*+)?[eE]-0*+\d{{{n + 1},}}+ *\z"
+    for n in range(2, 11)
+)
+_NOUGHT = rf"{_START}(?=[.\d]*+[eE])(?:{_ZERO}|{_VANISHING})"
+# A 64-bit integer has at most 19 significant digits. With no more, 19 places show any fraction.
+_TOO_PRECISE = r"[-+. 0]*+[1-9](?:\.?\d){18}[.0]*+[1-9]"
 
 
 def parse_month(text: str) -> Column:
     """The first day of a month written exactly as ``YYYY-MM``."""
-    shaped = f"octet_length({text}) = 7 AND instr({text}, '-') = 5"
-    return expr(f"if({shaped}, try_cast({text} || '-01' AS date), NULL)")
-
-
-def _part(text: str, number: int) -> str:
-    return f"regexp_extract({text}, r'{_PARTS}', {number})"
-
-
-def _exponent(text: str) -> str:
-    return f"coalesce(try_cast({_part(text, 3)} AS double), 0)"
-
-
-def _decimal(text: str, decimal_type: str) -> str:
-    """Rescaling 1e-999999999 would hang a task, so an exponent beyond all digits decides alone."""
-    number = f"""CASE
-        WHEN {text} RLIKE r'{_PLAIN}' THEN {text}
-        WHEN NOT {text} RLIKE r'{_PARTS}' THEN NULL
-        WHEN {text} RLIKE '^[-+. 0]*+[eE]' THEN '0'
-        WHEN abs({_exponent(text)}) <= length({text}) + {_BEYOND} THEN {text}
-        WHEN {_exponent(text)} < 0 THEN '0' END"""
-    return f"try_cast({number} AS {decimal_type})"
+    return expr(f"if({text} RLIKE r'{_MONTH}', try_cast({text} || '-01' AS date), NULL)")
 
 
 def parse_decimal(text: str, decimal_type: str) -> Column:
@@ -42,17 +32,17 @@ def parse_decimal(text: str, decimal_type: str) -> Column:
 
     However long its digits and its exponent, too small a number is 0 and too large a one is null.
     """
-    return expr(_decimal(text, decimal_type))
+    number = f"if({text} RLIKE r'{_NOUGHT}', '0', if({text} RLIKE r'{_NUMBER}', {text}, NULL))"
+    return expr(f"try_cast({number} AS {decimal_type})")
 
 
 def parse_integer(text: str) -> Column:
     """A decimal number that is a 64-bit integer. Rounding an id would make it someone else's."""
-    significant = f"length(trim(TRAILING '0' FROM {_part(text, 1)} || {_part(text, 2)}))"
-    return expr(
-        f"""CASE WHEN {text} RLIKE r'{_DIGITS}' THEN try_cast({text} AS bigint)
-            WHEN {significant} <= greatest(length({_part(text, 1)}) + {_exponent(text)}, 0)
-            THEN try_cast({_decimal(text, "decimal(19,0)")} AS bigint) END"""
-    )
+    places = f"try_cast(try_cast({text} AS decimal(38,19)) AS string)"
+    # A number so small that it was rounded to 0 is left without any digit.
+    whole = f"trim(LEADING '0' FROM replace({places}, '.{'0' * 19}'))"
+    nonzero = rf"if({text} RLIKE r'\A(?!{_NOUGHT}|{_TOO_PRECISE}){_NUMBER}', {whole}, NULL)"
+    return expr(f"try_cast(if({text} RLIKE r'{_START}{_ZERO}', '0', {nonzero}) AS bigint)")
 
 
 def parse_id(text: str) -> Column:
