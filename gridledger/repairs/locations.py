@@ -104,9 +104,7 @@ def _coordinate_changes(
     plants: DataFrame, atlas: DataFrame, implausible: DataFrame | None = None
 ) -> list[Change]:
     """Give ``plants`` the coordinates of their last usable line, blanks included."""
-    lines = typed_atlas(
-        atlas.withColumn("payload", expr(as_payload(atlas.columns))), "latitude", "longitude"
-    )
+    lines = typed_atlas(atlas.selectExpr("*", "struct(*) AS line"), "latitude", "longitude")
     doubted = atlas.limit(0) if implausible is None else implausible
     judged = flag_groups(lines, doubted, ["line_no"], "implausible").selectExpr(
         "*",
@@ -116,7 +114,11 @@ def _coordinate_changes(
     last = keep_last(judged.where("reason IS NULL"), ["plant_id"], ["line_no"])
     placed = update_matching(plants, last.select("plant_id", "latitude", "longitude"), ["plant_id"])
     refused = judged.where("reason IS NOT NULL").selectExpr(
-        "'plant_atlas' AS source", "line_no AS seq", "plant_id", "reason", "payload"
+        "'plant_atlas' AS source",
+        "line_no AS seq",
+        "plant_id",
+        "reason",
+        f"{as_payload(['line.*'])} AS payload",
     )
     return [Replace("plants", placed), quarantine(refused)]
 
