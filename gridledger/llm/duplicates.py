@@ -45,8 +45,8 @@ CROWDED_TILES = 8
 CELL_SHINGLES = 250_000
 # And about this many documents. Around an anchor, smaller cells cost only copies of that one text.
 CROWD_CELL, ANCHOR_CELL = 256, 16
-# The rows of one bucket or one group of copies are joined in lots of this many.
-ROWS_PER_LOT = 500
+# The rows of one bucket or one group of copies are spread in lots of at least this many.
+ROWS_PER_LOT = 64
 
 _SKETCH = ["id", "words", "size", "signature", "parity"]
 
@@ -71,14 +71,13 @@ def find_near_duplicates(
     with scratch_scope(docs.sparkSession) as keep:
         sketches = materialize(sketch_texts(texts, likeness))
         labels = _components(sketches.where("size > 0"), texts, likeness, tile_side, cell_shingles)
-        smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
-        named = join_group_values(labels, smallest, ["component"]).withColumnRenamed("node", "id")
+        named = _with_anchors(labels.withColumnRenamed("node", "id"), "component")
         return keep(
             sketches.join(named, "id", "left").selectExpr(
                 "id AS doc_id",
                 "size AS n_shingles",
-                "coalesce(smallest, id) AS component_id",
-                "coalesce(smallest, id) = id AS kept",
+                "coalesce(anchor, id) AS component_id",
+                "coalesce(anchor, id) = id AS kept",
             )
         )
 
@@ -266,7 +265,8 @@ def _tiles(unsettled: DataFrame, described: DataFrame, side: int) -> DataFrame:
     The members outside a bucket's largest side fill its first blocks. The rest, which need not meet
     each other, fill the later ones, and are sent only to the tiles of the first.
     """
-    first, later = f"ceil(outside / {side:d})", f"ceil(inside / {side:d})"
+    first = f"ceil(outside / {side:d})"
+    later = f"ceil(inside / least({side:d}, greatest(outside, {ROWS_PER_LOT})))"
     blocks = unsettled.selectExpr(
         "id",
         "bucket",

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 # A table of one or two numbers per row is broadcast up to this many rows, about 100 MB.
 BROADCAST_ROWS = 4_000_000
-SALTED_KEYS = 1000
+# How many keys are split for a join, and into how many lots per shuffle partition at most.
+SALTED_KEYS, LOTS_PER_PARTITION = 1000, 8
 # Ids drawn per range. The weights of the ranges then vary by about a sixth.
 DRAWS_PER_RANGE = 32
 
@@ -45,7 +46,9 @@ def join_salted(
     which bounds what is broadcast; no other can have as much as a thousandth of the rows.
     """
     large = sizes.where(F.col("count") > rows_per_lot).orderBy(F.desc("count")).limit(SALTED_KEYS)
-    found = large.select(F.xxhash64(key), F.ceil(F.col("count") / rows_per_lot)).collect()
+    most = LOTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = F.expr(f"least(ceil(count / {rows_per_lot:d}), {most})")
+    found = large.select(F.xxhash64(key), wanted).collect()
     if not found:
         return rows.join(values, key, how)
     known = pa.table(list(zip(*found)), ["_hash", "_lots"])
