@@ -44,6 +44,8 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
 _SERIAL_NUMBER = re.compile(r"[-_]\d+")
+# Python refuses to read very long numbers. Eight significant digits already exceed all code points.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
 
 
 @dataclass(eq=False)
@@ -56,6 +58,8 @@ class Element:
     start: int
     # Whether its own tag or attributes say that it is no part of the article.
     marked: bool = False
+    # What it stands for: its tag, unless an attribute declares it an article or the main content.
+    role: str = ""
     stop: int = 0
     content: int = 0
     # Its characters other than white space, and those of them that are in links.
@@ -78,7 +82,7 @@ class Page:
         # For each open element: itself, what its content hash will cover, and its children's names.
         self._open = [(self.root, [], {})]
         self._depths = Counter()
-        self._in_link = False
+        self._in_link, self._open_articles = False, 0
         first, *parts = _TOKEN.split(html)
         self._add_text(first)
         for closes, tag, attributes, text in zip(*(parts[n::5] for n in range(1, 5))):
@@ -92,7 +96,9 @@ class Page:
             self._close()
 
     def _add_text(self, text: str) -> None:
-        self.texts.append(text := unescape(text))
+        if "&" in text:
+            text = unescape(_LONG_REFERENCE.sub(r"&#\1", text))
+        self.texts.append(text)
         if letters := "".join(text.split()):
             element, hashed, _ = self._open[-1]
             hashed.append(letters)
@@ -104,7 +110,7 @@ class Page:
             self.texts.append(" " if tag == "br" else None)
             return
         self._in_link = self._in_link or tag == "a" and "href" in attributes.lower()
-        name, marked = _described(tag, attributes, self._depths["article"] > 0)
+        name, marked, role = _described(tag, attributes, self._open_articles > 0)
         if tag in _BLOCKS:
             ended = ["p", *_ENDS.get(tag, "").split()]
             while self._open[-1][0].tag in ended:
@@ -116,9 +122,10 @@ class Page:
         if tag == "div":
             names[name] = names.get(name, 0) + 1
             name += f" {names[name]}"
-        element = Element(tag, parent, _hash(f"{parent.place} {name}"), len(self.texts), marked)
-        self._open.append((element, [tag], {}))
+        place = _hash(f"{parent.place} {name}")
+        self._open.append((Element(tag, parent, place, len(self.texts), marked, role), [tag], {}))
         self._depths[tag] += 1
+        self._open_articles += role == "article"
 
     def _end_tag(self, tag: str) -> None:
         self._in_link = self._in_link and tag != "a" and tag not in _BLOCKS
@@ -129,6 +136,7 @@ class Page:
     def _close(self) -> None:
         element, hashed, _ = self._open.pop()
         self._depths[element.tag] -= 1
+        self._open_articles -= element.role == "article"
         element.stop, element.content = len(self.texts), _hash(" ".join(hashed))
         if element.tag in _BLOCKS:
             self.texts.append(None)
@@ -140,20 +148,20 @@ class Page:
             parent.children.append(element)
             parent.chars += element.chars
             parent.linked += element.linked
-            parent.has_title |= element.has_title or element.tag in ("h1", "main")
+            parent.has_title |= element.has_title or element.role in ("h1", "main")
 
     def is_furniture(self, element: Element) -> bool:
         """A mark doesn't count on a wrapper, such as a form, around the title and most text."""
         return element.marked and not (element.has_title and 2 * element.chars > self.root.chars)
 
     def articles(self) -> list[Element]:
-        """The outermost ``article`` elements outside of furniture, or else the ``main`` ones."""
+        """The outermost articles, by tag or role, outside of furniture; or else the main part."""
         found, pending = {"article": [], "main": []}, [self.root]
         while pending:
             element = pending.pop()
             if not self.is_furniture(element):
-                found.get(element.tag, []).append(element)
-                pending += element.children if element.tag != "article" else []
+                found.get(element.role, []).append(element)
+                pending += element.children if element.role != "article" else []
         return found["article"] or found["main"][:1]
 
 
@@ -161,15 +169,17 @@ def _hash(text: str) -> int:
     return xxh3_64_intdigest(text.encode()) >> 1
 
 
-def _described(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
-    """An element's name among its siblings, and whether it is marked as furniture."""
+def _described(tag: str, attributes: str, in_article: bool) -> tuple[str, bool, str]:
+    """An element's name among its siblings, whether it is marked as furniture, and its role."""
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(values[key] for key in ("class", "id", "role") if key in values)
+    declared = tag in CONTAINERS and values.get("role") in ("article", "main")
+    role = values["role"] if declared else tag
     # An article's own header holds its title, and its class names may list any topic.
     marked = (
         tag in _FURNITURE_TAGS
         or "hidden" in values
         or (not in_article and "header" in [tag, *names.replace("site-", "").split()])
-        or bool(_FURNITURE_NAME.search(names.partition(" ")[0] if tag == "article" else names))
+        or bool(_FURNITURE_NAME.search(names.partition(" ")[0] if role == "article" else names))
     )
-    return f"{tag}.{_SERIAL_NUMBER.sub('', names.partition(' ')[0])}", marked
+    return f"{tag}.{_SERIAL_NUMBER.sub('', names.partition(' ')[0])}", marked, role

@@ -89,8 +89,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     """Add to ``pages (url, html)`` their main ``text``, by default with their own templates.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
-    joined in page order by line feeds. ``template_chars`` tells how many characters other than
-    white space the site's template took away.
+    joined in page order by line feeds. A reference beyond the last code point becomes U+FFFD.
+    ``template_chars`` tells how many characters other than white space the template took away.
 
     Null or empty html gives empty text. A page with a null or hostless URL goes by markup alone.
     Long and deeply nested pages are read whole. Repeated rows each get the same text, and no rows

@@ -6,6 +6,8 @@ from html import unescape
 
 import pyarrow.parquet
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from gridledger.llm import queries, templates
 from gridledger.llm.markup import Page
@@ -27,8 +29,8 @@ def site(host: str, articles: list[str]) -> list[tuple]:
     return [(n, f"http://{host}/{n}", unmarked_page(n, text)) for n, text in enumerate(articles)]
 
 
-def extracted(rows: list[tuple], **settings) -> list[str]:
-    found = extract_main_text(table(PAGES, rows).repartition(3), **settings).collect()
+def extracted(rows: list[tuple], **options) -> list[str]:
+    found = extract_main_text(table(PAGES, rows).repartition(3), **options).collect()
     texts = {row[:3]: row.text for row in found}
     assert len(found) == len(rows)
     return [texts[row] for row in rows]
@@ -153,3 +155,36 @@ def test_the_samples_come_out_the_same_when_their_markup_gives_nothing_away(data
     telling = re.compile(r'(?<=[</])(?:nav|article|footer|div class="ad")>')
     rows = [(n, url, telling.sub("div>", html).replace("href", "x")) for n, url, html, _ in samples]
     assert extracted(rows) == [text for *_, text in samples]
+
+
+def test_a_character_reference_is_read_by_its_value_however_long_it_is():
+    zeros = "0" * 5000
+    references = ["9" * 5000, f"{zeros}65", zeros, "0001114111000", f"x{zeros}42"]
+    rows = [(n, "http://a.example/", f"<p>a &#{digits};{n}") for n, digits in enumerate(references)]
+    assert extracted(rows) == ["a \ufffd0", "a A1", "a \ufffd2", "a \ufffd3", "a B4"]
+
+
+@pytest.mark.parametrize(
+    ("html", "expected"),
+    [
+        ("<div>Offer</div><div role=main><p>Body</div><div>Terms</div>", "Body"),
+        ("<header>Site</header><div role=article><header>Title</header>Body</div>", "Title\nBody"),
+        ("<div ROLE='Article'>Body</div><div class=comment role=article>Reply</div>", "Body"),
+        ("<p>Lead <span role=main>and</span> body", "Lead and body"),
+    ],
+)
+def test_a_role_declares_the_article_as_a_tag_does(html, expected):
+    assert main_text(Page(html), {})[0] == expected
+
+
+SCRAPS = "< > </ /> <!-- --> <p <div <li <td <a <article <script div p role=main class=ad = ' & &#9"
+
+
+@settings(max_examples=500)
+@given(st.lists(st.sampled_from([*SCRAPS.split(), " ", "\n", "word"]), max_size=40).map("".join))
+def test_any_soup_gives_trimmed_lines_even_if_all_of_it_is_template(html):
+    page = Page(html)
+    everything = {h: (9, e.chars) for e in page.elements for h in (e.place, e.content)}
+    for template in {}, everything:
+        lines = main_text(page, template)[0].splitlines()
+        assert all(line and line == " ".join(line.split()) for line in lines)
