@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 
 from gridledger.llm.strassen import inner_products
 from gridledger.operators.groups import keep_first, top_per_group
-from gridledger.scratch import materialize
+from gridledger.scratch import materialize, measure
 
 # Anchors and candidates of one multiplication, whose scores then fit the processor's cache.
 TILE_ANCHORS, TILE_CANDIDATES = 128, 2048
+# A block has about this many components at most, or 32 MB, so wide vectors make for fewer rows.
+BLOCK_COMPONENTS = 1 << 22
 
 _ROW = ["id", "label", "vector"]
 _MATCH = ["anchor_id", "positive_id", "positive_score", "match_id", "score"]
@@ -73,9 +75,10 @@ def mine_hard_negatives(
         F.col("vector").cast("array<long>"),
         is_anchor.alias("is_anchor"),
     ).where("id IS NOT NULL AND label IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
-    candidates = materialize(keep_first(typed, ["id"], ["label", "vector", "is_anchor DESC"]))
-    anchors = materialize(candidates.where("is_anchor"))
-    blocks = [max(1, math.ceil(side.count() / block_size)) for side in (anchors, candidates)]
+    distinct = keep_first(typed, ["id"], ["label", "vector", "is_anchor DESC"])
+    candidates, down = _in_blocks(distinct, block_size)
+    anchors, across = _in_blocks(candidates.where("is_anchor"), block_size)
+    blocks = [across, down]
     best = _sweep(anchors.selectExpr("*", _ANY_SCORE), candidates, blocks, _Sweep(positives, True))
     asking = anchors.join(materialize(_windows(best, *window_percent)), "id")
     return _sweep(asking, candidates, blocks, _Sweep(negatives, False)).selectExpr(
@@ -88,6 +91,14 @@ def mine_hard_negatives(
     )
 
 
+def _in_blocks(rows: DataFrame, block_size: int) -> tuple[DataFrame, int]:
+    """A written copy of ``rows``, and how many blocks their number and their components need."""
+    components = f"sum(size(vector)) / {BLOCK_COMPONENTS}"
+    needed = f"ceil(greatest(1, count(*) / {block_size:d}, {components}))"
+    watched, measured = measure(rows, blocks=needed)
+    return materialize(watched), measured().get("blocks", 1)
+
+
 def _windows(positives: DataFrame, least: int, most: int) -> DataFrame:
     """Per anchor, the whole scores between which each positive wants its negatives."""
     low, high = (f"CAST(score AS decimal(19)) * {percent:d} / 100" for percent in (least, most))

@@ -98,3 +98,14 @@ def test_the_sample_embeddings_give_the_triples_of_brute_force(spark, data_root)
     ]
     found = queries.hard_negatives(queries.read_table(spark, data_root / "sf0.1", "embeddings"))
     assert sorted(found.collect()) == brute_force(rows, 100)
+
+
+def test_wide_vectors_are_dealt_into_more_blocks_with_the_same_triples(monkeypatch, count_rows):
+    draw = random.Random(5)
+    rows = [(key, draw.choice("ab"), draw.choices(range(-2, 4), k=200)) for key in range(120)]
+    results, shuffled = [], []
+    for components in 120 * 200, 10 * 200:
+        monkeypatch.setattr(negatives, "BLOCK_COMPONENTS", components)
+        shuffled.append(count_rows(lambda: results.append(mine(rows, 3)))["shuffled"])
+    assert results[0] == results[1] == brute_force(rows, 3) != []
+    assert shuffled[1] > 1.2 * shuffled[0]
