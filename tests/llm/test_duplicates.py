@@ -1,7 +1,9 @@
 import random
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow.parquet
 import pytest
 
 from gridledger.llm import duplicates, queries
@@ -194,3 +196,37 @@ def test_no_documents_give_no_rows():
 
 def test_the_query_equals_its_statement(data_root):
     assert_equals_statement(queries.near_duplicates, data_root / "sf0.01", "documents")
+
+
+def exact_components(docs: list[dict], likeness: Likeness) -> dict[int, int]:
+    """Each document's component, from a count of the shingles that it shares with every other."""
+    holders, sizes, groups = defaultdict(list), {}, {}
+    for doc in docs:
+        key, text = doc["doc_id"], (doc["text"] or "").encode().lower()
+        own = set(map(hash, shingles(text, likeness.words) - {()}))
+        sizes[key], groups[key] = len(own), {key}
+        shared = Counter(other for shingle in own for other in holders[shingle])
+        for other, common in shared.items():
+            if 100 * common >= likeness.percent * (len(own) + sizes[other] - common):
+                joined = groups[key] | groups[other]
+                groups |= dict.fromkeys(joined, joined)
+        for shingle in own:
+            holders[shingle].append(key)
+    return {key: min(group) for key, group in groups.items()}
+
+
+def test_five_word_shingles_find_every_group_of_the_sample_corpus(spark, data_root):
+    path = str(data_root / "sf0.1" / "documents.parquet")
+    expected = exact_components(pyarrow.parquet.read_table(path).to_pylist(), Likeness())
+    assert sum(key != component for key, component in expected.items()) > 500
+    found = find_near_duplicates(spark.read.parquet(path)).select("doc_id", "component_id")
+    assert dict(found.collect()) == expected
+
+
+def test_pairs_right_at_the_threshold_are_all_linked_and_those_just_below_never():
+    """Texts of 90 shingles that are 10 words apart share 80 of 100; 11 apart, 79 of 101."""
+    shifts = [10, 11] * 2000
+    starts = [1000 * pair + at for pair, shift in enumerate(shifts) for at in (0, shift)]
+    found = find_near_duplicates(texts(*(numbered(start, start + 94) for start in starts)))
+    dropped = found.where("NOT kept").select("doc_id", "component_id")
+    assert dict(dropped.collect()) == {first + 1: first for first in range(0, len(starts), 4)}
