@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridledger.llm.audit import audit_filters, flag_later_copies
 from gridledger.llm.duplicates import find_near_duplicates
+from gridledger.llm.frames import join_salted
 from gridledger.llm.language import fit_languages, identify_language
 from gridledger.llm.minhash import Likeness
 from gridledger.llm.mixing import Mix, mix_sources, word_count
@@ -31,6 +32,8 @@ COUNTING_VOCABULARY = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 # How many neighbours in the schedule are packed together. Fewer keep it better, and pack worse.
 SCHEDULE_WINDOW = 128
+# The revisits of one response meet it in lots of this many.
+REVISITS_PER_LOT = 256
 GOOD_SCORE = 0.5
 URL_RULES = (
     Rule(ALLOW, "com", "/"),
@@ -167,7 +170,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = records.where("record_type = 'response'")
     originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to")
     revisits = records.where("record_type = 'revisit'").select("page_id", "record_type", "holder")
-    resolved = responses.unionByName(revisits.join(originals, "holder", "left"), True)
+    sizes, spread = revisits.groupBy("holder").count(), F.col("page_id")
+    traced = join_salted(revisits, originals, "holder", sizes, spread, REVISITS_PER_LOT, "left")
+    resolved = responses.unionByName(traced, allowMissingColumns=True)
     return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

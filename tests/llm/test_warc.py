@@ -131,3 +131,10 @@ def test_files_roll_under_the_default_sizes(spark, tmp_path):
     pages = spark.range(160).selectExpr("id AS page_id", "'' AS url", f"{noise} AS html")
     names = sorted(row.file[:11] for row in write_warc(pages, tmp_path / "archive").collect())
     assert names == ["00000-00000", "00000-00001"]
+
+
+def test_a_payload_that_most_pages_share_is_traced_for_each_of_them(spark, tmp_path):
+    rows = [(n, f"http://a.example/{n}", "x" * 1000 + str(n % 4 == 0 and n)) for n in range(1200)]
+    table("page_id long, url string, html string", rows).write.parquet(f"{tmp_path}/pages.parquet")
+    found = queries.archived_pages(spark, str(tmp_path)).select("page_id", "refers_to").collect()
+    assert sorted(found) == [(n, 1199 if n % 4 and n < 1199 else None) for n in range(1200)]
