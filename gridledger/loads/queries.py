@@ -45,7 +45,7 @@ _TAXONOMY_HEADER = {
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plant of a warehouse built from the raw inputs alone, with what it holds."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     build.build_warehouse(warehouse, DataFolder(spark, data_dir))
     counted = warehouse["plants"].join(build.rows_per_plant(warehouse), "plant_id", "left")
     return counted.fillna(0, ["generators", "intervals", "facts", "classified_facts"])
@@ -59,14 +59,14 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, by: taxonomy.NamedBy =
 
 def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts and control totals of the stored tables, copied into a warehouse and reopened."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     build.create_warehouse(warehouse, DataFolder(spark, data_dir))
     return build.table_sizes(Warehouse(spark, warehouse.root))
 
 
 def load_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of all six lookups, filled from the code lists."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     lookups.load_lookups(warehouse, DataFolder(spark, data_dir)["facet_values"])
     return append_rows(
         lookups.lookup_rows(warehouse, table).selectExpr(

@@ -64,7 +64,7 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_lookup_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lookup texts, fuel labels and units are too long for a relational database."""
-    folder, filled = DataFolder(spark, data_dir), scratch_warehouse(spark)
+    folder, filled = DataFolder(spark, data_dir), scratch_warehouse(spark, data_dir)
     lookups.load_lookups(filled, folder["facet_values"])
     tables = {name: filled[name] for name in lookups.LOOKUP_FACETS}
     fuels = folder["fuels"].union(lookups.further_fuels(folder, folder["facet_values"]))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridledger import files
 from gridledger.schemas import INPUTS, LOOKUPS, STORED, TABLES
 from gridledger.scratch import materialize, scratch_path
+from gridledger.sizes import buckets_for
 from gridledger.sources import responses
 from gridledger.sources.csv_files import read_atlas_csv, read_taxonomy_csv
 from gridledger.sources.versions import VERSIONS_FOLDER
@@ -85,13 +86,14 @@ class DataFolder:
         return [name.removesuffix(".parquet") for name in found]
 
 
-def scratch_warehouse(spark: SparkSession) -> Warehouse:
-    """An empty warehouse that lasts until the application ends."""
-    return Warehouse(spark, scratch_path(spark, "warehouse"))
+def scratch_warehouse(spark: SparkSession, data_dir: str, base: dict | None = None) -> Warehouse:
+    """A warehouse that lasts until the application ends, with buckets to suit a folder's size."""
+    buckets = buckets_for(files.size(spark, str(data_dir)))
+    return Warehouse(spark, scratch_path(spark, "warehouse"), buckets, base)
 
 
 def trial_run(spark: SparkSession, data_dir: str) -> tuple[DataFolder, Warehouse]:
     """A folder's inputs, and a scratch warehouse that starts from the folder's stored tables."""
     folder = DataFolder(spark, data_dir)
     base = {name: partial(getitem, folder, name) for name in folder.stored_names()}
-    return folder, Warehouse(spark, scratch_path(spark, "warehouse"), base=base)
+    return folder, scratch_warehouse(spark, data_dir, base)

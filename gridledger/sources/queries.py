@@ -72,6 +72,6 @@ def read_production_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def production_by_year_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts written to a warehouse and read back, each with the ``year`` it lies in."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     warehouse.commit(Replace("production", DataFolder(spark, data_dir)["production"]))
     return warehouse["production"]

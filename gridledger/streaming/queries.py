@@ -20,7 +20,7 @@ def _fields(feed: DataFrame, fields: list[str]) -> DataFrame:
 
 def ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each plant has in a new warehouse after loading all responses batch by batch."""
-    inputs, warehouse = DataFolder(spark, data_dir), scratch_warehouse(spark)
+    inputs, warehouse = DataFolder(spark, data_dir), scratch_warehouse(spark, data_dir)
     job = partial(responses.ingest_incremental, warehouse, facets=inputs["facet_values"])
     replay(inputs["feed_responses"], "response_id", job)
     return rows_per_plant(warehouse).drop("classified_facts")

@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql.functions import expr
 
+from gridledger import files, sizes
 from gridledger.scratch import materialize, scratch_path, scratch_scope, temp_table
 from gridledger.session import run_together
 from gridledger.sizes import buckets_for
@@ -122,6 +123,14 @@ def test_buckets_follow_the_volume_of_input():
     assert [buckets_for(size) for size in (0, 1 << 40, 1 << 50)] == [4, 256, 4096]
 
 
+def test_a_trial_run_has_as_many_buckets_as_its_folder_calls_for(spark, data_root, monkeypatch):
+    folder = str(data_root / "sf0.001")
+    monkeypatch.setattr(sizes, "INPUT_BYTES_PER_BUCKET", files.size(spark, folder) // 9)
+    _, warehouse = trial_run(spark, folder)
+    stock(warehouse, production=facts(*((plant, "2020-01", 1, 3, 3) for plant in range(200))))
+    assert len({file.parent for file in local_files(warehouse["production"])}) == 9
+
+
 def test_an_upsert_rewrites_only_the_buckets_it_touches(warehouse):
     stored = [(plant, "G1", "OP", "2020-01", "2020-06") for plant in range(20)]
     stock(warehouse, status_intervals=intervals(*stored, (3, "G1", "SB", "2020-07", "2020-08")))
