@@ -86,9 +86,11 @@ class DataFolder:
         return [name.removesuffix(".parquet") for name in found]
 
 
-def scratch_warehouse(spark: SparkSession, data_dir: str, base: dict | None = None) -> Warehouse:
-    """A warehouse that lasts until the application ends, with buckets to suit a folder's size."""
-    buckets = buckets_for(files.size(spark, str(data_dir)))
+def scratch_warehouse(
+    spark: SparkSession, data_dir: str | None = None, base: dict | None = None
+) -> Warehouse:
+    """A warehouse that lasts until the application ends, with buckets to suit any ``data_dir``."""
+    buckets = buckets_for(files.size(spark, str(data_dir)) if data_dir else 0)
     return Warehouse(spark, scratch_path(spark, "warehouse"), buckets, base)
 
 
