@@ -11,6 +11,7 @@ from gridledger.loads.lookups import state_codes
 from gridledger.operators.groups import flag_groups, keep_last, latest_non_null
 from gridledger.operators.merging import resolve_code, update_matching
 from gridledger.scratch import materialize
+from gridledger.session import run_together
 from gridledger.sources.changes import Change, Replace
 from gridledger.sources.csv_files import typed_atlas
 from gridledger.sources.quarantine import as_payload, quarantine
@@ -100,10 +101,10 @@ def backfill_counties_from_feed(warehouse: Warehouse, feed: DataFrame) -> DataFr
     return placed.select("plant_id", "source_month")
 
 
-def _coordinate_changes(
-    plants: DataFrame, atlas: DataFrame, implausible: DataFrame | None = None
-) -> list[Change]:
-    """Give ``plants`` the coordinates of their last usable line, blanks included."""
+def _coordinates(
+    atlas: DataFrame, implausible: DataFrame | None = None
+) -> tuple[DataFrame, Change]:
+    """The coordinates of each plant's last usable line, blanks included, and the refused lines."""
     lines = typed_atlas(atlas.selectExpr("*", "struct(*) AS line"), "latitude", "longitude")
     doubted = atlas.limit(0) if implausible is None else implausible
     judged = flag_groups(lines, doubted, ["line_no"], "implausible").selectExpr(
@@ -112,7 +113,6 @@ def _coordinate_changes(
             WHEN implausible THEN 'implausible_coordinate' END AS reason""",
     )
     last = keep_last(judged.where("reason IS NULL"), ["plant_id"], ["line_no"])
-    placed = update_matching(plants, last.select("plant_id", "latitude", "longitude"), ["plant_id"])
     refused = judged.where("reason IS NOT NULL").selectExpr(
         "'plant_atlas' AS source",
         "line_no AS seq",
@@ -120,7 +120,7 @@ def _coordinate_changes(
         "reason",
         f"{as_payload(['line.*'])} AS payload",
     )
-    return [Replace("plants", placed), quarantine(refused)]
+    return last.select("plant_id", "latitude", "longitude"), quarantine(refused)
 
 
 def attach_coordinates(
@@ -131,18 +131,24 @@ def attach_coordinates(
     Lines whose ``line_no`` is among the ``implausible`` are quarantined too. Returns the plants,
     and whether each was ``matched``.
     """
-    plants, refused = _coordinate_changes(warehouse["plants"], atlas, implausible)
-    warehouse.commit(plants, refused)
-    return plants.rows
+    coordinates, refused = _coordinates(atlas, implausible)
+    plants = update_matching(warehouse["plants"], coordinates, ["plant_id"])
+    warehouse.commit(Replace("plants", plants), refused)
+    return plants
 
 
 def atlas_changes(warehouse: Warehouse, atlas: DataFrame, facets: DataFrame) -> list[Change]:
     """Both counties and coordinates from the atlas, in one write of the plants."""
     plants = warehouse["plants"]
-    moved = materialize(atlas_counties(plants, atlas, facets).where("outcome = 'fixed'"))
+    moved, (coordinates, refused) = run_together(
+        warehouse.spark,
+        lambda: materialize(atlas_counties(plants, atlas, facets).where("outcome = 'fixed'")),
+        lambda: _coordinates(atlas),
+    )
     counties = respell_counties(plants, moved).select("plant_id", "state", "county_name")
     located = update_matching(plants, counties, ["plant_id"]).drop("matched")
-    return [*_coordinate_changes(located, atlas), missing_counties(warehouse, moved, "plant_id")]
+    placed = Replace("plants", update_matching(located, coordinates, ["plant_id"]))
+    return [placed, refused, missing_counties(warehouse, moved, "plant_id")]
 
 
 def repair_plant_locations(
