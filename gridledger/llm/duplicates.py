@@ -14,6 +14,7 @@ Pairs are never listed. For trying, documents that have the same neighbours are
 of bounded size. A trial holds the texts of at most two cells, and reports only a spanning forest.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -21,7 +22,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.llm.frames import broadcast_if_few, join_salted, restore, set_aside
+from gridledger.llm.frames import (
+    LOTS_PER_PARTITION,
+    broadcast_if_few,
+    join_salted,
+    restore,
+    set_aside,
+)
 from gridledger.llm.minhash import (
     Likeness,
     estimate,
@@ -37,7 +44,7 @@ from gridledger.operators.groups import join_group_values, keep_first
 from gridledger.scratch import materialize, materialize_all, scratch_scope
 from gridledger.session import run_together
 
-# Signatures along one side of a tile.
+# Signatures along one side of a tile, at most.
 TILE_SIDE = 512
 # With more tiles than this along its side, a bucket costs more to tile than to count its shingles.
 CROWDED_TILES = 8
@@ -144,7 +151,7 @@ def _components(
         .selectExpr("*", "component != crowd AS fringe")
     )
     described = _in_cells(crowds, ["crowd", "fringe"], cell_shingles, CROWD_CELL)
-    merges = materialize(links(_tiles(unsettled, described, tile_side)))
+    merges = materialize(links(_tiles(unsettled, described, _even_side(unsettled, tile_side))))
     return labels if merges.isEmpty() else _merged(labels, connected_components(merges))
 
 
@@ -259,6 +266,16 @@ def _shared_shingles(texts: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
+def _even_side(unsettled: DataFrame, longest: int) -> int:
+    """A tile side that leaves every task several tiles, so that a lone crowd keeps them all busy.
+
+    Smaller tiles move more copies of each sketch, so they are only for when tasks would be idle.
+    """
+    meetings = unsettled.agg(F.expr("sum(double(outside))")).first()[0] or 0
+    tasks = int(unsettled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(int(math.sqrt(meetings / tasks / LOTS_PER_PARTITION)), ROWS_PER_LOT), longest)
+
+
 def _tiles(unsettled: DataFrame, described: DataFrame, side: int) -> DataFrame:
     """Deal out the buckets so that any two members of different sides meet in a tile.
 

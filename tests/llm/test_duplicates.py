@@ -1,6 +1,6 @@
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow.parquet
@@ -152,6 +152,23 @@ def test_filled_in_forms_are_compared_once_and_only_the_texts_of_close_ones_move
     assert sum(rows for step, rows in moved if step == "tile") < 20 * len(values)
 
 
+def test_a_lone_crowd_is_tiled_for_all_tasks_and_every_pair_still_meets(spark):
+    crowd = spark.range(600).selectExpr(
+        "id", "0L bucket", "if(id < 200, 0L, id) side", "0L largest", "200L inside", "400L outside"
+    )
+    side = duplicates._even_side(crowd, duplicates.TILE_SIDE)
+    across, down = defaultdict(list), defaultdict(list)
+    for row in duplicates._tiles(crowd, crowd.select("id"), side).collect():
+        across[row.tile] += [row.id] * row.across
+        down[row.tile] += [row.id] * row.down
+    met = {tuple(sorted(pair)) for tile in across for pair in product(across[tile], down[tile])}
+    assert met >= {(first, last) for first, last in combinations(range(600), 2) if last >= 200}
+    assert len(across) >= 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    plenty = spark.range(100_000).selectExpr("4000L AS outside")
+    assert duplicates._even_side(plenty, duplicates.TILE_SIDE) == duplicates.TILE_SIDE
+
+
 def test_the_threshold_is_exact_and_odd_rows_have_defined_results():
     long = prose(1, 150_000)
     expected = [
