@@ -37,6 +37,14 @@ SETTINGS = PYTHON_SETTINGS | {
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution describes the whole plan anew after every stage, for the event log.
+    "spark.sql.ui.explainMode": "simple",
+    # Batch jobs want throughput rather than short pauses, and room for their generated classes.
+    # This counts only where Python starts the JVM itself, and so not under spark-submit.
+    "spark.driver.extraJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+        "-XX:MetaspaceSize=512m"
+    ),
 }
 
 # For jobs that read responses. A body can run to megabytes, and a scan holds a whole batch of rows.
