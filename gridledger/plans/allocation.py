@@ -4,12 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from gridledger.domain import FACT_KEY
-from gridledger.operators.intervals import COVERS_MONTH
+from gridledger.operators.intervals import COVERS_MONTH, stepwise_totals
 from gridledger.plans.selections import measured, service_spells
 from gridledger.schemas import Tables
 
-_PER_FACT = f"OVER (PARTITION BY {', '.join(FACT_KEY)})"
 _UNIT = ["gen_id", "technology", "ba_code"]
+_SPELL = ["site", "start_month", "end_month"]
+# As an equality this would become a join key, for which the facts would be shuffled once more.
+_SAME_FUEL = "fuel_id >= burns AND fuel_id <= burns"
+
+
+def _capacity(units: DataFrame, name: str, *by: str) -> DataFrame:
+    """The capacity of each plant, split ``by`` further columns, between the months it changes."""
+    steps = stepwise_totals(units, ["site", *by], {name: "nameplate_mw"})
+    return steps.selectExpr(*_SPELL, *by, f"double({name}) AS {name}")
+
+
+def _join_spells(facts: DataFrame, spells: DataFrame, where: str = "true") -> DataFrame:
+    """Add the ``spells`` of each fact's plant and month. Facts stay in their order by plant."""
+    applies = expr(f"plant_id = site AND {COVERS_MONTH} AND ({where})")
+    return facts.join(spells.hint("merge"), applies, "left").drop(*_SPELL, "burns")
 
 
 def allocated_generation(tables: Tables) -> DataFrame:
@@ -17,24 +31,17 @@ def allocated_generation(tables: Tables) -> DataFrame:
 
     The ``basis`` is ``fuel`` if some of them burn the fact's fuel, and only those receive it. Or
     else it is ``plant``, and all do. A fact without any keeps one row, with the basis ``none``, so
-    the rows always add up to the facts. Facts are shuffled once, by plant.
+    the rows always add up to the facts. Facts are shuffled and sorted once, by plant. Each knows
+    its receivers' capacity before it meets them, so no task holds pairs of facts and generators.
     """
     spells = service_spells(tables).where("nameplate_mw > 0")
     units = spells.withColumnsRenamed({"plant_id": "site", "fuel_id": "burns"})
-    return (
-        measured(tables["production"])
-        .join(units, expr(f"plant_id = site AND {COVERS_MONTH}"), "left")
-        .selectExpr(
-            "*",
-            f"sum(if(burns = fuel_id, nameplate_mw, NULL)) {_PER_FACT} AS fuel_mw",
-            f"sum(nameplate_mw) {_PER_FACT} AS plant_mw",
-        )
-        .where("fuel_mw IS NULL OR burns = fuel_id")
-        .selectExpr(
-            *FACT_KEY,
-            *_UNIT,
-            "if(fuel_mw > 0, 'fuel', if(plant_mw > 0, 'plant', 'none')) AS basis",
-            """double(net_generation * coalesce(nameplate_mw, 1)) / coalesce(fuel_mw, plant_mw, 1)
-                AS net_generation""",
-        )
+    facts = _join_spells(measured(tables["production"]), _capacity(units, "plant_mw"))
+    facts = _join_spells(facts, _capacity(units, "fuel_mw", "burns"), _SAME_FUEL)
+    return _join_spells(facts, units, "fuel_mw IS NULL OR burns = fuel_id").selectExpr(
+        *FACT_KEY,
+        *_UNIT,
+        "if(fuel_mw > 0, 'fuel', if(plant_mw > 0, 'plant', 'none')) AS basis",
+        """double(net_generation * coalesce(nameplate_mw, 1)) / coalesce(fuel_mw, plant_mw, 1)
+            AS net_generation""",
     )

@@ -105,6 +105,38 @@ def test_a_fact_goes_to_the_generators_of_its_fuel_or_else_to_all_or_none(tables
     ]
 
 
+def test_pairs_of_facts_and_generators_are_never_held_in_a_task(tables):
+    plan = allocation.allocated_generation(tables)._jdf.queryExecution().executedPlan().toString()
+    after_pairing = plan[: plan.index("Join")]
+    assert not any(step in after_pairing for step in ("Sort [", "Window", "Aggregate", "Exchange"))
+
+
+def test_shares_follow_the_generators_that_come_and_go():
+    units = [(1, "a", 1, 30), (1, "b", 1, 10), (1, "c", None, 10), (1, "idle", 1, 0)]
+    changing = {
+        "generators": table("generators", "plant_id gen_id fuel_id nameplate_mw", units),
+        "status_intervals": intervals(
+            (1, "a", "OP", "2021-01", "2021-02"),
+            (1, "a", "SB", "2021-02", "2021-02"),
+            (1, "b", "OP", "2021-02", "2021-03"),
+            (1, "b", "OP", "2021-06", "9999-12"),
+            (1, "c", "OP", "2021-01", "2021-04"),
+            (1, "idle", "OP", "2021-01", "2021-06"),
+        ),
+        "production": facts(*((1, f"2021-0{month}", 1, 8, None) for month in range(1, 7))),
+    }
+    found = allocation.allocated_generation(changing)
+    assert rows(found, "report_month gen_id basis net_generation") == [
+        ("2021-01", "a", "fuel", 8),
+        ("2021-02", "a", "fuel", 6),
+        ("2021-02", "b", "fuel", 2),
+        ("2021-03", "b", "fuel", 8),
+        ("2021-04", "c", "plant", 8),
+        ("2021-05", None, "none", 8),
+        ("2021-06", "b", "fuel", 8),
+    ]
+
+
 @pytest.fixture(scope="module")
 def versions():
     listed = [
