@@ -9,6 +9,8 @@ _MONTH = r"\A\d{4}-\d\d\z"
 # too long to compile. The cast checks a number's form. This rules out what that lets pass: other
 # scripts' digits, control characters, and positive exponents that no text has the zeros to offset.
 _NUMBER = r"\A[-+. \d]*+(?:[eE](?:-\d++|\+?0*1?\d{1,9}) *)?\z"
+# Nearly every number is this plain, and is let through by one short match.
+_PLAIN = r"[-.\d]*+\z"
 _START = r"\A *+[-+]?(?=\.?\d)"
 _ZERO = r"0*+\.?0*+(?:[eE][-+]?\d++)? *\z"
 # Rescaling 1e-999999999 would hang a task. But a negative exponent of more than n digits leaves
@@ -32,7 +34,8 @@ def parse_decimal(text: str, decimal_type: str) -> Column:
 
     However long its digits and its exponent, too small a number is 0 and too large a one is null.
     """
-    number = f"if({text} RLIKE r'{_NOUGHT}', '0', if({text} RLIKE r'{_NUMBER}', {text}, NULL))"
+    as_written = rf"\A(?:{_PLAIN}|(?!{_NOUGHT}){_NUMBER})"
+    number = f"if({text} RLIKE r'{as_written}', {text}, if({text} RLIKE r'{_NOUGHT}', '0', NULL))"
     return expr(f"try_cast({number} AS {decimal_type})")
 
 
@@ -42,7 +45,8 @@ def parse_integer(text: str) -> Column:
     # A number so small that it was rounded to 0 is left without any digit.
     whole = f"trim(LEADING '0' FROM replace({places}, '.{'0' * 19}'))"
     nonzero = rf"if({text} RLIKE r'\A(?!{_NOUGHT}|{_TOO_PRECISE}){_NUMBER}', {whole}, NULL)"
-    return expr(f"try_cast(if({text} RLIKE r'{_START}{_ZERO}', '0', {nonzero}) AS bigint)")
+    digits = f"if({text} RLIKE r'{_START}{_ZERO}', '0', {nonzero})"
+    return expr(f"try_cast(if({text} RLIKE r'{_DIGITS}', {text}, {digits}) AS bigint)")
 
 
 def parse_id(text: str) -> Column:

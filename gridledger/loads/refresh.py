@@ -1,5 +1,6 @@
 """Bringing a warehouse up to date from a delivery, with a log of every row that changed."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -39,6 +40,22 @@ def refresh_warehouse(
     return warehouse["change_log"].where(f"version = {version}")
 
 
+def _paired(
+    old: DataFrame, new: DataFrame, key: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Each key with its ``old`` and its ``new`` row. Rows that replaced none need no shuffle."""
+    row = f"struct({', '.join(columns)})"
+    if old.isEmpty():
+        return new.selectExpr(*key, f"if(false, {row}, NULL) AS old", f"{row} AS new")
+    ages = {"old": old, "new": new}
+    both = append_rows(rows.selectExpr(*columns, f"'{age}' AS age") for age, rows in ages.items())
+    if list(key) == list(columns):
+        # The key says it all, so two flags will do, which Spark groups without sorting.
+        found = both.groupBy(*key).agg(*(expr(f"bool_or(age = '{a}') AS is_{a}") for a in ages))
+        return found.selectExpr(*key, *(f"if(is_{age}, {row}, NULL) AS {age}" for age in ages))
+    return both.groupBy(*key).agg(*(expr(f"max(if(age = '{a}', {row}, NULL)) {a}") for a in ages))
+
+
 def changed_rows(name: str, old: DataFrame, new: DataFrame) -> DataFrame:
     """An entry, with the ``action`` and both rows as JSON, for each key whose row differs.
 
@@ -46,14 +63,10 @@ def changed_rows(name: str, old: DataFrame, new: DataFrame) -> DataFrame:
     """
     table = STORED[name]
     key = table.columns if name == "status_intervals" else table.key
-    row = f"struct({', '.join(table.columns)})"
     differing = ", ".join(f"if(old.{c} <=> new.{c}, NULL, '{c}')" for c in sorted(table.columns))
     with_nulls = "map('ignoreNullFields', 'false')"
     return (
-        old.selectExpr(*key, f"{row} AS old")
-        .unionByName(new.selectExpr(*key, f"{row} AS new"), allowMissingColumns=True)
-        .groupBy(*key)
-        .agg(expr("max(old) AS old"), expr("max(new) AS new"))
+        _paired(old, new, key, table.columns)
         .where("NOT old <=> new")
         .selectExpr(
             f"'{name}' AS table_name",

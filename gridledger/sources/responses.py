@@ -58,12 +58,13 @@ _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
     "'columnNameOfCorruptRecord', '_misfit')"
 )
-# A member's value that the parser would pass through a double, and so alter. A quote after a letter
-# can only be a closing one, so this never matches within a string.
-_BARE_FRACTION = (
-    r'("(?<=\w")\s*+:\s*+)(?=-0|-?\d++[.eE])'
-    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)(?=\s*+[,}])"
-)
+# A value that the parser would pass through a double, and so alter.
+_FRACTION = r"\s*+(?=-0|-?\d++[.eE])(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)\s*+[,}]"
+# Looks back from a colon just past any white space, and sets an empty group if a name ends there. A
+# quote after a letter can only be a closing one, so this never matches within a string.
+_AFTER_NAME = r'(?<=(?:\w"(?<name>)|[\s\S]\S)\s{0,1000000000}:)\k<name>'
+# The search stops at colons, which are far fewer than quotes, and leaves a quoted value at once.
+_BARE_FRACTION = rf':(?!")(?={_FRACTION}){_AFTER_NAME}\s*+\1'
 # Marks both ends of the wrapper around a body. No body can know it, so none can close that.
 _SEAL = f"seal_{uuid4().hex}"
 
@@ -116,7 +117,7 @@ def _parse_bodies(responses: DataFrame, members: Iterable[str]) -> DataFrame:
     checked again, and if they are merely ``odd``, their arrays are read element by element.
     """
     elements = {"data": _record_type(members), "facets": _record_type(LIST_MEMBERS.values())}
-    exact = f"""regexp_replace(body, r'{_BARE_FRACTION}', '$1"$2"')"""
+    exact = f"""regexp_replace(body, r'{_BARE_FRACTION}', ':"$1"')"""
     read = _sealed(exact, _body_type(**elements), f'{{"error": "{_SEAL}"}}')
     is_regular = _intact("read", f"get(read.{_SEAL}, 1).error")
     opens_object = r"body RLIKE r'\A\s*\{'"

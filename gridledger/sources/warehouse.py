@@ -100,10 +100,10 @@ class Warehouse:
         stored, places = self.stored(name), self._partitions(name, rows)
         if not places or not self.has_table(name):
             return stored
+        found = [f"collect_set({value}) AS {column}" for column, value in places.items()]
         if "report_month" in TABLES[name].key:
-            places["report_month"] = "string(report_month)"
-        found = rows.selectExpr(*(f"collect_set({value}) AS {c}" for c, value in places.items()))
-        return stored.where(_within(found.first().asDict()))
+            found.append("CAST(collect_set(report_month) AS array<string>) AS report_month")
+        return stored.where(_within(rows.selectExpr(*found).first().asDict()))
 
     def since(self, name: str, earlier: "Warehouse") -> tuple[DataFrame, DataFrame]:
         """The rows of an ``earlier`` version that were replaced since, and those written since."""

@@ -93,6 +93,18 @@ def test_bare_numbers_keep_their_text_and_strings_that_look_like_json_stay(stray
     ]
 
 
+def test_a_bare_number_keeps_its_text_amid_any_white_space():
+    spaces = ["", " ", "\r\n\t", " " * 5000]
+    records = (f'{{"county": "a{s}:{s}1.50,", "generatorid"{s}:{s}1.10{s}}}' for s in ("", "  "))
+    spaced = (f'{{"generatorid"{s}:{s}-2.50{s}}}' for s in spaces)
+    body = f'{{"response": {{"data": [{", ".join([*records, *spaced])}]}}}}'
+    assert in_order(generator_deliveries(responses(("generator", 3, body))), "gen_id county") == [
+        ("1.10", "a:1.50,"),
+        ("1.10", "a  :  1.50,"),
+        *[("-2.50", None)] * len(spaces),
+    ]
+
+
 def test_a_bare_measure_is_rounded_once():
     record = '{"generation": 2.6749999999999998, "gross-generation": "2.6749999999999998"}'
     saved = responses(("production", 1, f'{{"response": {{"data": [{record}]}}}}'))

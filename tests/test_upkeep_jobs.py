@@ -86,6 +86,24 @@ def test_a_refresh_appears_at_once_resumes_logs_its_changes_and_can_be_repeated(
     assert rows(warehouse["change_log"].groupBy("version").count()) == [(2, 9), (3, 1)]
 
 
+def test_rows_that_replaced_none_are_logged_without_a_shuffle(count_rows):
+    added = facts((1, "2021-01", 1, 5, None), (2, "2021-01", 1, 7, 8))
+    log, found = refresh.changed_rows("production", facts(), added), []
+    columns = "subject_id action changed_columns old_row new_row"
+    assert count_rows(lambda: found.extend(rows(log, columns)))["shuffled"] == 0
+    assert [entry[:4] for entry in found] == [(n, "inserted", None, None) for n in (1, 2)]
+    assert [json.loads(entry[4])["gross_generation"] for entry in found] == [None, 8]
+
+
+def test_intervals_are_compared_without_sorting_and_null_equals_null():
+    same = (1, "G1", None, "2020-01", "2020-12")
+    old = intervals(same, (2, "G1", "OP", "2020-01", "2020-12"))
+    new = intervals(same, (2, "G1", "OP", "2020-01", "2021-01"))
+    log = refresh.changed_rows("status_intervals", old, new)
+    assert "Sort" not in log._jdf.queryExecution().executedPlan().toString()
+    assert rows(log, "subject_id action") == [(2, "deleted"), (2, "inserted")]
+
+
 def test_a_replay_equals_one_load_with_the_fuels_known(spark, warehouse, tmp_path, monkeypatch):
     unknown = [{}, {"net_generation": 99}, {"net_generation": "?"}, {"period": "?"}]
     feed = production_feed({}, *({"fuel_code": "hyg"} | c for c in unknown), {"fuel_code": None})
