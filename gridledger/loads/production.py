@@ -3,7 +3,7 @@
 from typing import Literal
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql.functions import broadcast, expr
 
 from gridledger.domain import ARRIVAL, FACT_KEY
 from gridledger.loads.batch import Load, commit_loads
@@ -16,7 +16,7 @@ from gridledger.loads.screening import (
     screen_production_records,
 )
 from gridledger.operators.groups import keep_first
-from gridledger.scratch import materialize, materialize_all, scratch_scope, temp_table
+from gridledger.scratch import materialize, materialize_all, measure, scratch_scope, temp_table
 from gridledger.session import run_together
 from gridledger.sources.changes import Append, Upsert
 from gridledger.sources.records import MEASURES, drop_subtotals
@@ -34,6 +34,9 @@ OnDuplicate = Literal["first", "sum"]
 RECORDS_PER_LOT = 2_000_000_000
 FEWEST_LOTS = 3
 
+# The ids of this many plants take some tens of megabytes on every executor.
+BROADCAST_PLANTS = 2_000_000
+
 _ARRIVAL = f"struct({', '.join(ARRIVAL)})"
 _UNITS = ("net_units", "gross_units")
 _MOVER_KEY = [*FACT_KEY, "prime_mover"]
@@ -54,7 +57,7 @@ def summed_facts(records: DataFrame) -> DataFrame:
         .groupBy(*FACT_KEY)
         .agg(
             expr("count(*) AS prime_movers"),
-            *(expr(f"sum({measure}) AS {measure}") for measure in MEASURES),
+            *(expr(f"sum({column}) AS {column}") for column in MEASURES),
             expr(f"min_by(net_generation, {_ARRIVAL}) AS first_net"),
             *(expr(f"min_by({units}, {_ARRIVAL}) AS {units}") for units in _UNITS),
         )
@@ -69,6 +72,22 @@ def new_facts(
     return facts.join(stored, FACT_KEY, "anti")
 
 
+def _facts_at_stake(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+    """The stored facts that ``records`` may repeat. Those of other plants need not be shuffled.
+
+    Records of too many plants to broadcast are compared with all facts of their buckets and months.
+    """
+    if not warehouse.has_table("production"):
+        return warehouse.stored("production")
+    plants, counted = measure(records.select("plant_id").distinct(), plants="count(*)")
+    stored, written = run_together(
+        warehouse.spark, lambda: warehouse.near("production", records), lambda: materialize(plants)
+    )
+    if counted().get("plants", 0) > BROADCAST_PLANTS:
+        return stored
+    return stored.join(broadcast(written), "plant_id", "semi")
+
+
 def prepare_production_load(
     warehouse: Warehouse,
     responses: DataFrame,
@@ -87,7 +106,7 @@ def prepare_production_load(
     newly_listed = first_listings(lists).join(listed, ["feed", "plant_id"], "anti")
     plants = production_only_plants(warehouse["plants"], screened, listed.unionByName(newly_listed))
     records = accepted_generation(screened)
-    facts = new_facts(warehouse.near("production", records), records, on_duplicate)
+    facts = new_facts(_facts_at_stake(warehouse, records), records, on_duplicate)
     refused = quarantine_refused(screened.unionByName(lists, allowMissingColumns=True))
     new_plants, *staged = run_together(
         warehouse.spark,

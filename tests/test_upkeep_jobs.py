@@ -104,6 +104,25 @@ def test_intervals_are_compared_without_sorting_and_null_equals_null():
     assert rows(log, "subject_id action") == [(2, "deleted"), (2, "inserted")]
 
 
+def test_a_load_does_not_shuffle_the_facts_of_other_plants(
+    warehouse, configure, count_rows, monkeypatch
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stored = [(plant, "2021-01", 1, 5, 6) for plant in range(4000)]
+    stock(warehouse, fuels=fuels(), production=facts(*stored))
+
+    def load(plant: int) -> None:
+        saved = responses(page("production", plant, {}, {"fuel_code": "NG"}))
+        production.load_production(warehouse, saved, facets())
+
+    assert count_rows(lambda: load(1))["shuffled"] < 200
+    monkeypatch.setattr(production, "BROADCAST_PLANTS", 0)
+    load(2)
+    loaded = warehouse["production"].where("plant_id IN (1, 2)")
+    expected = [(1, 1, 5), (1, 5, 10), (2, 1, 5), (2, 5, 10)]
+    assert rows(loaded, "plant_id fuel_id net_generation") == expected
+
+
 def test_a_replay_equals_one_load_with_the_fuels_known(spark, warehouse, tmp_path, monkeypatch):
     unknown = [{}, {"net_generation": 99}, {"net_generation": "?"}, {"period": "?"}]
     feed = production_feed({}, *({"fuel_code": "hyg"} | c for c in unknown), {"fuel_code": None})
